@@ -98,8 +98,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     table = TABLES[name]
     columnar = files.join_path(input_dir, f"{name}.parquet")
     if files.exists(spark, columnar):
-        casts = [f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}" for field in table.schema]
-        return spark.read.parquet(columnar).selectExpr(*casts)
+        return spark.read.schema(table.columns).parquet(columnar)
 
     whole = files.join_path(input_dir, f"{name}.{table.extension}")
     if files.exists(spark, whole):
