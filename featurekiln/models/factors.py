@@ -12,9 +12,10 @@ from featurekiln.functions.arrays import dot
 from featurekiln.functions.values import clip, fill
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import Lookup, join_table
+from featurekiln.operators.matrices import mean_vectors
 from featurekiln.operators.ordering import number_rows
 from featurekiln.operators.sampling import SEED
-from featurekiln.session import run_together
+from featurekiln.session import max_group_rows, run_together
 from featurekiln.sources.runs import Run
 
 # A generous size for one id and its bias, allowing for the error of an approximate distinct count.
@@ -85,14 +86,13 @@ class FactorModel:
             raise ValueError("There are no ratings to train on.")
         spark = ratings.sparkSession
         biases = Biases.fit(ratings, sweeps=2, damping=5.0)
-        # The solver takes 32-bit ids, so it works on gapless indexes of the real ones.
-        users, items = run_together(spark, [lambda: _indexed(biases.users, "user"), lambda: _indexed(biases.items, "item")])
-        known = join_table(join_table(ratings, users.drop("n_ratings"), "user"), items.drop("n_ratings"), "item")
+        users, items = run_together(spark, [lambda: _slots(biases.users, "user"), lambda: _slots(biases.items, "item")])
+        known = _with_slot(_with_slot(ratings, users, "user", "item"), items, "item", "user")
         residual = F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")
         blocks = max(spark.sparkContext.defaultParallelism, n_ratings // RATINGS_PER_BLOCK)
         solved = ALS(
-            userCol="user_index",
-            itemCol="item_index",
+            userCol="user_slot",
+            itemCol="item_slot",
             rank=rank,
             regParam=penalty,
             maxIter=sweeps,
@@ -100,19 +100,10 @@ class FactorModel:
             numItemBlocks=blocks,
             checkpointInterval=5,
             seed=seed,
-        ).fit(known.select("user_index", "item_index", residual.alias("rating")))
-
-        def with_factors(ids: DataFrame, factors: DataFrame, side: str) -> DataFrame:
-            index = f"{side}_index"
-            return ids.join(factors.toDF(index, f"{side}_factors"), index).drop(index)
-
-        return cls(
-            biases.mean,
-            lowest,
-            highest,
-            with_factors(users, solved.userFactors, "user"),
-            with_factors(items, solved.itemFactors, "item"),
-        )
+        ).fit(known.select("user_slot", "item_slot", residual.alias("rating")))
+        users = _factors_by_id(users, solved.userFactors, "user", rank)
+        items = _factors_by_id(items, solved.itemFactors, "item", rank)
+        return cls(biases.mean, lowest, highest, users, items)
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. For an unknown user or item, the terms that are known still count."""
@@ -132,8 +123,26 @@ class FactorModel:
         return cls(**run.load_json(f"{name}_range"), users=run.load(f"{name}_users"), items=run.load(f"{name}_items"))
 
 
-def _indexed(ids: DataFrame, side: str) -> DataFrame:
-    rows, total = number_rows(ids, [side], f"{side}_index")
+def _slots(ids: DataFrame, side: str) -> DataFrame:
+    """Give each id the 32-bit ``slot`` that the solver knows it by.
+
+    The solver keeps all ratings of a slot in one task, so a hot id gets several ``parts`` in consecutive slots. Each
+    part has ratings enough to find nearly the same factors, and they are averaged afterwards.
+    """
+    parts = F.ceil(F.col("n_ratings") / max_group_rows(ids.sparkSession)).cast("int")
+    split = ids.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows, total = number_rows(split, [side, "part"], "slot")
     if total >= 2**31:
         raise ValueError(f"{total} distinct {side} ids are more than the solver can index.")
-    return rows.withColumn(f"{side}_index", F.col(f"{side}_index").cast("int"))
+    return rows.withColumn("slot", F.col("slot").cast("int"))
+
+
+def _with_slot(ratings: DataFrame, slots: DataFrame, side: str, other: str) -> DataFrame:
+    firsts = slots.where("part = 0").select(side, f"{side}_bias", "slot", "parts")
+    slot = F.col("slot") + F.pmod(F.hash(other), F.col("parts"))
+    return join_table(ratings, firsts, side).withColumn(f"{side}_slot", slot).drop("slot", "parts")
+
+
+def _factors_by_id(slots: DataFrame, solved: DataFrame, side: str, rank: int) -> DataFrame:
+    factors = slots.join(solved.toDF("slot", f"{side}_factors"), "slot")
+    return mean_vectors(factors, [side, f"{side}_bias", "n_ratings"], f"{side}_factors", rank).drop("n_rows")

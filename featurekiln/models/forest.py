@@ -60,11 +60,15 @@ def sources_of(features: Sequence[Feature]) -> list[str]:
 
 
 @contextmanager
-def training_rows(df: DataFrame, keys: Sequence[str], n_rows: int) -> Iterator[DataFrame]:
-    """Cache the rows for fitting, in an order that depends on their keys alone, so that a fit can be repeated."""
+def training_rows(df: DataFrame, keys: Sequence[str], n_rows: int, fits: int = 1) -> Iterator[DataFrame]:
+    """Cache the rows for fitting, in an order that depends on their keys alone, so that a fit can be repeated.
+
+    Every task keeps statistics for all nodes of a level, so a small table gets no more tasks than it takes for the
+    ``fits`` that run side by side to fill the cores.
+    """
     if n_rows == 0:
         raise ValueError("There are no rows to train on.")
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / fits)
     tasks = max(min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
     with cached(df.repartition(tasks, *keys).sortWithinPartitions(*keys)) as rows:
         rows.count()
@@ -87,6 +91,30 @@ def _attributes(features: Sequence[Feature], bins: int) -> dict:
     return {"ml_attr": {"attrs": kinds, "num_attrs": len(features)}}
 
 
+def _example_columns(features: Sequence[Feature], target: str, settings: ForestSettings) -> list[Column]:
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return [
+        _vector(features).alias("_features", metadata=_attributes(features, settings.bins)),
+        F.col(target).cast("double").alias("label", metadata=two_classes if settings.classify else {}),
+    ]
+
+
+def _estimator(settings: ForestSettings) -> RandomForestRegressor | RandomForestClassifier:
+    return (RandomForestClassifier if settings.classify else RandomForestRegressor)(
+        featuresCol="_features",
+        predictionCol="_prediction",
+        weightCol="weight",
+        numTrees=settings.trees,
+        minInstancesPerNode=settings.min_leaf,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxDepth=settings.max_depth,
+        maxBins=settings.bins,
+        bootstrap=settings.bootstrap,
+        subsamplingRate=settings.sample_share,
+        seed=settings.seed,
+    )
+
+
 def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> dict[str, float]:
     """Add up importances per raw column. If no tree found a split, all columns matter equally little."""
     sums = dict.fromkeys(sources_of(features), 0.0)
@@ -105,35 +133,10 @@ class Forest:
     settings: ForestSettings
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        features: Sequence[Feature],
-        target: str,
-        settings: ForestSettings,
-        weight: Column | None = None,
-    ) -> Forest:
-        """Grow the trees on all rows with a positive ``weight``, together and level by level."""
-        estimator = (RandomForestClassifier if settings.classify else RandomForestRegressor)(
-            featuresCol="_features",
-            predictionCol="_prediction",
-            weightCol="weight",
-            numTrees=settings.trees,
-            minInstancesPerNode=settings.min_leaf,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.bins,
-            bootstrap=settings.bootstrap,
-            subsamplingRate=settings.sample_share,
-            seed=settings.seed,
-        )
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        examples = rows.select(
-            _vector(features).alias("_features", metadata=_attributes(features, settings.bins)),
-            F.col(target).cast("double").alias("label", metadata=two_classes if settings.classify else {}),
-            F.lit(1.0 if weight is None else weight).cast("double").alias("weight"),
-        )
-        return cls(estimator.fit(examples.where("weight > 0")), features, settings)
+    def fit(cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings) -> Forest:
+        """Grow all trees together, level by level, on rows that ``training_rows`` has cached."""
+        examples = rows.select(*_example_columns(features, target, settings), F.lit(1.0).alias("weight"))
+        return cls(_estimator(settings).fit(examples), features, settings)
 
     def with_vector(self, df: DataFrame, replaced: Mapping[str, Column] | None = None) -> DataFrame:
         return df.withColumn("_features", _vector(self.features, replaced))
@@ -209,14 +212,18 @@ class BaggedForest:
     def _fit(
         cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings, bags: list[Column]
     ) -> BaggedForest:
-        # With a handful of rows a bag can come out empty; it then takes every row.
-        filled = rows.agg(*[F.max(bag) for bag in bags]).first()
-        bags = [bag if is_filled else F.lit(1) for bag, is_filled in zip(bags, filled)]
-        fits = [
-            partial(Forest.fit, rows, features, target, replace(settings, seed=settings.seed + index), bag)
-            for index, bag in enumerate(bags)
-        ]
-        return cls(run_together(rows.sparkSession, fits), bags)
+        weights = [f"_bag_{index}" for index in range(len(bags))]
+        weighted = rows.select(*_example_columns(features, target, settings), *[bag.alias(name) for bag, name in zip(bags, weights)])
+        with cached(weighted) as examples:
+            if not all(examples.agg(*map(F.max, weights)).first()):
+                raise ValueError("There are too few rows to put one into every bag.")
+
+            def fit_part(index: int) -> Forest:
+                own = replace(settings, seed=settings.seed + index)
+                bag = examples.select("_features", "label", F.col(weights[index]).alias("weight")).where("weight > 0")
+                return Forest(_estimator(own).fit(bag), features, own)
+
+            return cls(run_together(rows.sparkSession, [partial(fit_part, index) for index in range(len(bags))]), bags)
 
     def predict_out_of_bag(self, df: DataFrame, parts: str = "oob_parts") -> DataFrame:
         """Add ``prediction``, the mean output of all trees, and ``oob_prediction`` for rows used in training.

@@ -14,7 +14,7 @@ from featurekiln.functions.values import constant
 from featurekiln.session import shuffle_partitions
 from featurekiln.sources.files import scratch_folder
 
-BYTES_PER_TASK = 32 * 2**20
+BYTES_PER_TASK = 8 * 2**20
 
 
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

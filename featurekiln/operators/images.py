@@ -54,5 +54,5 @@ def resize_into_store(
             if write_files(pending.where(F.col("wave") == wave), files, name, F.col(data)):
                 images = resize_folder(spark, files, shorter_side)
                 keyed = images.withColumn(key, split_piece("path", "/", -1).cast("bigint")).drop("path")
-                store.save(f"wave-{len(store.names()):06d}", keyed)
+                store.save(f"wave-{len(list(store.names())):06d}", keyed)
     return stored()

@@ -13,15 +13,19 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from featurekiln.functions.arrays import as_vector, once
 from featurekiln.functions.values import as_column, quotient, shuffle_key, uniform
-from featurekiln.operators.frames import materialize
+from featurekiln.operators.frames import BYTES_PER_TASK, estimated_bytes, materialize
 from featurekiln.operators.ordering import Numbered, number_rows, number_within
+from featurekiln.operators.profiling import DATE_TYPES
 from featurekiln.session import max_group_rows
 
 SEED = 42
+SKETCH_ACCURACY = 1000
 DRAWS_PER_TASK = 5_000_000
+# A bootstrap draws a row more often than this about once in a million rows.
+MOST_DRAWS = 8
 
 
 def rows_for_amount(amount: float, total: int) -> int:
@@ -81,18 +85,29 @@ def fold_number(position: Column | str, folds: int) -> Column:
     return (as_column(position) % folds).cast("int")
 
 
-def is_among_last(df: DataFrame, order: Sequence[str], n_last: int) -> Column:
-    """A condition that holds for the last ``n_last`` rows, under non-null columns that tell all rows apart.
+def _last_rows(keys: DataFrame, n_last: int, total: int) -> DataFrame:
+    """The last rows of a frame in the order of its columns."""
+    falling = [F.desc(name) for name in keys.columns]
+    # A top-k gathers k rows from every task in one place, which is only right while that is few rows.
+    if n_last * max(1, estimated_bytes(keys) // BYTES_PER_TASK) <= max_group_rows(keys.sparkSession):
+        return keys.orderBy(*falling).limit(n_last)
+    leading = keys.schema.fields[0]
+    if isinstance(leading.dataType, (NumericType, *DATE_TYPES)):
+        # A quantile below the cut by more than the sketch can err leaves only the tail to be sorted.
+        share = max(0.0, 1 - n_last / total - 2 / SKETCH_ACCURACY)
+        floor = keys.agg(F.percentile_approx(leading.name, share, SKETCH_ACCURACY))
+        keys = keys.where(F.col(leading.name) >= floor.scalar())
+    return number_rows(keys, falling, "_from_end").rows.where(F.col("_from_end") < n_last)
+
+
+def is_among_last(df: DataFrame, order: Sequence[str], n_last: int, total: int) -> Column:
+    """A condition for the last ``n_last`` of ``total`` rows, ordered by non-null columns that tell all rows apart.
 
     Only the first of those rows is looked up, from the order columns alone; the table itself is not sorted.
     """
     if n_last == 0:
         return F.lit(False)
-    falling = [F.desc(name) for name in order]
-    if n_last <= max_group_rows(df.sparkSession):
-        last = df.select(*order).orderBy(*falling).limit(n_last)
-    else:
-        last = number_rows(df.select(*order), falling, "_from_end").rows.where(F.col("_from_end") < n_last)
+    last = _last_rows(df.select(*order), n_last, total)
     # The cut travels as text, which keeps timestamps clear of this machine's time zone.
     first = F.min(F.struct(*order))
     cut = last.agg(*[first[name].cast("string") for name in order]).first()
@@ -141,12 +156,15 @@ def draw_with_replacement(
         (F.col("id") % bags).cast("int").alias("bag"),
         F.pmod(shuffle_key(seed, "id"), F.lit(max(numbered.total, 1))).alias(position),
     )
-    counts = draws.groupBy(position, "bag").agg(F.count("*").alias("draws"))
+    counts = draws.repartition(position).groupBy(position, "bag").agg(F.count("*").alias("draws"))
     return numbered.rows.join(counts, position)
 
 
-def bootstrap_weight(keys: Sequence[str], bag: Column | int, seed: int = SEED) -> Column:
+def bootstrap_weight(keys: Sequence[str], bag: int, seed: int = SEED) -> Column:
     """How often a row is in a bootstrap bag: a Poisson draw with mean 1, which needs no shuffle."""
     lot = uniform(seed, F.lit(bag), *keys)
-    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(18))
-    return once(lot, lambda drawn: F.size(F.filter(as_vector(list(chances)), lambda chance: chance <= drawn)))
+    chances = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MOST_DRAWS)))
+    weight = F.when(lot < chances[0], 0)
+    for draws, chance in enumerate(chances[1:], 1):
+        weight = weight.when(lot < chance, draws)
+    return weight.otherwise(MOST_DRAWS)

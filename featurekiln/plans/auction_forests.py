@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from featurekiln.operators.encoding import MISSING_SUFFIX
 from featurekiln.operators.frames import append, materialize, small_frame, spread
 from featurekiln.operators.joins import join_table
 from featurekiln.operators.preparation import FittedPreparation, Preparation
+from featurekiln.operators.sampling import fold_number, shuffle_rows
 from featurekiln.plans.auction_tables import ID_COLUMNS, NUMBER_COLUMNS, USAGE_BANDS, hold_out_latest, read_sales
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
@@ -46,11 +47,12 @@ class EncodedSales:
     n_validation: int
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str, parts: Sequence[str] = DATE_PARTS) -> EncodedSales:
-        return cls.of(read_sales(spark, input_dir).dropna(subset="log_price"), parts)
+    def read(cls, spark: SparkSession, input_dir: str, **encoding) -> EncodedSales:
+        """The sales that have a price."""
+        return cls.of(read_sales(spark, input_dir).dropna(subset="log_price"), **encoding)
 
     @classmethod
-    def of(cls, sales: DataFrame, parts: Sequence[str] = DATE_PARTS) -> EncodedSales:
+    def of(cls, sales: DataFrame, parts: Sequence[str] = DATE_PARTS, max_indicators: int | None = None) -> EncodedSales:
         is_latest, n_training, n_validation = hold_out_latest(sales)
         dates = date_parts("sale_date", parts)
         raw = sales.withColumns({"is_latest": is_latest, "size_name": F.col("product_size"), **dates})
@@ -61,14 +63,13 @@ class EncodedSales:
             orders={"usage_band": USAGE_BANDS},
             always_flag=NUMBER_COLUMNS,
             exact_medians=False,
+            max_indicators=max_indicators,
         ).fit(raw.where("not is_latest"))
-        features = [
-            *[Feature(name, name) for name in (*ID_COLUMNS, *NUMBER_COLUMNS)],
-            *[Feature(name, "sale_date") for name in dates],
-            *[Feature(name + MISSING_SUFFIX, name) for name in NUMBER_COLUMNS],
-            *[Feature(name, name, levels=size + 1) for name, size in preparation.categories.sizes.items()],
-        ]
         rows = materialize(preparation.apply(spread(raw, "sales_id")))
+        sources = dict.fromkeys(dates, "sale_date") | {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
+        levels = {name: size + 1 for name, size in preparation.categories.sizes.items()}
+        inputs = rows.drop("log_price", "is_latest", "size_name").columns
+        features = [Feature(name, sources.get(name, name), levels.get(name)) for name in inputs]
         return cls(raw, rows, features, preparation, n_training, n_validation)
 
     @property
@@ -82,8 +83,8 @@ class EncodedSales:
     def features_without(self, sources: Sequence[str]) -> list[Feature]:
         return [feature for feature in self.features if feature.source not in sources]
 
-    def cached_training(self) -> AbstractContextManager[DataFrame]:
-        return training_rows(self.training, ["sales_id"], self.n_training)
+    def cached_training(self, fits: int = 1) -> AbstractContextManager[DataFrame]:
+        return training_rows(self.training, ["sales_id"], self.n_training, fits)
 
     def fit(self, settings: ForestSettings) -> Forest:
         with self.cached_training() as rows:
@@ -197,7 +198,7 @@ def out_of_bag(
     Keeps the report ``scores``. A validation R2 well below the out-of-bag one points to drift, not to overfitting.
     """
     sales = EncodedSales.read(spark, input_dir)
-    with sales.cached_training() as rows:
+    with sales.cached_training(fits=settings.trees) as rows:
         forest = BaggedForest.on_bootstraps(rows, ["sales_id"], sales.features, "log_price", settings)
     scored = forest.predict_out_of_bag(sales.rows, parts="oob_trees")
     scored = materialize(scored.select("sales_id", "log_price", "oob_trees", "oob_prediction", "prediction", "is_latest"))
@@ -243,7 +244,35 @@ def drop_column_scores(
         return sales.validation_r2(Forest.fit(rows, sales.features_without([source]), "log_price", PRICE_FOREST))
 
     dropped = ["none", *candidates]
-    with sales.cached_training() as rows:
+    with sales.cached_training(fits=len(dropped)) as rows:
         scores = run_together(spark, [partial(score_without, rows, source) for source in dropped])
     table = small_frame(spark, zip(dropped, scores), "dropped string, valid_r2 double")
     return table.withColumn("change", F.col("valid_r2") - F.lit(scores[0]))
+
+
+def indicator_importance(spark: SparkSession, input_dir: str, max_indicators: int = 7) -> DataFrame:
+    """Rank features after one-hot encoding the columns with few values, which shows the single values that matter."""
+    importances = EncodedSales.read(spark, input_dir, max_indicators=max_indicators).fit(PRICE_FOREST).importances()
+    ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
+    ranking = [(place, feature, importances[feature]) for place, feature in enumerate(ranked, 1)]
+    return small_frame(spark, ranking, "place int, feature string, importance double")
+
+
+def cross_validation(spark: SparkSession, input_dir: str, folds: int = 5, trees: int = 10) -> DataFrame:
+    """Score one forest per random fold of the training sales, on that fold and on the latest sales.
+
+    Where the fold scores are the higher ones, random validation flatters a model that has to predict the future.
+    """
+    sales = EncodedSales.read(spark, input_dir)
+    shuffled = shuffle_rows(sales.training, ["sales_id"], "fold").rows
+    folded = shuffled.withColumn("fold", fold_number("fold", folds))
+
+    def score_fold(rows: DataFrame, fold: int) -> tuple:
+        is_held_out = F.col("fold") == fold
+        forest = Forest.fit(rows.where(~is_held_out), sales.features, "log_price", replace(PRICE_FOREST, trees=trees))
+        held_out = forest.predict(folded.where(is_held_out))
+        return fold, *held_out.agg(F.count("*"), metrics.r2("prediction", "log_price")).first(), sales.validation_r2(forest)
+
+    with training_rows(folded, ["sales_id"], sales.n_training, fits=folds) as rows:
+        scores = run_together(spark, [partial(score_fold, rows, fold) for fold in range(folds)])
+    return small_frame(spark, scores, "fold int, n_rows bigint, fold_r2 double, latest_r2 double")

@@ -138,3 +138,10 @@ FROM range(1, 8) places(place) LEFT JOIN splits0 USING (place)
 EXACT_TREE = f"SELECT path, feature, threshold, score, n_rows, mean_target FROM ({_tree(6, _WEIGHTED_DEVIATION, 6)})"
 
 TREE_RULES = f"SELECT path, feature, threshold, n_rows, mean_target, mse FROM ({_tree(3, _SUMMED_SQUARES, 1)})"
+
+PRICE_BY_YEAR_MADE = f"""
+SELECT year_made, count(*) AS n_sales, avg(sale_price) AS mean_price,
+       stddev_samp(sale_price) / sqrt(count(*)) AS standard_error, min(sale_price) AS min_price,
+       max(sale_price) AS max_price, avg(year(sale_date) - greatest(year_made, 1950)) AS mean_age
+FROM auctions WHERE year_made > 1930 AND {_HAS_PRICE} GROUP BY year_made
+"""

@@ -31,8 +31,8 @@ TEXT_COLUMNS = (
 USAGE_BANDS = ["High", "Medium", "Low"]
 TIME_ORDER = ["sale_date", "sales_id"]
 MOST_HELD_OUT = 12_000
-# An unknown year of making is recorded as 1000; for a machine's age, no year counts as earlier than this one.
-EARLIEST_YEAR_MADE = 1950
+# Years of making up to the first are placeholders for 'unknown'; for an age, none counts as before the second.
+LAST_PLACEHOLDER_YEAR, EARLIEST_YEAR_MADE = 1930, 1950
 
 
 def read_sales(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def hold_out_latest(sales: DataFrame) -> tuple[Column, int, int]:
     """A condition for the latest sales, at most a quarter of all, with the numbers of earlier and of latest sales."""
     total = sales.count()
     n_latest = min(MOST_HELD_OUT, total // 4)
-    return is_among_last(sales, TIME_ORDER, n_latest), total - n_latest, n_latest
+    return is_among_last(sales, TIME_ORDER, n_latest, total), total - n_latest, n_latest
 
 
 def machine_age() -> Column:
@@ -166,3 +166,17 @@ def rank_correlation(
         run.report("redundant_partners", partners)
         run.report("merge_order", [dict(zip(("one", "other", "distance"), merge)) for merge in merges])
     return small_frame(spark, pairs, "feature string, other_feature string, rho double, redundant boolean")
+
+
+def price_by_year_made(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise raw prices per year of making: the naive trend that partial dependence is meant to correct."""
+    sales = read_table(spark, input_dir, "auctions").where(F.col("year_made") > LAST_PLACEHOLDER_YEAR)
+    priced = sales.where(log_of_positive("sale_price").isNotNull())
+    return priced.groupBy("year_made").agg(
+        F.count("*").alias("n_sales"),
+        F.avg("sale_price").alias("mean_price"),
+        (F.stddev_samp("sale_price") / F.sqrt(F.count("*"))).alias("standard_error"),
+        F.min("sale_price").alias("min_price"),
+        F.max("sale_price").alias("max_price"),
+        F.avg(machine_age()).alias("mean_age"),
+    )

@@ -38,7 +38,7 @@ def single_faces(lines: DataFrame) -> DataFrame:
     return drop_members(lines.where(is_first_face()), lines.where(~is_first_face()), "url")
 
 
-def english_names(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_english_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """At most one ``short_name`` per person: their first English name, with underscores for spaces."""
     tagged = read_table(spark, input_dir, "face_names").where(F.col("tagged_name").endswith(ENGLISH_TAG))
     name = without_suffix(F.min("tagged_name"), ENGLISH_TAG)
@@ -78,7 +78,7 @@ def image_extract(
         names, singles = run_together(
             spark,
             [
-                lambda: run.save("english_names", english_names(spark, input_dir)),
+                lambda: run.save("english_names", read_english_names(spark, input_dir)),
                 lambda: materialize(single_faces(lines).select("line_no", "mid", "url")),
             ],
         )
@@ -108,7 +108,7 @@ def run_numbering(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     lines = drop_end_groups(_read_lines(spark, input_dir), "mid", "line_no")
     singles, names = run_together(
-        spark, [lambda: single_faces(lines).select("line_no", "mid"), lambda: materialize(english_names(spark, input_dir))]
+        spark, [lambda: single_faces(lines).select("line_no", "mid"), lambda: materialize(read_english_names(spark, input_dir))]
     )
     numbered = number_runs(join_table(singles, names), "short_name", ["line_no"], "run_ct")
     return numbered.withColumn("file_name", F.concat("short_name", F.lit("_"), zero_pad("run_ct", 3), F.lit(".jpg")))
@@ -123,7 +123,7 @@ def top_people_split(spark: SparkSession, input_dir: str, output_dir: str | None
         spark,
         [
             lambda: materialize(single_faces(_read_lines(spark, input_dir)).select("line_no", "mid")),
-            lambda: materialize(english_names(spark, input_dir)),
+            lambda: materialize(read_english_names(spark, input_dir)),
         ],
     )
     named = materialize(join_table(_number_photos(singles, "name_ct", FEWEST_PHOTOS), names, how="inner"))
@@ -199,6 +199,14 @@ def image_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None
     return lines.select("line_no", "mid").join(sizes, "line_no")
 
 
+def size_histogram(spark: SparkSession, input_dir: str, bin_pixels: int = 8) -> DataFrame:
+    """Count the images by width and by height, to choose the size that they are scaled to for training."""
+    sizes = _read_lines(spark, input_dir).select(jpeg_header(decode_base64("face_data")).alias("header")).select("header.*")
+    sides = sizes.unpivot([], ["width", "height"], "side", "pixels").dropna()
+    lower_edge = F.col("pixels") - F.col("pixels") % bin_pixels
+    return sides.groupBy("side", lower_edge.alias("from_pixels")).agg(F.count("*").alias("n_images"))
+
+
 def image_resize(spark: SparkSession, input_dir: str, output_dir: str | None = None, shorter_side: int = 41) -> DataFrame:
     """Resize all images once to a common shorter side, so that training need not do it for every batch.
 

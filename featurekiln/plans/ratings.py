@@ -122,9 +122,7 @@ def factor_components(spark: SparkSession, input_dir: str, output_dir: str | Non
     Keeps the report ``axis_ends``, the ten films at either end of the first two axes, which help to name them.
     """
     model = FactorModel.fit(materialize(read_ratings(spark, input_dir)), N_FACTORS)
-    films = _popular(model.items).select(
-        "movie_id", "n_ratings", F.col("item_factors").cast("array<double>").alias("factors")
-    )
+    films = _popular(model.items).select("movie_id", "n_ratings", F.col("item_factors").alias("factors"))
     centred = once(total("factors") / N_FACTORS, lambda mean: F.transform("factors", lambda factor: factor - mean))
     squares, directions = leading_axes(local_gram(films, centred, N_FACTORS), axes)
     lengths = np.sqrt(np.maximum(squares, np.finfo(float).tiny))

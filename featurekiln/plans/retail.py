@@ -81,7 +81,7 @@ def store_events() -> dict[str, Column]:
 def with_events(days: DataFrame) -> DataFrame:
     """The key of each distinct store day with its distances to events and their counts over seven rows."""
     events = store_events()
-    flags = days.select(*DAY_KEY, "dataset", *events).distinct()
+    flags = spread(days.select(*DAY_KEY, "dataset", *events).distinct(), *SERIES_KEY)
     return event_features(flags, SERIES_KEY, "sale_date", events).drop("dataset", *events)
 
 
@@ -142,7 +142,7 @@ class RetailData:
 
     def joined(self) -> DataFrame:
         """Every distinct store day with its calendar, store, trend, weather and age columns."""
-        days = self.store_days.select(*DAY_KEY, *DAY_COLUMNS, "state_holiday").distinct()
+        days = spread(self.store_days.select(*DAY_KEY, *DAY_COLUMNS, "state_holiday").distinct(), *DAY_KEY)
         days = days.withColumns(date_parts("sale_date", ["year", "month", "week", "day"]))
         days = days.withColumn("state_holiday", store_events()["state_holiday"])
         by_state, national = self._weekly_trends()
@@ -298,7 +298,7 @@ def sales_forecast(spark: SparkSession, input_dir: str, output_dir: str | None =
             ),
         )
         run.save_csv("forecast", forecast.where("split = 'test'").select("test_id", "predicted_sales"))
-        return forecast
+        return forecast.where("split != 'train'")
 
 
 def merge_weather_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from featurekiln.functions import text
 from featurekiln.functions.values import shuffle_key
 from featurekiln.models.word_vectors import learn_word_vectors
 from featurekiln.operators.frames import append, materialize, spread, task_count
+from featurekiln.operators.neighbours import nearest_neighbours
 from featurekiln.operators.vocabulary import count_terms, index_terms
 from featurekiln.sources import files
 from featurekiln.sources.folders import read_class_documents
@@ -21,6 +22,7 @@ DATASETS = ("train", "test")
 # A labelled review's label is the place of its folder here.
 CLASS_FOLDERS = ("neg", "pos")
 ALL_FOLDERS = (*CLASS_FOLDERS, "unsup")
+VECTOR_SIZE = 300
 
 
 def read_review_folders(spark: SparkSession, input_dir: str, folders: Sequence[str] = ALL_FOLDERS) -> DataFrame:
@@ -101,4 +103,10 @@ def word_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Learn a vector for each frequent word from all training reviews, labelled or not. Keeps ``word_vectors``."""
     sentences = split_into_sentences(by_review(read_reviews(spark, input_dir).where("dataset = 'train'")))
     with Run.start(spark, output_dir) as run:
-        return run.save("word_vectors", learn_word_vectors(sentences, ["review_id", "sentence_no"], "words"))
+        return run.save("word_vectors", learn_word_vectors(sentences, ["review_id", "sentence_no"], "words", VECTOR_SIZE))
+
+
+def similar_words(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Learn word vectors and list each word's closest words, the usual check that the vectors make sense."""
+    neighbours = nearest_neighbours(word_vectors(spark, input_dir, output_dir), "word", "vector", VECTOR_SIZE, k)
+    return neighbours.withColumnRenamed("neighbour_id", "similar_word")

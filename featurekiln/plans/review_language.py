@@ -6,21 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions import metrics, text
-from featurekiln.functions.arrays import enclose
+from featurekiln.functions.arrays import enclose, pad
 from featurekiln.functions.values import fill
-from featurekiln.operators.batching import next_token_batches, similar_length_batches
+from featurekiln.operators.batching import concatenate, next_token_batches, similar_length_batches
 from featurekiln.operators.frames import materialize, spread
 from featurekiln.operators.joins import join_table
+from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.vocabulary import (
     BEGIN_ID,
     END_ID,
+    PAD_ID,
+    RESERVED_TOKENS,
     UNKNOWN_ID,
     explode_terms,
     fit_token_ids,
     look_up_tokens,
     token_pairs,
 )
-from featurekiln.plans.review_corpus import read_reviews
+from featurekiln.plans.review_corpus import labelled, read_reviews
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
 
@@ -77,6 +80,26 @@ def length_batches(spark: SparkSession, input_dir: str, batch_size: int = 64) ->
     return similar_length_batches(lengths, ["review_id"], "n_tokens", batch_size)
 
 
+def padded_batches(spark: SparkSession, input_dir: str, batch_size: int = 64) -> DataFrame:
+    """Give each labelled training review its batch and its token ids, padded in front to the batch's longest."""
+    training = _spread_reviews(spark, input_dir).where("dataset = 'train'")
+    tokens = text.tokenize("body")
+    vocabulary = materialize(fit_token_ids(training.withColumn("tokens", tokens), "tokens"))
+    encoded = look_up_tokens(labelled(training).withColumn("tokens", tokens), "review_id", "tokens", vocabulary, "ids")
+    reviews = materialize(encoded.select("review_id", "label", "ids", F.size("ids").alias("n_tokens")))
+    places = similar_length_batches(reviews.select("review_id", "n_tokens"), ["review_id"], "n_tokens", batch_size)
+    padded = pad("ids", F.col("n_tokens") + F.col("padding"), PAD_ID).alias("token_ids")
+    return places.join(reviews.drop("n_tokens"), "review_id").select("batch", "slot", "review_id", "label", padded)
+
+
+def token_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the training corpus as one running text, a token per row, with an end mark after each review."""
+    reviews = _tokenized(spark, input_dir).where("dataset = 'train'")
+    ended = reviews.select("review_id", enclose("tokens", last=RESERVED_TOKENS[END_ID]).alias("tokens"))
+    single = concatenate(ended, "review_id", "tokens").rows.select("*", F.posexplode("tokens").alias("place", "token"))
+    return single.select((F.col("start") + F.col("place")).alias("position"), "review_id", "token")
+
+
 def next_word_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count which word follows which within a review, and how likely each follower is."""
     words = _spread_reviews(spark, input_dir).select(text.plain_words("body").alias("words"))
@@ -86,6 +109,12 @@ def next_word_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_table(pairs, starts).withColumn("probability", F.col("occurrences") / F.col("starts")).drop("starts")
 
 
+def likeliest_next_words(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
+    """List each word's most frequent followers: the guesses of the simplest next-word model."""
+    guesses = top_per_group(next_word_table(spark, input_dir), ["word"], [F.desc("occurrences"), "next_word"], k)
+    return guesses.select("word", "place", "next_word", "probability")
+
+
 def bigram_perplexity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure, on each part of the corpus, the perplexity of an add-one bigram model of the training reviews."""
     reviews = _tokenized(spark, input_dir).drop("review_id")

@@ -155,3 +155,21 @@ cut AS (
 SELECT review_id, (place - 1)::int AS sentence_no, {_clean_words("piece")} AS words
 FROM (SELECT review_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM cut)
 """
+
+LIKELIEST_NEXT_WORDS = f"""
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY occurrences DESC, next_word)::int AS place, next_word,
+       probability
+FROM ({NEXT_WORD_TABLE}) QUALIFY place <= 10
+"""
+
+TOKEN_STREAM = f"""
+WITH {_TOKENIZED}, ended AS (SELECT review_id, tokens || ['_eos_'] AS tokens FROM tokenized WHERE dataset = 'train')
+SELECT row_number() OVER (ORDER BY review_id, place) - 1 AS "position", review_id, token
+FROM (SELECT review_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM ended)
+"""
+
+CLASS_TERM_SHARES = f"""
+WITH {_TOKENIZED}
+SELECT token, label, count(*) AS occurrences, count(*) / sum(count(*)) OVER (PARTITION BY label) AS share
+FROM (SELECT unnest(tokens) AS token, label FROM labelled WHERE dataset = 'train') GROUP BY token, label
+"""

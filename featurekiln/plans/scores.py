@@ -89,6 +89,13 @@ def class_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.class_report(_judged_breeds(spark, input_dir), "predicted_class", "true_class")
 
 
+def class_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report the accuracy per breed and kind of image copy, to see which breeds and which alterations do worst."""
+    scores = _read_scores(spark, input_dir, "breed").where(has_known_breed())
+    judged = scores.withColumn("predicted_class", arrays.argmax("log_probs"))
+    return evaluation.class_accuracy(judged, "predicted_class", "true_class", by=["aug_round"], name="n_images")
+
+
 def loss_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the breed classifier by accuracy, log loss and log loss weighted per image."""
     probability = F.col("probabilities")[F.col("true_class")]

@@ -36,7 +36,7 @@ def _with_direction(vectors: DataFrame) -> DataFrame:
 
 def _with_split(vectors: DataFrame) -> DataFrame:
     total = vectors.count()
-    is_last = is_among_last(vectors, ["vec_id"], total - rows_for_amount(TRAINING_SHARE, total))
+    is_last = is_among_last(vectors, ["vec_id"], total - rows_for_amount(TRAINING_SHARE, total), total)
     return vectors.withColumn("split", F.when(is_last, "valid").otherwise("train"))
 
 

@@ -13,7 +13,8 @@ from featurekiln.functions.values import fill, parse_number
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import flag_members, join_table
 from featurekiln.operators.labels import class_list, with_targets
-from featurekiln.operators.ordering import Numbered, index_by_first_appearance
+from featurekiln.operators.ordering import Numbered, index_by_first_appearance, number_rows
+from featurekiln.operators.profiling import value_counts
 from featurekiln.operators.sampling import hold_out_at_random, split_in_order
 from featurekiln.session import run_together
 from featurekiln.sources import files
@@ -83,6 +84,22 @@ def label_matrix(spark: SparkSession, input_dir: str, output_dir: str | None = N
         return with_targets(findings, "image", "label_list", Numbered(run.save("classes", classes), n_classes))
 
 
+def label_frequencies(spark: SparkSession, input_dir: str, separator: str = "|") -> DataFrame:
+    """Rank the labels by their number of images, which shows how uneven the classes are."""
+    labels = read_findings(spark, input_dir, separator).select(F.explode("label_list").alias("label"))
+    ranked = number_rows(value_counts(labels, "label", "n_images"), [F.desc("n_images"), "label"]).rows
+    return ranked.select((F.col("position") + 1).alias("place"), "label", "n_images")
+
+
+def list_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for each patient whether their images are in the training pool, outside it or, wrongly, on both sides."""
+    index, in_pool = read_index(spark, input_dir), F.col("listed_in").eqNullSafe(POOL)
+    side = F.when(F.bool_and(in_pool), "pool").when(F.bool_or(in_pool), "both").otherwise("test")
+    return index.groupBy("patient_id").agg(
+        side.alias("side"), F.count_if(in_pool).alias("n_pool_images"), F.count_if(~in_pool).alias("n_test_images")
+    )
+
+
 def pneumo_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None, search: str = "pneumo") -> DataFrame:
     """Label the front-view images by a search in their findings and halve them by name. Keeps the CSV ``labels``."""
     front = read_table(spark, input_dir, "xray_index").where("view_position = 'PA'")

@@ -45,3 +45,21 @@ SELECT image, CASE WHEN year(moment) > 0 THEN moment END AS studied_at, year(stu
            AS half_year_later
 FROM parsed
 """
+
+LABEL_FREQUENCIES = f"""
+WITH {_LABELLED}
+SELECT row_number() OVER (ORDER BY count(*) DESC, label) AS place, label, count(*) AS n_images
+FROM (SELECT unnest(label_list) AS label FROM labelled) GROUP BY label
+"""
+
+LIST_OVERLAP = """
+WITH pool AS (SELECT patient_id FROM xray_index WHERE listed_in = 'train_val'),
+test AS (SELECT patient_id FROM xray_index WHERE listed_in IS DISTINCT FROM 'train_val'),
+sides AS (
+    SELECT patient_id, 'pool' AS side FROM (FROM pool EXCEPT FROM test)
+    UNION ALL SELECT patient_id, 'test' FROM (FROM test EXCEPT FROM pool)
+    UNION ALL SELECT patient_id, 'both' FROM (FROM pool INTERSECT FROM test))
+SELECT *, (SELECT count(*) FROM pool WHERE pool.patient_id = sides.patient_id) AS n_pool_images,
+       (SELECT count(*) FROM test WHERE test.patient_id = sides.patient_id) AS n_test_images
+FROM sides
+"""

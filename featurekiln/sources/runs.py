@@ -87,10 +87,10 @@ class Run:
     def has(self, name: str) -> bool:
         return self._is_complete(self._place(name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the completely written outputs."""
+    def names(self) -> Iterator[str]:
+        """The names of the completely written outputs, the last in sort order first."""
         started = {name.split(".attempt-")[0] for name in files.list_names(self.spark, self.folder)}
-        return sorted(name for name in started if not name.startswith(("_", ".")) and self.has(name))
+        return (name for name in sorted(started, reverse=True) if not name.startswith(("_", ".")) and self.has(name))
 
     def path(self, name: str) -> str:
         """The folder of a completely written output."""

@@ -9,7 +9,7 @@ from featurekiln.functions.values import differs
 from featurekiln.operators.frames import append, materialize
 from featurekiln.operators.joins import join_table, keep_members
 from featurekiln.operators.ordering import number_within
-from featurekiln.plans.faces import english_names, is_first_face
+from featurekiln.plans.faces import is_first_face, read_english_names
 from featurekiln.session import run_together
 from featurekiln.sources.files import join_path
 from featurekiln.sources.runs import Run
@@ -54,7 +54,7 @@ def follow_face_dump(
 
     dump = read_inbox(spark, inbox_dir, "face_crops", files_per_batch)
     lines = index.follow(dump.select("line_no", "mid", "url", "face_id"), to_changes)
-    named = join_table(lines, materialize(english_names(spark, names_dir)), "mid")
+    named = join_table(lines, materialize(read_english_names(spark, names_dir)), "mid")
     named = named.select("line_no", "mid", "url", "short_name", "name_ct")
     with Run.start(spark, output_dir) as run:
         run.save_csv("index", named)

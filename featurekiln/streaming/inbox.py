@@ -45,13 +45,17 @@ class CurrentTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        names = self._store.names()
-        snapshot = [name for name in names if name.endswith("snapshot")][-1:]
-        changes = self._scan([name for name in names if name > max(snapshot, default="")])
+        snapshot, since_snapshot = None, []
+        for name in self._store.names():
+            if name.endswith("snapshot"):
+                snapshot = name
+                break
+            since_snapshot.append(name)
+        changes = self._scan(since_snapshot)
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
         current = latest.where(~fill(REMOVED, False))
         if snapshot:
-            current = self._scan(snapshot).join(changes, self.keys, "anti").unionByName(current)
+            current = self._scan([snapshot]).join(changes, self.keys, "anti").unionByName(current)
         return current.select(*StructType.fromDDL(self.columns).names)
 
     def merge(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
