@@ -35,7 +35,8 @@ def _ends_month(moment: Column) -> Column:
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00, rounded down."""
-    since_midnight = F.timestamp_diff("second", _clock(_day(moment)), _clock(moment))
+    clock = _clock(moment)
+    since_midnight = (F.hour(clock) * 60 + F.minute(clock)) * 60 + F.second(clock)
     return F.unix_date(_day(moment)).cast("bigint") * SECONDS_PER_DAY + since_midnight
 
 

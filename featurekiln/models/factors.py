@@ -87,7 +87,7 @@ class FactorModel:
         spark = ratings.sparkSession
         biases = Biases.fit(ratings, sweeps=2, damping=5.0)
         users, items = run_together(spark, [lambda: _slots(biases.users, "user"), lambda: _slots(biases.items, "item")])
-        known = _with_slot(_with_slot(ratings, users, "user", "item"), items, "item", "user")
+        known = _with_slot(_with_slot(ratings, users, "user"), items, "item")
         residual = F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")
         blocks = max(spark.sparkContext.defaultParallelism, n_ratings // RATINGS_PER_BLOCK)
         solved = ALS(
@@ -137,9 +137,10 @@ def _slots(ids: DataFrame, side: str) -> DataFrame:
     return rows.withColumn("slot", F.col("slot").cast("int"))
 
 
-def _with_slot(ratings: DataFrame, slots: DataFrame, side: str, other: str) -> DataFrame:
+def _with_slot(ratings: DataFrame, slots: DataFrame, side: str) -> DataFrame:
     firsts = slots.where("part = 0").select(side, f"{side}_bias", "slot", "parts")
-    slot = F.col("slot") + F.pmod(F.hash(other), F.col("parts"))
+    # Hashing the pair mixes the parts, so they cannot fall into camps that never meet and learn unrelated factors.
+    slot = F.col("slot") + F.pmod(F.hash("user", "item"), F.col("parts"))
     return join_table(ratings, firsts, side).withColumn(f"{side}_slot", slot).drop("slot", "parts")
 
 

@@ -63,7 +63,9 @@ class _Cells:
         n_cells = max(2, min(round(math.sqrt(n_vectors)), MAX_CENTRE_NUMBERS // width))
         training = vectors.where(uniform(seed, "id") < n_cells * TRAINING_VECTORS_PER_CELL / n_vectors)
         points = training.select(array_to_vector(unit_length("vector")).alias("features"))
-        centres = np.array(KMeans(k=n_cells, initMode="random", maxIter=5, seed=seed).fit(points).clusterCenters())
+        # Unlike the block solver, the row solver copes with fewer distinct points than cells.
+        clustering = KMeans(k=n_cells, initMode="random", maxIter=5, solver="row", seed=seed)
+        centres = np.array(clustering.fit(points).clusterCenters())
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
         return cls(vectors.sparkSession.sparkContext.broadcast(centres), width)
 

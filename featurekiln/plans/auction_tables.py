@@ -151,8 +151,7 @@ def rank_correlation(
     """
     sales = read_sales(spark, input_dir).drop("log_price")
     sales = fill_gaps(sales, medians(sales, NUMBER_COLUMNS))
-    moment = F.timestamp_diff("microsecond", F.expr("timestamp_ntz '1970-01-01'"), F.col("sale_date"))
-    sales = sales.withColumns({"sale_year": F.year("sale_date"), "age": machine_age(), "sale_date": moment})
+    sales = sales.withColumns({"sale_year": F.year("sale_date"), "age": machine_age()})
     names = sales.columns
     rho = rank_correlations(spread(sales, "sales_id"), "sales_id", names).round(4)
 

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,3 +61,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, expected)
+
+
+def load_vectors(folder: str, labelled: bool = False) -> tuple[pd.DataFrame, np.ndarray]:
+    """The rows with a complete embedding in id order, and their embeddings as a matrix."""
+    table = load_table(folder, "embeddings").dropna(subset=["embedding", "label"] if labelled else "embedding")
+    table = table[[len(vector) == 64 and np.isfinite(vector).all() for vector in table.embedding]].sort_values("vec_id")
+    return table, np.stack(table.embedding).astype(float)
