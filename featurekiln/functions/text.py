@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,12 +13,12 @@ from featurekiln.functions.values import fill
 
 # The marks that stand as tokens of their own: ASCII punctuation except the backslash, and some typographic signs.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[]^_`{|}~“”¨«»®´·º½¾¿¡§£₤‘’"
-# The Unicode White_Space property, written so that Java and Python both read it inside a character class.
-SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = " \t\n\v\f\r\x85" + "".join(c for c in map(chr, range(0xA0, 0x3001)) if unicodedata.category(c)[0] == "Z")
 
 HTML_TAG = r"</?[A-Za-z][^<>]*>"
 HTML_ENTITY = r"&#?[A-Za-z0-9]+;"
-LINE_BREAK_TAG = rf"(?i)<[{SPACE}]*br[{SPACE}]*/?>"
+LINE_BREAK_TAG = rf"(?i)<[{WHITE_SPACE}]*br[{WHITE_SPACE}]*/?>"
 
 # The tokens that tell a language model about a repeated character, a repeated word and a word in capitals.
 REPEATED_CHARACTER, REPEATED_WORD, CAPITALS = "tk_rep", "tk_wrep", "t_up"
@@ -62,8 +63,8 @@ def plain_words(text: Column | str) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """The pieces of a text, cut at white space after '.', '?' or '!'; none for a blank text."""
-    trimmed = F.regexp_replace(fill(text, ""), rf"\A[{SPACE}]++|(?<![{SPACE}])[{SPACE}]++\z", "")
-    return F.array_remove(F.split(trimmed, rf"(?<=[.?!])[{SPACE}]+"), "")
+    trimmed = F.btrim(fill(text, ""), F.lit(WHITE_SPACE))
+    return F.array_remove(F.split(trimmed, r"(?<=[.?!])\p{IsWhite_Space}+"), "")
 
 
 def line_breaks_to_newlines(text: Column | str) -> Column:
@@ -77,10 +78,10 @@ def _announce_capitals(run: re.Match) -> str:
 
 # Rewrites in the order they apply. The last one visits only the runs that lower-casing could change.
 MARKING_RULES = (
-    (rf"([^{SPACE}])\1{{3,}}", lambda run: f" {REPEATED_CHARACTER} {len(run[0])} {run[1]} "),
+    (rf"([^{WHITE_SPACE}])\1{{3,}}", lambda run: f" {REPEATED_CHARACTER} {len(run[0])} {run[1]} "),
     (
         r"(\b\w+\W+)(\1{3,})",
-        lambda run: f" {REPEATED_WORD} {1 + len(re.findall(f'[^{SPACE}]+', run[2]))} {run[1]} ",
+        lambda run: f" {REPEATED_WORD} {1 + len(re.findall(f'[^{WHITE_SPACE}]+', run[2]))} {run[1]} ",
     ),
     (r"\b[a-z0-9_]*[^\Wa-z0-9_]\w*|(?<!\W)[^\w\x80-\U0010ffff]*[^\w\x00-\x7f]\W*", _announce_capitals),
 )

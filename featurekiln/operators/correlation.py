@@ -10,29 +10,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import join_table
+from featurekiln.operators.joins import entry_bytes, translate_columns
 from featurekiln.operators.matrices import local_gram
 from featurekiln.operators.ordering import running_sums
-from featurekiln.operators.profiling import CELL, count_cells, to_cells
+from featurekiln.operators.profiling import CELL, cell_text, count_cells
 
 
-def centred_ranks(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per row, the array ``ranks`` of its columns' ranks, shifted to mean 0 and divided by the row count.
+def centred_ranks(df: DataFrame) -> DataFrame:
+    """Replace every value by its rank within its column, shifted to mean 0 and divided by the row count.
 
     Equal values share their average rank, and missing ones rank lowest. Only distinct values are sorted.
     """
-    counts = running_sums(materialize(count_cells(df, columns)), ["column_name"], CELL, ["n"])
+    counts = running_sums(materialize(count_cells(df, df.columns)), ["column_name"], CELL, ["n"])
     rank = (2 * F.col("n_so_far") - F.col("n") - F.col("n_total")) / (2 * F.col("n_total"))
-    ranks = materialize(counts.select("column_name", *CELL, rank.alias("rank")))
-    cells = to_cells(df.withColumn("_row", F.col(key)), columns, ["_row"])
-    ranked = join_table(cells, ranks, ["column_name", *CELL], match_nulls=True)
-    in_order = [F.max(F.when(F.col("column_name") == name, F.col("rank"))) for name in columns]
-    return ranked.groupBy(F.col("_row").alias(key)).agg(F.array(*in_order).alias("ranks"))
+    ranks = materialize(counts.select("column_name", cell_text().alias("value"), rank.alias("rank")))
+    missing_rank = F.max(F.when(F.isnull("value"), F.col("rank")))
+    columns = ranks.groupBy("column_name").agg(entry_bytes(F.col("value")), missing_rank).collect()
+    ranked = translate_columns(df, ranks, {name: n_bytes for name, n_bytes, _ in columns})
+    return ranked.fillna({name: lowest for name, _, lowest in columns if lowest is not None})
 
 
-def rank_correlations(df: DataFrame, key: str, columns: Sequence[str]) -> np.ndarray:
-    """The matrix of Spearman correlations of rows identified by ``key``; NaN where a column is constant."""
-    products = local_gram(centred_ranks(df, key, columns), "ranks", len(columns))
+def rank_correlations(df: DataFrame) -> np.ndarray:
+    """The matrix of Spearman correlations between all columns; NaN where one is constant."""
+    products = local_gram(centred_ranks(df), F.array(*df.columns), len(df.columns))
     products = (products + products.T) / 2
     lengths = np.sqrt(np.diag(products))
     with np.errstate(invalid="ignore"):

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from featurekiln.functions.arrays import once
 from featurekiln.functions.metrics import variance
 from featurekiln.functions.values import constant, fill, finite
 from featurekiln.operators.frames import small_frame
-from featurekiln.operators.joins import join_table
+from featurekiln.operators.joins import entry_bytes, join_table, translate_columns
 from featurekiln.operators.ordering import number_rows
 from featurekiln.operators.profiling import CELL, cell_is_filled, cell_text, medians, to_cells
 from featurekiln.sources.runs import Run
@@ -27,12 +28,14 @@ class Categories:
     """Category codes of several columns. Known values count from 1; null and unseen values get 0.
 
     ``entries`` holds ``column_name``, ``value`` (as text) and ``code`` and stays on the cluster, because a column
-    may have any number of categories. ``listed`` repeats the values of the columns that have few.
+    may have any number of categories. ``listed`` repeats the values of the columns that have few, and
+    ``table_bytes`` has the size of the others' entries.
     """
 
     entries: DataFrame
     sizes: dict[str, int]
     listed: dict[str, list[str]]
+    table_bytes: dict[str, int]
 
     @classmethod
     def fit(
@@ -42,36 +45,33 @@ class Categories:
         given = {name: list(values) for name, values in (orders or {}).items() if name in columns}
         given_rows = [(name, value, code) for name, values in given.items() for code, value in enumerate(values, 1)]
         entries = small_frame(df.sparkSession, given_rows, "column_name string, value string, code bigint")
-        listed = {name: given.get(name, []) for name in columns}
-        sizes = {name: len(values) for name, values in listed.items()}
-        learned = [name for name in columns if name not in given]
-        if learned:
-            found, found_sizes = _number_values(df, learned)
-            entries, sizes = found.unionByName(entries), sizes | found_sizes
-            listed = {name: values for name, values in listed.items() if name in given or _is_short(sizes[name])}
-            short = found.where(F.col("column_name").isin(list(listed)))
-            for entry in sorted(short.collect(), key=lambda entry: entry.code):
-                listed[entry.column_name].append(entry.value)
-        return cls(entries, sizes, listed)
+        long_columns = []
+        if learned := [name for name in columns if name not in given]:
+            found, extents = _number_values(df, learned)
+            entries = found.unionByName(entries) if given else found
+            long_columns = [extent for extent in extents if extent.size > MAX_LISTED_CATEGORIES]
+
+        table_bytes = {extent.column_name: extent.n_bytes for extent in long_columns}
+        listed = {name: [] for name in columns if name not in table_bytes}
+        short_entries = entries.where(F.col("column_name").isin(list(listed))).collect()
+        for entry in sorted(short_entries, key=lambda entry: entry.code):
+            listed[entry.column_name].append(entry.value)
+        long_sizes = {extent.column_name: extent.size for extent in long_columns}
+        sizes = {name: len(listed[name]) if name in listed else long_sizes[name] for name in columns}
+        return cls(entries, sizes, listed, table_bytes)
 
     def _listed_code(self, name: str, data_type: DataType) -> Column:
         values = constant(self.listed[name], "array<string>").cast(ArrayType(data_type))
-        return fill(F.array_position(values, F.col(name)), 0)
-
-    def encode(self, df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-        """Replace the values of ``columns``, by default all fitted ones, with their codes."""
-        columns = list(self.sizes if columns is None else columns)
-        types = {field.name: field.dataType for field in df.schema}
-        codes = {name: self._listed_code(name, types[name]) for name in columns if name in self.listed}
-        coded = df
-        for name in (name for name in columns if name not in self.listed):
-            table = self.entries.where(F.col("column_name") == name).select(
-                F.col("value").try_cast(types[name]).alias(name), F.col("code").alias(f"_code_{name}")
-            )
-            coded = join_table(coded, table, name)
-            codes[name] = fill(f"_code_{name}", 0)
-        typed = {name: code.cast("int" if self.sizes[name] < 2**31 else "bigint") for name, code in codes.items()}
-        return coded.withColumns(typed).select(*df.columns)
+        # Written inline, a dozen of these searches make a generated method too long for the JVM to compile.
+        return once(F.col(name), lambda value: F.array_position(values, value))
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Replace the values of the fitted columns with their codes."""
+        codes = {name: F.col(name) for name in self.table_bytes}
+        codes |= {name: self._listed_code(name, df.schema[name].dataType) for name in self.listed}
+        return translate_columns(df, self.entries, self.table_bytes).withColumns(
+            {name: fill(code, 0).cast("int" if self.sizes[name] < 2**31 else "bigint") for name, code in codes.items()}
+        )
 
     def values(self, name: str) -> list[str]:
         """The values of a column with few categories, in code order."""
@@ -86,26 +86,25 @@ class Categories:
 
     def save(self, run: Run, name: str = "categories") -> None:
         run.save(name, self.entries)
-        run.save_json(f"{name}_summary", {"sizes": self.sizes, "listed": self.listed})
+        run.save_json(f"{name}_summary", {"sizes": self.sizes, "listed": self.listed, "table_bytes": self.table_bytes})
 
     @classmethod
     def load(cls, run: Run, name: str = "categories") -> Categories:
         return cls(run.load(name), **run.load_json(f"{name}_summary"))
 
 
-def _is_short(size: int) -> bool:
-    return size <= MAX_LISTED_CATEGORIES
-
-
-def _number_values(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+def _number_values(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Row]]:
     """All columns' values are sorted as one list, so a code is a position less that of the column's first value."""
     distinct = to_cells(df, columns).distinct().where(cell_is_filled())
     numbered = number_rows(distinct, ["column_name", *CELL]).rows
-    extents = numbered.groupBy("column_name").agg(F.min("position"), F.count("*")).collect()
-    starts = constant({name: start for name, start, _ in extents}, "map<string, bigint>")
+    extents = (
+        numbered.groupBy("column_name")
+        .agg(F.min("position").alias("start"), F.count("*").alias("size"), entry_bytes(cell_text()).alias("n_bytes"))
+        .collect()
+    )
+    starts = constant({extent.column_name: extent.start for extent in extents}, "map<string, bigint>")
     code = F.col("position") - starts[F.col("column_name")] + 1
-    entries = numbered.select("column_name", cell_text().alias("value"), code.alias("code"))
-    return entries, {name: size for name, _, size in extents}
+    return numbered.select("column_name", cell_text().alias("value"), code.alias("code")), extents
 
 
 def embedding_sizes(df: DataFrame, columns: Sequence[str], max_width: int = 50) -> DataFrame:

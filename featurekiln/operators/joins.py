@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from featurekiln.session import max_group_rows, shuffle_partitions
 
 # Hot keys are found in a sample that holds about this many rows of a key that is just too large for one task.
 SAMPLED_ROWS_PER_TASK = 100
+BYTES_PER_ENTRY = 12
 
 Keys = str | Sequence[str]
 
@@ -30,10 +31,14 @@ def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
 
 
 class Lookup:
-    """A large table prepared for joins on fixed keys. Its hot keys are searched at most once."""
+    """A large table prepared for joins on fixed keys. Its hot keys are searched at most once.
 
-    def __init__(self, facts: DataFrame, keys: Keys, match_nulls: bool = False):
+    ``same_keys`` is a frame with the same key values that is cheaper to read, such as the table before other joins.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Keys, match_nulls: bool = False, same_keys: DataFrame | None = None):
         self.facts = facts
+        self.same_keys = facts if same_keys is None else same_keys
         self.keys = _names(keys)
         self.match_nulls = match_nulls
         self._table_keys = [f"_key_{index}" for index in range(len(self.keys))]
@@ -78,7 +83,7 @@ class Lookup:
         spark = self.facts.sparkSession
         limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
         share = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-        counts = self.facts.sample(share, seed=0).groupBy(F.xxhash64(*self.keys)).count()
+        counts = self.same_keys.sample(share, seed=0).groupBy(F.xxhash64(*self.keys)).count()
         hottest = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(partitions).collect()
         return [(key, min(partitions, math.ceil(count / share / limit))) for key, count in hottest]
 
@@ -123,6 +128,26 @@ def join_table(
     return Lookup(facts, keys, match_nulls).join(table, table_keys, how, suffix)
 
 
+def translate_columns(df: DataFrame, entries: DataFrame, table_bytes: Mapping[str, int]) -> DataFrame:
+    """Replace the values of several columns by what one stored table holds for them; others become null.
+
+    ``entries`` has three columns: a column's name, one of its values as text, and the replacement. ``table_bytes``
+    names the columns and the size of each one's entries, so only those with very many values are shuffled.
+    """
+    column_name, value, replacement = map(F.col, entries.columns)
+    translated = df
+    for name in sorted(table_bytes, key=table_bytes.get, reverse=True):
+        typed = value.try_cast(df.schema[name].dataType).alias(name)
+        table = entries.where(column_name == name).select(typed, replacement.alias(f"_new_{name}"))
+        translated = Lookup(translated, name, same_keys=df).join(table, table_bytes=table_bytes[name])
+    return translated.select(*[F.col(f"_new_{name}").alias(name) if name in table_bytes else name for name in df.columns])
+
+
+def entry_bytes(value: Column) -> Column:
+    """An aggregate for ``translate_columns``: the size of the entries with these text values."""
+    return F.sum(fill(F.octet_length(value), 0) + BYTES_PER_ENTRY)
+
+
 def _distinct_keys(members: DataFrame, keys: Keys) -> DataFrame:
     return materialize(members.select(*_names(keys)).dropna().distinct())
 

@@ -9,8 +9,10 @@ however crowded a cell is, and only each tile's best matches leave it.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -182,9 +184,10 @@ def _search(members: DataFrame, cells: _Cells, n_cells: int, k: int) -> DataFram
     def search_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
         return _search_tile(asking, answering, cells, k)
 
-    tile, n_tiles = ["shard", "row", "column"], sum(a * b for a, b in zip(rows, columns))
-    asking = visits.select(*tile, "copy", "vector", "bar").repartition(n_tiles, *tile).groupBy(*tile)
-    answering = placed.select(*tile, "id", "vector", "cell").repartition(n_tiles, *tile).groupBy(*tile)
+    *first_tiles, n_tiles = accumulate(map(operator.mul, rows, columns), initial=0)
+    tile = (constant(first_tiles, "array<int>")[F.col("shard")] + F.col("row") * n_columns + F.col("column")).alias("tile")
+    asking = visits.select(tile, "copy", "vector", "bar").repartitionById(n_tiles, "tile").groupBy("tile")
+    answering = placed.select(tile, "id", "vector", "cell").repartitionById(n_tiles, "tile").groupBy("tile")
     id_type = members.schema["id"].dataType.simpleString()
     return asking.cogroup(answering).applyInArrow(search_tile, f"copy string, neighbour_id {id_type}, cosine double")
 

@@ -77,7 +77,7 @@ def prepared_table(
     )
     with Run.start(spark, output_dir) as run:
         fitted = preparation.fit(sales)
-        prepared = fitted.apply(sales)
+        prepared = fitted.apply(spread(sales, "sales_id"))
         last = [name for name in (*fitted.categories.sizes, *parts) if name in prepared.columns]
         prepared = prepared.select(*[name for name in prepared.columns if name not in last], *last)
         return run_together(spark, [lambda: run.save("prepared", prepared), lambda: fitted.save(run)])[0]
@@ -153,7 +153,7 @@ def rank_correlation(
     sales = fill_gaps(sales, medians(sales, NUMBER_COLUMNS))
     sales = sales.withColumns({"sale_year": F.year("sale_date"), "age": machine_age()})
     names = sales.columns
-    rho = rank_correlations(spread(sales, "sales_id"), "sales_id", names).round(4)
+    rho = rank_correlations(spread(sales, "sales_id")).round(4)
 
     pairs = [
         (names[one], names[other], None if np.isnan(rho[one, other]) else rho[one, other], bool(rho[one, other] > threshold))

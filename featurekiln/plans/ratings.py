@@ -12,7 +12,7 @@ from featurekiln.functions import metrics
 from featurekiln.functions.arrays import once, total
 from featurekiln.functions.values import is_finite
 from featurekiln.models.factors import Biases, FactorModel
-from featurekiln.operators.frames import append, materialize, small_frame
+from featurekiln.operators.frames import append, materialize, small_frame, spread
 from featurekiln.operators.joins import join_table
 from featurekiln.operators.matrices import leading_axes, local_gram, times_rows
 from featurekiln.operators.ordering import index_by_first_appearance, most_frequent_keys, top_rows
@@ -34,6 +34,10 @@ def read_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     return ratings.select(*PAIR, F.col("rating").cast("double")).toDF("user", "item", "rating").distinct()
 
 
+def _stored_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return materialize(spread(read_ratings(spark, input_dir), "user", "item"))
+
+
 def _popular(films: DataFrame) -> DataFrame:
     most_rated = films.orderBy(F.desc("n_ratings"), "item").limit(POPULAR_FILMS)
     return materialize(most_rated.withColumnRenamed("item", "movie_id"))
@@ -97,7 +101,7 @@ def top_crosstab(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 def movie_bias_ranking(spark: SparkSession, input_dir: str, k: int = 15) -> DataFrame:
     """List the best and worst popular films, after correcting for how generous their raters are."""
-    films = _popular(Biases.fit(materialize(read_ratings(spark, input_dir))).items)
+    films = _popular(Biases.fit(_stored_ratings(spark, input_dir)).items)
     ranking = _both_ends(films, F.round("item_bias", 9), k, "best", "worst")
     return ranking.select("side", "place", "movie_id", "n_ratings", F.col("item_bias").alias("bias"))
 
@@ -121,7 +125,7 @@ def factor_components(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     Keeps the report ``axis_ends``, the ten films at either end of the first two axes, which help to name them.
     """
-    model = FactorModel.fit(materialize(read_ratings(spark, input_dir)), N_FACTORS)
+    model = FactorModel.fit(_stored_ratings(spark, input_dir), N_FACTORS)
     films = _popular(model.items).select("movie_id", "n_ratings", F.col("item_factors").alias("factors"))
     centred = once(total("factors") / N_FACTORS, lambda mean: F.transform("factors", lambda factor: factor - mean))
     squares, directions = leading_axes(local_gram(films, centred, N_FACTORS), axes)

@@ -79,10 +79,10 @@ def store_events() -> dict[str, Column]:
 
 
 def with_events(days: DataFrame) -> DataFrame:
-    """The key of each distinct store day with its distances to events and their counts over seven rows."""
+    """Each distinct store day with its dataset, its distances to events and their counts over seven rows."""
     events = store_events()
     flags = spread(days.select(*DAY_KEY, "dataset", *events).distinct(), *SERIES_KEY)
-    return event_features(flags, SERIES_KEY, "sale_date", events).drop("dataset", *events)
+    return event_features(flags, SERIES_KEY, "sale_date", events).drop(*events)
 
 
 def with_ages(days: DataFrame) -> DataFrame:
@@ -159,7 +159,7 @@ class RetailData:
 
 def trading_days(joined: DataFrame, events: DataFrame) -> DataFrame:
     """The feature table. Days without sales go last of all, so that they still count as events and as rows."""
-    return joined.where(differs("sales", 0)).join(events, DAY_KEY)
+    return joined.where(differs("sales", 0)).join(events, [*DAY_KEY, "dataset"])
 
 
 def _audit(joined: DataFrame) -> DataFrame:
@@ -170,8 +170,8 @@ def _audit(joined: DataFrame) -> DataFrame:
 def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Build the daily store feature table for training and test days.
 
-    Keeps the stages ``joined`` and ``events``, the report ``unmatched`` and the table ``features``, partitioned into
-    ``side=train`` and ``side=test``. With ``resume`` a stopped run carries on from the stages that it has saved.
+    Keeps the stages ``joined`` and ``events``, the report ``unmatched`` and the tables ``train_features`` and
+    ``test_features``. With ``resume`` a stopped run carries on from the stages that it has saved.
     """
     with Run.start(spark, output_dir, resume) as run:
         joined, events = run_together(
@@ -181,15 +181,16 @@ def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None =
                 lambda: run.stage("events", lambda: with_events(read_table(spark, input_dir, "store_days"))),
             ],
         )
-        side = F.when(F.col("dataset") == "train", "train").otherwise("test")
-        features, _ = run_together(
+        features, is_training = trading_days(joined, events), F.col("dataset") == "train"
+        training, test, _ = run_together(
             spark,
             [
-                lambda: run.save("features", trading_days(joined, events).withColumn("side", side), ["side"]),
+                lambda: run.save("train_features", features.where(is_training)),
+                lambda: run.save("test_features", features.where(~is_training)),
                 lambda: run.report("unmatched", _audit(joined)),
             ],
         )
-        return features.drop("side")
+        return training.unionByName(test)
 
 
 def joined_table(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -206,7 +207,7 @@ def competition_and_promo_ages(spark: SparkSession, input_dir: str) -> DataFrame
 
 def event_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every store day its distances to promotions and holidays, and their counts a week back and ahead."""
-    return with_events(read_table(spark, input_dir, "store_days"))
+    return with_events(read_table(spark, input_dir, "store_days")).drop("dataset")
 
 
 def join_audit(spark: SparkSession, input_dir: str) -> DataFrame:

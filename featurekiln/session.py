@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Iterative jobs come back to the same generated code, which the default of 100 entries would have evicted.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so a very wide stage is better run as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -163,7 +163,7 @@ def stop_at(monkeypatch, name: str) -> None:
 @pytest.mark.parametrize(
     ("job", "tables", "final", "sql"),
     [
-        (retail.feature_table, retail.RAW_TABLES, "features", retail_sql.FEATURE_TABLE),
+        (retail.feature_table, retail.RAW_TABLES, "train_features", retail_sql.FEATURE_TABLE),
         (grocery.prepared_table, ["grocery_units"], "prepared", grocery_sql.PREPARED_TABLE),
     ],
     ids=["retail", "grocery"],
