@@ -54,7 +54,9 @@ class Node:
     score: float | None = None
 
 
-NODE_COLUMNS = "path string, n_rows bigint, mean_target double, mse double, feature string, threshold double, score double"
+NODE_COLUMNS = (
+    "path string, n_rows bigint, mean_target double, mse double, feature string, threshold double, score double"
+)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,7 +11,6 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import total
-from featurekiln.functions.values import shuffle_key
+from featurekiln.functions.values import constant, shuffle_key
 from featurekiln.operators.frames import cached
 from featurekiln.operators.sampling import SEED, bootstrap_weight
 from featurekiln.session import run_together
@@ -138,25 +138,32 @@ class Forest:
         examples = rows.select(*_example_columns(features, target, settings), F.lit(1.0).alias("weight"))
         return cls(_estimator(settings).fit(examples), features, settings)
 
-    def with_vector(self, df: DataFrame, replaced: Mapping[str, Column] | None = None) -> DataFrame:
-        return df.withColumn("_features", _vector(self.features, replaced))
-
-    def score(self, vectors: DataFrame, name: str, part: Model | None = None) -> DataFrame:
-        """Add the output of the forest, or of one of its trees, to a frame made by ``with_vector``."""
+    def _score(self, vectors: DataFrame, name: str) -> DataFrame:
         output = vector_to_array(F.col("probability"))[1] if self.settings.classify else F.col("_prediction")
-        return (part or self.model).transform(vectors).select(*vectors.columns, output.alias(name))
+        return self.model.transform(vectors).select(*vectors.columns, output.alias(name))
 
-    def predict(self, df: DataFrame, name: str = "prediction", replaced: Mapping[str, Column] | None = None) -> DataFrame:
+    def predict(
+        self, df: DataFrame, name: str = "prediction", replaced: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """Add the mean output of the trees, with the ``replaced`` features taking other values than the row's."""
-        return self.score(self.with_vector(df, replaced), name).drop("_features")
+        return self._score(df.withColumn("_features", _vector(self.features, replaced)), name).drop("_features")
+
+    def look_up_leaves(self, df: DataFrame, per_leaf: list[list], data_type: str, name: str) -> DataFrame:
+        """Add an array with, for each tree, the entry of the row's leaf; leaves are listed from left to right."""
+        vectors = df.withColumn("_features", _vector(self.features))
+        located = self.model.transform(vectors, {self.model.leafCol: "_leaves"})
+        entries = F.zip_with(
+            constant(per_leaf, f"array<array<{data_type}>>"),
+            vector_to_array(F.col("_leaves")),
+            lambda leaves, leaf: leaves[leaf.cast("int")],
+        )
+        return located.select(*df.columns, entries.alias(name))
 
     def predict_each(self, df: DataFrame, name: str = "tree_predictions") -> DataFrame:
-        """Add the array of the trees' own outputs, in one pass and without a shuffle."""
-        scored = self.with_vector(df)
-        outputs = [f"_tree_{index}" for index in range(self.settings.trees)]
-        for output, tree in zip(outputs, self.model.trees):
-            scored = self.score(scored, output, tree)
-        return scored.select(*df.columns, F.array(*outputs).alias(name))
+        """Add the array of the trees' own predictions, in one pass and without a shuffle."""
+        trees = re.split(r"Tree \d+", self.model.toDebugString)[1:]
+        outputs = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
+        return self.look_up_leaves(df, outputs, "double", name)
 
     def importances(self) -> dict[str, float]:
         """Each raw column's share of the impurity that the splits remove."""
@@ -213,17 +220,20 @@ class BaggedForest:
         cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings, bags: list[Column]
     ) -> BaggedForest:
         weights = [f"_bag_{index}" for index in range(len(bags))]
-        weighted = rows.select(*_example_columns(features, target, settings), *[bag.alias(name) for bag, name in zip(bags, weights)])
+        weighted = rows.withColumns(dict(zip(weights, bags)))
+        weighted = weighted.select(*_example_columns(features, target, settings), *weights)
         with cached(weighted) as examples:
-            if not all(examples.agg(*map(F.max, weights)).first()):
-                raise ValueError("There are too few rows to put one into every bag.")
+            # With a handful of rows a bag can come out empty; it then takes every row once.
+            top_ups = [int(most == 0) for most in examples.agg(*map(F.max, weights)).first()]
 
             def fit_part(index: int) -> Forest:
                 own = replace(settings, seed=settings.seed + index)
-                bag = examples.select("_features", "label", F.col(weights[index]).alias("weight")).where("weight > 0")
+                weight = (F.col(weights[index]) + top_ups[index]).alias("weight")
+                bag = examples.select("_features", "label", weight).where("weight > 0")
                 return Forest(_estimator(own).fit(bag), features, own)
 
-            return cls(run_together(rows.sparkSession, [partial(fit_part, index) for index in range(len(bags))]), bags)
+            parts = run_together(rows.sparkSession, [partial(fit_part, index) for index in range(len(bags))])
+        return cls(parts, [bag + top_up for bag, top_up in zip(bags, top_ups)])
 
     def predict_out_of_bag(self, df: DataFrame, parts: str = "oob_parts") -> DataFrame:
         """Add ``prediction``, the mean output of all trees, and ``oob_prediction`` for rows used in training.
@@ -231,10 +241,10 @@ class BaggedForest:
         The latter is the mean output of just the parts that never saw the row, whose numbers are listed in
         ``parts``; it is null if there are none.
         """
-        scored = self.parts[0].with_vector(df)
+        scored = df.withColumn("_features", _vector(self.parts[0].features))
         outputs = [f"_part_{index}" for index in range(len(self.parts))]
         for output, part in zip(outputs, self.parts):
-            scored = part.score(scored, output)
+            scored = part._score(scored, output)
         unseen = F.array_compact(F.array(*[F.when(bag == 0, index) for index, bag in enumerate(self.bags)]))
         scored = scored.select(*df.columns, F.array(*outputs).alias("_outputs"), unseen.alias(parts))
         unseen_outputs = F.transform(parts, lambda index: F.col("_outputs")[index])

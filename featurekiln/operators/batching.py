@@ -40,7 +40,8 @@ def next_token_batches(
     used = placed.where((F.size("ids") > 0) & (F.col("start") < lane_length * lanes))
     in_lanes = _cut(used.select("start", "ids"), "lane", max(lane_length, 1)).where(F.col("lane") < lanes)
     if backwards:
-        in_lanes = in_lanes.withColumns({"start": lane_length - F.col("start") - F.size("ids"), "ids": F.reverse("ids")})
+        mirrored_start = lane_length - F.col("start") - F.size("ids")
+        in_lanes = in_lanes.withColumns({"start": mirrored_start, "ids": F.reverse("ids")})
     slices = _cut(in_lanes, "batch", steps, overlap=1)
     stretch = F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"])
     batches = slices.groupBy("batch", F.col("lane").cast("int").alias("lane")).agg(stretch.alias("ids"))

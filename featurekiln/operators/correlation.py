@@ -26,7 +26,7 @@ def centred_ranks(df: DataFrame) -> DataFrame:
     ranks = materialize(counts.select("column_name", cell_text().alias("value"), rank.alias("rank")))
     missing_rank = F.max(F.when(F.isnull("value"), F.col("rank")))
     columns = ranks.groupBy("column_name").agg(entry_bytes(F.col("value")), missing_rank).collect()
-    ranked = translate_columns(df, ranks, {name: n_bytes for name, n_bytes, _ in columns})
+    ranked = translate_columns(df, ranks, dict.fromkeys(df.columns, 0) | {name: size for name, size, _ in columns})
     return ranked.fillna({name: lowest for name, _, lowest in columns if lowest is not None})
 
 

@@ -54,7 +54,9 @@ def class_report(df: DataFrame, predicted: str, actual: str) -> DataFrame:
     )
 
 
-def class_accuracy(df: DataFrame, predicted: str, actual: str, by: Sequence[str] = (), name: str = "n_rows") -> DataFrame:
+def class_accuracy(
+    df: DataFrame, predicted: str, actual: str, by: Sequence[str] = (), name: str = "n_rows"
+) -> DataFrame:
     """Per true class: its rows, how many were predicted right, and that share. Works on streams too."""
     correct = F.count_if(F.col(predicted) == F.col(actual))
     counts = df.groupBy(*by, actual).agg(F.count("*").alias(name), correct.alias("n_correct"))
@@ -88,7 +90,12 @@ def random_examples(df: DataFrame, key: str, predicted: str, actual: str, k: int
 
 
 def batched_metrics(
-    df: DataFrame, order: Sequence[str], predictions: str, targets: str, metrics: Mapping[str, BatchMetric], batch_size: int
+    df: DataFrame,
+    order: Sequence[str],
+    predictions: str,
+    targets: str,
+    metrics: Mapping[str, BatchMetric],
+    batch_size: int,
 ) -> DataFrame:
     """Evaluate each metric on consecutive batches and average it by batch size, as a validation pass does.
 

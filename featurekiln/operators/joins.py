@@ -140,7 +140,7 @@ def translate_columns(df: DataFrame, entries: DataFrame, table_bytes: Mapping[st
         typed = value.try_cast(df.schema[name].dataType).alias(name)
         table = entries.where(column_name == name).select(typed, replacement.alias(f"_new_{name}"))
         translated = Lookup(translated, name, same_keys=df).join(table, table_bytes=table_bytes[name])
-    return translated.select(*[F.col(f"_new_{name}").alias(name) if name in table_bytes else name for name in df.columns])
+    return translated.withColumns({name: F.col(f"_new_{name}") for name in table_bytes}).select(df.columns)
 
 
 def entry_bytes(value: Column) -> Column:

@@ -156,7 +156,11 @@ def _search_tile(visitors: pa.Table, members: pa.Table, cells: _Cells, k: int) -
     for part in _slices(len(asked), cells.width):
         cosines[part] = (questions[asked[part]] * answers[matched[part]]).sum(axis=1)
     return pa.table(
-        {"copy": visitors["copy"].take(asked), "neighbour_id": members["id"].take(matched), "cosine": cosines.clip(-1, 1)}
+        {
+            "copy": visitors["copy"].take(asked),
+            "neighbour_id": members["id"].take(matched),
+            "cosine": cosines.clip(-1, 1),
+        }
     )
 
 
@@ -172,7 +176,8 @@ def _search(members: DataFrame, cells: _Cells, n_cells: int, k: int) -> DataFram
 
     # A shard's tiles form a grid: its members are dealt over the columns and its visitors over the rows.
     columns = [max(1, math.ceil(load / capacity)) for load in loads]
-    rows = [max(math.ceil(visitors.get(shard, 0) / capacity), math.ceil(tasks / len(loads))) for shard in range(len(loads))]
+    fewest_rows = math.ceil(tasks / len(loads))
+    rows = [max(math.ceil(visitors.get(shard, 0) / capacity), fewest_rows) for shard in range(len(loads))]
     n_columns, n_rows = (constant(sizes, "array<int>")[F.col("shard")] for sizes in (columns, rows))
     shard_of_cell = (np.searchsorted(starts, np.arange(len(cells.centres.value)), side="right") - 1).tolist()
     placed = members.withColumn("shard", constant(shard_of_cell, "array<int>")[F.col("cell")])
@@ -185,7 +190,8 @@ def _search(members: DataFrame, cells: _Cells, n_cells: int, k: int) -> DataFram
         return _search_tile(asking, answering, cells, k)
 
     *first_tiles, n_tiles = accumulate(map(operator.mul, rows, columns), initial=0)
-    tile = (constant(first_tiles, "array<int>")[F.col("shard")] + F.col("row") * n_columns + F.col("column")).alias("tile")
+    first_tile = constant(first_tiles, "array<int>")[F.col("shard")]
+    tile = (first_tile + F.col("row") * n_columns + F.col("column")).alias("tile")
     asking = visits.select(tile, "copy", "vector", "bar").repartitionById(n_tiles, "tile").groupBy("tile")
     answering = placed.select(tile, "id", "vector", "cell").repartitionById(n_tiles, "tile").groupBy("tile")
     id_type = members.schema["id"].dataType.simpleString()
@@ -211,7 +217,8 @@ def nearest_neighbours(
 
     found = _search(members, cells, _cells_to_search(members, cells, k, recall, seed), k + 1)
     best = top_per_group(found, ["copy"], [F.desc("cosine"), "neighbour_id"], k + 1)
-    lists = best.groupBy("copy").agg(F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "cosine"))).alias("best"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "cosine")))
+    lists = best.groupBy("copy").agg(in_order.alias("best"))
     others = F.slice(F.filter("best", lambda match: match["neighbour_id"] != F.col("id")), 1, k)
     matches = join_table(vectors.select("id", "copy"), materialize(lists), "copy", how="inner")
     return matches.select("id", F.posexplode(others).alias("index", "match")).select(

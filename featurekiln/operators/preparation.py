@@ -68,7 +68,8 @@ class Preparation:
         unusable = [column.name for column in fields if column.name not in usable]
         if unusable:
             raise ValueError(f"Cannot encode {unusable}: expand dates into parts first, or keep or skip the columns.")
-        numbers, booleans = ([name for name in of_type(kind) if name != self.target] for kind in (NumericType, BooleanType))
+        numbers = [name for name in of_type(NumericType) if name != self.target]
+        booleans = [name for name in of_type(BooleanType) if name != self.target]
 
         def fit_numbers() -> tuple[GapFilling, Scaling]:
             filling = GapFilling.fit(rows, numbers, self.fill_values, self.always_flag, self.exact_medians)

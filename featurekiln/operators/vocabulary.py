@@ -20,7 +20,7 @@ BEGIN_ID, PAD_ID, END_ID, UNKNOWN_ID = range(len(RESERVED_TOKENS))
 
 
 def token_windows(tokens: Column | str, length: int) -> Column:
-    """Per token, a struct of it and the ``length - 1`` tokens after it, as fields 'w0', 'w1', ...; null past the end."""
+    """Per token, a struct of ``length`` tokens from there on, as fields 'w0', 'w1' and so on; null past the end."""
     shifted = [F.slice(tokens, offset + 1, F.size(tokens)).alias(f"w{offset}") for offset in range(length)]
     return F.arrays_zip(*shifted)
 
@@ -100,7 +100,8 @@ def look_up_tokens(
     if fits_broadcast(ids):
         return documents.withColumn(name, _broadcast_lookup(ids, unknown)(tokens))
     single = documents.select(key, F.posexplode(tokens).alias("_place", "token"))
-    found = join_table(single, ids, "token").select(key, F.struct("_place", fill("id", unknown).alias("id")).alias("_id"))
+    placed_id = F.struct("_place", fill("id", unknown).alias("id"))
+    found = join_table(single, ids, "token").select(key, placed_id.alias("_id"))
     gathered = found.groupBy(key).agg(F.sort_array(F.collect_list("_id"))["id"].alias(name))
     joined = documents.join(gathered, key, "left")
     return joined.select(*documents.columns, F.coalesce(name, F.array().cast("array<int>")).alias(name))

@@ -28,6 +28,8 @@ from featurekiln.sources.runs import Run
 
 PRICE_FOREST = ForestSettings(trees=40, min_leaf=3, feature_share=0.5)
 DATE_PARTS = ("year", "dayofyear", "elapsed")
+# With fewer training rows than this per category, a column's codes are split as plain numbers and not as sets.
+ROWS_PER_LEVEL = 10
 # Trees, rows per leaf and percent of features per split.
 TUNING_GRID = ((10, 1, 100), (20, 1, 100), (40, 1, 100), (80, 1, 100), (40, 3, 100), (40, 3, 50))
 
@@ -62,12 +64,12 @@ class EncodedSales:
             skip=["sale_date"],
             orders={"usage_band": USAGE_BANDS},
             always_flag=NUMBER_COLUMNS,
-            exact_medians=False,
             max_indicators=max_indicators,
         ).fit(raw.where("not is_latest"))
         rows = materialize(preparation.apply(spread(raw, "sales_id")))
         sources = dict.fromkeys(dates, "sale_date") | {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
-        levels = {name: size + 1 for name, size in preparation.categories.sizes.items()}
+        sizes = preparation.categories.sizes
+        levels = {name: size + 1 for name, size in sizes.items() if (size + 1) * ROWS_PER_LEVEL <= n_training}
         inputs = rows.drop("log_price", "is_latest", "size_name").columns
         features = [Feature(name, sources.get(name, name), levels.get(name)) for name in inputs]
         return cls(raw, rows, features, preparation, n_training, n_validation)
@@ -201,7 +203,8 @@ def out_of_bag(
     with sales.cached_training(fits=settings.trees) as rows:
         forest = BaggedForest.on_bootstraps(rows, ["sales_id"], sales.features, "log_price", settings)
     scored = forest.predict_out_of_bag(sales.rows, parts="oob_trees")
-    scored = materialize(scored.select("sales_id", "log_price", "oob_trees", "oob_prediction", "prediction", "is_latest"))
+    columns = ["sales_id", "log_price", "oob_trees", "oob_prediction"]
+    scored = materialize(scored.select(*columns, "prediction", "is_latest"))
     with Run.start(spark, output_dir) as run:
         is_scored = ~F.col("is_latest") & F.col("oob_prediction").isNotNull()
         scores = scored.agg(
@@ -271,7 +274,8 @@ def cross_validation(spark: SparkSession, input_dir: str, folds: int = 5, trees:
         is_held_out = F.col("fold") == fold
         forest = Forest.fit(rows.where(~is_held_out), sales.features, "log_price", replace(PRICE_FOREST, trees=trees))
         held_out = forest.predict(folded.where(is_held_out))
-        return fold, *held_out.agg(F.count("*"), metrics.r2("prediction", "log_price")).first(), sales.validation_r2(forest)
+        n_rows, fold_r2 = held_out.agg(F.count("*"), metrics.r2("prediction", "log_price")).first()
+        return fold, n_rows, fold_r2, sales.validation_r2(forest)
 
     with training_rows(folded, ["sales_id"], sales.n_training, fits=folds) as rows:
         scores = run_together(spark, [partial(score_fold, rows, fold) for fold in range(folds)])

@@ -48,7 +48,8 @@ _TEXT_CELLS = " UNION ALL ".join(
 
 ONE_HOT_TABLE = f"""
 WITH cells AS ({_TEXT_CELLS}),
-known AS (SELECT place, list_sort(list_distinct(list(value))) AS levels, len(levels) <= 7 AS narrow FROM cells GROUP BY 1)
+known AS (
+    SELECT place, list_sort(list_distinct(list(value))) AS levels, len(levels) <= 7 AS narrow FROM cells GROUP BY 1)
 SELECT sales_id,
        coalesce(flatten(list([(level IS NOT DISTINCT FROM value)::int FOR level IN levels || [NULL]] ORDER BY place)
                         FILTER (narrow)), []) AS indicators,
@@ -115,7 +116,8 @@ splits{level} AS MATERIALIZED (
 def _tree(depth: int, cost: str, min_leaf: int) -> str:
     steps, nodes = [_TREE_INPUT], []
     for level in range(depth + 1):
-        totals = f"SELECT path, count(*) AS n_rows, avg(y) AS mean_target, var_pop(y) AS mse FROM level{level} GROUP BY 1"
+        totals = f"""
+SELECT path, count(*) AS n_rows, avg(y) AS mean_target, var_pop(y) AS mse FROM level{level} GROUP BY path"""
         if level == depth:
             nodes.append(totals)
             break
@@ -123,7 +125,8 @@ def _tree(depth: int, cost: str, min_leaf: int) -> str:
             _splits(level, "path", cost, min_leaf),
             f"""
 level{level + 1} AS MATERIALIZED (
-    SELECT path || if(x[place] <= threshold, 'L', 'R') AS path, y, x FROM level{level} JOIN splits{level} USING (path))""",
+    SELECT path || if(x[place] <= threshold, 'L', 'R') AS path, y, x
+    FROM level{level} JOIN splits{level} USING (path))""",
         ]
         nodes.append(f"SELECT *, {FEATURES}[place] AS feature FROM ({totals}) LEFT JOIN splits{level} USING (path)")
     return f"WITH {','.join(steps)} " + " UNION ALL BY NAME ".join(nodes)

@@ -90,7 +90,8 @@ def holdout_encoding(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     sales = read_sales(spark, input_dir)
     is_latest, _, _ = hold_out_latest(sales)
-    earlier, latest = (sales.where(side).select("sales_id", *NUMBER_COLUMNS, *TEXT_COLUMNS) for side in (~is_latest, is_latest))
+    columns = ["sales_id", *NUMBER_COLUMNS, *TEXT_COLUMNS]
+    earlier, latest = sales.where(~is_latest).select(columns), sales.where(is_latest).select(columns)
     preparation = Preparation(keep=["sales_id"], scale=True)
     with Run.start(spark, output_dir) as run:
         preparation.fit(earlier).save(run)
@@ -156,7 +157,7 @@ def rank_correlation(
     rho = rank_correlations(spread(sales, "sales_id")).round(4)
 
     pairs = [
-        (names[one], names[other], None if np.isnan(rho[one, other]) else rho[one, other], bool(rho[one, other] > threshold))
+        (names[one], names[other], None if np.isnan(value := float(rho[one, other])) else value, value > threshold)
         for one, other in permutations(range(len(names)), 2)
     ]
     merges = average_linkage(names, 1 - np.nan_to_num(rho))

@@ -51,7 +51,8 @@ def sampled_ensemble(spark: SparkSession, input_dir: str, trees: int = 5, sample
     """Predict the latest sales by the mean of a few fully grown trees, each learned from its own small sample."""
     sales = _encoded_sales(spark, input_dir)
     is_latest, _, _ = hold_out_latest(sales)
-    grown = grow_sampled_trees(sales.where(~is_latest), ["sales_id"], FEATURES, "log_price", trees, sample_rows, MIN_LEAF)
+    training = sales.where(~is_latest)
+    grown = grow_sampled_trees(training, ["sales_id"], FEATURES, "log_price", trees, sample_rows, MIN_LEAF)
     outputs = F.array(*[tree.prediction() for tree in grown]).alias("tree_predictions")
     scored = sales.where(is_latest).select("sales_id", "log_price", outputs)
     return scored.withColumn("prediction", total("tree_predictions") / trees)

@@ -108,13 +108,19 @@ def run_numbering(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     lines = drop_end_groups(_read_lines(spark, input_dir), "mid", "line_no")
     singles, names = run_together(
-        spark, [lambda: single_faces(lines).select("line_no", "mid"), lambda: materialize(read_english_names(spark, input_dir))]
+        spark,
+        [
+            lambda: single_faces(lines).select("line_no", "mid"),
+            lambda: materialize(read_english_names(spark, input_dir)),
+        ],
     )
     numbered = number_runs(join_table(singles, names), "short_name", ["line_no"], "run_ct")
     return numbered.withColumn("file_name", F.concat("short_name", F.lit("_"), zero_pad("run_ct", 3), F.lit(".jpg")))
 
 
-def top_people_split(spark: SparkSession, input_dir: str, output_dir: str | None = None, people: int = 100) -> DataFrame:
+def top_people_split(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, people: int = 100
+) -> DataFrame:
     """Build training, validation and test lists for the names with the most single-face photos.
 
     Keeps the CSVs ``labels``, ``train_list`` and ``test_list``.
@@ -133,7 +139,7 @@ def top_people_split(spark: SparkSession, input_dir: str, output_dir: str | None
         "short_name",
         "n_photos",
         "name_ct",
-        F.concat(F.translate("short_name", "'", ""), F.lit("-"), zero_pad("name_ct", 4), F.lit(".jpg")).alias("file_name"),
+        F.format_string("%s-%04d.jpg", F.translate("short_name", "'", ""), "name_ct").alias("file_name"),
         split_by_quota("name_ct", {"test": 21, "valid": 21}).alias("split"),
     )
     with Run.start(spark, output_dir) as run:
@@ -166,7 +172,8 @@ def collection_stats(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count("*").alias("n_people"),
         *[F.count_if(n > least).alias(f"people_over_{least}") for least in (10, 100)],
     )
-    per_url = lines.groupBy("url").agg(F.count_if(is_first_face()).alias("first"), F.bool_and(is_first_face()).alias("alone"))
+    first_face = is_first_face()
+    per_url = lines.groupBy("url").agg(F.count_if(first_face).alias("first"), F.bool_and(first_face).alias("alone"))
     single = F.when(F.col("alone") | F.isnull("url"), F.col("first"))
     photos = per_url.agg(F.count("url").alias("n_urls"), fill(F.sum(single), zero).alias("n_single"))
     both = append([people, photos])
@@ -201,13 +208,16 @@ def image_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def size_histogram(spark: SparkSession, input_dir: str, bin_pixels: int = 8) -> DataFrame:
     """Count the images by width and by height, to choose the size that they are scaled to for training."""
-    sizes = _read_lines(spark, input_dir).select(jpeg_header(decode_base64("face_data")).alias("header")).select("header.*")
+    headers = _read_lines(spark, input_dir).select(jpeg_header(decode_base64("face_data")).alias("header"))
+    sizes = headers.select("header.*")
     sides = sizes.unpivot([], ["width", "height"], "side", "pixels").dropna()
     lower_edge = F.col("pixels") - F.col("pixels") % bin_pixels
     return sides.groupBy("side", lower_edge.alias("from_pixels")).agg(F.count("*").alias("n_images"))
 
 
-def image_resize(spark: SparkSession, input_dir: str, output_dir: str | None = None, shorter_side: int = 41) -> DataFrame:
+def image_resize(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, shorter_side: int = 41
+) -> DataFrame:
     """Resize all images once to a common shorter side, so that training need not do it for every batch.
 
     Keeps the RGB pixels under ``<output_dir>/<shorter_side>``; run again, it skips the images that are there.

@@ -53,7 +53,8 @@ TOP_PEOPLE_SPLIT = f"""
 WITH {_NAMES}, {_singles("face_crops")},
 kept AS (FROM singles JOIN names USING (mid) WHERE n_lines >= 31),
 top AS (SELECT short_name, count(*) AS n_photos FROM kept GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 100)
-SELECT line_no, short_name, n_photos, name_ct, replace(short_name, '''', '') || printf('-%04d.jpg', name_ct) AS file_name,
+SELECT line_no, short_name, n_photos, name_ct,
+       replace(short_name, '''', '') || printf('-%04d.jpg', name_ct) AS file_name,
        CASE WHEN name_ct <= 20 THEN 'test' WHEN name_ct <= 41 THEN 'valid' ELSE 'train' END AS split
 FROM kept JOIN top USING (short_name)
 """

@@ -40,7 +40,8 @@ MOVIE_BIAS_RANKING = f"""
 WITH {_RATED},
 residuals AS MATERIALIZED (SELECT *, rating - avg(rating) OVER () AS residual FROM rated),
 users0 AS (SELECT DISTINCT user_id, 0 AS bias FROM rated), {_SWEEPS},
-popular AS (SELECT *, unnest(['best', 'worst']) AS side FROM (FROM films10 ORDER BY n_ratings DESC, movie_id LIMIT 3000))
+popular AS (
+    SELECT *, unnest(['best', 'worst']) AS side FROM (FROM films10 ORDER BY n_ratings DESC, movie_id LIMIT 3000))
 SELECT side,
        row_number() OVER (PARTITION BY side ORDER BY round(bias, 9) * if(side = 'best', -1, 1), movie_id)::int AS place,
        movie_id, n_ratings, bias

@@ -167,7 +167,9 @@ def _audit(joined: DataFrame) -> DataFrame:
     return audit.withColumnsRenamed({"n_rows": "n_days", "n_affected": "n_stores_affected"})
 
 
-def feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+def feature_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Build the daily store feature table for training and test days.
 
     Keeps the stages ``joined`` and ``events``, the report ``unmatched`` and the tables ``train_features`` and

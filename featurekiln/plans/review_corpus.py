@@ -103,7 +103,8 @@ def word_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Learn a vector for each frequent word from all training reviews, labelled or not. Keeps ``word_vectors``."""
     sentences = split_into_sentences(by_review(read_reviews(spark, input_dir).where("dataset = 'train'")))
     with Run.start(spark, output_dir) as run:
-        return run.save("word_vectors", learn_word_vectors(sentences, ["review_id", "sentence_no"], "words", VECTOR_SIZE))
+        vectors = learn_word_vectors(sentences, ["review_id", "sentence_no"], "words", VECTOR_SIZE)
+        return run.save("word_vectors", vectors)
 
 
 def similar_words(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:

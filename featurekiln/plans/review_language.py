@@ -37,11 +37,13 @@ def _tokenized(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def marked_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tokenise reviews with marks for repeated characters, repeated words and capitals, which keeps vocabularies small."""
+    """Tokenise reviews with marks for repeats and capitals, which keeps their emphasis in a small vocabulary."""
     return _spread_reviews(spark, input_dir).select("review_id", text.marked_tokens("body").alias("tokens"))
 
 
-def token_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None, max_tokens: int = 50_000) -> DataFrame:
+def token_ids(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_tokens: int = 50_000
+) -> DataFrame:
     """Turn every review into ids of a frequency-ranked training vocabulary. Keeps it, and encodes from that copy."""
     reviews = _tokenized(spark, input_dir)
     with Run.start(spark, output_dir) as run:

@@ -150,7 +150,8 @@ FROM (SELECT word, count(*) AS occurrences, count(DISTINCT review_id) AS n_revie
 SENTENCE_TABLE = rf"""
 WITH trimmed AS (SELECT review_id, regexp_replace(body, '^[{SPACE}]+|[{SPACE}]+$', '', 'g') AS text FROM movie_reviews),
 cut AS (
-    SELECT review_id, string_split(regexp_replace(text, '([.?!])[{SPACE}]+', '\1' || chr(65535), 'g'), chr(65535)) AS pieces
+    SELECT review_id,
+           string_split(regexp_replace(text, '([.?!])[{SPACE}]+', '\1' || chr(65535), 'g'), chr(65535)) AS pieces
     FROM trimmed WHERE text <> '')
 SELECT review_id, (place - 1)::int AS sentence_no, {_clean_words("piece")} AS words
 FROM (SELECT review_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM cut)

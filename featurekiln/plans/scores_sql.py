@@ -27,14 +27,16 @@ cells AS (
            coalesce(list_contains(true_tags, tag), false)::int AS t
     FROM (SELECT *, unnest(range(17)) AS tag FROM {images})),
 trials AS (
-    SELECT image_id, pct, coalesce(5 * sum(t * (q > pct / 100)::int) / nullif(sum(4 * t + (q > pct / 100)::int), 0), 0) AS f2
+    SELECT image_id, pct,
+           coalesce(5 * sum(t * (q > pct / 100)::int) / nullif(sum(4 * t + (q > pct / 100)::int), 0), 0) AS f2
     FROM (SELECT *, unnest(range(17, 24)) AS pct FROM cells) GROUP BY ALL)"""
 
 
 AUGMENTED_PREDICTIONS = f"""
 WITH {_usable("breed", 12)}
 SELECT image_id, n_rounds, p AS probabilities, {_PREDICTED},
-       [(entry.i - 1)::int FOR entry IN list_sort([{{'lower': -p[i], 'i': i}} FOR i IN range(1, 13)])[:10]] AS top_classes,
+       [(entry.i - 1)::int FOR entry IN list_sort([{{'lower': -p[i], 'i': i}} FOR i IN range(1, 13)])[:10]]
+           AS top_classes,
        [round_even(x * 100, 0)::int FOR x IN list_reverse_sort(p)[:10]] AS top_percents,
        predicted_class = true_class AS correct
 FROM averaged
@@ -95,7 +97,8 @@ FROM (SELECT *, {_PREDICTED} FROM usable WHERE true_class BETWEEN 0 AND 11) GROU
 MULTILABEL_METRICS = f"""
 WITH {_tag_cells("averaged")},
 images AS (SELECT sum(h * t) / (sum(h) + 1e-9) AS p, sum(h * t) / (sum(t) + 1e-9) AS r FROM cells GROUP BY image_id)
-SELECT count(DISTINCT image_id) AS n_images, avg((h = t)::int) AS accuracy, sum(h * t) / nullif(sum(h), 0) AS "precision",
+SELECT count(DISTINCT image_id) AS n_images, avg((h = t)::int) AS accuracy,
+       sum(h * t) / nullif(sum(h), 0) AS "precision",
        sum(h * t) / nullif(sum(t), 0) AS recall, 2 * "precision" * recall / nullif("precision" + recall, 0) AS f1,
        5 * "precision" * recall / nullif(4 * "precision" + recall, 0) AS f2,
        avg(-ln(greatest(if(t = 1, q, 1 - q), 1e-15))) AS binary_loss,
@@ -105,7 +108,8 @@ FROM cells
 
 THRESHOLD_SEARCH = f"""
 WITH {_tag_cells("averaged")}
-SELECT pct::int AS threshold_pct, avg(f2) AS f2, row_number() OVER (ORDER BY round(avg(f2), 12) DESC, pct) = 1 AS is_best
+SELECT pct::int AS threshold_pct, avg(f2) AS f2,
+       row_number() OVER (ORDER BY round(avg(f2), 12) DESC, pct) = 1 AS is_best
 FROM trials GROUP BY pct
 """
 

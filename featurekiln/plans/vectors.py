@@ -56,7 +56,11 @@ def standardize(spark: SparkSession, input_dir: str, output_dir: str | None = No
         overall, per_position = scaling.normalize("embedding"), scaling.normalize("embedding", per_position=True)
         n_above = arrays.total(arrays.elementwise("embedding", operator.gt, scaling.means))
     return vectors.select(
-        "vec_id", "split", overall.alias("overall"), per_position.alias("per_position"), n_above.cast("int").alias("n_above")
+        "vec_id",
+        "split",
+        overall.alias("overall"),
+        per_position.alias("per_position"),
+        n_above.cast("int").alias("n_above"),
     )
 
 
@@ -108,7 +112,7 @@ def layer_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def analogy_search(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
-    """Search the collection for what is most like its first vector a, and for the analogy a + b - c of the first three."""
+    """With a, b and c the first three vectors, search all for what is most like a, and for the analogy a + b - c."""
     vectors = _with_direction(read_vectors(spark, input_dir))
     questions = vectors.orderBy("vec_id").limit(3).collect()
     if len(questions) < 3:
@@ -142,7 +146,8 @@ def softmax_classifier(spark: SparkSession, input_dir: str, output_dir: str | No
     scored = materialize(scored.drop("embedding"))
     with Run.start(spark, output_dir) as run:
         scores = scored.groupBy("split").agg(
-            metrics.log_loss("label_probability").alias("loss"), metrics.accuracy("prediction", "label").alias("accuracy")
+            metrics.log_loss("label_probability").alias("loss"),
+            metrics.accuracy("prediction", "label").alias("accuracy"),
         )
         run.report("scores", scores)
     return scored.drop("label_probability")

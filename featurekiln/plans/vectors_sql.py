@@ -19,8 +19,8 @@ scaled AS (
            (entry - avg(known) OVER at_place) / coalesce(nullif(stddev_pop(known) OVER at_place, 0), 1) AS by_place
     FROM (SELECT *, CASE WHEN split = 'train' THEN entry END AS known FROM entries JOIN sides USING (vec_id))
     WINDOW at_place AS (PARTITION BY i))
-SELECT vec_id, split, list(by_all ORDER BY i) AS overall, list(by_place ORDER BY i) AS per_position,
-       sum(above::int)::int AS n_above
+SELECT vec_id, split, list(by_all ORDER BY i) FILTER (by_all NOTNULL) AS overall,
+       list(by_place ORDER BY i) FILTER (by_place NOTNULL) AS per_position, sum(above::int)::int AS n_above
 FROM scaled GROUP BY ALL
 """
 
@@ -60,6 +60,7 @@ scored AS (
     SELECT 'multiplicative', vec_id,
            (1 + list_dot_product(v, a)) * (1 + list_dot_product(v, b)) / 4 / ((1 + list_dot_product(v, c)) / 2 + 1e-6)
     FROM asked WHERE number > 3)
-SELECT method, row_number() OVER (PARTITION BY method ORDER BY round(score, 9) DESC, vec_id)::int AS place, vec_id, score
+SELECT method, row_number() OVER (PARTITION BY method ORDER BY round(score, 9) DESC, vec_id)::int AS place,
+       vec_id, score
 FROM scored QUALIFY place <= 10
 """

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from featurekiln.functions.dates import PARTS, combine_timestamp, date_parts, parse_timestamp
 from featurekiln.functions.strings import split_labels
 from featurekiln.functions.values import fill, parse_number
-from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import flag_members, join_table
 from featurekiln.operators.labels import class_list, with_targets
 from featurekiln.operators.ordering import Numbered, index_by_first_appearance, number_rows
@@ -28,7 +27,7 @@ STUDY_PARTS = ("year", "month", "dayofweek", "hour", "minute", "second", "elapse
 
 
 def read_index(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The image index. The one-column files ``test_list.txt`` and ``train_val_list.txt``, if given, set ``listed_in``."""
+    """The image index. The files ``test_list.txt`` and ``train_val_list.txt``, if given, set ``listed_in``."""
     index = read_table(spark, input_dir, "xray_index")
     for side in ("test", POOL):
         path = files.join_path(input_dir, f"{side}_list.txt")
@@ -64,7 +63,9 @@ def patient_split(spark: SparkSession, input_dir: str, output_dir: str | None =
         return hold_out_at_random(numbered, ["patient_id"], share).withColumn("in_pool", F.lit(True))
 
     on_both = pool.select("patient_id").distinct().intersect(outside.select("patient_id").distinct())
-    patients, flagged = run_together(spark, [choose_patients, lambda: flag_members(index, on_both, "patient_id", "leaked")])
+    patients, flagged = run_together(
+        spark, [choose_patients, lambda: flag_members(index, on_both, "patient_id", "leaked")]
+    )
     assigned = join_table(flagged, patients, ["patient_id", "in_pool"]).withColumn("split", fill("split", "test"))
     with Run.start(spark, output_dir) as run:
         images = run.save("images", assigned, ["in_pool"])
@@ -72,7 +73,9 @@ def patient_split(spark: SparkSession, input_dir: str, output_dir: str | None =
         totals = sides.agg(
             F.sum("count").alias("n_images"), F.count("*").alias("n_patients"), F.count_if("leaked").alias("n_on_both")
         )
-        run_together(spark, [lambda: run.report("sides", totals), lambda: run.save_csv("pool_index", images.where("in_pool"))])
+        run_together(
+            spark, [lambda: run.report("sides", totals), lambda: run.save_csv("pool_index", images.where("in_pool"))]
+        )
     return images.select("image", "patient_id", "in_pool", "patient_index", "leaked", "split")
 
 
@@ -100,7 +103,9 @@ def list_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def pneumo_dataset(spark: SparkSession, input_dir: str, output_dir: str | None = None, search: str = "pneumo") -> DataFrame:
+def pneumo_dataset(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, search: str = "pneumo"
+) -> DataFrame:
     """Label the front-view images by a search in their findings and halve them by name. Keeps the CSV ``labels``."""
     front = read_table(spark, input_dir, "xray_index").where("view_position = 'PA'")
     label = F.when(F.lower("findings").contains(search), search).otherwise(f"no {search}")

@@ -24,7 +24,8 @@ FROM xray_index WHERE view_position = 'PA'
 PATIENT_TOTALS = r"""
 SELECT patient_id, count(*) AS n_images, count(size) AS n_sized, sum(size) AS size_total
 FROM (SELECT patient_id,
-             CASE WHEN regexp_full_match(width, ' *[+-]?\d+(\.\d+)? *') AND regexp_full_match(height, ' *[+-]?\d+(\.\d+)? *')
+             CASE WHEN regexp_full_match(width, ' *[+-]?\d+(\.\d+)? *')
+                   AND regexp_full_match(height, ' *[+-]?\d+(\.\d+)? *')
                   THEN width::double + height::double END AS size
       FROM xray_index)
 GROUP BY patient_id

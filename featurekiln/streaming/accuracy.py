@@ -12,7 +12,9 @@ from featurekiln.streaming.inbox import CurrentTable, read_inbox
 COLUMNS = "aug_round int, true_class int, n_images bigint, n_correct bigint, accuracy double"
 
 
-def follow_scores(spark: SparkSession, inbox_dir: str, output_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def follow_scores(
+    spark: SparkSession, inbox_dir: str, output_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Take in newly arrived breed scores, and return the accuracy per kind of image copy and true breed.
 
     A repeated row counts once however late it comes, so the stream remembers every key it has seen. On a cluster,

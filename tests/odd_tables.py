@@ -68,7 +68,8 @@ def _stores(rows: list[dict]) -> list[dict]:
 def _search_trends(rows: list[dict]) -> list[dict]:
     weeks = ["2014-12-28", "2014-02-30 - 2014-03-08", "2014-1-5 - 2014-1-11", " 2014-07-29 - x", "2014-07-30 - x"]
     files = ["Chain_ZZ", "Chain_ZZ_", "Other", "Chain_ZZ_NI_old", "Chain_ZZ_HB,NI"]
-    return rows + [{"file_name": name, "week_range": week, "trend": 101 + len(name)} for name in files for week in weeks]
+    added = [{"file_name": name, "week_range": week, "trend": 101 + len(name)} for name in files for week in weeks]
+    return rows + added
 
 
 def _state_weather(rows: list[dict]) -> list[dict]:

@@ -27,7 +27,7 @@ def test_token_ids_follow_the_reserved_ones_by_frequency(spark):
     assert [row.id for row in vocabulary] == list(range(7))
 
 
-@pytest.mark.parametrize(("lanes", "steps", "backwards"), [(3, 7, False), (4, 1, False), (5, 13, True), (999, 5, False)])
+@pytest.mark.parametrize("lanes, steps, backwards", [(3, 7, False), (4, 1, False), (5, 13, True), (999, 5, False)])
 def test_next_token_batches_equal_a_reshaped_stream(spark, lanes, steps, backwards):
     chance = random.Random(4)
     documents = [(key, chance.sample(range(1000), size)) for key, size in enumerate([0, 9, 1, 200, 0, 14, 7, 0, 30, 1])]
@@ -46,12 +46,14 @@ def test_batches_hold_documents_of_similar_length(either):
     documents = either.range(1003).withColumn("length", F.pmod(F.hash("id"), F.lit(500)))
     placed = similar_length_batches(documents, ["id"], "length", batch_size=8, chunk_batches=50).toPandas()
     batches = placed.sort_values("slot").groupby("batch")
-    assert sorted(placed.id) == list(range(1003)) and placed.chunk.value_counts().sort_index().tolist() == [400, 400, 203]
+    assert sorted(placed.id) == list(range(1003))
+    assert placed.chunk.value_counts().sort_index().tolist() == [400, 400, 203]
     assert list(batches.groups) == list(range(126)) and sorted(batches.size()) == [3] + [8] * 125
     assert (placed.padding == batches.length.transform("max").sort_index() - placed.length).all()
     assert batches.get_group(0).length.max() == placed.length.max()
     assert not batches.chunk.first().iloc[1:].is_monotonic_increasing
-    for _, spans in batches.agg(chunk=("chunk", "max"), low=("length", "last"), high=("length", "first")).groupby("chunk"):
+    lengths = batches.agg(chunk=("chunk", "max"), low=("length", "last"), high=("length", "first"))
+    for _, spans in lengths.groupby("chunk"):
         assert (np.diff(spans.sort_values(["low", "high"])[["low", "high"]].to_numpy().ravel()) >= 0).all()
 
 
@@ -71,5 +73,6 @@ def test_padded_batches_are_rectangular_and_keep_every_id(spark, odd_dir):
 
 def test_a_callers_metric_sees_each_batch_as_arrays(spark, odd_dir):
     own = {"by_hand": lambda probabilities, targets: ((probabilities > 0.5) == targets).mean()}
-    results = {row.metric: row for row in scores.batched_metrics(spark, odd_dir, batch_size=7, own_metrics=own).collect()}
+    measured = scores.batched_metrics(spark, odd_dir, batch_size=7, own_metrics=own)
+    results = {row.metric: row for row in measured.collect()}
     assert results["by_hand"][1:] == pytest.approx(results["accuracy"][1:]) and results["by_hand"].n_batches > 2

@@ -93,7 +93,8 @@ def test_a_tree_grown_in_one_task_equals_the_one_grown_by_levels(spark, examples
     by_levels = grow_tree(examples, features, "y", max_depth=8, min_leaf=40)
     assert_same_rows(in_task.to_frame(spark), by_levels.to_frame(spark))
     leaves = examples.groupBy(in_task.prediction()).agg(F.avg("y"), F.count("*"))
-    assert_same_rows(leaves, [(node.mean_target, node.mean_target, node.n_rows) for node in by_levels.nodes if not node.feature])
+    expected = [(node.mean_target, node.mean_target, node.n_rows) for node in by_levels.nodes if not node.feature]
+    assert_same_rows(leaves, expected)
 
 
 def test_a_constant_feature_has_no_split(examples):
@@ -127,7 +128,8 @@ def test_tuning_scores_every_setting(spark, odd_dir, sales):
     scores = auction_forests.forest_tuning(spark, odd_dir, grid).toPandas()
     assert sorted(scores.iloc[:, :3].itertuples(index=False, name=None)) == grid
     assert set(scores.n_valid) == {sales.is_latest.sum()} and (scores.valid_r2 > 0.3).all()
-    assert scores.valid_r2.tolist() == pytest.approx(1 - scores.valid_rmse**2 / np.var(sales[sales.is_latest].log_price))
+    variance = np.var(sales[sales.is_latest].log_price)
+    assert scores.valid_r2.tolist() == pytest.approx(1 - scores.valid_rmse**2 / variance)
 
 
 def test_averaging_trees_never_does_worse_than_they_do_alone(spark, odd_dir):
@@ -188,7 +190,8 @@ def test_newer_machines_are_predicted_dearer(spark, odd_dir, sales):
 
 def test_the_surface_rises_with_the_year_made_at_every_time(spark, odd_dir, sales):
     seconds = sales[~sales.is_latest].query("year_made > 1930").sale_date.astype("int64") // 10**6
-    surface = auction_insights.interaction_surface(spark, odd_dir).toPandas().set_index(["year_index", "time_index"]).sort_index()
+    points = auction_insights.interaction_surface(spark, odd_dir).toPandas()
+    surface = points.set_index(["year_index", "time_index"]).sort_index()
     assert surface.sale_elapsed[0].tolist() == pytest.approx(np.quantile(seconds, np.linspace(0, 1, 10)))
     assert len(surface) == 100 and (surface.mean_prediction[9] > surface.mean_prediction[0]).all()
 

@@ -27,7 +27,8 @@ def evaluate(spark, inputs, data_type, *expressions):
 def test_date_parts_agree_with_pandas_in_any_time_zone(cramped):
     moments = pd.Series(pd.date_range("1967-12-25 00:30", periods=3000, freq="173h7s"))
     parts = dates.date_parts("x", dates.ALL_PARTS)
-    found = pd.DataFrame(evaluate(cramped, [moment.to_pydatetime() for moment in moments], "timestamp_ntz", *parts.values()), columns=dates.ALL_PARTS)
+    inputs = [moment.to_pydatetime() for moment in moments]
+    found = pd.DataFrame(evaluate(cramped, inputs, "timestamp_ntz", *parts.values()), columns=dates.ALL_PARTS)
     special = {"week": moments.dt.isocalendar().week, "elapsed": moments.astype("int64") // 10**9}
     for part in dates.ALL_PARTS:
         assert found[part].tolist() == (special[part] if part in special else getattr(moments.dt, part)).tolist(), part
@@ -110,7 +111,7 @@ def test_marks_for_repeats_and_capitals(spark):
 
 def test_marked_tokens_of_random_text(spark):
     # Made-up scraps that meet every rule at its edges.
-    scraps = ["a", "B", "É", "Σ", "ß", "_", "7", "½", "Ⓐ", "!", "-", " ", "\n", "\xa0", "😀", "<br>", "no no ", "aaa", "A-A-"]
+    scraps = [*"aBÉΣß_7½Ⓐ!- \n\xa0😀", "<br>", "no no ", "aaa", "A-A-"]
     chance = random.Random(1)
     bodies = ["".join(chance.choices(scraps, k=12)) * chance.choice([1, 1, 4]) for _ in range(3000)]
     assert evaluate(spark, bodies, "string", text.marked_tokens("x")) == [mark_by_hand(body) for body in bodies]
@@ -176,5 +177,6 @@ def test_losses_of_worked_examples(spark):
 def test_undefined_scores_are_null(spark):
     flat = spark.range(0, 999, 1, 7).select(F.lit(0.1).alias("y"), F.col("id").alias("p"))
     nothing = Overlap(F.lit(0), F.lit(0), F.lit(0)).summed()
-    scores = flat.agg(metrics.r2("p", "y"), nothing.f_beta(), nothing.jaccard(), nothing.f_beta_or_zero(), nothing.dice(1))
+    set_scores = [nothing.f_beta(), nothing.jaccard(), nothing.f_beta_or_zero(), nothing.dice(1)]
+    scores = flat.agg(metrics.r2("p", "y"), *set_scores)
     assert tuple(scores.first()) == (None, None, None, 0.0, 1.0)

@@ -46,6 +46,7 @@ def test_gaps_get_the_median_or_a_given_value(spark):
     frame = numbered(spark, [1, None, 3, math.nan], "double")
     filled = GapFilling.fit(frame, ["id", "x"]).apply(frame)
     assert_same_rows(filled, [(0, 1.0, False), (1, 2.0, True), (2, 3.0, False), (3, 2.0, True)])
+    assert GapFilling.fit(frame, ["x"], exact=False).values["x"] in (1, 3)
     assert column(GapFilling.fit(frame, ["x"], {"x": 500}).apply(frame), "x") == [1, 500, 3, 500]
 
 

@@ -19,7 +19,8 @@ def test_an_amount_is_a_share_or_a_count(amount, rows):
 
 def test_a_sample_depends_on_its_seed_but_not_on_the_layout(either):
     def draw(partitions, seed):
-        return {row.id for row in sampling.sample_rows(either.range(0, 5000, 1, partitions), ["id"], 100, seed).collect()}
+        rows = either.range(0, 5000, 1, partitions)
+        return {row.id for row in sampling.sample_rows(rows, ["id"], 100, seed).collect()}
 
     sample = draw(1, seed=1)
     assert len(sample) == 100

@@ -39,7 +39,8 @@ def test_training_and_test_files_are_read_by_their_headers(spark, tmp_path):
     }
     units = read_table(spark, lay_out(tmp_path, contents), "grocery_units")
     assert units.dtypes == [(field.name, field.dataType.simpleString()) for field in TABLES["grocery_units"].schema]
-    assert_same_rows(units.select("id", "dataset", "unit_sales"), [(1, "train", 2.5), (2, "train", None), (3, "test", None)])
+    expected = [(1, "train", 2.5), (2, "train", None), (3, "test", None)]
+    assert_same_rows(units.select("id", "dataset", "unit_sales"), expected)
     assert read_as_strings(spark, tmp_path / "grocery_units_train.csv").first().unit_sales == "2.5"
     with pytest.raises(FileNotFoundError, match="stores"):
         read_table(spark, str(tmp_path), "stores")
@@ -72,18 +73,20 @@ def test_image_lists_mark_the_index(spark, tmp_path):
         "train_val_list.txt": "a\nmissing\n",
         "test_list.txt": "b\n",
     }
-    assert_same_rows(xrays.list_overlap(spark, lay_out(tmp_path, contents)), [("007", "both", 1, 1), ("7", "test", 0, 1)])
+    patients = xrays.list_overlap(spark, lay_out(tmp_path, contents))
+    assert_same_rows(patients, [("007", "both", 1, 1), ("7", "test", 0, 1)])
 
 
 def test_a_csv_folder_is_merged_with_its_file_names(spark, tmp_path, output_dir):
     header = ",".join(TABLES["state_weather"].schema.names[1:])
     line = "2014-01-02,5,,,,,,,,,Rain\n"
-    contents = {"North Side.csv": f"{header}\n{line}{line}", f"{quote('Sü/d')}+1.x.csv".replace("/", "%2F"): f"{header}\n{line}"}
+    contents = {"North Side.csv": f"{header}\n{line}{line}", quote("Sü/d+1.x.csv", safe="+"): f"{header}\n{line}"}
     folder = lay_out(tmp_path / "in", contents | {"notes.txt": "not a table", "empty.csv": f"{header}\n"})
     merged = retail.merge_weather_folder(spark, folder, output_dir)
     expected = [("North Side", 5, "Rain"), ("North Side", 5, "Rain"), ("Sü/d+1.x", 5, "Rain")]
     assert_same_rows(merged.select("file_name", "max_temp", "weather_events"), expected)
-    assert_same_rows(TABLES["state_weather"].read_text(spark, Run.latest(spark, output_dir).path("state_weather")), merged)
+    written = Run.latest(spark, output_dir).path("state_weather")
+    assert_same_rows(TABLES["state_weather"].read_text(spark, written), merged)
 
 
 # A made-up corpus: four training reviews, two test reviews and some files that are not labelled reviews.
@@ -168,7 +171,9 @@ def stop_at(monkeypatch, name: str) -> None:
     ],
     ids=["retail", "grocery"],
 )
-def test_a_job_on_csv_files_resumes_without_its_input(spark, odd_dir, tmp_path, output_dir, monkeypatch, job, tables, final, sql):
+def test_a_job_on_csv_files_resumes_without_its_input(
+    spark, odd_dir, tmp_path, output_dir, monkeypatch, job, tables, final, sql
+):
     for name in tables:
         TABLES[name].write_text(read_table(spark, odd_dir, name), str(tmp_path / "csv" / f"{name}.csv"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

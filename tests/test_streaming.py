@@ -69,7 +69,7 @@ def test_averages_carry_over_from_batch_to_batch(either, odd_dir, tmp_path, monk
     current = follow_with_a_crash(either, follow_sales, rows, len(rows) - 100, tmp_path, monkeypatch)
     sales = rows.to_pandas()
     expected = [
-        (int(store), int(item), len(series), int(series.id.max()), series.unit_sales.astype(float).ewm(alpha=0.02).mean().iloc[-1])
+        (int(store), int(item), len(series), int(series.id.max()), series.unit_sales.ewm(alpha=0.02).mean().iloc[-1])
         for (store, item), series in sales[np.isfinite(sales.unit_sales)].groupby(["store_nbr", "item_nbr"])
     ]
     assert_same_rows(current, expected)

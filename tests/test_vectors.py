@@ -74,7 +74,7 @@ def test_neighbours_of_a_tiny_collection(spark, n_rows):
 def test_words_of_one_topic_get_close_vectors(spark):
     # Made-up sentences, each of which draws its words from one of four topics.
     chance = np.random.default_rng(0)
-    sentences = [(number, [f"{'abcd'[number % 4]}{word}" for word in chance.integers(8, size=8)]) for number in range(600)]
+    sentences = list(enumerate([f"{topic}{word}" for word in chance.integers(8, size=8)] for topic in "abcd" * 150))
     corpus = small_frame(spark, [*sentences, (600, []), (601, ["rare"])], "id int, words array<string>")
     learned = learn_word_vectors(corpus, ["id"], "words", size=16, min_count=5, passes=3).toPandas()
     unit, topics = np.stack(learned.vector), learned.word.str[0].to_numpy()
@@ -95,7 +95,8 @@ def test_factors_predict_held_out_ratings(spark, medium_dir, output_dir):
     n = len(load_table(medium_dir, "movie_ratings").dropna().drop_duplicates())
     training, held_out = scored.query("split == 'train'"), scored.query("split == 'valid'")
     assert (len(scored), len(held_out)) == (n, n // 5) and scored.prediction.between(0.5, 5).all()
-    error, baseline = (np.sqrt(((guess - held_out.rating) ** 2).mean()) for guess in (held_out.prediction, training.rating.mean()))
+    guesses = held_out.prediction, training.rating.mean()
+    error, baseline = (np.sqrt(((guess - held_out.rating) ** 2).mean()) for guess in guesses)
     assert error < 0.62 * baseline
     assert Run.latest(spark, output_dir).load("factors_users").count() == training.user_id.nunique()
 
