@@ -34,6 +34,22 @@ ROWS_PER_LEVEL = 10
 TUNING_GRID = ((10, 1, 100), (20, 1, 100), (40, 1, 100), (80, 1, 100), (40, 3, 100), (40, 3, 50))
 
 
+def _preparation(
+    parts: Sequence[str] = DATE_PARTS, keep: Sequence[str] = (), max_indicators: int | None = None
+) -> Preparation:
+    """How raw sales become a forest's input."""
+    dates = date_parts("sale_date", parts)
+    return Preparation(
+        target="log_price",
+        keep=[*ID_COLUMNS, *keep, *dates],
+        skip=["sale_date"],
+        prepare=lambda sales: sales.withColumns(dates),
+        orders={"usage_band": USAGE_BANDS},
+        always_flag=NUMBER_COLUMNS,
+        max_indicators=max_indicators,
+    )
+
+
 @dataclass(frozen=True)
 class EncodedSales:
     """Sales encoded by what the earlier ones teach, as a stored table in which ``is_latest`` marks the held-out ones.
@@ -56,21 +72,16 @@ class EncodedSales:
     @classmethod
     def of(cls, sales: DataFrame, parts: Sequence[str] = DATE_PARTS, max_indicators: int | None = None) -> EncodedSales:
         is_latest, n_training, n_validation = hold_out_latest(sales)
-        dates = date_parts("sale_date", parts)
-        raw = sales.withColumns({"is_latest": is_latest, "size_name": F.col("product_size"), **dates})
-        preparation = Preparation(
-            target="log_price",
-            keep=[*ID_COLUMNS, "is_latest", "size_name", *dates],
-            skip=["sale_date"],
-            orders={"usage_band": USAGE_BANDS},
-            always_flag=NUMBER_COLUMNS,
-            max_indicators=max_indicators,
-        ).fit(raw.where("not is_latest"))
+        marks = {"is_latest": is_latest, "size_name": F.col("product_size")}
+        raw = sales.withColumns(marks)
+        preparation = _preparation(parts, list(marks), max_indicators).fit(raw.where("not is_latest"))
         rows = materialize(preparation.apply(spread(raw, "sales_id")))
-        sources = dict.fromkeys(dates, "sale_date") | {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
+
+        sources = dict.fromkeys(date_parts("sale_date", parts), "sale_date")
+        sources |= {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
         sizes = preparation.categories.sizes
         levels = {name: size + 1 for name, size in sizes.items() if (size + 1) * ROWS_PER_LEVEL <= n_training}
-        inputs = rows.drop("log_price", "is_latest", "size_name").columns
+        inputs = rows.drop("log_price", *marks).columns
         features = [Feature(name, sources.get(name, name), levels.get(name)) for name in inputs]
         return cls(raw, rows, features, preparation, n_training, n_validation)
 
@@ -109,27 +120,40 @@ def _scores_by_side(prediction: str) -> list[Column]:
     ]
 
 
+def _predict_from_saved(run: Run, sales: DataFrame) -> DataFrame:
+    scored = Forest.load(run).predict(_preparation().load(run).apply(sales))
+    # A mean of leaves can leave the training range by a rounding error.
+    prediction = clip("prediction", *run.load_json("target_range"))
+    return scored.select("sales_id", "log_price", prediction.alias("prediction"))
+
+
 def price_forest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = PRICE_FOREST
 ) -> DataFrame:
     """Learn log prices with a random forest and predict the latest sales from the saved model.
 
-    Keeps the ``forest`` with its fitted encoders, and the report ``scores``.
+    Keeps the ``forest`` with its fitted encoders, ready for ``predict_prices``, and the report ``scores``.
     """
     sales = EncodedSales.read(spark, input_dir)
+    forest = sales.fit(settings)
+    scores = forest.predict(sales.rows).agg(*_scores_by_side("prediction"))
+    target_range = sales.training.agg(F.min("log_price"), F.max("log_price"))
     with Run.start(spark, output_dir) as run:
-        _, _, (lowest, highest) = run_together(
+        run_together(
             spark,
             [
-                lambda: sales.fit(settings).save(run),
+                lambda: forest.save(run),
                 lambda: sales.preparation.save(run),
-                sales.training.agg(F.min("log_price"), F.max("log_price")).first,
+                lambda: run.save_json("target_range", list(target_range.first())),
+                lambda: run.report("scores", scores),
             ],
         )
-        scored = Forest.load(run).predict(sales.rows)
-        run.report("scores", scored.agg(*_scores_by_side("prediction")))
-    prediction = clip("prediction", lowest, highest).alias("prediction")
-    return scored.where("is_latest").select("sales_id", "log_price", prediction)
+    return _predict_from_saved(run, sales.raw.where("is_latest"))
+
+
+def predict_prices(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """Predict the log price of any sales, priced or not, with what ``price_forest`` last kept in ``model_dir``."""
+    return _predict_from_saved(Run.latest(spark, model_dir), read_sales(spark, input_dir))
 
 
 def forest_tuning(spark: SparkSession, input_dir: str, grid: Sequence[tuple[int, int, int]] = TUNING_GRID) -> DataFrame:

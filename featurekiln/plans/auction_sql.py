@@ -78,12 +78,15 @@ WITH features AS (
     FROM (SELECT * REPLACE ({_FILLED_NUMBERS}) FROM auctions)),
 ranks AS (
     UNPIVOT (SELECT sales_id AS sale, {listed(_AVERAGE_RANK, _RANKED_FEATURES)} FROM features)
-    ON COLUMNS(* EXCLUDE sale) INTO NAME feature VALUE place)
-SELECT a.feature, b.feature AS other_feature,
-       CASE WHEN min(a.place) < max(a.place) AND min(b.place) < max(b.place)
-            THEN round(corr(a.place, b.place), 4) END AS rho,
-       coalesce(rho > 0.5, false) AS redundant
-FROM ranks a JOIN ranks b ON a.sale = b.sale AND a.feature <> b.feature GROUP BY 1, 2
+    ON COLUMNS(* EXCLUDE sale) INTO NAME feature VALUE place),
+measured AS (
+    SELECT a.feature, b.feature AS other_feature, round(corr(a.place, b.place), 4) AS rho
+    FROM ranks a JOIN ranks b USING (sale)
+    GROUP BY 1, 2 HAVING min(a.place) < max(a.place) AND min(b.place) < max(b.place)),
+names AS (SELECT {_RANKED_FEATURES} AS listed, unnest(listed) AS feature)
+SELECT feature, other_feature, rho, coalesce(rho > 0.5, false) AS redundant
+FROM (SELECT feature, unnest(listed) AS other_feature FROM names) LEFT JOIN measured USING (feature, other_feature)
+WHERE feature <> other_feature
 """
 
 _TREE_INPUT = f"""

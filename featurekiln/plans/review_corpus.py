@@ -21,14 +21,14 @@ from featurekiln.sources.tables import read_table
 DATASETS = ("train", "test")
 # A labelled review's label is the place of its folder here.
 CLASS_FOLDERS = ("neg", "pos")
-ALL_FOLDERS = (*CLASS_FOLDERS, "unsup")
 VECTOR_SIZE = 300
 
 
-def read_review_folders(spark: SparkSession, input_dir: str, folders: Sequence[str] = ALL_FOLDERS) -> DataFrame:
+def read_review_folders(spark: SparkSession, input_dir: str, folders: Sequence[str] | None = None) -> DataFrame:
     """Read a corpus laid out as ``<dataset>/<folder>/<name>.txt`` into the columns of the review table.
 
-    A name that is a number is the review's id. Any other name gives an id by a hash of the file's relative path.
+    All folders are read unless some are named. A name that is a number is the review's id; any other name gives an
+    id by a hash of the file's relative path.
     """
     paths = {dataset: files.join_path(input_dir, dataset) for dataset in DATASETS}
     sides = [

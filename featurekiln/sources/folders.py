@@ -50,8 +50,8 @@ def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] |
     )
 
 
-def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str]) -> DataFrame:
-    """One row per UTF-8 file in the sub-folders ``classes``: its ``name`` without extension, ``label`` and ``text``."""
+def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
+    """One row per UTF-8 file that ``list_class_files`` finds: ``name`` without extension, ``label`` and ``text``."""
     uri = _folder_uri(spark, folder)
 
     def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

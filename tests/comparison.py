@@ -57,9 +57,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found_row == wanted_row or _is_same(found_row, wanted_row), f"{found_row} instead of {wanted_row}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_same_rows(actual, expected)
 
 
@@ -68,3 +68,7 @@ def load_vectors(folder: str, labelled: bool = False) -> tuple[pd.DataFrame, np.
     table = load_table(folder, "embeddings").dropna(subset=["embedding", "label"] if labelled else "embedding")
     table = table[[len(vector) == 64 and np.isfinite(vector).all() for vector in table.embedding]].sort_values("vec_id")
     return table, np.stack(table.embedding).astype(float)
+
+
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

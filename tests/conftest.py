@@ -12,6 +12,16 @@ from pyspark.sql import SparkSession
 from featurekiln.session import MAX_GROUP_ROWS, build_session
 from tests.odd_tables import write_odd_tables
 
+# The tables are tiny, so the time goes into starting jobs: few tasks, quick compilation and short plan texts.
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.log.level": "ERROR",
+}
+
 # Settings under which tiny tables behave like huge ones: groups count as hot, nothing may be broadcast by size and
 # sorted blocks stay apart. The time zone shows up anything that depends on it.
 CRAMPED = {
@@ -37,9 +47,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[SparkSessi
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     yield session
     session.stop()
 

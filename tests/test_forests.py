@@ -109,12 +109,14 @@ def sales(odd_dir):
     return priced.assign(log_price=np.log(priced.sale_price), is_latest=is_latest).set_index("sales_id")
 
 
-def test_the_price_forest_predicts_later_sales(spark, medium_dir, output_dir):
+def test_the_price_forest_predicts_later_sales_and_then_other_tables(spark, medium_dir, odd_dir, output_dir):
     scored = auction_forests.price_forest(spark, medium_dir, output_dir).toPandas()
     latest = load_table(medium_dir, "auctions").sort_values(["sale_date", "sales_id"]).tail(1250)
     assert sorted(scored.sales_id) == sorted(latest.sales_id)
     (scores,) = Run.latest(spark, output_dir).load_json("scores")
     assert 0.75 < r2(scored.prediction, scored.log_price) == pytest.approx(scores["valid_r2"])
+    others = auction_forests.predict_prices(spark, odd_dir, output_dir).toPandas()
+    assert len(others) == len(load_table(odd_dir, "auctions")) and np.isfinite(others.prediction).all()
 
 
 def test_the_sampled_ensemble_predicts_later_sales(spark, medium_dir):

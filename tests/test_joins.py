@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.operators.frames import append, drop_suffixed, small_frame
 from featurekiln.operators.joins import drop_members, flag_members, join_table, keep_members
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 FACTS = [(number, key, "ours") for number, key in enumerate([1] * 120 + [None] * 60 + [2, 2, 3])]
 TABLE = [(1, "one"), (2, "two"), (2, "deux"), (None, "none"), (4, "four")]
@@ -20,10 +20,6 @@ def table(spark):
     return small_frame(spark, TABLE, "key int, name string")
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_join_with_matching_nulls_equals_a_pandas_merge(either, how):
     merged = pd.DataFrame(FACTS, columns=["id", "key", "name"], dtype=object).merge(

@@ -43,8 +43,8 @@ def test_softmax_probabilities_are_those_of_the_exact_minimum(spark, odd_dir, ou
     for _ in range(40):
         p = probabilities(weights)[:n]
         gradient = (p - targets.to_numpy()).T @ x[:n] / n + weights * decay
-        curvature = np.einsum("nab,ni,nj->aibj", p[:, :, None] * (np.eye(k) - p[:, None]), x[:n], x[:n], optimize=True)
-        hessian = curvature.reshape(k * 65, -1) / n + np.diag(np.tile(decay, k))
+        blocks = [[x[:n].T * (p[:, a] * ((a == b) - p[:, b])) @ x[:n] for b in range(k)] for a in range(k)]
+        hessian = np.block(blocks) / n + np.diag(np.tile(decay, k))
         weights -= 0.5 * np.linalg.solve(hessian, gradient.ravel()).reshape(k, 65)
 
     scored = vectors.softmax_classifier(spark, odd_dir, output_dir).toPandas().sort_values("vec_id")
