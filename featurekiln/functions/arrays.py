@@ -28,7 +28,10 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def is_complete(values: Column | str, length: int) -> Column:
     """True for an array of exactly ``length`` finite numbers."""
-    return fill((F.size(values) == length) & F.forall(values, is_finite), False)
+    # A search that finds nothing gives null if an entry is null. Unlike ``forall``, all of this is compiled.
+    has_no_null = ~F.array_contains(values, F.lit(float("inf")).cast("float"))
+    in_range = is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+    return fill((F.size(values) == length) & has_no_null & in_range, False)
 
 
 def elementwise(left: Vector, combine: Callable[[Column, Column], Column], right: Vector | float) -> Column:

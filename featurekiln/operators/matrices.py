@@ -29,6 +29,12 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1; a row of zeros stays as it is."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1.0)
+
+
 def gram(df: DataFrame, vector: Column | str, width: int) -> DataFrame:
     """X transposed times X in coordinate form, where X has the vectors as its rows; no rows if X is empty.
 

@@ -26,7 +26,7 @@ from featurekiln.functions.arrays import unit_length
 from featurekiln.functions.values import constant, shuffle_key, uniform
 from featurekiln.operators.frames import materialize, task_count
 from featurekiln.operators.joins import join_table
-from featurekiln.operators.matrices import to_matrix
+from featurekiln.operators.matrices import to_matrix, unit_rows
 from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.sampling import SEED
 from featurekiln.session import max_group_rows
@@ -38,9 +38,8 @@ PILOT_VECTORS = 256
 MAX_SCORES = 2**22
 
 
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    rows = to_matrix(vectors, width)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return unit_rows(to_matrix(vectors, width))
 
 
 def _slices(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -67,12 +66,11 @@ class _Cells:
         points = training.select(array_to_vector(unit_length("vector")).alias("features"))
         # Unlike the block solver, the row solver copes with fewer distinct points than cells.
         clustering = KMeans(k=n_cells, initMode="random", maxIter=5, solver="row", seed=seed)
-        centres = np.array(clustering.fit(points).clusterCenters())
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+        centres = unit_rows(np.array(clustering.fit(points).clusterCenters()))
         return cls(vectors.sparkSession.sparkContext.broadcast(centres), width)
 
     def _scores(self, vectors: pa.Array) -> Iterator[np.ndarray]:
-        rows, centres = _unit_rows(vectors, self.width), self.centres.value
+        rows, centres = _directions(vectors, self.width), self.centres.value
         return (rows[part] @ centres.T for part in _slices(len(rows), len(centres)))
 
     def nearest(self, vector: str) -> Column:
@@ -99,11 +97,11 @@ class _Cells:
 def _cells_to_search(members: DataFrame, cells: _Cells, k: int, recall: float, seed: int) -> int:
     """How many of its nearest cells a vector has to search to find the share ``recall`` of true neighbours."""
     pilots = members.where("copy_no = 1").orderBy(shuffle_key(seed + 1, "id")).limit(PILOT_VECTORS).toArrow()
-    questions, pilot_ids = _unit_rows(pilots["vector"], cells.width), pilots["id"].to_numpy()
+    questions, pilot_ids = _directions(pilots["vector"], cells.width), pilots["id"].to_numpy()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = questions @ _unit_rows(batch["vector"], cells.width).T
+            scores = questions @ _directions(batch["vector"], cells.width).T
             scores[pilot_ids[:, None] == batch["id"].to_numpy(zero_copy_only=False)] = -np.inf
             best = _best_columns(scores, k)
             yield pa.RecordBatch.from_pydict(
@@ -137,7 +135,7 @@ def _pack_cells(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
 def _search_tile(visitors: pa.Table, members: pa.Table, cells: _Cells, k: int) -> pa.Table:
     """Each visitor's ``k`` best members among the cells within its reach."""
     members = members.sort_by("id")
-    questions, answers = _unit_rows(visitors["vector"], cells.width), _unit_rows(members["vector"], cells.width)
+    questions, answers = _directions(visitors["vector"], cells.width), _directions(members["vector"], cells.width)
     bars, member_cells = visitors["bar"].to_numpy(), members["cell"].to_numpy()
     best_scores, best_members = np.full((len(questions), k), -np.inf), np.zeros((len(questions), k), np.int64)
     for cell in np.unique(member_cells):

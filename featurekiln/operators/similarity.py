@@ -1,16 +1,17 @@
-"""Cosine searches of one question against a whole collection of vectors."""
+"""Cosine searches of a few questions against a whole collection of vectors, none of which may be all zeros."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import dot, norm
-from featurekiln.operators.ordering import top_rows
+from featurekiln.operators.matrices import from_matrix, to_matrix, unit_rows
+from featurekiln.operators.ordering import top_per_group
 
 # Keeps the multiplicative score finite for a vector opposite to a negative example.
 EPSILON = 1e-6
@@ -19,30 +20,35 @@ TIE_DECIMALS = 9
 Vectors = Sequence[Sequence[float]]
 
 
-def _unit(vector: Sequence[float]) -> np.ndarray:
-    vector = np.asarray(vector, dtype=np.float64)
-    return vector / (np.linalg.norm(vector) or 1.0)
+def cosines(vector: Column | str, questions: Vectors) -> Column:
+    """The array of the vector's cosines to each question."""
+    directions = unit_rows(np.array(questions, dtype=np.float64))
 
+    def compare(vectors: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(to_matrix(vectors, directions.shape[1])) @ directions.T)
 
-def cosine(vector: Column | str, question: Sequence[float]) -> Column:
-    return F.try_divide(dot(vector, _unit(question)), norm(vector))
+    return F.arrow_udf(compare, "array<double>")(vector)
 
 
 def additive_score(vector: Column | str, positive: Vectors, negative: Vectors = ()) -> Column:
     """The cosine to the sum of the positive unit vectors less the negative ones."""
-    return cosine(vector, sum(map(_unit, positive)) - sum(map(_unit, negative)))
+    signs = [1] * len(positive) + [-1] * len(negative)
+    return cosines(vector, [signs @ unit_rows(np.array([*positive, *negative], dtype=np.float64))])[0]
 
 
 def multiplicative_score(vector: Column | str, positive: Vectors, negative: Vectors = ()) -> Column:
     """The analogy score of Levy and Goldberg (2014), in which no single large similarity can dominate."""
+    questions = [*positive, *negative]
+    found = cosines(vector, questions)
+    closeness = [(1 + found[index]) / 2 for index in range(len(questions))]
+    return math.prod(closeness[: len(positive)]) / (math.prod(closeness[len(positive) :]) + EPSILON)
 
-    def closeness(questions: Vectors) -> Column:
-        return math.prod(((1 + cosine(vector, question)) / 2 for question in questions), start=F.lit(1.0))
 
-    return closeness(positive) / (closeness(negative) + EPSILON)
+def best_matches(df: DataFrame, key: str, scores: Mapping[str, Column], k: int = 10) -> DataFrame:
+    """The ``k`` best rows under each named ``method`` of scoring, all in one pass.
 
-
-def best_matches(df: DataFrame, key: str, score: Column, k: int = 10, excluded: Sequence = ()) -> DataFrame:
-    """The ``place``, key and ``score`` of the ``k`` best rows; near-equal scores go by the smaller key."""
-    scored = df.where(~F.col(key).isin(list(excluded))).select(key, score.alias("score"))
-    return top_rows(scored, [F.round("score", TIE_DECIMALS).desc(), key], k).select("place", key, "score")
+    A null score takes a row out of that search, and near-equal scores go by the smaller key.
+    """
+    scored = df.withColumns(dict(scores)).unpivot(key, list(scores), "method", "score").dropna(subset="score")
+    best = top_per_group(scored, ["method"], [F.round("score", TIE_DECIMALS).desc(), key], k)
+    return best.select("method", "place", key, "score")

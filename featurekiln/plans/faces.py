@@ -49,6 +49,15 @@ def _read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "face_crops")
 
 
+def _decoded(lines: DataFrame) -> DataFrame:
+    return spread(lines, "line_no").select("line_no", decode_base64("face_data").alias("image"))
+
+
+def _stated_sizes(lines: DataFrame) -> DataFrame:
+    headers = _decoded(lines).withColumn("header", jpeg_header("image"))
+    return headers.select("line_no", "header.width", "header.height").dropna()
+
+
 def _number_photos(lines: DataFrame, name: str, fewest: int) -> DataFrame:
     """Number each person's lines in dump order, and keep the people who have at least ``fewest``."""
     numbered = number_within(lines, ["mid"], ["line_no"], name, size="_photos")
@@ -87,9 +96,8 @@ def image_extract(
         save_name = F.concat("short_name", F.lit("-"), number).alias("save_name")
         index = materialize(named.select("line_no", "mid", "url", "short_name", "name_ct", save_name))
 
-        images = lines.select("line_no", decode_base64("face_data").alias("image"))
         path = F.concat(escape_name("mid"), F.lit("/"), escape_name(F.coalesce("save_name", number)), F.lit(".jpg"))
-        photos = join_table(images, index, how="inner").withColumn("path", path)
+        photos = join_table(_decoded(lines), index, how="inner").withColumn("path", path)
         stored = materialize(photos) if as_files else run.save("images", photos)
         if as_files:
             decoded = stored.dropna(subset="image")
@@ -194,10 +202,7 @@ def image_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None
     Keeps the 'name | width | height' ``listing`` that image tools also produce, and the report ``smallest``.
     """
     lines = _read_lines(spark, input_dir)
-    headers = lines.select("line_no", jpeg_header(decode_base64("face_data")).alias("header"))
-    entries = headers.where(F.col("header.width").isNotNull()).select(
-        F.concat_ws(" | ", F.concat("line_no", F.lit(".jpg")), "header.width", "header.height")
-    )
+    entries = _stated_sizes(lines).select(F.format_string("%d.jpg | %d | %d", "line_no", "width", "height"))
     with Run.start(spark, output_dir) as run:
         listing = run.write("listing", entries.write.text)
         sizes = read_delimited(spark, listing, "name string, width int, height int", "|", header=False, trim=True)
@@ -208,9 +213,7 @@ def image_dimensions(spark: SparkSession, input_dir: str, output_dir: str | None
 
 def size_histogram(spark: SparkSession, input_dir: str, bin_pixels: int = 8) -> DataFrame:
     """Count the images by width and by height, to choose the size that they are scaled to for training."""
-    headers = _read_lines(spark, input_dir).select(jpeg_header(decode_base64("face_data")).alias("header"))
-    sizes = headers.select("header.*")
-    sides = sizes.unpivot([], ["width", "height"], "side", "pixels").dropna()
+    sides = _stated_sizes(_read_lines(spark, input_dir)).unpivot([], ["width", "height"], "side", "pixels")
     lower_edge = F.col("pixels") - F.col("pixels") % bin_pixels
     return sides.groupBy("side", lower_edge.alias("from_pixels")).agg(F.count("*").alias("n_images"))
 
@@ -222,8 +225,7 @@ def image_resize(
 
     Keeps the RGB pixels under ``<output_dir>/<shorter_side>``; run again, it skips the images that are there.
     """
-    lines = spread(_read_lines(spark, input_dir), "line_no")
-    images = lines.select("line_no", decode_base64("face_data").alias("image"))
+    images = _decoded(_read_lines(spark, input_dir))
     store = resize_into_store(images, "line_no", "image", output_dir or scratch_folder(spark, "resized"), shorter_side)
     return store.select("line_no", F.col("width").alias("new_width"), F.col("height").alias("new_height"), "mean_level")
 

@@ -12,7 +12,7 @@ from featurekiln.functions import arrays, metrics
 from featurekiln.functions.values import constant
 from featurekiln.models.logistic import MAX_WEIGHTS, classify_by_softmax
 from featurekiln.operators import matrices
-from featurekiln.operators.frames import append, materialize, small_frame, spread
+from featurekiln.operators.frames import materialize, small_frame, spread
 from featurekiln.operators.matrices import VectorScaling
 from featurekiln.operators.neighbours import nearest_neighbours
 from featurekiln.operators.sampling import is_among_last, rows_for_amount
@@ -118,15 +118,13 @@ def analogy_search(spark: SparkSession, input_dir: str, k: int = 10) -> DataFram
     if len(questions) < 3:
         return small_frame(spark, [], "method string, place int, vec_id bigint, score double")
     ids, (a, b, c) = [row.vec_id for row in questions], [row.embedding for row in questions]
-    searches = {
-        "similar": (additive_score("embedding", [a]), ids[:1]),
-        "additive": (additive_score("embedding", [a, b], [c]), ids),
-        "multiplicative": (multiplicative_score("embedding", [a, b], [c]), ids),
+    is_other = ~F.col("vec_id").isin(ids)
+    scores = {
+        "similar": F.when(F.col("vec_id") != ids[0], additive_score("embedding", [a])),
+        "additive": F.when(is_other, additive_score("embedding", [a, b], [c])),
+        "multiplicative": F.when(is_other, multiplicative_score("embedding", [a, b], [c])),
     }
-    return append(
-        best_matches(vectors, "vec_id", score, k, excluded).select(F.lit(method).alias("method"), "*")
-        for method, (score, excluded) in searches.items()
-    )
+    return best_matches(vectors, "vec_id", scores, k)
 
 
 def approximate_neighbours(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:

@@ -29,7 +29,7 @@ def _update_series(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSta
     known = np.array(state.get if state.exists else ([], []), dtype=np.int64)
     merged = known
     for arrived in arrivals:
-        both = np.hstack([merged, arrived[["day", "events"]].to_numpy().T])
+        both = np.hstack([merged, [arrived["day"].to_numpy(), arrived["events"].to_numpy()]])
         merged = both[:, np.unique(both[0], return_index=True)[1]]
     state.update(tuple(merged.tolist()))
 
@@ -37,8 +37,8 @@ def _update_series(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupSta
     changed = np.ones(merged.shape[1], dtype=bool)
     old_places = np.searchsorted(merged[0], known[0])
     changed[old_places] = (distances[old_places] != _days_since(*known)).any(axis=1)
-    updates = pd.DataFrame(distances[changed], columns=[f"after_{event}" for event in EVENTS])
-    yield updates.assign(store=key[0], day=merged[0, changed])
+    columns = {f"after_{event}": distances[changed, place] for place, event in enumerate(EVENTS)}
+    yield pd.DataFrame({"store": key[0], "day": merged[0, changed], **columns})
 
 
 def follow_store_days(

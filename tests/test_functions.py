@@ -140,6 +140,11 @@ def test_vector_arithmetic(spark):
     assert evaluate(spark, [[0.0, 0.0]], "array<float>", arrays.unit_length("x")) == [None]
 
 
+def test_a_complete_vector_has_its_length_and_only_finite_entries(spark):
+    vectors = [[1.0, -2.0], [1.0], None, *[[1.0, odd] for odd in (None, math.nan, math.inf, -math.inf)]]
+    assert evaluate(spark, vectors, "array<float>", arrays.is_complete("x", 2)) == [True] + [False] * 6
+
+
 def test_softmax_stays_finite_for_huge_scores(spark):
     found = evaluate(spark, [[1e4, 1e4 - 1, -1e4]], "array<double>", arrays.softmax("x"), arrays.log_softmax("x"))
     [(shares, logs)] = found
