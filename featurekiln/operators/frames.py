@@ -53,7 +53,7 @@ def task_count(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a table that is read by fewer tasks than there are cores, before costly per-row work.
 
-    A large table is left alone. ``keys`` should identify a row, so that the tasks get equal shares.
+    A large table is left alone. ``keys`` should have few rows each, so that the tasks get equal shares.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *keys) if estimated_bytes(df) < cores * BYTES_PER_TASK else df
