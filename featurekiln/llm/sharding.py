@@ -20,6 +20,8 @@ from featurekiln.llm.corpus import unused_name, with_fields
 from featurekiln.operators.ordering import running_sums
 
 FEISTEL_PASSES = 8
+# Plain numbers, unlike a struct, are joined without a cast, so that one shuffle serves both the join and the window.
+ROW_KEY = ["order_hash", "content"]
 
 
 @dataclass(frozen=True)
@@ -72,14 +74,13 @@ def _with_row_numbers(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The key ends in a hash of the whole row, which settles ties and spreads a hot value of ``order`` over all tasks.
     """
-    keyed = df.select(F.struct("*").alias("row"), F.struct(*order).alias("order")).select(
-        "row", F.struct("order", F.xxhash64(F.col("row").cast("string")).alias("content")).alias("key")
-    )
-    counts = keyed.groupBy("key").agg(F.count("*").alias("copies"))
-    firsts = running_sums(counts, [], ["key"], ["copies"]).selectExpr("key", "copies_so_far - copies AS first")
-    among_copies = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    rows = df.select(F.struct("*").alias("row"), F.struct(*order).alias("order"))
+    keyed = rows.select("*", F.xxhash64("order").alias("order_hash"), F.xxhash64(F.col("row").cast("string")).alias("content"))
+    counts = keyed.groupBy("order", *ROW_KEY).agg(F.count("*").alias("copies"))
+    firsts = running_sums(counts, [], ["order", "content"], ["copies"]).selectExpr(*ROW_KEY, "copies_so_far - copies AS first")
+    among_copies = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY)) - 1
     name = unused_name()
-    numbered = keyed.join(firsts, "key").select("row.*", (F.col("first") + among_copies).alias(name))
+    numbered = keyed.join(firsts, ROW_KEY).select("row.*", (F.col("first") + among_copies).alias(name))
     return numbered.withColumn("row_number", F.col(name)).drop(name)
 
 
