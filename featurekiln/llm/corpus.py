@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.values import as_column
-from featurekiln.sources.files import join_path
+from featurekiln.sources.files import join_path, scratch_folder
+
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -23,6 +26,21 @@ def read_corpus(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(join_path(input_dir, f"{name}.parquet"))
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write a step's result to the shared folder and read it back, so that a lost executor costs no earlier step.
+
+    The step's shuffle files are then of no more use, and Spark is told to free them at once.
+    """
+    spark = df.sparkSession
+    folder, setting = scratch_folder(spark, "stage"), spark.conf.get(FREE_SHUFFLE_FILES)
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(FREE_SHUFFLE_FILES, setting)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def plain_text(text: Column | str) -> Column:
     """The text with null read as empty, and U+FFFD in place of bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(as_column(text)), F.lit(""))
@@ -41,6 +59,12 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def keep_rows(df: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``select`` keeps, as they came: columns that it adds or replaces on the way leave no trace."""
+    name = unused_name()
+    return select(df.withColumn(name, F.struct("*"))).select(f"{name}.*")
+
+
 def sample_by_key(df: DataFrame, key: Column | str, size: int) -> DataFrame:
     """One row for each of the ``size`` keys with the smallest hashes: the same sample under any partitioning."""
     draw = F.xxhash64(as_column(key))

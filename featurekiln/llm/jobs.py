@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, quality_rules, sharding, token_store, url_filter, warc
+from featurekiln.llm import bpe, html_extraction, quality_rules, sharding, token_store, url_filter, warc
 from featurekiln.llm.corpus import plain_text, read_corpus
+from featurekiln.llm.decontamination import flag_contaminated
+from featurekiln.llm.jaccard_join import near_duplicate_groups
 from featurekiln.llm.language_id import LanguageProfiles
 from featurekiln.llm.pieces import count_ids, tokenizer_path
+from featurekiln.llm.set_partitions import Similarity
 from featurekiln.operators.frames import small_frame, spread
 from featurekiln.sources.files import scratch_folder
 
@@ -29,6 +32,13 @@ URL_RULES = [
 ]
 
 
+def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every page, with a block classifier that is fitted on a sample of the pages."""
+    pages = read_corpus(spark, input_dir, "pages")
+    extracted = html_extraction.extract_main_text(spread(pages), html_extraction.fit_block_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_blocks")
+
+
 def shuffled_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts, and list each one's place, size and checksum.
 
@@ -65,6 +75,11 @@ def token_files(
     )
 
 
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are linked at a similarity of 0.9."""
+    return near_duplicate_groups(spread(read_corpus(spark, input_dir, "documents")), Similarity(3, 90))
+
+
 def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predict every document's language from profiles of two thirds of them; the rest are ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -106,6 +121,13 @@ def web_archive(spark: SparkSession, input_dir: str, output_dir: str | None = No
     )
 
 
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark passage, with the evidence if it does."""
+    docs = spread(read_corpus(spark, input_dir, "documents"))
+    flagged = flag_contaminated(docs, read_corpus(spark, input_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "item_id", "overlap", "cosine", "answer_found", "word_offset")
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page's URL, by ``URL_RULES`` and by character models of the URLs that they decide."""
     rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
