@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import dot
 from featurekiln.functions.values import clip, fill
+from featurekiln.models.least_squares import alternate
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import Lookup, join_table
-from featurekiln.operators.matrices import mean_vectors
-from featurekiln.operators.ordering import number_rows
 from featurekiln.operators.sampling import SEED
-from featurekiln.session import max_group_rows, run_together
+from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
 
 # A generous size for one id and its bias, allowing for the error of an approximate distinct count.
 BYTES_PER_BIAS = 32
 SWEEPS_BETWEEN_SAVES = 3
-RATINGS_PER_BLOCK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -84,26 +81,16 @@ class FactorModel:
         n_ratings, lowest, highest = ratings.agg(F.count("*"), F.min("rating"), F.max("rating")).first()
         if n_ratings == 0:
             raise ValueError("There are no ratings to train on.")
-        spark = ratings.sparkSession
         biases = Biases.fit(ratings, sweeps=2, damping=5.0)
-        users, items = run_together(spark, [lambda: _slots(biases.users, "user"), lambda: _slots(biases.items, "item")])
-        known = _with_slot(_with_slot(ratings, users, "user"), items, "item")
-        residual = F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")
-        blocks = max(spark.sparkContext.defaultParallelism, n_ratings // RATINGS_PER_BLOCK)
-        solved = ALS(
-            userCol="user_slot",
-            itemCol="item_slot",
-            rank=rank,
-            regParam=penalty,
-            maxIter=sweeps,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-            seed=seed,
-        ).fit(known.select("user_slot", "item_slot", residual.alias("rating")))
-        users = _factors_by_id(users, solved.userFactors, "user", rank)
-        items = _factors_by_id(items, solved.itemFactors, "item", rank)
-        return cls(biases.mean, lowest, highest, users, items)
+        users, items = materialize(biases.users), biases.items
+        known = ratings
+        for side, ids in (("user", users), ("item", items)):
+            counted = ids.withColumnRenamed("n_ratings", f"{side}_ratings")
+            known = Lookup(known, side, sizes=ids.select(side, "n_ratings")).join(counted)
+        residual = (F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")).alias("rating")
+        residuals = materialize(known.select("user", "item", "user_ratings", "item_ratings", residual))
+        factors = alternate(residuals, n_ratings, rank, penalty, sweeps, seed)
+        return cls(biases.mean, lowest, highest, users.join(factors["user"], "user"), items.join(factors["item"], "item"))
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. For an unknown user or item, the terms that are known still count."""
@@ -121,29 +108,3 @@ class FactorModel:
     @classmethod
     def load(cls, run: Run, name: str = "factors") -> FactorModel:
         return cls(**run.load_json(f"{name}_range"), users=run.load(f"{name}_users"), items=run.load(f"{name}_items"))
-
-
-def _slots(ids: DataFrame, side: str) -> DataFrame:
-    """Give each id the 32-bit ``slot`` that the solver knows it by.
-
-    The solver keeps all ratings of a slot in one task, so a hot id gets several ``parts`` in consecutive slots. Each
-    part has ratings enough to find nearly the same factors, and they are averaged afterwards.
-    """
-    parts = F.ceil(F.col("n_ratings") / max_group_rows(ids.sparkSession)).cast("int")
-    split = ids.withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rows, total = number_rows(split, [side, "part"], "slot")
-    if total >= 2**31:
-        raise ValueError(f"{total} distinct {side} ids are more than the solver can index.")
-    return rows.withColumn("slot", F.col("slot").cast("int"))
-
-
-def _with_slot(ratings: DataFrame, slots: DataFrame, side: str) -> DataFrame:
-    firsts = slots.where("part = 0").select(side, f"{side}_bias", "slot", "parts")
-    # Hashing the pair mixes the parts, so they cannot fall into camps that never meet and learn unrelated factors.
-    slot = F.col("slot") + F.pmod(F.hash("user", "item"), F.col("parts"))
-    return join_table(ratings, firsts, side).withColumn(f"{side}_slot", slot).drop("slot", "parts")
-
-
-def _factors_by_id(slots: DataFrame, solved: DataFrame, side: str, rank: int) -> DataFrame:
-    factors = slots.join(solved.toDF("slot", f"{side}_factors"), "slot")
-    return mean_vectors(factors, [side, f"{side}_bias", "n_ratings"], f"{side}_factors", rank).drop("n_rows")

@@ -16,6 +16,8 @@ from featurekiln.session import max_group_rows, shuffle_partitions
 # Hot keys are found in a sample that holds about this many rows of a key that is just too large for one task.
 SAMPLED_ROWS_PER_TASK = 100
 BYTES_PER_ENTRY = 12
+# The planner knows a stored table by its compressed size; in memory it takes about this many times as much.
+UNPACKING_FACTOR = 3
 
 Keys = str | Sequence[str]
 
@@ -27,17 +29,26 @@ def _names(keys: Keys) -> list[str]:
 def fits_broadcast(table: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether a table is within ``spark.sql.autoBroadcastJoinThreshold``, by its planned or a given size."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(table) if n_bytes is None else n_bytes) <= limit
+    return (UNPACKING_FACTOR * estimated_bytes(table) if n_bytes is None else n_bytes) <= limit
 
 
 class Lookup:
     """A large table prepared for joins on fixed keys. Its hot keys are searched at most once.
 
     ``same_keys`` is a frame with the same key values that is cheaper to read, such as the table before other joins.
+    ``sizes`` saves the search altogether: a stored table of the keys, followed by about how many rows each has.
     """
 
-    def __init__(self, facts: DataFrame, keys: Keys, match_nulls: bool = False, same_keys: DataFrame | None = None):
+    def __init__(
+        self,
+        facts: DataFrame,
+        keys: Keys,
+        match_nulls: bool = False,
+        same_keys: DataFrame | None = None,
+        sizes: DataFrame | None = None,
+    ):
         self.facts = facts
+        self.sizes = sizes
         self.same_keys = facts if same_keys is None else same_keys
         self.keys = _names(keys)
         self.match_nulls = match_nulls
@@ -82,8 +93,11 @@ class Lookup:
         """
         spark = self.facts.sparkSession
         limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
-        share = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
-        counts = self.same_keys.sample(share, seed=0).groupBy(F.xxhash64(*self.keys)).count()
+        if self.sizes is None:
+            share = min(1.0, SAMPLED_ROWS_PER_TASK / limit)
+            counts = self.same_keys.sample(share, seed=0).groupBy(F.xxhash64(*self.keys)).count()
+        else:
+            share, counts = 1.0, self.sizes.select(F.xxhash64(*self.keys), F.col(self.sizes.columns[-1]).alias("count"))
         hottest = counts.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(partitions).collect()
         return [(key, min(partitions, math.ceil(count / share / limit))) for key, count in hottest]
 

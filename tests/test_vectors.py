@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from featurekiln.models import least_squares
 from featurekiln.models.factors import FactorModel
 from featurekiln.models.word_vectors import learn_word_vectors
 from featurekiln.operators import matrices
@@ -14,8 +15,10 @@ from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.matrices import VectorScaling
 from featurekiln.operators.neighbours import nearest_neighbours
 from featurekiln.plans import ratings, review_corpus, vectors
+from featurekiln.session import MAX_GROUP_ROWS
 from featurekiln.sources.runs import Run
 from tests.comparison import assert_same_rows, load_table, load_vectors
+from tests.conftest import settings
 
 
 def vector_frame(spark, matrix):
@@ -111,6 +114,19 @@ def test_hot_and_huge_and_unknown_ids_get_predictions(cramped):
     assert len(scored) == 361 and np.allclose(scored.prediction, scored.rating, atol=0.3)
 
 
+def test_splitting_hot_ids_does_not_change_the_model(spark, medium_dir):
+    known = materialize(ratings.read_ratings(spark, medium_dir))
+
+    def predictions(max_group_rows: int) -> np.ndarray:
+        with settings(spark, {MAX_GROUP_ROWS: str(max_group_rows)}):
+            return FactorModel.fit(known, rank=8, sweeps=2).predict(known).orderBy("user", "item").toPandas().prediction
+
+    whole = predictions(100_000)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(least_squares, "RATINGS_PER_BLOCK", 1000)
+        assert np.abs(predictions(50) - whole).max() < 1e-8
+
+
 def test_taste_axes_are_the_singular_vectors_of_the_factors(spark, odd_dir, output_dir):
     films = ratings.factor_components(spark, odd_dir, output_dir).toPandas()
     factors = np.stack(films.factors)
