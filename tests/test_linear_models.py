@@ -1,14 +1,18 @@
 """Logistic regressions reach the minimum of their stated objective, and classify unseen rows."""
 
+import re
+import string
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from featurekiln.models.logistic import classify_by_softmax, fit_binary, sparse_vector
+from featurekiln.models.logistic import BinaryLogistic, classify_by_softmax
 from featurekiln.plans import review_sentiment, vectors
 from featurekiln.sources.runs import Run
-from tests.comparison import load_vectors
+from tests.comparison import load_table, load_vectors
+from tests.odd_tables import write_changed_table
 
 
 @pytest.mark.parametrize("strength", [0.1, 10.0])
@@ -19,12 +23,66 @@ def test_the_binary_fit_has_no_gradient_left(spark, strength):
     y = (x @ chance.normal(size=400) > 0).astype(int)
     rows = [(int(label), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row, label in zip(x, y)]
     examples = spark.createDataFrame(rows, "label int, indexes array<int>, values array<double>")
-    features = sparse_vector(400, F.col("indexes"), F.col("values"))
-    model = fit_binary(examples.withColumn("features", features), 120, 400, strength)
-    weights = model.coefficients.toArray()
+    model = BinaryLogistic.fit(examples, 400, strength)
+    weights = model.weights
     errors = 1 / (1 + np.exp(-x @ weights - model.intercept)) - y
     assert np.linalg.norm(strength * x.T @ errors + weights) < 0.01 * np.linalg.norm(weights)
     assert abs(errors.mean()) < 1e-4
+    with pytest.raises(RuntimeError, match="minimum"):
+        BinaryLogistic.fit(examples, 400, strength, max_steps=1)
+
+
+def token_counts(body: str | None) -> Counter:
+    marks = re.escape(string.punctuation.replace("\\", "") + "“”¨«»®´·º½¾¿¡§£₤‘’")
+    return Counter(re.sub(f"([{marks}])", r" \1 ", body.lower() if isinstance(body, str) else "").split())
+
+
+def exact_probabilities(reviews: pd.DataFrame, by_presence: bool, strength: float) -> pd.Series:
+    """Dense Newton steps within the span of the training rows, where the weights must lie."""
+    trains = ((reviews.dataset == "train") & (reviews.folder != "unsup")).to_numpy()
+    x = pd.DataFrame(map(token_counts, reviews.body)).fillna(0).to_numpy()
+    x = np.sign(x) if by_presence else x
+    x = np.column_stack([x @ np.linalg.qr(x[trains].T).Q, np.ones(len(x))])
+    signed = x[trains] * np.where(reviews.folder[trains] == "pos", 1, -1)[:, None]
+    weights, penalty = np.zeros(x.shape[1]), np.append(np.ones(x.shape[1] - 1), 0)
+    for step in range(120):
+        current, wrong = min(strength, 1.3**step / 100), np.exp(-np.logaddexp(0, signed @ weights))
+        gradient = penalty * weights - current * wrong @ signed
+        weights -= np.linalg.solve(current * signed.T * (wrong * (1 - wrong)) @ signed + np.diag(penalty), gradient)
+    assert np.linalg.norm(gradient) < 1e-4
+    return pd.Series(np.exp(-np.logaddexp(0, -x @ weights)), reviews.review_id)
+
+
+def test_all_variants_reach_the_minimum_even_if_equal_texts_disagree(spark, medium_dir, tmp_path):
+    def contradict(rows: list[dict]) -> list[dict]:
+        praise = [row for row in rows if (row["dataset"], row["folder"]) == ("train", "pos")][:3]
+        return rows + [row | {"review_id": -1 - row["review_id"], "folder": "neg"} for row in praise]
+
+    folder = write_changed_table(medium_dir, tmp_path, "movie_reviews", contradict)
+    scored = review_sentiment.logistic_sentiment(spark, folder).toPandas()
+    assert scored.variant.nunique() == 4
+    for variant, own in scored.groupby("variant"):
+        strength = 0.1 if variant.endswith("regularised") else 1e8
+        exact = exact_probabilities(load_table(folder, "movie_reviews"), variant.startswith("presence"), strength)
+        assert np.abs(own.probability - exact[own.review_id].to_numpy()).max() < 0.002, variant
+
+
+def test_unlabelled_reviews_are_scored_from_the_saved_model(spark, medium_dir, output_dir):
+    reviews = load_table(medium_dir, "movie_reviews")
+    trains = (reviews.dataset == "train") & (reviews.folder != "unsup")
+    scored = review_sentiment.sentiment_scoring(spark, medium_dir, output_dir).toPandas().set_index("review_id")
+    assert sorted(scored.index) == sorted(reviews.review_id[~trains])
+    assert (scored.probability - exact_probabilities(reviews, True, 0.1)[scored.index]).abs().max() < 0.001
+
+    new = spark.createDataFrame([(1, "The the zzzz, qqqq"), (2, None)], "review_id bigint, body string")
+    counted = review_sentiment.score_reviews(new, f"{output_dir}/model").select("review_id", "n_known", "n_unknown")
+    assert sorted(counted.collect()) == [(1, 2, 2), (2, 0, 0)]
+
+
+def test_one_label_gives_no_probabilities(spark, small_dir, tmp_path):
+    folder = write_changed_table(small_dir, tmp_path, "movie_reviews", lambda rows: [row | {"folder": "pos"} for row in rows])
+    scored = review_sentiment.sentiment_scoring(spark, folder)
+    assert scored.select("probability", "prediction").distinct().collect() == [(None, None)]
 
 
 def test_softmax_probabilities_are_those_of_the_exact_minimum(spark, odd_dir, output_dir):
