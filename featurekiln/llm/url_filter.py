@@ -124,18 +124,21 @@ class UrlModels:
         return steps.groupBy("window", "count").agg(by_length).select("window", "count", log_ratio)
 
     def score(self, urls: DataFrame, broadcast_windows: int = 100_000) -> DataFrame:
-        """The ``score`` of each of the distinct URLs: above 0 if it is likelier among the rejected ones.
+        """Add the ``score`` to each of the distinct URLs: above 0 if it is likelier among the rejected ones.
 
         Each distinct window is smoothed once. The ``broadcast_windows`` most frequent ones are looked up in place, and
         only the others are shuffled; none of those can hold more than one in so many of all rows.
         """
-        places = urls.select("url", _windows(self.order))
+        # A digest stands in for the URL on the rows of its characters, which keeps a long one from costing its square.
+        keyed = urls.withColumn("key", F.unhex(F.md5("url")))
+        places = keyed.select("key", _windows(self.order))
         ratios = materialize(self._with_log_ratios(places.groupBy("window").count()))
         frequent = F.broadcast(ratios.orderBy(F.desc("count"), "window").limit(broadcast_windows))
         rare = places.join(frequent, "window", "anti").join(ratios, "window")
         # Decimals add up to the same sum in any order.
         mean = F.avg(F.col("log_ratio").cast("decimal(14, 10)")).cast("double")
-        return places.join(frequent, "window").unionByName(rare).groupBy("url").agg(mean.alias("score"))
+        scores = places.join(frequent, "window").unionByName(rare).groupBy("key").agg(mean.alias("score"))
+        return keyed.join(scores, "key").drop("key")
 
 
 @dataclass(frozen=True)
@@ -177,7 +180,7 @@ def judge_urls(
 
     labelled = urls.where(F.col("rejected").isNotNull())
     is_held_out = F.pmod(F.xxhash64("url"), CALIBRATION_FOLDS) == 0
-    scored = materialize(urls.join(UrlModels.fit(labelled.where(~is_held_out), order).score(urls), "url"))
+    scored = materialize(UrlModels.fit(labelled.where(~is_held_out), order).score(urls))
     calibration = Calibration.fit(scored.where(F.col("rejected").isNotNull() & is_held_out))
 
     probability = calibration.probability(F.col("score")) if calibration else F.lit(None).cast("double")
