@@ -22,9 +22,14 @@ def split_piece(text: Column | str, separator: str, index: int) -> Column:
     return F.try_element_at(pieces, F.lit(index + 1 if index >= 0 else index))
 
 
+def split_pieces(text: Column | str, separator: str) -> Column:
+    """All pieces of a separator-joined list, in order; null counts as the empty text."""
+    return F.split(fill(text, ""), _literal_pattern(separator))
+
+
 def split_labels(text: Column | str, separator: str) -> Column:
     """The non-empty pieces of a separator-joined list, in order; none for null."""
-    return F.array_remove(F.split(fill(text, ""), _literal_pattern(separator)), "")
+    return F.array_remove(split_pieces(text, separator), "")
 
 
 def without_suffix(text: Column | str, suffix: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from featurekiln.functions.values import constant
 from featurekiln.session import shuffle_partitions
-from featurekiln.sources.files import scratch_folder
+from featurekiln.sources.files import stage_folder
 
 BYTES_PER_TASK = 8 * 2**20
 
@@ -21,9 +21,9 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     That cuts its lineage in a way that survives lost executors, lets later steps read only the columns they
-    need, and tells the planner its true size.
+    need, and tells the planner its true size. The files go when the application ends.
     """
-    folder = scratch_folder(df.sparkSession, "stage")
+    folder = stage_folder(df.sparkSession)
     df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

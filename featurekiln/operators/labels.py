@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import n_hot
+from featurekiln.functions.values import constant, finite, parse_number
+from featurekiln.operators.encoding import MAX_LISTED_CATEGORIES
 from featurekiln.operators.ordering import Numbered, number_rows
 from featurekiln.operators.vocabulary import look_up_tokens
 
@@ -23,11 +25,19 @@ def with_targets(df: DataFrame, key: str, labels: str, classes: Numbered) -> Dat
     """
     is_single = df.where(F.size(labels) != 1).isEmpty()
     ids = classes.rows.toDF("token", "id")
-    indexed = look_up_tokens(df, key, labels, ids, "_indexes", unknown=-1)
+    if classes.total <= MAX_LISTED_CATEGORIES:
+        listed = constant([label for label, _ in sorted(ids.collect(), key=lambda row: row.id)], "array<string>")
+        indexed = df.withColumn(
+            "_indexes", F.transform(labels, lambda label: F.array_position(listed, label).cast("int") - 1)
+        )
+    else:
+        indexed = look_up_tokens(df, key, labels, ids, "_indexes", unknown=-1)
     class_index = F.get("_indexes", 0) if is_single else F.lit(None).cast("int")
     return indexed.withColumns({"n_hot": n_hot("_indexes", classes.total), "class_index": class_index}).drop("_indexes")
 
 
 def with_numeric_targets(df: DataFrame, labels: str, name: str = "targets") -> DataFrame:
-    """Read the labels as numbers, for regression; a label that is no number becomes null."""
-    return df.withColumn(name, F.transform(labels, lambda label: label.try_cast("float")))
+    """Read the labels as numbers, for regression; one that is no plain number in the range of a float becomes null."""
+    return df.withColumn(
+        name, F.transform(labels, lambda label: finite(parse_number(label).cast("float")).cast("float"))
+    )

@@ -52,6 +52,19 @@ def machine_age() -> Column:
     return F.year("sale_date") - clip("year_made", low=EARLIEST_YEAR_MADE)
 
 
+def raw_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the raw auction file into the typed table ``auctions``, so that its text is parsed and checked only once.
+
+    Dates may be month first and codes may end in '.0'. NaN and empty strings become null. A line with the wrong number
+    of fields, or a date or number that cannot be read, fails the job.
+    """
+    sales = read_table(spark, input_dir, "auctions")
+    gaps = {name: F.nanvl(name, F.lit(None)) for name, kind in sales.dtypes if kind == "double"}
+    gaps |= {name: F.nullif(name, F.lit("")) for name in TEXT_COLUMNS}
+    with Run.start(spark, output_dir) as run:
+        return run.save("auctions", sales.withColumns(gaps))
+
+
 def prepared_table(
     spark: SparkSession,
     input_dir: str,

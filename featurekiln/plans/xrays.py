@@ -11,7 +11,7 @@ from featurekiln.functions.dates import PARTS, combine_timestamp, date_parts, pa
 from featurekiln.functions.strings import split_labels
 from featurekiln.functions.values import fill, parse_number
 from featurekiln.operators.joins import flag_members, join_table
-from featurekiln.operators.labels import class_list, with_targets
+from featurekiln.operators.labels import class_list, with_numeric_targets, with_targets
 from featurekiln.operators.ordering import Numbered, index_by_first_appearance, number_rows
 from featurekiln.operators.profiling import value_counts
 from featurekiln.operators.sampling import hold_out_at_random, split_in_order
@@ -133,3 +133,18 @@ def study_time_parts(spark: SparkSession, input_dir: str, parts: Sequence[str] =
     )
     later = combine_timestamp(year, month + 6, day, hours=hours, minutes=minutes, seconds=seconds)
     return studies.withColumns(date_parts("studied_at", parts, prefix="study_") | {"half_year_later": later})
+
+
+def regression_targets(spark: SparkSession, input_dir: str, separator: str = "|", width: int = 4) -> DataFrame:
+    """Turn the joined numbers in ``labels.csv`` into one target vector per image, for training a regression.
+
+    ``targets`` is null unless there are ``width`` pieces and all are numbers; ``n_unreadable`` counts those that are
+    not.
+    """
+    labels = read_label_file(spark, files.join_path(input_dir, "labels.csv"), separator, keep_empty=True)
+    n_unreadable = F.size("targets") - F.size(F.array_compact("targets"))
+    return with_numeric_targets(labels, "labels").select(
+        F.col("item").alias("image"),
+        F.when((F.size("targets") == width) & (n_unreadable == 0), F.col("targets")).alias("targets"),
+        n_unreadable.alias("n_unreadable"),
+    )

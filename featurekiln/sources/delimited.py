@@ -1,14 +1,24 @@
-"""Delimited text with declared column types; types are never inferred, which would cost a pass over the data."""
+"""Delimited text with declared column types; types are never inferred, which would cost a pass over the data.
+
+Reading is strict. A line with the wrong number of fields, or a value that does not fit its type, fails the job.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType, TimestampNTZType
+
+from featurekiln.functions.dates import parse_timestamp
+from featurekiln.functions.strings import split_pieces
 
-from featurekiln.functions.strings import split_labels
+MONTH_FIRST_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "M/d/yyyy")
+# How files say that a number or date is missing, in lower case.
+MISSING_VALUES = ("", "na", "n/a", "null")
+# Spark turns this text into null. By default that is the empty one, which would lose a quoted empty string.
+UNUSED_NULL_MARK = "\x00"
 
 
 def _dialect(separator: str, header: bool, quoted: bool, trim: bool = False) -> dict:
@@ -23,6 +33,23 @@ def _dialect(separator: str, header: bool, quoted: bool, trim: bool = False) ->
     }
 
 
+def _typed(field: StructField) -> Column:
+    """A text field under its declared type. A field that is not nullable must have a value."""
+    text = value = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, StringType):
+        readings = [text.try_cast(field.dataType)]
+        if isinstance(field.dataType, IntegralType):
+            readings.append(F.regexp_replace(F.trim(text), r"\.0*\z", "").try_cast(field.dataType))
+        if isinstance(field.dataType, (DateType, TimestampNTZType)):
+            month_first = parse_timestamp(F.trim(text), MONTH_FIRST_FORMATS).cast(field.dataType)
+            readings = [F.when(text.contains("/"), month_first).otherwise(readings[0])]
+        complaint = F.concat(F.lit(f"Column {field.name} cannot be read as {field.dataType.simpleString()}: "), text)
+        value = F.when(~F.lower(F.trim(text)).isin(*MISSING_VALUES), F.coalesce(*readings, F.raise_error(complaint)))
+    if not field.nullable:
+        value = F.coalesce(value, F.raise_error(f"Column {field.name} must have a value in every row."))
+    return value.alias(field.name)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -35,23 +62,33 @@ def read_delimited(
 ) -> DataFrame:
     """Read a file or folder whose fields stand in the order of ``schema``.
 
-    A value that does not fit its type becomes null. With ``quoted=False`` quotes are plain characters; with
-    ``trim`` padding around fields is ignored. Pass ``multiLine=True`` if quoted fields hold line breaks, at the
-    price that a file can no longer be split over tasks.
+    An empty field is null, and ``""`` the empty string. Dates may be ISO or month first, and whole numbers may end in
+    ``.0``. With ``quoted=False`` quotes are plain characters; with ``trim`` padding around fields is ignored. Pass
+    ``multiLine=True`` if quoted fields hold line breaks, at the price that a file can no longer be split over tasks.
     """
-    return spark.read.options(**_dialect(separator, header, quoted, trim), **options).csv(str(path), schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Spark counts a line's fields only if it splits off all of them.
+    strict = {"mode": "FAILFAST", "columnPruning": False, "nullValue": UNUSED_NULL_MARK}
+    reader = spark.read.options(**_dialect(separator, header, quoted, trim), **strict, **options)
+    texts = reader.csv(str(path), StructType([StructField(name, StringType()) for name in schema.names]))
+    return texts.select(*map(_typed, schema))
 
 
 def read_as_strings(spark: SparkSession, path: str, separator: str = ",", quoted: bool = True) -> DataFrame:
-    """Read a file with a header and leave every column as text."""
-    return spark.read.options(**_dialect(separator, True, quoted)).csv(str(path))
+    """Read a file with a header and leave every column as text. Quoted fields may hold line breaks."""
+    schema = StructType([StructField(name, StringType()) for name in _header(spark, path, separator, quoted)])
+    return read_delimited(spark, path, schema, separator, quoted=quoted, multiLine=quoted)
+
+
+def _header(spark: SparkSession, path: str, separator: str, quoted: bool) -> list[str]:
+    return spark.read.options(**_dialect(separator, True, quoted)).csv(str(path)).columns
 
 
 def read_by_header(
     spark: SparkSession, path: str, schema: StructType, separator: str = ",", quoted: bool = True, **options
 ) -> DataFrame:
     """Read the columns of ``schema`` by their names in the header. Absent ones are null, others are skipped."""
-    present = read_as_strings(spark, path, separator, quoted).columns
+    present = _header(spark, path, separator, quoted)
     layout = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in present])
     rows = read_delimited(spark, path, layout, separator, quoted=quoted, **options)
     return rows.select(
@@ -62,10 +99,13 @@ def read_by_header(
     )
 
 
-def read_label_file(spark: SparkSession, path: str, label_separator: str = " ", header: bool = True) -> DataFrame:
+def read_label_file(
+    spark: SparkSession, path: str, label_separator: str = " ", header: bool = True, keep_empty: bool = False
+) -> DataFrame:
     """Read a two-column CSV of item names and joined labels as ``item`` and the array ``labels``."""
-    rows = read_delimited(spark, path, "item string, labels string", header=header)
-    return rows.withColumn("labels", split_labels(F.col("labels"), label_separator))
+    rows = read_delimited(spark, path, "item string, labels string", header=header, multiLine=True)
+    pieces = split_pieces("labels", label_separator)
+    return rows.withColumn("labels", pieces if keep_empty else F.array_remove(pieces, ""))
 
 
 def write_delimited(

@@ -85,6 +85,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), spark.sparkContext.applicationId, f"{purpose}-{uuid.uuid4().hex}")
 
 
+def stage_folder(spark: SparkSession) -> str:
+    """A new path for an intermediate table, inside a folder that is removed when the application ends."""
+    folder = scratch_folder(spark, "stage")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return join_path(folder, "rows")
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new, uniquely named folder in the shared folder, and remove just that one after the block."""

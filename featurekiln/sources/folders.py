@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +18,9 @@ from featurekiln.functions.strings import percent_decode, unescape_name
 from featurekiln.sources import files
 from featurekiln.sources.delimited import read_delimited
 
+NAMES_PER_PAGE = 10_000
+WRITE_BUFFER_BYTES = 2**16
+
 
 def _without_extension(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.[^.]*\z", "")
@@ -34,8 +39,8 @@ def read_csv_folder(
 def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
     """List a collection with one sub-folder per class as relative ``path``, ``file_name`` and ``label``.
 
-    Tasks list the sub-folders, all of them or just ``classes``, and no file is opened. Entries starting with a dot
-    are skipped. Spark's own readers would hold the whole list in one place and leave out empty files.
+    Tasks list the sub-folders, all or just ``classes``, page by page and without opening a file. Entries starting with
+    a dot are skipped. Spark's own readers would hold the whole list in one place and leave out empty files.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The folder {folder} does not exist.")
@@ -51,7 +56,7 @@ def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] |
 
 
 def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
-    """One row per UTF-8 file that ``list_class_files`` finds: ``name`` without extension, ``label`` and ``text``."""
+    """Per UTF-8 file that ``list_class_files`` finds: ``path``, ``name`` without extension, ``label`` and ``text``."""
     uri = _folder_uri(spark, folder)
 
     def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,28 +71,35 @@ def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str
 
     listing = list_class_files(spark, folder, classes).repartition(spark.sparkContext.defaultParallelism, "path")
     name = unescape_name(_without_extension(F.col("file_name")))
-    return listing.select(name.alias("name"), "label", F.arrow_udf(read_each, "string")("path").alias("text"))
+    return listing.select("path", name.alias("name"), "label", F.arrow_udf(read_each, "string")("path").alias("text"))
 
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(files.qualified(spark, folder), safe=":/@")
 
 
+def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Each name in a folder, and whether it is a folder. PyArrow hands a listing over whole; a mounted one streams."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.name, not entry.is_file()) for entry in entries)
+    else:
+        yield from ((entry.base_name, not entry.is_file) for entry in file_system.get_file_info(FileSelector(folder)))
+
+
 def _list_entries(parents: DataFrame, folder: str) -> DataFrame:
     uri = _folder_uri(parents.sparkSession, folder)
 
     def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for parent in batch["parent"].to_pylist():
-                entries = file_system.get_file_info(FileSelector(posixpath.join(root, parent)))
-                visible = [
-                    {"parent": parent, "name": entry.base_name, "is_folder": not entry.is_file}
-                    for entry in entries
-                    if not entry.base_name.startswith(".")
-                ]
-                if visible:
-                    yield pa.RecordBatch.from_pylist(visible)
+        visible = (
+            {"parent": parent, "name": name, "is_folder": is_folder}
+            for batch in batches
+            for parent in batch["parent"].to_pylist()
+            for name, is_folder in _entries(file_system, posixpath.join(root, parent))
+            if not name.startswith(".")
+        )
+        return map(pa.RecordBatch.from_pylist, batched(visible, NAMES_PER_PAGE))
 
     return parents.mapInArrow(list_each, "parent string, name string, is_folder boolean")
 
@@ -95,8 +107,8 @@ def _list_entries(parents: DataFrame, folder: str) -> DataFrame:
 def write_files(df: DataFrame, folder: str, path: Column, content: Column) -> int:
     """Write each row's binary ``content`` to its relative ``path`` in a new folder and count the files.
 
-    Paths must be distinct, and pieces of them that come from the data should pass through ``escape_name``. A
-    retried task writes the same bytes to the same paths again.
+    Rows that share a path must follow each other in one partition, and are written one after the other. Pieces of a
+    path that come from the data should pass through ``escape_name``. A retried task writes the same files again.
     """
     spark = df.sparkSession
     if files.exists(spark, folder):
@@ -106,16 +118,19 @@ def write_files(df: DataFrame, folder: str, path: Column, content: Column) -> in
 
     def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            targets = [posixpath.normpath(posixpath.join(root, name)) for name in batch["path"].to_pylist()]
-            if not all(target.startswith(f"{root}/") for target in targets):
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"].to_pylist()))
+        n_files, last_parent = 0, root
+        for name, parts in groupby(rows, key=lambda row: row[0]):
+            target = posixpath.normpath(posixpath.join(root, name))
+            if not target.startswith(f"{root}/"):
                 raise ValueError(f"A path leads out of {root}.")
-            for parent in {posixpath.dirname(target) for target in targets}:
-                file_system.create_dir(parent)
-            for target, data in zip(targets, batch["content"].to_pylist()):
-                with file_system.open_output_stream(target, compression=None) as stream:
-                    stream.write(data or b"")
-            yield pa.RecordBatch.from_pydict({"n_files": [len(targets)]})
+            if posixpath.dirname(target) != last_parent:
+                last_parent = posixpath.dirname(target)
+                file_system.create_dir(last_parent)
+            with file_system.open_output_stream(target, compression=None, buffer_size=WRITE_BUFFER_BYTES) as stream:
+                stream.writelines(data or b"" for _, data in parts)
+            n_files += 1
+        yield pa.RecordBatch.from_pydict({"n_files": [n_files]})
 
     counts = df.select(path.alias("path"), content.alias("content")).mapInArrow(write_each, "n_files bigint")
     return counts.agg(F.sum("n_files")).first()[0] or 0

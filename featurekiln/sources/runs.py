@@ -127,15 +127,20 @@ class Run:
         self.write(name, lambda folder: files.write_text(self.spark, files.join_path(folder, "value.json"), text))
 
     def load_json(self, name: str) -> Any:
-        return json.loads(files.read_text(self.spark, files.join_path(self.path(name), "value.json")))
+        """A value that ``save_json`` or ``report`` has kept."""
+        single = files.join_path(self.path(name), "value.json")
+        if files.exists(self.spark, single):
+            return json.loads(files.read_text(self.spark, single))
+        parts = [part for part in files.list_names(self.spark, self.path(name)) if part.startswith("part-")]
+        texts = (files.read_text(self.spark, files.join_path(self.path(name), part)) for part in parts)
+        return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
     def report(self, name: str, figures: DataFrame | dict | list) -> None:
-        """Log summary figures and keep them as JSON. A summary that turns out long is kept as a table."""
+        """Log summary figures and keep them as JSON. A summary that turns out long is written by the tasks."""
         if isinstance(figures, DataFrame):
             rows = figures.limit(MAX_REPORT_ROWS + 1).collect()
             if len(rows) > MAX_REPORT_ROWS:
-                self.save(name, figures)
-                logger.info("%s: see %s", name, self.path(name))
+                logger.info("%s: see %s", name, self.write(name, figures.write.option("ignoreNullFields", False).json))
                 return
             figures = [row.asDict(recursive=True) for row in rows]
         logger.info("%s: %s", name, figures)

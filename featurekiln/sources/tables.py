@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from featurekiln.sources import files
 from featurekiln.sources.delimited import read_by_header, read_delimited, write_delimited
@@ -15,12 +15,18 @@ from featurekiln.sources.delimited import read_by_header, read_delimited, write_
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns and the dialect of its text files."""
+    """A table's columns and the dialect of its text files.
+
+    In text, the ``required`` columns must have a value. Only with ``multi_line`` may a quoted field hold line breaks,
+    since each file is then read by one task; the large tables of numbers and codes do without.
+    """
 
     columns: str
     separator: str = ","
     header: bool = True
     quoted: bool = True
+    multi_line: bool = False
+    required: str = ""
 
     @property
     def schema(self) -> StructType:
@@ -31,9 +37,14 @@ class Table:
         return "tsv" if self.separator == "\t" else "csv"
 
     def read_text(self, spark: SparkSession, path: str) -> DataFrame:
+        required = self.required.split()
+        schema = StructType(
+            [StructField(field.name, field.dataType, field.name not in required) for field in self.schema]
+        )
+        dialect = {"separator": self.separator, "quoted": self.quoted, "multiLine": self.multi_line}
         if self.header:
-            return read_by_header(spark, path, self.schema, self.separator, self.quoted)
-        return read_delimited(spark, path, self.schema, self.separator, header=False, quoted=self.quoted)
+            return read_by_header(spark, path, schema, **dialect)
+        return read_delimited(spark, path, schema, header=False, **dialect)
 
     def write_text(self, df: DataFrame, path: str) -> None:
         write_delimited(df, path, self.separator, self.header, self.quoted)
@@ -42,41 +53,58 @@ class Table:
 TABLES = {
     "store_days": Table(
         "store bigint, sale_date date, dataset string, test_id bigint, day_of_week int, sales int, customers int, "
-        "is_open int, promo int, state_holiday string, school_holiday int"
+        "is_open int, promo int, state_holiday string, school_holiday int",
+        required="store sale_date dataset day_of_week",
     ),
     "stores": Table(
         "store bigint, store_type string, assortment string, competition_distance double, "
         "competition_since_month int, competition_since_year int, promo2_since_week int, promo2_since_year int, "
-        "promo_interval string, state string, state_name string"
+        "promo_interval string, state string, state_name string",
+        multi_line=True,
+        required="store",
+    ),
+    "search_trends": Table(
+        "file_name string, week_range string, trend int", multi_line=True, required="file_name week_range"
     ),
-    "search_trends": Table("file_name string, week_range string, trend int"),
     "state_weather": Table(
         "file_name string, obs_date date, max_temp int, mean_temp int, min_temp int, max_humidity int, "
-        "mean_humidity int, min_humidity int, max_wind int, mean_wind int, cloud_cover int, weather_events string"
+        "mean_humidity int, min_humidity int, max_wind int, mean_wind int, cloud_cover int, weather_events string",
+        multi_line=True,
+        required="file_name obs_date",
     ),
     "grocery_units": Table(
         "id bigint, sale_date date, dataset string, store_nbr bigint, item_nbr bigint, unit_sales float, "
-        "onpromotion string, item_weight double"
+        "onpromotion string, item_weight double",
+        required="id sale_date dataset store_nbr item_nbr",
     ),
     "auctions": Table(
         "sales_id bigint, sale_price double, sale_date timestamp_ntz, machine_id bigint, model_id bigint, "
         "auctioneer int, year_made int, machine_hours double, usage_band string, model_desc string, "
         "base_model string, secondary_desc string, model_descriptor string, product_size string, enclosure string, "
-        "coupler_system string, hydraulics_flow string"
+        "coupler_system string, hydraulics_flow string",
+        multi_line=True,
+        required="sales_id sale_price sale_date machine_id model_id",
+    ),
+    "movie_ratings": Table(
+        "user_id bigint, movie_id bigint, rating float, rated_at timestamp_ntz", required="user_id movie_id rated_at"
+    ),
+    "movie_reviews": Table(
+        "review_id bigint, dataset string, folder string, body string", "\t", quoted=False, required="review_id"
     ),
-    "movie_ratings": Table("user_id bigint, movie_id bigint, rating float, rated_at timestamp_ntz"),
-    "movie_reviews": Table("review_id bigint, dataset string, folder string, body string", "\t", quoted=False),
     "face_crops": Table(
         "line_no bigint, mid string, search_rank int, url string, page_url string, face_id string, "
         "face_rect string, face_data string",
         "\t",
         header=False,
         quoted=False,
+        required="line_no",
     ),
     "face_names": Table("mid string, tagged_name string", "\t", header=False, quoted=False),
     "xray_index": Table(
         "image string, findings string, follow_up string, patient_id string, age string, view_position string, "
-        "width string, height string, study_time string, listed_in string"
+        "width string, height string, study_time string, listed_in string",
+        multi_line=True,
+        required="image patient_id",
     ),
     "image_scores": Table(
         "image_id bigint, aug_round int, task string, true_class int, true_tags array<int>, loss_weight double, "

@@ -10,14 +10,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from featurekiln.session import MAX_GROUP_ROWS, build_session
+from featurekiln.sources.files import CHECKPOINT_DIR
 from tests.odd_tables import write_odd_tables
 
-# The tables are tiny, so the time goes into starting jobs: few tasks, quick compilation and short plan texts.
+# The tables are tiny, so the time goes into starting jobs: few tasks and short plan texts.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.ui.explainMode": "simple",
     "spark.log.level": "ERROR",
 }
@@ -46,8 +47,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[SparkSessi
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    session = build_session("local[*]", TEST_SETTINGS | {CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared"))})
     yield session
     session.stop()
 
@@ -65,19 +66,25 @@ def either(request, spark) -> Iterator[SparkSession]:
         yield spark
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

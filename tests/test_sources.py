@@ -1,5 +1,7 @@
 """Text files and folders come back as they were written, and runs keep, replace and resume outputs."""
 
+import math
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import quote
@@ -10,8 +12,19 @@ from pyspark.sql import functions as F
 from featurekiln import cli
 from featurekiln.operators.frames import small_frame
 from featurekiln.operators.labels import with_numeric_targets
-from featurekiln.plans import faces, grocery, grocery_sql, retail, retail_sql, review_corpus, review_sentiment, xrays
-from featurekiln.sources import files
+from featurekiln.plans import (
+    auction_tables,
+    faces,
+    grocery,
+    grocery_sql,
+    retail,
+    retail_sql,
+    review_corpus,
+    review_language,
+    review_sentiment,
+    xrays,
+)
+from featurekiln.sources import files, folders, runs
 from featurekiln.sources.delimited import read_as_strings, read_delimited, read_label_file, write_delimited
 from featurekiln.sources.folders import write_files
 from featurekiln.sources.runs import Run
@@ -27,7 +40,7 @@ def lay_out(folder: Path, contents: dict[str, str]) -> str:
 
 
 def test_awkward_values_survive_a_csv_round_trip(spark, output_dir):
-    rows = list(enumerate([" padded ", 'a "b", c', "back\\", "two\nlines", "Ünï 😀", "#", None]))
+    rows = list(enumerate([" padded ", 'a "b", c', "back\\", "two\nlines", "Ünï 😀", "#", None, ""]))
     write_delimited(small_frame(spark, rows, "id int, text string"), output_dir)
     assert_same_rows(read_delimited(spark, output_dir, "id int, text string", multiLine=True), rows)
 
@@ -55,6 +68,63 @@ def test_quotes_are_plain_characters_in_tab_separated_reviews(spark, tmp_path):
     assert_same_rows(review_corpus.clean_word_counts(spark, folder, max_words=1), [("film", 0, 2, 2)])
 
 
+RAW_SALES = "sales_id,sale_price,sale_date,auctioneer,machine_hours,model_desc\n"
+
+
+def test_a_raw_export_is_loaded_without_loss(spark, tmp_path):
+    lines = '1,9.5,11/16/2006 0:00,3.0,NaN," two\nlines, ""quoted"""\n2,1e3,2007-01-02 03:04:05,,0,""\n'
+    loaded = auction_tables.raw_load(spark, lay_out(tmp_path, {"auctions.csv": RAW_SALES + lines}))
+    expected = [
+        (1, 9.5, datetime(2006, 11, 16), 3, None, ' two\nlines, "quoted"'),
+        (2, 1000.0, datetime(2007, 1, 2, 3, 4, 5), None, 0.0, None),
+    ]
+    assert_same_rows(loaded.select(RAW_SALES.strip().split(",")), expected)
+
+
+# Made-up lines, each of them spoilt on purpose.
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("1,9.5,13/16/2006 0:00,3,,x", "sale_date cannot be read as timestamp_ntz: 13/16/2006"),
+        ("1,9.5,1/2/2006,3.5,,x", "auctioneer cannot be read as int: 3.5"),
+        ("1,9.5,,3,,x", "sale_date must have a value"),
+        ("1,9.5,1/2/2006,3,,x,surplus", "MALFORMED_RECORD"),
+        ("1,9.5,1/2/2006", "MALFORMED_RECORD"),
+    ],
+)
+def test_a_spoilt_line_fails_the_load(spark, tmp_path, line, complaint):
+    with pytest.raises(Exception, match=complaint):
+        auction_tables.raw_load(spark, lay_out(tmp_path, {"auctions.csv": RAW_SALES + line}))
+
+
+def test_a_quoted_line_break_does_not_split_a_patient(spark, tmp_path):
+    folder = lay_out(tmp_path, {"xray_index.csv": 'image,findings,patient_id\na,"Mass\n1,1",7\n'})
+    assert [row.patient_id for row in xrays.patient_totals(spark, folder).collect()] == ["7"]
+
+
+def test_a_tab_inside_a_review_fails_the_job_even_if_few_columns_are_read(spark, tmp_path):
+    folder = lay_out(
+        tmp_path, {"movie_reviews.tsv": "review_id\tdataset\tfolder\tbody\n1\ttrain\tpos\tfirst\tsecond\n"}
+    )
+    for job in (review_corpus.clean_word_counts, review_corpus.sentence_table):
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            job(spark, folder).collect()
+
+
+@pytest.mark.parametrize("name", ["auctions", "movie_ratings", "xray_index"])
+def test_an_odd_table_comes_back_from_csv_unchanged(cramped, odd_dir, tmp_path, name):
+    TABLES[name].write_text(read_table(cramped, odd_dir, name), str(tmp_path / f"{name}.csv"))
+    assert_same_rows(read_table(cramped, str(tmp_path), name), read_table(cramped, odd_dir, name))
+
+
+def test_regression_targets_need_four_numbers(spark, tmp_path):
+    lines = f"image,labels\na,0; 7 ;7;-2.5\nb,1;058Y;;n/a\nc,1;2;3\nd,1;2;3;{'9' * 40}\ne,\n"
+    targets = xrays.regression_targets(spark, lay_out(tmp_path, {"labels.csv": lines}), separator=";")
+    assert_same_rows(
+        targets, [("a", [0.0, 7.0, 7.0, -2.5], 0), ("b", None, 3), ("c", None, 0), ("d", None, 1), ("e", None, 1)]
+    )
+
+
 def test_single_labels_collapse_to_a_class_index(spark, tmp_path, output_dir):
     folder = lay_out(tmp_path / "in", {"labels.csv": "id,breed\n1,pug;pug\n2,Collie\n"})
     targets = xrays.label_matrix(spark, folder, output_dir, separator=";")
@@ -114,6 +184,30 @@ def test_naive_bayes_reads_class_folders(spark, tmp_path, output_dir):
     assert Run.latest(spark, output_dir).load_json("accuracy") == [{"count": 1.0, "presence": 1.0}]
 
 
+def test_files_with_one_number_in_two_folders_stay_two_reviews(spark, tmp_path):
+    bodies = {
+        "train/neg/0.txt": "bad bad", "train/pos/0.txt": "good", "test/neg/0.txt": "bad", "test/pos/00.txt": "good"
+    }
+    folder = lay_out(tmp_path, bodies)
+    scored = review_sentiment.naive_bayes(spark, folder)
+    assert_same_rows(scored.select("label", "count_score"), [(0, math.log(1 / 3)), (1, math.log(2))])
+    assert sorted(row.position for row in review_language.token_stream(spark, folder).collect()) == list(range(5))
+
+
+def test_a_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "NAMES_PER_PAGE", 3)
+    paths = [f"cat/{number}.jpg" for number in range(10)]
+    listing = folders.list_class_files(spark, lay_out(tmp_path, dict.fromkeys(paths, "")))
+    assert sorted(row.path for row in listing.collect()) == paths
+
+
+def test_a_long_report_loads_like_a_short_one(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(runs, "MAX_REPORT_ROWS", 2)
+    with Run.start(spark, output_dir) as run:
+        run.report("long", spark.range(5).withColumn("gap", F.lit(None).cast("int")))
+    assert run.load_json("long") == [{"id": number, "gap": None} for number in range(5)]
+
+
 def test_naive_bayes_has_no_answer_with_one_class(spark, tmp_path):
     one_sided = {name: body for name, body in REVIEW_FILES.items() if "train/neg" not in name}
     scored = review_sentiment.naive_bayes(spark, lay_out(tmp_path, one_sided))
@@ -180,8 +274,7 @@ def test_a_job_on_csv_files_resumes_without_its_input(
         stop_at(patch, final)
         job(spark, str(tmp_path / "csv"), output_dir)
     resumed = job(spark, str(tmp_path / "gone"), output_dir, resume=True)
-    # CSV cannot tell an empty string from null, and one odd store has an empty state.
-    assert_matches_sql(resumed.where(F.col(resumed.columns[0]) != 93), f"FROM ({sql}) WHERE #1 <> 93", odd_dir)
+    assert_matches_sql(resumed, sql, odd_dir)
 
 
 def test_a_rerun_replaces_the_output(spark, small_dir, output_dir):
