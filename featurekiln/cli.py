@@ -20,7 +20,8 @@ from featurekiln.sources.runs import Run
 
 def _is_job(name: str, function: Callable) -> bool:
     leading = list(inspect.signature(function).parameters)[:2]
-    return leading in (["spark", "input_dir"], ["spark", "inbox_dir"]) and not name.startswith(("_", "read_"))
+    takes_folder = leading in [["spark", folder] for folder in ("input_dir", "inbox_dir", "model_dir")]
+    return takes_folder and not name.startswith(("_", "read_"))
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -50,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job and keep its result under OUTPUT_DIR/result")
     run.add_argument("job")
-    run.add_argument("input_dir", help="the folder of the input tables, or the inbox of a streaming job")
+    run.add_argument("input_dir", help="the folder of the input tables or saved model, or the inbox of a streaming job")
     run.add_argument("output_dir")
     run.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="further arguments of the job")
     return parser

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
@@ -12,12 +13,20 @@ from pyspark.sql import functions as F
 from featurekiln.functions.arrays import unit_length
 from featurekiln.functions.values import uniform
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import join_table
+from featurekiln.operators.joins import Lookup
 from featurekiln.operators.sampling import SEED
 
 # The trainer keeps two matrices of this many numbers at most on every executor.
 MAX_MODEL_NUMBERS = 2**28
-WORDS_PER_TASK = 50_000
+# Every task trains a copy of the model and the copies are merged, so tasks grow only with the root of the text.
+WORDS_FOR_ONE_TASK = 20_000
+
+
+def _thinned(sentences: DataFrame, keys: list[str], words: str, vocabulary: DataFrame, common: float) -> DataFrame:
+    single = sentences.select(*keys, F.posexplode(words).alias("place", "word"))
+    kept = Lookup(single, "word", sizes=vocabulary).join(vocabulary, how="inner")
+    kept = kept.where(uniform(SEED, *keys, "place") < F.sqrt(common / F.col("occurrences")))
+    return kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias(words))
 
 
 def learn_word_vectors(
@@ -27,17 +36,17 @@ def learn_word_vectors(
     size: int = 300,
     min_count: int = 40,
     window: int = 10,
-    common_share: float = 1e-3,
+    common_share: float | None = None,
     passes: int = 1,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per word with at least ``min_count`` ``occurrences``, with its ``vector`` of length 1.
 
-    Words that make up more than ``common_share`` of the text are thinned out at random before training, as in
-    Mikolov et al. (2013): they say little about their neighbours and would take most of the time.
+    Every token trains, unless ``common_share`` is given. Words that make up more than that share of the text are then
+    thinned out at random, as in Mikolov et al. (2013), and one that is thinned away altogether gets no row.
     """
-    single = sentences.select(*keys, F.posexplode(words).alias("place", "word"))
-    totals = single.groupBy("word").agg(F.count("*").alias("occurrences"))
+    sentences = materialize(sentences.select(*keys, words))
+    totals = sentences.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
     vocabulary = materialize(totals.where(F.col("occurrences") >= min_count))
     n_words, n_occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
     if n_words == 0:
@@ -45,22 +54,26 @@ def learn_word_vectors(
     if n_words * size > MAX_MODEL_NUMBERS:
         raise ValueError(f"{n_words} words are too many for vectors of size {size}; raise min_count.")
 
-    # No word is thinned below a hundred expected occurrences, so each one is sure to get a vector.
-    common = max(common_share * n_occurrences, 100.0)
-    kept = join_table(single, vocabulary, "word", how="inner").where(
-        uniform(seed, *keys, "place") < F.sqrt(common / F.col("occurrences"))
-    )
-    thinned = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("words"))
-    tasks = min(sentences.sparkSession.sparkContext.defaultParallelism, math.ceil(n_occurrences / WORDS_PER_TASK))
+    if common_share:
+        sentences = materialize(_thinned(sentences, keys, words, vocabulary, common_share * n_occurrences))
+    tasks = math.ceil(math.sqrt(n_occurrences / WORDS_FOR_ONE_TASK))
     model = Word2Vec(
-        inputCol="words",
+        inputCol=words,
         vectorSize=size,
-        minCount=1,
+        minCount=1 if common_share else min_count,
         windowSize=window,
         maxIter=passes,
         numPartitions=tasks,
         maxSentenceLength=2**20,
         seed=seed,
-    ).fit(materialize(thinned.select("words")))
+    ).fit(sentences.repartition(tasks, *keys).sortWithinPartitions(*keys))
     vectors = model.getVectors().select("word", vector_to_array(F.col("vector")).alias("vector"))
     return vocabulary.join(vectors, "word").withColumn("vector", unit_length("vector").cast("array<float>"))
+
+
+def vectors_of(vectors: DataFrame, words: Sequence[str]) -> list[list[float]]:
+    """The vectors of a few words, in their order. A word without one is an error."""
+    known = dict(vectors.where(F.col("word").isin(list(words))).select("word", "vector").collect())
+    if missing := [word for word in words if word not in known]:
+        raise ValueError(f"These words have no vector: {', '.join(missing)}.")
+    return [known[word] for word in words]

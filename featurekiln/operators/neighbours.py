@@ -1,224 +1,107 @@
 """The approximate nearest neighbours of every vector, by cosine.
 
-Vectors are sorted into k-means cells, and each one searches only the cells nearest to it. How many that takes
-depends on the data, so it is measured: a few pilot vectors are searched exactly, and enough cells are chosen to
-have found the wanted share of their neighbours. The search itself runs in tiles whose two sides are both bounded,
-however crowded a cell is, and only each tile's best matches leave it.
+Vectors are compared only within small groups: buckets of vectors that lie nearest to the same random directions, and
+the neighbours found so far of one vector, which are likely to be near each other (Dong, Charikar and Li, 2011). Each
+pass gives a vector a bounded number of candidates. Passes go on until a few pilot vectors, which are searched exactly,
+have the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import unit_length
-from featurekiln.functions.values import constant, shuffle_key, uniform
-from featurekiln.operators.frames import materialize, task_count
+from featurekiln.functions.values import shuffle_key
+from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import join_table
-from featurekiln.operators.matrices import to_matrix, unit_rows
+from featurekiln.operators.matrices import from_matrix, to_matrix, unit_rows
 from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.sampling import SEED
-from featurekiln.session import max_group_rows
-
-MAX_CENTRE_NUMBERS = 2**22
-TRAINING_VECTORS_PER_CELL = 64
-PILOT_VECTORS = 256
-# The most similarities that a task holds at a time.
-MAX_SCORES = 2**22
-
-
-def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    return unit_rows(to_matrix(vectors, width))
-
-
-def _slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    step = max(1, MAX_SCORES // n_columns)
-    return (slice(start, start + step) for start in range(0, n_rows, step))
-
-
-def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
-    k = min(k, scores.shape[1])
-    return np.argpartition(scores, -k, axis=1)[:, -k:]
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The unit centres of the cells, broadcast once."""
-
-    centres: Broadcast
-    width: int
-
-    @classmethod
-    def fit(cls, vectors: DataFrame, n_vectors: int, width: int, seed: int) -> _Cells:
-        n_cells = max(2, min(round(math.sqrt(n_vectors)), MAX_CENTRE_NUMBERS // width))
-        training = vectors.where(uniform(seed, "id") < n_cells * TRAINING_VECTORS_PER_CELL / n_vectors)
-        points = training.select(array_to_vector(unit_length("vector")).alias("features"))
-        # Unlike the block solver, the row solver copes with fewer distinct points than cells.
-        clustering = KMeans(k=n_cells, initMode="random", maxIter=5, solver="row", seed=seed)
-        centres = unit_rows(np.array(clustering.fit(points).clusterCenters()))
-        return cls(vectors.sparkSession.sparkContext.broadcast(centres), width)
-
-    def _scores(self, vectors: pa.Array) -> Iterator[np.ndarray]:
-        rows, centres = _directions(vectors, self.width), self.centres.value
-        return (rows[part] @ centres.T for part in _slices(len(rows), len(centres)))
-
-    def nearest(self, vector: str) -> Column:
-        def assign(vectors: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([scores.argmax(axis=1) for scores in self._scores(vectors)]), pa.int32())
-
-        return F.arrow_udf(assign, "int")(vector)
-
-    def reach(self, vector: str, n_cells: int, shard_starts: list[int]) -> Column:
-        """The ``bar``, a vector's cosine to the last centre that it searches, and the ``shards`` it has to visit."""
-
-        def route(vectors: pa.Array) -> pa.Array:
-            bars, shards = [], []
-            for scores in self._scores(vectors):
-                bar = np.partition(scores, -n_cells, axis=1)[:, -n_cells] - 1e-9
-                bars.append(bar)
-                shards += map(np.flatnonzero, np.logical_or.reduceat(scores >= bar[:, None], shard_starts, axis=1))
-            columns = [pa.array(np.concatenate(bars)), pa.array(shards, pa.list_(pa.int32()))]
-            return pa.StructArray.from_arrays(columns, ["bar", "shards"])
-
-        return F.arrow_udf(route, "bar double, shards array<int>")(vector)
-
-
-def _cells_to_search(members: DataFrame, cells: _Cells, k: int, recall: float, seed: int) -> int:
-    """How many of its nearest cells a vector has to search to find the share ``recall`` of true neighbours."""
-    pilots = members.where("copy_no = 1").orderBy(shuffle_key(seed + 1, "id")).limit(PILOT_VECTORS).toArrow()
-    questions, pilot_ids = _directions(pilots["vector"], cells.width), pilots["id"].to_numpy()
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = questions @ _directions(batch["vector"], cells.width).T
-            scores[pilot_ids[:, None] == batch["id"].to_numpy(zero_copy_only=False)] = -np.inf
-            best = _best_columns(scores, k)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "pilot": np.repeat(np.arange(len(questions)), best.shape[1]),
-                    "cell": batch["cell"].to_numpy()[best].ravel(),
-                    "cosine": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-
-    found = members.mapInArrow(search, "pilot bigint, cell int, cosine double").where("cosine > -2")
-    centre_scores = questions @ cells.centres.value.T
-    ranks = [
-        (centre_scores[pilot] >= centre_scores[pilot, cell]).sum()
-        for pilot, cell, _, _ in top_per_group(found, ["pilot"], [F.desc("cosine"), "cell"], k).collect()
-    ]
-    return int(np.quantile(ranks, recall, method="higher")) if ranks else 1
-
-
-def _pack_cells(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
-    """Pack consecutive cells into shards of about ``capacity`` vectors; returns their first cells and sizes."""
-    starts, loads = [0], [0]
-    for cell, size in enumerate(sizes):
-        if loads[-1] and loads[-1] + size > capacity:
-            starts.append(cell)
-            loads.append(0)
-        loads[-1] += size
-    return starts, loads
-
-
-def _search_tile(visitors: pa.Table, members: pa.Table, cells: _Cells, k: int) -> pa.Table:
-    """Each visitor's ``k`` best members among the cells within its reach."""
-    members = members.sort_by("id")
-    questions, answers = _directions(visitors["vector"], cells.width), _directions(members["vector"], cells.width)
-    bars, member_cells = visitors["bar"].to_numpy(), members["cell"].to_numpy()
-    best_scores, best_members = np.full((len(questions), k), -np.inf), np.zeros((len(questions), k), np.int64)
-    for cell in np.unique(member_cells):
-        inside = np.flatnonzero(member_cells == cell)
-        reaching = np.flatnonzero(questions @ cells.centres.value[cell] >= bars)
-        for asking in (reaching[part] for part in _slices(len(reaching), len(inside))):
-            scores = np.hstack([best_scores[asking], questions[asking] @ answers[inside].T])
-            best = _best_columns(scores, k)
-            kept = np.take_along_axis(best_members[asking], np.minimum(best, k - 1), axis=1)
-            best_members[asking] = np.where(best < k, kept, inside[np.maximum(best - k, 0)])
-            best_scores[asking] = np.take_along_axis(scores, best, axis=1)
-    asked, slot = np.nonzero(np.isfinite(best_scores))
-    matched = best_members[asked, slot]
-    # Summed pair by pair, copies of a vector get exactly the same cosine, which a matrix product does not promise.
-    cosines = np.zeros(len(asked))
-    for part in _slices(len(asked), cells.width):
-        cosines[part] = (questions[asked[part]] * answers[matched[part]]).sum(axis=1)
-    return pa.table(
-        {
-            "copy": visitors["copy"].take(asked),
-            "neighbour_id": members["id"].take(matched),
-            "cosine": cosines.clip(-1, 1),
-        }
-    )
-
-
-def _search(members: DataFrame, cells: _Cells, n_cells: int, k: int) -> DataFrame:
-    """Send each distinct vector to the shards within its reach, and return its best ``k`` from every tile."""
-    spark = members.sparkSession
-    capacity, tasks = max_group_rows(spark), task_count(members)
-    counts = dict(members.groupBy("cell").count().collect())
-    starts, loads = _pack_cells([counts.get(cell, 0) for cell in range(len(cells.centres.value))], capacity)
-    reaching = members.where("copy_no = 1").withColumn("reach", cells.reach("vector", n_cells, starts))
-    visits = materialize(reaching.select("copy", "vector", "reach.*")).withColumn("shard", F.explode("shards"))
-    visitors = dict(visits.groupBy("shard").count().collect())
-
-    # A shard's tiles form a grid: its members are dealt over the columns and its visitors over the rows.
-    columns = [max(1, math.ceil(load / capacity)) for load in loads]
-    fewest_rows = math.ceil(tasks / len(loads))
-    rows = [max(math.ceil(visitors.get(shard, 0) / capacity), fewest_rows) for shard in range(len(loads))]
-    n_columns, n_rows = (constant(sizes, "array<int>")[F.col("shard")] for sizes in (columns, rows))
-    shard_of_cell = (np.searchsorted(starts, np.arange(len(cells.centres.value)), side="right") - 1).tolist()
-    placed = members.withColumn("shard", constant(shard_of_cell, "array<int>")[F.col("cell")])
-    placed = placed.withColumn("column", F.pmod(F.hash("id"), n_columns))
-    placed = placed.withColumn("row", F.explode(F.sequence(F.lit(0), n_rows - 1)))
-    visits = visits.withColumn("row", F.pmod(F.hash("copy"), n_rows))
-    visits = visits.withColumn("column", F.explode(F.sequence(F.lit(0), n_columns - 1)))
-
-    def search_tile(asking: pa.Table, answering: pa.Table) -> pa.Table:
-        return _search_tile(asking, answering, cells, k)
-
-    *first_tiles, n_tiles = accumulate(map(operator.mul, rows, columns), initial=0)
-    first_tile = constant(first_tiles, "array<int>")[F.col("shard")]
-    tile = (first_tile + F.col("row") * n_columns + F.col("column")).alias("tile")
-    asking = visits.select(tile, "copy", "vector", "bar").repartitionById(n_tiles, "tile").groupBy("tile")
-    answering = placed.select(tile, "id", "vector", "cell").repartitionById(n_tiles, "tile").groupBy("tile")
-    id_type = members.schema["id"].dataType.simpleString()
-    return asking.cogroup(answering).applyInArrow(search_tile, f"copy string, neighbour_id {id_type}, cosine double")
-
-
-def nearest_neighbours(
-    df: DataFrame, key: str, vector: str, width: int, k: int = 10, recall: float = 0.92, seed: int = SEED
-) -> DataFrame:
+from featurekiln.operators.similarity import best_first, best_pairs, exact_neighbours, pair_columns
+
+GROUP_SIZE = 128
+MOST_DIRECTIONS = 256
+BUCKETS_PER_PASS = 4
+PILOT_VECTORS = 512
+MAX_PASSES = 1000
+
+
+class Search(NamedTuple):
+    """The neighbours, the share of the true ones that the pilots got, and the comparisons that a vector took."""
+
+    neighbours: DataFrame
+    recall: float
+    comparisons: float
+
+
+def _buckets(n_buckets: int, width: int, chance: np.random.Generator) -> Column:
+    """One bucket in each of several tables. Where one set of directions gives too few, several are combined."""
+    n_sets = max(1, math.ceil(math.log(n_buckets, MOST_DIRECTIONS)))
+    size = math.ceil(n_buckets ** (1 / n_sets))
+    tables = [[unit_rows(chance.normal(size=(size, width))) for _ in range(n_sets)] for _ in range(BUCKETS_PER_PASS)]
+
+    def assign(vectors: pa.Array) -> pa.Array:
+        rows, buckets = to_matrix(vectors, width), []
+        for bucket, sets in enumerate(tables):
+            for directions in sets:
+                bucket = bucket * size + (rows @ directions.T).argmax(axis=1)
+            buckets.append(bucket)
+        return from_matrix(np.column_stack(buckets))
+
+    return F.arrow_udf(assign, "array<bigint>")("vector")
+
+
+def _bounded_groups(memberships: DataFrame, seed: int) -> DataFrame:
+    """Deal the members of a crowded group out at random to as many parts as it takes."""
+    parts = memberships.groupBy("group").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("n_parts"))
+    part = F.pmod(shuffle_key(seed, "id", "group"), F.coalesce("n_parts", F.lit(1)))
+    return memberships.join(parts.where("n_parts > 1"), "group", "left").select("id", "group", part.alias("part"))
+
+
+def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) -> Search:
+    def compare(group: pa.Table) -> pa.Table:
+        return best_pairs(group, group, width, k)
+
+    n_members, chance = members.count(), np.random.default_rng(seed)
+    pilots = materialize(members.orderBy(shuffle_key(seed, "id")).limit(PILOT_VECTORS))
+    truths = exact_neighbours(members, pilots, width, k).groupBy("id")
+    bars = materialize(truths.agg(F.min("cosine").alias("bar"), F.count("*").alias("n_true")))
+    n_true = bars.agg(F.sum("n_true")).first()[0]
+    found, n_right, n_compared = members.sparkSession.createDataFrame([], pair_columns(members)).limit(0), 0, 0
+    for attempt in range(MAX_PASSES):
+        if not n_true or n_right >= recall * n_true:
+            return Search(found, n_right / n_true if n_true else 1.0, n_compared / max(n_members, 1))
+        hashed = members.select("id", _buckets(math.ceil(n_members / GROUP_SIZE), width, chance).alias("groups"))
+        circles = found.select("id", F.xxhash64("neighbour_id")).union(found.select("neighbour_id", F.xxhash64("id")))
+        memberships = materialize(hashed.select("id", F.explode("groups").alias("group")).union(circles.distinct()))
+        groups = _bounded_groups(memberships, seed + attempt)
+        n_compared += groups.groupBy("group", "part").count().agg(F.expr("sum(count * (count - 1))")).first()[0]
+        offers = groups.join(members, "id").groupBy("group", "part").applyInArrow(compare, pair_columns(members))
+        found = materialize(top_per_group(offers.union(found).distinct(), ["id"], best_first(), k).drop("place"))
+        n_right = found.join(F.broadcast(bars), "id").where("cosine >= bar").count()
+    raise RuntimeError(f"The search has not reached a recall of {recall} in {MAX_PASSES} passes.")
+
+
+def search_neighbours(
+    df: DataFrame, key: str, vector: str, width: int, k: int = 10, recall: float = 0.85, seed: int = SEED
+) -> Search:
     """For each vector, none of them all zeros, up to ``k`` rows of ``place``, ``neighbour_id`` and true ``cosine``.
 
-    About the share ``recall`` of the true nearest neighbours is found. Copies of a vector are searched for once,
-    and only their first ``k`` + 1 can be anyone's neighbours, as ties go to the smaller key.
+    About the share ``recall`` of the true nearest neighbours is found, or more. Of the copies of a vector only the
+    first ``k`` + 1 take part, as ties go to the smaller key; the others get the neighbours of the last of those.
     """
     fingerprint = F.concat_ws(":", shuffle_key(1, vector), shuffle_key(2, vector))
     vectors = materialize(df.select(F.col(key).alias("id"), F.col(vector).alias("vector"), fingerprint.alias("copy")))
-    members = top_per_group(vectors, ["copy"], ["id"], k + 1, "copy_no")
-    n_distinct = vectors.agg(F.approx_count_distinct("copy")).first()[0]
-    if n_distinct == 0:
-        return vectors.selectExpr(f"id as `{key}`", "0 as place", "id as neighbour_id", "0d as cosine")
-    cells = _Cells.fit(members.where("copy_no = 1"), n_distinct, width, seed)
-    members = materialize(members.withColumn("cell", cells.nearest("vector")))
-
-    found = _search(members, cells, _cells_to_search(members, cells, k, recall, seed), k + 1)
-    best = top_per_group(found, ["copy"], [F.desc("cosine"), "neighbour_id"], k + 1)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "cosine")))
-    lists = best.groupBy("copy").agg(in_order.alias("best"))
-    others = F.slice(F.filter("best", lambda match: match["neighbour_id"] != F.col("id")), 1, k)
-    matches = join_table(vectors.select("id", "copy"), materialize(lists), "copy", how="inner")
-    return matches.select("id", F.posexplode(others).alias("index", "match")).select(
-        F.col("id").alias(key), (F.col("index") + 1).alias("place"), "match.neighbour_id", "match.cosine"
-    )
+    members = materialize(top_per_group(vectors, ["copy"], ["id"], k + 1, "copy_no"))
+    search = _search(members.select("id", "vector"), width, k, recall, seed)
+
+    last_copies = members.where(F.col("copy_no") > k).select("copy", "id")
+    lent = materialize(last_copies.join(search.neighbours, "id").withColumnRenamed("id", "lender"))
+    borrowed = join_table(vectors.select("id", "copy"), lent, "copy", how="inner").where("id > lender")
+    placed = top_per_group(search.neighbours.union(borrowed.select(search.neighbours.columns)), ["id"], best_first(), k)
+    return search._replace(neighbours=placed.select(F.col("id").alias(key), "place", "neighbour_id", "cosine"))

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurekiln.operators.frames import append, materialize
 from featurekiln.operators.matrices import from_matrix, to_matrix, unit_rows
 from featurekiln.operators.ordering import top_per_group
 
 # Keeps the multiplicative score finite for a vector opposite to a negative example.
 EPSILON = 1e-6
 TIE_DECIMALS = 9
+# How many numbers of questions are broadcast at a time, and how many similarities a task holds at a time.
+MAX_QUESTION_NUMBERS = MAX_SCORES = 2**22
 
 Vectors = Sequence[Sequence[float]]
 
@@ -52,3 +56,50 @@ def best_matches(df: DataFrame, key: str, scores: Mapping[str, Column], k: int =
     scored = df.withColumns(dict(scores)).unpivot(key, list(scores), "method", "score").dropna(subset="score")
     best = top_per_group(scored, ["method"], [F.round("score", TIE_DECIMALS).desc(), key], k)
     return best.select("method", "place", key, "score")
+
+
+def best_first() -> list[Column]:
+    return [F.desc("cosine"), F.col("neighbour_id")]
+
+
+def pair_columns(vectors: DataFrame) -> str:
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return f"id {id_type}, neighbour_id {id_type}, cosine double"
+
+
+def best_pairs(questions: pa.Table, answers: pa.Table, width: int, k: int) -> pa.Table:
+    """Each question's ``k`` nearest answers with another ``id``; ties go to the smaller one."""
+    answers = answers.sort_by("id")
+    asked, offered = (unit_rows(to_matrix(side["vector"], width)) for side in (questions, answers))
+    scores = (asked @ offered.T).round(TIE_DECIMALS)
+    own = pc.index_in(questions["id"], answers["id"]).fill_null(-1).to_numpy()
+    scores[own[:, None] == np.arange(len(answers))] = -np.inf
+    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+    rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, nearest, axis=1)))
+    columns = nearest[rows, places]
+    # Summed pair by pair, two vectors get exactly the same cosine each time, which a matrix product does not promise.
+    exact = (asked[rows] * offered[columns]).sum(axis=1).clip(-1, 1)
+    return pa.table({"id": questions["id"].take(rows), "neighbour_id": answers["id"].take(columns), "cosine": exact})
+
+
+def exact_neighbours(vectors: DataFrame, questions: DataFrame, width: int, k: int) -> DataFrame:
+    """For each question its ``k`` nearest other vectors: ``id``, ``neighbour_id``, ``cosine`` and ``place``.
+
+    Both are stored tables of ``id`` and ``vector``. Questions are broadcast in blocks, and each block takes one pass.
+    """
+    n_blocks = max(1, math.ceil(questions.count() * width / MAX_QUESTION_NUMBERS))
+
+    def search_block(block: int) -> DataFrame:
+        asked = questions.where(F.pmod(F.xxhash64("id"), n_blocks) == block).toArrow()
+        shared, step = vectors.sparkSession.sparkContext.broadcast(asked), max(1, MAX_SCORES // max(len(asked), 1))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    yield from best_pairs(shared.value, pa.table(batch[start : start + step]), width, k).to_batches()
+
+        found = materialize(top_per_group(vectors.mapInArrow(search, pair_columns(vectors)), ["id"], best_first(), k))
+        shared.destroy()
+        return found
+
+    return append(map(search_block, range(n_blocks)))

@@ -1,4 +1,4 @@
-"""Film reviews as a corpus: loading it, cleaning it into words and sentences, and learning word vectors from it."""
+"""Film reviews as a corpus: loading it, and cleaning it into words and sentences."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions import text
 from featurekiln.functions.values import shuffle_key
-from featurekiln.models.word_vectors import learn_word_vectors
 from featurekiln.operators.frames import append, materialize, spread, task_count
-from featurekiln.operators.neighbours import nearest_neighbours
+from featurekiln.operators.joins import flag_members
 from featurekiln.operators.vocabulary import count_terms, index_terms
 from featurekiln.sources import files
 from featurekiln.sources.folders import read_class_documents
@@ -21,14 +20,13 @@ from featurekiln.sources.tables import read_table
 DATASETS = ("train", "test")
 # A labelled review's label is the place of its folder here.
 CLASS_FOLDERS = ("neg", "pos")
-VECTOR_SIZE = 300
 
 
 def read_review_folders(spark: SparkSession, input_dir: str, folders: Sequence[str] | None = None) -> DataFrame:
     """Read a corpus laid out as ``<dataset>/<folder>/<name>.txt`` into the columns of the review table.
 
-    All folders are read unless some are named. A name that is a number is the review's id; any other name gives an
-    id by a hash of the file's relative path.
+    All folders are read unless some are named. A name that is a number is the review's id, if no other file has that
+    number. Any other file gets an id by a hash of its relative path.
     """
     paths = {dataset: files.join_path(input_dir, dataset) for dataset in DATASETS}
     sides = [
@@ -38,9 +36,11 @@ def read_review_folders(spark: SparkSession, input_dir: str, folders: Sequence[s
     ]
     if not sides:
         raise FileNotFoundError(f"{input_dir} holds none of the folders {DATASETS}.")
-    reviews = append(sides).withColumnRenamed("label", "folder")
-    review_id = F.coalesce(F.col("name").try_cast("bigint"), shuffle_key(0, "dataset", "folder", "name"))
-    return materialize(reviews.select(review_id.alias("review_id"), "dataset", "folder", F.col("text").alias("body")))
+    reviews = materialize(append(sides).withColumn("number", F.col("name").try_cast("bigint")))
+    shared_numbers = reviews.groupBy("number").count().where("count > 1")
+    review_id = F.coalesce(F.when(~F.col("is_shared"), F.col("number")), shuffle_key(0, "dataset", "path"))
+    flagged = flag_members(reviews, shared_numbers, "number", "is_shared")
+    return flagged.select(review_id, "dataset", "label", "text").toDF("review_id", "dataset", "folder", "body")
 
 
 def read_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -99,15 +99,11 @@ def sentence_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return split_into_sentences(spread(read_reviews(spark, input_dir), "review_id"))
 
 
-def word_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn a vector for each frequent word from all training reviews, labelled or not. Keeps ``word_vectors``."""
-    sentences = split_into_sentences(by_review(read_reviews(spark, input_dir).where("dataset = 'train'")))
-    with Run.start(spark, output_dir) as run:
-        vectors = learn_word_vectors(sentences, ["review_id", "sentence_no"], "words", VECTOR_SIZE)
-        return run.save("word_vectors", vectors)
-
-
-def similar_words(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Learn word vectors and list each word's closest words, the usual check that the vectors make sense."""
-    neighbours = nearest_neighbours(word_vectors(spark, input_dir, output_dir), "word", "vector", VECTOR_SIZE, k)
-    return neighbours.withColumnRenamed("neighbour_id", "similar_word")
+def word_one_hot(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each distinct word of a review its one-hot vector over that review's words, as a size and a place."""
+    words = F.sort_array(F.array_distinct(text.plain_words("body"))).alias("words")
+    reviews = spread(read_reviews(spark, input_dir), "review_id").select("review_id", words)
+    placed = reviews.select(
+        "review_id", F.size("words").alias("vector_size"), F.posexplode("words").alias("hot_index", "word")
+    )
+    return placed.select("review_id", "word", "vector_size", "hot_index")

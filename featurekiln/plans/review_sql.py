@@ -174,3 +174,12 @@ WITH {_TOKENIZED}
 SELECT token, label, count(*) AS occurrences, count(*) / sum(count(*)) OVER (PARTITION BY label) AS share
 FROM (SELECT unnest(tokens) AS token, label FROM labelled WHERE dataset = 'train') GROUP BY token, label
 """
+
+WORD_ONE_HOT = f"""
+SELECT review_id, word, count(*) OVER (PARTITION BY review_id)::int AS vector_size,
+       (row_number() OVER (PARTITION BY review_id ORDER BY word) - 1)::int AS hot_index
+FROM (
+    SELECT DISTINCT review_id,
+           unnest(regexp_extract_all(lower(regexp_replace(body, '[^A-Za-z''{SPACE}]', '', 'g')), '[^{SPACE}]+')) AS word
+    FROM movie_reviews)
+"""

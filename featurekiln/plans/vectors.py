@@ -12,9 +12,9 @@ from featurekiln.functions import arrays, metrics
 from featurekiln.functions.values import constant
 from featurekiln.models.logistic import MAX_WEIGHTS, classify_by_softmax
 from featurekiln.operators import matrices
-from featurekiln.operators.frames import materialize, small_frame, spread
+from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.matrices import VectorScaling
-from featurekiln.operators.neighbours import nearest_neighbours
+from featurekiln.operators.neighbours import search_neighbours
 from featurekiln.operators.sampling import is_among_last, rows_for_amount
 from featurekiln.operators.similarity import additive_score, best_matches, multiplicative_score
 from featurekiln.sources.runs import Run
@@ -127,10 +127,15 @@ def analogy_search(spark: SparkSession, input_dir: str, k: int = 10) -> DataFram
     return best_matches(vectors, "vec_id", scores, k)
 
 
-def approximate_neighbours(spark: SparkSession, input_dir: str, k: int = 10) -> DataFrame:
-    """List the most similar vectors of every vector, without comparing all pairs."""
-    vectors = spread(_with_direction(read_vectors(spark, input_dir)), "vec_id")
-    return nearest_neighbours(vectors, "vec_id", "embedding", WIDTH, k)
+def approximate_neighbours(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 10, recall: float = 0.85
+) -> DataFrame:
+    """List for every vector about the ``k`` most similar ones. Keeps the report ``search``, its recall and cost."""
+    vectors = _with_direction(read_vectors(spark, input_dir))
+    search = search_neighbours(vectors, "vec_id", "embedding", WIDTH, k, recall)
+    with Run.start(spark, output_dir) as run:
+        run.report("search", {"pilot_recall": search.recall, "comparisons_per_vector": search.comparisons})
+    return search.neighbours
 
 
 def softmax_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

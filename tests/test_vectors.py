@@ -5,6 +5,7 @@ import operator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from featurekiln.models import least_squares
@@ -13,8 +14,8 @@ from featurekiln.models.word_vectors import learn_word_vectors
 from featurekiln.operators import matrices
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.matrices import VectorScaling
-from featurekiln.operators.neighbours import nearest_neighbours
-from featurekiln.plans import ratings, review_corpus, vectors
+from featurekiln.operators.neighbours import search_neighbours
+from featurekiln.plans import ratings, review_corpus, review_vectors, vectors
 from featurekiln.session import MAX_GROUP_ROWS
 from featurekiln.sources.runs import Run
 from tests.comparison import assert_same_rows, load_table, load_vectors
@@ -59,7 +60,7 @@ def test_most_true_neighbours_are_found_among_many_copies(either, odd_dir):
     ids, x = table.vec_id[x.any(axis=1)], x[x.any(axis=1)]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     cosines = pd.DataFrame(x @ x.T - 3 * np.eye(len(x)), ids, ids)
-    found = vectors.approximate_neighbours(either, odd_dir).toPandas()
+    found = vectors.approximate_neighbours(either, odd_dir, recall=0.92).toPandas()
     n_right = 0
     for vec_id, own in found.sort_values(["cosine", "neighbour_id"], ascending=[False, True]).groupby("vec_id"):
         assert own.place.tolist() == list(range(1, len(own) + 1)) and own.neighbour_id.is_unique and len(own) <= 10
@@ -70,7 +71,7 @@ def test_most_true_neighbours_are_found_among_many_copies(either, odd_dir):
 
 @pytest.mark.parametrize("n_rows", [0, 1, 2])
 def test_neighbours_of_a_tiny_collection(spark, n_rows):
-    found = nearest_neighbours(vector_frame(spark, [[1, 0], [0, 2]][:n_rows]), "id", "x", 2)
+    found = search_neighbours(vector_frame(spark, [[1, 0], [0, 2]][:n_rows]), "id", "x", 2).neighbours
     assert_same_rows(found, [(one, 1, other, 0.0) for one, other in itertools.permutations(range(n_rows), 2)])
 
 
@@ -85,12 +86,70 @@ def test_words_of_one_topic_get_close_vectors(spark):
     assert (topics[(unit @ unit.T - 2 * np.eye(32)).argmax(axis=1)] == topics).all()
 
 
-def test_similar_words_come_from_the_saved_vectors(spark, odd_dir, output_dir):
-    similar = review_corpus.similar_words(spark, odd_dir, output_dir).collect()
-    saved = {row.word: row for row in Run.latest(spark, output_dir).load("word_vectors").collect()}
-    assert {row.word for row in similar} == set(saved) and min(row.occurrences for row in saved.values()) >= 40
-    for row in similar:
-        assert row.cosine == pytest.approx(np.dot(saved[row.word].vector, saved[row.similar_word].vector), abs=1e-5)
+def test_the_compared_share_of_pairs_falls_with_size(spark):
+    shares = []
+    for n_rows in (1500, 12_000):
+        chance = np.random.default_rng(n_rows)
+        x = matrices.unit_rows(chance.normal(size=(n_rows, 16)))
+        search = search_neighbours(spark.createDataFrame(pa.table({"id": range(n_rows), "x": list(x)})), "id", "x", 16)
+        found = search.neighbours.where("id < 500").toPandas()
+        tenth = np.sort(x[:500] @ x.T, axis=1)[:, -11]
+        assert (found.cosine >= tenth[found.id] - 1e-9).sum() > 0.8 * 5000
+        shares.append(search.comparisons / n_rows)
+    assert shares[1] < shares[0] / 3
+
+
+@pytest.fixture(scope="module")
+def learned(spark, large_dir, tmp_path_factory):
+    """The folder of the saved word vectors, and the analogy scores that came with them."""
+    folder = str(tmp_path_factory.mktemp("vectors"))
+    return folder, review_vectors.word_analogies(spark, large_dir, folder).toPandas().set_index("word").sort_index()
+
+
+def test_words_lie_nearer_to_their_companions_than_to_others(spark, large_dir, learned):
+    words = learned[1]
+    training = review_corpus.read_reviews(spark, large_dir).where("dataset = 'train'")
+    sentences = review_corpus.split_into_sentences(training).toPandas().words.explode()
+    holds = np.zeros((sentences.index.max() + 1, len(words) + 1), np.float32)
+    holds[sentences.index, words.index.get_indexer(sentences)] = 1
+    shared = (holds.T @ holds)[:-1, :-1]
+    overlap = shared / (shared.diagonal() + shared.diagonal()[:, None] - shared) - np.eye(len(words))
+    cosines = np.stack(words.vector) @ np.stack(words.vector).T
+    assert words.occurrences.min() >= 40 and words.occurrences.sum() == sentences.isin(words.index).sum()
+    assert cosines[range(len(words)), overlap.argmax(axis=1)].mean() > cosines.mean() + 0.1
+
+
+def test_similar_words_equal_brute_force(spark, learned):
+    folder, words = learned
+    unit = matrices.unit_rows(np.stack(words.vector).astype(float))
+    cosines = pd.DataFrame(unit @ unit.T - 3 * np.eye(len(unit)), words.index, words.index)
+    expected = [
+        (word, place, *best) for word in cosines for place, best in enumerate(cosines[word].nlargest(5).items(), 1)
+    ]
+    assert_same_rows(review_vectors.closest_words(spark, folder), expected)
+    assert_same_rows(review_vectors.closest_words(spark, folder, [words.index[0]]), expected[:5])
+
+
+def test_analogies_equal_brute_force(spark, learned):
+    folder, words = learned
+    asked = words.occurrences.nlargest(3).index
+    unit, (a, b, c) = np.stack(words.vector).astype(float), words.vector[asked]
+    expected = {
+        "similar": (unit @ a, asked[:1]),
+        "additive": (unit @ (a + b - c) / np.linalg.norm(a + b - c), asked),
+        "multiplicative": ((1 + unit @ a) * (1 + unit @ b) / 4 / ((1 + unit @ c) / 2 + 1e-6), asked),
+    }
+    for method, (values, left_out) in expected.items():
+        scores = pd.Series(values, words.index).drop(left_out)
+        assert words[f"{method}_score"].dropna().to_dict() == pytest.approx(scores.to_dict(), abs=1e-5)
+        assert list(words[f"{method}_place"].dropna().sort_values().index) == list(scores.nlargest(10).index)
+    with pytest.raises(ValueError, match="no vector: zzzz"):
+        review_vectors.answer_analogy(spark, folder, [asked[0]], ["zzzz"])
+
+
+def test_too_few_words_give_no_analogy(spark, small_dir):
+    assert review_vectors.word_analogies(spark, small_dir, min_count=10**6).collect() == []
+    assert review_vectors.similar_words(spark, small_dir, min_count=10**6).collect() == []
 
 
 def test_factors_predict_held_out_ratings(spark, medium_dir, output_dir):
