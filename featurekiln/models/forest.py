@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import total
-from featurekiln.functions.values import constant, shuffle_key
-from featurekiln.operators.frames import cached
+from featurekiln.functions.values import shuffle_key
+from featurekiln.operators.frames import append, cached
+from featurekiln.operators.matrices import from_matrix, to_matrix
 from featurekiln.operators.sampling import SEED, bootstrap_weight
 from featurekiln.session import run_together
+from featurekiln.sources.files import join_path, temporary_folder
 from featurekiln.sources.runs import Run
 
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 1_000, 1_000_000
+SMALL_TABLE_TASKS = 8
+MAX_DEPTH, BINS = 10, 32
+
+ForestModel = RandomForestRegressionModel | RandomForestClassificationModel
 
 
 @dataclass(frozen=True)
@@ -38,13 +45,16 @@ class Feature:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Each level of depth is one pass over the data, and splits fall between ``bins``."""
+    """How a forest is grown. Each level of depth is one pass over the data, and splits fall between ``bins``.
+
+    There are never fewer bins than a feature has categories.
+    """
 
     trees: int = 40
     min_leaf: int = 1
     feature_share: float = 1.0
-    max_depth: int = 8
-    bins: int = 32
+    max_depth: int = MAX_DEPTH
+    bins: int = BINS
     bootstrap: bool = True
     sample_share: float = 1.0
     classify: bool = False
@@ -61,15 +71,14 @@ def sources_of(features: Sequence[Feature]) -> list[str]:
 
 @contextmanager
 def training_rows(df: DataFrame, keys: Sequence[str], n_rows: int, fits: int = 1) -> Iterator[DataFrame]:
-    """Cache the rows for fitting, in an order that depends on their keys alone, so that a fit can be repeated.
+    """Cache the rows for fitting, in a layout that depends on their keys and numbers alone.
 
-    Every task keeps statistics for all nodes of a level, so a small table gets no more tasks than it takes for the
-    ``fits`` that run side by side to fill the cores.
+    Bags are drawn per partition, so this makes a fit the same on any cluster. Every task keeps statistics for all nodes
+    of a level, so the ``fits`` that run side by side on a small table share just a few tasks.
     """
     if n_rows == 0:
         raise ValueError("There are no rows to train on.")
-    cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / fits)
-    tasks = max(min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    tasks = math.ceil(max(min(SMALL_TABLE_TASKS / fits, n_rows / FEWEST_ROWS_PER_TASK), n_rows / MOST_ROWS_PER_TASK))
     with cached(df.repartition(tasks, *keys).sortWithinPartitions(*keys)) as rows:
         rows.count()
         yield rows
@@ -80,11 +89,11 @@ def _vector(features: Sequence[Feature], replaced: Mapping[str, Column] | None =
     return array_to_vector(F.array(*[value.cast("double") for value in values]))
 
 
-def _attributes(features: Sequence[Feature], bins: int) -> dict:
-    """Vector metadata that lets a tree split a column with few categories into any two sets of them."""
+def _attributes(features: Sequence[Feature]) -> dict:
+    """Vector metadata that lets a tree split a column of declared categories into any two sets of them."""
     kinds = defaultdict(list)
     for index, feature in enumerate(features):
-        if feature.levels and 1 < feature.levels <= bins:
+        if feature.levels and feature.levels > 1:
             kinds["nominal"].append({"idx": index, "name": feature.name, "num_vals": feature.levels})
         else:
             kinds["numeric"].append({"idx": index, "name": feature.name})
@@ -94,25 +103,28 @@ def _attributes(features: Sequence[Feature], bins: int) -> dict:
 def _example_columns(features: Sequence[Feature], target: str, settings: ForestSettings) -> list[Column]:
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return [
-        _vector(features).alias("_features", metadata=_attributes(features, settings.bins)),
+        _vector(features).alias("_features", metadata=_attributes(features)),
         F.col(target).cast("double").alias("label", metadata=two_classes if settings.classify else {}),
     ]
 
 
-def _estimator(settings: ForestSettings) -> RandomForestRegressor | RandomForestClassifier:
+def _grow(examples: DataFrame, features: Sequence[Feature], settings: ForestSettings) -> ForestModel:
+    """Spark wants as many rows as a feature has categories. Fewer are repeated, and leaves made larger in step."""
+    n_categories = max([1, *[feature.levels or 0 for feature in features]])
+    repeats = math.ceil(n_categories / max(len(examples.select("weight").take(n_categories)), 1))
     return (RandomForestClassifier if settings.classify else RandomForestRegressor)(
         featuresCol="_features",
         predictionCol="_prediction",
         weightCol="weight",
         numTrees=settings.trees,
-        minInstancesPerNode=settings.min_leaf,
+        minInstancesPerNode=settings.min_leaf * repeats,
         featureSubsetStrategy=str(float(settings.feature_share)),
         maxDepth=settings.max_depth,
-        maxBins=settings.bins,
+        maxBins=max(settings.bins, n_categories),
         bootstrap=settings.bootstrap,
         subsamplingRate=settings.sample_share,
         seed=settings.seed,
-    )
+    ).fit(append([examples] * repeats))
 
 
 def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> dict[str, float]:
@@ -128,7 +140,7 @@ def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> d
 class Forest:
     """A fitted forest. It predicts the target or, as a classifier of 0 and 1, the probability of 1."""
 
-    model: RandomForestRegressionModel | RandomForestClassificationModel
+    model: ForestModel
     features: Sequence[Feature]
     settings: ForestSettings
 
@@ -136,7 +148,7 @@ class Forest:
     def fit(cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings) -> Forest:
         """Grow all trees together, level by level, on rows that ``training_rows`` has cached."""
         examples = rows.select(*_example_columns(features, target, settings), F.lit(1.0).alias("weight"))
-        return cls(_estimator(settings).fit(examples), features, settings)
+        return cls(_grow(examples, features, settings), features, settings)
 
     def _score(self, vectors: DataFrame, name: str) -> DataFrame:
         output = vector_to_array(F.col("probability"))[1] if self.settings.classify else F.col("_prediction")
@@ -148,22 +160,37 @@ class Forest:
         """Add the mean output of the trees, with the ``replaced`` features taking other values than the row's."""
         return self._score(df.withColumn("_features", _vector(self.features, replaced)), name).drop("_features")
 
-    def look_up_leaves(self, df: DataFrame, per_leaf: list[list], data_type: str, name: str) -> DataFrame:
-        """Add an array with, for each tree, the entry of the row's leaf; leaves are listed from left to right."""
-        vectors = df.withColumn("_features", _vector(self.features))
-        located = self.model.transform(vectors, {self.model.leafCol: "_leaves"})
-        entries = F.zip_with(
-            constant(per_leaf, f"array<array<{data_type}>>"),
-            vector_to_array(F.col("_leaves")),
-            lambda leaves, leaf: leaves[leaf.cast("int")],
+    @cached_property
+    def nodes(self) -> pa.Table:
+        """The nodes as Spark saves them, tree by tree, with each node before its left and then its right branch."""
+        spark = SparkSession.active()
+        with temporary_folder(spark, "forest") as folder:
+            self.model.save(join_path(folder, "model"))
+            saved = spark.read.parquet(join_path(folder, "model", "data"))
+            fields = ["id", "prediction", "leftChild", "rightChild", "split.featureIndex"]
+            nodes = saved.select("treeID", *[f"nodeData.{field}" for field in fields]).toArrow()
+        return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+    def look_up_leaves(
+        self, df: DataFrame, per_node: np.ndarray, name: str, combine: Callable[[np.ndarray], np.ndarray] = np.asarray
+    ) -> DataFrame:
+        """Add an array of the entries that ``per_node`` has for the row's leaves, or what ``combine`` makes of them."""
+        is_leaf, n_trees = self.nodes["leftChild"].to_numpy() < 0, self.settings.trees
+        first_leaves = np.searchsorted(self.nodes["treeID"].to_numpy()[is_leaf], np.arange(n_trees))
+        per_leaf = df.sparkSession.sparkContext.broadcast(per_node[is_leaf])
+
+        def look_up(leaves: pa.Array) -> pa.Array:
+            return from_matrix(combine(per_leaf.value[first_leaves + to_matrix(leaves, n_trees).astype(int)]))
+
+        located = self.model.transform(
+            df.withColumn("_features", _vector(self.features)), {self.model.leafCol: "_leaves"}
         )
+        entries = F.arrow_udf(look_up, "array<double>").asNondeterministic()(vector_to_array(F.col("_leaves")))
         return located.select(*df.columns, entries.alias(name))
 
     def predict_each(self, df: DataFrame, name: str = "tree_predictions") -> DataFrame:
         """Add the array of the trees' own predictions, in one pass and without a shuffle."""
-        trees = re.split(r"Tree \d+", self.model.toDebugString)[1:]
-        outputs = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in trees]
-        return self.look_up_leaves(df, outputs, "double", name)
+        return self.look_up_leaves(df, self.nodes["prediction"].to_numpy(), name)
 
     def importances(self) -> dict[str, float]:
         """Each raw column's share of the impurity that the splits remove."""
@@ -196,8 +223,11 @@ class BaggedForest:
     def on_bootstraps(
         cls, rows: DataFrame, keys: Sequence[str], features: Sequence[Feature], target: str, settings: ForestSettings
     ) -> BaggedForest:
-        """Give every tree its own bootstrap sample."""
-        bags = [bootstrap_weight(keys, tree, settings.seed) for tree in range(settings.trees)]
+        """Give every tree its own bootstrap sample. One that comes out empty, on a handful of rows, is drawn anew."""
+        bags, draws = [], count()
+        while len(bags) < settings.trees:
+            drawn = [bootstrap_weight(keys, next(draws), settings.seed) for _ in range(settings.trees - len(bags))]
+            bags += [bag for bag, most in zip(drawn, rows.agg(*map(F.max, drawn)).first()) if most != 0]
         return cls._fit(rows, features, target, replace(settings, trees=1, bootstrap=False), bags)
 
     @classmethod
@@ -212,7 +242,9 @@ class BaggedForest:
     ) -> BaggedForest:
         """Let an equal share of the trees leave out each fold, which takes far fewer passes than a bag per tree."""
         fold = F.pmod(shuffle_key(settings.seed, *keys), F.lit(folds))
-        bags = [(fold != left_out).cast("int") for left_out in range(folds)]
+        # A fold that holds all of a handful of rows cannot be left out, so the next one is left out twice.
+        lowest, highest = rows.agg(F.min(fold), F.max(fold)).first()
+        bags = [(fold != (number + (lowest == highest == number)) % folds).cast("int") for number in range(folds)]
         return cls._fit(rows, features, target, replace(settings, trees=math.ceil(settings.trees / folds)), bags)
 
     @classmethod
@@ -223,17 +255,26 @@ class BaggedForest:
         weighted = rows.withColumns(dict(zip(weights, bags)))
         weighted = weighted.select(*_example_columns(features, target, settings), *weights)
         with cached(weighted) as examples:
-            # With a handful of rows a bag can come out empty; it then takes every row once.
-            top_ups = [int(most == 0) for most in examples.agg(*map(F.max, weights)).first()]
 
             def fit_part(index: int) -> Forest:
                 own = replace(settings, seed=settings.seed + index)
-                weight = (F.col(weights[index]) + top_ups[index]).alias("weight")
-                bag = examples.select("_features", "label", weight).where("weight > 0")
-                return Forest(_estimator(own).fit(bag), features, own)
+                bag = examples.select("_features", "label", F.col(weights[index]).alias("weight")).where("weight > 0")
+                return Forest(_grow(bag, features, own), features, own)
 
             parts = run_together(rows.sparkSession, [partial(fit_part, index) for index in range(len(bags))])
-        return cls(parts, [bag + top_up for bag, top_up in zip(bags, top_ups)])
+        return cls(parts, bags)
+
+    def _with_outputs(self, df: DataFrame) -> DataFrame:
+        scored = df.withColumn("_features", _vector(self.parts[0].features))
+        outputs = [f"_part_{index}" for index in range(len(self.parts))]
+        for output, part in zip(outputs, self.parts):
+            scored = part._score(scored, output)
+        scored = scored.select(*df.columns, F.array(*outputs).alias("_outputs"))
+        return scored.withColumn("prediction", total("_outputs") / len(self.parts))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, the mean output of all trees."""
+        return self._with_outputs(df).drop("_outputs")
 
     def predict_out_of_bag(self, df: DataFrame, parts: str = "oob_parts") -> DataFrame:
         """Add ``prediction``, the mean output of all trees, and ``oob_prediction`` for rows used in training.
@@ -241,19 +282,20 @@ class BaggedForest:
         The latter is the mean output of just the parts that never saw the row, whose numbers are listed in
         ``parts``; it is null if there are none.
         """
-        scored = df.withColumn("_features", _vector(self.parts[0].features))
-        outputs = [f"_part_{index}" for index in range(len(self.parts))]
-        for output, part in zip(outputs, self.parts):
-            scored = part._score(scored, output)
         unseen = F.array_compact(F.array(*[F.when(bag == 0, index) for index, bag in enumerate(self.bags)]))
-        scored = scored.select(*df.columns, F.array(*outputs).alias("_outputs"), unseen.alias(parts))
-        unseen_outputs = F.transform(parts, lambda index: F.col("_outputs")[index])
-        means = {
-            "prediction": total("_outputs") / len(self.parts),
-            "oob_prediction": F.try_divide(total(unseen_outputs), F.size(parts)),
-        }
-        return scored.withColumns(means).drop("_outputs")
+        mean = F.try_divide(total(F.transform(parts, lambda index: F.col("_outputs")[index])), F.size(parts))
+        return self._with_outputs(df).withColumn(parts, unseen).withColumn("oob_prediction", mean).drop("_outputs")
 
     def importances(self) -> dict[str, float]:
         summed = sum(part.model.featureImportances.toArray() for part in self.parts)
         return _shares_by_source(self.parts[0].features, summed)
+
+    def save(self, run: Run, name: str = "forest") -> None:
+        run_together(run.spark, [partial(part.save, run, f"{name}_{index}") for index, part in enumerate(self.parts)])
+        run.save_json(f"{name}_parts", len(self.parts))
+
+    @classmethod
+    def load(cls, run: Run, name: str = "forest") -> BaggedForest:
+        """The forest for predicting new rows; its bags are not kept."""
+        names = [f"{name}_{index}" for index in range(run.load_json(f"{name}_parts"))]
+        return cls(run_together(run.spark, [partial(Forest.load, run, part) for part in names]), [])

@@ -1,11 +1,14 @@
-"""Random forests on auction prices: fitting, tuning and checking them against the latest sales."""
+"""Random forests on auction prices: fitting, tuning and checking them against the latest sales.
+
+Every job takes the trees' ``max_depth`` and the number of ``bins`` between which splits can fall.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +18,7 @@ from featurekiln.functions import metrics
 from featurekiln.functions.dates import date_parts
 from featurekiln.functions.values import clip
 from featurekiln.models import interpretation
-from featurekiln.models.forest import BaggedForest, Feature, Forest, ForestSettings, training_rows
+from featurekiln.models.forest import BINS, MAX_DEPTH, BaggedForest, Feature, Forest, ForestSettings, training_rows
 from featurekiln.models.interpretation import mean_of_first, tree_spread
 from featurekiln.operators.encoding import MISSING_SUFFIX
 from featurekiln.operators.frames import append, materialize, small_frame, spread
@@ -26,14 +29,18 @@ from featurekiln.plans.auction_tables import ID_COLUMNS, NUMBER_COLUMNS, USAGE_B
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
 
-PRICE_FOREST = ForestSettings(trees=40, min_leaf=3, feature_share=0.5)
 DATE_PARTS = ("year", "dayofyear", "elapsed")
-# With fewer training rows than this per category, a column's codes are split as plain numbers and not as sets.
-ROWS_PER_LEVEL = 10
+# The text columns whose few values a tree may split into any two sets. The names of models grow with the data, and
+# their codes are split as numbers, which keeps alphabetical neighbours together.
+UNORDERED_COLUMNS = ("usage_band", "product_size", "enclosure", "coupler_system", "hydraulics_flow")
 # Trees, rows per leaf and percent of features per split.
 TUNING_GRID = ((10, 1, 100), (20, 1, 100), (40, 1, 100), (80, 1, 100), (40, 3, 100), (40, 3, 50))
 
 
+def price_settings(max_depth: int, bins: int, trees: int = 40) -> ForestSettings:
+    return ForestSettings(trees, min_leaf=3, feature_share=0.5, max_depth=max_depth, bins=bins)
+
+
 def _preparation(
     parts: Sequence[str] = DATE_PARTS, keep: Sequence[str] = (), max_indicators: int | None = None
 ) -> Preparation:
@@ -50,6 +57,11 @@ def _preparation(
     )
 
 
+def category_levels(preparation: FittedPreparation) -> dict[str, int]:
+    """How many codes each unordered column has, with the one for null."""
+    return {name: preparation.categories.sizes[name] + 1 for name in UNORDERED_COLUMNS}
+
+
 @dataclass(frozen=True)
 class EncodedSales:
     """Sales encoded by what the earlier ones teach, as a stored table in which ``is_latest`` marks the held-out ones.
@@ -79,9 +91,7 @@ class EncodedSales:
 
         sources = dict.fromkeys(date_parts("sale_date", parts), "sale_date")
         sources |= {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
-        sizes = preparation.categories.sizes
-        levels = {name: size + 1 for name, size in sizes.items() if (size + 1) * ROWS_PER_LEVEL <= n_training}
-        inputs = rows.drop("log_price", *marks).columns
+        levels, inputs = category_levels(preparation), rows.drop("log_price", *marks).columns
         features = [Feature(name, sources.get(name, name), levels.get(name)) for name in inputs]
         return cls(raw, rows, features, preparation, n_training, n_validation)
 
@@ -107,7 +117,7 @@ class EncodedSales:
         return forest.predict(self.validation).agg(metrics.r2("prediction", "log_price")).first()[0]
 
 
-def _scores_by_side(prediction: str) -> list[Column]:
+def scores_by_side(prediction: str) -> list[Column]:
     """Aggregates for the row count, RMSE and R2 of training and of validation rows."""
     targets = {
         side: F.when(F.col("is_latest") == is_latest, F.col("log_price"))
@@ -120,43 +130,53 @@ def _scores_by_side(prediction: str) -> list[Column]:
     ]
 
 
-def _predict_from_saved(run: Run, sales: DataFrame) -> DataFrame:
-    scored = Forest.load(run).predict(_preparation().load(run).apply(sales))
+def _predict_from_saved(run: Run, encoded: DataFrame, *kept: str) -> DataFrame:
     # A mean of leaves can leave the training range by a rounding error.
     prediction = clip("prediction", *run.load_json("target_range"))
-    return scored.select("sales_id", "log_price", prediction.alias("prediction"))
+    return Forest.load(run).predict(encoded).select("sales_id", "log_price", prediction.alias("prediction"), *kept)
 
 
 def price_forest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = PRICE_FOREST
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    trees: int = 40,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
 ) -> DataFrame:
     """Learn log prices with a random forest and predict the latest sales from the saved model.
 
     Keeps the ``forest`` with its fitted encoders, ready for ``predict_prices``, and the report ``scores``.
     """
     sales = EncodedSales.read(spark, input_dir)
-    forest = sales.fit(settings)
-    scores = forest.predict(sales.rows).agg(*_scores_by_side("prediction"))
     target_range = sales.training.agg(F.min("log_price"), F.max("log_price"))
     with Run.start(spark, output_dir) as run:
         run_together(
             spark,
             [
-                lambda: forest.save(run),
+                lambda: sales.fit(price_settings(max_depth, bins, trees)).save(run),
                 lambda: sales.preparation.save(run),
                 lambda: run.save_json("target_range", list(target_range.first())),
-                lambda: run.report("scores", scores),
             ],
         )
-    return _predict_from_saved(run, sales.raw.where("is_latest"))
+        scored = materialize(_predict_from_saved(run, sales.rows, "is_latest"))
+        run.report("scores", scored.agg(*scores_by_side("prediction")))
+    return scored.where("is_latest").drop("is_latest")
 
 
 def predict_prices(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
     """Predict the log price of any sales, priced or not, with what ``price_forest`` last kept in ``model_dir``."""
-    return _predict_from_saved(Run.latest(spark, model_dir), read_sales(spark, input_dir))
+    run = Run.latest(spark, model_dir)
+    return _predict_from_saved(run, _preparation().load(run).apply(read_sales(spark, input_dir)))
 
 
-def forest_tuning(spark: SparkSession, input_dir: str, grid: Sequence[tuple[int, int, int]] = TUNING_GRID) -> DataFrame:
+def forest_tuning(
+    spark: SparkSession,
+    input_dir: str,
+    grid: Sequence[tuple[int, int, int]] = TUNING_GRID,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+) -> DataFrame:
     """Compare forest settings by their training and validation error.
 
     Trees are grown independently, so a smaller forest is just the first trees of a larger one: settings that
@@ -169,37 +189,43 @@ def forest_tuning(spark: SparkSession, input_dir: str, grid: Sequence[tuple[int,
 
     def fit_and_score(rows: DataFrame, min_leaf: int, feature_pct: int) -> DataFrame:
         counts = sizes[min_leaf, feature_pct]
-        forest = Forest.fit(rows, sales.features, "log_price", ForestSettings(max(counts), min_leaf, feature_pct / 100))
+        settings = ForestSettings(max(counts), min_leaf, feature_pct / 100, max_depth, bins)
+        forest = Forest.fit(rows, sales.features, "log_price", settings)
         if len(counts) == 1:
             scored = forest.predict(sales.rows).withColumn("n_trees", F.lit(counts[0]))
         else:
             scored = forest.predict_each(sales.rows).withColumn("n_trees", F.explode(F.lit(counts)))
             scored = scored.withColumn("prediction", mean_of_first("tree_predictions", F.col("n_trees")))
         setting = ["n_trees", F.lit(min_leaf).alias("min_leaf"), F.lit(feature_pct).alias("feature_pct")]
-        return materialize(scored.groupBy(*setting).agg(*_scores_by_side("prediction")))
+        return materialize(scored.groupBy(*setting).agg(*scores_by_side("prediction")))
 
     with sales.cached_training() as rows:
         return append(run_together(spark, [partial(fit_and_score, rows, *setting) for setting in sizes]))
 
 
-def tree_count_curve(spark: SparkSession, input_dir: str, trees: int = 10) -> DataFrame:
+def tree_count_curve(
+    spark: SparkSession, input_dir: str, trees: int = 10, max_depth: int = MAX_DEPTH, bins: int = BINS
+) -> DataFrame:
     """Show how validation error falls as trees are added, to see how many are worth growing."""
     sales = EncodedSales.read(spark, input_dir)
-    curve = interpretation.tree_count_curve(sales.fit(ForestSettings(trees)), sales.validation, "log_price")
+    forest = sales.fit(ForestSettings(trees, max_depth=max_depth, bins=bins))
+    curve = interpretation.tree_count_curve(forest, sales.validation, "log_price")
     return curve.withColumnRenamed("n_rows", "n_valid")
 
 
-def prediction_confidence(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def prediction_confidence(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_depth: int = MAX_DEPTH, bins: int = BINS
+) -> DataFrame:
     """Measure how much the trees disagree, per sale and per product size, to know which predictions to doubt.
 
     Keeps the report ``uncertainty_by_size``, the most uncertain size first.
     """
     sales = EncodedSales.read(spark, input_dir)
     scored = materialize(
-        sales.fit(PRICE_FOREST)
+        sales.fit(price_settings(max_depth, bins))
         .predict_each(sales.validation)
         .select("sales_id", F.col("size_name").alias("product_size"), "log_price", "tree_predictions")
-        .withColumn("prediction", mean_of_first("tree_predictions", PRICE_FOREST.trees))
+        .withColumn("prediction", mean_of_first("tree_predictions", F.size("tree_predictions")))
         .withColumn("prediction_std", tree_spread("tree_predictions", "prediction"))
     )
     sizes = materialize(
@@ -217,14 +243,20 @@ def prediction_confidence(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def out_of_bag(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: ForestSettings = PRICE_FOREST
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    trees: int = 40,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
 ) -> DataFrame:
     """Predict each training sale by only the trees that never saw it, which scores a forest without held-out rows.
 
     Keeps the report ``scores``. A validation R2 well below the out-of-bag one points to drift, not to overfitting.
     """
     sales = EncodedSales.read(spark, input_dir)
-    with sales.cached_training(fits=settings.trees) as rows:
+    settings = price_settings(max_depth, bins, trees)
+    with sales.cached_training(fits=trees) as rows:
         forest = BaggedForest.on_bootstraps(rows, ["sales_id"], sales.features, "log_price", settings)
     scored = forest.predict_out_of_bag(sales.rows, parts="oob_trees")
     columns = ["sales_id", "log_price", "oob_trees", "oob_prediction"]
@@ -240,7 +272,12 @@ def out_of_bag(
 
 
 def feature_selection(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, threshold: float = 0.005
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    threshold: float = 0.005,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
 ) -> DataFrame:
     """Rank the raw columns by importance, keep those above a threshold and refit on them alone.
 
@@ -248,10 +285,10 @@ def feature_selection(
     """
     sales = EncodedSales.read(spark, input_dir)
     with sales.cached_training() as rows:
-        forest = Forest.fit(rows, sales.features, "log_price", PRICE_FOREST)
+        forest = Forest.fit(rows, sales.features, "log_price", price_settings(max_depth, bins))
         importances = forest.importances()
         minor = [source for source, importance in importances.items() if importance <= threshold]
-        refit = Forest.fit(rows, sales.features_without(minor), "log_price", PRICE_FOREST)
+        refit = Forest.fit(rows, sales.features_without(minor), "log_price", price_settings(max_depth, bins))
     with Run.start(spark, output_dir) as run:
         run.report("scores", {"r2_before": sales.validation_r2(forest), "r2_after": sales.validation_r2(refit)})
     after = refit.importances()
@@ -263,12 +300,16 @@ def drop_column_scores(
     spark: SparkSession,
     input_dir: str,
     candidates: Sequence[str] = ("sales_id", "sale_date", "machine_id", "year_made", "base_model", "model_desc"),
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
 ) -> DataFrame:
     """Refit without each redundant or time-bound column, to see which ones the forest can do without."""
     sales = EncodedSales.read(spark, input_dir)
 
     def score_without(rows: DataFrame, source: str) -> float | None:
-        return sales.validation_r2(Forest.fit(rows, sales.features_without([source]), "log_price", PRICE_FOREST))
+        return sales.validation_r2(
+            Forest.fit(rows, sales.features_without([source]), "log_price", price_settings(max_depth, bins))
+        )
 
     dropped = ["none", *candidates]
     with sales.cached_training(fits=len(dropped)) as rows:
@@ -277,15 +318,23 @@ def drop_column_scores(
     return table.withColumn("change", F.col("valid_r2") - F.lit(scores[0]))
 
 
-def indicator_importance(spark: SparkSession, input_dir: str, max_indicators: int = 7) -> DataFrame:
+def indicator_importance(
+    spark: SparkSession, input_dir: str, max_indicators: int = 7, max_depth: int = MAX_DEPTH, bins: int = BINS
+) -> DataFrame:
     """Rank features after one-hot encoding the columns with few values, which shows the single values that matter."""
-    importances = EncodedSales.read(spark, input_dir, max_indicators=max_indicators).fit(PRICE_FOREST).importances()
+    importances = (
+        EncodedSales.read(spark, input_dir, max_indicators=max_indicators)
+        .fit(price_settings(max_depth, bins))
+        .importances()
+    )
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
     ranking = [(place, feature, importances[feature]) for place, feature in enumerate(ranked, 1)]
     return small_frame(spark, ranking, "place int, feature string, importance double")
 
 
-def cross_validation(spark: SparkSession, input_dir: str, folds: int = 5, trees: int = 10) -> DataFrame:
+def cross_validation(
+    spark: SparkSession, input_dir: str, folds: int = 5, trees: int = 10, max_depth: int = MAX_DEPTH, bins: int = BINS
+) -> DataFrame:
     """Score one forest per random fold of the training sales, on that fold and on the latest sales.
 
     Where the fold scores are the higher ones, random validation flatters a model that has to predict the future.
@@ -296,7 +345,9 @@ def cross_validation(spark: SparkSession, input_dir: str, folds: int = 5, trees:
 
     def score_fold(rows: DataFrame, fold: int) -> tuple:
         is_held_out = F.col("fold") == fold
-        forest = Forest.fit(rows.where(~is_held_out), sales.features, "log_price", replace(PRICE_FOREST, trees=trees))
+        forest = Forest.fit(
+            rows.where(~is_held_out), sales.features, "log_price", price_settings(max_depth, bins, trees)
+        )
         held_out = forest.predict(folded.where(is_held_out))
         n_rows, fold_r2 = held_out.agg(F.count("*"), metrics.r2("prediction", "log_price")).first()
         return fold, n_rows, fold_r2, sales.validation_r2(forest)

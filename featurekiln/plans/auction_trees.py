@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import total
@@ -18,16 +18,24 @@ FEATURES = ["machine_id", "year_made", "machine_hours", "product_size", "enclosu
 MIN_LEAF = 6
 
 
-def _encoded_sales(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The priced sales with median-filled numbers and coded text, stored because a tree reads them once per level."""
+def _priced_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     sales = read_sales(spark, input_dir).dropna(subset="log_price").withColumn("sale_year", F.year("sale_date"))
-    sales = sales.select("sales_id", "sale_date", "log_price", *FEATURES)
+    return sales.select("sales_id", "sale_date", "log_price", *FEATURES)
+
+
+def _encoded_sales(spark: SparkSession, input_dir: str, teaches: Column | None = None) -> DataFrame:
+    """The priced sales with median-filled numbers and coded text, stored because a tree reads them once per level.
+
+    Medians and codes come from the rows for which ``teaches`` holds, or from all.
+    """
+    sales = _priced_sales(spark, input_dir)
     preparation = Preparation(
         target="log_price",
         keep=["sales_id", "sale_date", "machine_id", "sale_year"],
         always_flag=["year_made", "machine_hours"],
     )
-    return materialize(preparation.fit(sales).apply(spread(sales, "sales_id")).select(*sales.columns))
+    fitted = preparation.fit(sales if teaches is None else sales.where(teaches))
+    return materialize(fitted.apply(spread(sales, "sales_id")).select(*sales.columns))
 
 
 def best_splits(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -49,8 +57,8 @@ def tree_rules(spark: SparkSession, input_dir: str, max_depth: int = 3) -> DataF
 
 def sampled_ensemble(spark: SparkSession, input_dir: str, trees: int = 5, sample_rows: int = 1000) -> DataFrame:
     """Predict the latest sales by the mean of a few fully grown trees, each learned from its own small sample."""
-    sales = _encoded_sales(spark, input_dir)
-    is_latest, _, _ = hold_out_latest(sales)
+    is_latest, _, _ = hold_out_latest(_priced_sales(spark, input_dir))
+    sales = _encoded_sales(spark, input_dir, teaches=~is_latest)
     training = sales.where(~is_latest)
     grown = grow_sampled_trees(training, ["sales_id"], FEATURES, "log_price", trees, sample_rows, MIN_LEAF)
     outputs = F.array(*[tree.prediction() for tree in grown]).alias("tree_predictions")

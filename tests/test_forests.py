@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from featurekiln.models import interpretation
 from featurekiln.models.exact_tree import best_split_per_feature, grow_sampled_trees, grow_tree
 from featurekiln.models.forest import BaggedForest, Feature, Forest, ForestSettings, training_rows
-from featurekiln.plans import auction_forests, auction_insights, auction_trees, grocery, retail
+from featurekiln.plans import auction_final, auction_forests, auction_insights, auction_trees, grocery, retail
 from featurekiln.sources.delimited import read_as_strings
 from featurekiln.sources.runs import Run
 from tests.comparison import assert_same_rows, load_table
+from tests.odd_tables import write_changed_table
 
 FEATURES = [Feature("x", "x"), Feature("x_sign", "x"), Feature("kind", "kind", levels=3), Feature("flat", "flat")]
 SMALL = ForestSettings(trees=4, min_leaf=2, max_depth=3)
@@ -151,7 +152,7 @@ def test_confidence_is_the_spread_of_the_trees(spark, odd_dir, output_dir):
 
 
 def test_out_of_bag_predictions_cover_the_training_sales(spark, odd_dir, sales):
-    scored = auction_forests.out_of_bag(spark, odd_dir, settings=ForestSettings(8, 3, 0.5, max_depth=4)).toPandas()
+    scored = auction_forests.out_of_bag(spark, odd_dir, trees=8, max_depth=4).toPandas()
     assert sorted(scored.sales_id) == sorted(sales.index[~sales.is_latest])
     assert scored.oob_trees.map(len).mean() == pytest.approx(8 / math.e, abs=0.3)
     assert (scored.oob_prediction.isna() == (scored.oob_trees.map(len) == 0)).all()
@@ -245,3 +246,66 @@ def test_the_demand_forest_beats_the_mean(spark, odd_dir):
     scored = grocery.demand_forest(spark, odd_dir).toPandas()
     assert sorted(scored.id) == sorted(labelled.id.tail((units.dataset == "test").sum()))
     assert r2(scored.prediction, scored.log_units) > 0.2
+
+
+def test_test_days_are_forecast_from_the_saved_forest(spark, medium_dir, output_dir):
+    units = load_table(medium_dir, "grocery_units")
+    labelled = units[(units.dataset == "train") & np.isfinite(units.unit_sales)]
+    usual = np.log1p(labelled.unit_sales.clip(lower=0)).groupby(labelled.item_nbr).mean()
+    forecast = grocery.forecast_test_days(spark, medium_dir, output_dir).toPandas().merge(units[["id", "onpromotion"]])
+    assert sorted(forecast.id) == sorted(units.id[units.dataset == "test"])
+    assert forecast.predicted_units.tolist() == pytest.approx(np.expm1(forecast.log_prediction))
+    lift = (forecast.log_prediction - forecast.item_nbr.map(usual)).groupby(forecast.onpromotion == "True").mean()
+    assert forecast.log_prediction.corr(forecast.item_nbr.map(usual)) > 0.5 and lift[True] - lift[False] > 0.1
+    written = read_as_strings(spark, Run.latest(spark, output_dir).path("forecast"))
+    assert (written.columns, written.count()) == (["id", "predicted_units"], len(forecast))
+
+    unseen = spark.sql(
+        "SELECT 1L id, date '2030-01-01' sale_date, -1L store_nbr, -1L item_nbr, string(null) onpromotion"
+    )
+    assert grocery.forecast_units(unseen, f"{output_dir}/model").first().predicted_units > 0
+
+
+def test_without_training_rows_the_forecast_is_null(spark, small_dir, tmp_path):
+    folder = write_changed_table(small_dir, tmp_path, "grocery_units", lambda rows: [rows[0] | {"dataset": "test"}])
+    assert [row[-2:] for row in grocery.forecast_test_days(spark, folder).collect()] == [(None, None)]
+
+
+def test_the_final_forest_keeps_the_lasting_features(spark, medium_dir, odd_dir, output_dir):
+    scored = auction_final.final_forest(spark, medium_dir, output_dir, trees=32).toPandas()
+    run, names = Run.latest(spark, output_dir), scored.features[0].tolist()
+    assert {"year_made", "product_size", "enclosure"} <= set(names) and names == sorted(names)
+    ranking, (scores,) = run.load_json("importances"), run.load_json("scores")
+    useful = {row["feature"] for row in ranking if row["importance"] > 0.005}
+    assert len(ranking) == 31 and set(names) == useful - {"sales_id", "model_desc", "sale_dayofyear"}
+    assert 0.7 < r2(scored.prediction, scored.log_price) == pytest.approx(scores["valid_r2"])
+    assert 0.7 < scores["oob_r2"] < scores["train_r2"]
+    assert np.isfinite(auction_final.predict_final(spark, odd_dir, output_dir).toPandas().prediction).all()
+
+
+def test_without_a_useful_feature_the_final_prediction_is_the_mean(spark, small_dir, tmp_path):
+    folder = write_changed_table(
+        small_dir, tmp_path, "auctions", lambda rows: [row | {"sale_price": 1.0} for row in rows[:4]]
+    )
+    assert [row[1:] for row in auction_final.final_forest(spark, folder).collect()] == [(0.0, [], 0.0)]
+
+
+def test_a_columns_encoding_does_not_depend_on_the_size_of_the_table(spark, small_dir, large_dir):
+    small, large = (auction_forests.EncodedSales.read(spark, folder).features for folder in (small_dir, large_dir))
+    assert (
+        [feature.name for feature in small if feature.levels] == [feature.name for feature in large if feature.levels]
+    )
+
+
+def test_shuffling_a_telling_column_of_the_sales_costs_most(spark, medium_dir):
+    losses = auction_insights.permutation_importance(spark, medium_dir).toPandas().set_index("feature")
+    assert len(losses) == 16 and losses.base_r2.min() > 0.7
+    assert (
+        losses.loss[["year_made", "product_size"]].min() > 0.05 > losses.loss[["machine_id", "auctioneer"]].abs().max()
+    )
+
+
+def test_an_empty_bag_is_drawn_anew(examples):
+    with training_rows(examples.where("id = 0"), ["id"], 1) as row:
+        bagged = BaggedForest.on_bootstraps(row, ["id"], FEATURES, "y", ForestSettings(trees=6))
+        assert min(row.select(bagged.bags).first()) > 0 and len(bagged.parts) == 6

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from featurekiln.models.forest import ForestSettings
 from featurekiln.plans import auction_forests, grocery
 from tests.comparison import assert_same_rows
 from tests.odd_tables import write_changed_table
@@ -21,7 +20,7 @@ def assert_blind_to_held_out_targets(job, source_dir: str, folder, table: str, k
 
 
 def test_the_price_forest_never_sees_the_latest_prices(spark, odd_dir, tmp_path):
-    job = partial(auction_forests.price_forest, spark, settings=ForestSettings(5, 3, 0.5, max_depth=5))
+    job = partial(auction_forests.price_forest, spark, trees=5, max_depth=5)
     assert_blind_to_held_out_targets(job, odd_dir, tmp_path, "auctions", "sales_id", "sale_price")
 
 
