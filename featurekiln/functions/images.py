@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,7 @@ IMAGE_START, IMAGE_END, SCAN_START = b"\xff\xd8", b"\xff\xd9", 0xDA
 FRAME_HEADERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 BARE_MARKERS = frozenset(range(0xD0, 0xD9)) | {0x01}
 MARKER = re.compile(rb"\xff+([^\x00\xff])")
+SCAN_FILLER = bytes(range(0x90, 0xD0))
 
 
 def _read_frame_header(data: bytes | None) -> tuple[int | None, int | None, bool]:
@@ -43,6 +46,22 @@ def jpeg_header(data: Column | str) -> Column:
     return F.pandas_udf(read, "width int, height int, is_whole boolean").asNondeterministic()(data)
 
 
+def _pad_scan(data: bytes) -> bytes:
+    """Put filler before the end marker that follows the pixel data; one inside an earlier segment is a thumbnail's."""
+    offset = len(IMAGE_START)
+    while (marker := MARKER.search(data, offset)) and marker[1] != IMAGE_END[1:]:
+        offset = marker.end()
+        if marker[1][0] not in BARE_MARKERS:
+            offset += int.from_bytes(data[offset : offset + 2], "big")
+    end = marker.start() if marker else len(data)
+    return data[:end] + SCAN_FILLER + IMAGE_END
+
+
+def with_padded_scan(data: Column | str) -> Column:
+    """JPEG bytes with made-up pixel data at their end, which a decoder reads only if the real data ends early."""
+    return F.pandas_udf(lambda images: images.map(_pad_scan), "binary")(data)
+
+
 def _bilinear_weights(old: int, new: int) -> np.ndarray:
     """How much each old pixel adds to each new one. When shrinking, the filter widens so that all of them count."""
     scale = old / new
@@ -51,11 +70,16 @@ def _bilinear_weights(old: int, new: int) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _resize(width: int, height: int, data: bytes, shorter_side: int) -> tuple[int, int, bytes, float]:
+def rgb_channels(width: int, height: int, data: bytes) -> np.ndarray:
+    """The planes of an image that Spark holds as BGR or BGRA, in RGB order; a grey image has just one."""
+    return np.frombuffer(data, np.uint8).reshape(height, width, -1).transpose(2, 0, 1)[:3][::-1]
+
+
+def _resize(
+    width: int, height: int, data: bytes, shorter_side: int, weights: Callable
+) -> tuple[int, int, bytes, float]:
     new_width, new_height = (side * shorter_side // min(width, height) for side in (width, height))
-    # Spark holds channels as grey, BGR or BGRA.
-    channels = np.frombuffer(data, np.uint8).reshape(height, width, -1).transpose(2, 0, 1)[:3][::-1]
-    resampled = _bilinear_weights(height, new_height) @ channels @ _bilinear_weights(width, new_width).T
+    resampled = weights(height, new_height) @ rgb_channels(width, height, data) @ weights(width, new_width).T
     rgb = np.broadcast_to(np.rint(resampled).astype(np.uint8).transpose(1, 2, 0), (new_height, new_width, 3))
     return new_width, new_height, rgb.tobytes(), rgb.mean()
 
@@ -67,7 +91,8 @@ def resized(image: Column, shorter_side: int) -> Column:
     """
 
     def resize_each(widths: pd.Series, heights: pd.Series, pixels: pd.Series) -> pd.DataFrame:
-        rows = [_resize(int(w), int(h), data, shorter_side) for w, h, data in zip(widths, heights, pixels)]
+        weights = lru_cache(_bilinear_weights)
+        rows = [_resize(int(w), int(h), data, shorter_side, weights) for w, h, data in zip(widths, heights, pixels)]
         return pd.DataFrame(rows, columns=["width", "height", "rgb", "mean_level"])
 
     resize = F.pandas_udf(resize_each, "width int, height int, rgb binary, mean_level double")

@@ -1,30 +1,61 @@
-"""Resizing image collections once, with Spark's own image source doing the decoding."""
+"""Decoding and resizing image collections, with Spark's own image source doing the decoding."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.functions.images import jpeg_header, resized
+from featurekiln.functions.images import jpeg_header, resized, with_padded_scan
 from featurekiln.functions.strings import split_piece
 from featurekiln.functions.values import shuffle_key
-from featurekiln.operators.frames import materialize
+from featurekiln.operators.frames import materialize, spread
+from featurekiln.session import run_together
 from featurekiln.sources.files import join_path, temporary_folder
 from featurekiln.sources.folders import write_files
 from featurekiln.sources.runs import Run
 
 RESIZED_COLUMNS = "width int, height int, rgb binary, mean_level double"
 # Spark lists the files of one read in one place, so a collection is decoded in waves of about this many.
-IMAGES_PER_WAVE = 1_000_000
+IMAGES_PER_WAVE = 500_000
+FOLDERS_PER_WAVE = 16
 
 
-def resize_folder(spark: SparkSession, folder: str, shorter_side: int) -> DataFrame:
-    """Resize every image file below a folder, giving ``path`` and the resized columns. Other files are skipped."""
-    images = spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(folder)
-    scaled = images.select(F.col("image.origin").alias("path"), resized(F.col("image"), shorter_side).alias("new"))
-    return scaled.select("path", "new.*")
+def read_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded ``image`` of every image file below a folder. Other files are skipped."""
+    return spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(folder)
+
+
+def _decode_as_files(images: DataFrame, key: str, folder: str) -> DataFrame:
+    write_files(images, folder, F.concat_ws("/", F.pmod(key, F.lit(FOLDERS_PER_WAVE)), key), F.col("data"))
+    named = split_piece(F.col("image.origin"), "/", -1).cast("bigint").alias(key)
+    return read_images(images.sparkSession, folder).select(named, "image")
+
+
+def decode_in_waves(df: DataFrame, key: str, data: str, images_per_wave: int = IMAGES_PER_WAVE) -> Iterator[DataFrame]:
+    """The whole-number ``key`` and decoded ``image`` of the JPEGs that decode completely, in one or more parts.
+
+    The image source reads only files, so a part is laid out in the shared folder and must be stored before the next one
+    is asked for. The decoder fills in silently for pixel data that ends early. To tell, each image is also decoded with
+    made-up data added to its end, which changes the pixels only if some were missing.
+    """
+    whole = df.select(key, F.col(data).alias("data")).withColumn("header", jpeg_header("data")).where("header.is_whole")
+    n_waves = max(1, math.ceil(df.count() / images_per_wave))
+    pending = materialize(
+        whole.select(key, "data", F.pmod(shuffle_key(0, key), F.lit(n_waves)).alias("wave")), ["wave"]
+    )
+    for wave in range(n_waves):
+        images = spread(pending.where(F.col("wave") == wave), key)
+        versions = {"plain": images, "padded": images.withColumn("data", with_padded_scan("data"))}
+        with temporary_folder(df.sparkSession, "images") as folder:
+            layouts = [partial(_decode_as_files, rows, key, join_path(folder, name)) for name, rows in versions.items()]
+            plain, padded = run_together(df.sparkSession, layouts)
+            pixels = F.xxhash64("image.data").alias("pixels")
+            yield plain.select("*", pixels).join(padded.select(key, pixels), [key, "pixels"], "semi").drop("pixels")
 
 
 def resize_into_store(
@@ -33,8 +64,7 @@ def resize_into_store(
     """Resize the whole JPEG images of a binary column into ``<store_dir>/<shorter_side>`` and return that store.
 
     ``key`` is a whole number that identifies an image. Each wave is committed by itself and images that are stored
-    already are skipped, so a stopped job carries on where it was. The image source reads only files, so a wave's
-    images are laid out in the shared folder while it is decoded.
+    already are skipped, so a stopped job carries on where it was.
     """
     spark = df.sparkSession
     store = Run(spark, join_path(store_dir, str(shorter_side)))
@@ -44,15 +74,8 @@ def resize_into_store(
         return reader.parquet(*[store.path(name) for name in store.names()])
 
     missing = df.select(key, data).join(stored().select(key), key, "anti")
-    waves = math.ceil(missing.count() / images_per_wave)
-    whole = missing.withColumn("header", jpeg_header(data)).where("header.is_whole")
-    pending = materialize(whole.withColumn("wave", F.pmod(shuffle_key(0, key), F.lit(max(waves, 1)))), ["wave"])
-    for wave in range(waves):
-        with temporary_folder(spark, "images") as folder:
-            files = join_path(folder, "files")
-            name = F.concat_ws("/", F.pmod(key, F.lit(16)), key)
-            if write_files(pending.where(F.col("wave") == wave), files, name, F.col(data)):
-                images = resize_folder(spark, files, shorter_side)
-                keyed = images.withColumn(key, split_piece("path", "/", -1).cast("bigint")).drop("path")
-                store.save(f"wave-{len(list(store.names())):06d}", keyed)
+    with closing(decode_in_waves(missing, key, data, images_per_wave)) as waves:
+        for images in waves:
+            scaled = images.select(key, resized(F.col("image"), shorter_side).alias("new")).select(key, "new.*")
+            store.save(f"wave-{len(list(store.names())):06d}", scaled)
     return stored()

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.images import jpeg_header
+from featurekiln.functions.pixels import model_pixels
 from featurekiln.functions.strings import decode_base64, escape_name, without_suffix, zero_pad
-from featurekiln.functions.values import fill
+from featurekiln.functions.values import fill, shuffle_key
 from featurekiln.operators.frames import append, materialize, spread
-from featurekiln.operators.images import resize_into_store
+from featurekiln.operators.images import decode_in_waves, resize_into_store
 from featurekiln.operators.joins import drop_members, join_table
 from featurekiln.operators.labels import class_list
 from featurekiln.operators.ordering import drop_end_groups, most_frequent_keys, number_runs, number_within
 from featurekiln.operators.profiling import value_counts
-from featurekiln.operators.sampling import split_by_quota
+from featurekiln.operators.sampling import SEED, split_by_quota
 from featurekiln.session import run_together
 from featurekiln.sources.delimited import read_delimited
 from featurekiln.sources.files import scratch_folder
@@ -27,6 +29,7 @@ from featurekiln.sources.tables import read_table
 FIRST_FACE = "FaceId-0"
 ENGLISH_TAG = "@en"
 FEWEST_PHOTOS = 31
+TOP_PEOPLE = 100
 
 
 def is_first_face() -> Column:
@@ -97,7 +100,7 @@ def image_extract(
         index = materialize(named.select("line_no", "mid", "url", "short_name", "name_ct", save_name))
 
         path = F.concat(escape_name("mid"), F.lit("/"), escape_name(F.coalesce("save_name", number)), F.lit(".jpg"))
-        photos = join_table(_decoded(lines), index, how="inner").withColumn("path", path)
+        photos = _decoded(lines.where(is_first_face())).join(index, "line_no").withColumn("path", path)
         stored = materialize(photos) if as_files else run.save("images", photos)
         if as_files:
             decoded = stored.dropna(subset="image")
@@ -126,13 +129,7 @@ def run_numbering(spark: SparkSession, input_dir: str) -> DataFrame:
     return numbered.withColumn("file_name", F.concat("short_name", F.lit("_"), zero_pad("run_ct", 3), F.lit(".jpg")))
 
 
-def top_people_split(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, people: int = 100
-) -> DataFrame:
-    """Build training, validation and test lists for the names with the most single-face photos.
-
-    Keeps the CSVs ``labels``, ``train_list`` and ``test_list``.
-    """
+def _top_people(spark: SparkSession, input_dir: str, people: int) -> DataFrame:
     singles, names = run_together(
         spark,
         [
@@ -142,7 +139,7 @@ def top_people_split(
     )
     named = materialize(join_table(_number_photos(singles, "name_ct", FEWEST_PHOTOS), names, how="inner"))
     most_seen = materialize(most_frequent_keys(named, "short_name", people, "n_photos"))
-    photos = join_table(named, most_seen, how="inner").select(
+    return join_table(named, most_seen, how="inner").select(
         "line_no",
         "short_name",
         "n_photos",
@@ -150,6 +147,16 @@ def top_people_split(
         F.format_string("%s-%04d.jpg", F.translate("short_name", "'", ""), "name_ct").alias("file_name"),
         split_by_quota("name_ct", {"test": 21, "valid": 21}).alias("split"),
     )
+
+
+def top_people_split(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, people: int = TOP_PEOPLE
+) -> DataFrame:
+    """Build training, validation and test lists for the names with the most single-face photos.
+
+    Keeps the CSVs ``labels``, ``train_list`` and ``test_list``.
+    """
+    photos = _top_people(spark, input_dir, people)
     with Run.start(spark, output_dir) as run:
         run.save_csv("labels", photos.where("split != 'test'").select("file_name", "short_name", "name_ct"))
         _save_lists(run, photos, "file_name")
@@ -230,6 +237,23 @@ def image_resize(
     return store.select("line_no", F.col("width").alias("new_width"), F.col("height").alias("new_height"), "mean_level")
 
 
+def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = None, side: int = 32) -> DataFrame:
+    """Turn the split photos of the best-covered people into normalised pixel arrays with class indexes.
+
+    Training images are altered at random, alike in every run. Keeps ``classes`` and ``arrays``, the latter in one
+    folder per split. ``denormalize_pixels`` undoes the normalisation.
+    """
+    photos = materialize(_top_people(spark, input_dir, TOP_PEOPLE).select("line_no", "split", "short_name"))
+    chosen = _read_lines(spark, input_dir).join(photos, "line_no", "semi")
+    seed = F.when(F.col("split") == "train", shuffle_key(SEED, "line_no"))
+    pixels = model_pixels(F.col("image"), side, seed).alias("pixels")
+    with Run.start(spark, output_dir) as run, closing(decode_in_waves(_decoded(chosen), "line_no", "image")) as waves:
+        labelled = join_table(photos, run.save("classes", class_list(photos, "short_name").rows))
+        columns = ["line_no", "split", F.col("label_index").cast("int"), pixels]
+        parts = [materialize(images.join(labelled, "line_no").select(columns)) for images in waves]
+        return run.save("arrays", append(parts), partition_by=["split"])
+
+
 def folder_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each file of a collection with one sub-folder per class its class index. Keeps the table ``classes``."""
     listing = materialize(list_class_files(spark, input_dir).select("file_name", "label"))

@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featurekiln.functions.images import jpeg_header
+from featurekiln.functions.pixels import denormalize_pixels, model_pixels
 from featurekiln.operators.images import resize_into_store
 from featurekiln.plans import faces
 from featurekiln.sources.runs import Run
@@ -72,6 +74,38 @@ def test_whole_images_are_resized_to_rgb(spark, picture_dir, output_dir):
     assert np.allclose(pixels[:, :55], [255, 0, 0], atol=6) and np.allclose(pixels[:, 70:], 0, atol=6)
 
 
+def test_a_scan_that_ends_early_gives_no_row_even_with_an_end_marker(spark, pictures, output_dir):
+    # Cut off on purpose, anywhere from the last bytes to most of the pixel data.
+    cut = [pictures[0][:-missing] + b"\xff\xd9" for missing in (4, 30, 400)] + [pictures[2][:-20] + b"\xff\xd9"]
+    frame = spark.createDataFrame(list(enumerate([pictures[0] + b"trailing bytes", *cut])), "id bigint, data binary")
+    assert_same_rows(resize_into_store(frame, "id", "data", output_dir, 10).select("id"), [(0,)])
+
+
+def test_model_pixels_average_areas_and_vary_only_with_a_seed(spark):
+    # A made-up grey image of 4 rows and 10 columns, whose levels rise from left to right.
+    ramp = bytes(25 * column for _ in range(4) for column in range(10))
+    image = F.struct(F.lit(10).alias("width"), F.lit(4).alias("height"), F.lit(ramp).alias("data"))
+    seeds = spark.createDataFrame([(None,), (-5,), (-5,), (6,)], "seed bigint").coalesce(1)
+    rows = seeds.select(model_pixels(image, 2, F.col("seed")).alias("pixels")).select("*", denormalize_pixels("pixels"))
+    (normalised, levels), (_, varied), (_, again), (_, other) = rows.collect()
+    assert levels == pytest.approx([112.5 / 255, 162.5 / 255] * 6, abs=1e-6)
+    assert normalised[::4] == pytest.approx(
+        (112.5 / 255 - np.array([0.485, 0.456, 0.406])) / [0.229, 0.224, 0.225], abs=1e-6
+    )
+    assert varied == again != other and varied != levels and -1e-6 < min(varied) < max(varied) < 1 + 1e-6
+
+
+def test_model_input_follows_the_split(spark, medium_dir, output_dir):
+    photos = faces.top_people_split(spark, medium_dir).toPandas().set_index("line_no")
+    arrays = faces.model_input(spark, medium_dir, output_dir).toPandas().set_index("line_no")
+    assert 0.9 * len(photos) < len(arrays) and set(arrays.pixels.map(len)) == {3072}
+    assert (arrays.split == photos.split[arrays.index]).all() and set(arrays.split) == {"train", "valid", "test"}
+    assert (arrays.label_index == photos.short_name.rank(method="dense")[arrays.index] - 1).all()
+    spreads = arrays.pixels.map(np.std).groupby(arrays.split).mean()
+    assert spreads["train"] == pytest.approx(spreads["test"], rel=0.25)
+    assert Run.latest(spark, output_dir).load("classes").count() == photos.short_name.nunique()
+
+
 def test_stored_images_are_skipped(spark, pictures, output_dir):
     def resize(images):
         frame = spark.createDataFrame(list(enumerate(images)), "id bigint, data binary")
