@@ -17,8 +17,7 @@ def follow_scores(
 ) -> DataFrame:
     """Take in newly arrived breed scores, and return the accuracy per kind of image copy and true breed.
 
-    A repeated row counts once however late it comes, so the stream remembers every key it has seen. On a cluster,
-    keep that state in RocksDB.
+    A repeated row counts once however late it comes, so the stream remembers every key it has seen.
     """
     scores = usable_scores(read_inbox(spark, inbox_dir, "image_scores", files_per_batch), "breed")
     predictions = (

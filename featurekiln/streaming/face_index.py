@@ -1,41 +1,48 @@
-"""The index of single-face photos, built while the dump arrives chunk by chunk."""
+"""The index of single-face photos, built while the dump arrives chunk by chunk.
+
+A chunk can reveal a second face in a photo that is indexed already, which takes that line out and moves its person's
+later lines up. So a chunk stores just its own lines and the urls that it takes back, and never reads the index. Both
+are applied when the index is read, and only then are the lines numbered.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featurekiln.functions.values import differs
-from featurekiln.operators.frames import append, materialize
-from featurekiln.operators.joins import join_table, keep_members
+from featurekiln.operators.frames import materialize
+from featurekiln.operators.joins import drop_members, join_table
 from featurekiln.operators.ordering import number_within
-from featurekiln.plans.faces import is_first_face, read_english_names
-from featurekiln.session import run_together
+from featurekiln.plans.faces import is_first_face, read_english_names, single_faces
 from featurekiln.sources.files import join_path
 from featurekiln.sources.runs import Run
-from featurekiln.streaming.inbox import REMOVED, CurrentTable, read_inbox
+from featurekiln.streaming.inbox import CurrentTable, read_inbox
 
-COLUMNS = "line_no bigint, mid string, url string, name_ct bigint"
 
+def _tables(spark: SparkSession, output_dir: str) -> tuple[CurrentTable, CurrentTable]:
+    return (
+        CurrentTable(spark, output_dir, "line_no bigint, mid string, url string", ["line_no"]),
+        CurrentTable(spark, join_path(output_dir, "group_photos"), "url string", ["url"]),
+    )
 
-def index_changes(index: DataFrame, chunk: DataFrame, group_photos: DataFrame) -> DataFrame:
-    """What a chunk changes in the index, given the urls of all photos known to show several faces.
 
-    Besides adding lines, a chunk can reveal a second face in a photo that is indexed already. That line goes, and
-    its person's later lines move up. Only the people concerned are numbered again.
-    """
-    added, removed = run_together(
-        chunk.sparkSession,
-        [
-            lambda: materialize(join_table(chunk.where(is_first_face()), group_photos, "url", how="anti")),
-            lambda: materialize(keep_members(index, chunk.where(~is_first_face()), "url")),
-        ],
-    )
-    staying = keep_members(index, append([added, removed]), "mid").join(removed, "line_no", "anti")
-    concerned = materialize(append([staying, added.drop("face_id")]))
-    numbered = number_within(concerned, ["mid"], ["line_no"], "new_ct").where(differs("name_ct", F.col("new_ct")))
-    moved = numbered.drop("name_ct").withColumnRenamed("new_ct", "name_ct")
-    return append([moved, removed.withColumn(REMOVED, F.lit(True))])
+def merge_chunks(dump: DataFrame, output_dir: str) -> None:
+    """Merge the new chunks of a stream of dump lines into the stored index, at a cost that follows the chunks alone."""
+    lines, group_photos = _tables(dump.sparkSession, output_dir)
+
+    def to_changes(chunk: DataFrame, batch_id: int) -> DataFrame:
+        group_photos.merge(batch_id, lambda: chunk.where(~is_first_face()).select("url").dropna().distinct())
+        return single_faces(chunk).drop("face_id")
+
+    lines.take_in(dump.select("line_no", "mid", "url", "face_id"), to_changes)
+
+
+def read_face_index(spark: SparkSession, output_dir: str, names_dir: str) -> DataFrame:
+    """The stored lines that no chunk has taken back, with their person's name and numbered per person."""
+    lines, group_photos = _tables(spark, output_dir)
+    remaining = materialize(drop_members(lines.read(), group_photos.read(), "url"))
+    numbered = number_within(remaining, ["mid"], ["line_no"], "name_ct")
+    named = join_table(numbered, materialize(read_english_names(spark, names_dir)), "mid")
+    return named.select("line_no", "mid", "url", "short_name", "name_ct")
 
 
 def follow_face_dump(
@@ -45,17 +52,8 @@ def follow_face_dump(
 
     ``names_dir`` holds the table of names. Each call also keeps the whole index as the CSV ``index`` of a new run.
     """
-    index = CurrentTable(spark, output_dir, COLUMNS, ["line_no"])
-    group_photos = CurrentTable(spark, join_path(output_dir, "group_photos"), "url string", ["url"])
-
-    def to_changes(chunk: DataFrame, batch_id: int) -> DataFrame:
-        group_photos.merge(batch_id, lambda: chunk.where(~is_first_face()).select("url").dropna().distinct())
-        return index_changes(index.read(), chunk, group_photos.read())
-
-    dump = read_inbox(spark, inbox_dir, "face_crops", files_per_batch)
-    lines = index.follow(dump.select("line_no", "mid", "url", "face_id"), to_changes)
-    named = join_table(lines, materialize(read_english_names(spark, names_dir)), "mid")
-    named = named.select("line_no", "mid", "url", "short_name", "name_ct")
+    merge_chunks(read_inbox(spark, inbox_dir, "face_crops", files_per_batch), output_dir)
+    index = read_face_index(spark, output_dir, names_dir)
     with Run.start(spark, output_dir) as run:
-        run.save_csv("index", named)
-    return named
+        run.save_csv("index", index)
+    return index

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurekiln.functions.values import fill
-from featurekiln.sources.files import join_path
+from featurekiln.sources.files import join_path, total_bytes
 from featurekiln.sources.runs import Run
 from featurekiln.sources.tables import TABLES
 
 REMOVED = "_removed"
 BATCHES_PER_SNAPSHOT = 16
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,7 +31,8 @@ class CurrentTable:
     """A Parquet table with one current row per key, to which each batch of a stream adds only what changed.
 
     A batch's changes are stored under its number, so a batch that is replayed after a stop changes nothing twice.
-    Every so often a full snapshot is stored too, which keeps the number of changes that a reader has to apply small.
+    Once the changes outweigh the last snapshot, a new one is stored. That bounds what a reader has to apply, while all
+    snapshots together cost no more than twice the changes.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, columns: str, keys: Sequence[str]):
@@ -43,14 +46,23 @@ class CurrentTable:
         reader = self.spark.read.schema(f"{self.columns}, _batch bigint, {REMOVED} boolean")
         return reader.parquet(*map(self._store.path, names))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot, since_snapshot = None, []
+    def _current_parts(self) -> tuple[str | None, list[str]]:
+        """The newest snapshot, and the changes that came after it."""
+        since_snapshot = []
         for name in self._store.names():
             if name.endswith("snapshot"):
-                snapshot = name
-                break
+                return name, since_snapshot
             since_snapshot.append(name)
+        return None, since_snapshot
+
+    def _changes_outweigh_snapshot(self) -> bool:
+        snapshot, since_snapshot = self._current_parts()
+        sizes = {name: total_bytes(self.spark, self._store.path(name)) for name in [snapshot, *since_snapshot] if name}
+        return sum(sizes.values()) >= 2 * sizes.get(snapshot, 0)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, since_snapshot = self._current_parts()
         changes = self._scan(since_snapshot)
         latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_batch").alias("row")).select("row.*")
         current = latest.where(~fill(REMOVED, False))
@@ -62,21 +74,33 @@ class CurrentTable:
         """Store a batch's new and changed rows; a row with ``_removed`` set takes its key out."""
         if not self._store.has(f"{batch_id:010d}-changes"):
             self._store.save(f"{batch_id:010d}-changes", changes().withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and self._changes_outweigh_snapshot():
             self._store.save(f"{batch_id:010d}-snapshot", self.read())
 
-    def follow(self, stream: DataFrame, to_changes: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
-        """Take in all that has arrived since the last call and return the current rows.
+    def take_in(self, stream: DataFrame, to_changes: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
+        """Merge all that has arrived since the last call.
 
-        The stream's updates are the changes, unless ``to_changes`` derives them from a batch and its number.
+        The stream's updates are the changes, unless ``to_changes`` derives them from a batch and its number. Keyed
+        state lives on disk, in RocksDB, unless the session names another store.
         """
 
-        def take_in(batch: DataFrame, batch_id: int) -> None:
+        def merge_batch(batch: DataFrame, batch_id: int) -> None:
             if self._store.has(f"{batch_id:010d}-changes"):
                 # A replayed batch still has to be run through, for the stream's own state to move on.
                 batch.write.format("noop").mode("append").save()
             self.merge(batch_id, lambda: to_changes(batch, batch_id) if to_changes else batch)
 
-        writer = stream.writeStream.foreachBatch(take_in).outputMode("update").trigger(availableNow=True)
-        writer.option("checkpointLocation", join_path(self.output_dir, "checkpoint")).start().awaitTermination()
+        writer = stream.writeStream.foreachBatch(merge_batch).outputMode("update").trigger(availableNow=True)
+        chosen_store = self.spark.conf.get(STATE_STORE, None)
+        self.spark.conf.set(STATE_STORE, chosen_store or ROCKSDB)
+        try:
+            query = writer.option("checkpointLocation", join_path(self.output_dir, "checkpoint")).start()
+        finally:
+            if not chosen_store:
+                self.spark.conf.unset(STATE_STORE)
+        query.awaitTermination()
+
+    def follow(self, stream: DataFrame) -> DataFrame:
+        """Take in the stream's new updates and return the current rows."""
+        self.take_in(stream)
         return self.read()

@@ -2,41 +2,72 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from featurekiln.functions.values import fill, is_finite
-from featurekiln.operators.ordering import number_within
-from featurekiln.operators.series import debias
+from featurekiln.functions.values import is_finite
+from featurekiln.operators.series import FADE_PER_STRETCH
 from featurekiln.plans.grocery import SERIES_KEY, SMOOTHING_DECAY
 from featurekiln.streaming.inbox import CurrentTable, read_inbox
 
 COLUMNS = "store_nbr bigint, item_nbr bigint, n_values bigint, last_id bigint, smoothed double"
+RUNS = "store_nbr bigint, item_nbr bigint, first_id bigint, last_id bigint, n_values bigint, value double"
+ROWS_PER_FOLD = 1_000_000
+
 
+def _fold_faded(runs: pd.DataFrame, memory: int) -> pd.DataFrame:
+    """Fold each series' values that have ``memory`` later ones into one run, of which only the length still counts."""
+    if len(runs) <= memory:
+        return runs
+    newest_first = runs.sort_values("last_id", ascending=False, ignore_index=True)
+    ages = newest_first.groupby(SERIES_KEY).cumcount().clip(upper=memory)
+    folded = newest_first.assign(age=ages).groupby([*SERIES_KEY, "age"], as_index=False)
+    return folded.agg({"first_id": "min", "last_id": "max", "n_values": "sum", "value": "first"}).drop(columns="age")
 
-def advance(current: DataFrame, batch: DataFrame, decay: float) -> DataFrame:
-    """The new rows of the series that a batch touches.
 
-    A batch's effect on a series is a sum of its values, each faded by the number of values after it. That is an
-    ordinary aggregate, so even a series that fills most of the batch is spread over many tasks.
+def smoothed_updates(sales: DataFrame, decay: float) -> DataFrame:
+    """The new row of each series that a batch touches. A series' state is three numbers.
+
+    Values that have faded beyond what a double can hold are only counted, and that already before the shuffle. So a
+    series that fills most of a batch sends and holds a bounded number of rows.
     """
-    values = batch.where(is_finite("unit_sales")).select(*SERIES_KEY, "id", "unit_sales")
-    aged = number_within(values, SERIES_KEY, [F.desc("id")], "age")
-    added = aged.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("n_added"),
-        F.min("id").alias("first_added"),
-        F.max("id").alias("last_added"),
-        F.sum((1 - decay) * F.pow(F.lit(decay), "age") * F.col("unit_sales")).alias("added"),
-    )
-    n_before = fill("n_values", 0)
-    before = fill("smoothed", 0.0) * (1 - F.pow(F.lit(decay), n_before))
-    average = before * F.pow(F.lit(decay), "n_added") + F.col("added")
-    out_of_order = F.raise_error("A row arrived after one with a larger id; deliver files in load order.")
-    return added.join(current, SERIES_KEY, "left").select(
-        *SERIES_KEY,
-        (n_before + F.col("n_added")).alias("n_values"),
-        F.when(F.col("first_added") <= F.col("last_id"), out_of_order).otherwise(F.col("last_added")).alias("last_id"),
-        debias(average, n_before + F.col("n_added"), decay).alias("smoothed"),
+    memory = math.ceil(math.log(FADE_PER_STRETCH) / math.log(decay))
+
+    def fold_in_task(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for part in parts:
+            held.append(part)
+            if sum(map(len, held)) >= ROWS_PER_FOLD:
+                yield _fold_faded(pd.concat(held), memory)
+                held = []
+        if held:
+            yield _fold_faded(pd.concat(held), memory)
+
+    def advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n_values, last_id, average = state.get if state.exists else (0, -math.inf, 0.0)
+        runs = next(parts)
+        for part in parts:
+            runs = _fold_faded(pd.concat([runs, part]), memory)
+        if runs["first_id"].min() <= last_id:
+            raise ValueError("A row arrived after one with a larger id; deliver files in load order.")
+        newest_first = np.argsort(runs["last_id"].to_numpy())[::-1]
+        lengths, values = (runs[name].to_numpy()[newest_first] for name in ("n_values", "value"))
+        average = float(average * decay ** lengths.sum() + (1 - decay) * decay ** (lengths.cumsum() - lengths) @ values)
+        n_values, last_id = n_values + int(lengths.sum()), int(runs["last_id"].max())
+        state.update((n_values, last_id, average))
+        row = (*key, n_values, last_id, average / (1 - decay**n_values))
+        yield pd.DataFrame([row], columns=[*SERIES_KEY, "n_values", "last_id", "smoothed"])
+
+    single = ["id AS first_id", "id AS last_id", "1L AS n_values", "double(unit_sales) AS value"]
+    runs = sales.where(is_finite("unit_sales")).selectExpr(*SERIES_KEY, *single).mapInPandas(fold_in_task, RUNS)
+    state = "n_values bigint, last_id bigint, average double"
+    return runs.groupBy(*SERIES_KEY).applyInPandasWithState(
+        advance, COLUMNS, state, "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -51,6 +82,5 @@ def follow_sales(
 
     Later batches must hold larger ids; a batch that does not stops the job rather than spoil the averages.
     """
-    table = CurrentTable(spark, output_dir, COLUMNS, SERIES_KEY)
     sales = read_inbox(spark, inbox_dir, "grocery_units", files_per_batch)
-    return table.follow(sales, lambda batch, _: advance(table.read(), batch, decay))
+    return CurrentTable(spark, output_dir, COLUMNS, SERIES_KEY).follow(smoothed_updates(sales, decay))

@@ -11,10 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from featurekiln.operators.frames import small_frame
 from featurekiln.plans import faces_sql, retail_sql, scores_sql
-from featurekiln.streaming import inbox
+from featurekiln.streaming import inbox, smoothing
 from featurekiln.streaming.accuracy import follow_scores
 from featurekiln.streaming.event_days import follow_store_days
-from featurekiln.streaming.face_index import follow_face_dump
+from featurekiln.streaming.face_index import follow_face_dump, merge_chunks
 from featurekiln.streaming.inbox import CurrentTable
 from featurekiln.streaming.smoothing import follow_sales
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -92,3 +92,31 @@ def test_a_current_table_applies_changes_across_snapshots(spark, output_dir, mon
         table.merge(batch_id, partial(small_frame, spark, changes, "key int, value string, _removed boolean"))
     assert_same_rows(table.read(), [(1, "b"), (3, "c")])
     assert not any("0000000000-changes" in path for path in table.read().inputFiles())
+
+
+def merge_face_chunks(spark, inbox_dir: str, output_dir: str) -> None:
+    merge_chunks(inbox.read_inbox(spark, inbox_dir, "face_crops"), output_dir)
+
+
+def merge_sales(spark, inbox_dir: str, output_dir: str) -> None:
+    updates = smoothing.smoothed_updates(inbox.read_inbox(spark, inbox_dir, "grocery_units"), 0.98)
+    CurrentTable(spark, output_dir, smoothing.COLUMNS, ["store_nbr", "item_nbr"]).take_in(updates)
+
+
+@pytest.mark.parametrize(("merge", "table"), [(merge_face_chunks, "face_crops"), (merge_sales, "grocery_units")])
+def test_a_batch_never_reads_the_stored_table(spark, small_dir, tmp_path, output_dir, monkeypatch, merge, table):
+    rows = pq.read_table(f"{small_dir}/{table}.parquet")
+    monkeypatch.delattr(CurrentTable, "_scan")
+    for part in (slice(-3), slice(-3, None)):
+        deliver(tmp_path, rows.sort_by(rows.column_names[0])[part])
+        merge(spark, str(tmp_path / "inbox"), output_dir)
+    assert pq.read_table(f"{output_dir}/table/0000000001-changes").num_rows <= 3
+
+
+def test_faded_values_of_a_long_series_are_counted_and_state_is_on_disk(cramped, tmp_path, output_dir):
+    values = np.random.default_rng(0).normal(size=2000).astype(np.float32)
+    rows = pa.table({"id": range(2000), "store_nbr": [1] * 2000, "item_nbr": [2] * 2000, "unit_sales": values})
+    deliver(tmp_path, rows.take(np.random.default_rng(1).permutation(2000)))
+    current = follow_sales(cramped, str(tmp_path / "inbox"), output_dir, decay=0.1)
+    assert_same_rows(current, [(1, 2, 2000, 1999, float(0.9 * 0.1 ** np.arange(2000) @ values[::-1]))])
+    assert list(Path(output_dir, "checkpoint", "state").rglob("*.zip"))
