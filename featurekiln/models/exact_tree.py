@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from featurekiln.functions.arrays import once
 from featurekiln.functions.metrics import variance
 from featurekiln.functions.values import constant
-from featurekiln.operators.frames import small_frame
+from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.ordering import largest_group, running_sums
 from featurekiln.operators.sampling import SEED, draw_without_replacement
 
@@ -151,7 +151,7 @@ def best_split_per_feature(
 ) -> DataFrame:
     """Each feature's best ``threshold`` with its ``score``, ``n_left`` and ``n_right``; nulls if it has none."""
     stump = _stump(rows, features, target)
-    splits = _best_splits(_value_sums(rows, stump, target, [0]), "feature", criterion, min_leaf)
+    splits = _best_splits(materialize(_value_sums(rows, stump, target, [0])), "feature", criterion, min_leaf)
     names = small_frame(rows.sparkSession, enumerate(features), "feature int, name string")
     return names.join(splits, "feature", "left").select(
         F.col("name").alias("feature"), "threshold", "score", "n_left", "n_right"

@@ -90,7 +90,9 @@ class FactorModel:
         residual = (F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")).alias("rating")
         residuals = materialize(known.select("user", "item", "user_ratings", "item_ratings", residual))
         factors = alternate(residuals, n_ratings, rank, penalty, sweeps, seed)
-        return cls(biases.mean, lowest, highest, users.join(factors["user"], "user"), items.join(factors["item"], "item"))
+        return cls(
+            biases.mean, lowest, highest, users.join(factors["user"], "user"), items.join(factors["item"], "item")
+        )
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. For an unknown user or item, the terms that are known still count."""

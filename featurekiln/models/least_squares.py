@@ -44,7 +44,9 @@ class _HalfSweep:
     def solve(self, known: DataFrame, rank: int, penalty: float) -> DataFrame:
         def solve_block(ratings: pa.Table, fetched: pa.Table) -> pa.Table:
             ratings, fetched = ratings.sort_by([("id", "ascending"), ("other", "ascending")]), fetched.sort_by("other")
-            ids, others, targets, is_split = (ratings[name].to_numpy() for name in ("id", "other", "rating", "is_split"))
+            ids, others, targets, is_split = (
+                ratings[name].to_numpy() for name in ("id", "other", "rating", "is_split")
+            )
             vectors, places = to_matrix(fetched["factors"], rank), np.searchsorted(fetched["other"].to_numpy(), others)
             solutions = []
             for start, end in pairwise([*np.unique(ids, return_index=True)[1], len(ids)]):
@@ -62,7 +64,9 @@ class _HalfSweep:
 
         fetched = self.needs.join(known.toDF("other", "factors"), "other")
         blocks = self.ratings.groupBy("block").cogroup(fetched.groupBy("block"))
-        found = materialize(blocks.applyInArrow(solve_block, "id bigint, factors array<double>, equations array<double>"))
+        found = materialize(
+            blocks.applyInArrow(solve_block, "id bigint, factors array<double>, equations array<double>")
+        )
         solved = found.select("id", "factors").dropna()
         if not self.has_hot_ids:
             return solved
@@ -75,9 +79,11 @@ def alternate(
 ) -> dict[str, DataFrame]:
     """The tables of ``user_factors`` and of ``item_factors``. The penalty on an id counts once for each of its ratings.
 
-    ``ratings`` is a stored table of ``user``, ``item``, ``rating`` and the counts ``user_ratings`` and ``item_ratings``.
+    ``ratings`` is a stored table of ``user``, ``item``, ``rating`` and the counts ``user_ratings`` and
+    ``item_ratings``.
     """
-    for_users, for_items = _HalfSweep(ratings, "user", "item", n_ratings), _HalfSweep(ratings, "item", "user", n_ratings)
+    for_users = _HalfSweep(ratings, "user", "item", n_ratings)
+    for_items = _HalfSweep(ratings, "item", "user", n_ratings)
     width = math.sqrt(12 / rank)
     start = F.transform(F.sequence(F.lit(1), F.lit(rank)), lambda place: width * (uniform(seed, "other", place) - 0.5))
     items = for_users.needs.select("other").distinct().select("other", start)

@@ -23,6 +23,7 @@ Order = Sequence[Column | str]
 BLOCK, PLACE_IN_BLOCK = "_block", "_place_in_block"
 # Spark trims every task's share of a ranked window before the shuffle only for limits up to this size.
 MAX_TRIMMED_RANK = 1000
+MAX_LISTED_GROUPS = 1000
 
 
 class Numbered(NamedTuple):
@@ -88,16 +89,7 @@ def _sums_in_other_blocks(blocks: DataFrame, keys: Sequence[str], columns: Seque
     )
 
 
-def running_sums(
-    df: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], longest: int | None = None
-) -> DataFrame:
-    """Add ``<column>_so_far``, which includes the current row, and ``<column>_total`` within each group.
-
-    The summed columns must not be null. ``longest`` is a known upper bound on a group's rows, which saves
-    counting them. Without keys the table is one group.
-    """
-    if keys and (largest_group(df, keys) if longest is None else longest) <= max_group_rows(df.sparkSession):
-        return _window_sums(df, keys, order, columns)
+def _sums_by_blocks(df: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     blocks = _sort_into_blocks(df, [*keys, *order])
     others = _sums_in_other_blocks(blocks, keys, columns)
     local = _window_sums(blocks, [BLOCK, *keys], [PLACE_IN_BLOCK], columns)
@@ -110,6 +102,29 @@ def running_sums(
     )
 
 
+def running_sums(
+    df: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], longest: int | None = None
+) -> DataFrame:
+    """Add ``<column>_so_far``, which includes the current row, and ``<column>_total`` within each group.
+
+    The summed columns must not be null. ``longest`` is a known upper bound on a group's rows, which saves
+    counting them. Without keys the table is one group. Only hot groups are sorted into blocks, as long as they are
+    few enough to list.
+    """
+    if not keys:
+        return _sums_by_blocks(df, keys, order, columns)
+    limit, key = max_group_rows(df.sparkSession), F.xxhash64(*keys)
+    if longest is not None and longest <= limit:
+        return _window_sums(df, keys, order, columns)
+    hot = [value for value, _ in df.groupBy(key).count().where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)]
+    if not hot:
+        return _window_sums(df, keys, order, columns)
+    if len(hot) > MAX_LISTED_GROUPS:
+        return _sums_by_blocks(df, keys, order, columns)
+    others = _window_sums(df.where(~key.isin(hot)), keys, order, columns)
+    return others.unionByName(_sums_by_blocks(df.where(key.isin(hot)), keys, order, columns))
+
+
 def number_within(
     df: DataFrame, keys: Sequence[str], order: Order, name: str, size: str | None = None, longest: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featurekiln.functions.values import fill
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.joins import fits_broadcast, join_table
-from featurekiln.operators.ordering import Numbered, number_rows
+from featurekiln.operators.ordering import Numbered, number_rows, top_rows
 
 # The reserved tokens of a language model's vocabulary, in the order of their ids.
 RESERVED_TOKENS = ("_bos_", "_pad_", "_eos_", "_unk_")
@@ -82,8 +82,8 @@ def fit_token_ids(documents: DataFrame, tokens: str, max_tokens: int = 50_000, m
     totals = explode_terms(documents.select(tokens), tokens).groupBy(F.col("term").alias("token"))
     frequent = totals.agg(F.count("*").alias("frequency")).where(F.col("frequency") > more_than)
     frequent = frequent.where(~F.col("token").isin(*RESERVED_TOKENS))
-    ranked = number_rows(frequent, [F.desc("frequency"), "token"], "rank").rows.where(F.col("rank") < max_tokens)
-    learned = ranked.select("token", (F.col("rank") + len(RESERVED_TOKENS)).cast("int").alias("id"), "frequency")
+    ranked = top_rows(frequent, [F.desc("frequency"), "token"], max_tokens)
+    learned = ranked.select("token", (F.col("place") - 1 + len(RESERVED_TOKENS)).alias("id"), "frequency")
     reserved = [(token, token_id, 0) for token_id, token in enumerate(RESERVED_TOKENS)]
     return small_frame(documents.sparkSession, reserved, "token string, id int, frequency bigint").unionByName(learned)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,12 @@ from featurekiln.functions import metrics
 from featurekiln.functions.dates import combine_date, date_parts, iso_week_monday, parse_timestamp, whole_periods
 from featurekiln.functions.strings import split_piece
 from featurekiln.functions.values import clip, differs, fill, log_of_positive
-from featurekiln.models.forest import Forest, ForestSettings, plain_features, training_rows
+from featurekiln.models.forest import BINS, MAX_DEPTH, Forest, ForestSettings, plain_features, training_rows
 from featurekiln.operators import encoding
 from featurekiln.operators.encoding import Categories, Scaling, fill_gaps, target_means, with_target_means
-from featurekiln.operators.frames import append, materialize, spread
-from featurekiln.operators.joins import audit_missing, join_table
+from featurekiln.operators.frames import append, drop_suffixed, materialize, spread
+from featurekiln.operators.joins import Lookup, audit_missing, join_table
+from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.profiling import summarize_columns
 from featurekiln.operators.series import event_features
 from featurekiln.session import run_together
@@ -29,6 +31,7 @@ RAW_TABLES = ("store_days", "stores", "search_trends", "state_weather")
 DAY_KEY = ["store", "sale_date"]
 # Training and test days of a store are separate series, so neither sees the other's events.
 SERIES_KEY = ["store", "dataset"]
+WEEK_KEY = ["sale_year", "sale_week"]
 
 NATIONAL_TREND_FILE = "Chain_ZZ"
 # State codes that the trend files spell differently from the store table.
@@ -78,11 +81,14 @@ def store_events() -> dict[str, Column]:
     }
 
 
-def with_events(days: DataFrame) -> DataFrame:
-    """Each distinct store day with its dataset, its distances to events and their counts over seven rows."""
-    events = store_events()
-    flags = spread(days.select(*DAY_KEY, "dataset", *events).distinct(), *SERIES_KEY)
-    return event_features(flags, SERIES_KEY, "sale_date", events).drop(*events)
+def with_events(days: DataFrame, carried: Sequence[str] = DAY_COLUMNS) -> DataFrame:
+    """Each distinct store day, with its distances to events and their counts over seven rows.
+
+    Sets fold repeated rows before the one shuffle, and the calendar bounds what is left of a series.
+    """
+    others = [name for name in dict.fromkeys([*DAY_KEY, *carried, *store_events()]) if name not in SERIES_KEY]
+    series = spread(days, *SERIES_KEY).groupBy(*SERIES_KEY).agg(F.collect_set(F.struct(others)).alias("days"))
+    return event_features(series.select(*SERIES_KEY, F.inline("days")), SERIES_KEY, "sale_date", store_events())
 
 
 def with_ages(days: DataFrame) -> DataFrame:
@@ -125,41 +131,56 @@ class RetailData:
     def read(cls, spark: SparkSession, input_dir: str) -> RetailData:
         return cls(*run_together(spark, [partial(read_table, spark, input_dir, name) for name in RAW_TABLES]))
 
-    def _weekly_trends(self) -> tuple[DataFrame, DataFrame]:
-        """The largest trend per calendar year and ISO week, by state and for the nation."""
+    def _dated_trends(self) -> DataFrame:
         week_start = parse_timestamp(split_piece("week_range", " - ", 0), ["yyyy-MM-dd"])
-        weekly = (
+        return (
             self.search_trends.withColumns({"sale_date": week_start, "state": split_piece("file_name", "_", 2)})
             .dropna(subset="sale_date")
             .replace(TREND_STATES, subset="state")
             .withColumns(date_parts("sale_date", ["year", "week"]))
         )
+
+    def _weekly_trends(self) -> tuple[DataFrame, DataFrame]:
+        """The largest trend per calendar year and ISO week, by state and for the nation."""
+        weekly, largest = self._dated_trends(), F.max("trend").alias("trend")
         national = weekly.where(F.col("file_name") == NATIONAL_TREND_FILE)
-        return (
-            weekly.groupBy("state", "sale_year", "sale_week").agg(F.max("trend").alias("trend")),
-            national.groupBy("sale_year", "sale_week").agg(F.max("trend").alias("trend")),
-        )
+        return weekly.groupBy("state", *WEEK_KEY).agg(largest), national.groupBy(WEEK_KEY).agg(largest)
 
-    def joined(self) -> DataFrame:
-        """Every distinct store day with its calendar, store, trend, weather and age columns."""
-        days = spread(self.store_days.select(*DAY_KEY, *DAY_COLUMNS, "state_holiday").distinct(), *DAY_KEY)
+    def side_by_side(self) -> DataFrame:
+        """Every distinct store day with all raw columns of its lookups. Of columns with one name, the first stays."""
+        trends = top_per_group(
+            self._dated_trends(), ["state", *WEEK_KEY], [F.desc("trend"), "file_name", "week_range"], 1
+        )
+        days = self.store_days.distinct().withColumns(date_parts("sale_date", ["year", "week"]))
+        days = join_table(join_table(days, self.stores, "store"), trends.drop("place"), ["state", *WEEK_KEY])
+        weather = self.state_weather.distinct().withColumnRenamed("obs_date", "sale_date")
+        return drop_suffixed(join_table(days, weather, ["state_name", "sale_date"], ["file_name", "sale_date"]))
+
+    def with_context(self, days: DataFrame) -> DataFrame:
+        """Add the calendar, store, trend, weather and age columns to distinct store days."""
+        carried = days.drop(*DAY_KEY, *DAY_COLUMNS, "state_holiday").columns
         days = days.withColumns(date_parts("sale_date", ["year", "month", "week", "day"]))
         days = days.withColumn("state_holiday", store_events()["state_holiday"])
         by_state, national = self._weekly_trends()
-        days = join_table(days, self.stores, "store")
+        days = Lookup(days, "store", same_keys=self.store_days).join(self.stores)
         # The national file names no state, so it also stands in for the stores without one.
-        days = join_table(days, by_state, ["state", "sale_year", "sale_week"], match_nulls=True)
-        days = join_table(days, national, ["sale_year", "sale_week"], suffix="_national")
+        days = join_table(days, by_state, ["state", *WEEK_KEY], match_nulls=True)
+        days = join_table(days, national, WEEK_KEY, suffix="_national")
         days = join_table(days, self.state_weather.distinct(), ["state_name", "sale_date"], ["file_name", "obs_date"])
-        return with_ages(days).select(*DAY_KEY, *DAY_COLUMNS, *CONTEXT_COLUMNS, *AGE_COLUMNS)
+        return with_ages(days).select(*DAY_KEY, *DAY_COLUMNS, *CONTEXT_COLUMNS, *AGE_COLUMNS, *carried)
+
+    def joined(self) -> DataFrame:
+        """Every distinct store day with its context."""
+        days = self.store_days.select(*DAY_KEY, *DAY_COLUMNS, "state_holiday")
+        return self.with_context(spread(days.distinct(), *DAY_KEY))
 
     def features(self) -> DataFrame:
-        return trading_days(self.joined(), with_events(self.store_days))
+        return trading_days(self.with_context(with_events(self.store_days)))
 
 
-def trading_days(joined: DataFrame, events: DataFrame) -> DataFrame:
-    """The feature table. Days without sales go last of all, so that they still count as events and as rows."""
-    return joined.where(differs("sales", 0)).join(events, [*DAY_KEY, "dataset"])
+def trading_days(days: DataFrame) -> DataFrame:
+    """Days without sales go last of all, so that they still count as events and as rows."""
+    return days.where(differs("sales", 0))
 
 
 def _audit(joined: DataFrame) -> DataFrame:
@@ -172,18 +193,13 @@ def feature_table(
 ) -> DataFrame:
     """Build the daily store feature table for training and test days.
 
-    Keeps the stages ``joined`` and ``events``, the report ``unmatched`` and the tables ``train_features`` and
+    Keeps the stages ``events`` and ``joined``, the report ``unmatched`` and the tables ``train_features`` and
     ``test_features``. With ``resume`` a stopped run carries on from the stages that it has saved.
     """
     with Run.start(spark, output_dir, resume) as run:
-        joined, events = run_together(
-            spark,
-            [
-                lambda: run.stage("joined", lambda: RetailData.read(spark, input_dir).joined()),
-                lambda: run.stage("events", lambda: with_events(read_table(spark, input_dir, "store_days"))),
-            ],
-        )
-        features, is_training = trading_days(joined, events), F.col("dataset") == "train"
+        events = run.stage("events", lambda: with_events(read_table(spark, input_dir, "store_days")))
+        joined = run.stage("joined", lambda: RetailData.read(spark, input_dir).with_context(events))
+        features, is_training = trading_days(joined), F.col("dataset") == "train"
         training, test, _ = run_together(
             spark,
             [
@@ -200,6 +216,11 @@ def joined_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return RetailData.read(spark, input_dir).joined().select(*DAY_KEY, "dataset", "sales", *CONTEXT_COLUMNS)
 
 
+def raw_side_by_side(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Put the raw store, trend and weather rows beside every store day, to trace a feature back to its source."""
+    return RetailData.read(spark, input_dir).side_by_side()
+
+
 def competition_and_promo_ages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every store day how long the nearest rival and the standing promotion have existed."""
     days = read_table(spark, input_dir, "store_days").select(*DAY_KEY).distinct()
@@ -209,7 +230,7 @@ def competition_and_promo_ages(spark: SparkSession, input_dir: str) -> DataFrame
 
 def event_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every store day its distances to promotions and holidays, and their counts a week back and ahead."""
-    return with_events(read_table(spark, input_dir, "store_days")).drop("dataset")
+    return with_events(read_table(spark, input_dir, "store_days"), carried=[]).drop("dataset", *store_events())
 
 
 def join_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -269,7 +290,9 @@ def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = No
         )
 
 
-def sales_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_forecast(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_depth: int = MAX_DEPTH, bins: int = BINS
+) -> DataFrame:
     """Forecast daily store sales with a random forest, validated on a range of dates.
 
     Keeps the ``forest`` with its encoders, the report ``scores`` and the CSV ``forecast`` of the test days. A store
@@ -285,7 +308,7 @@ def sales_forecast(spark: SparkSession, input_dir: str, output_dir: str | None =
         days = materialize(with_target_means(days, levels, mean))
         features = plain_features(["store_level", *CATEGORICAL_FEATURES[1:], *CONTINUOUS_FEATURES])
         with training_rows(days.where("split = 'train'"), ["store_id", "sale_date"], n_rows) as rows:
-            Forest.fit(rows, features, "log_sales", SALES_FOREST).save(run)
+            Forest.fit(rows, features, "log_sales", replace(SALES_FOREST, max_depth=max_depth, bins=bins)).save(run)
 
         predicted_sales = clip(F.exp("prediction"), lowest, highest).alias("predicted_sales")
         scored = Forest.load(run).predict(spread(days, "store_id", "sale_date"))
@@ -304,10 +327,16 @@ def sales_forecast(spark: SparkSession, input_dir: str, output_dir: str | None =
         return forecast.where("split != 'train'")
 
 
-def merge_weather_folder(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a folder with one weather CSV per state into one table, keeping it as the CSV ``state_weather``."""
+def merge_weather_folder(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Merge a folder with one weather CSV per state into one table, keeping it as the CSV ``state_weather``.
+
+    Large files are split over tasks, unless ``multi_line`` allows line breaks in quoted fields.
+    """
     readings = StructType(TABLES["state_weather"].schema.fields[1:])
-    merged = read_csv_folder(spark, input_dir, readings, multiLine=True)
+    merged = read_csv_folder(spark, input_dir, readings, multiLine=multi_line)
+    merged = merged.withColumn("weather_events", F.nullif("weather_events", F.lit("")))
     with Run.start(spark, output_dir) as run:
         run.save_csv("state_weather", merged)
     return merged

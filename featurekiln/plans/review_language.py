@@ -67,7 +67,7 @@ def language_model_batches(
 
     Each review ends with an end mark, and rare tokens count as unknown. Keeps ``vocabulary`` and ``batches``.
     """
-    reviews = _tokenized(spark, input_dir).where("dataset = 'train'")
+    reviews = materialize(_tokenized(spark, input_dir).where("dataset = 'train'").select("review_id", "tokens"))
     with Run.start(spark, output_dir) as run:
         vocabulary = run.save("vocabulary", fit_token_ids(reviews, "tokens", more_than=10))
         encoded = look_up_tokens(reviews, "review_id", "tokens", vocabulary, "ids")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurekiln.functions import arrays, metrics
@@ -36,7 +36,10 @@ def has_known_breed() -> Column:
 def _read_scores(spark: SparkSession, input_dir: str, task: str) -> DataFrame:
     truth = "true_class" if task == "breed" else "true_tags"
     scores = usable_scores(read_table(spark, input_dir, "image_scores"), task)
-    return scores.select("image_id", "aug_round", truth, "loss_weight", "log_probs").distinct()
+    rows = scores.select("image_id", "aug_round", truth, "loss_weight", "log_probs")
+    # Sets fold repeated rows before the shuffle, and leave an image's copies together for whatever follows.
+    copies = rows.groupBy("image_id").agg(F.collect_set(F.struct(rows.columns[1:])).alias("copies"))
+    return copies.select("image_id", F.inline("copies"))
 
 
 def _averaged(spark: SparkSession, input_dir: str, task: str) -> DataFrame:
@@ -107,6 +110,31 @@ def loss_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def class_weighted_loss(spark: SparkSession, input_dir: str, class_weights: Sequence[float] | None = None) -> DataFrame:
+    """Score the breed classifier by cross-entropy with a weight per class, and show what each class contributes.
+
+    Without ``class_weights``, one per breed, the classes that have images weigh the same in all, so rare ones count
+    more.
+    """
+    if class_weights is not None and len(class_weights) != N_BREEDS:
+        raise ValueError(f"There must be one weight for each of the {N_BREEDS} breeds.")
+    loss = metrics.cross_entropy("probabilities", arrays.n_hot(F.array("true_class"), N_BREEDS))
+    images = _averaged(spark, input_dir, "breed").where(has_known_breed())
+    classes = images.groupBy("true_class").agg(F.count("*").alias("n_images"), F.avg(loss).alias("mean_loss"))
+    all_classes = Window.partitionBy()
+    share = F.col("n_images") / F.sum("n_images").over(all_classes)
+    balanced = 1 / (share * F.count("*").over(all_classes))
+    weight = balanced if class_weights is None else arrays.as_vector(class_weights)[F.col("true_class")]
+    weighted = classes.select(
+        "true_class",
+        "n_images",
+        weight.alias("class_weight"),
+        "mean_loss",
+        (weight * share * F.col("mean_loss")).alias("contribution"),
+    )
+    return weighted.withColumn("weighted_loss", F.sum("contribution").over(all_classes))
+
+
 def telling_examples(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 4) -> DataFrame:
     """Pick per breed the unaltered images worth a look: most right, most wrong and least sure.
 

@@ -134,3 +134,13 @@ per_batch AS (
 SELECT metric, count(*) AS n_batches, sum(n)::bigint AS n_images, weighted_avg(value, n) AS value
 FROM per_batch GROUP BY metric
 """
+
+CLASS_WEIGHTED_LOSS = f"""
+WITH {_BREEDS},
+classes AS (
+    SELECT true_class, count(*) AS n_images, avg(-ln(greatest(p[true_class + 1], 1e-15))) AS mean_loss
+    FROM judged GROUP BY true_class)
+SELECT true_class, n_images, sum(n_images) OVER () / (count(*) OVER () * n_images) AS class_weight, mean_loss,
+       mean_loss / count(*) OVER () AS contribution, avg(mean_loss) OVER () AS weighted_loss
+FROM classes
+"""

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from featurekiln.operators.ordering import top_per_group
-from featurekiln.plans import grocery, retail, review_language
+from featurekiln.plans import grocery, retail, review_language, scores
 from featurekiln.plans.review_sentiment import Corpus
 from tests.comparison import plan_of
 
@@ -25,6 +25,17 @@ def test_small_lookups_are_broadcast(spark, small_dir):
     assert count_steps(joined, "BroadcastHashJoin") == count_steps(joined, r"\w+Join") == 4
 
 
+def test_the_feature_table_takes_one_scan_and_one_shuffle_of_the_days(spark, small_dir):
+    features = retail.RetailData.read(spark, small_dir).features()
+    assert len(re.findall(r"FileScan parquet \[[^]]*school_holiday", plan_of(features))) == 1
+    assert count_steps(features, r"Exchange hashpartitioning\(store") == 1
+    assert count_steps(features, "BroadcastHashJoin") == count_steps(features, r"\w+Join") == 4
+
+
+def test_scores_are_shuffled_once(spark, small_dir):
+    assert count_steps(scores.augmented_predictions(spark, small_dir), "Exchange") == 1
+
+
 def test_short_series_take_one_shuffle_of_filtered_columns(spark, small_dir):
     averages = grocery.running_averages(spark, small_dir)
     assert (count_steps(averages, "Exchange"), count_steps(averages, "Sort")) == (1, 1)
