@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 from featurekiln.llm.html_blocks import HEADINGS, Block, Element, Page
 
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
+BOX_TAGS = frozenset(["article", "div", "section"])
+TOP_HEADINGS = frozenset(["h1", "h2", "h3"])
+# The tags, roles and item properties that declare an article.
+ARTICLE_MARKS = frozenset(["article", "articleBody", "main"])
 # Words in class names, ids and roles that sites commonly give to page furniture and to articles.
 FURNITURE_NAME = re.compile(
     r"\b(ads?|adv|adverts?|advertis\w+|ad(box|slot|unit|sense)|alert(dialog)?|banner|breadcrumbs?|comments?(list)?|"
@@ -21,7 +27,9 @@ FURNITURE_NAME = re.compile(
 )
 HEADER_NAME = re.compile(r"\b\w*header\b")
 ARTICLE_NAME = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
-LAYOUT_NAME = re.compile(r"\b(area|articles|block|box|container|links|list|posts|reader|section|site|user|wrap(per)?)\b")
+LAYOUT_NAME = re.compile(
+    r"\b(area|articles|block|box|container|links|list|posts|reader|section|site|user|wrap(per)?)\b"
+)
 # A class such as "has-sidebar" or "tag-social" describes the page, and not the element that carries it.
 DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(has|with|no|tag|category)[-_]\S*")
 # Stock phrases of notices, and the headings of sections that follow an article.
@@ -37,6 +45,7 @@ APPENDIX_HEADING = re.compile(
 SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 MAX_NOTICE_CHARS = 250
 LINE_CHARS = 40
+MAX_POST_BLOCKS = 6
 
 
 class Features(NamedTuple):
@@ -68,7 +77,20 @@ def _holds(element: Element, block_number: int) -> bool:
 
 
 def is_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or not {"main", "article", "articleBody"}.isdisjoint(element.names.split())
+    return element.tag in ARTICLE_MARKS or not ARTICLE_MARKS.isdisjoint(element.names.split())
+
+
+def _size(element: Element) -> int:
+    return element.end - element.first
+
+
+def _look(element: Element) -> tuple[str, str]:
+    """What like parts of a page have in common. All kinds of paragraphs, lists and headings look alike."""
+    return (element.tag, element.style) if element.tag in BOX_TAGS else ("", "")
+
+
+def _opens_appendix(block: Block) -> bool:
+    return len(block.text) < LINE_CHARS and bool(APPENDIX_HEADING.fullmatch(block.text.lower()))
 
 
 class _Layout:
@@ -76,134 +98,161 @@ class _Layout:
 
     def __init__(self, page: Page):
         self.page = page
-        self.root = page.elements[0]
-        self._mark_furniture()
-        self.containers = self._containers()
-        self.core = self._densest()
+        self.root, *self.inner = page.elements
+        self.words = {element: _name_words(element) if element.names else "" for element in page.elements}
+        wrappers, posts = self._wrappers(), self._posts()
+        self.furniture = self._within(lambda box: (box in posts or self._is_furniture(box)) and box not in wrappers)
+        self.headers = self._within(lambda box: self._is_header(box) and box not in wrappers)
+        self.marked = self._within(is_article)
+        self.places = self._places()
+        self.core, self.usual_look = self._densest()
         self.headline = self._headline()
         self.article = self._article()
 
-    def _mark_furniture(self) -> None:
-        """Furniture is inherited, except from a wrapper that merely has such a name and holds the article too."""
-        blocks = self.page.blocks
-        wrappers = self._wrappers()
-        self.furniture, self.headers, self.marked = set(), set(), set()
-        for element in self.page.elements[1:]:
-            words = _name_words(element) if element.names else ""
-            is_appendix = element.end - element.first > 1 and self._opens_appendix(blocks[element.first])
-            is_furniture = element.tag in FURNITURE_TAGS or is_appendix or words and FURNITURE_NAME.search(words)
-            if element.parent in self.furniture or is_furniture and element not in wrappers:
-                self.furniture.add(element)
-            is_header = element.tag == "header" or words and HEADER_NAME.search(words)
-            if element.parent in self.headers or is_header and element not in wrappers:
-                self.headers.add(element)
-            if element.parent in self.marked or is_article(element):
-                self.marked.add(element)
-
-    @staticmethod
-    def _opens_appendix(block: Block) -> bool:
-        return len(block.text) < LINE_CHARS and bool(APPENDIX_HEADING.fullmatch(block.text.lower()))
+    def _within(self, is_top: Callable[[Element], bool]) -> set[Element]:
+        """The elements that pass a test, and all that lie inside them."""
+        found = set()
+        for element in self.inner:
+            if element.parent in found or is_top(element):
+                found.add(element)
+        return found
+
+    def _is_furniture(self, element: Element) -> bool:
+        is_appendix = _size(element) > 1 and _opens_appendix(self.page.blocks[element.first])
+        return is_appendix or element.tag in FURNITURE_TAGS or bool(FURNITURE_NAME.search(self.words[element]))
+
+    def _is_header(self, element: Element) -> bool:
+        return element.tag == "header" or bool(HEADER_NAME.search(self.words[element]))
 
     def _wrappers(self) -> set[Element]:
-        """The elements around ``main``, and those around a top heading that hold most of the page's text."""
-        sizes = [0]
-        for block in self.page.blocks:
-            sizes.append(sizes[-1] + len(block.text) * (1 - block.link_share) * (block.element.tag != "h1"))
-        around_main, around_heading = set(), set()
-        for element in reversed(self.page.elements):
-            if element.tag == "main" or element in around_main:
-                around_main |= {element, element.parent}
+        """The elements that hold the article, whatever they are named.
+
+        Those are the ones around ``main``, around most of the text together with a top heading, and around a first
+        ``article`` that has most of the text.
+        """
+        counted = (len(block.text) * (1 - block.link_share) * (block.element.tag != "h1") for block in self.page.blocks)
+        sizes = list(accumulate(counted, initial=0))
+        most = min(max(sizes[-1] / 2, MAX_NOTICE_CHARS), sizes[-1] or math.inf)
+        first_article = next((element for element in self.inner if element.tag == "article"), None)
+        wrappers, around_heading = set(), set()
+        for element in reversed(self.inner):
             if element.tag == "h1" or element in around_heading:
                 around_heading.add(element.parent)
-        least = max(sizes[-1] / 2, MAX_NOTICE_CHARS)
-        return around_main | {
-            element
-            for element in around_heading - {None}
-            if element.tag == "article" or sizes[element.end] - sizes[element.first] >= min(least, sizes[-1] or least)
-        }
-
-    def _containers(self) -> dict[Element, Element]:
-        """For each element, the closest one around it, itself included, that holds several blocks or is an article."""
-        containers = {self.root: self.root}
-        for element in self.page.elements[1:]:
-            is_container = element.end - element.first > 1 or is_article(element)
-            containers[element] = element if is_container else containers[element.parent]
-        return containers
-
-    def _densest(self) -> Element:
-        """A block's unlinked text counts for its container, and a third as much for the next one around that."""
+            has_most = sizes[element.end] - sizes[element.first] >= most
+            is_titled = element in around_heading and (has_most or element.tag == "article")
+            if is_titled or element in wrappers or element.tag == "main":
+                wrappers |= {element, element.parent}
+        if not around_heading and first_article and sizes[first_article.end] - sizes[first_article.first] >= most:
+            wrappers |= {element for element in self.inner if _holds(element, first_article.first)} - {first_article}
+        return wrappers
+
+    def _posts(self) -> set[Element]:
+        """Like boxes side by side that each open with a short label, as comments do with their author."""
+        rows = defaultdict(list)
+        for element in self.inner:
+            if element.tag in BOX_TAGS or element.tag == "li":
+                rows[element.parent, element.tag, element.style].append(element)
+
+        def is_post(element: Element) -> bool:
+            if not 1 < _size(element) <= MAX_POST_BLOCKS:
+                return False
+            label, *rest = self.page.blocks[element.first : element.end]
+            is_label = len(label.text) < LINE_CHARS and not label.text.endswith(SENTENCE_ENDS)
+            return is_label and label.element.tag not in TOP_HEADINGS and any(block.link_share < 0.5 for block in rest)
+
+        return {element for row in rows.values() if len(row) > 1 and all(map(is_post, row)) for element in row}
+
+    def _places(self) -> dict[Element, tuple[Element, tuple[str, str]]]:
+        """Each element's *container*, and the look of the part of the container that it lies in.
+
+        A container is the closest element, itself included, that holds several blocks or is an article.
+        """
+        places = {self.root: (self.root, _look(self.root))}
+        for element in self.inner:
+            container, look = places[element.parent]
+            if _size(element) > 1 or is_article(element):
+                places[element] = element, _look(self.root)
+            else:
+                places[element] = container, _look(element) if element.parent is container else look
+        return places
+
+    def _densest(self) -> tuple[Element, tuple[str, str]]:
+        """The container whose like-looking parts hold the most unlinked text. Text one level down counts a third."""
         scores, titled = Counter(), set()
         for block in self.page.blocks:
             if block.element in self.furniture or block.element in self.headers:
                 continue
-            container = self.containers[block.element]
-            weight = (len(block.text) + LINE_CHARS) * (1 - block.link_share) * (8 if block.element in self.marked else 1)
-            scores[container] += weight
+            container, look = self.places[block.element]
+            weight = (len(block.text) + LINE_CHARS) * (1 - block.link_share)
+            scores[container, look] += weight
             if container.parent:
-                scores[self.containers[container.parent]] += weight / 3
+                scores[self.places[container.parent][0], _look(container)] += weight / 3
             if block.element.tag == "h1":
                 titled.add(container)
-        return max(scores, key=lambda element: scores[element] * (3 if element in titled else 1), default=self.root)
+
+        def merit(place: tuple[Element, tuple]) -> float:
+            box = place[0]
+            signs = [(box in self.marked, 8), (box in titled, 3), (ARTICLE_NAME.search(self.words[box]), 2)]
+            return scores[place] * math.prod(factor for is_given, factor in signs if is_given)
+
+        return max(scores, key=merit, default=self.places[self.root])
 
     def _headline(self) -> int | None:
         """The heading that the title repeats or, failing that, the top heading closest to the start of the core."""
-        offers = []
-        for number, block in enumerate(self.page.blocks[: self.core.end]):
+        blocks, offers = self.page.blocks[: self.core.end], []
+        for number, block in enumerate(blocks):
             element = block.element
             if element.tag in HEADINGS and element not in self.furniture:
                 is_title = block.text in self.page.title and 2 * len(block.text) >= len(self.page.title)
-                is_site_name = element in self.headers and element not in self.marked
-                if is_title or element.tag == "h1" and not is_site_name and block.link_share < 1:
+                is_own = element in self.marked or ARTICLE_NAME.search(self.words[element.parent])
+                is_outranked = number < self.core.first - 1 and blocks[self.core.first].element.tag in HEADINGS
+                is_site_name = not is_own and (element in self.headers or is_outranked or block.link_share == 1)
+                if is_title or element.tag == "h1" and not is_site_name:
                     offers.append((not is_site_name, is_title, -abs(number - self.core.first), number))
         return max(offers)[-1] if offers else None
 
     def _article(self) -> Element:
-        """The closest element around the core that is marked as an article or holds the headline, short of the page."""
-        element = self.core
-        while element is not self.root:
-            if is_article(element):
-                return element
-            if element not in self.marked and self.headline is not None and _holds(element, self.headline):
-                return element if element.end - element.first < self.root.end else self.core
-            element = element.parent
-        return self.core
+        """The ``article`` around the core, or else the closest element, short of the page, that holds the headline."""
+        around = [self.core]
+        while around[-1].parent:
+            around.append(around[-1].parent)
+        titled = [element for element in around if self.headline is not None and _holds(element, self.headline)]
+        offers = [element for element in around if element.tag == "article"]
+        offers += [element for element in titled if _size(element) < _size(self.root) or is_article(element)]
+        return offers[0] if offers else self.core
 
     def parts_of_core(self) -> set[Element]:
         """What lies in the core, or in one of its like-styled siblings over which an article is split."""
-        core, parts = self.core, {self.core}
-        for element in self.page.elements[1:]:
-            is_twin = element.parent is core.parent and (element.tag, element.style) == (core.tag, core.style)
-            if element.parent in parts or is_twin and (core.style or core.tag == "section") and core.tag != "article":
-                parts.add(element)
-        return parts
+        core = self.core
+        if core is self.root:
+            return set(self.page.elements)
+        may_be_split = core.tag == "section" or core.tag == "div" and core.style
+        twins = {box for box in self.inner if may_be_split and box.parent is core.parent and _look(box) == _look(core)}
+        return self._within(lambda box: box is core or box in twins)
 
     def end_of_article(self) -> int:
         """An appendix without an element of its own ends the article at its heading."""
         blocks = self.page.blocks
         for number in range(self.core.first + 1, self.article.end):
             element = blocks[number].element
-            if element.tag in HEADINGS and element.parent in (self.core, self.article):
-                if self._opens_appendix(blocks[number]):
-                    return number
+            is_own_heading = element.tag in HEADINGS and element.parent in (self.core, self.article)
+            if is_own_heading and _opens_appendix(blocks[number]):
+                return number
         return len(blocks)
 
 
 def describe_blocks(page: Page) -> list[Features]:
     layout = _Layout(page)
     core, end = layout.parts_of_core(), layout.end_of_article()
-    styles = Counter()
-    for block in page.blocks:
-        if block.element in core and block.element not in layout.furniture:
-            styles[block.element.style] += len(block.text)
-    usual_styles = {"", layout.core.style, *[style for style, _ in styles.most_common(1)]}
     # Where the core stands apart from the rest of the page, its ordinary paragraphs are content whatever they say.
-    stands_apart = layout.core in layout.marked or layout.core.end - layout.core.first < len(page.blocks)
+    stands_apart = layout.core in layout.marked or _size(layout.core) < len(page.blocks)
 
     def describe(number: int, block: Block) -> Features:
         text, element = block.text, block.element
         is_prose, is_headline, in_core = element.tag in PROSE_TAGS, number == layout.headline, element in core
-        is_inset = not is_prose and element.style not in usual_styles and not ARTICLE_NAME.search(_name_words(element))
-        may_be_notice = len(text) <= MAX_NOTICE_CHARS and not (stands_apart and in_core and element.style in usual_styles)
+        _, style = layout.places[element][1]
+        is_usual = style in ("", layout.usual_look[1]) or bool(ARTICLE_NAME.search(style))
+        may_be_notice = len(text) <= MAX_NOTICE_CHARS and not (stands_apart and in_core and is_usual)
         return Features(
             constant=1,
             length=min(math.log1p(len(text) / LINE_CHARS), 3),
@@ -211,7 +260,7 @@ def describe_blocks(page: Page) -> list[Features]:
             ends_sentence=text.endswith(SENTENCE_ENDS),
             is_prose=is_prose,
             is_notice=text[:LINE_CHARS].lower() in ADVERT_LABELS or may_be_notice and bool(NOTICE.search(text.lower())),
-            is_inset=is_inset,
+            is_inset=not (is_usual or is_headline or is_prose and stands_apart),
             is_headline=is_headline,
             in_core=in_core,
             in_article=in_core or _holds(layout.article, number),

@@ -25,26 +25,45 @@ TITLE = f"<head><title>{HEADLINE} | Daily</title><style>p{{}}</style><script>var
 TEXT = f"<p>{FIRST}</p><p>{SHORT}</p><p>{LAST}</p>"
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")) + "</ul>"
 CHATTER = "I walked there every day as a child and never saw one, so I find this rather hard to believe. " * 3
+H1, TALK = f"<h1>{HEADLINE}</h1>", f"<p>{CHATTER}</p>"
+POSTS = f"<div><b>Sam</b>{TALK}</div>" * 6
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Daily</h1><nav>{MENU}</nav></header><main><article><header><h1>{HEADLINE}</h1></header>{TEXT}"
-    f"<footer>Filed under nature.</footer></article><aside><p>{CHATTER}</p></aside></main><footer>{CHATTER}</footer>",
-    "named divs": f'<div id="top-bar" class="mainMenu">{MENU}</div><div class="cookie_note">{CHATTER}</div><div class="wrap has-sidebar">'
-    f'<div class="post"><h1>{HEADLINE}</h1><div class="post-body">{TEXT}</div></div><div id="sidebar"><p>{CHATTER}<p>{CHATTER}</div></div>',
-    "meaningless names": f'<div class="a1">{MENU}</div><div class="b2"><h1>{HEADLINE}</h1>{TEXT}</div><div class="c3"><p>{CHATTER}</p></div>',
-    "unnamed comments": f"<div><h1>{HEADLINE}</h1>{TEXT}</div><div>" + f"<div><b>Sam</b><p>{CHATTER}</p></div>" * 6 + "</div>",
-    "comments inside": f'<article><h1>{HEADLINE}</h1>{TEXT}<section id="comments">' + f"<article><p>{CHATTER}</p></article>" * 9,
-    "comments under a heading": f"<article><h1>{HEADLINE}</h1>{TEXT}<h3>2 comments</h3><p>{CHATTER}</p><p>{CHATTER}</p></article>",
-    "insets": f'<article><h1>{HEADLINE}</h1><p>{FIRST}</p><div class="ad-slot">{CHATTER}</div><p>{SHORT}</p><div class="x7">Buy boots.</div>'
-    f"<form><p>{CHATTER}</p><button>Go</button></form><p>{LAST}</p><p hidden>Secret</p>{MENU}</article>",
-    "table": f"<table><tr><td>{MENU}<td><h2>{HEADLINE}</h2>{FIRST}<br><br>{SHORT}<br>{LAST}<tr><td>&copy; Daily</table>",
-    "flat": f"{MENU}<h1>{HEADLINE}</h1>{TEXT}<p>&copy; 2020 Daily. All rights reserved.</p>",
-    "divs as paragraphs": f"<div>{MENU}</div><div><h1>{HEADLINE}</h1><div>{FIRST}</div><div>{SHORT}</div><div>{LAST}</div></div>",
-    "one big form": f'<form id="page"><div class="nav">{MENU}</div><div><h1>{HEADLINE}</h1>{TEXT}</div></form>',
-    "split body": f'<nav>{MENU}</nav><h1>{HEADLINE}</h1><div class="part"><p>{FIRST}<p>{SHORT}</div><div class="promo">{CHATTER}</div>'
-    f'<div class="part"><p>{LAST}</div>',
-    "sections": f'<article><h1>{HEADLINE}</h1><section id="social-life"><p>{FIRST}<p>{SHORT}</section><section><p>{LAST}</section></article>',
-    "linked line": f'<article><h1>{HEADLINE}</h1><P>{FIRST}<P><a href="/x">{SHORT}</a><P><b>{LAST}</article><div>{MENU}</div>',
+    "semantic": f"""
+        <header><h1>Daily</h1><nav>{MENU}</nav></header>
+        <main><article><header>{H1}</header>{TEXT}<footer>Filed under nature.</footer></article>
+        <aside>{TALK}</aside></main><footer>{CHATTER}</footer>""",
+    "named divs": f"""
+        <div id="top-bar" class="mainMenu">{MENU}</div><div class="cookie_note">{CHATTER}</div>
+        <div class="wrap has-sidebar"><div class="post">{H1}<div class="post-body">{TEXT}</div></div>
+        <div id="sidebar"><p>{CHATTER}<p>{CHATTER}</div></div>""",
+    "meaningless names": f'<div class="a1">{MENU}</div><div class="b2">{H1}{TEXT}</div><div class="c3">{TALK}</div>',
+    "long loose notices": f"""
+        <div class="a1">{TALK}</div><div class="a2">{TALK}</div><div class="b2"><h2>{HEADLINE}</h2>{TEXT}</div>
+        <div class="c3">{CHATTER}</div>""",
+    "unnamed comments": f"<div>{H1}{TEXT}</div><div>{POSTS}</div>",
+    "unnamed comments inside": f"<nav>{MENU}</nav><article>{H1}{TEXT}<div>{POSTS}</div></article>",
+    "unnamed box in main": f"<main><div>{H1}{TEXT}</div><div>{TALK}{TALK}</div></main>",
+    "comments inside": f'<article>{H1}{TEXT}<section id="comments">' + f"<article>{TALK}</article>" * 9,
+    "comments under a heading": f"<article>{H1}{TEXT}<h3>2 comments</h3>{TALK}{TALK}</article>",
+    "insets": f"""
+        <article>{H1}<p>{FIRST}</p><div class="ad-slot">{CHATTER}</div><p>{SHORT}</p><div class="x7">Buy boots.</div>
+        <form>{TALK}<button>Go</button></form><p>{LAST}</p><p hidden>Secret</p>{MENU}</article>""",
+    "table": f"""
+        <table><tr><td>{MENU}<td><h2>{HEADLINE}</h2>{FIRST}<br><br>{SHORT}<br>{LAST}<tr><td>&copy; Daily</table>""",
+    "flat": f"{MENU}{H1}{TEXT}<p>&copy; 2020 Daily. All rights reserved.</p>",
+    "divs as paragraphs": f"<div>{MENU}</div><div>{H1}<div>{FIRST}</div><div>{SHORT}</div><div>{LAST}</div></div>",
+    "one big form": f'<form id="page"><div class="nav">{MENU}</div><div>{H1}{TEXT}</div></form>',
+    "misnamed wrapper": f'<div class="sidebar-left"><article><h2>{HEADLINE}</h2>{TEXT}</article>{MENU}</div>',
+    "split body": f"""
+        <nav>{MENU}</nav>{H1}<div class="part"><p>{FIRST}<p>{SHORT}</div><div class="promo">{CHATTER}</div>
+        <div class="part"><p>{LAST}</div>""",
+    "sections": f"""
+        <article>{H1}<section id="social-life"><p>{FIRST}<p>{SHORT}</section><section><p>{LAST}</section></article>""",
+    "list and table": f"""
+        <div>{MENU}</div><div>{H1}<blockquote><p>{FIRST}</blockquote><ul><li>Nobody</ul>
+        <table><tr><td>expected<td>it</table><pre>{LAST}</pre></div>""",
+    "linked line": f'<article>{H1}<P>{FIRST}<P><a href="/x">{SHORT}</a><P><b>{LAST}</article><div>{MENU}</div>',
 }
 
 
@@ -73,12 +92,18 @@ def test_the_article_is_found_in_any_layout(layout, fitted):
 
 
 def test_references_and_white_space():
-    page = "<article><p>\n a&amp;b &lt;i&gt; caf&eacute;&#x21; &amp;amp;\t un<em>broken</em><!-- c -->.<br>next </p><pre>x\n  y</pre>"
-    assert content_blocks(page) == ["a&b <i> café! &amp; unbroken. next", "x y"]
+    page = "<article><p>\n a&amp;b &lt;i&gt; caf&eacute;&#x21; &amp;amp;\t un<em>broken</em><!-- c -->.<br>next </p>"
+    assert content_blocks(page + "<pre>x\n  y</pre>") == ["a&b <i> café! &amp; unbroken. next", "x y"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*re.findall(r"<[^>]*>|[^<]{1,9}", TITLE + "".join(LAYOUTS.values())), "<![x", "&#", "<", "\x00"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*re.findall(r"<[^>]*>|[^<]{1,9}", TITLE + "".join(LAYOUTS.values())), "<![x", "&#", "<", "\x00"]
+        )
+    )
+)
 def test_no_tangle_of_tags_is_an_error(parts):
     assert all(block == " ".join(block.split()) != "" for block in content_blocks("".join(parts)))
 
@@ -92,7 +117,13 @@ def test_huge_and_deep_pages_are_kept_whole():
 
 
 def test_odd_rows_and_empty_tables(cramped):
-    cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), *[(LAYOUTS["semantic"], " ".join(ARTICLE))] * 2]
+    cases = [
+        (None, ""),
+        ("", ""),
+        (f"<nav>{MENU}</nav>", ""),
+        (FIRST, FIRST),
+        *[(LAYOUTS["semantic"], " ".join(ARTICLE))] * 2,
+    ]
     schema = "page_id bigint, html string, text int"
     pages = frame(cramped, [(None, page, 7) for page, _ in cases], schema)
     assert_same_rows(extract_main_text(pages, fit_block_weights(pages)).select("html", "text"), cases)
