@@ -163,7 +163,8 @@ class TokenFile:
             ids[unfinished] |= level.chunks_at(places) << shift
             if level is not self.levels[-1]:
                 goes_on = level.goes_on(places)
-                unfinished, places, shift = unfinished[goes_on], level.marks_before(places[goes_on]), shift + level.width
+                unfinished, places = unfinished[goes_on], level.marks_before(places[goes_on])
+            shift += level.width
         return ids
 
     def all_ids(self) -> np.ndarray:

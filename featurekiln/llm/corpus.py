@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.functions.values import as_column
-from featurekiln.sources.files import join_path, scratch_folder
+from featurekiln.sources.files import join_path, stage_folder
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -32,7 +32,7 @@ def stage(df: DataFrame) -> DataFrame:
     The step's shuffle files are then of no more use, and Spark is told to free them at once.
     """
     spark = df.sparkSession
-    folder, setting = scratch_folder(spark, "stage"), spark.conf.get(FREE_SHUFFLE_FILES)
+    folder, setting = stage_folder(spark), spark.conf.get(FREE_SHUFFLE_FILES)
     spark.conf.set(FREE_SHUFFLE_FILES, "true")
     try:
         df.write.parquet(folder, compression="zstd")

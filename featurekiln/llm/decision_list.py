@@ -136,7 +136,8 @@ class DecisionList:
             for fold in range(PRUNING_FOLDS):
                 if grown := _grow(features, bad, rows & (folds != fold), max_conditions):
                     conditions = _prune(grown, features, bad, rows, folds == fold)
-                    covered, saving = bad[rows & _all_hold(conditions, features)], _saving(conditions, features, bad, rows)
+                    covered = bad[rows & _all_hold(conditions, features)]
+                    saving = _saving(conditions, features, bad, rows)
                     if saving > 0 and len(covered) >= min_share * len(bad) and covered.mean() >= min_precision:
                         offers.append((saving, Rule(tuple(conditions), len(covered), int(covered.sum()))))
             if not offers:

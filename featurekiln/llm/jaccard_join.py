@@ -54,7 +54,8 @@ def _postings(ids: np.ndarray, segments: Segments) -> pa.Table:
     is_empty = np.bincount(segments.segment_of_shingle, minlength=len(segments.whole)) == 0
     is_repeated = counts[inverse] > 1
     entries = segments.entry_of_segment[first]
-    postings = {"signature": signatures, "id": pa.array(entry_ids[entries], mask=counts > 1), "band": segments.band[entries]}
+    holders = pa.array(entry_ids[entries], mask=counts > 1)
+    postings = pa.table({"signature": signatures, "id": holders, "band": segments.band[entries]})
     anchors = np.where(is_repeated & ~is_empty, segments.whole, NO_ANCHOR)
     summaries = {
         "signature": entry_ids,
@@ -63,7 +64,7 @@ def _postings(ids: np.ndarray, segments: Segments) -> pa.Table:
         "n_spare": np.add.reduceat(~(is_empty | is_repeated), segments.first_segment) - segments.n_units,
         "anchor": np.minimum.reduceat(anchors, segments.first_segment),
     }
-    return pa.concat_tables([pa.table(summaries), pa.table(postings).filter(~is_empty[first])], promote_options="default")
+    return pa.concat_tables([pa.table(summaries), postings.filter(~is_empty[first])], promote_options="default")
 
 
 def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -235,7 +236,7 @@ def near_duplicate_groups(
     profiles = stage(_profiles(texts, similarity))
     texts, linkable = texts.dropna(), profiles.dropna().where("n_shingles > 0")
     originals = linkable.groupBy("fingerprint", "n_shingles").agg(F.min("id").alias("id"))
-    copies = linkable.selectExpr("fingerprint", "id AS a").join(originals.selectExpr("fingerprint", "id AS b"), "fingerprint")
+    copies = linkable.withColumnRenamed("id", "a").join(originals.withColumnRenamed("id", "b"), "fingerprint")
 
     weights = originals.select("id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
     blocks = stage(_pack_into_blocks(stage(_suspects(texts, similarity).join(weights, "id")), texts, block_weight))
@@ -267,7 +268,9 @@ def drop_near_duplicates(
     touched = stage(per_key.where("id != component_id OR count > 1").select("id", "component_id"))
     if touched.count() <= MAX_BROADCAST_KEYS:
         touched = F.broadcast(touched)
-    rows = docs.select(F.col(key).cast("bigint").alias("id"), plain_text(text).alias("text"), F.struct("*").alias("row"))
+    rows = docs.select(
+        F.col(key).cast("bigint").alias("id"), plain_text(text).alias("text"), F.struct("*").alias("row")
+    )
     kept = rows.join(touched, "id", "anti").select("row")
     repeated = touched.where("id = component_id")
     if not repeated.isEmpty():

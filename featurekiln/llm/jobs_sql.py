@@ -28,7 +28,9 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
 ), links AS MATERIALIZED (
     SELECT a, b
-    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    FROM (
+        SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+        FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
     WHERE 100 * common >= 90 * (one.n + other.n - common)
 ), reached AS (
@@ -45,7 +47,8 @@ WITH worded AS (
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n

@@ -75,9 +75,10 @@ def _with_row_numbers(df: DataFrame, order: Sequence[str]) -> DataFrame:
     The key ends in a hash of the whole row, which settles ties and spreads a hot value of ``order`` over all tasks.
     """
     rows = df.select(F.struct("*").alias("row"), F.struct(*order).alias("order"))
-    keyed = rows.select("*", F.xxhash64("order").alias("order_hash"), F.xxhash64(F.col("row").cast("string")).alias("content"))
+    keyed = rows.selectExpr("*", "xxhash64(order) AS order_hash", "xxhash64(string(row)) AS content")
     counts = keyed.groupBy("order", *ROW_KEY).agg(F.count("*").alias("copies"))
-    firsts = running_sums(counts, [], ["order", "content"], ["copies"]).selectExpr(*ROW_KEY, "copies_so_far - copies AS first")
+    summed = running_sums(counts, [], ["order", "content"], ["copies"])
+    firsts = summed.selectExpr(*ROW_KEY, "copies_so_far - copies AS first")
     among_copies = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY)) - 1
     name = unused_name()
     numbered = keyed.join(firsts, ROW_KEY).select("row.*", (F.col("first") + among_copies).alias(name))

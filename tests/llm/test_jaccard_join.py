@@ -39,7 +39,9 @@ def families(seed: int, lengths: list[int], size: int) -> list[str]:
             words = list(generator.choice(family))
             for _ in range(generator.randrange(length // 45 + 2)):
                 place = generator.choice([0, len(words), generator.randrange(len(words) + 1)])
-                words[place : place + generator.randrange(3)] = made_up_words(generator.random(), generator.randrange(3))
+                words[place : place + generator.randrange(3)] = made_up_words(
+                    generator.random(), generator.randrange(3)
+                )
             family.append(words)
         texts += map(" ".join, family)
     return generator.sample(texts, len(texts))
@@ -63,10 +65,15 @@ def test_any_allocation_of_units_reaches_every_partner(seed):
     assert (units == 2).any() and np.array_equal(np.bincount(segments.entry_of_segment, units), segments.n_units)
 
     whole, cut = segments.whole, segments.deletions()
-    whole_of, cut_of = segments.set_of_entry[segments.entry_of_segment], segments.set_of_entry[segments.entry_of_shingle()]
+    whole_of, cut_of = segments.set_of_entry[segments.entry_of_segment], segments.set_of_entry[
+        segments.entry_of_shingle()
+    ]
     for probe, other in combinations(range(len(texts)), 2):
         if similarity.links(texts[probe], texts[other]):
-            for_whole = {*whole[(whole_of == probe) & (units > 0)], *cut[(cut_of == probe) & (units[segments.segment_of_shingle] > 1)]}
+            for_whole = {
+                *whole[(whole_of == probe) & (units > 0)],
+                *cut[(cut_of == probe) & (units[segments.segment_of_shingle] > 1)],
+            }
             for_cut = set(whole[(whole_of == probe) & (units > 1)])
             assert for_whole & set(whole[whole_of == other]) or for_cut & set(cut[cut_of == other])
 
@@ -75,7 +82,9 @@ def test_any_allocation_of_units_reaches_every_partner(seed):
 def test_the_join_is_exact_when_groups_are_spread_over_many_blocks(cramped, similarity, block_weight):
     passage = " ".join(made_up_words(1, 60))
     boilerplate = [f"{passage} {' '.join(made_up_words(number, number % 20))}" for number in range(60)]
-    texts = [*families(0, [2, 12, 33, 130], 20), *families(1, [64], 200), *boilerplate, *ODD_TEXTS * 2, *["A B", "a  b"] * 80]
+    texts = [
+        *families(0, [2, 12, 33, 130], 20), *families(1, [64], 200), *boilerplate, *ODD_TEXTS * 2, *["A B", "a  b"] * 80
+    ]
     found = near_duplicate_groups(documents(cramped, texts), similarity, block_weight=block_weight)
     assert_same_rows(found, brute_force(texts, similarity))
 
@@ -91,7 +100,11 @@ def test_one_row_of_each_group_stays_among_null_and_repeated_keys(spark):
     story, other, third = (" ".join(made_up_words(seed, 80)) for seed in range(3))
     kept = [(-4, story), (2, other), (None, story), (None, story), (5, None), (6, None), (7, ""), (8, "a first text")]
     dropped = [(1, story.upper()), (3, story + " more"), (2, other), (9, other), (8, third), (10, third)]
-    docs = frame(spark, [(*row, "mine", "mine") for row in kept + dropped], "doc_id bigint, text string, id string, component_id string")
+    docs = frame(
+        spark,
+        [(*row, "mine", "mine") for row in kept + dropped],
+        "doc_id bigint, text string, id string, component_id string",
+    )
     assert_same_rows(drop_near_duplicates(docs), [(*row, "mine", "mine") for row in kept])
 
 

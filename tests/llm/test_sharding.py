@@ -36,7 +36,9 @@ def test_odd_rows_get_even_gapless_shards_under_any_partitioning(cramped, output
     rows = [(number % 5 or None, text, "mine", "mine", 1) for number, text in enumerate(ODD_TEXTS)] * 3
     schema = "doc_id bigint, text string, slot string, row string, `a.b` int"
     assigned = assign_shards(frame(cramped, rows, schema), ["doc_id"], 5)
-    stored = write_shards(assigned, output_dir, rows_per_file=3).select("doc_id", "text", "row", "row_number", "shard", "slot")
+    stored = write_shards(assigned, output_dir, rows_per_file=3).select(
+        "doc_id", "text", "row", "row_number", "shard", "slot"
+    )
     again = assign_shards(frame(cramped, rows[::-1], schema, partitions=1), ["doc_id"], 5)
     assert_same_rows(stored, again.select(stored.columns))
 

@@ -46,7 +46,9 @@ def log_likelihood(url: str, training: list[str], order: int) -> float:
 
 
 def test_scores_equal_plain_counting_with_and_without_the_broadcast(cramped):
-    good, bad, others = ["news.org/a", "new.org/abc", "wiki.org/🙂"], ["win.bet/aaa", "bet.win/7"], ["", "🙂win.org", "zzz"]
+    good, bad, others = [
+        "news.org/a", "new.org/abc", "wiki.org/🙂"
+    ], ["win.bet/aaa", "bet.win/7"], ["", "🙂win.org", "zzz"]
     labelled = frame(cramped, [(url, url in bad) for url in good + bad], "url string, rejected boolean")
     urls = frame(cramped, [(url,) for url in good + bad + others], "url string")
     scores = rows_of(UrlModels.fit(labelled, order=3, min_context_count=1).score(urls, broadcast_windows=10))
@@ -57,7 +59,9 @@ def test_scores_equal_plain_counting_with_and_without_the_broadcast(cramped):
 
 def test_the_models_judge_hosts_that_no_rule_names(spark):
     generator = random.Random(0)
-    words = {"block": "casino bonus pills jackpot poker".split(), "allow": "science library garden history recipe".split()}
+    words = {
+        "block": "casino bonus pills jackpot poker".split(), "allow": "science library garden history recipe".split()
+    }
     rows = [
         (f"http://{'-'.join(generator.sample(words[kind], 2))}{number}.com/{generator.choice(words[kind])}", kind, 1)
         for number, kind in enumerate(["allow", "allow", "block"] * 120)
@@ -71,7 +75,9 @@ def test_the_models_judge_hosts_that_no_rule_names(spark):
 def test_a_block_wins_a_tie_and_without_examples_the_rest_is_allowed(spark):
     rules = frame(spark, [("allow", "a.com", "/"), ("block", "A.com", "/")], RULES)
     judged = judge_urls(frame(spark, [("http://a.com/",), ("http://b.com/",)], "url string"), rules)
-    assert_same_rows(judged.select("host", "verdict", "block_probability"), [("a.com", "block", None), ("b.com", "allow", None)])
+    assert_same_rows(
+        judged.select("host", "verdict", "block_probability"), [("a.com", "block", None), ("b.com", "allow", None)]
+    )
     assert judge_urls(frame(spark, [], "url string"), frame(spark, [], RULES)).collect() == []
 
 
