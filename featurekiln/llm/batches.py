@@ -5,6 +5,7 @@ Lists of uneven length are held as one flat array together with the size of each
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from featurekiln.llm.corpus import plain_text
@@ -42,6 +44,19 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, data_t
     return over_texts.asNondeterministic()(plain_text(text))
 
 
+class _ByValue:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size together with its code, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def struct_of(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     return pa.record_batch(dict(fields)).to_struct_array()
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, per_text, struct_of
+from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, per_text, share, struct_of
 from featurekiln.llm.corpus import with_fields
 from featurekiln.llm.pieces import TOKEN_ID, PieceEncoder, split_pieces
 from featurekiln.sources.files import read_text
@@ -190,7 +190,7 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", decode
     Whole texts are encoded, without truncation, padding or added tokens, and nothing is shuffled. The spelling of a
     special token in a text becomes that token. A null text is empty and has no ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         ids = shared.value.encode(texts)
@@ -204,7 +204,7 @@ def decode_ids(docs: DataFrame, tokenizer: ByteBpe, token_ids: str = "token_ids"
 
     Null ids give the empty text and bytes that are not UTF-8 give U+FFFD. An id beyond the vocabulary fails the job.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.llm.batches import as_objects, borders_of, find_sorted, per_text, slices, struct_of
+from featurekiln.llm.batches import as_objects, borders_of, find_sorted, per_text, share, slices, struct_of
 from featurekiln.llm.corpus import plain_text, with_fields
 from featurekiln.operators.ordering import top_per_group
 
@@ -113,7 +113,7 @@ class LanguageProfiles:
         sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
         learned.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs.sparkSession, self)
 
         def closest(texts: pa.Array) -> pa.Array:
             found = [shared.value._closest(letters, document_size) for letters in _letters(as_objects(texts))]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.llm import batches
-from featurekiln.llm.batches import borders_of, find_sorted, list_sums, owners_of, ranges, slices
+from featurekiln.llm.batches import borders_of, find_sorted, list_sums, owners_of, ranges, share, slices
 from featurekiln.llm.corpus import plain_text
 
 STRIDE = 16
@@ -130,7 +130,7 @@ class Passages:
 
 def _gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
     """``AᵀA · basis``, where the rows of ``A`` are the unit TF-IDF vectors of all passages, each with its weight."""
-    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, basis.astype(np.float32)))
+    shared = share(texts.sparkSession, (vocabulary, basis.astype(np.float32)))
 
     def multiply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, directions = shared.value

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from featurekiln.functions.values import constant
 from featurekiln.llm.addressable_codes import TokenFile, encode_file
-from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, slices
+from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, share, slices
 from featurekiln.llm.corpus import plain_text
 from featurekiln.llm.pieces import TOKEN_ID, PieceEncoder, pack_ids
 from featurekiln.operators.frames import task_count
@@ -99,7 +99,7 @@ def write_token_store(
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
-    encoder = spark.sparkContext.broadcast(_Encoder(Tokenizer.from_str(files.read_text(spark, tokenizer_file))))
+    encoder = share(spark, _Encoder(Tokenizer.from_str(files.read_text(spark, tokenizer_file))))
 
     def write_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
