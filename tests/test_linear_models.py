@@ -80,7 +80,9 @@ def test_unlabelled_reviews_are_scored_from_the_saved_model(spark, medium_dir, o
 
 
 def test_one_label_gives_no_probabilities(spark, small_dir, tmp_path):
-    folder = write_changed_table(small_dir, tmp_path, "movie_reviews", lambda rows: [row | {"folder": "pos"} for row in rows])
+    folder = write_changed_table(
+        small_dir, tmp_path, "movie_reviews", lambda rows: [row | {"folder": "pos"} for row in rows]
+    )
     scored = review_sentiment.sentiment_scoring(spark, folder)
     assert scored.select("probability", "prediction").distinct().collect() == [(None, None)]
 
