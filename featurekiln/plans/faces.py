@@ -14,7 +14,7 @@ from featurekiln.functions.strings import decode_base64, escape_name, without_su
 from featurekiln.functions.values import fill, shuffle_key
 from featurekiln.operators.frames import append, materialize, spread
 from featurekiln.operators.images import decode_in_waves, resize_into_store
-from featurekiln.operators.joins import drop_members, join_table
+from featurekiln.operators.joins import drop_members, join_table, keep_members
 from featurekiln.operators.labels import class_list
 from featurekiln.operators.ordering import drop_end_groups, most_frequent_keys, number_runs, number_within
 from featurekiln.operators.profiling import value_counts
@@ -244,7 +244,7 @@ def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = No
     folder per split. ``denormalize_pixels`` undoes the normalisation.
     """
     photos = materialize(_top_people(spark, input_dir, TOP_PEOPLE).select("line_no", "split", "short_name"))
-    chosen = _read_lines(spark, input_dir).join(photos, "line_no", "semi")
+    chosen = keep_members(_read_lines(spark, input_dir), photos, "line_no")
     seed = F.when(F.col("split") == "train", shuffle_key(SEED, "line_no"))
     pixels = model_pixels(F.col("image"), side, seed).alias("pixels")
     with Run.start(spark, output_dir) as run, closing(decode_in_waves(_decoded(chosen), "line_no", "image")) as waves:
