@@ -9,6 +9,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,16 +25,22 @@ def _is_job(name: str, function: Callable) -> bool:
     return takes_folder and not name.startswith(("_", "read_"))
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All batch and streaming jobs, as ``<module>.<function>``."""
-    jobs = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.iter_modules(package.__path__):
-            module = importlib.import_module(f"{package.__name__}.{listed.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and _is_job(name, function):
-                    jobs[f"{listed.name}.{name}"] = function
-    return jobs
+def _job_modules() -> list[ModuleType]:
+    return [
+        importlib.import_module(f"{package.__name__}.{listed.name}")
+        for package in (plans, streaming)
+        for listed in pkgutil.iter_modules(package.__path__)
+    ]
+
+
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of some modules, by default all batch and streaming ones, as ``<module>.<function>``."""
+    return {
+        f"{module.__name__.rpartition('.')[2]}.{name}": function
+        for module in modules or _job_modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(name, function)
+    }
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -57,10 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
-    jobs = find_jobs()
+    jobs = find_jobs(modules)
     if given.command == "list":
         for name, job in jobs.items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
