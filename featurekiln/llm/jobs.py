@@ -1,6 +1,6 @@
 """The operators applied to the whole corpus tables in ``input_dir``, with production parameters.
 
-Each job returns one row per document or page. Jobs that write files put them in ``output_dir``, which must be new, or
+Each job returns one row per document or page. Jobs that write files put them in a new folder in ``output_dir``, or
 else in the shared scratch folder, and report on the files as read back.
 """
 
@@ -17,7 +17,7 @@ from featurekiln.llm.language_id import LanguageProfiles
 from featurekiln.llm.pieces import count_ids, tokenizer_path
 from featurekiln.llm.set_partitions import Similarity
 from featurekiln.operators.frames import small_frame, spread
-from featurekiln.sources.files import scratch_folder
+from featurekiln.sources.files import join_path, scratch_folder
 
 N_SHARDS = 24
 END_OF_DOCUMENT = 1
@@ -32,6 +32,10 @@ URL_RULES = [
 ]
 
 
+def _new_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    return join_path(output_dir, name) if output_dir else scratch_folder(spark, name)
+
+
 def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Extract the article of every page, with a block classifier that is fitted on a sample of the pages."""
     pages = read_corpus(spark, input_dir, "pages")
@@ -46,7 +50,7 @@ def shuffled_shards(spark: SparkSession, input_dir: str, output_dir: str | None
     deals all rows anew, so ``grown_shard``, a row's place with one shard more, is null.
     """
     assigned = sharding.assign_shards(read_corpus(spark, input_dir, "documents"), ["doc_id"], N_SHARDS, seed)
-    stored = sharding.write_shards(assigned, output_dir or scratch_folder(spark, "shards"))
+    stored = sharding.write_shards(assigned, _new_folder(spark, output_dir, "shards"))
     content = plain_text("text").cast("binary")
     return stored.select(
         "doc_id",
@@ -64,7 +68,7 @@ def token_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as a token store, and list where each one's ids start, their number and their checksum."""
-    folder = output_dir or scratch_folder(spark, "tokens")
+    folder = _new_folder(spark, output_dir, "tokens")
     docs = read_corpus(spark, input_dir, "documents")
     token_store.write_token_store(docs, folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     return token_store.read_token_store(spark, folder).select(
@@ -110,7 +114,7 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def web_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages as WARC records, and list each record's type and verified payload."""
-    folder = output_dir or scratch_folder(spark, "archive")
+    folder = _new_folder(spark, output_dir, "archive")
     warc.archive_pages(read_corpus(spark, input_dir, "pages"), folder)
     return warc.read_archive(spark, folder).select(
         warc.header_field("header", "Page-ID").cast("bigint").alias("page_id"),
