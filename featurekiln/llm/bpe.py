@@ -13,7 +13,6 @@ import re
 from collections.abc import Sequence
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, per_text, share, struct_of
 from featurekiln.llm.corpus import with_fields
-from featurekiln.llm.pieces import TOKEN_ID, PieceEncoder, split_pieces
+from featurekiln.llm.pieces import TOKEN_ID, PieceEncoder, pack_ids, split_pieces
 from featurekiln.sources.files import read_text
 
 NO_TOKEN = -1
@@ -167,8 +166,8 @@ class ByteBpe:
                     ids += self._merges.encode(word)
         return ids
 
-    def _encode_pieces(self, pieces: Sequence[str]) -> list[list[int]]:
-        return [self._encode_piece(piece) for piece in pieces]
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [pack_ids(self._encode_piece(piece)) for piece in pieces]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 import string
 import struct
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 import numpy as np
@@ -69,7 +69,7 @@ class PieceEncoder:
     As part of a broadcast value it lives as long as its Python worker, so that later tasks find it filled.
     """
 
-    def __init__(self, encode_pieces: Callable[[Sequence[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
         self._encode_pieces = encode_pieces
         self._known: dict[str, bytes] = {}
 
@@ -90,7 +90,7 @@ class PieceEncoder:
         for places in batched([place for place, ids in enumerate(packed) if ids is None], PIECES_PER_CALL):
             new = [pieces[place] for place in places]
             for place, piece, ids in zip(places, new, self._encode_pieces(new)):
-                packed[place] = pack_ids(ids)
+                packed[place] = ids
                 if len(piece) <= MAX_REMEMBERED_LENGTH:
-                    self._known[piece] = packed[place]
+                    self._known[piece] = ids
         return packed

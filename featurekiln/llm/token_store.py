@@ -7,9 +7,11 @@ behind is never read. Tasks reach the folder through PyArrow's file systems.
 
 from __future__ import annotations
 
+import os
+import string
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +43,38 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._pieces = PieceEncoder(self._ids)
-        probes = pa.array([PROBE, *[f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]])
-        self._by_piece = tokenizer.pre_tokenizer is not None and self._pieces.encode(probes) == self._whole(probes)
-
-    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([pack_ids(ids) for ids in self._ids(as_objects(texts))], pa.large_binary())
+        self._word_ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._word_ends[[token for text, token in tokenizer.get_vocab().items() if text.endswith(mark)]] = True
+        self._pieces = PieceEncoder(self._encode_pieces)
+        probes = [PROBE, *[f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]]
+        agrees = as_objects(self._pieces.encode(pa.array(probes))) == self._encode_each(probes)
+        self._by_piece = agrees and tokenizer.pre_tokenizer is not None
+
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        return [pack_ids(encoded.ids) for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Every text that the library is given has a fixed cost, so words go as one text if their ends are marked."""
+        if self._word_ends.any():
+            ids = np.frombuffer(self._encode_each([" ".join(map(str.lstrip, words))])[0], TOKEN_ID)
+            borders = np.flatnonzero(np.append(True, self._word_ends[ids]))
+            if len(borders) == len(words) + 1:
+                return as_objects(cut_bytes(ids, borders * TOKEN_ID.itemsize))
+        return self._encode_each(words)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        is_word = [piece.lstrip(string.whitespace).isalpha() for piece in pieces]
+        words = iter(self._encode_words(list(compress(pieces, is_word))))
+        others = iter(self._encode_each([piece for piece, word in zip(pieces, is_word) if not word]))
+        return [next(words if word else others) for word in is_word]
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._pieces.encode(texts) if self._by_piece else self._whole(texts)
+        # A task has one core, so the library's own threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        if self._by_piece:
+            return self._pieces.encode(texts)
+        return pa.array(self._encode_each(as_objects(texts)), pa.large_binary())
 
 
 def _encode_for_files(batches: Iterator[pa.RecordBatch], encoder: _Encoder, n_tokens: int) -> Iterator[pa.RecordBatch]:
