@@ -25,6 +25,7 @@ START, END = "\x02", "\x03"
 UNSEEN_CHARACTER = 1 / 256
 CALIBRATION_FOLDS = 5
 MIN_VARIANCE = 1e-4
+USUAL_DEVIATIONS = 2
 
 
 def _lower_ascii(text: Column | str) -> Column:
@@ -143,10 +144,11 @@ class UrlModels:
 
 @dataclass(frozen=True)
 class Calibration:
-    """The log odds of rejection as a straight line in the score."""
+    """The log odds of rejection as a straight line in the score, and the lowest score usual for a rejected URL."""
 
     slope: float
     intercept: float
+    lowest_usual: float
 
     @classmethod
     def fit(cls, held_out: DataFrame) -> Calibration | None:
@@ -157,7 +159,8 @@ class Calibration:
         (_, n_low, low, low_variance), (_, n_high, high, high_variance) = sorted(summary)
         variance = max((n_low * low_variance + n_high * high_variance) / (n_low + n_high), MIN_VARIANCE)
         slope = (high - low) / variance
-        return cls(slope, math.log(n_high / n_low) - slope * (low + high) / 2) if slope > 0 else None
+        intercept = math.log(n_high / n_low) - slope * (low + high) / 2
+        return cls(slope, intercept, high - USUAL_DEVIATIONS * math.sqrt(high_variance)) if slope > 0 else None
 
     def probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
@@ -169,8 +172,9 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block), ``score`` and ``block_probability``.
 
     A fitting rule decides. The distinct URLs that rules decide also teach the models: four fifths are counted and the
-    rest calibrate. Any other URL is blocked if its probability reaches ``min_probability``. If the rules give too few
-    examples of both kinds to calibrate, the probability is null and those URLs are allowed.
+    rest calibrate. Any other URL is blocked if its probability reaches ``min_probability`` and its score is usual for a
+    rejected one, so that URLs unlike both kinds stay. If the rules give too few examples of both kinds to calibrate,
+    the probability is null and those URLs are allowed.
 
     A null URL counts as empty. Without ``://``, host and path are empty. Repeated URLs count once and agree.
     """
@@ -183,8 +187,11 @@ def judge_urls(
     scored = materialize(UrlModels.fit(labelled.where(~is_held_out), order).score(urls))
     calibration = Calibration.fit(scored.where(F.col("rejected").isNotNull() & is_held_out))
 
-    probability = calibration.probability(F.col("score")) if calibration else F.lit(None).cast("double")
-    is_blocked = F.coalesce(F.col("rejected"), probability >= min_probability)
+    probability, is_blocked = F.lit(None).cast("double"), F.col("rejected")
+    if calibration:
+        probability = calibration.probability(F.col("score"))
+        is_like_rejected = (probability >= min_probability) & (F.col("score") >= calibration.lowest_usual)
+        is_blocked = F.coalesce(is_blocked, is_like_rejected)
     fields = F.struct(
         host_of("url").alias("host"),
         path_of("url").alias("path"),
