@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurekiln.llm.batches import scramble
-from featurekiln.llm.corpus import unused_name, with_fields
+from featurekiln.llm.corpus import stage, unused_name, with_fields
 from featurekiln.operators.ordering import running_sums
 
 FEISTEL_PASSES = 8
@@ -102,9 +102,10 @@ def assign_shards(df: DataFrame, order: Sequence[str], n_shards: int, seed: int
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 20_000) -> DataFrame:
     """Store the rows in slot order as ``shard=S/shard_file=N``, and return them as read back.
 
-    Files are the unit of work, so a shard of any size is written by many tasks.
+    Files are the unit of work, so a shard of any size is written by many tasks. The rows are stored once before they
+    are dealt out, so that the shuffle that numbered them and this one never take up disk together.
     """
-    filed = assigned.withColumn("shard_file", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
+    filed = stage(assigned).withColumn("shard_file", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
     ordered = filed.repartition("shard", "shard_file").sortWithinPartitions("shard", "shard_file", "slot")
     ordered.write.partitionBy("shard", "shard_file").parquet(folder, compression="zstd")
     return assigned.sparkSession.read.schema(filed.schema).parquet(folder).drop("shard_file")
