@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import total
+from featurekiln.functions.arrays import dot, total
 from featurekiln.functions.values import shuffle_key
 from featurekiln.operators.frames import append, cached
 from featurekiln.operators.matrices import from_matrix, to_matrix
@@ -27,8 +27,11 @@ from featurekiln.session import run_together
 from featurekiln.sources.files import join_path, temporary_folder
 from featurekiln.sources.runs import Run
 
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 1_000, 1_000_000
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 1_000_000
 SMALL_TABLE_TASKS = 8
+ROWS_PER_TREE_GROUP = 5_000
+# Spark adds the number of a partition to the seed, so the seeds of two groups must lie far apart.
+SEED_STEP = 1_000_003
 MAX_DEPTH, BINS = 10, 32
 
 ForestModel = RandomForestRegressionModel | RandomForestClassificationModel
@@ -127,6 +130,12 @@ def _grow(examples: DataFrame, features: Sequence[Feature], settings: ForestSett
     ).fit(append([examples] * repeats))
 
 
+def _tree_groups(n_rows: int, trees: int) -> list[int]:
+    """The sizes of the groups of trees that are grown side by side. A large table fills the tasks with one group."""
+    n_groups = math.ceil(min(trees, n_rows / ROWS_PER_TREE_GROUP, SMALL_TABLE_TASKS * FEWEST_ROWS_PER_TASK / n_rows))
+    return [len(range(group, trees, n_groups)) for group in range(n_groups)]
+
+
 def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> dict[str, float]:
     """Add up importances per raw column. If no tree found a split, all columns matter equally little."""
     sums = dict.fromkeys(sources_of(features), 0.0)
@@ -138,86 +147,115 @@ def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> d
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. It predicts the target or, as a classifier of 0 and 1, the probability of 1."""
+    """A fitted forest, in groups of trees. It predicts the target or, as a classifier of 0 and 1, the chance of 1."""
 
-    model: ForestModel
+    groups: Sequence[ForestModel]
     features: Sequence[Feature]
     settings: ForestSettings
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings) -> Forest:
-        """Grow all trees together, level by level, on rows that ``training_rows`` has cached."""
+        """Grow the trees level by level, each on all the rows that ``training_rows`` has cached."""
         examples = rows.select(*_example_columns(features, target, settings), F.lit(1.0).alias("weight"))
-        return cls(_grow(examples, features, settings), features, settings)
+        fits = [
+            partial(_grow, examples, features, replace(settings, trees=trees, seed=settings.seed + SEED_STEP * group))
+            for group, trees in enumerate(_tree_groups(max(rows.count(), 1), settings.trees))
+        ]
+        return cls(run_together(rows.sparkSession, fits), features, settings)
 
-    def _score(self, vectors: DataFrame, name: str) -> DataFrame:
+    @cached_property
+    def _sizes(self) -> list[int]:
+        return [model.getNumTrees for model in self.groups]
+
+    def _per_group(self, vectors: DataFrame, output: Column, leaves: str = "") -> DataFrame:
+        """Replace ``_features`` by ``_outputs``, the array of what ``output`` is under each group of trees."""
+        names, scored = [f"_group_{group}" for group in range(len(self.groups))], vectors
+        for name, model in zip(names, self.groups):
+            transformed = model.transform(scored, {model.leafCol: leaves} if leaves else None)
+            scored = transformed.withColumn(name, output).drop("_prediction", "rawPrediction", "probability", leaves)
+        return scored.withColumn("_outputs", F.array(names)).drop("_features", *names)
+
+    def predict_by_group(self, df: DataFrame, name: str, replaced: Mapping[str, Column] | None = None) -> DataFrame:
+        """Like ``predict``, and also add ``_outputs``, the mean output of each group."""
         output = vector_to_array(F.col("probability"))[1] if self.settings.classify else F.col("_prediction")
-        return self.model.transform(vectors).select(*vectors.columns, output.alias(name))
+        scored = self._per_group(df.withColumn("_features", _vector(self.features, replaced)), output)
+        return scored.withColumn(name, dot("_outputs", np.divide(self._sizes, sum(self._sizes))))
 
     def predict(
         self, df: DataFrame, name: str = "prediction", replaced: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add the mean output of the trees, with the ``replaced`` features taking other values than the row's."""
-        return self._score(df.withColumn("_features", _vector(self.features, replaced)), name).drop("_features")
+        return self.predict_by_group(df, name, replaced).drop("_outputs")
+
+    def _write_groups(self, spark: SparkSession, folder: str) -> None:
+        writes = [partial(model.save, join_path(folder, str(group))) for group, model in enumerate(self.groups)]
+        run_together(spark, writes)
 
     @cached_property
     def nodes(self) -> pa.Table:
-        """The nodes as Spark saves them, tree by tree, with each node before its left and then its right branch."""
+        """The nodes as Spark saves them, ``tree`` by tree, with each node before its left and then its right branch."""
         spark = SparkSession.active()
+        fields = [
+            f"nodeData.{field}" for field in ("id", "prediction", "leftChild", "rightChild", "split.featureIndex")
+        ]
         with temporary_folder(spark, "forest") as folder:
-            self.model.save(join_path(folder, "model"))
-            saved = spark.read.parquet(join_path(folder, "model", "data"))
-            fields = ["id", "prediction", "leftChild", "rightChild", "split.featureIndex"]
-            nodes = saved.select("treeID", *[f"nodeData.{field}" for field in fields]).toArrow()
-        return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+            self._write_groups(spark, folder)
+            nodes = append(
+                spark.read.parquet(join_path(folder, str(group), "data")).selectExpr(f"treeID + {first} tree", *fields)
+                for group, first in enumerate(accumulate(self._sizes[:-1], initial=0))
+            )
+            return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
 
     def look_up_leaves(
         self, df: DataFrame, per_node: np.ndarray, name: str, combine: Callable[[np.ndarray], np.ndarray] = np.asarray
     ) -> DataFrame:
         """Add an array of the entries that ``per_node`` has for the row's leaves, or what ``combine`` makes of them."""
-        is_leaf, n_trees = self.nodes["leftChild"].to_numpy() < 0, self.settings.trees
-        first_leaves = np.searchsorted(self.nodes["treeID"].to_numpy()[is_leaf], np.arange(n_trees))
+        is_leaf, n_trees = self.nodes["leftChild"].to_numpy() < 0, sum(self._sizes)
+        first_leaves = np.searchsorted(self.nodes["tree"].to_numpy()[is_leaf], np.arange(n_trees))
         per_leaf = df.sparkSession.sparkContext.broadcast(per_node[is_leaf])
 
         def look_up(leaves: pa.Array) -> pa.Array:
             return from_matrix(combine(per_leaf.value[first_leaves + to_matrix(leaves, n_trees).astype(int)]))
 
-        located = self.model.transform(
-            df.withColumn("_features", _vector(self.features)), {self.model.leafCol: "_leaves"}
-        )
-        entries = F.arrow_udf(look_up, "array<double>").asNondeterministic()(vector_to_array(F.col("_leaves")))
+        vectors = df.withColumn("_features", _vector(self.features))
+        located = self._per_group(vectors, vector_to_array(F.col("_leaves")), "_leaves")
+        entries = F.arrow_udf(look_up, "array<double>").asNondeterministic()(F.flatten("_outputs"))
         return located.select(*df.columns, entries.alias(name))
 
     def predict_each(self, df: DataFrame, name: str = "tree_predictions") -> DataFrame:
         """Add the array of the trees' own predictions, in one pass and without a shuffle."""
         return self.look_up_leaves(df, self.nodes["prediction"].to_numpy(), name)
 
+    def feature_importances(self) -> np.ndarray:
+        """Each feature's share of the impurity that the splits remove; all 0 if there is no split."""
+        return np.average([model.featureImportances.toArray() for model in self.groups], 0, self._sizes)
+
     def importances(self) -> dict[str, float]:
         """Each raw column's share of the impurity that the splits remove."""
-        return _shares_by_source(self.features, self.model.featureImportances.toArray())
+        return _shares_by_source(self.features, self.feature_importances())
 
     def save(self, run: Run, name: str = "forest") -> None:
-        run.write(name, self.model.save)
+        run.write(name, partial(self._write_groups, run.spark))
         layout = {"features": [asdict(feature) for feature in self.features], "settings": asdict(self.settings)}
-        run.save_json(f"{name}_layout", layout)
+        run.save_json(f"{name}_layout", layout | {"groups": len(self.groups)})
 
     @classmethod
     def load(cls, run: Run, name: str = "forest") -> Forest:
-        layout = run.load_json(f"{name}_layout")
+        layout, folder = run.load_json(f"{name}_layout"), run.path(name)
         settings = ForestSettings(**layout["settings"])
         model_class = RandomForestClassificationModel if settings.classify else RandomForestRegressionModel
-        return cls(model_class.load(run.path(name)), [Feature(**feature) for feature in layout["features"]], settings)
+        reads = [partial(model_class.load, join_path(folder, str(group))) for group in range(layout["groups"])]
+        return cls(run_together(run.spark, reads), [Feature(**feature) for feature in layout["features"]], settings)
 
 
 @dataclass(frozen=True)
-class BaggedForest:
-    """A forest grown in parts on bags that are known, so each row can be scored by the trees that never saw it.
+class BaggedForest(Forest):
+    """A forest whose groups of trees grew on known bags, so each row can be scored by the trees that never saw it.
 
-    A bag is an expression for how often a row is in it. The parts are fitted side by side on the same cached rows.
+    A bag is an expression for how often a row is in it. The bags are not saved with the forest.
     """
 
-    parts: Sequence[Forest]
-    bags: Sequence[Column]
+    bags: Sequence[Column] = ()
 
     @classmethod
     def on_bootstraps(
@@ -256,46 +294,20 @@ class BaggedForest:
         weighted = weighted.select(*_example_columns(features, target, settings), *weights)
         with cached(weighted) as examples:
 
-            def fit_part(index: int) -> Forest:
-                own = replace(settings, seed=settings.seed + index)
-                bag = examples.select("_features", "label", F.col(weights[index]).alias("weight")).where("weight > 0")
-                return Forest(_grow(bag, features, own), features, own)
-
-            parts = run_together(rows.sparkSession, [partial(fit_part, index) for index in range(len(bags))])
-        return cls(parts, bags)
-
-    def _with_outputs(self, df: DataFrame) -> DataFrame:
-        scored = df.withColumn("_features", _vector(self.parts[0].features))
-        outputs = [f"_part_{index}" for index in range(len(self.parts))]
-        for output, part in zip(outputs, self.parts):
-            scored = part._score(scored, output)
-        scored = scored.select(*df.columns, F.array(*outputs).alias("_outputs"))
-        return scored.withColumn("prediction", total("_outputs") / len(self.parts))
+            def fit_group(group: int) -> ForestModel:
+                bag = examples.select("_features", "label", F.col(weights[group]).alias("weight")).where("weight > 0")
+                return _grow(bag, features, replace(settings, seed=settings.seed + SEED_STEP * group))
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction``, the mean output of all trees."""
-        return self._with_outputs(df).drop("_outputs")
+            groups = run_together(rows.sparkSession, [partial(fit_group, group) for group in range(len(bags))])
+        return cls(groups, features, replace(settings, trees=settings.trees * len(bags)), bags)
 
     def predict_out_of_bag(self, df: DataFrame, parts: str = "oob_parts") -> DataFrame:
         """Add ``prediction``, the mean output of all trees, and ``oob_prediction`` for rows used in training.
 
-        The latter is the mean output of just the parts that never saw the row, whose numbers are listed in
+        The latter is the mean output of just the groups that never saw the row, whose numbers are listed in
         ``parts``; it is null if there are none.
         """
         unseen = F.array_compact(F.array(*[F.when(bag == 0, index) for index, bag in enumerate(self.bags)]))
         mean = F.try_divide(total(F.transform(parts, lambda index: F.col("_outputs")[index])), F.size(parts))
-        return self._with_outputs(df).withColumn(parts, unseen).withColumn("oob_prediction", mean).drop("_outputs")
-
-    def importances(self) -> dict[str, float]:
-        summed = sum(part.model.featureImportances.toArray() for part in self.parts)
-        return _shares_by_source(self.parts[0].features, summed)
-
-    def save(self, run: Run, name: str = "forest") -> None:
-        run_together(run.spark, [partial(part.save, run, f"{name}_{index}") for index, part in enumerate(self.parts)])
-        run.save_json(f"{name}_parts", len(self.parts))
-
-    @classmethod
-    def load(cls, run: Run, name: str = "forest") -> BaggedForest:
-        """The forest for predicting new rows; its bags are not kept."""
-        names = [f"{name}_{index}" for index in range(run.load_json(f"{name}_parts"))]
-        return cls(run_together(run.spark, [partial(Forest.load, run, part) for part in names]), [])
+        scored = self.predict_by_group(df, "prediction").withColumn(parts, unseen)
+        return scored.withColumn("oob_prediction", mean).drop("_outputs")

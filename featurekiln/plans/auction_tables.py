@@ -13,13 +13,13 @@ from featurekiln.functions.dates import date_parts
 from featurekiln.functions.values import clip, constant, fill, finite, log_of_positive
 from featurekiln.operators.correlation import average_linkage, rank_correlations
 from featurekiln.operators.encoding import Categories, Scaling, fill_gaps
-from featurekiln.operators.frames import small_frame, spread
+from featurekiln.operators.frames import materialize, small_frame, spread
 from featurekiln.operators.preparation import Preparation
 from featurekiln.operators.profiling import medians
 from featurekiln.operators.sampling import is_among_last
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
-from featurekiln.sources.tables import read_table
+from featurekiln.sources.tables import is_text, read_table
 
 ID_COLUMNS = ["sales_id", "machine_id", "model_id"]
 NUMBER_COLUMNS = ["auctioneer", "year_made", "machine_hours"]
@@ -38,6 +38,8 @@ LAST_PLACEHOLDER_YEAR, EARLIEST_YEAR_MADE = 1930, 1950
 def read_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """All sales, with ``log_price`` in place of the price; it is null unless the price is finite and positive."""
     sales = read_table(spark, input_dir, "auctions")
+    if is_text(spark, input_dir, "auctions"):
+        sales = materialize(sales)
     return sales.withColumn("sale_price", log_of_positive("sale_price")).withColumnRenamed("sale_price", "log_price")
 
 

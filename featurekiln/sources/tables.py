@@ -114,6 +114,11 @@ TABLES = {
 }
 
 
+def is_text(spark: SparkSession, input_dir: str, name: str) -> bool:
+    """Whether a table has to be parsed, so that a job that reads it several times should store it first."""
+    return not files.exists(spark, files.join_path(input_dir, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared columns and types, from the first of these that exists:
 
@@ -124,9 +129,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     Each may be one file or a folder of files.
     """
     table = TABLES[name]
-    columnar = files.join_path(input_dir, f"{name}.parquet")
-    if files.exists(spark, columnar):
-        return spark.read.schema(table.columns).parquet(columnar)
+    if not is_text(spark, input_dir, name):
+        return spark.read.schema(table.columns).parquet(files.join_path(input_dir, f"{name}.parquet"))
 
     whole = files.join_path(input_dir, f"{name}.{table.extension}")
     if files.exists(spark, whole):

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from featurekiln.models import forest as forests
 from featurekiln.models import interpretation
 from featurekiln.models.exact_tree import best_split_per_feature, grow_sampled_trees, grow_tree
 from featurekiln.models.forest import BaggedForest, Feature, Forest, ForestSettings, training_rows
@@ -52,6 +53,18 @@ def test_the_trees_average_to_the_forest(examples, forest):
     assert list(importances) == ["x", "kind", "flat"] and sum(importances.values()) == pytest.approx(1)
 
 
+def test_trees_grown_in_uneven_groups_make_one_forest(spark, examples, output_dir, monkeypatch):
+    monkeypatch.setattr(forests, "ROWS_PER_TREE_GROUP", 100)
+    with training_rows(examples, ["id"], 300) as rows, Run.start(spark, output_dir) as run:
+        Forest.fit(rows, FEATURES, "y", SMALL).save(run)
+    grouped = Forest.load(run)
+    scored = grouped.predict_each(interpretation.with_contributions(grouped, examples)).toPandas()
+    trees = np.stack(scored.tree_predictions)
+    assert len(grouped.groups) == 3 and len(np.unique(trees, axis=1).T) == SMALL.trees
+    assert trees.mean(axis=1) == pytest.approx(scored.prediction)
+    assert (scored.bias + np.stack(scored.contributions).sum(axis=1)).tolist() == pytest.approx(scored.prediction)
+
+
 def test_contributions_add_up_to_the_prediction(examples, forest):
     explained = interpretation.with_contributions(forest, examples).toPandas()
     contributions = np.stack(explained.contributions)
@@ -308,4 +321,4 @@ def test_shuffling_a_telling_column_of_the_sales_costs_most(spark, medium_dir):
 def test_an_empty_bag_is_drawn_anew(examples):
     with training_rows(examples.where("id = 0"), ["id"], 1) as row:
         bagged = BaggedForest.on_bootstraps(row, ["id"], FEATURES, "y", ForestSettings(trees=6))
-        assert min(row.select(bagged.bags).first()) > 0 and len(bagged.parts) == 6
+        assert min(row.select(bagged.bags).first()) > 0 and len(bagged.groups) == 6
