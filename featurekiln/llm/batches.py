@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.llm.corpus import plain_text
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -39,6 +39,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, data_t
         for texts in batches:
             for rows in slices(texts):
                 yield compute(texts[rows])
+            pa.default_memory_pool().release_unused()
 
     # The mark stops the planner from copying the call into a later filter, which would run it twice.
     return over_texts.asNondeterministic()(plain_text(text))

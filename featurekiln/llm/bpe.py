@@ -26,7 +26,7 @@ from featurekiln.sources.files import read_text
 NO_TOKEN = -1
 UNMERGED = -1
 NEVER = 2**31
-MAX_REMEMBERED_PAIRS = 500_000
+MAX_REMEMBERED_PAIRS, MAX_REMEMBERED_PIECES = 150_000, 300_000
 # Tokenizer files spell these bytes as themselves, and the others, in order, as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -142,7 +142,7 @@ class ByteBpe:
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._pieces = PieceEncoder(self._encode_pieces, MAX_REMEMBERED_PIECES)
 
         spellings = _byte_spellings()
         contents = {token: text.encode() for text, token in self._added.items()}

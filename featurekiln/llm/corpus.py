@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +59,12 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def keep_rows(df: DataFrame, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that ``select`` keeps, as they came: columns that it adds or replaces on the way leave no trace."""
-    name = unused_name()
-    return select(df.withColumn(name, F.struct("*"))).select(f"{name}.*")
+def keep_rows(
+    df: DataFrame, select: Callable[[DataFrame], DataFrame], reads: Sequence[str] = ("doc_id", "text")
+) -> DataFrame:
+    """The rows that ``select`` keeps, as they came. It sees only the columns that it ``reads`` under their names."""
+    renamed = df.toDF(*[name if name in reads else unused_name() for name in df.columns])
+    return select(renamed).select(renamed.columns).toDF(*df.columns)
 
 
 def sample_by_key(df: DataFrame, key: Column | str, size: int) -> DataFrame:

@@ -25,6 +25,8 @@ GAP = ord(" ")
 # Three code points of this width fit into one 64-bit integer, so n-grams need no hashing.
 CODE_POINT_BITS = 21
 MAX_PROFILE_ENTRIES = 1_000_000
+# Counting takes about a hundred bytes per character.
+COUNTING_SLICE_BYTES = 2**18
 
 
 def _fold(character: str) -> int:
@@ -57,7 +59,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in pc.unique(batch["language"]):
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for rows in slices(texts):
+            for rows in slices(texts, COUNTING_SLICE_BYTES):
                 grams, counts = _count_grams(np.concatenate(_letters(as_objects(texts[rows]))))
                 yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 

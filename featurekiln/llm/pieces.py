@@ -22,7 +22,6 @@ from featurekiln.sources.files import join_path
 TOKEN_ID = np.dtype("<u4")
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-MAX_REMEMBERED_PIECES = 1_200_000
 MAX_REMEMBERED_LENGTH = 32
 PIECES_PER_CALL = 4096
 
@@ -64,12 +63,13 @@ def count_ids(packed: Column | str) -> Column:
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode_pieces``, and remembers a bounded number of short pieces.
+    """Encodes texts through ``encode_pieces``, and remembers about ``capacity`` short pieces.
 
     As part of a broadcast value it lives as long as its Python worker, so that later tasks find it filled.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], capacity: int):
+        self._capacity = capacity
         self._encode_pieces = encode_pieces
         self._known: dict[str, bytes] = {}
 
@@ -82,7 +82,7 @@ class PieceEncoder:
         return cut_bytes(data, borders[text_borders])
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_PIECES:
+        if len(self._known) > self._capacity:
             # Frequent pieces turn up early, so the latest ones are the least likely to come again.
             for _ in range(len(self._known) // 3):
                 self._known.popitem()

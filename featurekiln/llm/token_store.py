@@ -32,6 +32,7 @@ from featurekiln.sources import files
 
 FILE_ENTRY = "name string, start_in_block bigint, n_tokens bigint, n_documents bigint, n_bytes bigint"
 TOKENS_PER_FILE = 2**21
+MAX_REMEMBERED_PIECES = 1_200_000
 # Holds every kind of place at which texts are cut into pieces.
 PROBE = " One word,two.  Three!\nIt's 4 5.\n\n\tsix... é \r\nEnd, "
 
@@ -46,7 +47,7 @@ class _Encoder:
         self._word_ends = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
         if mark := getattr(tokenizer.model, "end_of_word_suffix", None):
             self._word_ends[[token for text, token in tokenizer.get_vocab().items() if text.endswith(mark)]] = True
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._pieces = PieceEncoder(self._encode_pieces, MAX_REMEMBERED_PIECES)
         probes = [PROBE, *[f"a {token.content} b" for token in tokenizer.get_added_tokens_decoder().values()]]
         agrees = as_objects(self._pieces.encode(pa.array(probes))) == self._encode_each(probes)
         self._by_piece = agrees and tokenizer.pre_tokenizer is not None
