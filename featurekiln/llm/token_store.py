@@ -157,16 +157,21 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored document: its ``key``, the position ``start`` of its first id, and packed ``token_ids``."""
+    """One row per stored document: its ``key``, the position ``start`` of its first id, and packed ``token_ids``.
+
+    Each document's first id is also read directly, so that a file with damaged rank directories fails the job.
+    """
     folder = files.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
                 file = open_token_file(folder, entry["name"])
-                packed = cut_bytes(file.all_ids(), file.borders * TOKEN_ID.itemsize).cast(pa.binary())
-                starts = entry["start"] + file.borders[:-1]
-                yield pa.record_batch({"key": file.keys, "start": starts, "token_ids": packed})
+                ids, starts = file.all_ids(), file.borders[:-1]
+                if len(ids) != entry["n_tokens"] or not np.array_equal(file.ids_at(starts), ids[starts]):
+                    raise ValueError(f"The token file {entry['name']} is damaged.")
+                packed = cut_bytes(ids, file.borders * TOKEN_ID.itemsize).cast(pa.binary())
+                yield pa.record_batch({"key": file.keys, "start": entry["start"] + starts, "token_ids": packed})
 
     entries = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
     return entries.mapInArrow(read_files, "key bigint, start bigint, token_ids binary")
