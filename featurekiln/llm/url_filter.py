@@ -110,21 +110,19 @@ class UrlModels:
             *[F.sum(name).alias(f"{name}_total") for name in CLASSES],
             *[F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES],
         )
-        return cls(order, contexts.where(F.col("accepted_total") + F.col("rejected_total") >= min_context_count), grams)
+        is_frequent = F.col("accepted_total") + F.col("rejected_total") >= min_context_count
+        return cls(order, materialize(contexts.where(is_frequent)), grams)
 
     def _with_log_ratios(self, windows: DataFrame) -> DataFrame:
-        steps = (
-            windows.select("window", "count", _endings(self.order))
-            .select("*", _context())
-            .join(self.contexts, "context", "left")
-            .join(self.grams, "gram", "left")
-        )
+        # Every window has the empty context. Both model tables are stored, so adaptive execution can split such keys.
+        endings = windows.select("window", "count", _endings(self.order)).select("*", _context())
+        steps = endings.join(self.contexts, "context", "left").join(self.grams, "gram", "left")
         counts = [f"{name}{part}" for name in CLASSES for part in ("", "_total", "_kinds")]
         by_length = F.sort_array(F.collect_list(F.struct(F.length("gram"), *counts))).alias("steps")
         log_ratio = F.log(_interpolate("rejected") / _interpolate("accepted")).alias("log_ratio")
         return steps.groupBy("window", "count").agg(by_length).select("window", "count", log_ratio)
 
-    def score(self, urls: DataFrame, broadcast_windows: int = 100_000) -> DataFrame:
+    def score(self, urls: DataFrame, broadcast_windows: int = 20_000) -> DataFrame:
         """Add the ``score`` to each of the distinct URLs: above 0 if it is likelier among the rejected ones.
 
         Each distinct window is smoothed once. The ``broadcast_windows`` most frequent ones are looked up in place, and
