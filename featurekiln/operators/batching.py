@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.values import quotient, shuffle_key
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import join_table
 from featurekiln.operators.ordering import Numbered, number_rows, running_sums
 from featurekiln.operators.sampling import SEED, shuffle_rows
 
@@ -21,9 +20,9 @@ def concatenate(documents: DataFrame, key: str, sequence: str) -> Numbered:
     """
     stored = materialize(documents.withColumn("_length", F.size(sequence)))
     ends = running_sums(stored.select(key, "_length"), [], [key], ["_length"])
-    starts = materialize(ends.select(key, (F.col("_length_so_far") - F.col("_length")).alias("start")))
+    starts = ends.select(key, (F.col("_length_so_far") - F.col("_length")).alias("start"))
     total = stored.agg(F.sum("_length")).first()[0] or 0
-    return Numbered(join_table(stored.drop("_length"), starts, key, how="inner"), total)
+    return Numbered(stored.drop("_length").join(starts, key), total)
 
 
 def next_token_batches(

@@ -16,6 +16,8 @@ MAX_GROUP_ROWS = "spark.featurekiln.maxGroupRows"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Every step of adaptive execution renders its plan as text, which the short form makes cheap for wide tables.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -13,13 +13,12 @@ from featurekiln.session import MAX_GROUP_ROWS, build_session
 from featurekiln.sources.files import CHECKPOINT_DIR
 from tests.odd_tables import write_odd_tables
 
-# The tables are tiny, so the time goes into starting jobs: few tasks and short plan texts.
+# The tables are tiny, so the time goes into starting jobs, which few tasks make quicker.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.ui.explainMode": "simple",
     "spark.log.level": "ERROR",
 }
 
