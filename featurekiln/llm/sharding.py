@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from featurekiln.llm.batches import scramble
 from featurekiln.llm.corpus import stage, unused_name, with_fields
-from featurekiln.operators.ordering import running_sums
+from featurekiln.operators.ordering import Numbered, running_sums
+from featurekiln.session import max_group_rows, shuffle_partitions
 
 FEISTEL_PASSES = 8
 # Plain numbers, unlike a struct, are joined without a cast, so that one shuffle serves both the join and the window.
@@ -69,20 +70,36 @@ def _as_function(permutation: Permutation) -> Callable:
     return position
 
 
-def _with_row_numbers(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def _unfold(folded: DataFrame, run_length: int) -> DataFrame:
+    """Repeat each row with the ``n`` numbers from its ``first`` on. Tasks share the work in runs of bounded length."""
+    bounded = folded.withColumn("last", F.col("first") + F.col("n") - 1)
+    runs = bounded.select("row", "last", F.explode(F.sequence("first", "last", F.lit(run_length))).alias("start"))
+    numbers = F.sequence("start", F.least(F.col("start") + run_length - 1, "last"))
+    dealt = runs.repartition(shuffle_partitions(folded.sparkSession), "start")
+    return dealt.select("row", F.explode(numbers).alias("first"))
+
+
+def _number_rows(df: DataFrame, order: Sequence[str]) -> Numbered:
     """Number the rows from 0. Only their keys are sorted; the rows themselves are shuffled once, to fetch a number.
 
     The key ends in a hash of the whole row, which settles ties and spreads a hot value of ``order`` over all tasks.
+    If some row has too many copies for one task, copies are folded before the shuffle and unfolded after it.
     """
     rows = df.select(F.struct("*").alias("row"), F.struct(*order).alias("order"))
     keyed = rows.selectExpr("*", "xxhash64(order) AS order_hash", "xxhash64(string(row)) AS content")
-    counts = keyed.groupBy("order", *ROW_KEY).agg(F.count("*").alias("copies"))
+    counts = stage(keyed.groupBy("order", *ROW_KEY).agg(F.count("*").alias("copies")))
+    total, most_copies = (n or 0 for n in counts.agg(F.sum("copies"), F.max("copies")).first())
     summed = running_sums(counts, [], ["order", "content"], ["copies"])
     firsts = summed.selectExpr(*ROW_KEY, "copies_so_far - copies AS first")
-    among_copies = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY)) - 1
+
+    limit = max_group_rows(df.sparkSession)
+    is_hot = most_copies > limit
+    held = keyed.groupBy("row", *ROW_KEY).agg(F.count("*").alias("n")) if is_hot else keyed.withColumn("n", F.lit(1))
+    up_to_here = Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    placed = held.join(firsts, ROW_KEY).withColumn("first", F.col("first") + F.sum("n").over(up_to_here) - F.col("n"))
     name = unused_name()
-    numbered = keyed.join(firsts, ROW_KEY).select("row.*", (F.col("first") + among_copies).alias(name))
-    return numbered.withColumn("row_number", F.col(name)).drop(name)
+    numbered = (_unfold(placed, limit) if is_hot else placed).select("row.*", F.col("first").alias(name))
+    return Numbered(numbered.withColumn("row_number", F.col(name)).drop(name), total)
 
 
 def assign_shards(df: DataFrame, order: Sequence[str], n_shards: int, seed: int = 0) -> DataFrame:
@@ -94,9 +111,10 @@ def assign_shards(df: DataFrame, order: Sequence[str], n_shards: int, seed: int
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
-    position = _as_function(Permutation(df.count(), seed))("row_number")
+    numbered, n_rows = _number_rows(df, order)
+    position = _as_function(Permutation(n_rows, seed))("row_number")
     shard, slot = (position % n_shards).cast("int"), F.call_function("div", position, F.lit(n_shards))
-    return with_fields(_with_row_numbers(df, order), F.struct(shard.alias("shard"), slot.alias("slot")))
+    return with_fields(numbered, F.struct(shard.alias("shard"), slot.alias("slot")))
 
 
 def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 20_000) -> DataFrame:

@@ -6,10 +6,13 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from featurekiln.llm import jobs
 from featurekiln.llm.sharding import Permutation, assign_shards, write_shards
+from featurekiln.session import MAX_GROUP_ROWS
 from tests.comparison import assert_same_rows, load_table, rows_of
+from tests.conftest import settings
 from tests.llm.samples import ODD_TEXTS, frame
 
 
@@ -49,6 +52,18 @@ def test_odd_rows_get_even_gapless_shards_under_any_partitioning(cramped, output
     assert pq.read_table(f"{output_dir}/shard=2/shard_file=1")["slot"].to_pylist() == [3, 4, 5]
 
 
+def test_a_huge_group_of_copies_is_shared_among_tasks_with_the_same_result(cramped):
+    # The last two kinds of row differ, although they look alike as text.
+    rows = [(7, "copy")] * 600 + [(number, "own") for number in range(50)] + [(99, None), (99, "null")] * 20
+    docs = frame(cramped, rows, "doc_id bigint, text string")
+    folded = assign_shards(docs, ["doc_id"], 5).withColumn("task", F.spark_partition_id()).collect()
+    with settings(cramped, {MAX_GROUP_ROWS: "1000"}):
+        plain = assign_shards(docs, ["doc_id"], 5).drop("text")
+        assert_same_rows(plain, [(row.doc_id, row.row_number, row.shard, row.slot) for row in folded])
+    assert Counter(row[:2] for row in folded) == Counter(rows)
+    assert max(Counter(row.task for row in folded if row.text == "copy").values()) < 200
+
+
 def test_an_empty_table_gives_no_shards(spark, output_dir):
     assert write_shards(assign_shards(frame(spark, [], "doc_id bigint"), ["doc_id"], 4), output_dir).count() == 0
 
