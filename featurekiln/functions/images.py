@@ -16,7 +16,6 @@ IMAGE_START, IMAGE_END, SCAN_START = b"\xff\xd8", b"\xff\xd9", 0xDA
 FRAME_HEADERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 BARE_MARKERS = frozenset(range(0xD0, 0xD9)) | {0x01}
 MARKER = re.compile(rb"\xff+([^\x00\xff])")
-SCAN_FILLER = bytes(range(0x90, 0xD0))
 
 
 def _read_frame_header(data: bytes | None) -> tuple[int | None, int | None, bool]:
@@ -46,22 +45,6 @@ def jpeg_header(data: Column | str) -> Column:
     return F.pandas_udf(read, "width int, height int, is_whole boolean").asNondeterministic()(data)
 
 
-def _pad_scan(data: bytes) -> bytes:
-    """Put filler before the end marker that follows the pixel data; one inside an earlier segment is a thumbnail's."""
-    offset = len(IMAGE_START)
-    while (marker := MARKER.search(data, offset)) and marker[1] != IMAGE_END[1:]:
-        offset = marker.end()
-        if marker[1][0] not in BARE_MARKERS:
-            offset += int.from_bytes(data[offset : offset + 2], "big")
-    end = marker.start() if marker else len(data)
-    return data[:end] + SCAN_FILLER + IMAGE_END
-
-
-def with_padded_scan(data: Column | str) -> Column:
-    """JPEG bytes with made-up pixel data at their end, which a decoder reads only if the real data ends early."""
-    return F.pandas_udf(lambda images: images.map(_pad_scan), "binary")(data)
-
-
 def _bilinear_weights(old: int, new: int) -> np.ndarray:
     """How much each old pixel adds to each new one. When shrinking, the filter widens so that all of them count."""
     scale = old / new
@@ -85,7 +68,7 @@ def _resize(
 
 
 def resized(image: Column, shorter_side: int) -> Column:
-    """Scale an image of Spark's image source so that its shorter side has the given length, cropping nothing.
+    """Scale a decoded image so that its shorter side has the given length, cropping nothing.
 
     The result is a struct of ``width``, ``height``, the row-wise ``rgb`` bytes and their ``mean_level``.
     """

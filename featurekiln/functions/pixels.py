@@ -61,7 +61,7 @@ def _square(channels: np.ndarray, side: int, seed: int | None, weights: Callable
 
 
 def model_pixels(image: Column, side: int, seed: Column) -> Column:
-    """The normalised levels of a square of an image of Spark's image source, by channel, row and column.
+    """The normalised levels of a square of a decoded image, by channel, row and column.
 
     The shorter side is scaled to ``side`` by averaging areas. With a null ``seed`` the centre is cut out. Otherwise the
     seed fixes a slight zoom, rotation and change of lighting, and where the square is cut.

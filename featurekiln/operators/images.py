@@ -1,61 +1,44 @@
-"""Decoding and resizing image collections, with Spark's own image source doing the decoding."""
+"""Decoding and resizing image collections that are held in a binary column."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import closing
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.images import jpeg_header, resized, with_padded_scan
-from featurekiln.functions.strings import split_piece
-from featurekiln.functions.values import shuffle_key
-from featurekiln.operators.frames import materialize, spread
-from featurekiln.session import run_together
-from featurekiln.sources.files import join_path, temporary_folder
-from featurekiln.sources.folders import write_files
+from featurekiln.functions.images import resized
+from featurekiln.functions.jvm import java_function
+from featurekiln.operators.frames import spread
+from featurekiln.sources.files import join_path
 from featurekiln.sources.runs import Run
 
+DECODED_FIELDS = "width int, height int, data binary"
 RESIZED_COLUMNS = "width int, height int, rgb binary, mean_level double"
-# Spark lists the files of one read in one place, so a collection is decoded in waves of about this many.
-IMAGES_PER_WAVE = 500_000
-FOLDERS_PER_WAVE = 16
+# A stopped job loses the work on about this many images at most.
+IMAGES_PER_WAVE = 50_000_000
 
 
-def read_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The decoded ``image`` of every image file below a folder. Other files are skipped."""
-    return spark.read.format("image").options(dropInvalid=True, recursiveFileLookup=True).load(folder)
-
-
-def _decode_as_files(images: DataFrame, key: str, folder: str) -> DataFrame:
-    write_files(images, folder, F.concat_ws("/", F.pmod(key, F.lit(FOLDERS_PER_WAVE)), key), F.col("data"))
-    named = split_piece(F.col("image.origin"), "/", -1).cast("bigint").alias(key)
-    return read_images(images.sparkSession, folder).select(named, "image")
+def decode_images(df: DataFrame, key: str, data: str) -> DataFrame:
+    """The ``key`` and decoded ``image`` of the JPEGs that decode completely. Null or other data gives no row.
 
+    Each task decodes its own rows, without a shuffle. ``image`` has the ``width``, ``height`` and ``data`` that
+    Spark's image source gives for a file.
+    """
+    image = java_function(df.sparkSession, "JpegDecoder", DECODED_FIELDS)(F.col(data))
+    # A filter for nulls would be pushed below the projection and decode every image a second time.
+    return df.select(key, F.explode(F.array_compact(F.array(image))).alias("image"))
 
-def decode_in_waves(df: DataFrame, key: str, data: str, images_per_wave: int = IMAGES_PER_WAVE) -> Iterator[DataFrame]:
-    """The whole-number ``key`` and decoded ``image`` of the JPEGs that decode completely, in one or more parts.
 
-    The image source reads only files, so a part is laid out in the shared folder and must be stored before the next one
-    is asked for. The decoder fills in silently for pixel data that ends early. To tell, each image is also decoded with
-    made-up data added to its end, which changes the pixels only if some were missing.
-    """
-    whole = df.select(key, F.col(data).alias("data")).withColumn("header", jpeg_header("data")).where("header.is_whole")
-    n_waves = max(1, math.ceil(df.count() / images_per_wave))
-    pending = materialize(
-        whole.select(key, "data", F.pmod(shuffle_key(0, key), F.lit(n_waves)).alias("wave")), ["wave"]
-    )
-    for wave in range(n_waves):
-        images = spread(pending.where(F.col("wave") == wave), key)
-        versions = {"plain": images, "padded": images.withColumn("data", with_padded_scan("data"))}
-        with temporary_folder(df.sparkSession, "images") as folder:
-            layouts = [partial(_decode_as_files, rows, key, join_path(folder, name)) for name, rows in versions.items()]
-            plain, padded = run_together(df.sparkSession, layouts)
-            pixels = F.xxhash64("image.data").alias("pixels")
-            yield plain.select("*", pixels).join(padded.select(key, pixels), [key, "pixels"], "semi").drop("pixels")
+def _key_ranges(keys: DataFrame, key: str, size: int) -> list[tuple[int, int]]:
+    """The first and last key of ranges that hold all the keys, about ``size`` in each."""
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    n_ranges = math.ceil(count / size)
+    if n_ranges <= 1:
+        return [(lowest, highest)] * n_ranges
+    shares = [number / n_ranges for number in range(1, n_ranges)]
+    lasts = sorted({*keys.agg(F.percentile_approx(key, shares)).first()[0], highest})
+    return list(zip([lowest, *[last + 1 for last in lasts]], lasts))
 
 
 def resize_into_store(
@@ -63,8 +46,9 @@ def resize_into_store(
 ) -> DataFrame:
     """Resize the whole JPEG images of a binary column into ``<store_dir>/<shorter_side>`` and return that store.
 
-    ``key`` is a whole number that identifies an image. Each wave is committed by itself and images that are stored
-    already are skipped, so a stopped job carries on where it was.
+    ``key`` is a whole number that identifies an image. A wave is a range of keys, so it reads only its own part of a
+    table that is stored in key order. Each wave is committed by itself and images that are stored already are skipped,
+    so a stopped job carries on where it was.
     """
     spark = df.sparkSession
     store = Run(spark, join_path(store_dir, str(shorter_side)))
@@ -73,9 +57,11 @@ def resize_into_store(
         reader = spark.read.schema(f"`{key}` bigint, {RESIZED_COLUMNS}")
         return reader.parquet(*[store.path(name) for name in store.names()])
 
-    missing = df.select(key, data).join(stored().select(key), key, "anti")
-    with closing(decode_in_waves(missing, key, data, images_per_wave)) as waves:
-        for images in waves:
-            scaled = images.select(key, resized(F.col("image"), shorter_side).alias("new")).select(key, "new.*")
-            store.save(f"wave-{len(list(store.names())):06d}", scaled)
+    missing, n_stored = df.select(F.col(key).cast("bigint"), data), len(list(store.names()))
+    if n_stored:
+        missing = missing.join(stored().select(key), key, "anti")
+    for wave, (first, last) in enumerate(_key_ranges(missing.select(key), key, images_per_wave), n_stored):
+        images = decode_images(spread(missing.where(F.col(key).between(first, last)), key), key, data)
+        scaled = images.select(key, resized(F.col("image"), shorter_side).alias("new")).select(key, "new.*")
+        store.save(f"wave-{wave:06d}", scaled)
     return stored()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,7 @@ from featurekiln.functions.pixels import model_pixels
 from featurekiln.functions.strings import decode_base64, escape_name, without_suffix, zero_pad
 from featurekiln.functions.values import fill, shuffle_key
 from featurekiln.operators.frames import append, materialize, spread
-from featurekiln.operators.images import decode_in_waves, resize_into_store
+from featurekiln.operators.images import decode_images, resize_into_store
 from featurekiln.operators.joins import drop_members, join_table, keep_members
 from featurekiln.operators.labels import class_list
 from featurekiln.operators.ordering import drop_end_groups, most_frequent_keys, number_runs, number_within
@@ -247,11 +246,11 @@ def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = No
     chosen = keep_members(_read_lines(spark, input_dir), photos, "line_no")
     seed = F.when(F.col("split") == "train", shuffle_key(SEED, "line_no"))
     pixels = model_pixels(F.col("image"), side, seed).alias("pixels")
-    with Run.start(spark, output_dir) as run, closing(decode_in_waves(_decoded(chosen), "line_no", "image")) as waves:
+    images = decode_images(spread(_decoded(chosen), "line_no"), "line_no", "image")
+    with Run.start(spark, output_dir) as run:
         labelled = join_table(photos, run.save("classes", class_list(photos, "short_name").rows))
         columns = ["line_no", "split", F.col("label_index").cast("int"), pixels]
-        parts = [materialize(images.join(labelled, "line_no").select(columns)) for images in waves]
-        return run.save("arrays", append(parts), partition_by=["split"])
+        return run.save("arrays", images.join(labelled, "line_no").select(columns), partition_by=["split"])
 
 
 def folder_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.images import jpeg_header
 from featurekiln.functions.pixels import denormalize_pixels, model_pixels
-from featurekiln.operators.images import resize_into_store
+from featurekiln.operators.images import decode_images, resize_into_store
 from featurekiln.plans import faces
 from featurekiln.sources.runs import Run
 from tests.comparison import assert_same_rows, load_table
@@ -81,6 +81,20 @@ def test_a_scan_that_ends_early_gives_no_row_even_with_an_end_marker(spark, pict
     assert_same_rows(resize_into_store(frame, "id", "data", output_dir, 10).select("id"), [(0,)])
 
 
+def test_images_are_decoded_once_where_they_are_and_as_the_image_source_does(spark, pictures, tmp_path):
+    # The last header is made up for the test: it promises 65,000 by 65,000 pixels.
+    size_at = pictures[0].index(b"\xff\xc0") + 5
+    boastful = pictures[0][:size_at] + (65_000).to_bytes(2, "big") * 2 + pictures[0][size_at + 4 :]
+    frame = spark.createDataFrame(list(enumerate([*pictures, boastful])), "id bigint, data binary")
+    decoded = decode_images(frame, "id", "data")
+    for number, picture in enumerate(pictures[:3]):
+        (tmp_path / f"{number}.jpg").write_bytes(picture)
+    fields = ["image.width", "image.height", F.md5("image.data").alias("pixels")]
+    assert_same_rows(decoded.select(fields), spark.read.format("image").load(str(tmp_path)).select(fields))
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("JpegDecoder") == 1 and "Exchange" not in plan
+
+
 def test_model_pixels_average_areas_and_vary_only_with_a_seed(spark):
     # A made-up grey image of 4 rows and 10 columns, whose levels rise from left to right.
     ramp = bytes(25 * column for _ in range(4) for column in range(10))
