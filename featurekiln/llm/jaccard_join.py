@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 from featurekiln.llm.batches import borders_of, find_sorted, per_text, slices, struct_of
 from featurekiln.llm.components import connected_components
 from featurekiln.llm.corpus import plain_text, stage, with_fields
-from featurekiln.llm.set_partitions import Segments, ShingleSets, Similarity, connect_similar
+from featurekiln.llm.set_partitions import Segments, ShingleSets, Similarity, connect_similar, count_similar
 
 LINKS = "a bigint, b bigint"
 NO_ANCHOR = np.iinfo(np.int64).max
 MAX_BROADCAST_KEYS = 1_000_000
+BLOCK_WEIGHT = 500_000
 # What a document costs in a block apart from its shingles, counted in shingles.
 DOCUMENT_WEIGHT = 50
 # About this many members of a family that fills several blocks go to all of them, which ties its parts together.
@@ -99,7 +100,7 @@ def _turns(count: Column) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), count - 1)
 
 
-def _pack_into_blocks(suspects: DataFrame, texts: DataFrame, block_weight: int) -> DataFrame:
+def _pack_into_blocks(suspects: DataFrame, texts: DataFrame, block_weight: int, scouts: bool = True) -> DataFrame:
     """Give each suspect its text and a ``block``. A family of one anchor is salted over as many blocks as it fills."""
     n_suspects, weight = suspects.agg(F.count("*"), F.sum("weight")).first()
     n_blocks = (weight or 0) // block_weight + 1
@@ -110,7 +111,7 @@ def _pack_into_blocks(suspects: DataFrame, texts: DataFrame, block_weight: int)
     )
     is_scout = (F.col("per_scout") >= F.col("n_salts")) & (F.pmod(F.hash("id"), "per_scout") == 0)
     own_salt = F.pmod(F.xxhash64("id"), F.coalesce("n_salts", F.lit(1)))
-    salts = F.when(is_scout, _turns(F.col("n_salts"))).otherwise(F.array(own_salt))
+    salts = F.when(is_scout & F.lit(scouts), _turns(F.col("n_salts"))).otherwise(F.array(own_salt))
     places = (
         suspects.join(large_families, "anchor", "left")
         .select("id", "anchor", F.explode(salts).alias("salt"))
@@ -135,6 +136,17 @@ def _link_within(members: DataFrame, keys: list[str], similarity: Similarity) ->
     return members.groupBy(*keys).applyInArrow(link, LINKS)
 
 
+def _count_within(members: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """Join each block's probing texts with its indexed ones, and return just the number of links found per text."""
+
+    def count(block: pa.Table) -> pa.Table:
+        ids, *facts = (block[name].to_numpy() for name in ("id", "copies", "is_indexed", "is_probing"))
+        counts = count_similar(block["text"].combine_chunks(), ids, *facts, similarity)
+        return pa.table({"id": ids, "n_links": counts}).filter(counts > 0)
+
+    return members.groupBy(*keys).applyInArrow(count, "id bigint, n_links bigint")
+
+
 def _index_across_blocks(residents: DataFrame, similarity: Similarity) -> DataFrame:
     """For each signature that can match across blocks: its list lengths in each block, and in all of them."""
 
@@ -222,7 +234,7 @@ def near_duplicate_groups(
     similarity: Similarity = Similarity(),
     key: str = "doc_id",
     text: str = "text",
-    block_weight: int = 500_000,
+    block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
     """For every row its integer key, ``n_shingles`` and ``component_id``, the smallest key that links lead to.
 
@@ -255,6 +267,43 @@ def near_duplicate_groups(
     )
 
 
+def count_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    key: str = "doc_id",
+    text: str = "text",
+    block_weight: int = BLOCK_WEIGHT,
+) -> DataFrame:
+    """For every row its key and ``n_links``, the exact number of other rows whose texts are linked with its own.
+
+    Rows are judged by their texts alone, so null and repeated keys count like any others, and a null or wordless text
+    has no links. Equal sets are counted without being compared, and no pair leaves its task. But every link between
+    different sets is verified, which ``near_duplicate_groups`` avoids: use that where the groups are all that matters.
+    """
+    rows = docs.select(F.col(key).alias("key"), plain_text(text).alias("text")).withColumn("content", F.col("text"))
+    profiles = stage(_profiles(rows, similarity))
+    sets = stage(
+        profiles.where("n_shingles > 0")
+        .groupBy("fingerprint", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+        .agg(F.first("content").alias("text"), F.count("*").alias("copies"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    texts = sets.select("id", "text", "copies", F.col("id").alias("component"))
+    suspects = stage(_suspects(texts, similarity).join(sets.select("id", "weight"), "id"))
+    blocks = stage(_pack_into_blocks(suspects, texts, block_weight, scouts=False))
+    alone = blocks.withColumns({"is_indexed": F.lit(True), "is_probing": F.lit(True)})
+    visits = stage(_visits(blocks, stage(_index_across_blocks(blocks, similarity)), similarity))
+    totals = (
+        sets.selectExpr("id", "copies - 1 AS n_links")
+        .union(_count_within(alone, ["block"], similarity))
+        .union(_count_within(_meetings(blocks, visits, block_weight), ["block", "turn"], similarity))
+        .groupBy("id")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    counted = profiles.join(sets.select("fingerprint", "id").join(totals, "id"), "fingerprint", "left")
+    return counted.select(F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featurekiln.llm import bpe, html_extraction, quality_rules, sharding, token_store, url_filter, warc
 from featurekiln.llm.corpus import plain_text, read_corpus
 from featurekiln.llm.decontamination import flag_contaminated
-from featurekiln.llm.jaccard_join import near_duplicate_groups
+from featurekiln.llm.jaccard_join import count_links, near_duplicate_groups
 from featurekiln.llm.language_id import LanguageProfiles
 from featurekiln.llm.pieces import count_ids, tokenizer_path
 from featurekiln.llm.set_partitions import Similarity
@@ -23,6 +23,7 @@ N_SHARDS = 24
 END_OF_DOCUMENT = 1
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+NEAR_COPIES = Similarity(shingle_words=3, percent=90)
 URL_RULES = [
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -81,7 +82,12 @@ def token_files(
 
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are linked at a similarity of 0.9."""
-    return near_duplicate_groups(spread(read_corpus(spark, input_dir, "documents")), Similarity(3, 90))
+    return near_duplicate_groups(spread(read_corpus(spark, input_dir, "documents")), NEAR_COPIES)
+
+
+def near_duplicate_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the near duplicates of every document, for weighting copies down instead of dropping them."""
+    return count_links(spread(read_corpus(spark, input_dir, "documents")), NEAR_COPIES)
 
 
 def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ similar set is found however the units are spent, so each set spends them where
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -141,13 +142,12 @@ class InvertedIndex:
         return self._entries[ranges(self._starts[lists], self.lengths[lists])]
 
 
-def connect_similar(
-    texts: pa.Array, groups: np.ndarray, is_indexed: np.ndarray, is_probing: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """Merge the ``groups`` of every probing text and the indexed texts that it is linked with, and return them.
+def _linked_pairs(
+    texts: pa.Array, is_indexed: np.ndarray, is_probing: np.ndarray, similarity: Similarity, is_wanted: Callable
+) -> Iterator[tuple[int, int]]:
+    """The places of each probing text and of each indexed text that it is linked with, once.
 
-    Candidates that are in the same group already are skipped, so a group of near copies takes about one
-    verification per text rather than one per pair.
+    ``is_wanted(probe, others)`` says which candidates to verify. Its answer may change as pairs are taken.
     """
     segments = Segments(texts, similarity)
     text_of, deletions = segments.set_of_entry, segments.deletions()
@@ -162,14 +162,15 @@ def connect_similar(
     units = segments.allocate(n_others, shortened.lengths[larger], whole.lengths[smaller])
     equal[units < 1] = larger[units < 2] = smaller[units[segments.segment_of_shingle] < 2] = -1
 
-    groups, parities, first_shingle = groups.copy(), segments.parities(), borders_of(segments.size)
+    last_probe, parities, first_shingle = np.full(len(texts), -1), segments.parities(), borders_of(segments.size)
     for entry in np.flatnonzero(is_probing[text_of]):
         probe, first, count = text_of[entry], segments.first_segment[entry], segments.n_segments[entry]
         is_candidate = np.zeros(len(text_of), bool)
         is_candidate[whole.entries(equal[first : first + count])] = True
         is_candidate[shortened.entries(larger[first : first + count])] = True
         is_candidate[whole.entries(smaller[first_shingle[entry] : first_shingle[entry + 1]])] = True
-        candidates = np.flatnonzero(is_candidate & (groups[text_of] != groups[probe]))
+        candidates = np.flatnonzero(is_candidate)
+        candidates = candidates[is_wanted(probe, text_of[candidates])]
         if not len(candidates):
             continue
         sketches = sliding_window_view(parities, count)
@@ -178,10 +179,45 @@ def connect_similar(
         own = segments.shingles[first_shingle[entry] : first_shingle[entry + 1]]
         for candidate, allowed in zip(candidates[least <= most], most[least <= most]):
             other = text_of[candidate]
-            if groups[other] == groups[probe]:
+            if last_probe[other] == probe or not is_wanted(probe, other):
                 continue
+            last_probe[other] = probe
             theirs = segments.shingles[first_shingle[candidate] : first_shingle[candidate + 1]]
             is_close = len(np.setxor1d(own, theirs, assume_unique=True)) <= allowed
             if is_close and similarity.links(texts[probe].as_py(), texts[other].as_py()):
-                groups[groups == groups[probe]] = groups[other]
+                yield probe, other
+
+
+def connect_similar(
+    texts: pa.Array, groups: np.ndarray, is_indexed: np.ndarray, is_probing: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Merge the ``groups`` of every probing text and the indexed texts that it is linked with, and return them.
+
+    Candidates that are in the same group already are skipped, so a group of near copies takes about one
+    verification per text rather than one per pair.
+    """
+    groups = groups.copy()
+
+    def is_apart(probe: int, others: np.ndarray) -> np.ndarray:
+        return groups[others] != groups[probe]
+
+    for probe, other in _linked_pairs(texts, is_indexed, is_probing, similarity, is_apart):
+        groups[groups == groups[probe]] = groups[other]
     return groups
+
+
+def count_similar(
+    texts: pa.Array,
+    ids: np.ndarray,
+    copies: np.ndarray,
+    is_indexed: np.ndarray,
+    is_probing: np.ndarray,
+    similarity: Similarity,
+) -> np.ndarray:
+    """For each text the ``copies`` of its partners. A pair counts only where its higher id probes its lower one."""
+    counts = np.zeros(len(texts), np.int64)
+    pairs = _linked_pairs(texts, is_indexed, is_probing, similarity, lambda probe, others: ids[others] < ids[probe])
+    for probe, other in pairs:
+        counts[probe] += copies[other]
+        counts[other] += copies[probe]
+    return counts

@@ -10,7 +10,7 @@ import pytest
 
 from featurekiln.llm import jobs, jobs_sql
 from featurekiln.llm.components import connected_components
-from featurekiln.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from featurekiln.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 from featurekiln.llm.set_partitions import Segments, Similarity, connect_similar
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.samples import ODD_TEXTS, documents, frame, made_up_words
@@ -89,6 +89,16 @@ def test_the_join_is_exact_when_groups_are_spread_over_many_blocks(cramped, simi
     assert_same_rows(found, brute_force(texts, similarity))
 
 
+def test_links_are_counted_once_each_across_blocks_bands_and_copies(spark):
+    texts = [*families(0, [2, 33, 130], 20), *families(1, [66], 120), *ODD_TEXTS * 2, *["A B", "a  b"] * 40]
+    sets = [shingles(text, 3) for text in texts]
+    n_links = [sum(100 * len(own & other) >= 80 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    keys = [number % 200 or None for number in range(len(texts))]
+    docs = frame(spark, [(*row, "mine") for row in zip(keys, texts)], "doc_id bigint, text string, copies string")
+    assert_same_rows(count_links(docs, Similarity(3, 80), block_weight=2000), list(zip(keys, n_links)))
+    assert count_links(documents(spark, [])).collect() == []
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked():
     words, everyone = [f"w{number}" for number in range(12)], np.ones(3, bool)
     texts = pa.array([" ".join(words), " ".join(words[:11]), " ".join(words[2:])])
