@@ -23,7 +23,8 @@ FURNITURE_NAME = re.compile(
     r"complementary|consent|contentinfo|cookies?(bar)?|copyright|crumbs|cta|dialog|disclaimer|discussion|disqus|foot|"
     r"\w*footer|gdpr|legal|login|masthead|\w*menu|modal|(top|main|site|side|sub)?nav(bar|igation)?|newsletter|notices?|"
     r"overlay|pager|pagination|paywall|popup|promo(tion)?|rail|recommend\w+|related|repl(y|ies)|respon(d|ses)|search|"
-    r"shar(e|ing)|side(bar)?|signup|social|sponsor\w*|subscri\w+|tags|teasers?|toolbar|topbar|trending|widgets?)\b"
+    r"shar(e|ing)|side(bar)?|signup|social|sponsor\w*|subscri\w+|tags|teasers?|toolbar|topbar|trending|widgets?|"
+    r"anzeigen?|kommentare?|werbung|commentaires?|publicite|comentarios?|publicidad)\b"
 )
 HEADER_NAME = re.compile(r"\b\w*header\b")
 ARTICLE_NAME = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
@@ -46,6 +47,7 @@ SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 MAX_NOTICE_CHARS = 250
 LINE_CHARS = 40
 MAX_POST_BLOCKS = 6
+MIN_OPENING_PARAGRAPHS = 2
 
 
 class Features(NamedTuple):
@@ -105,6 +107,7 @@ class _Layout:
         self.headers = self._within(lambda box: self._is_header(box) and box not in wrappers)
         self.marked = self._within(is_article)
         self.places = self._places()
+        self.opening = self._opening()
         self.core, self.usual_look = self._densest()
         self.headline = self._headline()
         self.article = self._article()
@@ -176,8 +179,41 @@ class _Layout:
                 places[element] = container, _look(element) if element.parent is container else look
         return places
 
+    def _is_title(self, block: Block) -> bool:
+        return block.text in self.page.title and 2 * len(block.text) >= len(self.page.title)
+
+    def _opening(self) -> Element | None:
+        """The container of the leading heading, if it has full paragraphs of its own and is not the whole page."""
+        blocks = [block for block in self.page.blocks if block.element not in self.furniture and block.link_share < 1]
+        headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
+        leading = (
+            [block for block in headings if block.element in self.marked]
+            or list(filter(self._is_title, headings))
+            or [block for block in headings if block.element.tag == "h1"]
+            or headings
+        )
+        paragraphs = Counter(
+            self.places[block.element][0]
+            for block in blocks
+            if block.element.tag == "p" and len(block.text) >= LINE_CHARS and block.text.endswith(SENTENCE_ENDS)
+        )
+        box = self.places[leading[0].element][0] if leading else self.root
+        return box if box.parent and paragraphs[box] >= MIN_OPENING_PARAGRAPHS else None
+
+    def _has_body_after(self, opening: Element) -> bool:
+        boxes = [box for box in self.inner if box not in self.furniture and _size(box) > 1]
+        declared = list(filter(is_article, boxes))
+        # Several declared articles side by side are comments or teasers, and not a body.
+        bodies = [box for box in declared[:1] if _holds(box, declared[-1].first)]
+        bodies += [box for box in boxes if ARTICLE_NAME.search(self.words[box])]
+        return any(box.first >= opening.end for box in bodies)
+
     def _densest(self) -> tuple[Element, tuple[str, str]]:
-        """The container whose like-looking parts hold the most unlinked text. Text one level down counts a third."""
+        """The container whose like-looking parts hold the most unlinked text. Text one level down counts a third.
+
+        An opening that no named body follows is the story itself, and outweighs much longer comments.
+        """
+        story = self.opening and not self._has_body_after(self.opening) and (self.opening, _look(self.root))
         scores, titled = Counter(), set()
         for block in self.page.blocks:
             if block.element in self.furniture or block.element in self.headers:
@@ -192,7 +228,8 @@ class _Layout:
 
         def merit(place: tuple[Element, tuple]) -> float:
             box = place[0]
-            signs = [(box in self.marked, 8), (box in titled, 3), (ARTICLE_NAME.search(self.words[box]), 2)]
+            is_named = ARTICLE_NAME.search(self.words[box])
+            signs = [(place == story, 16), (box in self.marked, 8), (box in titled, 3), (is_named, 2)]
             return scores[place] * math.prod(factor for is_given, factor in signs if is_given)
 
         return max(scores, key=merit, default=self.places[self.root])
@@ -203,7 +240,7 @@ class _Layout:
         for number, block in enumerate(blocks):
             element = block.element
             if element.tag in HEADINGS and element not in self.furniture:
-                is_title = block.text in self.page.title and 2 * len(block.text) >= len(self.page.title)
+                is_title = self._is_title(block)
                 is_own = element in self.marked or ARTICLE_NAME.search(self.words[element.parent])
                 is_outranked = number < self.core.first - 1 and blocks[self.core.first].element.tag in HEADINGS
                 is_site_name = not is_own and (element in self.headers or is_outranked or block.link_share == 1)
@@ -222,13 +259,13 @@ class _Layout:
         return offers[0] if offers else self.core
 
     def parts_of_core(self) -> set[Element]:
-        """What lies in the core, or in one of its like-styled siblings over which an article is split."""
+        """What lies in the core, in an opening just before it, or in like-styled siblings over which it is split."""
         core = self.core
         if core is self.root:
             return set(self.page.elements)
         may_be_split = core.tag == "section" or core.tag == "div" and core.style
         twins = {box for box in self.inner if may_be_split and box.parent is core.parent and _look(box) == _look(core)}
-        return self._within(lambda box: box is core or box in twins)
+        return self._within(lambda box: box is core or box in twins or box is self.opening and box.end == core.first)
 
     def end_of_article(self) -> int:
         """An appendix without an element of its own ends the article at its heading."""

@@ -31,6 +31,9 @@ CLOSED_BY = {
 }
 CLOSED_BY_ANY_BLOCK = HEADINGS | {"p"}
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Custom elements and inline adverts that are set apart from the text around them, as a div would be.
+CUSTOM_BOX = re.compile(r"\b(ads?|banner|comments?|consent|cookies?|footer|header|menu|nav(bar)?|sidebar)\b")
+INLINE_ADVERT = re.compile(r"\b(ads?|adsby\w+|adverts?|advertis\w+|sponsored)\b", re.IGNORECASE)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits are beyond Unicode already, and Python refuses to read a number with thousands of them.
 LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -71,7 +74,7 @@ class _PageReader(HTMLParser):
         super().__init__()
         self.element = Element("body", "", "", None, 0, 0)
         self.elements, self.blocks, self.title = [self.element], [], []
-        self._open: list[tuple[str, bool]] = []
+        self._open: list[tuple[str, bool, bool]] = []
         self._n_open: Counter[str] = Counter()
         self._n_hiding = self._link_chars = self._last_depth = self._least_depth = 0
         self._parts: list[str] = []
@@ -93,20 +96,29 @@ class _PageReader(HTMLParser):
         hides = tag in TEXTLESS_TAGS
         if values and tag not in ("html", "body"):
             hides |= "hidden" in values or bool(HIDING_STYLE.search(values.get("style") or ""))
+        n_elements = len(self.elements)
         if tag in BLOCK_TAGS:
             self._end_block()
             while self.element.tag in CLOSED_BY.get(tag, CLOSED_BY_ANY_BLOCK) and not self._is_in_textless():
                 self.handle_endtag(self.element.tag)
-            names = " ".join(filter(None, map(values.get, NAMING_ATTRIBUTES))) if values else ""
-            parent = self.element
-            self.element = Element(tag, values.get("class") or "", names, parent, parent.depth + 1, len(self.blocks))
-            self.elements.append(self.element)
+            self._start_element(tag, values)
+        elif "-" in tag and CUSTOM_BOX.search(tag) or INLINE_ADVERT.search(values.get("class") or ""):
+            self._end_block()
+            self._start_element("div", values, tag)
         elif tag == "a" and "href" not in values:
             return
-        self._open.append((tag, hides))
+        self._open.append((tag, hides, len(self.elements) > n_elements))
         self._n_open[tag] += 1
         self._n_hiding += hides
 
+    def _start_element(self, tag: str, values: dict[str, str | None], own_name: str = "") -> None:
+        # A label of one word says what kind of box it is; a longer one may be a title with any words in it.
+        label = values.get("aria-label") or ""
+        names = " ".join(filter(None, [own_name, *map(values.get, NAMING_ATTRIBUTES), label.isalpha() and label]))
+        parent = self.element
+        self.element = Element(tag, values.get("class") or "", names, parent, parent.depth + 1, len(self.blocks))
+        self.elements.append(self.element)
+
     def _is_in_textless(self) -> bool:
         return bool(self._n_hiding) and any(self._n_open[tag] for tag in TEXTLESS_TAGS)
 
@@ -119,10 +131,10 @@ class _PageReader(HTMLParser):
                 pass
 
     def _close_innermost(self) -> str:
-        tag, hides = self._open.pop()
+        tag, hides, is_box = self._open.pop()
         self._n_open[tag] -= 1
         self._n_hiding -= hides
-        if tag in BLOCK_TAGS:
+        if is_box:
             self._end_block()
             self.element.end, self.element = len(self.blocks), self.element.parent
             self._least_depth = min(self._least_depth, self.element.depth)

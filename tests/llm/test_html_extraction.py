@@ -64,6 +64,22 @@ LAYOUTS = {
         <div>{MENU}</div><div>{H1}<blockquote><p>{FIRST}</blockquote><ul><li>Nobody</ul>
         <table><tr><td>expected<td>it</table><pre>{LAST}</pre></div>""",
     "linked line": f'<article>{H1}<P>{FIRST}<P><a href="/x">{SHORT}</a><P><b>{LAST}</article><div>{MENU}</div>',
+    "bare comments": f'<div class="a">{H1}{TEXT}</div><div class="b">{f"<div class=c>{TALK}</div>" * 8}</div>',
+    "comments as lines": f"<div>{H1}{TEXT}</div><div>{f'<p><b>Sam</b>: {CHATTER}<a href=#r>Reply</a>' * 8}</div>",
+    "comments as articles": f"<div>{MENU}</div><div>{H1}{TEXT}</div><div>{f'<article>{TALK}</article>' * 4}</div>",
+    "long replies in main": f"<main><article>{H1}{TEXT}</article>{f'<article>{TALK * 5}</article>' * 2}</main>",
+    "linked site name": f"""
+        <div><h1><a href="/">Daily</a></h1>{MENU}</div><div><h2>{HEADLINE}</h2>{TEXT}</div>
+        <div><h3>About</h3>{TALK}{TALK}</div>""",
+    "inline adverts": f"""
+        <article>{H1}<p>{FIRST}<span class="advert">Buy boots.</span></p><ins class="ad-unit">Buy hats.</ins>
+        <p>{SHORT}</p><div aria-label="Advertisement">{TALK}</div><p>{LAST}</p></article>""",
+    "custom elements": f"""
+        <site-header>{MENU}</site-header><cookie-banner>{TALK}</cookie-banner>{H1}<p>{FIRST}
+        <p>Nobody <x-word>expected</x-word> it<p>{LAST}</p><site-footer>{TALK}</site-footer>""",
+    "names in German": f"""
+        <div id="kopf">{MENU}</div><div id="inhalt">{H1}{TEXT}<div class="werbung">{TALK}</div></div>
+        <div id="kommentare">{TALK * 5}</div>""",
 }
 
 
@@ -91,6 +107,12 @@ def test_the_article_is_found_in_any_layout(layout, fitted):
         assert " ".join(content_blocks(f"<html>{TITLE}<body>{LAYOUTS[layout]}", weights)) == " ".join(ARTICLE)
 
 
+@pytest.mark.parametrize("body", ['<div class="story-body">{}</div>', "<article>{}</article>", "<main>{}</main>"])
+def test_a_long_introduction_does_not_hide_the_body(body):
+    page = f"<nav>{MENU}</nav><div><div>{H1}{TEXT}</div>{body.format(TALK * 6)}</div>"
+    assert content_blocks(page) == [*ARTICLE, *[CHATTER.strip()] * 6]
+
+
 def test_references_and_white_space():
     page = "<article><p>\n a&amp;b &lt;i&gt; caf&eacute;&#x21; &amp;amp;\t un<em>broken</em><!-- c -->.<br>next </p>"
     assert content_blocks(page + "<pre>x\n  y</pre>") == ["a&b <i> café! &amp; unbroken. next", "x y"]
