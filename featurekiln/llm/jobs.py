@@ -1,6 +1,6 @@
 """The operators applied to the whole corpus tables in ``input_dir``, with production parameters.
 
-Each job returns one row per document or page. Jobs that write files put them in a new folder in ``output_dir``, or
+Most jobs return one row per document or page. Jobs that write files put them in a new folder in ``output_dir``, or
 else in the shared scratch folder, and report on the files as read back.
 """
 
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.llm import bpe, html_extraction, quality_rules, sharding, token_store, url_filter, warc
+from featurekiln.llm import bpe, chat, html_extraction, quality_rules, sharding, spelling, token_store, url_filter, warc
 from featurekiln.llm.corpus import plain_text, read_corpus
 from featurekiln.llm.decontamination import flag_contaminated
+from featurekiln.llm.hard_negatives import mine_hard_negatives
 from featurekiln.llm.jaccard_join import count_links, near_duplicate_groups
 from featurekiln.llm.language_id import LanguageProfiles
 from featurekiln.llm.pieces import count_ids, tokenizer_path
@@ -143,3 +144,20 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     rules = small_frame(spark, URL_RULES, "verdict string, host string, path string")
     pages = read_corpus(spark, input_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, rules).drop("url")
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Point every word of the documents to its usual spelling, and to the root of its group of spellings."""
+    docs = spread(read_corpus(spark, input_dir, "documents"))
+    occurrences = docs.select(F.explode(spelling.letter_runs("text")).alias("word"))
+    return spelling.group_spellings(spelling.count_words(occurrences))
+
+
+def formatted_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Render the conversations as training text, with a loss mask over what the assistant says."""
+    return chat.format_chats(chat.as_log(read_corpus(spark, input_dir, "conversations")))
+
+
+def hard_negatives(spark: SparkSession, input_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triples from all embeddings, for the anchors whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read_corpus(spark, input_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
