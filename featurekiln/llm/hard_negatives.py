@@ -96,7 +96,9 @@ def _search(trees: DataFrame, queries: Queries, k: int) -> DataFrame:
             for packed in batch["tree"]:
                 CoverTree.from_bytes(packed.as_py()).search(lists)
         query, window, _ = filled = np.nonzero(lists.scores != NO_SCORE)
-        yield pa.record_batch({"query": query, "window": window, "id": lists.ids[filled], "score": lists.scores[filled]})
+        yield pa.record_batch(
+            {"query": query, "window": window, "id": lists.ids[filled], "score": lists.scores[filled]}
+        )
 
     found = trees.mapInArrow(search, "query bigint, window bigint, id bigint, score bigint")
     try:

@@ -106,7 +106,9 @@ def _search(entries: pa.Table) -> pa.Table:
     matched, places = np.unique(queries[hits], return_index=True)
     best = entries.take(lanes[hits[places]] * LANE + lowest_bit(near[hits[places]]))
     n_near = list_sums(np.bitwise_count(near), n_lanes)[matched]
-    return pa.table({"word": entries["word"].take(matched), "n_near": n_near, "form": best["word"], "form_n": best["n"]})
+    return pa.table(
+        {"word": entries["word"].take(matched), "n_near": n_near, "form": best["word"], "form_n": best["n"]}
+    )
 
 
 def _near_words(vocabulary: DataFrame, group_words: int) -> DataFrame:
