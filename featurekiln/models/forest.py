@@ -1,68 +1,75 @@
-"""Random forests from ``pyspark.ml`` on named columns, with what it leaves out: per-tree and out-of-bag output."""
+"""Random forests with exact splits, a bag of rows per tree, and any depth.
+
+All trees grow together. While nodes are too large for a task, each level is split by aggregations over the whole table,
+so the number of passes follows that depth and not the number of trees. Then the rows are dealt out by open node, and
+every branch is finished in its own task. Both steps follow one rule, so the model does not depend on where they meet,
+nor on the layout of the table or the size of the cluster.
+"""
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from functools import cached_property, partial
-from itertools import accumulate, count
+from dataclasses import asdict, dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import dot, total
-from featurekiln.functions.values import shuffle_key
-from featurekiln.operators.frames import append, cached
-from featurekiln.operators.matrices import from_matrix, to_matrix
-from featurekiln.operators.sampling import SEED, bootstrap_weight
-from featurekiln.session import run_together
-from featurekiln.sources.files import join_path, temporary_folder
+from featurekiln.functions.arrays import total
+from featurekiln.functions.hashing import mix
+from featurekiln.functions.values import finite, is_finite
+from featurekiln.models.bags import bootstrap_draws
+from featurekiln.models.level_search import LevelSearch, example_arrays
+from featurekiln.models.node_table import CROWN, NODE_COLUMNS, NodeTable, node_rows
+from featurekiln.models.tree_growth import LEAF, MAX_TASK_ROWS, NODE, SUMS, SplitRule, TaskSearch, Trees, grow
+from featurekiln.operators.frames import cached, materialize
+from featurekiln.operators.parcels import PARCELS, deliver, pack, records, unpack
+from featurekiln.operators.sampling import SEED
+from featurekiln.session import max_group_rows
 from featurekiln.sources.runs import Run
 
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 50_000, 1_000_000
-SMALL_TABLE_TASKS = 8
-ROWS_PER_TREE_GROUP = 5_000
-# Spark adds the number of a partition to the seed, so the seeds of two groups must lie far apart.
-SEED_STEP = 1_000_003
-MAX_DEPTH, BINS = 10, 32
-
-ForestModel = RandomForestRegressionModel | RandomForestClassificationModel
+# Packed numbers take little room, so a task grows a branch from this many times the rows of an ordinary group.
+GROUPS_PER_BRANCH = 5
 
 
 @dataclass(frozen=True)
 class Feature:
-    """A numeric input column, the raw column it stems from and, for category codes from 0, how many there are."""
+    """A numeric input column and the raw column it stems from. The codes of a category have no order."""
 
     name: str
     source: str
-    levels: int | None = None
+    is_category: bool = False
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Each level of depth is one pass over the data, and splits fall between ``bins``.
+    """How a forest is grown. Without ``max_depth``, nodes split until their targets are equal or too few are left.
 
-    There are never fewer bins than a feature has categories.
+    With ``bootstrap``, each tree draws ``sample_rows`` rows on average, by default as many as there are. ``min_leaf``
+    counts distinct rows. Targets are rounded to whole multiples of ``target_unit``.
     """
 
     trees: int = 40
     min_leaf: int = 1
     feature_share: float = 1.0
-    max_depth: int = MAX_DEPTH
-    bins: int = BINS
+    max_depth: int | None = None
+    sample_rows: int | None = None
     bootstrap: bool = True
-    sample_share: float = 1.0
-    classify: bool = False
+    target_unit: float = 2.0**-24
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.min_leaf, 1 if self.sample_rows is None else self.sample_rows) < 1:
+            raise ValueError("The numbers of trees, of rows per leaf and of rows per sample must be at least 1.")
+
+    def rule(self, features: Sequence[Feature]) -> SplitRule:
+        is_category = np.array([feature.is_category for feature in features])
+        return SplitRule(is_category, max(1, int(self.feature_share * len(features))), self.min_leaf, self.max_depth)
+
 
 def plain_features(names: Sequence[str]) -> list[Feature]:
     return [Feature(name, name) for name in names]
@@ -72,242 +79,187 @@ def sources_of(features: Sequence[Feature]) -> list[str]:
     return list(dict.fromkeys(feature.source for feature in features))
 
 
-@contextmanager
-def training_rows(df: DataFrame, keys: Sequence[str], n_rows: int, fits: int = 1) -> Iterator[DataFrame]:
-    """Cache the rows for fitting, in a layout that depends on their keys and numbers alone.
+def _values(features: Sequence[Feature], replaced: Mapping[str, Column] | None = None) -> Column:
+    values = [(replaced or {}).get(feature.name, F.col(feature.name)) for feature in features]
+    # ``least`` skips null, and Spark orders NaN above infinity.
+    return F.array(*[F.least(value.cast("double"), F.lit(math.inf)) for value in values])
 
-    Bags are drawn per partition, so this makes a fit the same on any cluster. Every task keeps statistics for all nodes
-    of a level, so the ``fits`` that run side by side on a small table share just a few tasks.
-    """
-    if n_rows == 0:
+
+def _roots(examples: DataFrame, settings: ForestSettings) -> np.ndarray:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, targets, draws = example_arrays(batch)
+            sums = dict(zip(SUMS, [(draws > 0).sum(axis=0), draws.sum(axis=0), targets @ draws]))
+            yield pa.record_batch({"tree": np.arange(settings.trees), **sums, "size": np.fabs(targets) @ draws})
+
+    parts = examples.mapInArrow(summarize, "tree bigint, n_rows bigint, weight bigint, total bigint, size double")
+    found = parts.groupBy("tree").agg(*[F.try_sum(name).alias(name) for name in (*SUMS, "size")]).toArrow()
+    if not len(found):
         raise ValueError("There are no rows to train on.")
-    tasks = math.ceil(max(min(SMALL_TABLE_TASKS / fits, n_rows / FEWEST_ROWS_PER_TASK), n_rows / MOST_ROWS_PER_TASK))
-    with cached(df.repartition(tasks, *keys).sortWithinPartitions(*keys)) as rows:
-        rows.count()
-        yield rows
+    if found["size"].to_numpy().max() >= 2**62:
+        raise ValueError("The targets add up to too many units; choose a larger target_unit or a sample size.")
+    roots, trees = np.zeros(settings.trees, NODE), np.arange(settings.trees)
+    roots["tree"], roots["key"], roots["left"] = trees, mix(settings.seed, trees), LEAF
+    for name in SUMS:
+        roots[name][found["tree"].to_numpy()] = found[name].to_numpy()
+    return roots
 
 
-def _vector(features: Sequence[Feature], replaced: Mapping[str, Column] | None = None) -> Column:
-    values = [(replaced or {}).get(feature.name, F.col(feature.name)) for feature in features]
-    return array_to_vector(F.array(*[value.cast("double") for value in values]))
-
-
-def _attributes(features: Sequence[Feature]) -> dict:
-    """Vector metadata that lets a tree split a column of declared categories into any two sets of them."""
-    kinds = defaultdict(list)
-    for index, feature in enumerate(features):
-        if feature.levels and feature.levels > 1:
-            kinds["nominal"].append({"idx": index, "name": feature.name, "num_vals": feature.levels})
-        else:
-            kinds["numeric"].append({"idx": index, "name": feature.name})
-    return {"ml_attr": {"attrs": kinds, "num_attrs": len(features)}}
-
-
-def _example_columns(features: Sequence[Feature], target: str, settings: ForestSettings) -> list[Column]:
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return [
-        _vector(features).alias("_features", metadata=_attributes(features)),
-        F.col(target).cast("double").alias("label", metadata=two_classes if settings.classify else {}),
-    ]
-
-
-def _grow(examples: DataFrame, features: Sequence[Feature], settings: ForestSettings) -> ForestModel:
-    """Spark wants as many rows as a feature has categories. Fewer are repeated, and leaves made larger in step."""
-    n_categories = max([1, *[feature.levels or 0 for feature in features]])
-    repeats = math.ceil(n_categories / max(len(examples.select("weight").take(n_categories)), 1))
-    return (RandomForestClassifier if settings.classify else RandomForestRegressor)(
-        featuresCol="_features",
-        predictionCol="_prediction",
-        weightCol="weight",
-        numTrees=settings.trees,
-        minInstancesPerNode=settings.min_leaf * repeats,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        maxDepth=settings.max_depth,
-        maxBins=max(settings.bins, n_categories),
-        bootstrap=settings.bootstrap,
-        subsamplingRate=settings.sample_share,
-        seed=settings.seed,
-    ).fit(append([examples] * repeats))
-
-
-def _tree_groups(n_rows: int, trees: int) -> list[int]:
-    """The sizes of the groups of trees that are grown side by side. A large table fills the tasks with one group."""
-    n_groups = math.ceil(min(trees, n_rows / ROWS_PER_TREE_GROUP, SMALL_TABLE_TASKS * FEWEST_ROWS_PER_TASK / n_rows))
-    return [len(range(group, trees, n_groups)) for group in range(n_groups)]
-
-
-def _shares_by_source(features: Sequence[Feature], importances: np.ndarray) -> dict[str, float]:
-    """Add up importances per raw column. If no tree found a split, all columns matter equally little."""
-    sums = dict.fromkeys(sources_of(features), 0.0)
-    for feature, importance in zip(features, importances):
-        sums[feature.source] += float(importance)
-    whole = sum(sums.values())
-    return {source: value / whole if whole else 1 / len(sums) for source, value in sums.items()}
+@contextmanager
+def _bagged(
+    rows: DataFrame, columns: Sequence[Column], keys: Sequence[str], settings: ForestSettings, given: Column | None
+) -> Iterator[tuple[DataFrame, Column, np.ndarray]]:
+    """The cached examples, their draws and the trees' roots. A bag that comes out empty is drawn anew."""
+    if given is None and not settings.bootstrap:
+        given = F.array_repeat(F.lit(1), settings.trees)
+    rate = settings.sample_rows / max(rows.count(), 1) if settings.sample_rows and given is None else 1.0
+    bags, spare = range(settings.trees), count(settings.trees)
+    while True:
+        draws = bootstrap_draws(keys, bags, rate, settings.seed) if given is None else given
+        with cached(rows.select(*columns, draws.alias("draws"))) as examples:
+            roots = _roots(examples, settings)
+            if roots["n_rows"].all():
+                yield examples, draws, roots
+                return
+        if given is not None:
+            raise ValueError("Every tree must draw at least one row.")
+        bags = [bag if n_rows else next(spare) for bag, n_rows in zip(bags, roots["n_rows"])]
+
+
+def _branches(examples: DataFrame, crown: np.ndarray, parts: np.ndarray, rule: SplitRule, unit: float) -> DataFrame:
+    """Deal the rows out to the crown nodes that are listed in ``parts``, and grow a branch from each."""
+    addresses = np.full(len(crown), -1)
+    addresses[parts] = np.arange(len(parts))
+    shared = examples.sparkSession.sparkContext.broadcast((tuple(Trees.of(crown)), addresses, parts, crown[parts]))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, address_of = Trees(*shared.value[0]), shared.value[1]
+        for batch in batches:
+            values, targets, draws = example_arrays(batch)
+            for tree, weights in enumerate(draws.T):
+                drawn = np.flatnonzero(weights)
+                address = address_of[trees.descend(tree, values[drawn])]
+                drawn, address = drawn[address >= 0], address[address >= 0]
+                yield pack(address, records(values=values[drawn], target=targets[drawn], weight=weights[drawn]))
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        address, (_, _, names, roots) = parcels["address"][0].as_py(), shared.value
+        rows = unpack(parcels, [("values", "f8", rule.is_category.shape), ("target", "i8"), ("weight", "i4")])
+        search = TaskSearch(rule, rows["values"], rows["target"], rows["weight"])
+        return node_rows(names[address], grow(roots[[address]], rule, search), unit)
+
+    return deliver(examples.mapInArrow(deal, PARCELS), len(parts)).applyInArrow(finish, NODE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest, in groups of trees. It predicts the target or, as a classifier of 0 and 1, the chance of 1."""
+    """A fitted forest. It predicts the mean target, which for a target of 0 and 1 is the chance of 1.
+
+    ``draws`` is an expression for how often each tree drew a training row. It is not saved with the forest.
+    """
 
-    groups: Sequence[ForestModel]
+    nodes: NodeTable
     features: Sequence[Feature]
     settings: ForestSettings
+    draws: Column | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings) -> Forest:
-        """Grow the trees level by level, each on all the rows that ``training_rows`` has cached."""
-        examples = rows.select(*_example_columns(features, target, settings), F.lit(1.0).alias("weight"))
-        fits = [
-            partial(_grow, examples, features, replace(settings, trees=trees, seed=settings.seed + SEED_STEP * group))
-            for group, trees in enumerate(_tree_groups(max(rows.count(), 1), settings.trees))
-        ]
-        return cls(run_together(rows.sparkSession, fits), features, settings)
-
-    @cached_property
-    def _sizes(self) -> list[int]:
-        return [model.getNumTrees for model in self.groups]
-
-    def _per_group(self, vectors: DataFrame, output: Column, leaves: str = "") -> DataFrame:
-        """Replace ``_features`` by ``_outputs``, the array of what ``output`` is under each group of trees."""
-        names, scored = [f"_group_{group}" for group in range(len(self.groups))], vectors
-        for name, model in zip(names, self.groups):
-            transformed = model.transform(scored, {model.leafCol: leaves} if leaves else None)
-            scored = transformed.withColumn(name, output).drop("_prediction", "rawPrediction", "probability", leaves)
-        return scored.withColumn("_outputs", F.array(names)).drop("_features", *names)
-
-    def predict_by_group(self, df: DataFrame, name: str, replaced: Mapping[str, Column] | None = None) -> DataFrame:
-        """Like ``predict``, and also add ``_outputs``, the mean output of each group."""
-        output = vector_to_array(F.col("probability"))[1] if self.settings.classify else F.col("_prediction")
-        scored = self._per_group(df.withColumn("_features", _vector(self.features, replaced)), output)
-        return scored.withColumn(name, dot("_outputs", np.divide(self._sizes, sum(self._sizes))))
+    def fit(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        features: Sequence[Feature],
+        target: str,
+        settings: ForestSettings,
+        draws: Column | None = None,
+    ) -> Forest:
+        """Grow a forest on the rows with a finite target. A null or NaN feature counts as infinitely large.
+
+        Bags come from hashes of the ``keys``, which should identify a row, unless ``draws`` gives a count per tree.
+        """
+        spark, rule, number = rows.sparkSession, settings.rule(features), F.col(target).cast("double")
+        task_rows = min(GROUPS_PER_BRANCH * max_group_rows(spark), MAX_TASK_ROWS)
+        units = F.rint(finite(number) / settings.target_unit).cast("bigint")
+        columns = [_values(features).alias("values"), units.alias("target")]
+        with _bagged(rows.where(is_finite(number)), columns, keys, settings, draws) as (examples, drawn, roots):
+            crown = grow(roots, rule, LevelSearch(rule, examples, task_rows))
+            nodes = spark.createDataFrame(node_rows(CROWN, crown, settings.target_unit)).coalesce(1)
+            if len(parts := np.flatnonzero(rule.may_split(crown) & (crown["n_rows"] <= task_rows))):
+                nodes = nodes.union(_branches(examples, crown, parts, rule, settings.target_unit))
+            return cls(NodeTable(materialize(nodes), settings.trees, len(features)), features, settings, drawn)
 
     def predict(
         self, df: DataFrame, name: str = "prediction", replaced: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add the mean output of the trees, with the ``replaced`` features taking other values than the row's."""
-        return self.predict_by_group(df, name, replaced).drop("_outputs")
-
-    def _write_groups(self, spark: SparkSession, folder: str) -> None:
-        writes = [partial(model.save, join_path(folder, str(group))) for group, model in enumerate(self.groups)]
-        run_together(spark, writes)
-
-    @cached_property
-    def nodes(self) -> pa.Table:
-        """The nodes as Spark saves them, ``tree`` by tree, with each node before its left and then its right branch."""
-        spark = SparkSession.active()
-        fields = [
-            f"nodeData.{field}" for field in ("id", "prediction", "leftChild", "rightChild", "split.featureIndex")
-        ]
-        with temporary_folder(spark, "forest") as folder:
-            self._write_groups(spark, folder)
-            nodes = append(
-                spark.read.parquet(join_path(folder, str(group), "data")).selectExpr(f"treeID + {first} tree", *fields)
-                for group, first in enumerate(accumulate(self._sizes[:-1], initial=0))
-            )
-            return nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-
-    def look_up_leaves(
-        self, df: DataFrame, per_node: np.ndarray, name: str, combine: Callable[[np.ndarray], np.ndarray] = np.asarray
-    ) -> DataFrame:
-        """Add an array of the entries that ``per_node`` has for the row's leaves, or what ``combine`` makes of them."""
-        is_leaf, n_trees = self.nodes["leftChild"].to_numpy() < 0, sum(self._sizes)
-        first_leaves = np.searchsorted(self.nodes["tree"].to_numpy()[is_leaf], np.arange(n_trees))
-        per_leaf = df.sparkSession.sparkContext.broadcast(per_node[is_leaf])
+        values = _values(self.features, replaced)
+        scored = self.nodes.with_outputs(df, values, name, lambda trees: trees.mean(axis=1, keepdims=True), False)
+        return scored.withColumn(name, F.col(name)[0])
 
-        def look_up(leaves: pa.Array) -> pa.Array:
-            return from_matrix(combine(per_leaf.value[first_leaves + to_matrix(leaves, n_trees).astype(int)]))
+    def predict_each(self, df: DataFrame, name: str = "tree_predictions") -> DataFrame:
+        """Add the array of the trees' own predictions."""
+        return self.nodes.with_outputs(df, _values(self.features), name, np.asarray, False)
 
-        vectors = df.withColumn("_features", _vector(self.features))
-        located = self._per_group(vectors, vector_to_array(F.col("_leaves")), "_leaves")
-        entries = F.arrow_udf(look_up, "array<double>").asNondeterministic()(F.flatten("_outputs"))
-        return located.select(*df.columns, entries.alias(name))
+    def predict_out_of_bag(self, df: DataFrame) -> DataFrame:
+        """Add ``draws``, ``tree_predictions``, their mean ``prediction``, and two columns meant for training rows.
 
-    def predict_each(self, df: DataFrame, name: str = "tree_predictions") -> DataFrame:
-        """Add the array of the trees' own predictions, in one pass and without a shuffle."""
-        return self.look_up_leaves(df, self.nodes["prediction"].to_numpy(), name)
+        ``oob_trees`` numbers the trees that never drew the row. ``oob_prediction`` is their mean, or null without any.
+        """
+        if self.draws is None:
+            raise ValueError("A loaded forest does not know its bags.")
+        numbers = F.sequence(F.lit(0), F.lit(self.settings.trees - 1))
+        unseen = F.transform("oob_trees", lambda tree: F.col("tree_predictions")[tree])
+        return (
+            self.predict_each(df)
+            .withColumn("draws", self.draws)
+            .withColumn("oob_trees", F.filter(numbers, lambda tree: F.col("draws")[tree] == 0))
+            .withColumn("prediction", total("tree_predictions") / self.settings.trees)
+            .withColumn("oob_prediction", F.try_divide(total(unseen), F.size("oob_trees")))
+        )
+
+    def explain(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, ``bias`` and the array ``contributions``, one per raw column, which add up to it.
+
+        A split contributes the change of the mean target from the node to the child that the row goes to.
+        """
+        n_trees, sources = self.settings.trees, sources_of(self.features)
+        belongs = np.equal.outer([feature.source for feature in self.features], sources)
+
+        def by_source(outputs: np.ndarray) -> np.ndarray:
+            return np.column_stack([outputs[:, :n_trees].mean(axis=1), outputs[:, n_trees:] @ belongs / n_trees])
+
+        roots = self.nodes.rows.where((F.col("part") == CROWN) & (F.col("depth") == 0))
+        return self.nodes.with_outputs(df, _values(self.features), "contributions", by_source, True).withColumns(
+            {
+                "prediction": F.col("contributions")[0],
+                "bias": F.lit(roots.agg(F.avg("value")).first()[0]),
+                "contributions": F.slice("contributions", 2, len(sources)),
+            }
+        )
 
     def feature_importances(self) -> np.ndarray:
-        """Each feature's share of the impurity that the splits remove; all 0 if there is no split."""
-        return np.average([model.featureImportances.toArray() for model in self.groups], 0, self._sizes)
+        """Each feature's share of the squared error that the splits remove; all 0 if they remove none."""
+        gains = dict(self.nodes.rows.groupBy("feature").agg(F.sum("gain")).collect())
+        removed = np.array([gains.get(feature, 0.0) for feature in range(len(self.features))])
+        return removed / (removed.sum() or 1.0)
 
     def importances(self) -> dict[str, float]:
-        """Each raw column's share of the impurity that the splits remove."""
-        return _shares_by_source(self.features, self.feature_importances())
+        """The same per raw column. If no tree found a split, all columns matter equally little."""
+        shares = dict.fromkeys(sources_of(self.features), 0.0)
+        for feature, importance in zip(self.features, self.feature_importances().tolist()):
+            shares[feature.source] += importance
+        return shares if any(shares.values()) else dict.fromkeys(shares, 1 / len(shares))
 
     def save(self, run: Run, name: str = "forest") -> None:
-        run.write(name, partial(self._write_groups, run.spark))
-        layout = {"features": [asdict(feature) for feature in self.features], "settings": asdict(self.settings)}
-        run.save_json(f"{name}_layout", layout | {"groups": len(self.groups)})
+        run.save(name, self.nodes.rows)
+        run.save_json(
+            f"{name}_layout", {"features": list(map(asdict, self.features)), "settings": asdict(self.settings)}
+        )
 
     @classmethod
     def load(cls, run: Run, name: str = "forest") -> Forest:
-        layout, folder = run.load_json(f"{name}_layout"), run.path(name)
+        layout = run.load_json(f"{name}_layout")
+        features = [Feature(**feature) for feature in layout["features"]]
         settings = ForestSettings(**layout["settings"])
-        model_class = RandomForestClassificationModel if settings.classify else RandomForestRegressionModel
-        reads = [partial(model_class.load, join_path(folder, str(group))) for group in range(layout["groups"])]
-        return cls(run_together(run.spark, reads), [Feature(**feature) for feature in layout["features"]], settings)
-
-
-@dataclass(frozen=True)
-class BaggedForest(Forest):
-    """A forest whose groups of trees grew on known bags, so each row can be scored by the trees that never saw it.
-
-    A bag is an expression for how often a row is in it. The bags are not saved with the forest.
-    """
-
-    bags: Sequence[Column] = ()
-
-    @classmethod
-    def on_bootstraps(
-        cls, rows: DataFrame, keys: Sequence[str], features: Sequence[Feature], target: str, settings: ForestSettings
-    ) -> BaggedForest:
-        """Give every tree its own bootstrap sample. One that comes out empty, on a handful of rows, is drawn anew."""
-        bags, draws = [], count()
-        while len(bags) < settings.trees:
-            drawn = [bootstrap_weight(keys, next(draws), settings.seed) for _ in range(settings.trees - len(bags))]
-            bags += [bag for bag, most in zip(drawn, rows.agg(*map(F.max, drawn)).first()) if most != 0]
-        return cls._fit(rows, features, target, replace(settings, trees=1, bootstrap=False), bags)
-
-    @classmethod
-    def on_folds(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        features: Sequence[Feature],
-        target: str,
-        settings: ForestSettings,
-        folds: int = 4,
-    ) -> BaggedForest:
-        """Let an equal share of the trees leave out each fold, which takes far fewer passes than a bag per tree."""
-        fold = F.pmod(shuffle_key(settings.seed, *keys), F.lit(folds))
-        # A fold that holds all of a handful of rows cannot be left out, so the next one is left out twice.
-        lowest, highest = rows.agg(F.min(fold), F.max(fold)).first()
-        bags = [(fold != (number + (lowest == highest == number)) % folds).cast("int") for number in range(folds)]
-        return cls._fit(rows, features, target, replace(settings, trees=math.ceil(settings.trees / folds)), bags)
-
-    @classmethod
-    def _fit(
-        cls, rows: DataFrame, features: Sequence[Feature], target: str, settings: ForestSettings, bags: list[Column]
-    ) -> BaggedForest:
-        weights = [f"_bag_{index}" for index in range(len(bags))]
-        weighted = rows.withColumns(dict(zip(weights, bags)))
-        weighted = weighted.select(*_example_columns(features, target, settings), *weights)
-        with cached(weighted) as examples:
-
-            def fit_group(group: int) -> ForestModel:
-                bag = examples.select("_features", "label", F.col(weights[group]).alias("weight")).where("weight > 0")
-                return _grow(bag, features, replace(settings, seed=settings.seed + SEED_STEP * group))
-
-            groups = run_together(rows.sparkSession, [partial(fit_group, group) for group in range(len(bags))])
-        return cls(groups, features, replace(settings, trees=settings.trees * len(bags)), bags)
-
-    def predict_out_of_bag(self, df: DataFrame, parts: str = "oob_parts") -> DataFrame:
-        """Add ``prediction``, the mean output of all trees, and ``oob_prediction`` for rows used in training.
-
-        The latter is the mean output of just the groups that never saw the row, whose numbers are listed in
-        ``parts``; it is null if there are none.
-        """
-        unseen = F.array_compact(F.array(*[F.when(bag == 0, index) for index, bag in enumerate(self.bags)]))
-        mean = F.try_divide(total(F.transform(parts, lambda index: F.col("_outputs")[index])), F.size(parts))
-        scored = self.predict_by_group(df, "prediction").withColumn(parts, unseen)
-        return scored.withColumn("oob_prediction", mean).drop("_outputs")
+        rows = run.spark.read.schema(NODE_COLUMNS).parquet(run.path(name))
+        return cls(NodeTable(rows, settings.trees, len(features)), features, settings)

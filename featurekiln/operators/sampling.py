@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from featurekiln.functions.arrays import as_vector, once
 from featurekiln.functions.values import as_column, quotient, shuffle_key, uniform
 from featurekiln.operators.frames import BYTES_PER_TASK, estimated_bytes, materialize
 from featurekiln.operators.ordering import Numbered, number_rows, number_within
@@ -25,8 +24,6 @@ from featurekiln.session import max_group_rows
 SEED = 42
 SKETCH_ACCURACY = 1000
 DRAWS_PER_TASK = 5_000_000
-# The chance that a bootstrap draws a row more often than this is below 2 ** -53, the step between two random numbers.
-MOST_DRAWS = 17
 
 
 def rows_for_amount(amount: float, total: int) -> int:
@@ -159,11 +156,3 @@ def draw_with_replacement(
     )
     counts = draws.repartition(position).groupBy(position, "bag").agg(F.count("*").alias("draws"))
     return numbered.rows.join(counts, position)
-
-
-def bootstrap_weight(keys: Sequence[str], bag: int, seed: int = SEED) -> Column:
-    """How often a row is in a bootstrap bag: a Poisson draw with mean 1, which needs no shuffle."""
-    chances = list(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MOST_DRAWS)))
-    return once(
-        uniform(seed, F.lit(bag), *keys), lambda lot: F.size(F.filter(as_vector(chances), lambda chance: chance <= lot))
-    )

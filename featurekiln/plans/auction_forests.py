@@ -1,13 +1,13 @@
 """Random forests on auction prices: fitting, tuning and checking them against the latest sales.
 
-Every job takes the trees' ``max_depth`` and the number of ``bins`` between which splits can fall.
+Trees are fully grown on bootstrap samples as large as the table, unless a job is given a ``max_depth`` or the
+``sample_rows`` that each tree draws.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +18,7 @@ from featurekiln.functions import metrics
 from featurekiln.functions.dates import date_parts
 from featurekiln.functions.values import clip
 from featurekiln.models import interpretation
-from featurekiln.models.forest import BINS, MAX_DEPTH, BaggedForest, Feature, Forest, ForestSettings, training_rows
+from featurekiln.models.forest import Feature, Forest, ForestSettings
 from featurekiln.models.interpretation import mean_of_first, tree_spread
 from featurekiln.operators.encoding import MISSING_SUFFIX
 from featurekiln.operators.frames import append, materialize, small_frame, spread
@@ -30,15 +30,15 @@ from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
 
 DATE_PARTS = ("year", "dayofyear", "elapsed")
-# The text columns whose few values a tree may split into any two sets. The names of models grow with the data, and
+# The text columns of which a tree sets single values against the rest. The names of models grow with the data, and
 # their codes are split as numbers, which keeps alphabetical neighbours together.
 UNORDERED_COLUMNS = ("usage_band", "product_size", "enclosure", "coupler_system", "hydraulics_flow")
 # Trees, rows per leaf and percent of features per split.
 TUNING_GRID = ((10, 1, 100), (20, 1, 100), (40, 1, 100), (80, 1, 100), (40, 3, 100), (40, 3, 50))
 
 
-def price_settings(max_depth: int, bins: int, trees: int = 40) -> ForestSettings:
-    return ForestSettings(trees, min_leaf=3, feature_share=0.5, max_depth=max_depth, bins=bins)
+def price_settings(max_depth: int | None, sample_rows: int | None, trees: int = 40) -> ForestSettings:
+    return ForestSettings(trees, min_leaf=3, feature_share=0.5, max_depth=max_depth, sample_rows=sample_rows)
 
 
 def _preparation(
@@ -57,11 +57,6 @@ def _preparation(
     )
 
 
-def category_levels(preparation: FittedPreparation) -> dict[str, int]:
-    """How many codes each unordered column has, with the one for null."""
-    return {name: preparation.categories.sizes[name] + 1 for name in UNORDERED_COLUMNS}
-
-
 @dataclass(frozen=True)
 class EncodedSales:
     """Sales encoded by what the earlier ones teach, as a stored table in which ``is_latest`` marks the held-out ones.
@@ -91,8 +86,8 @@ class EncodedSales:
 
         sources = dict.fromkeys(date_parts("sale_date", parts), "sale_date")
         sources |= {name + MISSING_SUFFIX: name for name in NUMBER_COLUMNS}
-        levels, inputs = category_levels(preparation), rows.drop("log_price", *marks).columns
-        features = [Feature(name, sources.get(name, name), levels.get(name)) for name in inputs]
+        inputs = rows.drop("log_price", *marks).columns
+        features = [Feature(name, sources.get(name, name), name in UNORDERED_COLUMNS) for name in inputs]
         return cls(raw, rows, features, preparation, n_training, n_validation)
 
     @property
@@ -106,12 +101,9 @@ class EncodedSales:
     def features_without(self, sources: Sequence[str]) -> list[Feature]:
         return [feature for feature in self.features if feature.source not in sources]
 
-    def cached_training(self, fits: int = 1) -> AbstractContextManager[DataFrame]:
-        return training_rows(self.training, ["sales_id"], self.n_training, fits)
-
-    def fit(self, settings: ForestSettings) -> Forest:
-        with self.cached_training() as rows:
-            return Forest.fit(rows, self.features, "log_price", settings)
+    def fit(self, settings: ForestSettings, without: Sequence[str] = ()) -> Forest:
+        """A forest of the training sales' log prices, on all features but those of some raw columns."""
+        return Forest.fit(self.training, ["sales_id"], self.features_without(without), "log_price", settings)
 
     def validation_r2(self, forest: Forest) -> float | None:
         return forest.predict(self.validation).agg(metrics.r2("prediction", "log_price")).first()[0]
@@ -130,6 +122,13 @@ def scores_by_side(prediction: str) -> list[Column]:
     ]
 
 
+def out_of_bag_scores() -> list[Column]:
+    """Aggregates for the RMSE and R2 of the training rows that have an ``oob_prediction``."""
+    target = F.when(~F.col("is_latest") & F.col("oob_prediction").isNotNull(), F.col("log_price"))
+    pair = "oob_prediction", target
+    return [metrics.rmse(*pair).alias("oob_rmse"), metrics.r2(*pair).alias("oob_r2")]
+
+
 def _predict_from_saved(run: Run, encoded: DataFrame, *kept: str) -> DataFrame:
     # A mean of leaves can leave the training range by a rounding error.
     prediction = clip("prediction", *run.load_json("target_range"))
@@ -141,8 +140,8 @@ def price_forest(
     input_dir: str,
     output_dir: str | None = None,
     trees: int = 40,
-    max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Learn log prices with a random forest and predict the latest sales from the saved model.
 
@@ -154,7 +153,7 @@ def price_forest(
         run_together(
             spark,
             [
-                lambda: sales.fit(price_settings(max_depth, bins, trees)).save(run),
+                lambda: sales.fit(price_settings(max_depth, sample_rows, trees)).save(run),
                 lambda: sales.preparation.save(run),
                 lambda: run.save_json("target_range", list(target_range.first())),
             ],
@@ -174,8 +173,8 @@ def forest_tuning(
     spark: SparkSession,
     input_dir: str,
     grid: Sequence[tuple[int, int, int]] = TUNING_GRID,
-    max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Compare forest settings by their training and validation error.
 
@@ -187,10 +186,9 @@ def forest_tuning(
     for n_trees, min_leaf, feature_pct in grid:
         sizes[min_leaf, feature_pct].append(n_trees)
 
-    def fit_and_score(rows: DataFrame, min_leaf: int, feature_pct: int) -> DataFrame:
+    def fit_and_score(min_leaf: int, feature_pct: int) -> DataFrame:
         counts = sizes[min_leaf, feature_pct]
-        settings = ForestSettings(max(counts), min_leaf, feature_pct / 100, max_depth, bins)
-        forest = Forest.fit(rows, sales.features, "log_price", settings)
+        forest = sales.fit(ForestSettings(max(counts), min_leaf, feature_pct / 100, max_depth, sample_rows))
         if len(counts) == 1:
             scored = forest.predict(sales.rows).withColumn("n_trees", F.lit(counts[0]))
         else:
@@ -199,22 +197,25 @@ def forest_tuning(
         setting = ["n_trees", F.lit(min_leaf).alias("min_leaf"), F.lit(feature_pct).alias("feature_pct")]
         return materialize(scored.groupBy(*setting).agg(*scores_by_side("prediction")))
 
-    with sales.cached_training() as rows:
-        return append(run_together(spark, [partial(fit_and_score, rows, *setting) for setting in sizes]))
+    return append(run_together(spark, [partial(fit_and_score, *setting) for setting in sizes]))
 
 
 def tree_count_curve(
-    spark: SparkSession, input_dir: str, trees: int = 10, max_depth: int = MAX_DEPTH, bins: int = BINS
+    spark: SparkSession, input_dir: str, trees: int = 10, max_depth: int | None = None, sample_rows: int | None = None
 ) -> DataFrame:
     """Show how validation error falls as trees are added, to see how many are worth growing."""
     sales = EncodedSales.read(spark, input_dir)
-    forest = sales.fit(ForestSettings(trees, max_depth=max_depth, bins=bins))
+    forest = sales.fit(ForestSettings(trees, max_depth=max_depth, sample_rows=sample_rows))
     curve = interpretation.tree_count_curve(forest, sales.validation, "log_price")
     return curve.withColumnRenamed("n_rows", "n_valid")
 
 
 def prediction_confidence(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_depth: int = MAX_DEPTH, bins: int = BINS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Measure how much the trees disagree, per sale and per product size, to know which predictions to doubt.
 
@@ -222,7 +223,7 @@ def prediction_confidence(
     """
     sales = EncodedSales.read(spark, input_dir)
     scored = materialize(
-        sales.fit(price_settings(max_depth, bins))
+        sales.fit(price_settings(max_depth, sample_rows))
         .predict_each(sales.validation)
         .select("sales_id", F.col("size_name").alias("product_size"), "log_price", "tree_predictions")
         .withColumn("prediction", mean_of_first("tree_predictions", F.size("tree_predictions")))
@@ -247,27 +248,19 @@ def out_of_bag(
     input_dir: str,
     output_dir: str | None = None,
     trees: int = 40,
-    max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Predict each training sale by only the trees that never saw it, which scores a forest without held-out rows.
 
     Keeps the report ``scores``. A validation R2 well below the out-of-bag one points to drift, not to overfitting.
     """
     sales = EncodedSales.read(spark, input_dir)
-    settings = price_settings(max_depth, bins, trees)
-    with sales.cached_training(fits=trees) as rows:
-        forest = BaggedForest.on_bootstraps(rows, ["sales_id"], sales.features, "log_price", settings)
-    scored = forest.predict_out_of_bag(sales.rows, parts="oob_trees")
+    scored = sales.fit(price_settings(max_depth, sample_rows, trees)).predict_out_of_bag(sales.rows)
     columns = ["sales_id", "log_price", "oob_trees", "oob_prediction"]
     scored = materialize(scored.select(*columns, "prediction", "is_latest"))
     with Run.start(spark, output_dir) as run:
-        is_scored = ~F.col("is_latest") & F.col("oob_prediction").isNotNull()
-        scores = scored.agg(
-            metrics.r2("oob_prediction", F.when(is_scored, F.col("log_price"))).alias("oob_r2"),
-            metrics.r2("prediction", F.when(F.col("is_latest"), F.col("log_price"))).alias("valid_r2"),
-        )
-        run.report("scores", scores)
+        run.report("scores", scored.agg(*out_of_bag_scores(), *scores_by_side("prediction")))
     return scored.where("not is_latest").drop("prediction", "is_latest")
 
 
@@ -276,19 +269,17 @@ def feature_selection(
     input_dir: str,
     output_dir: str | None = None,
     threshold: float = 0.005,
-    max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Rank the raw columns by importance, keep those above a threshold and refit on them alone.
 
     Keeps the report ``scores``, the validation R2 before and after.
     """
     sales = EncodedSales.read(spark, input_dir)
-    with sales.cached_training() as rows:
-        forest = Forest.fit(rows, sales.features, "log_price", price_settings(max_depth, bins))
-        importances = forest.importances()
-        minor = [source for source, importance in importances.items() if importance <= threshold]
-        refit = Forest.fit(rows, sales.features_without(minor), "log_price", price_settings(max_depth, bins))
+    forest = sales.fit(price_settings(max_depth, sample_rows))
+    importances = forest.importances()
+    refit = sales.fit(forest.settings, [source for source, share in importances.items() if share <= threshold])
     with Run.start(spark, output_dir) as run:
         run.report("scores", {"r2_before": sales.validation_r2(forest), "r2_after": sales.validation_r2(refit)})
     after = refit.importances()
@@ -300,31 +291,32 @@ def drop_column_scores(
     spark: SparkSession,
     input_dir: str,
     candidates: Sequence[str] = ("sales_id", "sale_date", "machine_id", "year_made", "base_model", "model_desc"),
-    max_depth: int = MAX_DEPTH,
-    bins: int = BINS,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Refit without each redundant or time-bound column, to see which ones the forest can do without."""
     sales = EncodedSales.read(spark, input_dir)
 
-    def score_without(rows: DataFrame, source: str) -> float | None:
-        return sales.validation_r2(
-            Forest.fit(rows, sales.features_without([source]), "log_price", price_settings(max_depth, bins))
-        )
+    def score_without(source: str) -> float | None:
+        return sales.validation_r2(sales.fit(price_settings(max_depth, sample_rows), [source]))
 
     dropped = ["none", *candidates]
-    with sales.cached_training(fits=len(dropped)) as rows:
-        scores = run_together(spark, [partial(score_without, rows, source) for source in dropped])
+    scores = run_together(spark, [partial(score_without, source) for source in dropped])
     table = small_frame(spark, zip(dropped, scores), "dropped string, valid_r2 double")
     return table.withColumn("change", F.col("valid_r2") - F.lit(scores[0]))
 
 
 def indicator_importance(
-    spark: SparkSession, input_dir: str, max_indicators: int = 7, max_depth: int = MAX_DEPTH, bins: int = BINS
+    spark: SparkSession,
+    input_dir: str,
+    max_indicators: int = 7,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Rank features after one-hot encoding the columns with few values, which shows the single values that matter."""
     importances = (
         EncodedSales.read(spark, input_dir, max_indicators=max_indicators)
-        .fit(price_settings(max_depth, bins))
+        .fit(price_settings(max_depth, sample_rows))
         .importances()
     )
     ranked = sorted(importances, key=lambda feature: (-importances[feature], feature))
@@ -333,7 +325,12 @@ def indicator_importance(
 
 
 def cross_validation(
-    spark: SparkSession, input_dir: str, folds: int = 5, trees: int = 10, max_depth: int = MAX_DEPTH, bins: int = BINS
+    spark: SparkSession,
+    input_dir: str,
+    folds: int = 5,
+    trees: int = 10,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Score one forest per random fold of the training sales, on that fold and on the latest sales.
 
@@ -342,16 +339,14 @@ def cross_validation(
     sales = EncodedSales.read(spark, input_dir)
     shuffled = shuffle_rows(sales.training, ["sales_id"], "fold").rows
     folded = shuffled.withColumn("fold", fold_number("fold", folds))
+    settings = price_settings(max_depth, sample_rows, trees)
 
-    def score_fold(rows: DataFrame, fold: int) -> tuple:
+    def score_fold(fold: int) -> tuple:
         is_held_out = F.col("fold") == fold
-        forest = Forest.fit(
-            rows.where(~is_held_out), sales.features, "log_price", price_settings(max_depth, bins, trees)
-        )
+        forest = Forest.fit(folded.where(~is_held_out), ["sales_id"], sales.features, "log_price", settings)
         held_out = forest.predict(folded.where(is_held_out))
         n_rows, fold_r2 = held_out.agg(F.count("*"), metrics.r2("prediction", "log_price")).first()
         return fold, n_rows, fold_r2, sales.validation_r2(forest)
 
-    with training_rows(folded, ["sales_id"], sales.n_training, fits=folds) as rows:
-        scores = run_together(spark, [partial(score_fold, rows, fold) for fold in range(folds)])
+    scores = run_together(spark, [partial(score_fold, fold) for fold in range(folds)])
     return small_frame(spark, scores, "fold int, n_rows bigint, fold_r2 double, latest_r2 double")

@@ -14,14 +14,14 @@ from featurekiln.functions import metrics
 from featurekiln.functions.dates import combine_date, date_parts, iso_week_monday, parse_timestamp, whole_periods
 from featurekiln.functions.strings import split_piece
 from featurekiln.functions.values import clip, differs, fill, log_of_positive
-from featurekiln.models.forest import BINS, MAX_DEPTH, Forest, ForestSettings, plain_features, training_rows
+from featurekiln.models.forest import Forest, ForestSettings, plain_features
 from featurekiln.operators import encoding
 from featurekiln.operators.encoding import Categories, Scaling, fill_gaps, target_means, with_target_means
 from featurekiln.operators.frames import append, drop_suffixed, materialize, spread
 from featurekiln.operators.joins import Lookup, audit_missing, join_table
 from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.profiling import summarize_columns
-from featurekiln.operators.series import event_features
+from featurekiln.operators.series import calendar_counts, event_features
 from featurekiln.session import run_together
 from featurekiln.sources.folders import read_csv_folder
 from featurekiln.sources.runs import Run
@@ -39,6 +39,9 @@ TREND_STATES = {"NI": "HB,NI"}
 # An unknown starting year is set to the first of these; years before the second are taken as unknown.
 UNKNOWN_YEAR, FIRST_KNOWN_YEAR = 1900, 1990
 VALIDATION_DATES = ("2014-08-01", "2014-09-17")
+WEEK_DAYS = 7
+# A network's output may reach this multiple of the largest known log sales.
+HEADROOM = 1.2
 
 DAY_COLUMNS = ["dataset", "test_id", "day_of_week", "sales", "promo", "school_holiday"]
 CALENDAR_COLUMNS = ["sale_year", "sale_month", "sale_week", "sale_day", "state_holiday"]
@@ -233,6 +236,12 @@ def event_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_events(read_table(spark, input_dir, "store_days"), carried=[]).drop("dataset", *store_events())
 
 
+def calendar_week_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count every store day's promotions and holidays over the calendar week back and ahead."""
+    days = read_table(spark, input_dir, "store_days")
+    return calendar_counts(days, SERIES_KEY, "sale_date", store_events(), WEEK_DAYS).drop("dataset")
+
+
 def join_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the days and stores that each lookup leaves empty, so that gaps are known before training."""
     return _audit(RetailData.read(spark, input_dir).joined())
@@ -250,25 +259,47 @@ def table_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return append(summarize_columns(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
 
 
-def _encode_features(spark: SparkSession, input_dir: str, run: Run) -> DataFrame:
+def filled_features(tables: RetailData) -> DataFrame:
+    """The feature table, stored, with 0 for missing numbers."""
+    return materialize(fill_gaps(tables.features(), dict.fromkeys(CONTINUOUS_FEATURES, 0.0)))
+
+
+def encoded_by(run: Run, features: DataFrame) -> DataFrame:
+    """The days under a run's codes and scaling, with their ``split``, ``log_sales`` and uncoded ``store_id``."""
+    split = (
+        F.when(F.col("dataset") != "train", "test")
+        .when(F.col("sale_date").between(*VALIDATION_DATES), "valid")
+        .otherwise("train")
+    )
+    labelled = features.withColumns({"store_id": F.col("store"), "split": split, "log_sales": log_of_positive("sales")})
+    return Categories.load(run).encode(Scaling.load(run).apply(labelled))
+
+
+def encode_features(run: Run, input_dir: str) -> DataFrame:
     """Fit codes and scaling on training days, save them, and encode all days from what was saved."""
-    features = RetailData.read(spark, input_dir).features()
-    features = materialize(fill_gaps(features, dict.fromkeys(CONTINUOUS_FEATURES, 0.0)))
+    features = filled_features(RetailData.read(run.spark, input_dir))
     training = features.where("dataset = 'train'")
     run_together(
-        spark,
+        run.spark,
         [
             lambda: Categories.fit(training, CATEGORICAL_FEATURES).save(run),
             lambda: Scaling.fit(training, CONTINUOUS_FEATURES).save(run),
         ],
     )
-    split = (
-        F.when(F.col("dataset") != "train", "test")
-        .when(F.col("sale_date").between(*VALIDATION_DATES), "valid")
-        .otherwise("train")
+    return encoded_by(run, features)
+
+
+def as_arrays(encoded: DataFrame, *kept: str) -> DataFrame:
+    """Encoded days as a network reads them: the codes in ``cats`` and the numbers in ``conts``."""
+    return encoded.select(
+        F.col("store_id").alias("store"),
+        "sale_date",
+        "split",
+        F.array(*CATEGORICAL_FEATURES).cast("array<bigint>").alias("cats"),
+        F.array(*CONTINUOUS_FEATURES).alias("conts"),
+        "log_sales",
+        *kept,
     )
-    labelled = features.withColumns({"store_id": F.col("store"), "split": split, "log_sales": log_of_positive("sales")})
-    return Categories.load(run).encode(Scaling.load(run).apply(labelled))
 
 
 def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -277,21 +308,18 @@ def model_input(spark: SparkSession, input_dir: str, output_dir: str | None = No
     Keeps ``categories``, ``scaling`` and the report ``target_range``, which leaves headroom above the best day.
     """
     with Run.start(spark, output_dir) as run:
-        encoded = _encode_features(spark, input_dir, run)
-        headroom = (F.max("log_sales") * 1.2).alias("high")
+        encoded = encode_features(run, input_dir)
+        headroom = (F.max("log_sales") * HEADROOM).alias("high")
         run.report("target_range", encoded.where("split != 'test'").agg(F.lit(0.0).alias("low"), headroom))
-        return encoded.select(
-            F.col("store_id").alias("store"),
-            "sale_date",
-            "split",
-            F.array(*CATEGORICAL_FEATURES).cast("array<bigint>").alias("cats"),
-            F.array(*CONTINUOUS_FEATURES).alias("conts"),
-            "log_sales",
-        )
+        return as_arrays(encoded)
 
 
 def sales_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, max_depth: int = MAX_DEPTH, bins: int = BINS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_depth: int | None = None,
+    sample_rows: int | None = None,
 ) -> DataFrame:
     """Forecast daily store sales with a random forest, validated on a range of dates.
 
@@ -299,16 +327,14 @@ def sales_forecast(
     enters as its mean log sales on training days, since trees cannot tell thousands of store codes apart.
     """
     with Run.start(spark, output_dir) as run:
-        days = _encode_features(spark, input_dir, run).where("dataset = 'test' or dataset = 'train' and sales > 0")
+        days = encode_features(run, input_dir).where("dataset = 'test' or dataset = 'train' and sales > 0")
         training = days.where("split = 'train'")
-        n_rows, mean, lowest, highest = training.agg(
-            F.count("*"), F.avg("log_sales"), F.min("sales"), F.max("sales")
-        ).first()
+        mean, lowest, highest = training.agg(F.avg("log_sales"), F.min("sales"), F.max("sales")).first()
         levels = run.save("store_levels", target_means(training, "store_id", "log_sales", "store_level"))
         days = materialize(with_target_means(days, levels, mean))
         features = plain_features(["store_level", *CATEGORICAL_FEATURES[1:], *CONTINUOUS_FEATURES])
-        with training_rows(days.where("split = 'train'"), ["store_id", "sale_date"], n_rows) as rows:
-            Forest.fit(rows, features, "log_sales", replace(SALES_FOREST, max_depth=max_depth, bins=bins)).save(run)
+        settings = replace(SALES_FOREST, max_depth=max_depth, sample_rows=sample_rows)
+        Forest.fit(days.where("split = 'train'"), ["store_id", "sale_date"], features, "log_sales", settings).save(run)
 
         predicted_sales = clip(F.exp("prediction"), lowest, highest).alias("predicted_sales")
         scored = Forest.load(run).predict(spread(days, "store_id", "sale_date"))
@@ -335,7 +361,7 @@ def merge_weather_folder(
     Large files are split over tasks, unless ``multi_line`` allows line breaks in quoted fields.
     """
     readings = StructType(TABLES["state_weather"].schema.fields[1:])
-    merged = read_csv_folder(spark, input_dir, readings, multiLine=multi_line)
+    merged = read_csv_folder(spark, input_dir, readings, multi_line=multi_line)
     merged = merged.withColumn("weather_events", F.nullif("weather_events", F.lit("")))
     with Run.start(spark, output_dir) as run:
         run.save_csv("state_weather", merged)

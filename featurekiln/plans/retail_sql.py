@@ -68,6 +68,36 @@ FROM (SELECT DISTINCT store, dataset, sale_date, promo <> 0 AS is_promo, school_
 WINDOW series AS (PARTITION BY store, dataset ORDER BY sale_date)
 """
 
+_SPAN_COUNTS = """
+    (count(*) FILTER (other.is_{0} AND other.sale_date <= own.sale_date))::int AS {0}_bw,
+    (count(*) FILTER (other.is_{0} AND other.sale_date >= own.sale_date))::int AS {0}_fw"""
+
+CALENDAR_WEEK_COUNTS = f"""
+WITH days AS (
+    SELECT DISTINCT store, dataset, sale_date, true AS is_days, promo <> 0 AS is_promo,
+           school_holiday <> 0 AS is_school_holiday, state_holiday IS DISTINCT FROM '0' AS is_state_holiday
+    FROM store_days)
+SELECT store, own.sale_date, {listed(_SPAN_COUNTS, ["days", "promo", "state_holiday", "school_holiday"])}
+FROM days own JOIN days other USING (store, dataset)
+WHERE abs(other.sale_date - own.sale_date) <= 6
+GROUP BY store, own.sale_date
+"""
+
+_DAYS_SINCE = """
+    coalesce(sale_date - max(sale_date) FILTER (is_{0}) OVER (PARTITION BY store, dataset, life ORDER BY sale_date), 0)
+        ::int AS after_{0}"""
+
+# A series starts a new life after more than two years without a row.
+DAYS_SINCE_REMEMBERED_EVENTS = f"""
+WITH days AS (
+    SELECT DISTINCT store, dataset, sale_date, promo <> 0 AS is_promo, school_holiday <> 0 AS is_school_holiday,
+           state_holiday IS DISTINCT FROM '0' AS is_state_holiday
+    FROM store_days),
+gaps AS (SELECT *, sale_date - lag(sale_date) OVER (PARTITION BY store, dataset ORDER BY sale_date) AS gap FROM days),
+lives AS (SELECT *, count(*) FILTER (gap > 730) OVER (PARTITION BY store, dataset ORDER BY sale_date) AS life FROM gaps)
+SELECT store, sale_date, {listed(_DAYS_SINCE, ["promo", "state_holiday", "school_holiday"])} FROM lives
+"""
+
 FEATURE_TABLE = f"""
 SELECT store, sale_date, dataset, test_id, day_of_week, sales, promo, school_holiday,
        j.* EXCLUDE (store, sale_date, dataset, sales),

@@ -7,17 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featurekiln.models import forest as forests
 from featurekiln.models import interpretation
 from featurekiln.models.exact_tree import best_split_per_feature, grow_sampled_trees, grow_tree
-from featurekiln.models.forest import BaggedForest, Feature, Forest, ForestSettings, training_rows
+from featurekiln.models.forest import Feature, Forest, ForestSettings
 from featurekiln.plans import auction_final, auction_forests, auction_insights, auction_trees, grocery, retail
 from featurekiln.sources.delimited import read_as_strings
 from featurekiln.sources.runs import Run
 from tests.comparison import assert_same_rows, load_table
 from tests.odd_tables import write_changed_table
 
-FEATURES = [Feature("x", "x"), Feature("x_sign", "x"), Feature("kind", "kind", levels=3), Feature("flat", "flat")]
+FEATURES = [Feature("x", "x"), Feature("x_sign", "x"), Feature("kind", "kind", True), Feature("flat", "flat")]
 SMALL = ForestSettings(trees=4, min_leaf=2, max_depth=3)
 
 
@@ -36,37 +35,25 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def forest(examples):
-    with training_rows(examples, ["id"], 300) as rows:
-        return Forest.fit(rows, FEATURES, "y", SMALL)
+    return Forest.fit(examples, ["id"], FEATURES, "y", SMALL)
 
 
 def test_a_fit_does_not_depend_on_the_layout_and_survives_saving(spark, examples, forest, output_dir):
-    with training_rows(examples.repartition(5), ["id"], 300) as rows, Run.start(spark, output_dir) as run:
-        Forest.fit(rows, FEATURES, "y", SMALL).save(run)
+    with Run.start(spark, output_dir) as run:
+        Forest.fit(examples.repartition(5), ["id"], FEATURES, "y", SMALL).save(run)
     assert_same_rows(Forest.load(run).predict(examples), forest.predict(examples))
 
 
 def test_the_trees_average_to_the_forest(examples, forest):
     scored = forest.predict_each(forest.predict(examples)).toPandas()
     assert np.stack(scored.tree_predictions).mean(axis=1) == pytest.approx(scored.prediction)
+    assert len(np.unique(np.stack(scored.tree_predictions), axis=1).T) == SMALL.trees
     importances = forest.importances()
     assert list(importances) == ["x", "kind", "flat"] and sum(importances.values()) == pytest.approx(1)
 
 
-def test_trees_grown_in_uneven_groups_make_one_forest(spark, examples, output_dir, monkeypatch):
-    monkeypatch.setattr(forests, "ROWS_PER_TREE_GROUP", 100)
-    with training_rows(examples, ["id"], 300) as rows, Run.start(spark, output_dir) as run:
-        Forest.fit(rows, FEATURES, "y", SMALL).save(run)
-    grouped = Forest.load(run)
-    scored = grouped.predict_each(interpretation.with_contributions(grouped, examples)).toPandas()
-    trees = np.stack(scored.tree_predictions)
-    assert len(grouped.groups) == 3 and len(np.unique(trees, axis=1).T) == SMALL.trees
-    assert trees.mean(axis=1) == pytest.approx(scored.prediction)
-    assert (scored.bias + np.stack(scored.contributions).sum(axis=1)).tolist() == pytest.approx(scored.prediction)
-
-
 def test_contributions_add_up_to_the_prediction(examples, forest):
-    explained = interpretation.with_contributions(forest, examples).toPandas()
+    explained = forest.explain(examples).toPandas()
     contributions = np.stack(explained.contributions)
     assert (explained.bias + contributions.sum(axis=1)).tolist() == pytest.approx(explained.prediction)
     assert not contributions[:, 2].any()
@@ -91,13 +78,12 @@ def test_shuffling_an_unused_column_loses_nothing(examples, forest):
 
 def test_a_rows_own_target_never_reaches_its_out_of_bag_prediction(examples):
     def score_row_seven(table):
-        with training_rows(table, ["id"], 300) as rows:
-            bagged = BaggedForest.on_bootstraps(rows, ["id"], FEATURES, "y", ForestSettings(trees=8, max_depth=2))
+        bagged = Forest.fit(table, ["id"], FEATURES, "y", ForestSettings(trees=8, max_depth=2))
         return bagged.predict_out_of_bag(table.where("id = 7")).first()
 
     usual = score_row_seven(examples)
     spoilt = score_row_seven(examples.withColumn("y", F.when(F.col("id") == 7, 1e4).otherwise(F.col("y"))))
-    assert 0 < len(usual.oob_parts) < 8
+    assert 0 < len(usual.oob_trees) < 8
     assert spoilt.oob_prediction == usual.oob_prediction and spoilt.prediction > usual.prediction + 1
 
 
@@ -285,7 +271,7 @@ def test_without_training_rows_the_forecast_is_null(spark, small_dir, tmp_path):
 
 
 def test_the_final_forest_keeps_the_lasting_features(spark, medium_dir, odd_dir, output_dir):
-    scored = auction_final.final_forest(spark, medium_dir, output_dir, trees=32).toPandas()
+    scored = auction_final.final_forest(spark, medium_dir, output_dir).toPandas()
     run, names = Run.latest(spark, output_dir), scored.features[0].tolist()
     assert {"year_made", "product_size", "enclosure"} <= set(names) and names == sorted(names)
     ranking, (scores,) = run.load_json("importances"), run.load_json("scores")
@@ -293,6 +279,8 @@ def test_the_final_forest_keeps_the_lasting_features(spark, medium_dir, odd_dir,
     assert len(ranking) == 31 and set(names) == useful - {"sales_id", "model_desc", "sale_dayofyear"}
     assert 0.7 < r2(scored.prediction, scored.log_price) == pytest.approx(scores["valid_r2"])
     assert 0.7 < scores["oob_r2"] < scores["train_r2"]
+    roots = Forest.load(run).nodes.rows.where("part = -1").toPandas()
+    assert len(roots) == 160 and (roots.n_rows / 3750).between(0.59, 0.67).all()
     assert np.isfinite(auction_final.predict_final(spark, odd_dir, output_dir).toPandas().prediction).all()
 
 
@@ -305,9 +293,7 @@ def test_without_a_useful_feature_the_final_prediction_is_the_mean(spark, small_
 
 def test_a_columns_encoding_does_not_depend_on_the_size_of_the_table(spark, small_dir, large_dir):
     small, large = (auction_forests.EncodedSales.read(spark, folder).features for folder in (small_dir, large_dir))
-    assert (
-        [feature.name for feature in small if feature.levels] == [feature.name for feature in large if feature.levels]
-    )
+    assert small == large
 
 
 def test_shuffling_a_telling_column_of_the_sales_costs_most(spark, medium_dir):
@@ -319,6 +305,6 @@ def test_shuffling_a_telling_column_of_the_sales_costs_most(spark, medium_dir):
 
 
 def test_an_empty_bag_is_drawn_anew(examples):
-    with training_rows(examples.where("id = 0"), ["id"], 1) as row:
-        bagged = BaggedForest.on_bootstraps(row, ["id"], FEATURES, "y", ForestSettings(trees=6))
-        assert min(row.select(bagged.bags).first()) > 0 and len(bagged.groups) == 6
+    row = examples.where("id = 0")
+    (draws,) = row.select(Forest.fit(row, ["id"], FEATURES, "y", ForestSettings(trees=6)).draws).first()
+    assert min(draws) > 0 and len(draws) == 6

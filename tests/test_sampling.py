@@ -44,12 +44,6 @@ def test_the_last_rows_are_found_without_sorting_the_table(either, n_last):
     assert sorted(row.id for row in last.collect()) == list(range(3000 - n_last, 3000))
 
 
-def test_bootstrap_weights_follow_a_poisson_law(spark):
-    weights = spark.range(100_000).select(*[sampling.bootstrap_weight(["id"], bag).alias(f"w{bag}") for bag in (0, 1)])
-    found = weights.agg(F.avg("w0"), F.var_pop("w0"), F.avg((F.col("w0") == 0).cast("int")), F.corr("w0", "w1"))
-    assert tuple(found.first()) == pytest.approx((1, 1, 1 / math.e, 0), abs=0.02)
-
-
 def test_grocery_rows_are_split_three_ways(either, odd_dir):
     training = load_table(odd_dir, "grocery_units").query("dataset == 'train'").sort_values(["sale_date", "id"])
     n = len(training)
