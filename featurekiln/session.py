@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.featurekiln.maxGroupRows"
+CSV_LINE_BREAKS = "spark.featurekiln.csvLineBreaks"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,6 +43,12 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def csv_line_breaks(spark: SparkSession) -> bool | None:
+    """Whether the session says that quoted fields of free text hold line breaks; None if it does not say."""
+    setting = spark.conf.get(CSV_LINE_BREAKS, None)
+    return None if setting is None else setting.lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

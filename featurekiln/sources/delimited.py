@@ -5,6 +5,8 @@ Reading is strict. A line with the wrong number of fields, or a value that does
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +15,14 @@ from pyspark.sql.types import DateType, IntegralType, StringType, StructField, S
 
 from featurekiln.functions.dates import parse_timestamp
 from featurekiln.functions.strings import split_pieces
+from featurekiln.session import csv_line_breaks
 
 MONTH_FIRST_FORMATS = ("M/d/yyyy H:mm", "M/d/yyyy H:mm:ss", "M/d/yyyy")
 # How files say that a number or date is missing, in lower case.
 MISSING_VALUES = ("", "na", "n/a", "null")
-# Spark turns this text into null. By default that is the empty one, which would lose a quoted empty string.
-UNUSED_NULL_MARK = "\x00"
+# Spark turns this text into null. By default that is the empty one, which would lose a quoted empty string. It is drawn
+# at random when the program starts, so no file holds it.
+UNUSED_NULL_MARK = uuid.uuid4().hex
 
 
 def _dialect(separator: str, header: bool, quoted: bool, trim: bool = False) -> dict:
@@ -50,6 +54,13 @@ def _typed(field: StructField) -> Column:
     return value.alias(field.name)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str, separator: str = ",") -> bool:
+    """Whether any line ends inside a quoted field. Lines are looked at one by one, so many tasks share a file."""
+    mark, inside = re.escape(separator), '(?:[^"]++|"")*+'
+    unclosed = rf'\A(?:(?: *"{inside}"|(?! *"))[^{mark}]*+{mark})*+ *"{inside}\z'
+    return not spark.read.text(str(path)).where(F.col("value").contains('"') & F.col("value").rlike(unclosed)).isEmpty()
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -58,26 +69,34 @@ def read_delimited(
     header: bool = True,
     quoted: bool = True,
     trim: bool = False,
+    multi_line: bool | None = False,
     **options,
 ) -> DataFrame:
     """Read a file or folder whose fields stand in the order of ``schema``.
 
     An empty field is null, and ``""`` the empty string. Dates may be ISO or month first, and whole numbers may end in
-    ``.0``. With ``quoted=False`` quotes are plain characters; with ``trim`` padding around fields is ignored. Pass
-    ``multiLine=True`` if quoted fields hold line breaks, at the price that a file can no longer be split over tasks.
+    ``.0``. With ``quoted=False`` quotes are plain characters; with ``trim`` padding around fields is ignored.
+
+    ``multi_line`` says whether quoted fields hold line breaks, in which case a file cannot be split over tasks. With
+    None the session's setting decides or, failing that, a scan of the lines.
     """
+    multi_line = csv_line_breaks(spark) if multi_line is None else multi_line
+    if multi_line is None:
+        multi_line = quoted and has_quoted_line_breaks(spark, path, separator)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     # Spark counts a line's fields only if it splits off all of them.
     strict = {"mode": "FAILFAST", "columnPruning": False, "nullValue": UNUSED_NULL_MARK}
-    reader = spark.read.options(**_dialect(separator, header, quoted, trim), **strict, **options)
+    reader = spark.read.options(**_dialect(separator, header, quoted, trim), **strict, multiLine=multi_line, **options)
     texts = reader.csv(str(path), StructType([StructField(name, StringType()) for name in schema.names]))
     return texts.select(*map(_typed, schema))
 
 
-def read_as_strings(spark: SparkSession, path: str, separator: str = ",", quoted: bool = True) -> DataFrame:
-    """Read a file with a header and leave every column as text. Quoted fields may hold line breaks."""
+def read_as_strings(
+    spark: SparkSession, path: str, separator: str = ",", quoted: bool = True, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a file with a header and leave every column as text."""
     schema = StructType([StructField(name, StringType()) for name in _header(spark, path, separator, quoted)])
-    return read_delimited(spark, path, schema, separator, quoted=quoted, multiLine=quoted)
+    return read_delimited(spark, path, schema, separator, quoted=quoted, multi_line=multi_line)
 
 
 def _header(spark: SparkSession, path: str, separator: str, quoted: bool) -> list[str]:
@@ -100,10 +119,15 @@ def read_by_header(
 
 
 def read_label_file(
-    spark: SparkSession, path: str, label_separator: str = " ", header: bool = True, keep_empty: bool = False
+    spark: SparkSession,
+    path: str,
+    label_separator: str = " ",
+    header: bool = True,
+    keep_empty: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a two-column CSV of item names and joined labels as ``item`` and the array ``labels``."""
-    rows = read_delimited(spark, path, "item string, labels string", header=header, multiLine=True)
+    rows = read_delimited(spark, path, "item string, labels string", header=header, multi_line=multi_line)
     pieces = split_pieces("labels", label_separator)
     return rows.withColumn("labels", pieces if keep_empty else F.array_remove(pieces, ""))
 

@@ -17,15 +17,15 @@ from featurekiln.sources.delimited import read_by_header, read_delimited, write_
 class Table:
     """A table's columns and the dialect of its text files.
 
-    In text, the ``required`` columns must have a value. Only with ``multi_line`` may a quoted field hold line breaks,
-    since each file is then read by one task; the large tables of numbers and codes do without.
+    In text, the ``required`` columns must have a value. Only in a table with ``free_text`` may a quoted field hold
+    line breaks. Its files are searched for them first, and are read by one task each only if there are any.
     """
 
     columns: str
     separator: str = ","
     header: bool = True
     quoted: bool = True
-    multi_line: bool = False
+    free_text: bool = False
     required: str = ""
 
     @property
@@ -41,7 +41,7 @@ class Table:
         schema = StructType(
             [StructField(field.name, field.dataType, field.name not in required) for field in self.schema]
         )
-        dialect = {"separator": self.separator, "quoted": self.quoted, "multiLine": self.multi_line}
+        dialect = {"separator": self.separator, "quoted": self.quoted, "multi_line": None if self.free_text else False}
         if self.header:
             return read_by_header(spark, path, schema, **dialect)
         return read_delimited(spark, path, schema, header=False, **dialect)
@@ -60,16 +60,16 @@ TABLES = {
         "store bigint, store_type string, assortment string, competition_distance double, "
         "competition_since_month int, competition_since_year int, promo2_since_week int, promo2_since_year int, "
         "promo_interval string, state string, state_name string",
-        multi_line=True,
+        free_text=True,
         required="store",
     ),
     "search_trends": Table(
-        "file_name string, week_range string, trend int", multi_line=True, required="file_name week_range"
+        "file_name string, week_range string, trend int", free_text=True, required="file_name week_range"
     ),
     "state_weather": Table(
         "file_name string, obs_date date, max_temp int, mean_temp int, min_temp int, max_humidity int, "
         "mean_humidity int, min_humidity int, max_wind int, mean_wind int, cloud_cover int, weather_events string",
-        multi_line=True,
+        free_text=True,
         required="file_name obs_date",
     ),
     "grocery_units": Table(
@@ -82,7 +82,7 @@ TABLES = {
         "auctioneer int, year_made int, machine_hours double, usage_band string, model_desc string, "
         "base_model string, secondary_desc string, model_descriptor string, product_size string, enclosure string, "
         "coupler_system string, hydraulics_flow string",
-        multi_line=True,
+        free_text=True,
         required="sales_id sale_price sale_date machine_id model_id",
     ),
     "movie_ratings": Table(
@@ -103,7 +103,7 @@ TABLES = {
     "xray_index": Table(
         "image string, findings string, follow_up string, patient_id string, age string, view_position string, "
         "width string, height string, study_time string, listed_in string",
-        multi_line=True,
+        free_text=True,
         required="image patient_id",
     ),
     "image_scores": Table(

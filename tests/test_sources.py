@@ -25,11 +25,13 @@ from featurekiln.plans import (
     xrays,
 )
 from featurekiln.sources import files, folders, runs
+from featurekiln.session import CSV_LINE_BREAKS
 from featurekiln.sources.delimited import read_as_strings, read_delimited, read_label_file, write_delimited
 from featurekiln.sources.folders import write_files
 from featurekiln.sources.runs import Run
 from featurekiln.sources.tables import TABLES, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.conftest import settings
 
 
 def lay_out(folder: Path, contents: dict[str, str]) -> str:
@@ -40,9 +42,26 @@ def lay_out(folder: Path, contents: dict[str, str]) -> str:
 
 
 def test_awkward_values_survive_a_csv_round_trip(spark, output_dir):
-    rows = list(enumerate([" padded ", 'a "b", c', "back\\", "two\nlines", "Ünï 😀", "#", None, ""]))
+    rows = list(enumerate([" padded ", 'a "b", c', "back\\", "two\nlines", "Ünï 😀", "#", None, "", "\x00"]))
     write_delimited(small_frame(spark, rows, "id int, text string"), output_dir)
-    assert_same_rows(read_delimited(spark, output_dir, "id int, text string", multiLine=True), rows)
+    assert_same_rows(read_delimited(spark, output_dir, "id int, text string", multi_line=True), rows)
+
+
+def test_one_file_is_read_by_many_tasks_unless_it_has_quoted_line_breaks(spark, tmp_path):
+    lines = "image,findings\n" + "".join(f'{row}" wide,"a, ""b"""\n' for row in range(2000))
+    lay_out(tmp_path, {"xray_index.csv": lines, "broken.csv": lines + '5" wide,"two\nlines"\n'})
+
+    def tasks_and_rows(df) -> tuple[int, int]:
+        return df.selectExpr("spark_partition_id() AS task").selectExpr("count(DISTINCT task) > 1", "count(*)").first()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert tasks_and_rows(read_table(spark, str(tmp_path), "xray_index")) == (True, 2000)
+        for read in (read_as_strings, read_label_file):
+            assert tasks_and_rows(read(spark, tmp_path / "xray_index.csv")) == (True, 2000)
+            assert tasks_and_rows(read(spark, tmp_path / "xray_index.csv", multi_line=True)) == (False, 2000)
+            assert tasks_and_rows(read(spark, tmp_path / "broken.csv")) == (False, 2001)
+        with settings(spark, {CSV_LINE_BREAKS: "true"}):
+            assert tasks_and_rows(read_table(spark, str(tmp_path), "xray_index")) == (False, 2000)
 
 
 def test_training_and_test_files_are_read_by_their_headers(spark, tmp_path):
