@@ -1,74 +1,243 @@
-"""Word vectors learned by the skip-gram trainer of ``pyspark.ml``."""
+"""Word vectors learned by negative sampling, on an embedding table that is partitioned by word.
+
+There is only ever one model. A step takes a fixed share of the sentences, adds up their exact gradient over as many
+blocks as they fill, and moves every word once. So the number of steps, and the method, are the same at any size, and
+neither the vocabulary nor the text has to fit one machine.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import unit_length
-from featurekiln.functions.values import uniform
+from featurekiln.functions.hashing import lots, mix, random_vectors
+from featurekiln.functions.values import shuffle_key
+from featurekiln.models import shards
+from featurekiln.models.word_contexts import PLACES_PER_GROUP, RIVALS_PER_GROUP, Text, gradients, wins
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import Lookup
+from featurekiln.operators.matrices import from_matrix, times_rows, to_matrix
+from featurekiln.operators.ordering import top_rows
+from featurekiln.operators.parcels import PARCELS, pack, records, settle, unpack
 from featurekiln.operators.sampling import SEED
+from featurekiln.sources.runs import Run
+
+PLACES_PER_BLOCK = WORDS_PER_SHARD = 2**15
+RIVALS_PER_BLOCK = 1024
+PLACE = np.dtype([("sentence", "i8"), ("place", "i4"), ("id", "i8")])
+OWN_WORDS, RIVALS = 0, 1
+
 
-# The trainer keeps two matrices of this many numbers at most on every executor.
-MAX_MODEL_NUMBERS = 2**28
-# Every task trains a copy of the model and the copies are merged, so tasks grow only with the root of the text.
-WORDS_FOR_ONE_TASK = 20_000
-
-
-def _thinned(sentences: DataFrame, keys: list[str], words: str, vocabulary: DataFrame, common: float) -> DataFrame:
-    single = sentences.select(*keys, F.posexplode(words).alias("place", "word"))
-    kept = Lookup(single, "word", sizes=vocabulary).join(vocabulary, how="inner")
-    kept = kept.where(uniform(SEED, *keys, "place") < F.sqrt(common / F.col("occurrences")))
-    return kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias(words))
-
-
-def learn_word_vectors(
-    sentences: DataFrame,
-    keys: list[str],
-    words: str,
-    size: int = 300,
-    min_count: int = 40,
-    window: int = 10,
-    common_share: float | None = None,
-    passes: int = 1,
-    seed: int = SEED,
-) -> DataFrame:
-    """One row per word with at least ``min_count`` ``occurrences``, with its ``vector`` of length 1.
-
-    Every token trains, unless ``common_share`` is given. Words that make up more than that share of the text are then
-    thinned out at random, as in Mikolov et al. (2013), and one that is thinned away altogether gets no row.
+@dataclass(frozen=True)
+class WordSettings:
+    """Words with fewer than ``min_count`` occurrences are taken out before a context of ``window`` words is formed.
+
+    Every token trains, unless ``common_share`` is given: words that make up more than that share of the text are then
+    thinned out at random, anew in each pass. The first steps move a vector by about ``step_length``, later ones by
+    less.
     """
-    sentences = materialize(sentences.select(*keys, words))
-    totals = sentences.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
-    vocabulary = materialize(totals.where(F.col("occurrences") >= min_count))
-    n_words, n_occurrences = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
-    if n_words == 0:
-        return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
-    if n_words * size > MAX_MODEL_NUMBERS:
-        raise ValueError(f"{n_words} words are too many for vectors of size {size}; raise min_count.")
-
-    if common_share:
-        sentences = materialize(_thinned(sentences, keys, words, vocabulary, common_share * n_occurrences))
-    tasks = math.ceil(math.sqrt(n_occurrences / WORDS_FOR_ONE_TASK))
-    model = Word2Vec(
-        inputCol=words,
-        vectorSize=size,
-        minCount=1 if common_share else min_count,
-        windowSize=window,
-        maxIter=passes,
-        numPartitions=tasks,
-        maxSentenceLength=2**20,
-        seed=seed,
-    ).fit(sentences.repartition(tasks, *keys).sortWithinPartitions(*keys))
-    vectors = model.getVectors().select("word", vector_to_array(F.col("vector")).alias("vector"))
-    return vocabulary.join(vectors, "word").withColumn("vector", unit_length("vector").cast("array<float>"))
+
+    size: int = 300
+    min_count: int = 40
+    window: int = 10
+    negatives: int = 5
+    rival_power: float = 0.75
+    common_share: float | None = None
+    passes: int = 4
+    steps_per_pass: int = 3
+    step_length: float = 1.0
+    seed: int = SEED
+
+    @property
+    def sent(self) -> np.dtype:
+        """What a block learns of a word: its share of the text, and its input and output vector."""
+        return np.dtype([("id", "i8"), ("share", "f8"), ("vectors", "f4", (2, self.size))])
+
+    @property
+    def held(self) -> np.dtype:
+        return np.dtype([*self.sent.descr, ("squares", "f8", (2,))])
+
+    def start(self, ids: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        words = np.zeros(len(ids), self.held)
+        words["id"], words["share"] = ids, shares
+        words["vectors"][:, 0] = random_vectors(self.seed, ids, self.size, self.step_length / math.sqrt(self.size))
+        return words
+
+    def gradient(self, step: int, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The gradient over a block, for its words in id order. Rivals come from the block, a sample of the text."""
+        places, numbers = _known_places(places, words)
+        if not len(places):
+            return np.zeros((len(words), 2 * self.size), np.float32)
+        shares, chance = words["share"][numbers], np.random.default_rng(mix(self.seed, step, places["sentence"][0]))
+        ratios = (self.common_share or 1.0) / shares
+        kept = chance.random(len(places)) < np.sqrt(ratios) + ratios
+        weights, shape = shares ** (self.rival_power - 1), (math.ceil(kept.sum() / PLACES_PER_GROUP), RIVALS_PER_GROUP)
+        rivals = chance.choice(numbers, shape, p=weights / weights.sum())
+        text = Text.of(numbers[kept], places["sentence"][kept], self.window)
+        return np.hstack(gradients(text, rivals, *words["vectors"].swapaxes(0, 1).copy(), self.negatives))
+
+    def move(self, step: int, words: np.ndarray, sums: np.ndarray) -> None:
+        """Each vector's step is scaled by its own gradients so far, so that rare and frequent words keep pace."""
+        gradient = sums.reshape(words["vectors"].shape)
+        words["squares"] += np.square(gradient, dtype=np.float64).sum(axis=2)
+        pace = self.step_length * (1 - step / (self.passes * self.steps_per_pass))
+        words["vectors"] -= gradient * (pace / np.sqrt(words["squares"] / (step + 1) + 1e-12))[..., None]
+
+
+def _known_places(places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that hold one of the words, in the order of the text, and which word each holds."""
+    places = places[np.lexsort((places["place"], places["sentence"]))]
+    numbers = shards.places_of(places["id"], words)
+    return places[numbers >= 0], numbers[numbers >= 0]
+
+
+def _places(sentences: DataFrame, keys: Sequence[str], words: str, seed: int) -> DataFrame:
+    single = sentences.select(shuffle_key(seed, *keys).alias("sentence"), F.posexplode(words).alias("place", "word"))
+    return materialize(single.dropna())
+
+
+def _blocks(places: DataFrame, n_blocks: int) -> DataFrame:
+    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = records(**{name: batch[name].to_numpy() for name in PLACE.names})
+            yield pack(mix(content["sentence"]) % n_blocks, content)
+
+    return places.select("sentence", "place", F.xxhash64("word").alias("id")).mapInArrow(to_parcels, PARCELS)
+
+
+def _words_in(block: pa.Table) -> list[np.ndarray]:
+    return [unpack(block, PLACE)["id"]]
+
+
+def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) -> DataFrame:
+    """The ``id`` and both vectors of every word."""
+    n_words, n_known = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
+    n_blocks = max(1, math.ceil(places.count() / settings.steps_per_pass / PLACES_PER_BLOCK))
+    n_shards = max(n_blocks, math.ceil(n_words / WORDS_PER_SHARD))
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = settings.start(batch[0].to_numpy(), batch[1].to_numpy() / n_known)
+            yield pack(shards.shard_of(words["id"], n_shards), words)
+
+    def read(shard: pa.Table, _: int) -> np.ndarray:
+        return unpack(shard, settings.held)[list(settings.sent.names)].astype(settings.sent)
+
+    def differentiate(step: int, block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+        words = shards.by_id(unpack(sent, settings.sent))
+        yield shards.answer(words["id"], settings.gradient(step, unpack(block, PLACE), words), n_shards)
+
+    def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in (unpack(batch, settings.held) for batch in batches):
+            inputs, outputs = map(from_matrix, words["vectors"].swapaxes(0, 1))
+            yield pa.record_batch({"id": words["id"].copy(), "input_vector": inputs, "output_vector": outputs})
+
+    model = vocabulary.select(F.xxhash64("word"), "occurrences").mapInArrow(start, PARCELS)
+    with ExitStack() as kept:
+        portions = []
+        for portion in range(settings.steps_per_pass if n_words else 0):
+            blocks = _blocks(places.where(F.pmod("sentence", settings.steps_per_pass) == portion), n_blocks)
+            text = kept.enter_context(settle(blocks, n_blocks))
+            routes = kept.enter_context(settle(shards.routes_of(text.rows, _words_in, n_shards), n_shards))
+            portions.append((text, routes))
+        for step, (text, routes) in enumerate(portions * settings.passes):
+            answers = text.meet(shards.send(routes, model, read), partial(differentiate, step))
+            move = partial(settings.move, step)
+            model = shards.revise(model, answers, n_shards, settings.held, ("f4", 2 * settings.size), move)
+    return model.mapInArrow(to_rows, "id bigint, input_vector array<float>, output_vector array<float>")
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """``words`` is a stored table of ``word``, ``occurrences``, ``input_vector`` and ``output_vector``."""
+
+    words: DataFrame
+    settings: WordSettings
+
+    @classmethod
+    def fit(
+        cls, sentences: DataFrame, keys: Sequence[str], words: str, settings: WordSettings = WordSettings()
+    ) -> WordModel:
+        """Learn from sentences, which are arrays of ``words`` and are told apart by their ``keys``."""
+        places = _places(sentences, keys, words, settings.seed)
+        totals = places.groupBy("word").agg(F.count("*").alias("occurrences"))
+        vocabulary = materialize(totals.where(F.col("occurrences") >= settings.min_count))
+        learned = vocabulary.join(_train(places, vocabulary, settings), F.xxhash64("word") == F.col("id"))
+        return cls(materialize(learned.drop("id")), settings)
+
+    def unit_vectors(self) -> DataFrame:
+        """The input vectors at length 1, as ``vector``, for comparing words with each other."""
+        vector = unit_length("input_vector").cast("array<float>")
+        return self.words.select("word", "occurrences", vector.alias("vector"))
+
+    def likeliest_words(self, context: Sequence[str], k: int = 10) -> DataFrame:
+        """The ``k`` words of highest ``score`` amid some words, of which unknown ones are left out."""
+        known = dict(self.words.where(F.col("word").isin(list(context))).select("word", "input_vector").collect())
+        if not known:
+            raise ValueError(f"None of these words has a vector: {', '.join(context)}.")
+        mean = np.mean([known[word] for word in context if word in known], axis=0)
+        scored = self.words.select("word", times_rows("output_vector", [mean])[0].alias("score"))
+        return top_rows(scored, [F.desc("score"), "word"], k).select("place", "word", "score")
+
+    def contest(self, sentences: DataFrame, keys: Sequence[str], words: str) -> DataFrame:
+        """One row: ``n_places`` with a context, and the ``win_rate`` of their words against rivals, ties counting half.
+
+        A rival is a word drawn in proportion to its occurrences in training. Each block of text meets its own sample of
+        about a thousand, in which the words that are sure to be drawn stand once, with a weight.
+        """
+        settings, places = self.settings, _places(sentences, keys, words, self.settings.seed)
+        n_words, n_known = self.words.agg(F.count("*"), F.sum("occurrences")).first()
+        n_blocks = max(1, math.ceil(places.count() / PLACES_PER_BLOCK))
+        n_shards = max(n_blocks, math.ceil(n_words / WORDS_PER_SHARD))
+
+        def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, shares, vectors in (batch.columns for batch in batches):
+                both = to_matrix(vectors, settings.size).astype(np.float32).reshape(len(ids), 2, -1)
+                content = records(id=ids.to_numpy(), share=shares.to_numpy(), vectors=both)
+                yield pack(shards.shard_of(content["id"], n_shards), content)
+
+        def draw_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, shares in ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches):
+                copies = (np.minimum(shares * RIVALS_PER_BLOCK, 1) * n_blocks + lots(settings.seed, ids)).astype(int)
+                offsets = (lots(ids, settings.seed) * n_blocks).astype(int) - np.cumsum(copies)
+                blocks = (np.repeat(offsets, copies) + np.arange(copies.sum())) % n_blocks
+                yield shards.ask_for(np.repeat(ids, copies), blocks, n_shards, RIVALS)
+
+        def compete(block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+            rivals = unpack(sent, settings.sent, RIVALS)
+            known = shards.by_id(np.concatenate([unpack(sent, settings.sent, OWN_WORDS), rivals]))
+            found, numbers = _known_places(unpack(block, PLACE), known)
+            text, vectors = Text.of(numbers, found["sentence"].copy(), settings.window), known["vectors"].swapaxes(0, 1)
+            weights = np.maximum(rivals["share"] * RIVALS_PER_BLOCK, 1)
+            n_places, won = wins(text, *vectors, shards.places_of(rivals["id"], known), weights)
+            yield pa.record_batch({"n_places": [n_places], "won": [won], "contested": [n_places * weights.sum()]})
+
+        share = F.col("occurrences") / F.lit(n_known)
+        table = self.words.select(F.xxhash64("word"), share, F.concat("input_vector", "output_vector").alias("vectors"))
+        with settle(_blocks(places, n_blocks), n_blocks) as text:
+            drawn = table.drop("vectors").mapInArrow(draw_rivals, PARCELS)
+            with settle(shards.routes_of(text.rows, _words_in, n_shards).union(drawn), n_shards) as routes:
+                model = table.mapInArrow(to_parcels, PARCELS)
+                sent = shards.send(routes, model, lambda shard, _: unpack(shard, settings.sent))
+                results = text.meet(sent, compete, "n_places bigint, won double, contested double")
+                totals = ["zeroifnull(sum(n_places)) AS n_places", "try_divide(sum(won), sum(contested)) AS win_rate"]
+                return materialize(results.selectExpr(totals))
+
+    def save(self, run: Run, name: str = "word_model") -> None:
+        run.save(name, self.words)
+        run.save_json(f"{name}_settings", asdict(self.settings))
+
+    @classmethod
+    def load(cls, run: Run, name: str = "word_model") -> WordModel:
+        return cls(run.load(name), WordSettings(**run.load_json(f"{name}_settings")))
 
 
 def vectors_of(vectors: DataFrame, words: Sequence[str]) -> list[list[float]]:

@@ -29,6 +29,8 @@ MOST_DIRECTIONS = 256
 BUCKETS_PER_PASS = 4
 PILOT_VECTORS = 512
 MAX_PASSES = 1000
+# The pilots measure recall to about a hundredth, so this keeps that of all vectors above 0.9.
+RECALL = 0.92
 
 
 class Search(NamedTuple):
@@ -88,7 +90,7 @@ def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) ->
 
 
 def search_neighbours(
-    df: DataFrame, key: str, vector: str, width: int, k: int = 10, recall: float = 0.85, seed: int = SEED
+    df: DataFrame, key: str, vector: str, width: int, k: int = 10, recall: float = RECALL, seed: int = SEED
 ) -> Search:
     """For each vector, none of them all zeros, up to ``k`` rows of ``place``, ``neighbour_id`` and true ``cosine``.
 

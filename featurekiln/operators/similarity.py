@@ -67,19 +67,45 @@ def pair_columns(vectors: DataFrame) -> str:
     return f"id {id_type}, neighbour_id {id_type}, cosine double"
 
 
+class Ranking:
+    """For each question, the ``k`` best so far of the answers with another id. Answers stand in the order of their ids.
+
+    A rounded cosine and an answer's place share one integer, so that a partial sort gives ties to the smaller id.
+    """
+
+    def __init__(self, question_ids: pa.ChunkedArray, answer_ids: pa.ChunkedArray, k: int):
+        self.question_ids, self.answer_ids = question_ids, answer_ids
+        self.own = pc.index_in(question_ids, answer_ids).fill_null(-1).to_numpy()
+        self.vacant = 2 * 10**TIE_DECIMALS * len(answer_ids)
+        self.keys = np.full((len(question_ids), k), self.vacant)
+
+    def floors(self) -> np.ndarray:
+        """The lowest cosine in each full list, and -2 for a list with room."""
+        return -(self.keys[:, -1] // len(self.answer_ids)) / 10**TIE_DECIMALS
+
+    def offer(self, questions: np.ndarray, answers: np.ndarray, cosines: np.ndarray) -> None:
+        keys = np.rint(cosines * -(10**TIE_DECIMALS)).astype(np.int64) * len(self.answer_ids) + answers
+        keys[self.own[questions, None] == answers] = self.vacant
+        k = self.keys.shape[1]
+        self.keys[questions] = np.partition(np.hstack([self.keys[questions], keys]), k - 1, axis=1)[:, :k]
+
+    def pairs(self, asked: np.ndarray, offered: np.ndarray) -> pa.Table:
+        """The lists as rows, given the unit vectors of the questions and of the answers."""
+        rows, places = np.nonzero(self.keys != self.vacant)
+        columns = self.keys[rows, places] % len(self.answer_ids)
+        # Summed pair by pair, two vectors get the very same cosine each time, which a matrix product does not promise.
+        exact = (asked[rows] * offered[columns]).sum(axis=1).clip(-1, 1)
+        ids = {"id": self.question_ids.take(rows), "neighbour_id": self.answer_ids.take(columns)}
+        return pa.table(ids | {"cosine": exact})
+
+
 def best_pairs(questions: pa.Table, answers: pa.Table, width: int, k: int) -> pa.Table:
     """Each question's ``k`` nearest answers with another ``id``; ties go to the smaller one."""
     answers = answers.sort_by("id")
     asked, offered = (unit_rows(to_matrix(side["vector"], width)) for side in (questions, answers))
-    scores = (asked @ offered.T).round(TIE_DECIMALS)
-    own = pc.index_in(questions["id"], answers["id"]).fill_null(-1).to_numpy()
-    scores[own[:, None] == np.arange(len(answers))] = -np.inf
-    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, nearest, axis=1)))
-    columns = nearest[rows, places]
-    # Summed pair by pair, two vectors get exactly the same cosine each time, which a matrix product does not promise.
-    exact = (asked[rows] * offered[columns]).sum(axis=1).clip(-1, 1)
-    return pa.table({"id": questions["id"].take(rows), "neighbour_id": answers["id"].take(columns), "cosine": exact})
+    ranking = Ranking(questions["id"], answers["id"], k)
+    ranking.offer(np.arange(len(asked)), np.arange(len(offered)), asked @ offered.T)
+    return ranking.pairs(asked, offered)
 
 
 def exact_neighbours(vectors: DataFrame, questions: DataFrame, width: int, k: int) -> DataFrame:

@@ -7,37 +7,73 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekiln.models.word_vectors import learn_word_vectors, vectors_of
+from featurekiln.models.word_vectors import WordModel, WordSettings, vectors_of
+from featurekiln.operators.cell_search import nearest_of_all
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.similarity import additive_score, exact_neighbours, multiplicative_score
 from featurekiln.plans.review_corpus import by_review, read_reviews, split_into_sentences
-from featurekiln.sources.files import scratch_folder
+from featurekiln.sources.files import join_path, scratch_folder
 from featurekiln.sources.runs import Run
 
 VECTOR_SIZE = 300
 MIN_COUNT = 40
+COMMON_SHARE = 0.001
+SENTENCE_KEY = ["review_id", "sentence_no"]
 METHODS = ("similar", "additive", "multiplicative")
 
 
+def _sentences(spark: SparkSession, input_dir: str, dataset: str) -> DataFrame:
+    return split_into_sentences(by_review(read_reviews(spark, input_dir).where(F.col("dataset") == dataset)))
+
+
 def word_vectors(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, min_count: int = MIN_COUNT
 ) -> DataFrame:
     """Learn a vector for each frequent word from all training reviews, labelled or not. Keeps ``word_vectors``."""
-    sentences = split_into_sentences(by_review(read_reviews(spark, input_dir).where("dataset = 'train'")))
+    settings = WordSettings(VECTOR_SIZE, min_count)
+    with Run.start(spark, output_dir) as run:
+        model = WordModel.fit(_sentences(spark, input_dir, "train"), SENTENCE_KEY, "words", settings)
+        return run.save("word_vectors", model.unit_vectors())
+
+
+def context_word_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_count: int = MIN_COUNT
+) -> DataFrame:
+    """Learn to predict a word from the words around it, and return each word's input and output vector.
+
+    Very common words are thinned out in training. Keeps the ``word_model``, ready for ``fill_gap``, and the report
+    ``contest``: how often, in the test reviews, the true word outscores a rival.
+    """
+    settings = WordSettings(VECTOR_SIZE, min_count, common_share=COMMON_SHARE)
     with Run.start(spark, output_dir) as run:
-        vectors = learn_word_vectors(sentences, ["review_id", "sentence_no"], "words", VECTOR_SIZE, min_count)
-        return run.save("word_vectors", vectors)
+        WordModel.fit(_sentences(spark, input_dir, "train"), SENTENCE_KEY, "words", settings).save(run)
+        model = WordModel.load(run)
+        run.report("contest", model.contest(_sentences(spark, input_dir, "test"), SENTENCE_KEY, "words"))
+    return model.words
+
+
+def fill_gap(spark: SparkSession, model_dir: str, context: Sequence[str], k: int = 10) -> DataFrame:
+    """List the ``k`` words that fit best amid some others, by what ``context_word_model`` kept in ``model_dir``."""
+    return WordModel.load(Run.latest(spark, model_dir)).likeliest_words([word.lower() for word in context], k)
+
 
+def closest_words(
+    spark: SparkSession, model_dir: str, words: Sequence[str] | None = None, k: int = 5, output_dir: str | None = None
+) -> DataFrame:
+    """List exactly the ``k`` closest words of some words, or of all, by what ``word_vectors`` kept in ``model_dir``.
 
-def closest_words(spark: SparkSession, model_dir: str, words: Sequence[str] | None = None, k: int = 5) -> DataFrame:
-    """List exactly the ``k`` closest words of some words, or of all, by what ``word_vectors`` kept in ``model_dir``."""
+    A search of all words keeps the report ``search``, with the share of pairs that had to be compared.
+    """
     saved = Run.latest(spark, model_dir).load("word_vectors")
     vectors = saved.select(F.col("word").alias("id"), "vector")
-    questions = vectors
-    if words is not None:
+    if words is None:
+        found, compared_share = nearest_of_all(vectors, VECTOR_SIZE, k)
+        with Run.start(spark, output_dir) as run:
+            run.report("search", {"compared_share": compared_share})
+    else:
         asked = dict(zip(words, vectors_of(saved, words)))
         questions = small_frame(spark, asked.items(), "id string, vector array<float>")
-    found = exact_neighbours(vectors, questions, VECTOR_SIZE, k)
+        found = exact_neighbours(vectors, questions, VECTOR_SIZE, k)
     return found.select("id", "place", "neighbour_id", "cosine").toDF("word", "place", "similar_word", "cosine")
 
 
@@ -74,10 +110,13 @@ def answer_analogy(
 def similar_words(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 5, min_count: int = MIN_COUNT
 ) -> DataFrame:
-    """Learn word vectors and list each word's closest words, the usual check that the vectors make sense."""
+    """Learn word vectors and list each word's closest words, the usual check that the vectors make sense.
+
+    The search keeps its report under ``<output_dir>/similar``.
+    """
     output_dir = output_dir or scratch_folder(spark, "output")
     word_vectors(spark, input_dir, output_dir, min_count)
-    return closest_words(spark, output_dir, k=k)
+    return closest_words(spark, output_dir, k=k, output_dir=join_path(output_dir, "similar"))
 
 
 def word_analogies(

@@ -14,7 +14,7 @@ from featurekiln.models.logistic import MAX_WEIGHTS, classify_by_softmax
 from featurekiln.operators import matrices
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.matrices import VectorScaling
-from featurekiln.operators.neighbours import search_neighbours
+from featurekiln.operators.neighbours import RECALL, search_neighbours
 from featurekiln.operators.sampling import is_among_last, rows_for_amount
 from featurekiln.operators.similarity import additive_score, best_matches, multiplicative_score
 from featurekiln.sources.runs import Run
@@ -128,7 +128,7 @@ def analogy_search(spark: SparkSession, input_dir: str, k: int = 10) -> DataFram
 
 
 def approximate_neighbours(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 10, recall: float = 0.85
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 10, recall: float = RECALL
 ) -> DataFrame:
     """List for every vector about the ``k`` most similar ones. Keeps the report ``search``, its recall and cost."""
     vectors = _with_direction(read_vectors(spark, input_dir))

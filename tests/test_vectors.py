@@ -10,8 +10,8 @@ import pytest
 
 from featurekiln.models import least_squares
 from featurekiln.models.factors import FactorModel
-from featurekiln.models.word_vectors import learn_word_vectors
-from featurekiln.operators import matrices
+from featurekiln.models.word_vectors import WordModel, WordSettings
+from featurekiln.operators import cell_search, matrices
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.matrices import VectorScaling
 from featurekiln.operators.neighbours import search_neighbours
@@ -80,7 +80,7 @@ def test_words_of_one_topic_get_close_vectors(spark):
     chance = np.random.default_rng(0)
     sentences = list(enumerate([f"{topic}{word}" for word in chance.integers(8, size=8)] for topic in "abcd" * 150))
     corpus = small_frame(spark, [*sentences, (600, []), (601, ["rare"])], "id int, words array<string>")
-    learned = learn_word_vectors(corpus, ["id"], "words", size=16, min_count=5, passes=3).toPandas()
+    learned = WordModel.fit(corpus, ["id"], "words", WordSettings(16, min_count=5, passes=3)).unit_vectors().toPandas()
     unit, topics = np.stack(learned.vector), learned.word.str[0].to_numpy()
     assert len(learned) == 32 and learned.occurrences.sum() == 4800 and np.allclose(np.linalg.norm(unit, axis=1), 1)
     assert (topics[(unit @ unit.T - 2 * np.eye(32)).argmax(axis=1)] == topics).all()
@@ -94,11 +94,26 @@ def test_the_compared_share_of_pairs_falls_with_size(spark):
         search = search_neighbours(spark.createDataFrame(pa.table({"id": range(n_rows), "x": list(x)})), "id", "x", 16)
         found = search.neighbours.where("id < 500").toPandas()
         tenth = np.sort(x[:500] @ x.T, axis=1)[:, -11]
-        assert (found.cosine >= tenth[found.id] - 1e-9).sum() > 0.8 * 5000
+        assert (found.cosine >= tenth[found.id] - 1e-9).sum() > 0.9 * 5000
         shares.append(search.comparisons / n_rows)
     assert shares[1] < shares[0] / 3
 
 
+@pytest.mark.parametrize("shelf_vectors", [10**5, 300])
+def test_the_exact_search_skips_most_pairs_of_clustered_vectors(spark, monkeypatch, shelf_vectors):
+    monkeypatch.setattr(cell_search, "SHELF_NUMBERS", 16 * shelf_vectors)
+    chance = np.random.default_rng(0)
+    x = chance.normal(size=(40, 16))[chance.integers(40, size=2000)] + chance.normal(scale=0.2, size=(2000, 16))
+    x[:700:2] = x[0]
+    cosines = matrices.unit_rows(x) @ matrices.unit_rows(x).T - 3 * np.eye(2000)
+    nearest = np.argsort(-cosines.round(12), axis=1, kind="stable")[:, :5]
+    expected = [(row, int(other), cosines[row, other], place + 1) for (row, place), other in np.ndenumerate(nearest)]
+    table = materialize(spark.createDataFrame(pa.table({"id": range(2000), "vector": list(x)})))
+    search = cell_search.nearest_of_all(table, 16, 5)
+    assert_same_rows(search.neighbours, expected)
+    assert 5 / 2000 < search.compared_share < 0.15
+
+
 @pytest.fixture(scope="module")
 def learned(spark, large_dir, tmp_path_factory):
     """The folder of the saved word vectors, and the analogy scores that came with them."""
