@@ -24,7 +24,7 @@ def test_the_binary_fit_has_no_gradient_left(spark, strength):
     rows = [(int(label), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for row, label in zip(x, y)]
     examples = spark.createDataFrame(rows, "label int, indexes array<int>, values array<double>")
     model = BinaryLogistic.fit(examples, 400, strength)
-    weights = model.weights
+    weights = model.weights.toPandas().sort_values("index").weight.to_numpy()
     errors = 1 / (1 + np.exp(-x @ weights - model.intercept)) - y
     assert np.linalg.norm(strength * x.T @ errors + weights) < 0.01 * np.linalg.norm(weights)
     assert abs(errors.mean()) < 1e-4
