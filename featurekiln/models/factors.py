@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.arrays import dot
 from featurekiln.functions.values import clip, fill
-from featurekiln.models.least_squares import alternate
+from featurekiln.models.least_squares import DotProducts, alternate
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.joins import Lookup, join_table
 from featurekiln.operators.sampling import SEED
@@ -89,10 +89,10 @@ class FactorModel:
             known = Lookup(known, side, sizes=ids.select(side, "n_ratings")).join(counted)
         residual = (F.col("rating") - biases.mean - F.col("user_bias") - F.col("item_bias")).alias("rating")
         residuals = materialize(known.select("user", "item", "user_ratings", "item_ratings", residual))
-        factors = alternate(residuals, n_ratings, rank, penalty, sweeps, seed)
-        return cls(
-            biases.mean, lowest, highest, users.join(factors["user"], "user"), items.join(factors["item"], "item")
-        )
+        vectors = alternate(residuals, n_ratings, DotProducts(rank, penalty), sweeps, seed)
+        users = users.join(vectors["user"].withColumnRenamed("vector", "user_factors"), "user")
+        items = items.join(vectors["item"].withColumnRenamed("vector", "item_factors"), "item")
+        return cls(biases.mean, lowest, highest, users, items)
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. For an unknown user or item, the terms that are known still count."""

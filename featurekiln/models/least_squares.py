@@ -1,93 +1,166 @@
-"""Alternating least squares in which an id may have any number of ratings.
+"""Alternating least squares in which the ratings never move and an id may have any number of them.
 
-Ratings are grouped into blocks by the id that is solved for, and a block fetches each factor vector that it needs
-once. A hot id is dealt over several blocks. Its normal equations are sums over ratings, so the parts add up to
-exactly the equations of the whole, which are then solved once.
+The ratings are bucketed once by user and once by item. A routing table says which block needs which vector of each
+shard, so a half-sweep shuffles only vectors, each at most once per block. A hot id is dealt over several blocks. Its
+normal equations are sums over ratings, so the parts add up to exactly those of the whole, which are then solved once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.values import uniform
+from featurekiln.functions.hashing import random_vectors
+from featurekiln.models import shards
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.matrices import from_matrix, to_matrix
+from featurekiln.operators.parcels import PARCELS, deliver, in_chunks, pack, records, run_starts, settle, unpack
 from featurekiln.session import max_group_rows
 
 RATINGS_PER_BLOCK = 50_000
-SOLUTIONS = pa.schema({"id": pa.int64(), "factors": pa.list_(pa.float64()), "equations": pa.list_(pa.float64())})
+NUMBERS_AT_ONCE = 2**21
+RATING = np.dtype([("id", "i8"), ("other", "i8"), ("rating", "f8"), ("is_split", "?")])
+# The kinds of parcels that bring a block vectors.
+OTHERS, OWN = 0, 1
 
 
-def _solve(equations: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(equations[:, :-1], equations[:, -1])
+@dataclass(frozen=True)
+class DotProducts:
+    """The squared error of ratings against dot products. The penalty on an id counts once for each of its ratings."""
 
+    rank: int
+    penalty: float
+    needs_own_vectors: ClassVar[bool] = False
 
-class _HalfSweep:
-    """Solves for the factors of one side, given those of the other."""
+    @property
+    def width(self) -> int:
+        return self.rank
 
-    def __init__(self, ratings: DataFrame, side: str, other: str, n_ratings: int):
+    @property
+    def layout(self) -> np.dtype:
+        return np.dtype([("id", "i8"), ("vector", "f8", (self.width,))])
+
+    def start(self, ids: np.ndarray, seed: int) -> np.ndarray:
+        return random_vectors(seed, ids, self.width, 1 / math.sqrt(self.rank))
+
+    def linear_system(self, own: np.ndarray | None, others: np.ndarray, ratings: np.ndarray) -> np.ndarray:
+        """A row per rating: what an id's new vector is multiplied with, and then what should come out."""
+        return np.column_stack([others, ratings])
+
+    def ridge(self, n_ratings: np.ndarray) -> np.ndarray:
+        """The weight of each squared entry of a vector, given a column of the ids' numbers of ratings."""
+        return self.penalty * n_ratings
+
+    def solve(self, ids: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The vectors for what ``normal_equations`` gives."""
+        equations, diagonal = sums[:, :-1].reshape(-1, self.width, self.width + 1).copy(), np.arange(self.width)
+        equations[:, diagonal, diagonal] += self.ridge(sums[:, -1:])
+        return records(id=ids, vector=np.linalg.solve(equations[..., :-1], equations[..., -1:])[..., 0])
+
+
+def normal_equations(ids: np.ndarray, system: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For stacks of the ordered ids: the first row of each, and its flattened equations followed by its row count.
+
+    Ids with about as many rows are padded to one length, so that a stack takes a single matrix product.
+    """
+    starts, padded = run_starts(ids), np.vstack([system, np.zeros(system.shape[1])])
+    sizes = np.diff(starts, append=len(ids))
+    lengths = 2 ** np.ceil(np.log2(sizes)).astype(int)
+    for length in np.unique(lengths):
+        alike, steps = np.flatnonzero(lengths == length), np.arange(length)
+        at_once = math.ceil(NUMBERS_AT_ONCE / system.shape[1] / max(length, system.shape[1]))
+        for stack in np.split(alike, range(at_once, len(alike), at_once)):
+            rows = padded[np.where(steps < sizes[stack, None], starts[stack, None] + steps, -1)]
+            yield starts[stack], np.column_stack([(rows[..., :-1].mT @ rows).reshape(len(stack), -1), sizes[stack]])
+
+
+class HalfSweep:
+    """Solves for the vectors of one side, given those of the other. Its blocks and routes last as long as ``kept``."""
+
+    def __init__(self, ratings: DataFrame, side: str, other: str, n_ratings: int, loss: DotProducts, kept: ExitStack):
+        def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks, *fields = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+                yield pack(blocks, np.rec.fromarrays(fields, RATING))
+
+        def needs(block: pa.Table) -> list[np.ndarray]:
+            return [unpack(block, RATING)[name] for name in ("other", "id")[: 1 + loss.needs_own_vectors]]
+
+        n_blocks = max(1, math.ceil(n_ratings / RATINGS_PER_BLOCK))
         n_parts = F.ceil(F.col(f"{side}_ratings") / max_group_rows(ratings.sparkSession))
-        block = F.pmod(F.xxhash64(side, F.pmod(F.hash(other), n_parts)), math.ceil(n_ratings / RATINGS_PER_BLOCK))
-        self.ratings = ratings.select(side, other, "rating", n_parts > 1, block).toDF(
-            "id", "other", "rating", "is_split", "block"
-        )
-        self.needs = materialize(self.ratings.select("block", "other").distinct())
-        self.has_hot_ids = not self.ratings.where("is_split").isEmpty()
-
-    def solve(self, known: DataFrame, rank: int, penalty: float) -> DataFrame:
-        def solve_block(ratings: pa.Table, fetched: pa.Table) -> pa.Table:
-            ratings, fetched = ratings.sort_by([("id", "ascending"), ("other", "ascending")]), fetched.sort_by("other")
-            ids, others, targets, is_split = (
-                ratings[name].to_numpy() for name in ("id", "other", "rating", "is_split")
-            )
-            vectors, places = to_matrix(fetched["factors"], rank), np.searchsorted(fetched["other"].to_numpy(), others)
-            solutions = []
-            for start, end in pairwise([*np.unique(ids, return_index=True)[1], len(ids)]):
-                rated = vectors[places[start:end]]
-                equations = rated.T @ np.column_stack([rated, targets[start:end]])
-                equations[np.diag_indices(rank)] += penalty * (end - start)
-                solution = {"equations": equations.ravel()} if is_split[start] else {"factors": _solve(equations)}
-                solutions.append({"id": ids[start], **solution})
-            return pa.Table.from_pylist(solutions, SOLUTIONS)
-
-        def solve_whole(key: tuple[pa.Scalar, ...], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            equations = sum(to_matrix(part["equations"], rank * (rank + 1)).sum(axis=0) for part in parts)
-            factors = _solve(equations.reshape(rank, rank + 1))
-            yield pa.record_batch({"id": pa.repeat(key[0], 1), "factors": from_matrix(factors[None])})
-
-        fetched = self.needs.join(known.toDF("other", "factors"), "other")
-        blocks = self.ratings.groupBy("block").cogroup(fetched.groupBy("block"))
-        found = materialize(
-            blocks.applyInArrow(solve_block, "id bigint, factors array<double>, equations array<double>")
-        )
-        solved = found.select("id", "factors").dropna()
+        block = F.pmod(F.xxhash64(side, F.pmod(F.hash(other), n_parts)), n_blocks)
+        parcels = ratings.select(block, side, other, "rating", n_parts > 1).mapInArrow(to_parcels, PARCELS)
+        self.loss, self.has_hot_ids = loss, not ratings.where(n_parts > 1).isEmpty()
+        self.blocks = kept.enter_context(settle(parcels, n_blocks))
+        self.routes = kept.enter_context(settle(shards.routes_of(self.blocks.rows, needs, n_blocks), n_blocks))
+
+    def start(self, seed: int) -> DataFrame:
+        """Random vectors for this side. A hot id gets the same one from each of its blocks."""
+        loss, n_shards = self.loss, self.routes.n_addresses
+
+        def draw(block: pa.Table) -> pa.Table:
+            ids = np.unique(unpack(block, RATING)["id"])
+            return pa.table(pack(shards.shard_of(ids, n_shards), records(id=ids, vector=loss.start(ids, seed))))
+
+        return self.blocks.rows.groupBy("address").applyInArrow(draw, PARCELS)
+
+    def solutions(self, own: DataFrame, others: DataFrame) -> DataFrame:
+        """Parcels of the new vectors, and answers with the partial equations of hot ids."""
+        loss, n_shards = self.loss, self.routes.n_addresses
+
+        def solve_block(block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+            def vectors(ids: np.ndarray, kind: int) -> np.ndarray:
+                known = shards.by_id(unpack(sent, loss.layout, kind))
+                return known["vector"][shards.places_of(ids, known)]
+
+            ratings = unpack(block, RATING)
+            ratings = ratings[np.lexsort((ratings["other"], ratings["id"]))]
+            current = vectors(ratings["id"], OWN) if loss.needs_own_vectors else None
+            system = loss.linear_system(current, vectors(ratings["other"], OTHERS), ratings["rating"])
+            for rows, sums in normal_equations(ratings["id"], system):
+                ids, is_split = ratings["id"][rows], ratings["is_split"][rows]
+                yield pack(shards.shard_of(ids[~is_split], n_shards), loss.solve(ids[~is_split], sums[~is_split]))
+                yield shards.answer(ids[is_split], sums[is_split], n_shards)
+
+        known = others.union(own.withColumn("kind", F.lit(OWN))) if loss.needs_own_vectors else others
+        sent = shards.send(self.routes, known, lambda shard, kind: unpack(shard, loss.layout, kind))
+        return self.blocks.meet(sent, solve_block)
+
+    def solve(self, own: DataFrame, others: DataFrame) -> DataFrame:
+        loss, found = self.loss, materialize(self.solutions(own, others))
         if not self.has_hot_ids:
-            return solved
-        hot = found.select("id", "equations").dropna().groupBy("id")
-        return solved.union(hot.applyInArrow(solve_whole, "id bigint, factors array<double>"))
+            return found
+
+        def solve_hot(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            whole = np.zeros(0, [("id", "i8"), ("sums", "f8", (loss.width * (loss.width + 1) + 1,))])
+            for parts in in_chunks(batches, shards.ANSWER_BYTES_AT_ONCE):
+                whole = shards.folded(np.concatenate([whole, unpack(parts, whole.dtype, shards.ANSWER)]))
+            yield pack(key[0].as_py(), loss.solve(whole["id"], whole["sums"]))
+
+        is_partial = F.col("kind") == shards.ANSWER
+        hot = deliver(found.where(is_partial), self.routes.n_addresses).applyInArrow(solve_hot, PARCELS)
+        return found.where(~is_partial).union(hot)
 
 
-def alternate(
-    ratings: DataFrame, n_ratings: int, rank: int, penalty: float, sweeps: int, seed: int
-) -> dict[str, DataFrame]:
-    """The tables of ``user_factors`` and of ``item_factors``. The penalty on an id counts once for each of its ratings.
+def alternate(ratings: DataFrame, n_ratings: int, loss: DotProducts, sweeps: int, seed: int) -> dict[str, DataFrame]:
+    """For 'user' and for 'item', the table of that id and its ``vector``.
 
     ``ratings`` is a stored table of ``user``, ``item``, ``rating`` and the counts ``user_ratings`` and
     ``item_ratings``.
     """
-    for_users = _HalfSweep(ratings, "user", "item", n_ratings)
-    for_items = _HalfSweep(ratings, "item", "user", n_ratings)
-    width = math.sqrt(12 / rank)
-    start = F.transform(F.sequence(F.lit(1), F.lit(rank)), lambda place: width * (uniform(seed, "other", place) - 0.5))
-    items = for_users.needs.select("other").distinct().select("other", start)
-    for _ in range(sweeps):
-        users = for_users.solve(items, rank, penalty)
-        items = for_items.solve(users, rank, penalty)
-    return {"user": users.toDF("user", "user_factors"), "item": items.toDF("item", "item_factors")}
+    with ExitStack() as kept:
+        for_users = HalfSweep(ratings, "user", "item", n_ratings, loss, kept)
+        for_items = HalfSweep(ratings, "item", "user", n_ratings, loss, kept)
+        users, items = for_users.start(seed + 1), for_items.start(seed)
+        for _ in range(sweeps):
+            users = for_users.solve(users, items)
+            items = for_items.solve(items, users)
+    found = {"user": users, "item": items}
+    return {side: shards.to_vectors(model, loss.layout, "double").toDF(side, "vector") for side, model in found.items()}

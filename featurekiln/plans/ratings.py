@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions import metrics
 from featurekiln.functions.arrays import once, total
-from featurekiln.functions.values import is_finite
+from featurekiln.functions.values import fill, is_finite
 from featurekiln.models.factors import Biases, FactorModel
+from featurekiln.models.squashed_factors import SquashedFactorModel
 from featurekiln.operators.frames import append, materialize, small_frame, spread
 from featurekiln.operators.joins import join_table
 from featurekiln.operators.matrices import leading_axes, local_gram, times_rows
@@ -106,6 +107,11 @@ def movie_bias_ranking(spark: SparkSession, input_dir: str, k: int = 15) -> Data
     return ranking.select("side", "place", "movie_id", "n_ratings", F.col("item_bias").alias("bias"))
 
 
+def _errors_by_split(scored: DataFrame) -> DataFrame:
+    errors = [metrics.mse("prediction", "rating").alias("mse"), metrics.rmse("prediction", "rating").alias("rmse")]
+    return scored.groupBy("split").agg(*errors)
+
+
 def factor_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn user and film factors, and predict every rating; a random fifth is held out for validation.
 
@@ -115,11 +121,46 @@ def factor_model(spark: SparkSession, input_dir: str, output_dir: str | None = N
     with Run.start(spark, output_dir) as run:
         FactorModel.fit(ratings.where("split = 'train'").drop("split"), N_FACTORS).save(run)
         scored = materialize(FactorModel.load(run).predict(ratings))
-        errors = [metrics.mse("prediction", "rating").alias("mse"), metrics.rmse("prediction", "rating").alias("rmse")]
-        run.report("scores", scored.groupBy("split").agg(*errors))
+        run.report("scores", _errors_by_split(scored))
     return scored.withColumnsRenamed({"user": "user_id", "item": "movie_id"})
 
 
+def joint_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn factors and biases together, through a score squashed into the rating range, and return that model.
+
+    There is one row per ``side``, 'user' or 'movie', and ``id``. A random fifth of the ratings validates, and each
+    user's row lists those films as ``held_out``. An id without training ratings has a bias and factors of 0. Keeps the
+    model, ready for ``predict_ratings``, and the report ``scores``.
+    """
+    ratings = hold_out_at_random(read_ratings(spark, input_dir), ["user", "item"])
+    low, high = ratings.agg(fill(F.min("rating"), 0.0), fill(F.max("rating"), 0.0)).first()
+    with Run.start(spark, output_dir) as run:
+        SquashedFactorModel.fit(ratings.where("split = 'train'"), low, high, N_FACTORS).save(run)
+        model = SquashedFactorModel.load(run)
+        run.report("scores", _errors_by_split(model.predict(ratings)))
+
+    def listing(side: str, key: str, learned: DataFrame, held_out: Column) -> DataFrame:
+        ids = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"), held_out.alias("held_out"))
+        return ids.join(learned, key, "left").select(
+            F.lit(side).alias("side"),
+            F.col(key).alias("id"),
+            "n_ratings",
+            fill(f"{key}_bias", 0.0).alias("bias"),
+            F.coalesce(f"{key}_factors", F.array_repeat(F.lit(0.0), N_FACTORS)).alias("factors"),
+            "held_out",
+        )
+
+    held_out_films = F.sort_array(F.collect_list(F.when(F.col("split") == "valid", F.col("item"))))
+    users = listing("user", "user", model.users, held_out_films)
+    return users.union(listing("movie", "item", model.items, F.lit(None).cast("array<bigint>")))
+
+
+def predict_ratings(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """Predict any pairs of user and film, rated or not, by what ``joint_model`` last kept in ``model_dir``."""
+    pairs = read_table(spark, input_dir, "movie_ratings").select(*PAIR).toDF("user", "item").distinct()
+    return SquashedFactorModel.load(Run.latest(spark, model_dir)).predict(pairs).toDF(*PAIR, "prediction")
+
+
 def factor_components(spark: SparkSession, input_dir: str, output_dir: str | None = None, axes: int = 3) -> DataFrame:
     """Reduce the factors of popular films to a few axes of taste.
 
