@@ -21,6 +21,7 @@ from featurekiln.sources.runs import Run
 # A column with at most this many categories is encoded by an expression; one with more, by a join.
 MAX_LISTED_CATEGORIES = 64
 MISSING_SUFFIX = "_na"
+MAX_EMBEDDING_WIDTH = 50
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def _number_values(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, li
     return numbered.select("column_name", cell_text().alias("value"), code.alias("code")), extents
 
 
-def embedding_sizes(df: DataFrame, columns: Sequence[str], max_width: int = 50) -> DataFrame:
+def embedding_sizes(df: DataFrame, columns: Sequence[str], max_width: int = MAX_EMBEDDING_WIDTH) -> DataFrame:
     """Per ``feature``: its ``cardinality``, with one slot for null or unseen values, and an embedding ``width``."""
     listed = small_frame(df.sparkSession, [[name] for name in columns], "column_name string")
     slots = to_cells(df, columns).distinct().where(cell_is_filled()).select("column_name").unionByName(listed)
