@@ -1,4 +1,4 @@
-"""Reading arriving files as a stream, and keeping a keyed output table current from it exactly once."""
+"""Reading arriving files as a stream, and keeping an output table current from it exactly once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from featurekiln.functions.values import fill
@@ -27,6 +28,35 @@ def read_inbox(spark: SparkSession, inbox_dir: str, table: str, files_per_batch:
     return reader.parquet(str(inbox_dir))
 
 
+def _run_available(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+    """Work off all that has arrived. Keyed state lives on disk, in RocksDB, unless the session names another store."""
+    chosen_store = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen_store or ROCKSDB)
+    try:
+        query = writer.trigger(availableNow=True).start(checkpointLocation=join_path(output_dir, "checkpoint"))
+    finally:
+        if not chosen_store:
+            spark.conf.unset(STATE_STORE)
+    query.awaitTermination()
+    return query
+
+
+def append_all(stream: DataFrame, output_dir: str) -> DataFrame:
+    """Add a watermarked stream's new rows to a Parquet table exactly once, and return that table.
+
+    Each call that finds work keeps the report ``state`` under ``<output_dir>/progress``. Rows that came too late for
+    the watermark have had no effect on what was written before them, and are reported by an error.
+    """
+    spark, folder = stream.sparkSession, join_path(output_dir, "table")
+    query = _run_available(spark, stream.writeStream.format("parquet").option("path", folder), output_dir)
+    if states := [state for batch in query.recentProgress for state in batch.stateOperators]:
+        with Run.start(spark, join_path(output_dir, "progress")) as run:
+            run.report("state", {"held": states[-1].numRowsTotal, "dropped": sum(s.numRowsRemoved for s in states)})
+    if any(state.numRowsDroppedByWatermark for state in states):
+        raise ValueError("Rows arrived after later ones and were left out; deliver files in date order.")
+    return spark.read.schema(stream.schema).parquet(folder)
+
+
 class CurrentTable:
     """A Parquet table with one current row per key, to which each batch of a stream adds only what changed.
 
@@ -80,8 +110,7 @@ class CurrentTable:
     def take_in(self, stream: DataFrame, to_changes: Callable[[DataFrame, int], DataFrame] | None = None) -> None:
         """Merge all that has arrived since the last call.
 
-        The stream's updates are the changes, unless ``to_changes`` derives them from a batch and its number. Keyed
-        state lives on disk, in RocksDB, unless the session names another store.
+        The stream's updates are the changes, unless ``to_changes`` derives them from a batch and its number.
         """
 
         def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -90,15 +119,7 @@ class CurrentTable:
                 batch.write.format("noop").mode("append").save()
             self.merge(batch_id, lambda: to_changes(batch, batch_id) if to_changes else batch)
 
-        writer = stream.writeStream.foreachBatch(merge_batch).outputMode("update").trigger(availableNow=True)
-        chosen_store = self.spark.conf.get(STATE_STORE, None)
-        self.spark.conf.set(STATE_STORE, chosen_store or ROCKSDB)
-        try:
-            query = writer.option("checkpointLocation", join_path(self.output_dir, "checkpoint")).start()
-        finally:
-            if not chosen_store:
-                self.spark.conf.unset(STATE_STORE)
-        query.awaitTermination()
+        _run_available(self.spark, stream.writeStream.foreachBatch(merge_batch).outputMode("update"), self.output_dir)
 
     def follow(self, stream: DataFrame) -> DataFrame:
         """Take in the stream's new updates and return the current rows."""
