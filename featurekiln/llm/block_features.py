@@ -1,307 +1,141 @@
-"""The evidence on whether a block of a page belongs to its article: its own shape, and where it stands."""
+"""The evidence on whether a block of a page belongs to its article, and on which blocks belong together."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Callable
-from itertools import accumulate
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from featurekiln.llm.html_blocks import HEADINGS, Block, Element, Page
+from featurekiln.llm.html_blocks import HEADINGS, Block, Page
+from featurekiln.llm.page_layout import (
+    ARTICLE_NAME,
+    LINE_CHARS,
+    PARAGRAPH_CHARS,
+    SENTENCE_ENDS,
+    Layout,
+    holds,
+    is_running_text,
+    size_of,
+)
 
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
-BOX_TAGS = frozenset(["article", "div", "section"])
-TOP_HEADINGS = frozenset(["h1", "h2", "h3"])
-# The tags, roles and item properties that declare an article.
-ARTICLE_MARKS = frozenset(["article", "articleBody", "main"])
-# Words in class names, ids and roles that sites commonly give to page furniture and to articles.
-FURNITURE_NAME = re.compile(
-    r"\b(ads?|adv|adverts?|advertis\w+|ad(box|slot|unit|sense)|alert(dialog)?|banner|breadcrumbs?|comments?(list)?|"
-    r"complementary|consent|contentinfo|cookies?(bar)?|copyright|crumbs|cta|dialog|disclaimer|discussion|disqus|foot|"
-    r"\w*footer|gdpr|legal|login|masthead|\w*menu|modal|(top|main|site|side|sub)?nav(bar|igation)?|newsletter|notices?|"
-    r"overlay|pager|pagination|paywall|popup|promo(tion)?|rail|recommend\w+|related|repl(y|ies)|respon(d|ses)|search|"
-    r"shar(e|ing)|side(bar)?|signup|social|sponsor\w*|subscri\w+|tags|teasers?|toolbar|topbar|trending|widgets?|"
-    r"anzeigen?|kommentare?|werbung|commentaires?|publicite|comentarios?|publicidad)\b"
-)
-HEADER_NAME = re.compile(r"\b\w*header\b")
-ARTICLE_NAME = re.compile(r"\b(article|body|content|entry|main|post|prose|story|text)\b")
-LAYOUT_NAME = re.compile(
-    r"\b(area|articles|block|box|container|links|list|posts|reader|section|site|user|wrap(per)?)\b"
-)
-# A class such as "has-sidebar" or "tag-social" describes the page, and not the element that carries it.
-DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(has|with|no|tag|category)[-_]\S*")
-# Stock phrases of notices, and the headings of sections that follow an article.
-NOTICE = re.compile(
-    r"©|^copyright\b|all rights reserved|\buses? cookies|^sponsored\b|^(subscribe|sign up) (to|for)\b|"
-    r"^(share (this|on)|follow us|read (more|also)|skip to|back to top)\b"
+# Stock phrases with which notices begin, and those of a claim of rights.
+NOTICE_OPENING = re.compile(
+    r"(we|(this|our) (web)?site) uses? cookies|by (continuing|using this)|(subscribe|sign up) (to|for|now)\b|"
+    r"(advertisement|sponsored( content)?)\s*($|[:|–-])|"
+    r"(share (this|on)|follow us|read (more|also)|skip to|back to top)\b"
 )
-ADVERT_LABELS = ("advertisement", "sponsored", "sponsored content")
-APPENDIX_HEADING = re.compile(
-    r"(\d+ )?((reader |user )?comments?|responses|replies|kommentare|commentaires|comentarios)( \(\d+\))?:?|"
-    r"leave a (reply|comment)|related( (articles|posts|stories))?:?|you m(ay|ight) also like:?|most (read|popular)"
-)
-SENTENCE_ENDS = tuple(".!?…。！？\"”»")
-MAX_NOTICE_CHARS = 250
-LINE_CHARS = 40
-MAX_POST_BLOCKS = 6
-MIN_OPENING_PARAGRAPHS = 2
+RIGHTS_PHRASES = ("©", "copyright", "all rights reserved")
 
 
 class Features(NamedTuple):
-    """The *core* is the element with the most text of its own, and the *article* the core with its headline."""
+    """A block's shape, its place in the page, and the signs against it. All but ``length`` lie from 0 to 1."""
 
     constant: float
     length: float
     link_share: float
     ends_sentence: float
     is_prose: float
-    is_notice: float
+    is_linked_item: float
+    opens_as_notice: float
+    claims_rights: float
     is_inset: float
     is_headline: float
     in_core: float
     in_article: float
-    in_furniture: float
-
-
-def _name_words(element: Element) -> str:
-    separated = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", element.names).lower()
-    words = re.sub(r"[^a-z]+", " ", DESCRIPTIVE_NAME.sub("", separated))
-    # The id of a heading or section often repeats its title, in which any word may turn up.
-    may_be_title = not element.style and (element.tag in HEADINGS or element.tag == "section")
-    return "" if may_be_title and LAYOUT_NAME.sub("", FURNITURE_NAME.sub("", words)).strip() else words
-
-
-def _holds(element: Element, block_number: int) -> bool:
-    return element.first <= block_number < element.end
-
-
-def is_article(element: Element) -> bool:
-    return element.tag in ARTICLE_MARKS or not ARTICLE_MARKS.isdisjoint(element.names.split())
-
-
-def _size(element: Element) -> int:
-    return element.end - element.first
-
-
-def _look(element: Element) -> tuple[str, str]:
-    """What like parts of a page have in common. All kinds of paragraphs, lists and headings look alike."""
-    return (element.tag, element.style) if element.tag in BOX_TAGS else ("", "")
-
-
-def _opens_appendix(block: Block) -> bool:
-    return len(block.text) < LINE_CHARS and bool(APPENDIX_HEADING.fullmatch(block.text.lower()))
-
-
-class _Layout:
-    """Finds a page's furniture, core, headline and article."""
-
-    def __init__(self, page: Page):
-        self.page = page
-        self.root, *self.inner = page.elements
-        self.words = {element: _name_words(element) if element.names else "" for element in page.elements}
-        wrappers, posts = self._wrappers(), self._posts()
-        self.furniture = self._within(lambda box: (box in posts or self._is_furniture(box)) and box not in wrappers)
-        self.headers = self._within(lambda box: self._is_header(box) and box not in wrappers)
-        self.marked = self._within(is_article)
-        self.places = self._places()
-        self.opening = self._opening()
-        self.core, self.usual_look = self._densest()
-        self.headline = self._headline()
-        self.article = self._article()
-
-    def _within(self, is_top: Callable[[Element], bool]) -> set[Element]:
-        """The elements that pass a test, and all that lie inside them."""
-        found = set()
-        for element in self.inner:
-            if element.parent in found or is_top(element):
-                found.add(element)
-        return found
-
-    def _is_furniture(self, element: Element) -> bool:
-        is_appendix = _size(element) > 1 and _opens_appendix(self.page.blocks[element.first])
-        return is_appendix or element.tag in FURNITURE_TAGS or bool(FURNITURE_NAME.search(self.words[element]))
-
-    def _is_header(self, element: Element) -> bool:
-        return element.tag == "header" or bool(HEADER_NAME.search(self.words[element]))
-
-    def _wrappers(self) -> set[Element]:
-        """The elements that hold the article, whatever they are named.
-
-        Those are the ones around ``main``, around most of the text together with a top heading, and around a first
-        ``article`` that has most of the text.
-        """
-        counted = (len(block.text) * (1 - block.link_share) * (block.element.tag != "h1") for block in self.page.blocks)
-        sizes = list(accumulate(counted, initial=0))
-        most = min(max(sizes[-1] / 2, MAX_NOTICE_CHARS), sizes[-1] or math.inf)
-        first_article = next((element for element in self.inner if element.tag == "article"), None)
-        wrappers, around_heading = set(), set()
-        for element in reversed(self.inner):
-            if element.tag == "h1" or element in around_heading:
-                around_heading.add(element.parent)
-            has_most = sizes[element.end] - sizes[element.first] >= most
-            is_titled = element in around_heading and (has_most or element.tag == "article")
-            if is_titled or element in wrappers or element.tag == "main":
-                wrappers |= {element, element.parent}
-        if not around_heading and first_article and sizes[first_article.end] - sizes[first_article.first] >= most:
-            wrappers |= {element for element in self.inner if _holds(element, first_article.first)} - {first_article}
-        return wrappers
-
-    def _posts(self) -> set[Element]:
-        """Like boxes side by side that each open with a short label, as comments do with their author."""
-        rows = defaultdict(list)
-        for element in self.inner:
-            if element.tag in BOX_TAGS or element.tag == "li":
-                rows[element.parent, element.tag, element.style].append(element)
-
-        def is_post(element: Element) -> bool:
-            if not 1 < _size(element) <= MAX_POST_BLOCKS:
-                return False
-            label, *rest = self.page.blocks[element.first : element.end]
-            is_label = len(label.text) < LINE_CHARS and not label.text.endswith(SENTENCE_ENDS)
-            return is_label and label.element.tag not in TOP_HEADINGS and any(block.link_share < 0.5 for block in rest)
-
-        return {element for row in rows.values() if len(row) > 1 and all(map(is_post, row)) for element in row}
-
-    def _places(self) -> dict[Element, tuple[Element, tuple[str, str]]]:
-        """Each element's *container*, and the look of the part of the container that it lies in.
-
-        A container is the closest element, itself included, that holds several blocks or is an article.
-        """
-        places = {self.root: (self.root, _look(self.root))}
-        for element in self.inner:
-            container, look = places[element.parent]
-            if _size(element) > 1 or is_article(element):
-                places[element] = element, _look(self.root)
-            else:
-                places[element] = container, _look(element) if element.parent is container else look
-        return places
-
-    def _is_title(self, block: Block) -> bool:
-        return block.text in self.page.title and 2 * len(block.text) >= len(self.page.title)
-
-    def _opening(self) -> Element | None:
-        """The container of the leading heading, if it has full paragraphs of its own and is not the whole page."""
-        blocks = [block for block in self.page.blocks if block.element not in self.furniture and block.link_share < 1]
-        headings = [block for block in blocks if block.element.tag in ("h1", "h2")]
-        leading = (
-            [block for block in headings if block.element in self.marked]
-            or list(filter(self._is_title, headings))
-            or [block for block in headings if block.element.tag == "h1"]
-            or headings
-        )
-        paragraphs = Counter(
-            self.places[block.element][0]
-            for block in blocks
-            if block.element.tag == "p" and len(block.text) >= LINE_CHARS and block.text.endswith(SENTENCE_ENDS)
-        )
-        box = self.places[leading[0].element][0] if leading else self.root
-        return box if box.parent and paragraphs[box] >= MIN_OPENING_PARAGRAPHS else None
-
-    def _has_body_after(self, opening: Element) -> bool:
-        boxes = [box for box in self.inner if box not in self.furniture and _size(box) > 1]
-        declared = list(filter(is_article, boxes))
-        # Several declared articles side by side are comments or teasers, and not a body.
-        bodies = [box for box in declared[:1] if _holds(box, declared[-1].first)]
-        bodies += [box for box in boxes if ARTICLE_NAME.search(self.words[box])]
-        return any(box.first >= opening.end for box in bodies)
-
-    def _densest(self) -> tuple[Element, tuple[str, str]]:
-        """The container whose like-looking parts hold the most unlinked text. Text one level down counts a third.
-
-        An opening that no named body follows is the story itself, and outweighs much longer comments.
-        """
-        story = self.opening and not self._has_body_after(self.opening) and (self.opening, _look(self.root))
-        scores, titled = Counter(), set()
-        for block in self.page.blocks:
-            if block.element in self.furniture or block.element in self.headers:
-                continue
-            container, look = self.places[block.element]
-            weight = (len(block.text) + LINE_CHARS) * (1 - block.link_share)
-            scores[container, look] += weight
-            if container.parent:
-                scores[self.places[container.parent][0], _look(container)] += weight / 3
-            if block.element.tag == "h1":
-                titled.add(container)
-
-        def merit(place: tuple[Element, tuple]) -> float:
-            box = place[0]
-            is_named = ARTICLE_NAME.search(self.words[box])
-            signs = [(place == story, 16), (box in self.marked, 8), (box in titled, 3), (is_named, 2)]
-            return scores[place] * math.prod(factor for is_given, factor in signs if is_given)
-
-        return max(scores, key=merit, default=self.places[self.root])
-
-    def _headline(self) -> int | None:
-        """The heading that the title repeats or, failing that, the top heading closest to the start of the core."""
-        blocks, offers = self.page.blocks[: self.core.end], []
-        for number, block in enumerate(blocks):
-            element = block.element
-            if element.tag in HEADINGS and element not in self.furniture:
-                is_title = self._is_title(block)
-                is_own = element in self.marked or ARTICLE_NAME.search(self.words[element.parent])
-                is_outranked = number < self.core.first - 1 and blocks[self.core.first].element.tag in HEADINGS
-                is_site_name = not is_own and (element in self.headers or is_outranked or block.link_share == 1)
-                if is_title or element.tag == "h1" and not is_site_name:
-                    offers.append((not is_site_name, is_title, -abs(number - self.core.first), number))
-        return max(offers)[-1] if offers else None
-
-    def _article(self) -> Element:
-        """The ``article`` around the core, or else the closest element, short of the page, that holds the headline."""
-        around = [self.core]
-        while around[-1].parent:
-            around.append(around[-1].parent)
-        titled = [element for element in around if self.headline is not None and _holds(element, self.headline)]
-        offers = [element for element in around if element.tag == "article"]
-        offers += [element for element in titled if _size(element) < _size(self.root) or is_article(element)]
-        return offers[0] if offers else self.core
-
-    def parts_of_core(self) -> set[Element]:
-        """What lies in the core, in an opening just before it, or in like-styled siblings over which it is split."""
-        core = self.core
-        if core is self.root:
-            return set(self.page.elements)
-        may_be_split = core.tag == "section" or core.tag == "div" and core.style
-        twins = {box for box in self.inner if may_be_split and box.parent is core.parent and _look(box) == _look(core)}
-        return self._within(lambda box: box is core or box in twins or box is self.opening and box.end == core.first)
-
-    def end_of_article(self) -> int:
-        """An appendix without an element of its own ends the article at its heading."""
-        blocks = self.page.blocks
-        for number in range(self.core.first + 1, self.article.end):
-            element = blocks[number].element
-            is_own_heading = element.tag in HEADINGS and element.parent in (self.core, self.article)
-            if is_own_heading and _opens_appendix(blocks[number]):
-                return number
-        return len(blocks)
-
-
-def describe_blocks(page: Page) -> list[Features]:
-    layout = _Layout(page)
-    core, end = layout.parts_of_core(), layout.end_of_article()
-    # Where the core stands apart from the rest of the page, its ordinary paragraphs are content whatever they say.
-    stands_apart = layout.core in layout.marked or _size(layout.core) < len(page.blocks)
+    is_declared: float
+    is_on_bare_page: float
+    is_before_headline: float
+    is_enclosed: float
+    in_own_header: float
+    is_only_body: float
+    tagged: float
+    named: float
+    hinted: float
+    header: float
+    post: float
+    signed: float
+    appendix: float
+    maybe_appendix: float
+
+
+SIGNS = Features._fields[Features._fields.index("tagged") :]
+
+
+class Tie(NamedTuple):
+    """How two blocks of one zone are related: next to each other, close in the tree, or children of one element."""
+
+    adjacent: float
+    closeness: float
+    siblings: float
+
+
+class Evidence(NamedTuple):
+    features: list[Features]
+    ties: list[tuple[int, int, Tie]]
+
+
+def _ties(layout: Layout, zones: list[object]) -> Iterator[tuple[int, int, Tie]]:
+    """Ties to the block before and to the last one of the same container. Each step in the tree halves closeness."""
+    last_child = {}
+    for number, (block, zone) in enumerate(zip(layout.page.blocks, zones)):
+        if number and zone == zones[number - 1]:
+            # Text that stands loose in a container counts as a child of it.
+            n_loose = sum(size_of(near.element) > 1 for near in layout.page.blocks[number - 1 : number + 1])
+            yield number - 1, number, Tie(1, 0.5 ** max(block.steps + n_loose - 2, 0), 0)
+        family = layout.places[block.element][0], zone
+        if last_child.get(family, number) < number - 1:
+            yield last_child[family], number, Tie(0, 0, 1)
+        last_child[family] = number
+
+
+def gather_evidence(page: Page) -> Evidence:
+    layout = Layout(page)
+    core, headline = layout.parts_of_core(), -1 if layout.headline is None else layout.headline
+    stands_apart = layout.core in layout.marked or size_of(layout.core) < len(page.blocks)
+    in_article = [block.element in core or holds(layout.article, number) for number, block in enumerate(page.blocks)]
+    running = [number for number, block in enumerate(page.blocks) if number > headline and is_running_text(block)]
+    trusted = [number for number in running if in_article[number] and not layout.signs[number]]
+    bodies = (number for number in running if layout.signs[number].isdisjoint(["header", "tagged", "appendix"]))
+    first_body = next((layout.places[page.blocks[number].element][0] for number in bodies), None)
+    is_bare = all(in_article) and not any(layout.signs) and not any(block.link_share for block in page.blocks)
+    only_body = first_body if headline >= 0 and not trusted else None
 
     def describe(number: int, block: Block) -> Features:
-        text, element = block.text, block.element
-        is_prose, is_headline, in_core = element.tag in PROSE_TAGS, number == layout.headline, element in core
+        text, element, signs = block.text.lower(), block.element, layout.signs[number]
         _, style = layout.places[element][1]
         is_usual = style in ("", layout.usual_look[1]) or bool(ARTICLE_NAME.search(style))
-        may_be_notice = len(text) <= MAX_NOTICE_CHARS and not (stands_apart and in_core and is_usual)
+        in_own_header = "header" in signs and headline >= 0 and layout.zones[number] is layout.zones[headline]
+        is_enclosed = bool(trusted) and in_article[number] and headline < number < trusted[-1]
+        # Comments come after an article's text, and its own header is not the site's.
+        is_early = is_enclosed or in_article[number] and not trusted
+        signs = signs.difference(["post", "maybe_appendix"] if is_early else [], ["header"] if in_own_header else [])
+        brevity, is_set_apart = min(PARAGRAPH_CHARS / len(text), 1), stands_apart and in_article[number]
         return Features(
             constant=1,
             length=min(math.log1p(len(text) / LINE_CHARS), 3),
             link_share=block.link_share,
             ends_sentence=text.endswith(SENTENCE_ENDS),
-            is_prose=is_prose,
-            is_notice=text[:LINE_CHARS].lower() in ADVERT_LABELS or may_be_notice and bool(NOTICE.search(text.lower())),
-            is_inset=not (is_usual or is_headline or is_prose and stands_apart),
-            is_headline=is_headline,
-            in_core=in_core,
-            in_article=in_core or _holds(layout.article, number),
-            in_furniture=element in layout.furniture or number >= end or element in layout.headers and not is_headline,
+            is_prose=element.tag in PROSE_TAGS,
+            is_linked_item=element.tag == "li" and block.link_share > 0.8,
+            opens_as_notice=brevity * bool(NOTICE_OPENING.match(text)),
+            claims_rights=brevity * (not is_set_apart and any(phrase in text for phrase in RIGHTS_PHRASES)),
+            is_inset=not (is_usual or number == headline or element.tag in PROSE_TAGS and stands_apart),
+            is_headline=number == headline,
+            in_core=element in core,
+            in_article=in_article[number],
+            is_declared=in_article[number] and element in layout.marked and not signs,
+            is_on_bare_page=is_bare,
+            is_before_headline=number < headline,
+            is_enclosed=is_enclosed,
+            in_own_header=in_own_header,
+            is_only_body=bool(signs and only_body) and only_body.first > headline and holds(only_body, number),
+            **{sign: sign in signs for sign in SIGNS},
         )
 
-    return [describe(number, block) for number, block in enumerate(page.blocks)]
+    features = [describe(number, block) for number, block in enumerate(page.blocks)]
+    contrasts = [
+        (block.in_article, block.is_inset, block.opens_as_notice > 0, block.is_linked_item) for block in features
+    ]
+    return Evidence(features, list(_ties(layout, list(zip(map(id, layout.zones), contrasts)))))

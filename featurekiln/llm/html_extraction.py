@@ -3,13 +3,15 @@
 A logistic classifier gives each block the log odds of being content, which become its capacity to the source or the
 sink. Neighbouring blocks, and blocks of one parent element, are tied by edges that weaken with their distance in the
 tree. The minimum cut is then the likeliest labelling of the page as a whole: a short or linked line stays with the
-paragraphs around it, and a stray sentence goes with its menu.
+paragraphs around it, and a stray sentence goes with its menu. The weights of features and edges are fitted together, on
+pages whose main text is known.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,105 +19,158 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.llm.batches import as_objects, per_text, struct_of
-from featurekiln.llm.block_features import Features, describe_blocks, is_article
-from featurekiln.llm.corpus import sample_by_key, with_fields
-from featurekiln.llm.html_blocks import BLOCK_TAGS, Page, read_page
+from featurekiln.llm.block_features import Evidence, Features, Tie, gather_evidence
+from featurekiln.llm.corpus import plain_text, sample_by_key, with_fields
+from featurekiln.llm.html_blocks import Page, read_page
 from featurekiln.llm.min_cut import minimum_cut
+from featurekiln.llm.page_layout import LINE_CHARS
 
-# What is believed about pages in general. Fitting starts here, and stays here where the examples say nothing.
-PRIOR_WEIGHTS = Features(
-    constant=-5.0,
-    length=0.9,
-    link_share=-4.5,
-    ends_sentence=0.5,
-    is_prose=0.7,
-    is_notice=-5.0,
-    is_inset=-4.5,
-    is_headline=8.0,
-    in_core=1.5,
-    in_article=5.0,
-    in_furniture=-14.0,
-)
-PRIOR_STRENGTH = 0.2
-NEWTON_STEPS = 12
-SECTIONING_TAGS = BLOCK_TAGS & set("article aside dialog footer form header main menu nav search section".split())
-
-# Edge weights in units of log odds. Each step in the tree beyond the two between siblings halves an edge.
-NEIGHBOUR_WEIGHT = 1.2
-SIBLING_WEIGHT = 0.6
-CONTRAST_FACTOR = 0.25
-# Capacities are whole numbers, in this many parts of a unit.
+# The penalty on a weight's squared distance from its prior, against the summed log loss of the blocks.
+PRIOR_STRENGTH = 1.0
+NEWTON_STEPS = 25
+OPEN_ALIGNMENTS = 4
+# Capacities are whole numbers, in this many parts of a unit of log odds.
 RESOLUTION = 1000
 
 
-def _examples(html: str) -> list[dict]:
-    """A page whose markup names its article labels its own blocks. They are described as if it had no such markup."""
-    page = read_page(html)
-    if not any(map(is_article, page.elements)):
-        return []
-    labels = [bool(block.in_article and not block.in_furniture or block.is_headline) for block in describe_blocks(page)]
-    for element in page.elements:
-        element.tag, element.names = "div" if element.tag in SECTIONING_TAGS else element.tag, ""
-    return [
-        {"features": [round(float(value), 1) for value in block], "is_content": label}
-        for block, label in zip(describe_blocks(page), labels)
-    ]
+class Weights(NamedTuple):
+    features: Features
+    ties: Tie
+
+    @classmethod
+    def of(cls, values: list[float]) -> Weights:
+        """An edge cannot have a negative capacity, so such a weight becomes 0."""
+        n_features = len(Features._fields)
+        return cls(Features(*values[:n_features]), Tie(*[max(value, 0.0) for value in values[n_features:]]))
+
+    def graph(self, evidence: Evidence) -> tuple[list[int], list[tuple[int, int, int]]]:
+        """Each block's gain from being content, and the edges with their capacities."""
+        gains = [round(RESOLUTION * math.sumprod(self.features, block)) for block in evidence.features]
+        return gains, [(*ends, round(RESOLUTION * math.sumprod(self.ties, tie))) for *ends, tie in evidence.ties]
+
+
+NO_WEIGHTS = Weights.of([0.0] * (len(Features._fields) + len(Tie._fields)))
+# What ``fit_block_weights`` learns, from no weights, on 1,000 pages that the tests compose in random layouts.
+GENERAL_WEIGHTS = Weights(
+    Features(
+        constant=-3.17,
+        length=0.12,
+        link_share=-3.35,
+        ends_sentence=0.09,
+        is_prose=1.40,
+        is_linked_item=-2.06,
+        opens_as_notice=-5.53,
+        claims_rights=-8.24,
+        is_inset=-2.66,
+        is_headline=6.64,
+        in_core=1.81,
+        in_article=0.78,
+        is_declared=0.88,
+        is_on_bare_page=1.30,
+        is_before_headline=-2.77,
+        is_enclosed=1.18,
+        in_own_header=1.18,
+        is_only_body=2.95,
+        tagged=-5.60,
+        named=-3.18,
+        hinted=0.43,
+        header=-0.20,
+        post=-0.94,
+        signed=-3.28,
+        appendix=-2.82,
+        maybe_appendix=-2.58,
+    ),
+    Tie(adjacent=1.04, closeness=3.77, siblings=3.81),
+)
 
 
-def fit_block_weights(pages: DataFrame, key: str = "page_id", html: str = "html", max_pages: int = 1000) -> Features:
-    """Fit the classifier on at most ``max_pages`` pages, drawn by a hash of their keys.
+def _labels(page: Page, main_text: str) -> list[bool]:
+    """Which blocks make up a known text: the run of them that covers most of it, in order.
 
-    Equal examples are counted before they are collected. Without a page that marks its article, the prior is returned.
+    A short block must fit just where another ends, since its words may be anywhere, and even then may be a false start.
     """
-    example_type = pa.list_(pa.struct({"features": pa.list_(pa.float64()), "is_content": pa.bool_()}))
-
-    def label(batch: pa.Array) -> pa.Array:
-        return pa.array([_examples(page) for page in as_objects(batch)], example_type)
-
-    examples = per_text(label, html, "array<struct<features: array<double>, is_content: boolean>>")
-    sample = sample_by_key(pages.select(key, html), key, max_pages).select(examples.alias("examples"))
-    counted = sorted(sample.select(F.inline("examples")).groupBy("features", "is_content").count().collect())
-    if not counted:
-        return PRIOR_WEIGHTS
-    features, labels, counts = (np.array(column, float) for column in zip(*counted))
-    shares, weights = counts / counts.sum(), np.array(PRIOR_WEIGHTS)
+    known, ways = f" {' '.join(main_text.split())} ", {0: None}
+    for number, block in enumerate(page.blocks):
+        for due in heapq.nlargest(OPEN_ALIGNMENTS, ways):
+            reach = None if len(block.text) >= LINE_CHARS else due + len(block.text) + 2
+            if (found := known.find(f" {block.text} ", due, reach)) >= 0:
+                ways.setdefault(found + len(block.text) + 1, (number, due))
+    labels, end = [False] * len(page.blocks), max(ways)
+    while end:
+        number, end = ways[end]
+        labels[number] = True
+    return labels
+
+
+def page_examples(html: str, main_text: str) -> list[list[float]]:
+    """Rows of features, of how far ties pull towards content under the known labels, and of the label itself.
+
+    Each block is one example, given its neighbours (Besag, 1975). So is the mean of each run of tied blocks of one
+    label, since ties cannot explain why a whole run is content or not.
+    """
+    page = read_page(html)
+    (features, ties), labels = gather_evidence(page), np.array(_labels(page, main_text), bool)
+    joined = [second for first, second, tie in ties if tie.adjacent and labels[first] == labels[second]]
+    singles, examples = np.arange(len(labels)), []
+    for units in (singles, np.cumsum(~np.isin(singles, joined)) - 1):
+        sums, pulls = np.zeros((len(labels), len(Features._fields))), np.zeros((len(labels), len(Tie._fields)))
+        np.add.at(sums, units, np.reshape(features, sums.shape))
+        for first, second, tie in (tied for tied in ties if units[tied[0]] != units[tied[1]]):
+            pulls[units[[first, second]]] += np.outer(2 * labels[[second, first]] - 1, tie)
+        numbers, firsts, sizes = np.unique(units, return_index=True, return_counts=True)
+        means = np.hstack([sums, pulls])[numbers] / sizes[:, None]
+        examples += np.column_stack([means, labels[firsts]]).round(1).tolist()
+    return examples
+
+
+def likeliest_weights(examples: np.ndarray, counts: np.ndarray, prior: Weights) -> Weights:
+    inputs, labels, start = examples[:, :-1], examples[:, -1], np.concatenate(prior)
+    weights = np.zeros(len(start))
     for _ in range(NEWTON_STEPS):
-        chances = 1 / (1 + np.exp(-features @ weights))
-        gradient = features.T @ (shares * (chances - labels)) + PRIOR_STRENGTH * (weights - PRIOR_WEIGHTS)
-        curvature = features.T * (shares * chances * (1 - chances)) @ features + PRIOR_STRENGTH * np.eye(len(weights))
+        chances = (1 + np.tanh(inputs @ weights / 2)) / 2
+        gradient = inputs.T @ (counts * (chances - labels)) + PRIOR_STRENGTH * (weights - start)
+        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs + PRIOR_STRENGTH * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, gradient)
-    return Features(*weights.tolist())
+    return Weights.of(weights.tolist())
 
 
-def _edges(page: Page, features: list[Features]) -> Iterator[tuple[int, int, int]]:
-    """Ties to the block before, weaker next to an inset or notice, and to the last block of the same parent."""
-    stands_out = [block.is_inset or block.is_notice or block.in_furniture for block in features]
-    last_child = {}
-    for number, block in enumerate(page.blocks):
-        if number:
-            contrast = CONTRAST_FACTOR if stands_out[number] != stands_out[number - 1] else 1
-            yield number - 1, number, round(RESOLUTION * NEIGHBOUR_WEIGHT * contrast * 0.5 ** max(block.steps - 2, 0))
-        if not stands_out[number]:
-            if last_child.get(block.element.parent, number) < number - 1:
-                yield last_child[block.element.parent], number, round(RESOLUTION * SIBLING_WEIGHT)
-            last_child[block.element.parent] = number
+def fit_block_weights(
+    pages: DataFrame,
+    main_text: str,
+    key: str = "page_id",
+    html: str = "html",
+    prior: Weights = GENERAL_WEIGHTS,
+    max_pages: int = 1000,
+) -> Weights:
+    """Adapt the weights to pages whose ``main_text`` is known: at most ``max_pages``, drawn by a hash of their keys.
+
+    Equal examples are counted before they are collected. If no page has a main text and a block, the prior is returned.
+    """
+
+    def label(htmls: pa.Array, texts: pa.Array) -> pa.Array:
+        return pa.array(map(page_examples, as_objects(htmls), as_objects(texts)), pa.list_(pa.list_(pa.float64())))
+
+    sample = sample_by_key(pages.select(key, html, main_text).dropna(subset=main_text), key, max_pages)
+    examples = F.arrow_udf(label, "array<array<double>>").asNondeterministic()(plain_text(html), plain_text(main_text))
+    listed = sample.select(examples.alias("examples")).select(F.explode("examples").alias("example"))
+    counted = sorted(listed.groupBy("example").count().collect())
+    return likeliest_weights(*map(np.array, zip(*counted)), prior) if counted else prior
 
 
-def content_blocks(html: str, weights: Features = PRIOR_WEIGHTS) -> list[str]:
+def content_blocks(html: str, weights: Weights = GENERAL_WEIGHTS) -> list[str]:
     """The texts of the blocks on the content side of the page's minimum cut."""
     page = read_page(html)
-    features = describe_blocks(page)
-    gains = [round(RESOLUTION * math.sumprod(weights, block)) for block in features]
-    return [block.text for block, kept in zip(page.blocks, minimum_cut(gains, _edges(page, features))) if kept]
+    return [block.text for block, kept in zip(page.blocks, minimum_cut(*weights.graph(gather_evidence(page)))) if kept]
 
 
 def extract_main_text(
-    pages: DataFrame, weights: Features = PRIOR_WEIGHTS, html: str = "html", separator: str = " "
+    pages: DataFrame, weights: Weights = GENERAL_WEIGHTS, html: str = "html", separator: str = " "
 ) -> DataFrame:
     """Add ``text``, the content blocks of each whole page joined by ``separator``, and their number ``n_blocks``.
 
-    Each page is labelled by itself, without a shuffle. Null or empty html, and a page with nothing but furniture, give
-    the empty text. Broken markup is read as far as it goes, and a block that could go either way is left out.
+    Each page is labelled by itself, without a shuffle, so repeated rows stay and an empty table gives no rows. Null or
+    empty html, and a page with nothing but furniture, give the empty text. Broken markup is read as far as it goes, and
+    a block that could go either way is left out.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

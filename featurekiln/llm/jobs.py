@@ -39,9 +39,8 @@ def _new_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 
 def main_texts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Extract the article of every page, with a block classifier that is fitted on a sample of the pages."""
-    pages = read_corpus(spark, input_dir, "pages")
-    extracted = html_extraction.extract_main_text(spread(pages), html_extraction.fit_block_weights(pages))
+    """Extract the article of every page, without its menus, notices, adverts and reader comments."""
+    extracted = html_extraction.extract_main_text(spread(read_corpus(spark, input_dir, "pages")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_blocks")
 
 

@@ -11,9 +11,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from featurekiln.llm import jobs
-from featurekiln.llm.html_extraction import PRIOR_WEIGHTS, content_blocks, extract_main_text, fit_block_weights
+from featurekiln.llm.block_features import gather_evidence
+from featurekiln.llm.html_blocks import read_page
+from featurekiln.llm.html_extraction import (
+    GENERAL_WEIGHTS,
+    NO_WEIGHTS,
+    content_blocks,
+    extract_main_text,
+    fit_block_weights,
+)
 from featurekiln.llm.min_cut import minimum_cut
 from tests.comparison import assert_same_rows, load_table
+from tests.llm.composed_pages import composed_page
 from tests.llm.samples import frame
 
 HEADLINE = "Otters return to the river"
@@ -80,12 +89,30 @@ LAYOUTS = {
     "names in German": f"""
         <div id="kopf">{MENU}</div><div id="inhalt">{H1}{TEXT}<div class="werbung">{TALK}</div></div>
         <div id="kommentare">{TALK * 5}</div>""",
+    "body with a sharing class": f'<nav>{MENU}</nav><article>{H1}<div class="post-body share-enabled">{TEXT}</div>',
+    "body with a legal class": f'<nav>{MENU}</nav><div>{H1}<div class="legal-text">{TEXT}</div></div>',
+    "side by side": f'<article>{H1}<p>{FIRST}</p><div class="side-by-side"><p>{SHORT}<p>{LAST}</div></article>',
+    "lead in the header": f"<article><header>{H1}<p>{FIRST}</p></header><p>{SHORT}<p>{LAST}</article>",
+    "notice inside": f"<article>{H1}<p>{FIRST}<p>We use cookies to improve this site.<p>{SHORT}<p>{LAST}</article>",
+    "one unnamed comment": f"<article>{H1}{TEXT}<div><b>Sam</b>{TALK}</div></article>",
+}
+# Articles that are content from end to end, however much their parts look like comments.
+WHOLE_ARTICLES = {
+    "short sections": f"<section><h4>Diet</h4><p>{FIRST}</p></section><section><h4>Range</h4><p>{LAST}</p></section>",
+    "steps": "<ol>" + "".join(f"<li><h4>Step {step}</h4><p>{LAST}</p></li>" for step in range(4)) + "</ol>",
+    "interview": f"<div><b>Kim</b><p>{FIRST}</p></div><div><b>Noor</b><p>{LAST}</p></div>" * 3,
+    "responses": f"<h2>Responses</h2><p>{FIRST}</p><h2>Outlook</h2><p>{LAST}</p>",
+    "comments": f"<h2>Comments</h2><p>{FIRST}</p><h2>Outlook</h2><p>{LAST}</p>",
+    "closing discussion": f"<h2>Discussion</h2><p>{FIRST}</p><p>{LAST}</p>",
 }
 
 
-@pytest.fixture(scope="module")
-def fitted(spark, small_dir):
-    return fit_block_weights(spark.read.parquet(f"{small_dir}/pages.parquet"))
+def best_labelling(gains: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
+    def merit(labels):
+        cut = sum(weight for first, second, weight in edges if labels[first] != labels[second])
+        return sum(gain for gain, label in zip(gains, labels) if label) - cut, -sum(labels)
+
+    return list(max(product([False, True], repeat=len(gains)), key=merit))
 
 
 @pytest.mark.parametrize("seed", range(40))
@@ -93,18 +120,48 @@ def test_the_cut_is_the_best_of_all_labellings(seed):
     generator = random.Random(seed)
     gains = [generator.randint(-9, 9) for _ in range(9)]
     edges = [(*generator.sample(range(9), 2), generator.randint(0, 5)) for _ in range(14)]
+    assert minimum_cut(gains, edges) == best_labelling(gains, edges)
 
-    def merit(labels):
-        cut = sum(weight for first, second, weight in edges if labels[first] != labels[second])
-        return sum(gain for gain, label in zip(gains, labels) if label) - cut, -sum(labels)
 
-    assert tuple(minimum_cut(gains, edges)) == max(product([False, True], repeat=9), key=merit)
+def test_a_page_gets_the_best_of_all_labellings_of_its_own_graph():
+    small = [
+        page for page in [*LAYOUTS.values(), *dict(map(composed_page, range(300)))] if len(read_page(page).blocks) < 12
+    ]
+    assert len(small) > 30
+    for page in small:
+        labels = best_labelling(*GENERAL_WEIGHTS.graph(gather_evidence(read_page(page))))
+        assert content_blocks(page) == [block.text for block, kept in zip(read_page(page).blocks, labels) if kept]
+
+
+def test_the_general_weights_are_those_learned_from_composed_pages(spark):
+    pages = frame(
+        spark, [(seed, *composed_page(seed)) for seed in range(1000)], "page_id int, html string, main string"
+    )
+    fitted = fit_block_weights(pages, "main", prior=NO_WEIGHTS)
+    assert [*fitted.features, *fitted.ties] == pytest.approx(
+        [*GENERAL_WEIGHTS.features, *GENERAL_WEIGHTS.ties], abs=0.01
+    )
+
+
+def test_the_edges_put_right_what_the_classifier_alone_gets_wrong():
+    def wrong_pages(weights) -> int:
+        unseen = map(composed_page, range(1000, 2000))
+        return sum(" ".join(content_blocks(page, weights)) != main_text for page, main_text in unseen)
+
+    assert wrong_pages(GENERAL_WEIGHTS) < min(150, 0.75 * wrong_pages(GENERAL_WEIGHTS._replace(ties=NO_WEIGHTS.ties)))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout, fitted):
-    for weights in (PRIOR_WEIGHTS, fitted):
-        assert " ".join(content_blocks(f"<html>{TITLE}<body>{LAYOUTS[layout]}", weights)) == " ".join(ARTICLE)
+def test_the_article_is_found_in_any_layout(layout):
+    assert " ".join(content_blocks(f"<html>{TITLE}<body>{LAYOUTS[layout]}")) == " ".join(ARTICLE)
+
+
+@pytest.mark.parametrize("introduction", ["", TEXT], ids=["bare", "introduced"])
+@pytest.mark.parametrize("body", WHOLE_ARTICLES)
+def test_no_part_of_an_article_is_taken_for_comments(introduction, body):
+    article = f"<article>{H1}{introduction}{WHOLE_ARTICLES[body]}</article>"
+    expected = [block.text for block in read_page(article).blocks]
+    assert content_blocks(f"<nav>{MENU}</nav>{article}<footer>{TALK}</footer>") == expected
 
 
 @pytest.mark.parametrize("body", ['<div class="story-body">{}</div>', "<article>{}</article>", "<main>{}</main>"])
@@ -148,8 +205,8 @@ def test_odd_rows_and_empty_tables(cramped):
     ]
     schema = "page_id bigint, html string, text int"
     pages = frame(cramped, [(None, page, 7) for page, _ in cases], schema)
-    assert_same_rows(extract_main_text(pages, fit_block_weights(pages)).select("html", "text"), cases)
-    assert fit_block_weights(frame(cramped, [], schema)) == PRIOR_WEIGHTS
+    assert_same_rows(extract_main_text(pages).select("html", "text"), cases)
+    assert fit_block_weights(frame(cramped, [], schema), "text") == GENERAL_WEIGHTS
     assert extract_main_text(frame(cramped, [], schema)).collect() == []
 
 
