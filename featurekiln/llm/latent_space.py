@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.llm import batches
-from featurekiln.llm.batches import borders_of, find_sorted, list_sums, owners_of, ranges, share, slices
+from featurekiln.llm.batches import borders_of, list_sums, owners_of, ranges, share, slices
 from featurekiln.llm.corpus import plain_text
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
 FREQUENCY_BUCKETS = 2**18
+MAX_DIMENSIONS = 2**14
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
 FITTING_SLICE_BYTES = 2**17
@@ -52,9 +52,14 @@ class Terms(NamedTuple):
 
 def inverse_document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The smoothed IDF of each hash bucket of terms, counted over all documents."""
+    frequencies = document_frequencies(docs, text)
+    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
+
+
+def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """How many documents have a term of each bucket, followed by the number of documents."""
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One bucket more counts the documents themselves.
         counts = np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
         for part in parts:
             for rows in slices(part["text"]):
@@ -68,18 +73,26 @@ def inverse_document_frequencies(docs: DataFrame, text: str = "text") -> np.ndar
     totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(FREQUENCY_BUCKETS + 1)
     frequencies[totals["bucket"].to_numpy()] = totals["n"].to_numpy()
-    return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
+    return frequencies
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the terms that have a dimension. One more number stands for all others."""
+    """The ``size`` dimensions that the buckets of some terms have. One more number stands for all other terms.
 
-    hashes: np.ndarray
-    idf: np.ndarray
+    If there are more such buckets than dimensions, those of the rarest terms share theirs.
+    """
+
+    def __init__(self, hashes: np.ndarray, idf: np.ndarray):
+        buckets = np.unique(hashes % FREQUENCY_BUCKETS)
+        common_first = buckets[np.argsort(idf[buckets], kind="stable")]
+        places, half = np.arange(len(buckets)), MAX_DIMENSIONS // 2
+        self.idf, self.size = idf, min(len(buckets), MAX_DIMENSIONS)
+        self.dimensions = np.full(FREQUENCY_BUCKETS, self.size, np.int32)
+        self.dimensions[common_first] = np.where(places < half, places, half + places % half)
+        self._weights = np.append(idf[common_first[: self.size]], np.float32(0))
 
     def weights(self) -> np.ndarray:
-        return np.append(self.idf[self.hashes % FREQUENCY_BUCKETS], np.float32(0))[:, None]
+        return self._weights[:, None]
 
 
 class Passages:
@@ -101,7 +114,7 @@ class Passages:
         strips.ravel()[ranges(first_strip[:-1] * STRIDE, terms.sizes)] = terms.codes
         strips.sort(axis=1)
         strips[:, 1:][strips[:, 1:] == strips[:, :-1]] = blank
-        self._dimensions = np.append(find_sorted(vocabulary.hashes, terms.hashes), len(vocabulary.hashes))[strips]
+        self._dimensions = np.append(vocabulary.dimensions[terms.buckets()], vocabulary.size)[strips]
         squares = np.append(vocabulary.idf[terms.buckets()] ** 2, np.float32(0))[strips].sum(axis=1)
         self.length = np.sqrt(squares[self._strip] + squares[self._strip + 1])
 
@@ -157,14 +170,26 @@ def _gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) ->
     return product
 
 
-def singular_directions(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int = 0) -> np.ndarray:
-    """The leading right singular vectors of the passages of a table of ``text`` and ``weight``, as columns.
+def truncated_svd(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The leading singular values and right singular vectors of the passages of a table of ``text`` and ``weight``.
 
     Passages stay in their tasks. Only matrices of the vocabulary's size by the rank are sent and collected.
     """
-    n_dimensions = len(vocabulary.hashes) + 1
+    n_dimensions = vocabulary.size + 1
     image = np.random.default_rng(seed).standard_normal((n_dimensions, min(rank + OVERSAMPLING, n_dimensions)))
     for _ in range(POWER_ITERATIONS + 2):
         basis = np.linalg.qr(image).Q
         image = _gram_times(texts, vocabulary, basis)
-    return (basis @ np.linalg.eigh(basis.T @ image).eigenvectors[:, ::-1][:, :rank]).astype(np.float32)
+    squares, mixes = np.linalg.eigh(basis.T @ image)
+    return np.sqrt(squares[::-1][:rank].clip(0)), (basis @ mixes[:, ::-1][:, :rank]).astype(np.float32)
+
+
+def latent_embedding(texts: DataFrame, vocabulary: Vocabulary, rank: int) -> np.ndarray:
+    """The matrix that folds term counts into the latent space.
+
+    Directions are divided by their singular values, as in Deerwester and others (1990). Otherwise the few that stand
+    for common words would make all passages of one language look alike. A value under 1, which is less than a single
+    passage gives, would only magnify noise.
+    """
+    values, directions = truncated_svd(texts, vocabulary, rank)
+    return (vocabulary.weights() * directions / values.clip(min=1)).astype(np.float32)
