@@ -121,9 +121,13 @@ def write_shards(assigned: DataFrame, folder: str, rows_per_file: int = 20_000)
     """Store the rows in slot order as ``shard=S/shard_file=N``, and return them as read back.
 
     Files are the unit of work, so a shard of any size is written by many tasks. The rows are stored once before they
-    are dealt out, so that the shuffle that numbered them and this one never take up disk together.
+    are dealt out, so that the shuffle that numbered them and this one never take up disk together. If the rows have a
+    column ``shard_file`` of their own, the name of the folders gains an underscore.
     """
-    filed = stage(assigned).withColumn("shard_file", F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
-    ordered = filed.repartition("shard", "shard_file").sortWithinPartitions("shard", "shard_file", "slot")
-    ordered.write.partitionBy("shard", "shard_file").parquet(folder, compression="zstd")
-    return assigned.sparkSession.read.schema(filed.schema).parquet(folder).drop("shard_file")
+    file = "shard_file"
+    while file in map(str.lower, assigned.columns):
+        file += "_"
+    filed = stage(assigned).withColumn(file, F.call_function("div", F.col("slot"), F.lit(rows_per_file)))
+    ordered = filed.repartition("shard", file).sortWithinPartitions("shard", file, "slot")
+    ordered.write.partitionBy("shard", file).parquet(folder, compression="zstd")
+    return assigned.sparkSession.read.schema(filed.schema).parquet(folder).drop(file)

@@ -24,6 +24,31 @@ def test_the_permutation_is_one_to_one_and_runs_backwards(size):
     assert list(permutation.backward(positions)) == list(rows)
 
 
+def plain_position(row: int, size: int, seed: int) -> int:
+    """The same network of eight passes in plain integers, walked until it is back in range."""
+
+    def scramble(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    base = next(2**half for half in range(1, 32) if 4**half >= size)
+    while True:
+        left, right = divmod(row, base)
+        for number in range(8):
+            left, right = right, left ^ scramble(right ^ scramble(scramble(seed) + number)) % base
+        if (row := right * base + left) < size:
+            return row
+
+
+def test_written_shards_follow_a_plain_feistel_network_and_keep_a_clashing_column(spark, output_dir):
+    rows = frame(spark, [(key, "mine") for key in range(70)], "doc_id bigint, shard_file string")
+    stored = write_shards(assign_shards(rows, ["doc_id"], 3, seed=5), output_dir)
+    expected = [(key, "mine", *divmod(plain_position(key, 70, 5), 3)) for key in range(70)]
+    assert_same_rows(stored.select("doc_id", "shard_file", "slot", "shard"), expected)
+
+
 def test_the_permutation_mixes_follows_its_seed_and_reaches_huge_tables():
     rows = np.arange(20_000)
     first, second = (Permutation(len(rows), seed).forward(rows) for seed in (0, 1))
