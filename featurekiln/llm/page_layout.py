@@ -6,7 +6,6 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 from featurekiln.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -63,24 +62,20 @@ DISCOUNTS = {
 Look = tuple[str, str]
 
 
-@lru_cache(maxsize=4096)
-def _name_words(names: str, may_be_title: bool) -> str:
-    separated = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    words = re.sub(r"[^a-z]+", " ", DESCRIPTIVE_NAME.sub("", separated))
-    return "" if may_be_title and _has_other_words(words) else words
-
-
 def _has_other_words(words: str) -> bool:
     return bool(LAYOUT_NAME.sub("", DOUBTFUL_NAME.sub("", FURNITURE_NAME.sub("", words))).strip())
 
 
 def words_of(element: Element) -> str:
-    """The id of a heading or section often repeats its title, in which any word may turn up."""
+    if not element.names:
+        return ""
+    separated = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", element.names).lower()
+    words = re.sub(r"[^a-z]+", " ", DESCRIPTIVE_NAME.sub("", separated))
+    # The id of a heading or section often repeats its title, in which any word may turn up.
     may_be_title = not element.style and (element.tag in HEADINGS or element.tag == "section")
-    return element.names and _name_words(element.names, may_be_title)
+    return "" if may_be_title and _has_other_words(words) else words
 
 
-@lru_cache(maxsize=4096)
 def _declared_signs(tag: str, words: str) -> frozenset[str]:
     is_doubtful = bool(DOUBTFUL_NAME.search(words))
     is_named = bool(FURNITURE_NAME.search(words)) or is_doubtful and not _has_other_words(words)
