@@ -20,6 +20,8 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.log.level": "ERROR",
+    # As on a cluster, workers cannot import the package from the current folder.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
 }
 
 # Settings under which tiny tables behave like huge ones: groups count as hot, nothing may be broadcast by size and
