@@ -187,7 +187,8 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", decode
     """Add ``token_ids``, packed as little-endian unsigned 32-bit integers, and if asked their ``decoded`` text.
 
     Whole texts are encoded, without truncation, padding or added tokens, and nothing is shuffled. The spelling of a
-    special token in a text becomes that token. A null text is empty and has no ids.
+    special token in a text becomes that token. A null text is empty and has no ids. Repeated rows stay, and an empty
+    table gives no rows.
     """
     shared = share(docs.sparkSession, tokenizer)
 

@@ -240,7 +240,8 @@ def near_duplicate_groups(
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is
     one shingle. A null or wordless text has none and is linked with nothing. Rows that share a key share a component,
-    through the links of any of their texts. A row with a null key takes no part and has a null component.
+    through the links of any of their texts. A row with a null key takes no part and has a null component. An empty
+    table gives no rows.
 
     ``block_weight`` is about the number of shingles that a task indexes at a time. It does not change the result.
     """

@@ -152,7 +152,8 @@ def learn_quality_rules(
 def judge_quality(docs: DataFrame, rules: DecisionList, text: str = "text") -> DataFrame:
     """Add the statistics, ``kept``, and ``rejected_by``: the first learned rule that holds, or null.
 
-    Every row is judged by its own text, without a shuffle. A null or empty text fails the fixed rules.
+    Every row is judged by its own text, without a shuffle. A null or empty text fails the fixed rules. Repeated rows
+    stay, and an empty table gives no rows.
     """
     judged = with_statistics(docs, text).withColumn("rejected_by", rules.first_match(_features()))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

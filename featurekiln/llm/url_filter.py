@@ -174,7 +174,8 @@ def judge_urls(
     rejected one, so that URLs unlike both kinds stay. If the rules give too few examples of both kinds to calibrate,
     the probability is null and those URLs are allowed.
 
-    A null URL counts as empty. Without ``://``, host and path are empty. Repeated URLs count once and agree.
+    A null URL counts as empty. Without ``://``, host and path are empty. Repeated URLs count once and agree. An empty
+    table gives no rows.
     """
     key, judged = unused_name(), unused_name()
     keyed = pages.withColumn(key, plain_text(url))

@@ -101,7 +101,8 @@ def archive_pages(
 
     Among equal payloads of at least ``min_revisit_bytes``, the smallest key gets the response and the others revisit
     it; repeats of that key are responses too, and a null key is never revisited. A null body is an empty payload and a
-    null url is ``about:blank``. Line breaks in a url are percent-encoded. Other columns are not stored.
+    null url is ``about:blank``. Line breaks in a url are percent-encoded. Other columns are not stored, and an empty
+    table gives an empty archive.
     """
     payload = F.coalesce(F.col(body).cast("binary"), F.lit(b""))
     records = pages.select(

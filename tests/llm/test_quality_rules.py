@@ -80,3 +80,12 @@ def test_the_job_matches_its_sql(spark, small_dir, tmp_path):
     assert_matches_sql(
         jobs.quality_verdicts(spark, folder).select("doc_id", *BASE), jobs_sql.QUALITY_STATISTICS, folder
     )
+
+
+def test_the_first_rule_covers_what_the_best_of_all_thresholds_does():
+    chance = np.random.default_rng(0)
+    features = {name: chance.integers(12, size=3000).astype(float) for name in "abc"}
+    bad = chance.random(3000) < np.where(features["b"] > 8, 0.95, 0.03)
+    offers = [(values > cut) == above for values in features.values() for cut in range(12) for above in (False, True)]
+    (rule,) = DecisionList.learn(features, bad, max_conditions=1).rules
+    assert (rule.conditions[0].holds(features) == min(offers, key=lambda covered: (covered != bad).sum())).all()

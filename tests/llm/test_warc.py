@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurekiln.llm import jobs, jobs_sql, warc
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, load_table, rows_of
 from tests.llm.samples import ODD_TEXTS, frame
 from tests.odd_tables import write_changed_table
 
@@ -87,10 +87,19 @@ def test_an_empty_table_gives_an_empty_archive(spark, output_dir):
     assert warc.read_archive(spark, output_dir).collect() == []
 
 
-def test_the_job_matches_its_sql(spark, small_dir, tmp_path):
+def test_the_job_matches_its_sql_and_a_plain_loop(spark, small_dir, tmp_path):
     def add_copies(rows: list[dict]) -> list[dict]:
         bodies = [None, "", "x" * 99, "é" * 50, rows[3]["html"]] * 3
         return rows + [{"page_id": 1000 - number, "url": None, "html": body} for number, body in enumerate(bodies)]
 
     folder = write_changed_table(small_dir, tmp_path, "pages", add_copies)
-    assert_matches_sql(jobs.web_archive(spark, folder), jobs_sql.WEB_ARCHIVE, folder)
+    archived = jobs.web_archive(spark, folder).toArrow()
+    assert_matches_sql(archived, jobs_sql.WEB_ARCHIVE, folder)
+
+    first_with, expected = {}, []
+    for page in load_table(folder, "pages").fillna("").sort_values("page_id").itertuples():
+        payload = page.html.encode()
+        first = first_with.setdefault(payload, page.page_id)
+        kind = ("revisit", first) if len(payload) >= 100 and first != page.page_id else ("response", None)
+        expected.append((page.page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert_same_rows(archived, expected)
