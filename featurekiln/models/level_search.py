@@ -1,15 +1,16 @@
 """The exact best splits of nodes that are too large for a task, for all trees of a forest at once.
 
 A level takes one weighted aggregation over (node, feature, range of values). That gives the gain at every border
-between ranges, and a bound on the gain anywhere inside one. A second aggregation lists single values for just the
-ranges whose bound reaches the node's best gain (after Alsabti, Ranka and Singh, 1998). So the ranges decide how much
-is shuffled, but never which split wins.
+between ranges, and a bound on the gain anywhere inside one. Only the ranges whose bound reaches the node's best gain
+are looked at again (after Alsabti, Ranka and Singh, 1998): in finer ranges while they hold many rows, and then value by
+value. So the ranges decide how much is shuffled, but never which split wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,59 +20,97 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.values import fill
 from featurekiln.models.tree_growth import NODE, SUMS, SplitRule, Trees, no_splits, split_gain
-from featurekiln.operators.frames import materialize
+from featurekiln.operators.frames import append, materialize
 from featurekiln.operators.matrices import to_matrix
 from featurekiln.operators.ordering import running_sums
 from featurekiln.operators.parcels import in_chunks, run_starts
+from featurekiln.session import max_group_rows
 
 RANGES = 256
+# A range can be cut into 64 finer ones, and so on three times.
+REFINING_BITS, REFINEMENTS = 6, 3
 ROWS_FOR_RANGES = 20_000
 CHUNK_BYTES = 2**26
-# The large nodes go to every task, and so do a few bytes for each feature that a node of the current pass tries.
-MAX_CROWN_NODES, MAX_TRIED_PER_PASS = 2**21, 2**20
+# Every task gets the large nodes, a few bytes for each feature that a node of the pass tries, and the doubtful ranges.
+MAX_CROWN_NODES, MAX_TRIED_PER_PASS, MAX_DOUBTFUL_RANGES = 2**21, 2**19, 2**21
 
-# ``slot`` numbers the nodes of a pass and ``turn`` the features in a node's own order.
-CELL_KEY = ["slot", "turn", "is_category", "range"]
+# ``slot`` numbers the nodes of a pass and ``turn`` the features in a node's own order. ``parent`` is the doubtful range
+# of the pass before that a cell lies in.
+CELL_KEY = ["slot", "turn", "is_category", "parent", "range"]
 CELLS = (
-    "slot bigint, turn bigint, is_category boolean, range bigint, low double, high double, "
+    "slot bigint, turn bigint, is_category boolean, parent bigint, range bigint, low double, high double, "
     "n_rows bigint, weight bigint, total bigint, squares double"
 )
 
 
+class Pass(NamedTuple):
+    """What a task needs to sum its rows up: by ranges that were refined ``grain`` times, or else ``by_value``.
+
+    After the first pass only doubtful ranges count. ``masks`` has a bit for each, under the ordered ``mask_keys``.
+    """
+
+    crown: tuple[np.ndarray, ...]
+    trees: np.ndarray
+    slots: np.ndarray
+    turns: np.ndarray
+    centres: np.ndarray
+    borders: list[np.ndarray]
+    is_category: np.ndarray
+    grain: int = 0
+    by_value: bool = False
+    mask_keys: np.ndarray | None = None
+    masks: np.ndarray | None = None
+
+    def ranges(self, feature: int, values: np.ndarray) -> np.ndarray:
+        """Each value's range. Those between two ``borders`` are refined into parts of equal width."""
+        borders, n_parts = self.borders[feature], 2 ** (REFINING_BITS * self.grain)
+        coarse, ends = np.searchsorted(borders, values, "right"), np.concatenate([[-np.inf], borders, [np.inf]])
+        with np.errstate(all="ignore"):
+            shares = np.nan_to_num((values - ends[coarse]) / (ends[coarse + 1] - ends[coarse]))
+        return coarse * n_parts + (shares * n_parts).clip(0, n_parts - 1).astype(np.int64)
+
+    def mask_key(self, slots: np.ndarray, turns: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (slots * self.turns.shape[1] + turns) << 32 | words
+
+    def is_doubtful(self, slots: np.ndarray, turns: np.ndarray, parents: np.ndarray) -> np.ndarray:
+        keys = self.mask_key(slots, turns, parents // 64)
+        places = np.searchsorted(self.mask_keys, keys).clip(max=len(self.masks) - 1)
+        return (self.mask_keys[places] == keys) & (self.masks[places] >> parents % 64 & 1 == 1)
+
+
 def example_arrays(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature ``values``, the whole-number ``target`` and the ``draws`` per tree of some rows."""
     values, draws = (pc.list_flatten(examples[name]).to_numpy() for name in ("values", "draws"))
     return values.reshape(len(examples), -1), examples["target"].to_numpy(), draws.reshape(len(examples), -1)
 
 
-def _cells(rows: pa.Table, plan: dict) -> Iterator[pa.RecordBatch]:
-    """Sum some rows up by range or, if the plan names ``doubtful`` ranges, by the single values within those."""
-    values, targets, draws = example_arrays(rows)
-    crown, doubtful = Trees(*plan["crown"]), plan.get("doubtful")
-    ranges = [np.searchsorted(borders, column) for borders, column in zip(plan["borders"], values.T)]
-    codes = ranges if doubtful is None else [np.unique(column, return_inverse=True)[1] for column in values.T]
-    for tree in plan["trees"]:
+def _cells(rows: pa.Table, plan: Pass) -> Iterator[pa.RecordBatch]:
+    (values, targets, draws), crown = example_arrays(rows), Trees(*plan.crown)
+    ranges = [plan.ranges(feature, column) for feature, column in enumerate(values.T)]
+    codes = [np.unique(column, return_inverse=True)[1] for column in (values.T if plan.by_value else ranges)]
+    for tree in plan.trees:
         drawn = np.flatnonzero(draws[:, tree])
-        slots = plan["slots"][crown.descend(tree, values[drawn])]
+        slots = plan.slots[crown.descend(tree, values[drawn])]
         drawn, slots = drawn[slots >= 0], slots[slots >= 0]
-        for feature, is_category in enumerate(plan["is_category"]):
-            turns = plan["turns"][slots, feature]
-            wanted = turns >= 0
-            if doubtful is not None:
-                byte, bit = np.divmod(ranges[feature][drawn], 8)
-                wanted &= doubtful[slots, turns, byte] >> bit & 1 == 1
-            if not len(taken := np.flatnonzero(wanted)):
+        for feature, is_category in enumerate(plan.is_category):
+            turns = plan.turns[slots, feature]
+            taken = np.flatnonzero(turns >= 0)
+            if plan.grain:
+                parents = ranges[feature][drawn[taken]] >> REFINING_BITS
+                taken = taken[plan.is_doubtful(slots[taken], turns[taken], parents)]
+            if not len(taken):
                 continue
             keys = slots[taken] << 32 | codes[feature][drawn[taken]]
             order = np.argsort(keys)
             taken, starts = taken[order], run_starts(keys[order])
             row, first = drawn[taken], taken[starts]
-            weights, offsets = draws[row, tree].astype(np.int64), targets[row] - plan["centres"][slots[taken]]
+            weights, offsets = draws[row, tree].astype(np.int64), targets[row] - plan.centres[slots[taken]]
             yield pa.record_batch(
                 {
                     "slot": slots[first],
                     "turn": turns[first].astype(np.int64),
                     "is_category": np.full(len(starts), is_category),
+                    "parent": ranges[feature][drawn[first]] >> REFINING_BITS,
                     "range": ranges[feature][drawn[first]],
                     "low": np.minimum.reduceat(values[row, feature], starts),
                     "high": np.maximum.reduceat(values[row, feature], starts),
@@ -132,14 +171,14 @@ class LevelSearch:
         values = np.sort(to_matrix(sample["values"], len(self.rule.is_category)), axis=0)
         return [np.unique(column) for column in values[np.arange(1, RANGES) * len(values) // RANGES].T]
 
-    def _aggregate(self, plan: dict) -> DataFrame:
-        shared = self.examples.sparkSession.sparkContext.broadcast(plan)
+    def _aggregate(self, plan: Pass) -> DataFrame:
+        shared = self.examples.sparkSession.sparkContext.broadcast(tuple(plan))
 
         def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in in_chunks(batches, CHUNK_BYTES):
-                yield from _cells(rows, shared.value)
+                yield from _cells(rows, Pass(*shared.value))
 
-        single_value = [F.col("low").alias("value")] if "doubtful" in plan else []
+        single_value = [F.col("low").alias("value")] if plan.by_value else []
         sums = [F.sum(name).alias(name) for name in (*SUMS, "squares")]
         cells = self.examples.mapInArrow(summarize, CELLS).groupBy(*CELL_KEY, *single_value)
         try:
@@ -160,35 +199,43 @@ class LevelSearch:
             }
         )
 
-    def _doubtful(self, by_range: DataFrame) -> DataFrame:
-        """The ranges inside which their node's best split might lie, as a ``bitmap`` per node and feature."""
+    def _doubtful(self, cells: DataFrame, longest: int) -> pa.Table:
+        """The newest ranges inside which their node's best split might lie, as a ``mask`` for each ``word`` of 64."""
         best = fill(F.max("gain").over(Window.partitionBy("slot")), -1.0)
-        is_doubtful = (F.col("low") < F.col("high")) & (F.col("is_category") | (_gain_bound() >= best))
-        ranges = self._with_gains(by_range, RANGES).withColumn("is_doubtful", is_doubtful).where("is_doubtful")
-        bitmap = F.substring(F.bitmap_construct_agg("range"), 1, RANGES // 8)
-        return ranges.groupBy("slot", "turn").agg(bitmap.alias("bitmap"), F.sum("n_rows").alias("n_rows"))
+        is_doubtful = F.expr("is_newest AND low < high") & (F.col("is_category") | (_gain_bound() >= best))
+        ranges = self._with_gains(cells, longest).withColumn("is_doubtful", is_doubtful).where("is_doubtful")
+        words = ranges.groupBy("slot", "turn", F.expr("range DIV 64").alias("word"))
+        masks = words.agg(F.expr("bit_or(shiftleft(1L, int(range % 64))) AS mask"), F.sum("n_rows").alias("n_rows"))
+        return masks.toArrow().sort_by([(name, "ascending") for name in ("slot", "turn", "word")])
+
+    def _refined_cells(self, plan: Pass) -> tuple[DataFrame, int]:
+        """Cells between two of which every node's best split lies, and a bound on their number per node and feature."""
+        settled, newest, longest = [], self._aggregate(plan), RANGES
+        while True:
+            cells = append([*settled, newest.withColumn("is_newest", F.lit(True))])
+            if plan.by_value or not len(doubtful := self._doubtful(cells, longest)):
+                return cells, longest
+            slots, turns, words, masks, n_rows = (column.to_numpy() for column in doubtful.columns)
+            keys, n_ranges = plan.mask_key(slots, turns, words), np.bitwise_count(masks.view(np.uint64)).astype(int)
+            most_rows, most_ranges = (
+                np.add.reduceat(each, run_starts(keys >> 32)).max() for each in (n_rows, n_ranges)
+            )
+            is_last = plan.grain == REFINEMENTS or n_ranges.sum() > MAX_DOUBTFUL_RANGES
+            by_value = bool(is_last or most_rows <= max_group_rows(cells.sparkSession))
+            longest += int(most_rows if by_value else min(most_rows, most_ranges << REFINING_BITS))
+
+            plan = plan._replace(grain=plan.grain + 1, by_value=by_value, mask_keys=keys, masks=masks)
+            coarser, newest = newest, self._aggregate(plan)
+            replaced = newest.selectExpr("slot", "turn", "parent AS range").distinct()
+            settled.append(coarser.join(replaced, replaced.columns, "anti"))
 
     def _search(self, nodes: np.ndarray, features: np.ndarray) -> np.ndarray:
         slots, turns = np.full(len(self.nodes), -1), np.full((len(nodes), len(self.rule.is_category)), -1, np.int16)
-        slots[nodes] = np.arange(len(nodes))
+        slots[nodes], asked = np.arange(len(nodes)), self.nodes[nodes]
         np.put_along_axis(turns, features, np.arange(features.shape[1]), axis=1)
-        plan = {
-            "crown": tuple(Trees.of(self.nodes)),
-            "trees": np.unique(self.nodes["tree"][nodes]),
-            "slots": slots,
-            "turns": turns,
-            "centres": self.nodes["total"][nodes] // self.nodes["weight"][nodes],
-            "borders": self._borders,
-            "is_category": self.rule.is_category,
-        }
-        cells, longest = self._aggregate(plan), RANGES
-        if len(listed := self._doubtful(cells).toArrow()):
-            doubtful = np.zeros((*features.shape, RANGES // 8), np.uint8)
-            bitmaps = np.frombuffer(b"".join(listed["bitmap"].to_pylist()), np.uint8).reshape(len(listed), -1)
-            doubtful[listed["slot"].to_numpy(), listed["turn"].to_numpy()] = bitmaps
-            by_value = self._aggregate(plan | {"doubtful": doubtful})
-            cells = cells.join(by_value.select(CELL_KEY).distinct(), CELL_KEY, "anti").unionByName(by_value)
-            longest += pc.max(listed["n_rows"]).as_py()
+        crown, centres = tuple(Trees.of(self.nodes)), asked["total"] // asked["weight"]
+        first = Pass(crown, np.unique(asked["tree"]), slots, turns, centres, self._borders, self.rule.is_category)
+        cells, longest = self._refined_cells(first)
 
         candidate = F.struct(-F.col("gain"), "turn", F.col("high").alias("value"), "gain", "left")
         allowed = self._with_gains(cells, longest).dropna(subset="gain")

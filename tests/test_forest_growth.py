@@ -98,18 +98,18 @@ def test_the_model_is_the_same_wherever_the_levels_hand_over(spark, examples, fo
         by_levels = Forest.fit(examples.repartition(3), ["id"], FEATURES, "y", DEEP)
         assert described(by_levels) == described(forest)
         depth = by_levels.nodes.rows.where("part = -1").agg(F.max("depth")).first()[0]
-        assert depth >= 2 and len(passes) <= 4 * depth and len(passes[0]["trees"]) == DEEP.trees
+        assert 2 <= depth <= sum(plan.grain == 0 for plan in passes) <= 2 * depth and len(passes[0].trees) == DEEP.trees
 
         expected = forest.predict_each(forest.explain(examples)).toArrow()
         monkeypatch.setattr(node_table, "MAX_BROADCAST_NODES", 0)
         assert_same_rows(by_levels.predict_each(by_levels.explain(examples)).select(expected.schema.names), expected)
 
 
-def test_bounds_rule_out_most_ranges_and_never_the_best_split(spark, monkeypatch):
-    rows = spark.range(40_000).selectExpr(
-        "id", "hash(id) / 2e9 AS a", "hash(-id) / 2e9 AS b", "a + hash(id, 1) / 1e9 y"
-    )
-    features, stumps = [Feature("a", "a"), Feature("b", "b")], ForestSettings(trees=6, max_depth=1)
+@pytest.mark.parametrize("signal", [1, 0], ids=["signal", "noise"])
+def test_bounds_rule_out_most_ranges_and_never_the_best_split(spark, monkeypatch, signal):
+    columns = ["hash(id) / 2e9 AS a", "hash(-id) / 2e9 AS b", f"{signal} * a + xxhash64(id) / 4e18 AS y"]
+    rows = spark.range(300_000).selectExpr("id", *columns)
+    features, stumps = [Feature("a", "a"), Feature("b", "b")], ForestSettings(trees=3, max_depth=1)
     in_tasks = Forest.fit(rows, ["id"], features, "y", stumps)
     sizes, aggregate = [], level_search.LevelSearch._aggregate
 
@@ -118,9 +118,9 @@ def test_bounds_rule_out_most_ranges_and_never_the_best_split(spark, monkeypatch
         return cells
 
     monkeypatch.setattr(level_search.LevelSearch, "_aggregate", counted)
-    with settings(spark, {MAX_GROUP_ROWS: "1000"}):
+    with settings(spark, {MAX_GROUP_ROWS: "30000"}):
         assert described(Forest.fit(rows, ["id"], features, "y", stumps)) == described(in_tasks)
-    assert len(sizes) == 2 and sum(sizes) < 0.15 * 6 * 2 * 25_000
+    assert len(sizes) == 3 - signal and sum(sizes) < 0.15 * 3 * 2 * 190_000
 
 
 def test_a_split_that_gains_nothing_is_still_taken(spark):
@@ -188,3 +188,10 @@ def test_a_price_reaches_only_the_trees_that_drew_it(spark, odd_dir, tmp_path):
     )
     is_same = (np.stack(run(changed).tree_predictions) == np.stack(before.tree_predictions)).all(axis=0)
     assert is_same.tolist() == (sale.draws == 0).tolist() and 0 < is_same.sum() < 10
+
+
+@pytest.mark.parametrize("n_sales", [0, 1])
+def test_full_depth_forests_of_next_to_no_sales(spark, small_dir, tmp_path, n_sales):
+    folder = write_changed_table(small_dir, tmp_path, "auctions", lambda rows: rows[:n_sales])
+    scored = full_depth_forests(spark, folder, trees=2).select("scheme", "draws", "oob_prediction")
+    assert_same_rows(scored, [("full", [1, 1], None), ("fixed", [20_000, 20_000], None)] * n_sales)
