@@ -53,9 +53,11 @@ def _may_reach(angles: np.ndarray, inner: np.ndarray, outer: np.ndarray, floors:
     return np.maximum(angles - outer, inner - angles) <= _angles(floors) + SLACK
 
 
-def _in_pieces(vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Bounded runs of the vectors at length 1."""
-    step = max(1, MAX_SCORES // max(centres.shape))
+def _in_pieces(
+    vectors: pa.Array | pa.ChunkedArray, centres: np.ndarray, row_width: int = 0
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of the vectors at length 1, short enough to hold a row per vector of scores, or of ``row_width``."""
+    step = max(1, MAX_SCORES // max(*centres.shape, row_width))
     for start in range(0, len(vectors), step):
         yield slice(start, start + step), unit_rows(to_matrix(vectors[start : start + step], centres.shape[1]))
 
@@ -135,11 +137,14 @@ def _shelves_in_reach(shelves: DataFrame, centres: Broadcast) -> Column:
     bounds = shelves.sparkSession.sparkContext.broadcast([column.to_numpy() for column in extents.columns])
 
     def choose(rows: pa.Array, floors: pa.Array) -> pa.Array:
-        (shelf, cell, inner, outer), chosen = bounds.value, []
-        for piece, unit in _in_pieces(rows, centres.value):
-            for angles, floor in zip(_angles(unit @ centres.value.T), floors[piece].to_numpy()):
-                chosen.append(np.unique(shelf[_may_reach(angles[cell], inner, outer, floor)]))
-        return pa.array(chosen, pa.list_(pa.int64()))
+        shelf, cell, inner, outer = bounds.value
+        starts, chosen = run_starts(shelf), []
+        for piece, unit in _in_pieces(rows, centres.value, len(cell)):
+            angles, floor = _angles(unit @ centres.value.T)[:, cell], floors[piece].to_numpy()[:, None]
+            reached = np.logical_or.reduceat(_may_reach(angles, inner, outer, floor), starts, axis=1)
+            borders = np.append(0, np.cumsum(reached.sum(axis=1)))
+            chosen.append(pa.ListArray.from_arrays(borders, shelf[starts][np.nonzero(reached)[1]]))
+        return pa.concat_arrays(chosen)
 
     return F.arrow_udf(choose, "array<bigint>").asNondeterministic()("vector", "floor")
 

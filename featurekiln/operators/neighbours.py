@@ -1,9 +1,9 @@
 """The approximate nearest neighbours of every vector, by cosine.
 
 Vectors are compared only within small groups: buckets of vectors that lie nearest to the same random directions, and
-the neighbours found so far of one vector, which are likely to be near each other (Dong, Charikar and Li, 2011). Each
-pass gives a vector a bounded number of candidates. Passes go on until a few pilot vectors, which are searched exactly,
-have the wanted share of their true neighbours.
+the neighbours found so far of one vector, which are likely to be near each other (Dong, Charikar and Li, 2011). Such
+a circle meets again only once it has gained a member. Each pass gives a vector a bounded number of candidates. Passes
+go on until a few pilot vectors, which are searched exactly, have the wanted share of their true neighbours.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.values import shuffle_key
-from featurekiln.operators.frames import materialize
+from featurekiln.operators.frames import append, materialize
 from featurekiln.operators.joins import join_table
 from featurekiln.operators.matrices import from_matrix, to_matrix, unit_rows
 from featurekiln.operators.ordering import top_per_group
@@ -65,6 +65,14 @@ def _bounded_groups(memberships: DataFrame, seed: int) -> DataFrame:
     return memberships.join(parts.where("n_parts > 1"), "group", "left").select("id", "group", part.alias("part"))
 
 
+def _changed_circles(found: DataFrame) -> DataFrame:
+    """The ``id`` and ``group`` of the vectors linked with a common one, wherever such a link ``is_new``."""
+    ends = [("id", "neighbour_id"), ("neighbour_id", "id")]
+    links = append(found.select(F.col(own).alias("id"), F.xxhash64(hub).alias("group"), "is_new") for own, hub in ends)
+    changed = links.where("is_new").select("group").distinct()
+    return links.join(changed, "group", "semi").select("id", "group").distinct()
+
+
 def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) -> Search:
     def compare(group: pa.Table) -> pa.Table:
         return best_pairs(group, group, width, k)
@@ -74,17 +82,21 @@ def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) ->
     truths = exact_neighbours(members, pilots, width, k).groupBy("id")
     bars = materialize(truths.agg(F.min("cosine").alias("bar"), F.count("*").alias("n_true")))
     n_true = bars.agg(F.sum("n_true")).first()[0]
-    found, n_right, n_compared = members.sparkSession.createDataFrame([], pair_columns(members)).limit(0), 0, 0
+    found = members.sparkSession.createDataFrame([], f"{pair_columns(members)}, is_new boolean").limit(0)
+    n_right = n_compared = 0
     for attempt in range(MAX_PASSES):
         if not n_true or n_right >= recall * n_true:
-            return Search(found, n_right / n_true if n_true else 1.0, n_compared / max(n_members, 1))
+            return Search(found.drop("is_new"), n_right / n_true if n_true else 1.0, n_compared / max(n_members, 1))
         hashed = members.select("id", _buckets(math.ceil(n_members / GROUP_SIZE), width, chance).alias("groups"))
-        circles = found.select("id", F.xxhash64("neighbour_id")).union(found.select("neighbour_id", F.xxhash64("id")))
-        memberships = materialize(hashed.select("id", F.explode("groups").alias("group")).union(circles.distinct()))
+        memberships = materialize(
+            hashed.select("id", F.explode("groups").alias("group")).union(_changed_circles(found))
+        )
         groups = _bounded_groups(memberships, seed + attempt)
         n_compared += groups.groupBy("group", "part").count().agg(F.expr("sum(count * (count - 1))")).first()[0]
         offers = groups.join(members, "id").groupBy("group", "part").applyInArrow(compare, pair_columns(members))
-        found = materialize(top_per_group(offers.union(found).distinct(), ["id"], best_first(), k).drop("place"))
+        pairs = offers.withColumn("is_new", F.lit(True)).union(found).groupBy(*offers.columns)
+        merged = pairs.agg(F.bool_and("is_new").alias("is_new"))
+        found = materialize(top_per_group(merged, ["id"], best_first(), k).drop("place"))
         n_right = found.join(F.broadcast(bars), "id").where("cosine >= bar").count()
     raise RuntimeError(f"The search has not reached a recall of {recall} in {MAX_PASSES} passes.")
 
