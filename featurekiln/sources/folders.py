@@ -36,12 +36,28 @@ def read_csv_folder(
     return rows.select(source.alias(tag), "*")
 
 
+def manifest_of(folder: str) -> str:
+    return f"{str(folder).rstrip('/')}.manifest"
+
+
+def _class_files_in_manifest(spark: SparkSession, folder: str, classes: Sequence[str] | None) -> DataFrame:
+    paths = spark.read.schema("path string").parquet(manifest_of(folder))
+    visible, names = paths.where(F.col("path").rlike(r"\A[^./][^/]*/[^./][^/]*\z")).distinct(), F.split("path", "/")
+    listing = visible.select("path", F.get(names, 1).alias("file_name"), unescape_name(F.get(names, 0)).alias("label"))
+    return listing if classes is None else listing.where(F.col("label").isin(list(classes)))
+
+
 def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
     """List a collection with one sub-folder per class as relative ``path``, ``file_name`` and ``label``.
 
     Tasks list the sub-folders, all or just ``classes``, page by page and without opening a file. Entries starting with
     a dot are skipped. Spark's own readers would hold the whole list in one place and leave out empty files.
+
+    One folder can only be listed in order, so a very large collection should come with a manifest: a Parquet table
+    ``<folder>.manifest`` of every file's relative ``path``. It is then read like any table, and nothing is listed.
     """
+    if files.exists(spark, manifest_of(folder)):
+        return _class_files_in_manifest(spark, folder, classes)
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The folder {folder} does not exist.")
     top = spark.range(0, 1, 1, 1).select(F.lit("").alias("parent"))

@@ -20,7 +20,7 @@ from featurekiln.models.word_contexts import Text
 from featurekiln.models.word_vectors import WordModel, WordSettings
 from featurekiln.operators.frames import materialize, small_frame
 from featurekiln.operators.parcels import pack, records, unpack
-from featurekiln.plans import ratings, retail_network, review_corpus, review_vectors
+from featurekiln.plans import ratings, retail, retail_network, review_corpus, review_vectors
 from featurekiln.session import MAX_GROUP_ROWS
 from featurekiln.sources.delimited import read_as_strings
 from featurekiln.sources.runs import Run
@@ -108,6 +108,11 @@ def test_context_words_predict_unseen_reviews(spark, large_dir, output_dir):
     assert [row.word for row in best.orderBy("place").collect()] == list(scores.nlargest(3).index)
 
 
+def test_without_a_frequent_word_there_is_no_contest(spark, small_dir, output_dir):
+    assert review_vectors.context_word_model(spark, small_dir, output_dir, min_count=10**6).count() == 0
+    assert Run.latest(spark, output_dir).load_json("contest") == [{"n_places": 0, "win_rate": None}]
+
+
 @pytest.fixture(scope="module")
 def rated(spark):
     """Made-up ratings, of which a third are of one item."""
@@ -249,3 +254,12 @@ def test_the_sales_network_beats_the_mean_and_predicts_again_when_reloaded(spark
     assert set(vectors.map(len)) == {1} and set(days.store_vector.map(len)) == {(len(vectors) + 2) // 2}
     assert read_as_strings(spark, run.path("forecast")).count() == (days.split == "test").sum()
     assert_same_rows(retail_network.predict_days(spark, medium_dir, output_dir), result)
+
+
+def test_without_training_days_the_network_forecasts_null(spark, small_dir, tmp_path):
+    for name in retail.RAW_TABLES:
+        write_changed_table(
+            small_dir, tmp_path, name, lambda rows: [row for row in rows if row.get("dataset") != "train"]
+        )
+    days = retail_network.embedding_network(spark, str(tmp_path))
+    assert days.select("predicted_sales", "store_vector").distinct().collect() == [(None, None)]

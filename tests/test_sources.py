@@ -220,6 +220,15 @@ def test_a_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
     assert sorted(row.path for row in listing.collect()) == paths
 
 
+def test_a_manifest_takes_the_place_of_listing(spark, tmp_path, monkeypatch):
+    folder = lay_out(tmp_path, REVIEW_FILES) + "/train"
+    listed = folders.read_class_documents(spark, folder, ["neg", "pos"]).toArrow()
+    paths = [[name.removeprefix("train/")] for name in REVIEW_FILES] * 2 + [[None], ["loose.txt"], ["pos/.hidden"]]
+    small_frame(spark, paths, "path string").write.parquet(folders.manifest_of(folder))
+    monkeypatch.delattr(folders, "_list_entries")
+    assert_same_rows(folders.read_class_documents(spark, folder, ["neg", "pos"]), listed)
+
+
 def test_a_long_report_loads_like_a_short_one(spark, output_dir, monkeypatch):
     monkeypatch.setattr(runs, "MAX_REPORT_ROWS", 2)
     with Run.start(spark, output_dir) as run:
