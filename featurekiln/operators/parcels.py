@@ -7,6 +7,7 @@ Spark then sorts and moves a few large rows, and neither side converts the numbe
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from featurekiln.operators.frames import cached
 from featurekiln.session import shuffle_partitions
@@ -85,7 +87,9 @@ class Settled(NamedTuple):
 @contextmanager
 def settle(rows: DataFrame, n_addresses: int) -> Iterator[Settled]:
     """Shuffle rows to their addresses once. What a lost executor held is computed again."""
-    with cached(_dealt(rows, n_addresses).sortWithinPartitions("address")) as kept:
+    # Spark keeps one cache for equal plans, so without a mark of its own the first of two fits to end would free both.
+    marked = rows.where(F.lit(uuid.uuid4().hex).isNotNull())
+    with cached(_dealt(marked, n_addresses).sortWithinPartitions("address")) as kept:
         kept.write.format("noop").mode("append").save()
         yield Settled(kept, n_addresses)
 

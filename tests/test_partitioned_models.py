@@ -19,7 +19,7 @@ from featurekiln.models.squashed_factors import SquashedFactorModel, SquashedSco
 from featurekiln.models.word_contexts import Text
 from featurekiln.models.word_vectors import WordModel, WordSettings
 from featurekiln.operators.frames import materialize, small_frame
-from featurekiln.operators.parcels import pack, records, unpack
+from featurekiln.operators.parcels import pack, records, settle, unpack
 from featurekiln.plans import ratings, retail, retail_network, review_corpus, review_vectors
 from featurekiln.session import MAX_GROUP_ROWS
 from featurekiln.sources.delimited import read_as_strings
@@ -42,6 +42,14 @@ def test_parcels_take_every_record_to_its_address():
     assert (unpack(at_one, sent.dtype, 5) == sent[:7]).all()
 
 
+def test_settled_rows_stay_when_equal_ones_are_freed(spark):
+    rows = spark.range(6).selectExpr("int(id % 2) AS address")
+    with settle(rows, 2) as lasting:
+        with settle(rows, 2):
+            pass
+        assert "InMemoryTableScan" in plan_of(lasting.rows.select("*"))
+
+
 def contexts_of(sentences: np.ndarray, window: int) -> list[list[int]]:
     near = (range(max(place - window, 0), min(place + window + 1, len(sentences))) for place in range(len(sentences)))
     return [[i for i in span if i != place and sentences[i] == sentences[place]] for place, span in enumerate(near)]
