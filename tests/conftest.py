@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -98,3 +99,11 @@ def odd_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def viewfs(spark, tmp_path) -> str:
+    """The test's own folder, under a path that only Hadoop's file systems can open."""
+    table = f"mounts{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
