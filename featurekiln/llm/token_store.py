@@ -1,22 +1,20 @@
 """A tokenized corpus as binary files in which any token can be read directly.
 
-A store holds ``files``, in the format of ``addressable_codes``, and a ``manifest`` table that lists them in order.
-Every attempt of a task writes files under new names and Spark commits the manifest, so whatever a lost executor left
-behind is never read. Tasks reach the folder through PyArrow's file systems.
+A store is a Parquet table ``files``, each row of which holds one file in the format of ``addressable_codes`` beside its
+place and sizes. Spark writes and commits it, so it may lie on any file system that Spark reaches, and whatever a lost
+executor left behind is never read. ``export_token_files`` unpacks it for loaders that map files into memory.
 """
 
 from __future__ import annotations
 
 import os
 import string
-import uuid
 from collections.abc import Iterator
 from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,14 +22,17 @@ from tokenizers import Tokenizer
 from featurekiln.functions.values import constant
 from featurekiln.llm.addressable_codes import TokenFile, encode_file
 from featurekiln.llm.batches import as_objects, cut_bytes, flat_bytes, share, slices
-from featurekiln.llm.corpus import plain_text
+from featurekiln.llm.corpus import plain_text, stage
 from featurekiln.llm.pieces import TOKEN_ID, PieceEncoder, pack_ids
 from featurekiln.operators.frames import task_count
-from featurekiln.session import shuffle_partitions
+from featurekiln.session import max_group_rows
 from featurekiln.sources import files
+from featurekiln.sources.folders import write_files
 
-FILE_ENTRY = "name string, start_in_block bigint, n_tokens bigint, n_documents bigint, n_bytes bigint"
+FILE_ENTRY = "start_in_block bigint, n_tokens bigint, n_documents bigint, n_bytes bigint, content binary"
 TOKENS_PER_FILE = 2**21
+# The rows are large and packed already. Few to a Parquet file bound what its writer and its readers hold.
+TABLE_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "maxRecordsPerFile": "4"}
 MAX_REMEMBERED_PIECES = 1_200_000
 # Holds every kind of place at which texts are cut into pieces.
 PROBE = " One word,two.  Three!\nIt's 4 5.\n\n\tsix... é \r\nEnd, "
@@ -93,18 +94,6 @@ def _encode_for_files(batches: Iterator[pa.RecordBatch], encoder: _Encoder, n_to
         yield pa.concat_batches(held)
 
 
-def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(files.join_path(folder.removeprefix("file:"), "files", name))
-
-
-def open_token_file(folder: str, name: str) -> TokenFile:
-    """Open one file of a store, mapped into memory if it is on a mounted disk."""
-    file_system, path = _locate(folder, name)
-    is_mounted = isinstance(file_system, LocalFileSystem)
-    with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
-        return TokenFile(source.read_buffer())
-
-
 def write_token_store(
     docs: DataFrame,
     folder: str,
@@ -121,39 +110,39 @@ def write_token_store(
     never split over files. An empty table gives a store without files.
     """
     spark = docs.sparkSession
-    folder = files.qualified(spark, folder)
     encoder = share(spark, _Encoder(Tokenizer.from_str(files.read_text(spark, tokenizer_file))))
 
-    def write_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for documents in _encode_for_files(batches, encoder.value, tokens_per_file):
             packed, borders = flat_bytes(documents["ids"])
             borders //= TOKEN_ID.itemsize
             ids = np.insert(packed.view(TOKEN_ID), borders[1:], end_id)
             data = encode_file(documents["key"], ids, borders + np.arange(len(borders)))
-            name = f"{uuid.uuid4().hex}.dac"
-            file_system, path = _locate(folder, name)
-            with file_system.open_output_stream(path) as sink:
-                sink.write(data)
             sizes = {"n_tokens": len(ids), "n_documents": len(documents), "n_bytes": len(data)}
-            yield pa.RecordBatch.from_pylist([{"name": name, "start_in_block": start, **sizes}])
+            yield pa.RecordBatch.from_pylist([{"start_in_block": start, **sizes, "content": data}])
             start += len(ids)
 
     rows = docs.select(F.col(key).cast("bigint").alias("key"), plain_text(text).alias("text"))
     order = [F.col("key"), F.xxhash64("text")]
     blocks = rows.repartitionByRange(task_count(docs), *order).sortWithinPartitions(*order)
-    written = blocks.mapInArrow(write_block, FILE_ENTRY)
-    files.make_folder(spark, files.join_path(folder, "files"))
-    written.withColumn("block", F.spark_partition_id()).write.parquet(files.join_path(folder, "manifest"))
+    encoded = blocks.mapInArrow(encode_block, FILE_ENTRY).withColumn("block", F.spark_partition_id())
+    encoded.write.options(**TABLE_OPTIONS).parquet(files.join_path(folder, "files"))
 
 
-def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """The store's files: ``name``, the global position ``start`` of the first token, and their sizes."""
-    manifest = spark.read.schema(f"{FILE_ENTRY}, block int").parquet(files.join_path(folder, "manifest"))
-    sizes = dict(manifest.groupBy("block").agg(F.sum("n_tokens")).collect())
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's table, with the global ``start`` of each file and a ``name`` that sorts in that order."""
+    reader = spark.read.schema(f"{FILE_ENTRY}, block int")
+    stored = reader.parquet(files.join_path(folder, "files"), pathGlobFilter="*.parquet")
+    sizes = dict(stored.groupBy("block").agg(F.sum("n_tokens")).collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)
     start = constant(list(starts), "array<bigint>")[F.col("block")] + F.col("start_in_block")
-    return manifest.select("name", start.alias("start"), "n_tokens", "n_documents", "n_bytes")
+    return stored.withColumn("start", start).withColumn("name", F.format_string("%019d.dac", "start"))
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's files: ``name``, the global position ``start`` of the first token, and their sizes."""
+    return _read_files(spark, folder).select("name", "start", "n_tokens", "n_documents", "n_bytes")
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,41 +150,60 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     Each document's first id is also read directly, so that a file with damaged rank directories fails the job.
     """
-    folder = files.qualified(spark, folder)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for entry in batch.to_pylist():
-                file = open_token_file(folder, entry["name"])
+            for start, n_tokens, content in zip(*batch.columns):
+                file = TokenFile(content.as_py())
                 ids, starts = file.all_ids(), file.borders[:-1]
-                if len(ids) != entry["n_tokens"] or not np.array_equal(file.ids_at(starts), ids[starts]):
-                    raise ValueError(f"The token file {entry['name']} is damaged.")
+                if len(ids) != n_tokens.as_py() or not np.array_equal(file.ids_at(starts), ids[starts]):
+                    raise ValueError(f"The token file that starts at position {start} is damaged.")
                 packed = cut_bytes(ids, file.borders * TOKEN_ID.itemsize).cast(pa.binary())
-                yield pa.record_batch({"key": file.keys, "start": entry["start"] + starts, "token_ids": packed})
+                yield pa.record_batch({"key": file.keys, "start": start.as_py() + starts, "token_ids": packed})
 
-    entries = read_manifest(spark, folder).repartition(shuffle_partitions(spark))
-    return entries.mapInArrow(read_files, "key bigint, start bigint, token_ids binary")
+    stored = _read_files(spark, folder).select("start", "n_tokens", "content")
+    return stored.mapInArrow(decode_files, "key bigint, start bigint, token_ids binary")
 
 
 def tokens_at(positions: DataFrame, folder: str, position: str = "position") -> DataFrame:
-    """The ``token_id`` at each given global ``position``. Nulls and positions outside the store give no row."""
+    """The ``token_id`` at each given global ``position``. Nulls and positions outside the store give no row.
+
+    Only blocks that hold a wanted position are read. A file that very many positions ask for goes to several tasks.
+    """
     spark = positions.sparkSession
-    folder = files.qualified(spark, folder)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name in pc.unique(batch["name"]):
-                asked = batch.filter(pc.equal(batch["name"], name))
-                places = pc.subtract(asked["position"], asked["start"]).to_numpy()
-                ids = open_token_file(folder, name.as_py()).ids_at(places)
-                yield pa.record_batch({"position": asked["position"], "token_id": ids.astype(np.int64)})
+    def look_up(asked: pa.Table, file: pa.Table) -> pa.Table:
+        ids = TokenFile(file["content"][0].as_py()).ids_at(asked["position"].to_numpy() - file["start"][0].as_py())
+        return pa.table({"position": asked["position"], "token_id": ids.astype(np.int64)})
 
+    stored = _read_files(spark, folder)
     strides = f"explode(sequence(start DIV {TOKENS_PER_FILE}, (start + n_tokens - 1) DIV {TOKENS_PER_FILE})) AS stride"
-    located = (
+    located = stage(
         positions.select(F.col(position).cast("bigint").alias("position"))
         .selectExpr("position", f"position DIV {TOKENS_PER_FILE} AS stride")
-        .join(read_manifest(spark, folder).selectExpr("name", "start", "n_tokens", strides), "stride")
+        .join(stored.selectExpr("block", "start", "n_tokens", strides), "stride")
         .where("position >= start AND position < start + n_tokens")
+        .select("block", "start", "position", F.xxhash64(F.monotonically_increasing_id()).alias("draw"))
+    )
+    n_turns = F.ceil(F.count("*") / max_group_rows(spark)).alias("n_turns")
+    turns = stage(located.groupBy("block", "start").agg(n_turns))
+    blocks = [block for (block,) in turns.select("block").distinct().collect()]
+    asked = located.join(turns, "start").select("start", F.pmod("draw", "n_turns").alias("turn"), "position")
+    wanted = (
+        stored.where(F.col("block").isin(blocks))
+        .join(turns, "start")
+        .selectExpr("start", "explode(sequence(0L, n_turns - 1)) AS turn", "content")
     )
-    by_file = located.select("name", "start", "position").hint("rebalance", "name").sortWithinPartitions("name")
-    return by_file.mapInArrow(look_up, "position bigint, token_id bigint")
+    together = asked.groupBy("start", "turn").cogroup(wanted.groupBy("start", "turn"))
+    return together.applyInArrow(look_up, "position bigint, token_id bigint")
+
+
+def export_token_files(spark: SparkSession, folder: str, target: str) -> int:
+    """Write the store's files under their names into a new folder that PyArrow can reach, and count them."""
+    return write_files(_read_files(spark, folder), target, F.col("name"), F.col("content"))
+
+
+def open_token_file(path: str) -> TokenFile:
+    """Map an exported file on a mounted disk into memory."""
+    with pa.memory_map(path) as source:
+        return TokenFile(source.read_buffer())

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from featurekiln.llm import jobs
+from featurekiln.llm import jobs, token_store
 from featurekiln.llm.addressable_codes import TokenFile, best_widths, encode_file
 from featurekiln.llm.bpe import ByteBpe, Merges, decode_ids, encode_texts
 from featurekiln.llm.pieces import pack_ids, tokenizer_path
@@ -150,6 +150,20 @@ def test_a_store_of_odd_rows_reads_back_in_order_and_at_random(cramped, output_d
     assert_same_rows(tokens_at(asked, output_dir), [(position, stream[position]) for position in inside])
 
 
+def test_a_store_on_a_file_system_that_only_spark_knows_reads_back_and_exports(spark, viewfs, output_dir, word_library):
+    texts, folder = ["one text", None, "and a second one"], f"{viewfs}/store"
+    write_token_store(documents(spark, texts), folder, tokenizer_path(jobs.WORD_TOKENIZER), end_id=1)
+    runs = [[*ids_of(word_library, text), 1] for text in texts]
+    stream = [token for ids in runs for token in ids]
+    assert_same_rows(read_token_store(spark, folder).drop("start"), list(enumerate(map(pack_ids, runs))))
+    assert_same_rows(tokens_at(spark.range(99), folder, "id"), list(enumerate(stream)))
+    assert tokens_at(spark.range(0), folder, "id").collect() == []
+
+    assert token_store.export_token_files(spark, folder, output_dir) == read_manifest(spark, folder).count()
+    exported = [token_store.open_token_file(str(path)) for path in sorted(Path(output_dir).glob("*.dac"))]
+    assert [token for file in exported for token in file.ids_at(np.arange(len(file)))] == stream
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path, output_dir):
     by_line = Tokenizer(models.WordLevel({"?": 0, "two words": 5}, unk_token="?"))
     by_line.pre_tokenizer = pre_tokenizers.Split("\n", "removed")
