@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -25,43 +26,82 @@ GAP = ord(" ")
 # Three code points of this width fit into one 64-bit integer, so n-grams need no hashing.
 CODE_POINT_BITS = 21
 MAX_PROFILE_ENTRIES = 1_000_000
-# Counting takes about a hundred bytes per character.
-COUNTING_SLICE_BYTES = 2**18
+# Counting takes about a hundred bytes per character, so no more than about this many are counted at a time.
+PIECE_LENGTH = 2**18
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 def _fold(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else GAP
 
 
-def _letters(texts: list[str]) -> list[np.ndarray]:
-    """Each text's letters and marks in lower case, with gaps for all else and at both ends; none without a letter."""
-    codes = np.frombuffer(f" {' '.join(texts)} ".encode("utf-32-le"), np.uint32)
+def _folded(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The letters and marks of a text in lower case, with gaps for all else, and which of them are letters."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(codes))
     folded, is_letter = np.zeros(present[-1] + 1, np.int64), np.zeros(present[-1] + 1, bool)
     folded[present] = [_fold(chr(code)) for code in present]
     is_letter[present] = [chr(code).isalpha() for code in present]
-    borders = borders_of(np.array([len(text) + 1 for text in texts]))
-    has_letter = np.logical_or.reduceat(is_letter[codes], borders[:-1])
-    letters = folded[codes]
+    return folded[codes], is_letter[codes]
+
+
+def _letters(texts: list[str]) -> list[np.ndarray]:
+    """Each text folded, with a gap at both ends; nothing for a text without a letter."""
+    letters, is_letter = _folded(f" {' '.join(texts)} ")
+    borders = borders_of(np.array([len(text) + 1 for text in texts], np.int64))
+    has_letter = np.logical_or.reduceat(is_letter, borders[:-1])
     return [letters[start : end + 1 if found else start] for start, end, found in zip(borders, borders[1:], has_letter)]
 
 
-def _count_grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of one to three characters within words, with a gap at each end, and their counts."""
+def _count_grams(letters: np.ndarray, before: int | None = None) -> Counts:
+    """The distinct n-grams of one to three characters within words, with a gap at each end, and their counts.
+
+    With ``before``, only those count that start before that place.
+    """
     inside = letters != GAP
     pairs = letters[:-1] << CODE_POINT_BITS | letters[1:]
     triples = pairs[:-1] << CODE_POINT_BITS | letters[2:]
-    counted = pc.value_counts(np.concatenate([letters[inside], pairs[inside[:-1] | inside[1:]], triples[inside[1:-1]]]))
+    kinds = [(letters, inside), (pairs, inside[:-1] | inside[1:]), (triples, inside[1:-1])]
+    counted = pc.value_counts(np.concatenate([grams[:before][in_word[:before]] for grams, in_word in kinds]))
     return counted.field("values").to_numpy(), counted.field("counts").to_numpy()
 
 
+def _count_in_pieces(text: str) -> Counts:
+    """The counts of a text of any length. Pieces overlap by two characters, so no n-gram is lost at a cut."""
+    grams, counts, has_letter = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    padded = f" {text} "
+    for start in range(0, len(padded), PIECE_LENGTH):
+        letters, is_letter = _folded(padded[start : start + PIECE_LENGTH + 2])
+        more_grams, more_counts = _count_grams(letters, PIECE_LENGTH)
+        grams, places = np.unique(np.append(grams, more_grams), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+        has_letter |= is_letter.any()
+    return (grams, counts) if has_letter else (grams[:0], counts[:0])
+
+
+def _is_long(text: str) -> bool:
+    return len(text) > PIECE_LENGTH
+
+
+def _count_each(texts: list[str]) -> Iterator[Counts]:
+    short = iter(_letters(list(filterfalse(_is_long, texts))))
+    return (_count_in_pieces(text) if _is_long(text) else _count_grams(next(short)) for text in texts)
+
+
+def _count_together(texts: list[str]) -> Iterator[Counts]:
+    yield from map(_count_in_pieces, filter(_is_long, texts))
+    if short := list(filterfalse(_is_long, texts)):
+        yield _count_grams(np.concatenate(_letters(short)))
+
+
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["language"]):
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for rows in slices(texts, COUNTING_SLICE_BYTES):
-                grams, counts = _count_grams(np.concatenate(_letters(as_objects(texts[rows]))))
-                yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
+            for rows in slices(texts, PIECE_LENGTH):
+                for grams, counts in _count_together(as_objects(texts[rows])):
+                    yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "count": counts})
 
 
 @dataclass(frozen=True)
@@ -97,10 +137,9 @@ class LanguageProfiles:
         ranks[rows, columns] = entries["place"].to_numpy() - 1
         return cls(languages.tolist(), grams, ranks, size)
 
-    def _closest(self, letters: np.ndarray, document_size: int) -> tuple[str, float]:
-        if not len(letters) or not self.languages:
+    def _closest(self, grams: np.ndarray, counts: np.ndarray, document_size: int) -> tuple[str, float]:
+        if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        grams, counts = _count_grams(letters)
         profile = grams[np.lexsort((grams, -counts))[: min(document_size, self.size)]]
         ranks = self.ranks[find_sorted(self.grams, profile)]
         out_of_place = np.where(ranks == self.size, self.size, np.abs(ranks - np.arange(len(profile))[:, None]))
@@ -113,12 +152,12 @@ class LanguageProfiles:
 
         The score is 1 if they all stand in place and 0 if the language knows none. A tie goes to the language that
         sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was
-        learned.
+        learned. A very long text is counted in pieces, with the same result and little memory beyond its own.
         """
         shared = share(docs.sparkSession, self)
 
         def closest(texts: pa.Array) -> pa.Array:
-            found = [shared.value._closest(letters, document_size) for letters in _letters(as_objects(texts))]
+            found = [shared.value._closest(*counted, document_size) for counted in _count_each(as_objects(texts))]
             languages, scores = zip(*found)
             return struct_of({"lang_pred": pa.array(languages), "score": np.array(scores)})
 

@@ -1,10 +1,13 @@
 """Rank-order profiles against plain counting, and their held-out accuracy."""
 
+import tracemalloc
 import unicodedata
 import zlib
 from collections import Counter
 
-from featurekiln.llm import jobs
+import pytest
+
+from featurekiln.llm import jobs, language_id
 from featurekiln.llm.language_id import LanguageProfiles
 from tests.comparison import assert_same_rows, load_table
 from tests.llm.samples import ODD_TEXTS, documents, frame
@@ -44,6 +47,27 @@ def test_odd_rows_get_the_language_and_score_of_plain_counting(cramped):
     assert_same_rows(found, [(text, *brute_force(text, samples, 40, 25)) for text in texts])
 
 
+@pytest.mark.parametrize("piece_length", [1, 2, 3, 7])
+def test_counts_do_not_depend_on_where_a_text_is_cut(monkeypatch, piece_length):
+    texts = [*ODD_TEXTS[1:-2], "123 456 789 !", "\u0301" * 9, "\u0301" * 9 + " a", *SAMPLES.values()]
+    whole = [dict(zip(*counted)) for counted in language_id._count_each(texts)]
+    monkeypatch.setattr(language_id, "PIECE_LENGTH", piece_length)
+    assert [dict(zip(*counted)) for counted in language_id._count_each(texts)] == whole
+    together = [Counter(dict(zip(*counted))) for counted in language_id._count_together(texts)]
+    assert sum(together, Counter()) == sum(map(Counter, whole), Counter())
+
+
+def test_a_text_of_thirty_megabytes_is_counted_in_little_memory():
+    sentence, repeats = "a very long text it is ", 1_300_000
+    text = sentence * repeats
+    tracemalloc.start()
+    (grams, counts), (once, counts_once) = language_id._count_each([text, sentence])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert dict(zip(grams, counts)) == dict(zip(once, counts_once * repeats))
+    assert peak < 3 * len(text)
+
+
 def test_empty_tables(spark):
     nothing = LanguageProfiles.fit(frame(spark, [], LABELLED))
     assert_same_rows(nothing.identify(documents(spark, ["text"])), [(0, "text", "und", 0.0)])
