@@ -6,8 +6,9 @@ a group:
 1. Documents with equal sets fold into one original.
 2. The segments of all documents are matched. A document with enough segments of its own has no partner; most end here.
 3. The others are packed into blocks of bounded size, likely partners together, and each block is joined with itself.
-4. An index of what the blocks have in common sends a document to every other block that may hold a partner with which
-   it is not yet connected. So the result is exact however well the packing went.
+4. An index of what the blocks have in common sends a document's parity sketch to every other block that may hold a
+   partner with which it is not yet connected. Texts follow only where the sketches cannot rule a link out. So the
+   result is exact however well the packing went.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurekiln.llm.batches import borders_of, find_sorted, per_text, slices, struct_of
+from featurekiln.llm.batches import borders_of, cut_bytes, find_sorted, per_text, share, slices, struct_of
 from featurekiln.llm.components import connected_components
 from featurekiln.llm.corpus import plain_text, stage, with_fields
-from featurekiln.llm.set_partitions import Segments, ShingleSets, Similarity, connect_similar, count_similar
+from featurekiln.llm.set_partitions import Segments, ShingleSets, Similarity, connect_similar, count_similar, may_link
 
 LINKS = "a bigint, b bigint"
+SKETCHES = "id bigint, component bigint, home bigint, band bigint, size bigint, sketch binary"
 NO_ANCHOR = np.iinfo(np.int64).max
 MAX_BROADCAST_KEYS = 1_000_000
 BLOCK_WEIGHT = 500_000
@@ -33,6 +35,8 @@ BLOCK_WEIGHT = 500_000
 DOCUMENT_WEIGHT = 50
 # About this many members of a family that fills several blocks go to all of them, which ties its parts together.
 SCOUTS = 16
+# A signature is common if so many probed documents have it, where one in so many is probed. Neither changes the result.
+COMMON_HOLDERS, PROBE_EVERY = 4, 256
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -44,16 +48,36 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(texts, per_text(describe, "text", "n_shingles bigint, fingerprint binary")).drop("text")
 
 
-def _postings(ids: np.ndarray, segments: Segments) -> pa.Table:
+def _segments_by_slice(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            yield batch[rows], Segments(batch["text"][rows], similarity)
+
+
+def _common_signatures(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+    """The signatures that would be hot keys, in order. Any that are missed here are matched like all others."""
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, segments in _segments_by_slice(batches, similarity):
+            yield pa.record_batch({"signature": segments.whole})
+
+    probed = texts.where(F.pmod(F.xxhash64("id"), PROBE_EVERY) == 0).select("text")
+    counts = probed.mapInArrow(list_all, "signature bigint").groupBy("signature").count()
+    commonest = counts.where(F.col("count") >= COMMON_HOLDERS).orderBy(F.desc("count")).limit(MAX_BROADCAST_KEYS)
+    return np.sort(commonest.toArrow()["signature"].to_numpy())
+
+
+def _postings(ids: np.ndarray, segments: Segments, common: np.ndarray) -> pa.Table:
     """A row for each distinct signature of a slice of documents, and a summary row for each entry.
 
-    Empty segments and those that repeat within the slice are shared for sure, and are taken off the entry's spare
-    segments at once. So a signature that a third of the corpus has still sends one row per slice, without an id.
+    Segments that are empty, ``common`` or repeated within the slice are shared for sure, and are taken off the entry's
+    spare segments at once. The first two kinds send no row at all, and the last sends one without an id.
     """
     entry_ids = ids[segments.set_of_entry]
     signatures, first, inverse, counts = np.unique_all(segments.whole)
     is_empty = np.bincount(segments.segment_of_shingle, minlength=len(segments.whole)) == 0
-    is_repeated = counts[inverse] > 1
+    is_common = find_sorted(common, signatures) < len(common)
+    is_repeated = (is_common | (counts > 1))[inverse]
     entries = segments.entry_of_segment[first]
     holders = pa.array(entry_ids[entries], mask=counts > 1)
     postings = pa.table({"signature": signatures, "id": holders, "band": segments.band[entries]})
@@ -65,20 +89,21 @@ def _postings(ids: np.ndarray, segments: Segments) -> pa.Table:
         "n_spare": np.add.reduceat(~(is_empty | is_repeated), segments.first_segment) - segments.n_units,
         "anchor": np.minimum.reduceat(anchors, segments.first_segment),
     }
-    return pa.concat_tables([pa.table(summaries), postings.filter(~is_empty[first])], promote_options="default")
+    in_doubt = postings.filter(~(is_empty[first] | is_common))
+    return pa.concat_tables([pa.table(summaries), in_doubt], promote_options="default")
 
 
 def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents that cannot spend their units on segments of their own alone.
 
     ``anchor`` is the smallest signature that a document shares, which its near copies are likely to have too.
+    Common signatures are settled before the shuffle, so only small groups of holders ever meet.
     """
+    common = share(texts.sparkSession, _common_signatures(texts, similarity))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                segments = Segments(batch["text"][rows], similarity)
-                yield from _postings(batch["id"][rows].to_numpy(), segments).to_batches()
+        for batch, segments in _segments_by_slice(batches, similarity):
+            yield from _postings(batch["id"].to_numpy(), segments, common.value).to_batches()
 
     rows = texts.mapInArrow(post, "signature bigint, id bigint, band bigint, n_spare bigint, anchor bigint")
     is_posting = F.col("n_spare").isNull()
@@ -160,20 +185,14 @@ def _index_across_blocks(residents: DataFrame, similarity: Similarity) -> DataFr
         index = pa.table({"signature": signatures, "n_whole": n_whole, "n_cut": n_cut, "lowest": lowest})
         return index.append_column("block", pa.repeat(block["block"][0], len(index)))
 
-    everywhere = Window.partitionBy("signature")
-    return (
-        residents.groupBy("block")
-        .applyInArrow(summarize, "signature bigint, n_whole bigint, n_cut bigint, lowest bigint, block bigint")
-        .withColumns(
-            {
-                "n_blocks": F.count("*").over(everywhere),
-                "all_whole": F.sum("n_whole").over(everywhere),
-                "all_cut": F.sum("n_cut").over(everywhere),
-                "lowest_of_all": F.min("lowest").over(everywhere),
-            }
-        )
-        .where("n_blocks > 1 AND all_whole > 0")
+    schema = "signature bigint, n_whole bigint, n_cut bigint, lowest bigint, block bigint"
+    lists = stage(residents.groupBy("block").applyInArrow(summarize, schema))
+    in_several = lists.groupBy("signature").count().where("count > 1").select("signature")
+    shared = stage(lists.join(stage(in_several), "signature", "semi"))
+    totals = shared.groupBy("signature").agg(
+        F.sum("n_whole").alias("all_whole"), F.sum("n_cut").alias("all_cut"), F.min("lowest").alias("lowest_of_all")
     )
+    return shared.join(stage(totals.where("all_whole > 0")), "signature")
 
 
 def _visits(residents: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
@@ -215,18 +234,49 @@ def _visits(residents: DataFrame, index: DataFrame, similarity: Similarity) -> D
     )
 
 
-def _meetings(residents: DataFrame, visits: DataFrame, block_weight: int) -> DataFrame:
-    """Each visited block together with its visitors, in as many turns as it takes to bound their number."""
+def _sketches(residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's set size and parity sketch in each of its bands, which take a fraction of its text's bytes."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, segments in _segments_by_slice(batches, similarity):
+            owners = batch.select(["id", "component", "block"]).take(segments.set_of_entry)
+            parities = segments.parities()
+            packed = cut_bytes(parities, borders_of(segments.n_segments) * parities.itemsize).cast(pa.binary())
+            names = ["id", "component", "home", "band", "size", "sketch"]
+            yield pa.record_batch([*owners.columns, segments.band, segments.size, packed], names)
+
+    return residents.mapInArrow(sketch, SKETCHES)
+
+
+def _meetings(residents: DataFrame, visits: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The texts that must meet across blocks, by visited ``block`` and in as many turns as bound their number.
+
+    Sketches meet first. A visitor or host whose sketch is too far from all those of the other side sends no text.
+    """
+
+    def screen(meeting: pa.Table) -> pa.Table:
+        facts = (meeting[name].to_numpy() for name in ("band", "size", "component", "is_indexed"))
+        is_needed = may_link(meeting["sketch"].combine_chunks(), *facts, similarity)
+        return meeting.filter(is_needed).group_by(["id", "home", "block", "turn", "is_indexed"], False).aggregate([])
+
+    sketches = stage(_sketches(residents, similarity))
     turns = visits.groupBy("block").agg(F.ceil(F.sum("weight") / block_weight).alias("n_turns"))
-    hosts = residents.join(turns, "block").withColumn("turn", F.explode(_turns(F.col("n_turns"))))
+    hosts = (
+        sketches.withColumn("block", F.col("home"))
+        .join(turns, "block")
+        .withColumn("turn", F.explode(_turns(F.col("n_turns"))))
+    )
     visitors = (
         visits.join(turns, "block")
-        .join(residents.withColumnRenamed("block", "home"), ["id", "home"])
+        .join(sketches, ["id", "home"])
         .withColumn("turn", F.pmod(F.xxhash64("id"), "n_turns"))
         .select(hosts.columns)
     )
-    both = hosts.withColumn("is_indexed", F.lit(True)).union(visitors.withColumn("is_indexed", F.lit(False)))
-    return both.withColumn("is_probing", ~F.col("is_indexed"))
+    both = hosts.union(visitors).withColumn("is_indexed", F.col("home") == F.col("block"))
+    schema = "id bigint, home bigint, block bigint, turn bigint, is_indexed boolean"
+    needed = stage(both.groupBy("block", "turn").applyInArrow(screen, schema))
+    with_texts = needed.join(residents.withColumnRenamed("block", "home"), ["id", "home"])
+    return with_texts.withColumn("is_probing", ~F.col("is_indexed"))
 
 
 def near_duplicate_groups(
@@ -260,7 +310,7 @@ def near_duplicate_groups(
     residents = blocks.join(so_far, "id", "left").withColumn("component", F.coalesce("component", F.xxhash64("id")))
     residents = stage(residents)
     visits = stage(_visits(residents, stage(_index_across_blocks(residents, similarity)), similarity))
-    across = _link_within(_meetings(residents, visits, block_weight), ["block", "turn"], similarity)
+    across = _link_within(_meetings(residents, visits, similarity, block_weight), ["block", "turn"], similarity)
 
     links = stage(copies.where("a != b").select("a", "b").union(within).union(across))
     return profiles.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").select(
@@ -297,7 +347,7 @@ def count_links(
     totals = (
         sets.selectExpr("id", "copies - 1 AS n_links")
         .union(_count_within(alone, ["block"], similarity))
-        .union(_count_within(_meetings(blocks, visits, block_weight), ["block", "turn"], similarity))
+        .union(_count_within(_meetings(blocks, visits, similarity, block_weight), ["block", "turn"], similarity))
         .groupBy("id")
         .agg(F.sum("n_links").alias("n_links"))
     )

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from featurekiln.llm import batches
-from featurekiln.llm.batches import borders_of, find_sorted, owners_of, ranges, scramble
+from featurekiln.llm.batches import borders_of, find_sorted, flat_bytes, owners_of, ranges, scramble
 
 # A band has this many times the segments that its largest sets need, so that they too can leave out crowded ones.
 SPARE_SEGMENTS = 1.25
@@ -188,6 +188,32 @@ def _linked_pairs(
                 yield probe, other
 
 
+def may_link(
+    sketches: pa.Array,
+    bands: np.ndarray,
+    sizes: np.ndarray,
+    groups: np.ndarray,
+    is_indexed: np.ndarray,
+    similarity: Similarity,
+) -> np.ndarray:
+    """Which entries could be in a link from a probing entry to an indexed one of a lower group.
+
+    ``sketches`` holds each entry's ``Segments.parities`` as bytes. They never overstate a difference, so both ends of
+    every true link are marked.
+    """
+    is_marked = np.zeros(len(bands), bool)
+    for band in np.intersect1d(bands[is_indexed], bands[~is_indexed]):
+        indexed, probing = (np.flatnonzero((bands == band) & side) for side in (is_indexed, ~is_indexed))
+        indexed = indexed[np.argsort(groups[indexed])]
+        theirs, own = (flat_bytes(sketches.take(side))[0].reshape(len(side), -1) for side in (indexed, probing))
+        theirs, own = theirs.view(np.uint32), own.view(np.uint32)
+        for probe, sketch, n_lower in zip(probing, own, np.searchsorted(groups[indexed], groups[probing])):
+            lower, least = indexed[:n_lower], np.bitwise_count(theirs[:n_lower] ^ sketch).sum(axis=1)
+            close = lower[least <= similarity.most_differences(sizes[probe], sizes[lower])]
+            is_marked[close], is_marked[probe] = True, len(close) > 0
+    return is_marked
+
+
 def connect_similar(
     texts: pa.Array, groups: np.ndarray, is_indexed: np.ndarray, is_probing: np.ndarray, similarity: Similarity
 ) -> np.ndarray:

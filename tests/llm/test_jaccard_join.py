@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from featurekiln.llm import jobs, jobs_sql
+from featurekiln.llm import jaccard_join, jobs, jobs_sql
 from featurekiln.llm.components import connected_components
 from featurekiln.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 from featurekiln.llm.set_partitions import Segments, Similarity, connect_similar
@@ -99,6 +99,37 @@ def test_links_are_counted_once_each_across_blocks_bands_and_copies(spark):
     assert count_links(documents(spark, [])).collect() == []
 
 
+def filled_templates(count: int) -> list[str]:
+    """Made-up texts that share nine tenths of their words, which makes them candidates but never links them."""
+    return [" ".join(made_up_words(count, 180) + made_up_words(number, 20)) for number in range(count)]
+
+
+@pytest.mark.parametrize("count", [100, 400])
+def test_a_template_family_sends_sketches_but_no_texts_between_its_blocks(spark, monkeypatch, count):
+    meetings, sent = jaccard_join._meetings, {}
+
+    def watched(residents, visits, *settings):
+        members = meetings(residents, visits, *settings)
+        sent.update(sketches=visits.count(), texts=members.count())
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_meetings", watched)
+    texts = filled_templates(count)
+    found = near_duplicate_groups(documents(spark, texts), Similarity(3, 90), block_weight=5000)
+    assert_same_rows(found, brute_force(texts, Similarity(3, 90)))
+    assert sent["sketches"] > count / 2 and sent["texts"] == 0
+
+
+def test_common_signatures_are_not_shuffled_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PROBE_EVERY", 3)
+    similarity, texts = Similarity(3, 90), [*filled_templates(60), *families(2, [64], 90)]
+    common = jaccard_join._common_signatures(documents(spark, texts).toDF("id", "text"), similarity)
+    alone = Segments(pa.array(texts[:1]), similarity)
+    posted = jaccard_join._postings(np.array([0]), alone, common)["signature"].to_numpy()
+    assert np.isin(alone.whole, common).any() and not np.isin(posted, common).any()
+    assert_same_rows(near_duplicate_groups(documents(spark, texts), similarity), brute_force(texts, similarity))
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked():
     words, everyone = [f"w{number}" for number in range(12)], np.ones(3, bool)
     texts = pa.array([" ".join(words), " ".join(words[:11]), " ".join(words[2:])])
