@@ -3,9 +3,12 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean, pstdev
+
+import pytest
 
 from featurekiln.llm import jobs
-from featurekiln.llm.url_filter import END, START, UrlModels, judge_urls
+from featurekiln.llm.url_filter import CALIBRATION_FOLDS, END, START, UrlModels, judge_urls
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import frame
 from tests.odd_tables import write_changed_table
@@ -72,6 +75,25 @@ def test_the_models_judge_hosts_that_no_rule_names(spark):
     assert len(unruled) == 120 and (unruled.verdict == unruled.truth).mean() > 0.97
 
 
+def test_probabilities_and_verdicts_follow_from_bayes_rule_on_the_held_out_scores(spark):
+    generator, letters = random.Random(1), {"allow": "abcdefg", "block": "cdefghi"}
+    hosts = [(kind, "".join(generator.choices(letters[kind], k=12))) for kind in ["allow", "allow", "block"] * 120]
+    rules = frame(spark, [(*host, "/") for host in hosts[:240]], RULES)
+    judged = judge_urls(frame(spark, [(f"http://{host}/",) for _, host in hosts], "url string"), rules, order=1)
+    rows = judged.selectExpr("*", f"pmod(xxhash64(url), {CALIBRATION_FOLDS}) = 0 AS is_held_out").collect()
+
+    held_out = [row for row in rows if row.rule and row.is_held_out]
+    scores = {kind: [row.score for row in held_out if row.verdict == kind] for kind in letters}
+    variance = fmean((row.score - fmean(scores[row.verdict])) ** 2 for row in held_out)
+    lowest_usual = fmean(scores["block"]) - 2 * pstdev(scores["block"])
+    unruled = [row for row in rows if not row.rule]
+    for row in unruled:
+        allow, block = (len(own) * math.exp(-((row.score - fmean(own)) ** 2) / 2 / variance) for own in scores.values())
+        assert row.block_probability == pytest.approx(block / (allow + block))
+        assert (row.verdict == "block") == (block >= 9 * allow and row.score >= lowest_usual)
+    assert {row.verdict for row in unruled} == {"allow", "block"}
+
+
 def test_a_block_wins_a_tie_and_without_examples_the_rest_is_allowed(spark):
     rules = frame(spark, [("allow", "a.com", "/"), ("block", "A.com", "/")], RULES)
     judged = judge_urls(frame(spark, [("http://a.com/",), ("http://b.com/",)], "url string"), rules)
