@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -45,6 +46,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str, folders: bool = False) -> list[str]:
+    """The qualified paths of the files, or else the ``folders``, that match a glob pattern inside a folder."""
+    file_system, location = _locate(spark, join_path(escape_glob(folder), pattern))
+    return [found.getPath().toString() for found in file_system.globStatus(location) if found.isDirectory() == folders]
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Create a small file. An existing file is an error and stays as it is."""
     file_system, location = _locate(spark, path)

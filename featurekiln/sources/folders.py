@@ -1,15 +1,19 @@
-"""Collections kept as many files, where the names of files and folders carry data."""
+"""Collections kept as many files, where the names of files and folders carry data.
+
+Spark's own reader lists and reads such a collection. As for any Spark source, its index of file names then has to fit
+the driver. A collection too large for that comes with a manifest: a Parquet table ``<folder>.manifest`` of every
+file's relative ``path``. Nothing is listed then, and tasks open the files that their part of the manifest names.
+"""
 
 from __future__ import annotations
 
-import os
 import posixpath
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
-from urllib.parse import quote
+from itertools import groupby
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,7 +22,8 @@ from featurekiln.functions.strings import percent_decode, unescape_name
 from featurekiln.sources import files
 from featurekiln.sources.delimited import read_delimited
 
-NAMES_PER_PAGE = 10_000
+SCHEME_AND_AUTHORITY = r"\A[^/]*(//[^/]*)?"
+VISIBLE_CLASS_FILE = r"\A[^./][^/]*/[^./][^/]*\z"
 WRITE_BUFFER_BYTES = 2**16
 
 
@@ -40,84 +45,87 @@ def manifest_of(folder: str) -> str:
     return f"{str(folder).rstrip('/')}.manifest"
 
 
-def _class_files_in_manifest(spark: SparkSession, folder: str, classes: Sequence[str] | None) -> DataFrame:
-    paths = spark.read.schema("path string").parquet(manifest_of(folder))
-    visible, names = paths.where(F.col("path").rlike(r"\A[^./][^/]*/[^./][^/]*\z")).distinct(), F.split("path", "/")
-    listing = visible.select("path", F.get(names, 1).alias("file_name"), unescape_name(F.get(names, 0)).alias("label"))
-    return listing if classes is None else listing.where(F.col("label").isin(list(classes)))
+def _relative(spark: SparkSession, folder: str, qualified: Column) -> Column:
+    """A file's qualified path as its ``path`` inside the folder."""
+    root = F.regexp_replace(F.lit(files.join_path(files.qualified(spark, folder), "")), SCHEME_AND_AUTHORITY, "")
+    return F.substr(F.regexp_replace(qualified, SCHEME_AND_AUTHORITY, ""), F.length(root) + 1).alias("path")
 
 
-def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
-    """List a collection with one sub-folder per class as relative ``path``, ``file_name`` and ``label``.
+def _in_classes(found: DataFrame, classes: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``path`` is that of a visible file in a wanted class, with its ``file_name`` and ``label``."""
+    file_name, label = F.substring_index("path", "/", -1), unescape_name(F.substring_index("path", "/", 1))
+    named = found.where(F.col("path").rlike(VISIBLE_CLASS_FILE)).withColumns({"file_name": file_name, "label": label})
+    return named if classes is None else named.where(F.col("label").isin(list(classes)))
 
-    Tasks list the sub-folders, all or just ``classes``, page by page and without opening a file. Entries starting with
-    a dot are skipped. Spark's own readers would hold the whole list in one place and leave out empty files.
 
-    One folder can only be listed in order, so a very large collection should come with a manifest: a Parquet table
-    ``<folder>.manifest`` of every file's relative ``path``. It is then read like any table, and nothing is listed.
-    """
-    if files.exists(spark, manifest_of(folder)):
-        return _class_files_in_manifest(spark, folder, classes)
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder as a table of files. Spark enters a sub-folder that starts with an underscore only if it is named."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"The folder {folder} does not exist.")
-    top = spark.range(0, 1, 1, 1).select(F.lit("").alias("parent"))
-    parents = _list_entries(top, folder).where("is_folder").select(F.col("name").alias("parent"))
-    label = unescape_name("parent")
-    if classes is not None:
-        parents = parents.where(label.isin(list(classes)))
-    entries = _list_entries(parents.repartition(spark.sparkContext.defaultParallelism, "parent"), folder)
-    return entries.where("not is_folder").select(
-        F.concat_ws("/", "parent", "name").alias("path"), F.col("name").alias("file_name"), label.alias("label")
-    )
+    roots = [folder, *files.matching(spark, folder, "_*", folders=True)]
+    return spark.read.load(list(map(files.escape_glob, roots)), "binaryFile", recursiveFileLookup=True)
 
 
-def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
-    """Per UTF-8 file that ``list_class_files`` finds: ``path``, ``name`` without extension, ``label`` and ``text``."""
-    uri = _folder_uri(spark, folder)
+def _indexed_paths(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``path`` of every file, also of those that a scan leaves out: empty ones and those led by an underscore."""
+    spark = scan.sparkSession
+    found = pa.array([*map(unquote, scan.inputFiles()), *files.matching(spark, folder, "*/_*")], pa.string())
+    return spark.createDataFrame(pa.table({"path": found})).select(_relative(spark, folder, F.col("path")))
 
-    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, root = FileSystem.from_uri(uri)
 
-        def read(path: str) -> str:
-            with file_system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-                return stream.read().decode(errors="replace")
+def _manifest_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("path string").parquet(files.escape_glob(manifest_of(folder))).distinct()
 
-        for paths in batches:
-            yield pa.array(map(read, paths.to_pylist()), pa.string())
 
-    listing = list_class_files(spark, folder, classes).repartition(spark.sparkContext.defaultParallelism, "path")
+def list_class_files(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
+    """List a collection with one sub-folder per class as relative ``path``, ``file_name`` and ``label``.
+
+    It takes all sub-folders or just ``classes``, and opens no file. Empty files count. Entries starting with a dot,
+    and files at any other depth, are skipped.
+    """
+    if files.exists(spark, manifest_of(folder)):
+        return _in_classes(_manifest_paths(spark, folder), classes)
+    return _in_classes(_indexed_paths(_scan(spark, folder), folder), classes)
+
+
+def read_class_documents(spark: SparkSession, folder: str, classes: Sequence[str] | None = None) -> DataFrame:
+    """Per UTF-8 file that ``list_class_files`` finds: ``path``, ``name`` without extension, ``label`` and ``text``."""
+    if files.exists(spark, manifest_of(folder)):
+        documents = _opened_by_name(list_class_files(spark, folder, classes), folder)
+    else:
+        scan = _scan(spark, folder)
+        # A condition on the path in the metadata prunes files, so those of other classes are never opened.
+        path = _relative(spark, folder, percent_decode(F.col("_metadata.file_path")))
+        scanned = _in_classes(scan.select(path, "content"), classes)
+        others = _in_classes(_indexed_paths(scan, folder), classes).join(scanned.select("path"), "path", "anti")
+        is_passed_over = F.col("file_name").startswith("_")
+        empty = others.where(~is_passed_over).withColumn("content", F.lit(b""))
+        documents = scanned.unionByName(empty).unionByName(_opened_by_name(others.where(is_passed_over), folder))
     name = unescape_name(_without_extension(F.col("file_name")))
-    return listing.select("path", name.alias("name"), "label", F.arrow_udf(read_each, "string")("path").alias("text"))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return documents.select("path", name.alias("name"), "label", text.alias("text"))
 
 
 def _folder_uri(spark: SparkSession, folder: str) -> str:
     return quote(files.qualified(spark, folder), safe=":/@")
 
 
-def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
-    """Each name in a folder, and whether it is a folder. PyArrow hands a listing over whole; a mounted one streams."""
-    if isinstance(file_system, LocalFileSystem):
-        with os.scandir(folder) as entries:
-            yield from ((entry.name, not entry.is_file()) for entry in entries)
-    else:
-        yield from ((entry.base_name, not entry.is_file) for entry in file_system.get_file_info(FileSelector(folder)))
+def _opened_by_name(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the file at each relative ``path``, which tasks open through PyArrow."""
+    spark = listing.sparkSession
+    uri = _folder_uri(spark, folder)
+
+    def read_all(paths: pa.Array) -> pa.Array:
+        file_system, root = FileSystem.from_uri(uri)
 
+        def read(path: str) -> bytes:
+            with file_system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
+                return stream.read()
 
-def _list_entries(parents: DataFrame, folder: str) -> DataFrame:
-    uri = _folder_uri(parents.sparkSession, folder)
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
 
-    def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        visible = (
-            {"parent": parent, "name": name, "is_folder": is_folder}
-            for batch in batches
-            for parent in batch["parent"].to_pylist()
-            for name, is_folder in _entries(file_system, posixpath.join(root, parent))
-            if not name.startswith(".")
-        )
-        return map(pa.RecordBatch.from_pylist, batched(visible, NAMES_PER_PAGE))
-
-    return parents.mapInArrow(list_each, "parent string, name string, is_folder boolean")
+    spread_out = listing.repartition(spark.sparkContext.defaultParallelism, "path")
+    return spread_out.withColumn("content", F.arrow_udf(read_all, "binary")("path"))
 
 
 def write_files(df: DataFrame, folder: str, path: Column, content: Column) -> int:

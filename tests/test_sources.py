@@ -213,19 +213,37 @@ def test_files_with_one_number_in_two_folders_stay_two_reviews(spark, tmp_path):
     assert sorted(row.position for row in review_language.token_stream(spark, folder).collect()) == list(range(5))
 
 
-def test_a_folder_is_listed_in_pages(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "NAMES_PER_PAGE", 3)
+def test_empty_files_are_listed(spark, tmp_path):
     paths = [f"cat/{number}.jpg" for number in range(10)]
     listing = folders.list_class_files(spark, lay_out(tmp_path, dict.fromkeys(paths, "")))
     assert sorted(row.path for row in listing.collect()) == paths
 
 
+def test_names_that_mean_something_to_spark_are_read_like_any_other(spark, tmp_path):
+    kept = {"_a/1.txt": "one", "_a/_2.txt": "two", "k=v/3.gz": "plain", "é [*]/4+5.txt": "four", "é [*]/6.txt": ""}
+    skipped = dict.fromkeys(["loose.txt", "_SUCCESS", "k=v/deeper/7.txt", "k=v/.hidden", ".git/8.txt"], "no")
+    documents = folders.read_class_documents(spark, lay_out(tmp_path / "set {1} 100%", kept | skipped))
+    expected = [(path, Path(path).stem, Path(path).parent.name, text) for path, text in kept.items()]
+    assert_same_rows(documents, expected)
+
+
+def test_class_folders_are_read_from_a_file_system_that_only_spark_knows(spark, tmp_path, viewfs):
+    mounted = review_corpus.load_class_folders(spark, lay_out(tmp_path, REVIEW_FILES)).toArrow()
+    assert_same_rows(review_corpus.load_class_folders(spark, viewfs), mounted)
+
+
+def test_files_of_other_classes_are_never_opened(spark, tmp_path):
+    folder = lay_out(tmp_path, {"wanted/1.txt": "short", "other/2.txt": "too long to be read"})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert_same_rows(folders.read_class_documents(spark, folder, ["wanted"]).select("text"), [("short",)])
+
+
 def test_a_manifest_takes_the_place_of_listing(spark, tmp_path, monkeypatch):
     folder = lay_out(tmp_path, REVIEW_FILES) + "/train"
     listed = folders.read_class_documents(spark, folder, ["neg", "pos"]).toArrow()
     paths = [[name.removeprefix("train/")] for name in REVIEW_FILES] * 2 + [[None], ["loose.txt"], ["pos/.hidden"]]
     small_frame(spark, paths, "path string").write.parquet(folders.manifest_of(folder))
-    monkeypatch.delattr(folders, "_list_entries")
+    monkeypatch.delattr(folders, "_scan")
     assert_same_rows(folders.read_class_documents(spark, folder, ["neg", "pos"]), listed)
 
 
