@@ -80,12 +80,8 @@ def _context() -> Column:
 
 def _interpolate(name: str) -> Column:
     """Witten-Bell smoothing: a context trusts the next shorter one as far as its own followers are varied."""
-
-    def lengthen(shorter: Column, step: Column) -> Column:
-        count, total, kinds = fill(step[name], 0), step[f"{name}_total"], step[f"{name}_kinds"]
-        return F.when(total > 0, (count + kinds * shorter) / (total + kinds)).otherwise(shorter)
-
-    return F.aggregate("steps", F.lit(UNSEEN_CHARACTER), lengthen)
+    total, kinds, shorter = (F.col(f"{name}_{part}") for part in ("total", "kinds", "shorter"))
+    return F.when(total > 0, (fill(name, 0) + kinds * shorter) / (total + kinds)).otherwise(shorter).alias(name)
 
 
 @dataclass(frozen=True)
@@ -114,13 +110,22 @@ class UrlModels:
         return cls(order, materialize(contexts.where(is_frequent)), grams)
 
     def _with_log_ratios(self, windows: DataFrame) -> DataFrame:
-        # Every window has the empty context. Both model tables are stored, so adaptive execution can split such keys.
-        endings = windows.select("window", "count", _endings(self.order)).select("*", _context())
-        steps = endings.join(self.contexts, "context", "left").join(self.grams, "gram", "left")
-        counts = [f"{name}{part}" for name in CLASSES for part in ("", "_total", "_kinds")]
-        by_length = F.sort_array(F.collect_list(F.struct(F.length("gram"), *counts))).alias("steps")
+        """Smooth each distinct ending once, from the one that is a character shorter.
+
+        Distinct endings that share a context or a shorter ending differ in one character. So no join key has more rows
+        than there are characters, however many windows end alike.
+        """
+        endings = windows.select("count", _endings(self.order)).groupBy("gram").agg(F.sum("count").alias("count"))
+        with_contexts = endings.select("*", _context()).join(self.contexts, "context", "left")
+        counted = materialize(with_contexts.join(self.grams, "gram", "left"))
+        shorter = [f"{name}_shorter" for name in CLASSES]
+        level = counted.where(F.length("gram") == 1).withColumns(dict.fromkeys(shorter, F.lit(UNSEEN_CHARACTER)))
+        for length in range(2, self.order + 2):
+            chances = level.select("gram", *map(_interpolate, CLASSES)).toDF("ending", *shorter)
+            longer = counted.where(F.length("gram") == length).withColumn("ending", F.substr("gram", F.lit(2)))
+            level = longer.join(chances, "ending")
         log_ratio = F.log(_interpolate("rejected") / _interpolate("accepted")).alias("log_ratio")
-        return steps.groupBy("window", "count").agg(by_length).select("window", "count", log_ratio)
+        return level.select(F.col("gram").alias("window"), "count", log_ratio)
 
     def score(self, urls: DataFrame, broadcast_windows: int = 20_000) -> DataFrame:
         """Add the ``score`` to each of the distinct URLs: above 0 if it is likelier among the rejected ones.

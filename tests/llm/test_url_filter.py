@@ -48,16 +48,17 @@ def log_likelihood(url: str, training: list[str], order: int) -> float:
     return total / (len(url) + 1)
 
 
-def test_scores_equal_plain_counting_with_and_without_the_broadcast(cramped):
+@pytest.mark.parametrize("order", [0, 3])
+def test_scores_equal_plain_counting_with_and_without_the_broadcast(cramped, order):
     good, bad, others = [
         "news.org/a", "new.org/abc", "wiki.org/🙂"
     ], ["win.bet/aaa", "bet.win/7"], ["", "🙂win.org", "zzz"]
     labelled = frame(cramped, [(url, url in bad) for url in good + bad], "url string, rejected boolean")
     urls = frame(cramped, [(url,) for url in good + bad + others], "url string")
-    scores = rows_of(UrlModels.fit(labelled, order=3, min_context_count=1).score(urls, broadcast_windows=10))
+    scores = rows_of(UrlModels.fit(labelled, order, min_context_count=1).score(urls, broadcast_windows=10))
     assert len(scores) == 8
     for url, score in scores:
-        assert abs(score - log_likelihood(url, bad, 3) + log_likelihood(url, good, 3)) < 1e-8
+        assert abs(score - log_likelihood(url, bad, order) + log_likelihood(url, good, order)) < 1e-8
 
 
 def test_the_models_judge_hosts_that_no_rule_names(spark):
