@@ -6,9 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from featurekiln.models import newton
 from featurekiln.models.logistic import BinaryLogistic, classify_by_softmax
+from featurekiln.models.solver_vectors import DriverVectors
+from featurekiln.models.sparse_blocks import Block
 from featurekiln.plans import review_sentiment, vectors
 from featurekiln.sources.runs import Run
 from tests.comparison import load_table, load_vectors
@@ -32,6 +36,40 @@ def test_the_binary_fit_has_no_gradient_left(spark, strength):
         BinaryLogistic.fit(examples, 400, strength, max_steps=1)
 
 
+class CountedVectors(DriverVectors):
+    """The solver's vectors beside one block of rows, with a count of the passes over it."""
+
+    def __init__(self, signed: np.ndarray):
+        features, self.n_passes = np.arange(signed.shape[1]), 0
+        self.block = Block(features, np.count_nonzero(signed, axis=1), np.nonzero(signed)[1], signed[signed != 0])
+        self.held = {"id": features} | {name: np.zeros(len(features)) for name in newton.VECTORS}
+        self.held["penalty"][:-1] = 1
+
+    def _pass(self, compute, names):
+        self.n_passes += 1
+        return compute(self.block, *[self.held[name] for name in names])
+
+    def visit(self, compute, names, columns, reduce):
+        return pa.Table.from_batches([self._pass(compute, names)])
+
+    def gather(self, compute, names, into):
+        self.held |= dict(zip(into, self._pass(compute, names)))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_repeating_the_last_move_saves_passes_and_keeps_the_minimum(monkeypatch, seed):
+    chance = np.random.default_rng(seed)
+    x = np.column_stack([chance.poisson(6 / np.arange(1, 3001), (900, 3000)), np.ones(900)])
+    scores = x @ chance.normal(size=3001) + chance.normal(scale=3, size=900)
+    signed = x * np.where(scores > np.median(scores), 1, -1)[:, None]
+    ahead, plain = CountedVectors(signed), CountedVectors(signed)
+    newton.descend(ahead, 1e8, 1e-4, 200)
+    monkeypatch.setattr(newton, "_repeat_last_move", lambda part: part["step"].fill(0))
+    newton.descend(plain, 1e8, 1e-4, 200)
+    assert np.abs(ahead.held["weight"] - plain.held["weight"]).max() < 0.01
+    assert ahead.n_passes < 0.8 * plain.n_passes
+
+
 def token_counts(body: str | None) -> Counter:
     marks = re.escape(string.punctuation.replace("\\", "") + "“”¨«»®´·º½¾¿¡§£₤‘’")
     return Counter(re.sub(f"([{marks}])", r" \1 ", body.lower() if isinstance(body, str) else "").split())
