@@ -12,8 +12,8 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM records
 """
 
-NEAR_DUPLICATES = r"""
-WITH RECURSIVE worded AS (
+SHINGLE_LINKS = r"""
+worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
@@ -33,7 +33,15 @@ WITH RECURSIVE worded AS (
         FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
     JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
     WHERE 100 * common >= 90 * (one.n + other.n - common)
-), reached AS (
+)"""
+
+NEAR_DUPLICATE_COUNTS = f"""
+WITH {SHINGLE_LINKS}
+SELECT doc_id, count(b) AS n_links FROM documents LEFT JOIN links ON a = doc_id AND b != doc_id GROUP BY doc_id
+"""
+
+NEAR_DUPLICATES = f"""
+WITH RECURSIVE {SHINGLE_LINKS}, reached AS (
     SELECT doc_id, doc_id AS origin FROM documents
     UNION SELECT b, origin FROM reached JOIN links ON a = doc_id
 )

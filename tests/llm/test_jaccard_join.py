@@ -163,3 +163,7 @@ def test_components_larger_than_a_task_are_found(spark):
 
 def test_the_job_matches_its_sql(spark, medium_dir):
     assert_matches_sql(jobs.near_duplicates(spark, medium_dir), jobs_sql.NEAR_DUPLICATES, medium_dir)
+
+
+def test_the_counting_job_matches_its_sql(spark, medium_dir):
+    assert_matches_sql(jobs.near_duplicate_counts(spark, medium_dir), jobs_sql.NEAR_DUPLICATE_COUNTS, medium_dir)
