@@ -25,6 +25,7 @@ from featurekiln.llm.batches import borders_of, cut_bytes, find_sorted, per_text
 from featurekiln.llm.components import connected_components
 from featurekiln.llm.corpus import plain_text, stage, with_fields
 from featurekiln.llm.set_partitions import Segments, ShingleSets, Similarity, connect_similar, count_similar, may_link
+from featurekiln.operators.joins import join_table
 
 LINKS = "a bigint, b bigint"
 SKETCHES = "id bigint, component bigint, home bigint, band bigint, size bigint, sketch binary"
@@ -137,11 +138,13 @@ def _pack_into_blocks(suspects: DataFrame, texts: DataFrame, block_weight: int,
     is_scout = (F.col("per_scout") >= F.col("n_salts")) & (F.pmod(F.hash("id"), "per_scout") == 0)
     own_salt = F.pmod(F.xxhash64("id"), F.coalesce("n_salts", F.lit(1)))
     salts = F.when(is_scout & F.lit(scouts), _turns(F.col("n_salts"))).otherwise(F.array(own_salt))
-    places = (
-        suspects.join(large_families, "anchor", "left")
-        .select("id", "anchor", F.explode(salts).alias("salt"))
-        .select("id", ((F.pmod(F.xxhash64("anchor"), n_blocks) + F.col("salt")) % n_blocks).alias("block"))
-    )
+    # Each large family outweighs a block, so there are fewer of them than blocks.
+    if n_blocks <= MAX_BROADCAST_KEYS:
+        members = suspects.join(F.broadcast(large_families), "anchor", "left")
+    else:
+        members = join_table(suspects, stage(large_families), "anchor")
+    salted = members.select("id", "anchor", F.explode(salts).alias("salt"))
+    places = salted.select("id", ((F.pmod(F.xxhash64("anchor"), n_blocks) + F.col("salt")) % n_blocks).alias("block"))
     is_small = n_suspects <= MAX_BROADCAST_KEYS
     return texts.join(F.broadcast(places) if is_small else places, "id").distinct()
 

@@ -130,6 +130,15 @@ def test_common_signatures_are_not_shuffled_and_lose_no_link(spark, monkeypatch)
     assert_same_rows(near_duplicate_groups(documents(spark, texts), similarity), brute_force(texts, similarity))
 
 
+def test_a_hot_family_is_packed_alike_where_nothing_may_be_broadcast(cramped, monkeypatch):
+    suspects = cramped.range(300).selectExpr("id", "if(id < 200, 0, id) AS anchor", "100L AS weight")
+    texts = cramped.range(300).selectExpr("id", "string(id) AS text")
+    expected = jaccard_join._pack_into_blocks(suspects, texts, 2000).collect()
+    assert len({row.block for row in expected if row.id < 200}) == 10
+    monkeypatch.setattr(jaccard_join, "MAX_BROADCAST_KEYS", 0)
+    assert_same_rows(jaccard_join._pack_into_blocks(suspects, texts, 2000), list(map(tuple, expected)))
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked():
     words, everyone = [f"w{number}" for number in range(12)], np.ones(3, bool)
     texts = pa.array([" ".join(words), " ".join(words[:11]), " ".join(words[2:])])
