@@ -36,3 +36,12 @@ def test_a_probe_visits_a_branch_once_for_all_points(spark, monkeypatch):
         own = forest.predict_at(rows, list(GRIDS), points, "own").toPandas().sort_values("id").own
         assert np.stack(own) == pytest.approx(expected, abs=1e-12)
     assert 0 < sizes[0] < 150 * 2 * len(points) * 2
+
+
+def test_own_curves_take_one_visit_to_the_branches(spark, monkeypatch):
+    rows = spark.range(4).selectExpr("id", "id AS x", "2 * id AS y")
+    tree = Forest.fit(rows, ["id"], [Feature("x", "x")], "y", ForestSettings(trees=1, bootstrap=False))
+    monkeypatch.setattr(node_table, "MAX_BROADCAST_NODES", 0)
+    there_and_back = delivered_bytes(monkeypatch, node_table)
+    curves = interpretation.with_own_curves(tree, rows, "x", [1.0, 3.0, 0.0], "curve").collect()
+    assert [row.curve for row in curves] == [[0, 4, -2]] * 4 and len(there_and_back) == 2
