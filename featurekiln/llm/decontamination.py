@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.llm.batches import owners_of, per_text, ranges, share, window_hashes
-from featurekiln.llm.corpus import plain_text, sample_by_key, stage, unused_name, with_fields
+from featurekiln.llm.corpus import plain_text, stage, unused_name, with_fields
 from featurekiln.llm.latent_space import (
     PASSAGE_WORDS,
+    PASSAGES_PER_PRODUCT,
     Passages,
     Terms,
     Vocabulary,
@@ -48,9 +49,8 @@ CLOSING_WORDS = 4
 PART_WORDS = 16 * PASSAGE_WORDS
 # A reworded passage may be this many times as long as the item's.
 MAX_STRETCH = 1.5
-# The weight of the corpus sample in the SVD, as a share of the benchmark's.
+# The weight of the whole corpus in the SVD, as a share of the benchmark's.
 CORPUS_WEIGHT = 0.25
-PASSAGES_PER_PRODUCT = 128
 
 
 @dataclass(frozen=True)
@@ -196,16 +196,13 @@ class BenchmarkIndex:
         return best
 
 
-def _fit_space(
-    docs: DataFrame, items: DataFrame, n_bytes: int, rank: int, n_sampled: int
-) -> tuple[Vocabulary, np.ndarray]:
+def _fit_space(docs: DataFrame, items: DataFrame, n_bytes: int, rank: int) -> tuple[Vocabulary, np.ndarray]:
     vocabulary = Vocabulary(np.flatnonzero(document_frequencies(items)[:-1]), inverse_document_frequencies(docs))
     if not vocabulary.size:
         return vocabulary, vocabulary.weights()
-    sample = stage(sample_by_key(docs, "key", n_sampled))
-    sample_weight = min(CORPUS_WEIGHT * n_bytes / (sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1), 1.0)
-    weighted = items.select("text", F.lit(1.0).alias("weight")).union(sample.select("text", F.lit(sample_weight)))
-    return vocabulary, latent_embedding(spread(weighted), vocabulary, rank)
+    weight = min(CORPUS_WEIGHT * n_bytes / (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1), 1.0)
+    sought, searched = items.select("text", F.lit(1.0).alias("weight")), docs.withColumn("weight", F.lit(weight))
+    return vocabulary, latent_embedding(spread(sought), searched, vocabulary, rank)
 
 
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
@@ -238,12 +235,10 @@ def _item_parts(benchmark: DataFrame, answer: str | None) -> DataFrame:
 def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
-    key: str = "doc_id",
     text: str = "text",
     answer: str | None = None,
     thresholds: Thresholds = Thresholds(),
     rank: int = 384,
-    sample_documents: int = 500,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """Add ``contaminated`` and, where it is true, the evidence of the best match with a row of ``benchmark``.
@@ -252,10 +247,10 @@ def flag_contaminated(
     shortly before the match. ``benchmark`` has the columns ``item_id`` and ``text``, and ``answer`` may name one more;
     an item without an answer is taken to end in it. Case and punctuation do not matter.
 
-    Term weights come from all documents. One SVD of the given ``rank`` is fitted on all items and on
-    ``sample_documents`` documents, drawn by a hash of their keys. The texts are neither shuffled nor stored: one pass
-    over them searches a broadcast block of about ``block_bytes`` of the benchmark. Only a larger benchmark needs a
-    join, of its matches.
+    Term weights come from all documents. The items span a space of the given ``rank``, in which one SVD is fitted on
+    every passage of all items and all documents. The texts are neither shuffled nor stored: one more pass over them
+    searches a broadcast block of about ``block_bytes`` of the benchmark. Only a larger benchmark needs a join, of its
+    matches.
 
     Every row is judged by its own text, so repeated rows stay, a null or empty text is clean, and an empty table gives
     no rows. Items with a null id, or without a word, match nothing. An item of fewer than ``thresholds.min_words``
@@ -264,8 +259,8 @@ def flag_contaminated(
     """
     items = stage(_item_parts(benchmark, answer))
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
-    n_blocks, keyed = n_bytes // block_bytes + 1, docs.select(F.col(key).alias("key"), plain_text(text).alias("text"))
-    space = _fit_space(keyed, items, n_bytes, rank, sample_documents)
+    n_blocks = n_bytes // block_bytes + 1
+    space = _fit_space(docs.select(plain_text(text).alias("text")), items, n_bytes, rank)
 
     def index(block: int) -> Broadcast:
         collected = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block).toArrow()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from featurekiln.llm import batches
 from featurekiln.llm.batches import borders_of, list_sums, owners_of, ranges, share, slices
 from featurekiln.llm.corpus import plain_text
+from featurekiln.operators.matrices import from_matrix
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -24,6 +26,7 @@ MAX_DIMENSIONS = 2**14
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
 FITTING_SLICE_BYTES = 2**17
+PASSAGES_PER_PRODUCT, PRODUCTS_PER_STACK = 128, 16
 
 
 class Terms(NamedTuple):
@@ -157,6 +160,38 @@ def _gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) ->
         rows = pa.array(list((known.weights() * total)[used]), pa.list_(pa.float64()))
         yield pa.record_batch({"dimension": used, "row": rows})
 
+    try:
+        return _summed_rows(texts, multiply, basis.shape)
+    finally:
+        shared.destroy()
+
+
+def _gram_within(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) -> np.ndarray:
+    """``basisᵀ · AᵀA · basis``, for the same ``A``. A task answers with one square matrix of the rank's size."""
+    shared = share(texts.sparkSession, (vocabulary, basis.astype(np.float32)))
+    shape = (basis.shape[1],) * 2
+
+    def multiply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, directions = shared.value
+        weighted, total = known.weights() * directions, np.zeros(shape)
+        for part in parts:
+            for rows in slices(part["text"]):
+                passages = Passages(Terms.of(part["text"][rows]), known)
+                scales = (np.sqrt(part["weight"][rows].to_numpy())[passages.text] / passages.length).astype(np.float32)
+                for stack in batched(range(0, len(passages), PASSAGES_PER_PRODUCT), PRODUCTS_PER_STACK):
+                    spans = (slice(first, first + PASSAGES_PER_PRODUCT) for first in stack)
+                    vectors = np.vstack([passages.times(weighted, span) * scales[span, None] for span in spans])
+                    total += vectors.T @ vectors
+        yield pa.record_batch({"dimension": np.arange(len(total)), "row": from_matrix(total)})
+
+    try:
+        return _summed_rows(texts, multiply, shape)
+    finally:
+        shared.destroy()
+
+
+def _summed_rows(texts: DataFrame, multiply: Callable, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the matrices that the tasks give, each as rows of ``dimension`` and ``row``."""
     sums = (
         texts.select(plain_text("text").alias("text"), "weight")
         .mapInArrow(multiply, "dimension bigint, row array<double>")
@@ -164,9 +199,8 @@ def _gram_times(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) ->
         .agg(vector_to_array(Summarizer.sum(array_to_vector("row"))).alias("row"))
         .toArrow()
     )
-    shared.destroy()
-    product = np.zeros(basis.shape)
-    product[sums["dimension"].to_numpy()] = pc.list_flatten(sums["row"]).to_numpy().reshape(-1, basis.shape[1])
+    product = np.zeros(shape)
+    product[sums["dimension"].to_numpy()] = pc.list_flatten(sums["row"]).to_numpy().reshape(-1, shape[1])
     return product
 
 
@@ -184,12 +218,16 @@ def truncated_svd(texts: DataFrame, vocabulary: Vocabulary, rank: int, seed: int
     return np.sqrt(squares[::-1][:rank].clip(0)), (basis @ mixes[:, ::-1][:, :rank]).astype(np.float32)
 
 
-def latent_embedding(texts: DataFrame, vocabulary: Vocabulary, rank: int) -> np.ndarray:
-    """The matrix that folds term counts into the latent space.
+def latent_embedding(sought: DataFrame, searched: DataFrame, vocabulary: Vocabulary, rank: int) -> np.ndarray:
+    """The matrix that folds term counts into the latent space, from two tables of ``text`` and ``weight``.
+
+    The leading directions of the ``sought`` passages span the space. Its axes and their singular values are those of
+    all passages of both tables within it, which takes a single pass over the ``searched`` ones.
 
     Directions are divided by their singular values, as in Deerwester and others (1990). Otherwise the few that stand
     for common words would make all passages of one language look alike. A value under 1, which is less than a single
     passage gives, would only magnify noise.
     """
-    values, directions = truncated_svd(texts, vocabulary, rank)
-    return (vocabulary.weights() * directions / values.clip(min=1)).astype(np.float32)
+    values, basis = truncated_svd(sought, vocabulary, rank)
+    squares, axes = np.linalg.eigh(np.diag(values**2) + _gram_within(searched, vocabulary, basis))
+    return (vocabulary.weights() * (basis @ axes) / np.sqrt(squares.clip(min=1))).astype(np.float32)
