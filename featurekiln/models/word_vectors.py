@@ -2,7 +2,8 @@
 
 There is only ever one model. A step takes a fixed share of the sentences, adds up their exact gradient over as many
 blocks as they fill, and moves every word once. So the number of steps, and the method, are the same at any size, and
-neither the vocabulary nor the text has to fit one machine.
+neither the vocabulary nor the text has to fit one machine. Blocks lie in bundles, and a word's vectors travel once per
+bundle, however many of its blocks hold the word.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ from featurekiln.models.word_contexts import PLACES_PER_GROUP, RIVALS_PER_GROUP,
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.matrices import from_matrix, times_rows, to_matrix
 from featurekiln.operators.ordering import top_rows
-from featurekiln.operators.parcels import PARCELS, pack, records, settle, unpack
+from featurekiln.operators.parcels import PARCELS, pack, records, run_starts, settle, unpack
 from featurekiln.operators.sampling import SEED
 from featurekiln.sources.runs import Run
 
 PLACES_PER_BLOCK = WORDS_PER_SHARD = 2**15
 RIVALS_PER_BLOCK = 1024
+BUNDLE_SIZES, WORDS_PER_BUNDLE = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128), 40_000
 PLACE = np.dtype([("sentence", "i8"), ("place", "i4"), ("id", "i8")])
 OWN_WORDS, RIVALS = 0, 1
 
@@ -104,15 +106,36 @@ def _places(sentences: DataFrame, keys: Sequence[str], words: str, seed: int) ->
     return materialize(single.dropna())
 
 
-def _blocks(places: DataFrame, n_blocks: int) -> DataFrame:
+def _bundle_count(vocabulary: DataFrame, n_known: int | None, n_blocks: int) -> int:
+    """As few bundles as keep all cores busy and the expected number of distinct words in each within bounds."""
+    cores = vocabulary.sparkSession.sparkContext.defaultParallelism
+    if n_blocks <= cores or not n_known:
+        return n_blocks
+    per_block = F.col("occurrences") * (PLACES_PER_BLOCK / n_known)
+    expected = vocabulary.agg(*[F.sum(1 - F.exp(-size * per_block)) for size in BUNDLE_SIZES]).first()
+    size = max((size for size, n_words in zip(BUNDLE_SIZES, expected) if n_words <= WORDS_PER_BUNDLE), default=1)
+    return min(n_blocks, math.ceil(n_blocks / size / cores) * cores)
+
+
+def _bundles(places: DataFrame, n_blocks: int, n_bundles: int) -> DataFrame:
     def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             content = records(**{name: batch[name].to_numpy() for name in PLACE.names})
-            yield pack(mix(content["sentence"]) % n_blocks, content)
+            yield pack(mix(content["sentence"]) % n_blocks % n_bundles, content)
 
     return places.select("sentence", "place", F.xxhash64("word").alias("id")).mapInArrow(to_parcels, PARCELS)
 
 
+def _blocks_in(bundle: pa.Table, n_blocks: int, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's number, its places, and where its own words stand among those of the bundle."""
+    places = unpack(bundle, PLACE)
+    blocks = (mix(places["sentence"]) % n_blocks).astype(np.int32)
+    order = np.argsort(blocks, kind="stable")
+    for own in np.split(order, run_starts(blocks[order]))[1:]:
+        numbers = shards.places_of(np.unique(places["id"][own]), words)
+        yield int(blocks[own[0]]), places.take(own), numbers[numbers >= 0]
+
+
 def _words_in(block: pa.Table) -> list[np.ndarray]:
     return [unpack(block, PLACE)["id"]]
 
@@ -121,7 +144,8 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
     """The ``id`` and both vectors of every word."""
     n_words, n_known = vocabulary.agg(F.count("*"), F.sum("occurrences")).first()
     n_blocks = max(1, math.ceil(places.count() / settings.steps_per_pass / PLACES_PER_BLOCK))
-    n_shards = max(n_blocks, math.ceil(n_words / WORDS_PER_SHARD))
+    n_bundles = _bundle_count(vocabulary, n_known, n_blocks)
+    n_shards = max(n_bundles, math.ceil(n_words / WORDS_PER_SHARD))
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,9 +155,12 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
     def read(shard: pa.Table, _: int) -> np.ndarray:
         return unpack(shard, settings.held)[list(settings.sent.names)].astype(settings.sent)
 
-    def differentiate(step: int, block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+    def differentiate(step: int, bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
         words = shards.by_id(unpack(sent, settings.sent))
-        yield shards.answer(words["id"], settings.gradient(step, unpack(block, PLACE), words), n_shards)
+        sums = np.zeros((len(words), 2 * settings.size), np.float32)
+        for _, block, own in _blocks_in(bundle, n_blocks, words):
+            sums[own] += settings.gradient(step, block, words.take(own))
+        yield shards.answer(words["id"], sums, n_shards)
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in (unpack(batch, settings.held) for batch in batches):
@@ -144,8 +171,8 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
     with ExitStack() as kept:
         portions = []
         for portion in range(settings.steps_per_pass if n_words else 0):
-            blocks = _blocks(places.where(F.pmod("sentence", settings.steps_per_pass) == portion), n_blocks)
-            text = kept.enter_context(settle(blocks, n_blocks))
+            taken = places.where(F.pmod("sentence", settings.steps_per_pass) == portion)
+            text = kept.enter_context(settle(_bundles(taken, n_blocks, n_bundles), n_bundles))
             routes = kept.enter_context(settle(shards.routes_of(text.rows, _words_in, n_shards), n_shards))
             portions.append((text, routes))
         for step, (text, routes) in enumerate(portions * settings.passes):
@@ -196,7 +223,8 @@ class WordModel:
         settings, places = self.settings, _places(sentences, keys, words, self.settings.seed)
         n_words, n_known = self.words.agg(F.count("*"), F.sum("occurrences")).first()
         n_blocks = max(1, math.ceil(places.count() / PLACES_PER_BLOCK))
-        n_shards = max(n_blocks, math.ceil(n_words / WORDS_PER_SHARD))
+        n_bundles = _bundle_count(self.words, n_known, n_blocks)
+        n_shards = max(n_bundles, math.ceil(n_words / WORDS_PER_SHARD))
 
         def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, shares, vectors in (batch.columns for batch in batches):
@@ -204,25 +232,34 @@ class WordModel:
                 content = records(id=ids.to_numpy(), share=shares.to_numpy(), vectors=both)
                 yield pack(shards.shard_of(content["id"], n_shards), content)
 
+        def rival_runs(ids: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """A word is a rival in a run of blocks, which may wrap around: its first block and its length."""
+            copies = (np.minimum(shares * RIVALS_PER_BLOCK, 1) * n_blocks + lots(settings.seed, ids)).astype(int)
+            return (lots(ids, settings.seed) * n_blocks).astype(int) - copies, copies
+
         def draw_rivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, shares in ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches):
-                copies = (np.minimum(shares * RIVALS_PER_BLOCK, 1) * n_blocks + lots(settings.seed, ids)).astype(int)
-                offsets = (lots(ids, settings.seed) * n_blocks).astype(int) - np.cumsum(copies)
-                blocks = (np.repeat(offsets, copies) + np.arange(copies.sum())) % n_blocks
-                yield shards.ask_for(np.repeat(ids, copies), blocks, n_shards, RIVALS)
-
-        def compete(block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
-            rivals = unpack(sent, settings.sent, RIVALS)
-            known = shards.by_id(np.concatenate([unpack(sent, settings.sent, OWN_WORDS), rivals]))
-            found, numbers = _known_places(unpack(block, PLACE), known)
-            text, vectors = Text.of(numbers, found["sentence"].copy(), settings.window), known["vectors"].swapaxes(0, 1)
-            weights = np.maximum(rivals["share"] * RIVALS_PER_BLOCK, 1)
-            n_places, won = wins(text, *vectors, shards.places_of(rivals["id"], known), weights)
-            yield pa.record_batch({"n_places": [n_places], "won": [won], "contested": [n_places * weights.sum()]})
+                firsts, copies = rival_runs(ids, shares)
+                blocks = (np.repeat(firsts + copies - np.cumsum(copies), copies) + np.arange(copies.sum())) % n_blocks
+                pairs = np.unique(np.repeat(np.arange(len(ids)), copies) * n_bundles + blocks % n_bundles)
+                yield shards.ask_for(ids[pairs // n_bundles], pairs % n_bundles, n_shards, RIVALS)
+
+        def compete(bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+            offered, present = (shards.by_id(unpack(sent, settings.sent, kind)) for kind in (RIVALS, OWN_WORDS))
+            (firsts, copies), sums = rival_runs(offered["id"], offered["share"]), np.zeros(3)
+            for number, block, own in _blocks_in(bundle, n_blocks, present):
+                rivals = offered[(number - firsts) % n_blocks < copies]
+                known = shards.by_id(np.concatenate([present.take(own), rivals]))
+                found, numbers = _known_places(block, known)
+                text = Text.of(numbers, found["sentence"].copy(), settings.window)
+                weights, vectors = np.maximum(rivals["share"] * RIVALS_PER_BLOCK, 1), known["vectors"].swapaxes(0, 1)
+                n_places, won = wins(text, *vectors, shards.places_of(rivals["id"], known), weights)
+                sums += n_places, won, n_places * weights.sum()
+            yield pa.record_batch({"n_places": [int(sums[0])], "won": [sums[1]], "contested": [sums[2]]})
 
         share = F.col("occurrences") / F.lit(n_known)
         table = self.words.select(F.xxhash64("word"), share, F.concat("input_vector", "output_vector").alias("vectors"))
-        with settle(_blocks(places, n_blocks), n_blocks) as text:
+        with settle(_bundles(places, n_blocks, n_bundles), n_bundles) as text:
             drawn = table.drop("vectors").mapInArrow(draw_rivals, PARCELS)
             with settle(shards.routes_of(text.rows, _words_in, n_shards).union(drawn), n_shards) as routes:
                 model = table.mapInArrow(to_parcels, PARCELS)
