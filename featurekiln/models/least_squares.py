@@ -3,6 +3,9 @@
 The ratings are bucketed once by user and once by item. A routing table says which block needs which vector of each
 shard, so a half-sweep shuffles only vectors, each at most once per block. A hot id is dealt over several blocks. Its
 normal equations are sums over ratings, so the parts add up to exactly those of the whole, which are then solved once.
+
+A vector that reaches a block should serve many ratings there. So blocks are as large as a task can take once all cores
+have one, and ids that share their most rated partner lie side by side. Neither changes the result.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ from pyspark.sql import functions as F
 from featurekiln.functions.hashing import random_vectors
 from featurekiln.models import shards
 from featurekiln.operators.frames import materialize
+from featurekiln.operators.joins import join_table
+from featurekiln.operators.ordering import running_sums
 from featurekiln.operators.parcels import PARCELS, deliver, in_chunks, pack, records, run_starts, settle, unpack
 from featurekiln.session import max_group_rows
 
-RATINGS_PER_BLOCK = 50_000
+RATINGS_PER_BLOCK, MOST_RATINGS_PER_BLOCK = 50_000, 500_000
 NUMBERS_AT_ONCE = 2**21
 RATING = np.dtype([("id", "i8"), ("other", "i8"), ("rating", "f8"), ("is_split", "?")])
 # The kinds of parcels that bring a block vectors.
@@ -81,6 +86,20 @@ def normal_equations(ids: np.ndarray, system: np.ndarray) -> Iterator[tuple[np.n
             yield starts[stack], np.column_stack([(rows[..., :-1].mT @ rows).reshape(len(stack), -1), sizes[stack]])
 
 
+def _with_blocks(ratings: DataFrame, side: str, other: str, n_blocks: int) -> DataFrame:
+    """Add the ``block`` of each rating, and whether its id ``is_split`` over several."""
+    n_parts = F.ceil(F.col(f"{side}_ratings") / max_group_rows(ratings.sparkSession))
+    scattered = F.pmod(F.xxhash64(side, F.pmod(F.hash(other), n_parts)), n_blocks)
+    if n_blocks == 1:
+        return ratings.withColumns({"block": scattered, "is_split": n_parts > 1})
+    partner = F.xxhash64(F.max(F.struct(f"{other}_ratings", other))).alias("partner")
+    ids = ratings.where(n_parts <= 1).groupBy(side).agg(partner, F.count("*").alias("n"))
+    placed = running_sums(ids, [], ["partner", side], ["n"])
+    homes = materialize(placed.selectExpr(side, f"(n_so_far - n) * {n_blocks} DIV n_total AS block"))
+    blocks = {"block": F.coalesce("block", scattered), "is_split": n_parts > 1}
+    return join_table(ratings, homes, side).withColumns(blocks)
+
+
 class HalfSweep:
     """Solves for the vectors of one side, given those of the other. Its blocks and routes last as long as ``kept``."""
 
@@ -93,11 +112,12 @@ class HalfSweep:
         def needs(block: pa.Table) -> list[np.ndarray]:
             return [unpack(block, RATING)[name] for name in ("other", "id")[: 1 + loss.needs_own_vectors]]
 
-        n_blocks = max(1, math.ceil(n_ratings / RATINGS_PER_BLOCK))
-        n_parts = F.ceil(F.col(f"{side}_ratings") / max_group_rows(ratings.sparkSession))
-        block = F.pmod(F.xxhash64(side, F.pmod(F.hash(other), n_parts)), n_blocks)
-        parcels = ratings.select(block, side, other, "rating", n_parts > 1).mapInArrow(to_parcels, PARCELS)
-        self.loss, self.has_hot_ids = loss, not ratings.where(n_parts > 1).isEmpty()
+        busy = min(math.ceil(n_ratings / RATINGS_PER_BLOCK), ratings.sparkSession.sparkContext.defaultParallelism)
+        n_blocks = max(1, busy, math.ceil(n_ratings / MOST_RATINGS_PER_BLOCK))
+        placed = _with_blocks(ratings, side, other, n_blocks)
+        parcels = placed.select("block", side, other, "rating", "is_split").mapInArrow(to_parcels, PARCELS)
+        is_hot = F.col(f"{side}_ratings") > max_group_rows(ratings.sparkSession)
+        self.loss, self.has_hot_ids = loss, not ratings.where(is_hot).isEmpty()
         self.blocks = kept.enter_context(settle(parcels, n_blocks))
         self.routes = kept.enter_context(settle(shards.routes_of(self.blocks.rows, needs, n_blocks), n_blocks))
 
@@ -116,18 +136,21 @@ class HalfSweep:
         loss, n_shards = self.loss, self.routes.n_addresses
 
         def solve_block(block: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
+            known = {kind: shards.by_id(unpack(sent, loss.layout, kind)) for kind in (OTHERS, OWN)}
+
             def vectors(ids: np.ndarray, kind: int) -> np.ndarray:
-                known = shards.by_id(unpack(sent, loss.layout, kind))
-                return known["vector"][shards.places_of(ids, known)]
-
-            ratings = unpack(block, RATING)
-            ratings = ratings[np.lexsort((ratings["other"], ratings["id"]))]
-            current = vectors(ratings["id"], OWN) if loss.needs_own_vectors else None
-            system = loss.linear_system(current, vectors(ratings["other"], OTHERS), ratings["rating"])
-            for rows, sums in normal_equations(ratings["id"], system):
-                ids, is_split = ratings["id"][rows], ratings["is_split"][rows]
-                yield pack(shards.shard_of(ids[~is_split], n_shards), loss.solve(ids[~is_split], sums[~is_split]))
-                yield shards.answer(ids[is_split], sums[is_split], n_shards)
+                return known[kind]["vector"][shards.places_of(ids, known[kind])]
+
+            ordered = unpack(block, RATING)
+            ordered = ordered.take(np.lexsort((ordered["other"], ordered["id"])))
+            starts = run_starts(ordered["id"])
+            for ratings in np.split(ordered, starts[run_starts(starts // RATINGS_PER_BLOCK)][1:]):
+                current = vectors(ratings["id"], OWN) if loss.needs_own_vectors else None
+                system = loss.linear_system(current, vectors(ratings["other"], OTHERS), ratings["rating"])
+                for rows, sums in normal_equations(ratings["id"], system):
+                    ids, is_split = ratings["id"][rows], ratings["is_split"][rows]
+                    yield pack(shards.shard_of(ids[~is_split], n_shards), loss.solve(ids[~is_split], sums[~is_split]))
+                    yield shards.answer(ids[is_split], sums[is_split], n_shards)
 
         known = others.union(own.withColumn("kind", F.lit(OWN))) if loss.needs_own_vectors else others
         sent = shards.send(self.routes, known, lambda shard, kind: unpack(shard, loss.layout, kind))
