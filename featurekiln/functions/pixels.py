@@ -16,6 +16,8 @@ from featurekiln.functions.images import rgb_channels
 # The usual means and deviations of the red, green and blue levels of photos, on a scale from 0 to 1.
 CHANNEL_MEANS, CHANNEL_DEVIATIONS = (0.485, 0.456, 0.406), (0.229, 0.224, 0.225)
 ROTATION_CHANCE, MAX_DEGREES, MAX_LIGHTING_CHANGE = 0.75, 10, 0.05
+# A batch of thousands of images is answered in pieces, so that its pixels are never all held at once.
+IMAGES_AT_ONCE = 128
 
 
 def _area_weights(old: int, new: int) -> np.ndarray:
@@ -71,10 +73,12 @@ def model_pixels(image: Column, side: int, seed: Column) -> Column:
     def prepare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         weights = lru_cache(_area_weights)
         for images, seeds in batches:
-            levels = (rgb_channels(one["width"], one["height"], one["data"]) / 255 for one in images.to_pylist())
-            squares = (_square(channels, side, own, weights) for channels, own in zip(levels, seeds.to_pylist()))
-            arrays = [((square - means) / deviations).astype(np.float32).ravel() for square in squares]
-            yield pa.array(arrays, pa.list_(pa.float32()))
+            for first in range(0, len(images), IMAGES_AT_ONCE):
+                some, lots = (column.slice(first, IMAGES_AT_ONCE).to_pylist() for column in (images, seeds))
+                levels = (rgb_channels(one["width"], one["height"], one["data"]) / 255 for one in some)
+                squares = (_square(channels, side, own, weights) for channels, own in zip(levels, lots))
+                arrays = [((square - means) / deviations).astype(np.float32).ravel() for square in squares]
+                yield pa.array(arrays, pa.list_(pa.float32()))
 
     return F.arrow_udf(prepare, "array<float>")(image, seed.cast("bigint"))
 
