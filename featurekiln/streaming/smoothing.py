@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from featurekiln.functions.values import is_finite
@@ -18,23 +21,43 @@ from featurekiln.streaming.inbox import CurrentTable, read_inbox
 COLUMNS = "store_nbr bigint, item_nbr bigint, n_values bigint, last_id bigint, smoothed double"
 RUNS = "store_nbr bigint, item_nbr bigint, first_id bigint, last_id bigint, n_values bigint, value double"
 ROWS_PER_FOLD = 1_000_000
+# A call for a group of the stream costs milliseconds, so many series share one. Keep this fixed for a checkpoint.
+SERIES_GROUPS = 1024
+STATE_TYPES = {**dict.fromkeys(SERIES_KEY, "Int64"), "n_values": "int64", "last_id": "int64", "average": "float64"}
+STATE = ", ".join(f"{name} array<{'double' if kind == 'float64' else 'bigint'}>" for name, kind in STATE_TYPES.items())
 
 
 def _fold_faded(runs: pd.DataFrame, memory: int) -> pd.DataFrame:
     """Fold each series' values that have ``memory`` later ones into one run, of which only the length still counts."""
-    if len(runs) <= memory:
+    if len(runs) <= memory or runs.groupby(SERIES_KEY, dropna=False, sort=False).size().max() <= memory:
         return runs
     newest_first = runs.sort_values("last_id", ascending=False, ignore_index=True)
-    ages = newest_first.groupby(SERIES_KEY).cumcount().clip(upper=memory)
-    folded = newest_first.assign(age=ages).groupby([*SERIES_KEY, "age"], as_index=False)
+    ages = newest_first.groupby(SERIES_KEY, dropna=False).cumcount().clip(upper=memory)
+    folded = newest_first.assign(age=ages).groupby([*SERIES_KEY, "age"], as_index=False, dropna=False)
     return folded.agg({"first_id": "min", "last_id": "max", "n_values": "sum", "value": "first"}).drop(columns="age")
 
 
-def smoothed_updates(sales: DataFrame, decay: float) -> DataFrame:
+def _advanced(known: pd.DataFrame, runs: pd.DataFrame, decay: float) -> tuple[pd.DataFrame, np.ndarray]:
+    """The states of some series after new runs, and which of them the runs touched. A state acts as the oldest run."""
+    runs = runs.sort_values("last_id").assign(average=lambda ordered: (1 - decay) * ordered["value"])
+    both = pd.concat([known, runs[list(STATE_TYPES)].astype(STATE_TYPES)], ignore_index=True)
+    grouped = both.groupby(SERIES_KEY, dropna=False)
+    series, so_far = grouped.ngroup().to_numpy(), grouped["n_values"].cumsum().to_numpy()
+    oldest, newest = np.unique(series, return_index=True)[1], np.zeros(grouped.ngroups, int)
+    np.maximum.at(newest, series, np.arange(len(both)))
+    before = oldest[series[len(known) :]]
+    if ((before < len(known)) & (runs["first_id"].to_numpy() <= both["last_id"].to_numpy()[before])).any():
+        raise ValueError("A row arrived after one with a larger id; deliver files in load order.")
+    averages = np.bincount(series, both["average"].to_numpy() * decay ** (so_far[newest][series] - so_far))
+    return both.take(newest).assign(n_values=so_far[newest], average=averages), newest >= len(known)
+
+
+def smoothed_updates(sales: DataFrame, decay: float, groups: int = SERIES_GROUPS) -> DataFrame:
     """The new row of each series that a batch touches. A series' state is three numbers.
 
     Values that have faded beyond what a double can hold are only counted, and that already before the shuffle. So a
-    series that fills most of a batch sends and holds a bounded number of rows.
+    series that fills most of a batch sends and holds a bounded number of rows. The series are hashed into ``groups``,
+    whose states are read and written together.
     """
     memory = math.ceil(math.log(FADE_PER_STRETCH) / math.log(decay))
 
@@ -48,27 +71,19 @@ def smoothed_updates(sales: DataFrame, decay: float) -> DataFrame:
         if held:
             yield _fold_faded(pd.concat(held), memory)
 
-    def advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n_values, last_id, average = state.get if state.exists else (0, -math.inf, 0.0)
-        runs = next(parts)
-        for part in parts:
-            runs = _fold_faded(pd.concat([runs, part]), memory)
-        if runs["first_id"].min() <= last_id:
-            raise ValueError("A row arrived after one with a larger id; deliver files in load order.")
-        newest_first = np.argsort(runs["last_id"].to_numpy())[::-1]
-        lengths, values = (runs[name].to_numpy()[newest_first] for name in ("n_values", "value"))
-        average = float(average * decay ** lengths.sum() + (1 - decay) * decay ** (lengths.cumsum() - lengths) @ values)
-        n_values, last_id = n_values + int(lengths.sum()), int(runs["last_id"].max())
-        state.update((n_values, last_id, average))
-        row = (*key, n_values, last_id, average / (1 - decay**n_values))
-        yield pd.DataFrame([row], columns=[*SERIES_KEY, "n_values", "last_id", "smoothed"])
+    def advance(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = zip(STATE_TYPES.items(), state.get if state.exists else [[]] * len(STATE_TYPES))
+        known = pd.DataFrame({name: pd.array(list(values), kind) for (name, kind), values in held})
+        runs = reduce(lambda earlier, later: _fold_faded(pd.concat([earlier, later]), memory), fold_in_task(parts))
+        states, is_touched = _advanced(known, runs, decay)
+        state.update(tuple(pa.array(states[name]).to_pylist() for name in STATE_TYPES))
+        states["smoothed"] = states.pop("average") / (1 - decay ** states["n_values"])
+        yield states[is_touched]
 
     single = ["id AS first_id", "id AS last_id", "1L AS n_values", "double(unit_sales) AS value"]
     runs = sales.where(is_finite("unit_sales")).selectExpr(*SERIES_KEY, *single).mapInPandas(fold_in_task, RUNS)
-    state = "n_values bigint, last_id bigint, average double"
-    return runs.groupBy(*SERIES_KEY).applyInPandasWithState(
-        advance, COLUMNS, state, "update", GroupStateTimeout.NoTimeout
-    )
+    grouped = runs.withColumn("group", F.pmod(F.xxhash64(*SERIES_KEY), groups)).groupBy("group")
+    return grouped.applyInPandasWithState(advance, COLUMNS, STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def follow_sales(
@@ -77,10 +92,12 @@ def follow_sales(
     output_dir: str,
     files_per_batch: int | None = None,
     decay: float = SMOOTHING_DECAY,
+    groups: int = SERIES_GROUPS,
 ) -> DataFrame:
     """Take in newly loaded sales, and return each store and item's bias-corrected exponential average.
 
     Later batches must hold larger ids; a batch that does not stops the job rather than spoil the averages.
+    Choose ``groups`` so that each has at most some thousand series, and keep it the same for one ``output_dir``.
     """
     sales = read_inbox(spark, inbox_dir, "grocery_units", files_per_batch)
-    return CurrentTable(spark, output_dir, COLUMNS, SERIES_KEY).follow(smoothed_updates(sales, decay))
+    return CurrentTable(spark, output_dir, COLUMNS, SERIES_KEY).follow(smoothed_updates(sales, decay, groups))
