@@ -149,10 +149,10 @@ def draw_with_replacement(
     """Make exactly ``size`` draws per ``bag``: one row for each row drawn, with the number of its ``draws``."""
     spark = numbered.rows.sparkSession
     n_draws = bags * size if numbered.total else 0
-    tasks = max(spark.sparkContext.defaultParallelism, n_draws // DRAWS_PER_TASK)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_draws / DRAWS_PER_TASK))
     draws = spark.range(0, n_draws, 1, tasks).select(
         (F.col("id") % bags).cast("int").alias("bag"),
         F.pmod(shuffle_key(seed, "id"), F.lit(max(numbered.total, 1))).alias(position),
     )
-    counts = draws.repartition(position).groupBy(position, "bag").agg(F.count("*").alias("draws"))
+    counts = draws.repartition(tasks, position).groupBy(position, "bag").agg(F.count("*").alias("draws"))
     return numbered.rows.join(counts, position)
