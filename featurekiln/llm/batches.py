@@ -31,13 +31,15 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if end > start)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, data_type: str) -> Column:
+def per_text(
+    compute: Callable[[pa.Array], pa.Array], text: Column | str, data_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column that ``compute`` fills from arrays of texts. It never sees a null: that is the empty text."""
 
     @F.arrow_udf(data_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts):
+            for rows in slices(texts, slice_bytes):
                 yield compute(texts[rows])
             pa.default_memory_pool().release_unused()
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.llm.batches import owners_of, per_text, ranges, share, window_hashes
@@ -25,6 +25,7 @@ from featurekiln.llm.corpus import plain_text, stage, unused_name, with_fields
 from featurekiln.llm.latent_space import (
     PASSAGE_WORDS,
     PASSAGES_PER_PRODUCT,
+    TERM_SLICE_BYTES,
     Passages,
     Terms,
     Vocabulary,
@@ -209,12 +210,16 @@ def _search(index: Broadcast, texts: pa.Array) -> pa.Array:
     return pa.array(index.value.best_matches(Terms.of(texts)), MATCH_TYPE)
 
 
+def _best_match(index: Broadcast, text: str) -> Column:
+    return per_text(partial(_search, index), text, MATCH, TERM_SLICE_BYTES)
+
+
 def _with_matches(docs: DataFrame, text: str, indexes: Iterator[Broadcast], name: str) -> DataFrame:
     """Search one block after another, storing only the digests of the texts that match, and join the best back."""
     digest, found = unused_name(), None
     keyed = docs.withColumn(digest, F.md5(plain_text(text)))
     for index in indexes:
-        matched = keyed.select(digest, per_text(partial(_search, index), text, MATCH).alias(name)).dropna()
+        matched = keyed.select(digest, _best_match(index, text).alias(name)).dropna()
         found = stage((matched.union(found) if found else matched).groupBy(digest).agg(F.max(name).alias(name)))
         index.destroy()
     return join_table(keyed, found, digest).drop(digest)
@@ -269,7 +274,7 @@ def flag_contaminated(
 
     best = unused_name()
     if n_blocks == 1:
-        judged = docs.withColumn(best, per_text(partial(_search, index(0)), text, MATCH))
+        judged = docs.withColumn(best, _best_match(index(0), text))
     else:
         judged = _with_matches(docs, text, map(index, range(n_blocks)), best)
     return with_fields(judged, F.col(best)).withColumn("contaminated", F.col("item_id").isNotNull()).drop(best)

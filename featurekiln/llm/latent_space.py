@@ -18,6 +18,7 @@ from featurekiln.llm import batches
 from featurekiln.llm.batches import borders_of, list_sums, owners_of, ranges, share, slices
 from featurekiln.llm.corpus import plain_text
 from featurekiln.operators.matrices import from_matrix
+from featurekiln.operators.parcels import run_starts
 
 STRIDE = 16
 PASSAGE_WORDS = 2 * STRIDE
@@ -26,7 +27,11 @@ MAX_DIMENSIONS = 2**14
 OVERSAMPLING = 10
 POWER_ITERATIONS = 1
 FITTING_SLICE_BYTES = 2**17
+# Each distinct word of a slice is hashed once, so larger slices cost less per word.
+TERM_SLICE_BYTES = 2**22
 PASSAGES_PER_PRODUCT, PRODUCTS_PER_STACK = 128, 16
+# Capitals become small letters and other ASCII that is no letter or digit a space. Bytes of longer characters stay.
+FOLDED_ASCII = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
 
 
 class Terms(NamedTuple):
@@ -38,13 +43,22 @@ class Terms(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> Terms:
-        """Only distinct words are normalised; each then stands for as many terms as it holds."""
-        words = batches.split_words(texts)
-        bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", " ")
-        terms = batches.split_words(bare)
-        n_terms = terms.sizes[words.codes]
-        codes = terms.codes[ranges(borders_of(terms.sizes)[words.codes], n_terms)]
-        return cls(codes, list_sums(n_terms, words.sizes), batches.hash_strings(terms.vocabulary))
+        """ASCII is normalised byte by byte. Only the distinct words with other characters need Unicode's tables."""
+        data, borders = batches.flat_bytes(texts)
+        folded = batches.cut_bytes(np.frombuffer(data.tobytes().translate(FOLDED_ASCII), np.uint8), borders)
+        words = batches.split_words(folded.view(pa.large_string()))
+        is_plain = pc.string_is_ascii(words.vocabulary).to_numpy(zero_copy_only=False)
+        lower = pc.utf8_lower(words.vocabulary.filter(~is_plain))
+        others = batches.split_words(pc.replace_substring_regex(lower, r"[^\pL\pM\pN]+", " "))
+
+        sizes = np.ones(len(is_plain), np.int64)
+        sizes[~is_plain] = others.sizes
+        hashes, of_plain = np.empty(sizes.sum(), np.uint64), np.repeat(is_plain, sizes)
+        hashes[of_plain] = batches.hash_strings(words.vocabulary.filter(is_plain))
+        hashes[~of_plain] = batches.hash_strings(others.vocabulary)[others.codes]
+        terms, n_terms = pa.array(hashes).dictionary_encode(), sizes.take(words.codes)
+        codes = terms.indices.to_numpy().take(ranges(borders_of(sizes).take(words.codes), n_terms))
+        return cls(codes, list_sums(n_terms, words.sizes), terms.dictionary.to_numpy())
 
     def per_text(self) -> list[np.ndarray]:
         return np.split(self.hashes[self.codes], borders_of(self.sizes)[1:-1])
@@ -65,10 +79,14 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> np.ndarray:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENCY_BUCKETS + 1, np.int64)
         for part in parts:
-            for rows in slices(part["text"]):
+            for rows in slices(part["text"], TERM_SLICE_BYTES):
                 terms = Terms.of(part["text"][rows])
-                pairs = np.sort(owners_of(terms.sizes) * FREQUENCY_BUCKETS + terms.buckets()[terms.codes])
-                counts += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % FREQUENCY_BUCKETS, minlength=len(counts))
+                kind = np.min_scalar_type(len(terms.sizes) * FREQUENCY_BUCKETS)
+                pairs = np.repeat(np.arange(len(terms.sizes), dtype=kind) * FREQUENCY_BUCKETS, terms.sizes)
+                pairs += terms.buckets().astype(kind).take(terms.codes)
+                pairs.sort()
+                buckets = pairs.take(run_starts(pairs)) & FREQUENCY_BUCKETS - 1
+                counts += np.bincount(buckets.astype(np.int64), minlength=len(counts))
             counts[-1] += len(part)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
@@ -114,11 +132,16 @@ class Passages:
 
         blank = len(terms.hashes)
         strips = np.full((first_strip[-1], STRIDE), blank, np.int32)
-        strips.ravel()[ranges(first_strip[:-1] * STRIDE, terms.sizes)] = terms.codes
+        runs = np.column_stack([terms.sizes, n_strips * STRIDE - terms.sizes]).ravel()
+        strips.ravel()[np.repeat(np.tile([True, False], len(n_strips)), runs)] = terms.codes
         strips.sort(axis=1)
         strips[:, 1:][strips[:, 1:] == strips[:, :-1]] = blank
-        self._dimensions = np.append(vocabulary.dimensions[terms.buckets()], vocabulary.size)[strips]
-        squares = np.append(vocabulary.idf[terms.buckets()] ** 2, np.float32(0))[strips].sum(axis=1)
+        dimensions = np.append(vocabulary.dimensions[terms.buckets()], vocabulary.size).take(strips)
+        is_known = dimensions < vocabulary.size
+        # A strip's known terms move to its front, so that products can stop where those end.
+        self._n_known, self._dimensions = is_known.sum(axis=1), np.full_like(dimensions, vocabulary.size)
+        self._dimensions[np.arange(STRIDE) < self._n_known[:, None]] = dimensions.compress(is_known.ravel())
+        squares = np.append(vocabulary.idf[terms.buckets()] ** 2, np.float32(0)).take(strips).sum(axis=1)
         self.length = np.sqrt(squares[self._strip] + squares[self._strip + 1])
 
     def __len__(self) -> int:
@@ -127,11 +150,16 @@ class Passages:
     def times(self, matrix: np.ndarray, rows: slice = slice(None)) -> np.ndarray:
         """The product of some passages' term counts with a matrix that has a row for each dimension."""
         strip = self._strip[rows]
-        dimensions = self._dimensions[strip[0] : strip[-1] + 2]
-        sums = np.zeros((len(dimensions), matrix.shape[1]), matrix.dtype)
-        for column in dimensions.T:
-            sums += matrix.take(column, axis=0)
-        return sums[strip - strip[0]] + sums[strip - strip[0] + 1]
+        n_known = self._n_known[strip[0] : strip[-1] + 2]
+        fullest_first = np.argsort(-n_known)
+        sums, heights = np.zeros((len(n_known), matrix.shape[1]), matrix.dtype), np.bincount(n_known)[:0:-1].cumsum()
+        for column, height in zip(self._dimensions[strip[0] + fullest_first].T, heights[::-1].tolist()):
+            filled = sums[:height]
+            filled += matrix.take(column[:height], axis=0)
+        places = np.argsort(fullest_first)
+        product = sums.take(places[strip - strip[0]], axis=0)
+        product += sums.take(places[strip - strip[0] + 1], axis=0)
+        return product
 
     def add_transposed(self, matrix: np.ndarray, total: np.ndarray) -> None:
         """Add to ``total`` the product of the transposed term counts with a matrix that has a row for each passage."""
@@ -174,13 +202,16 @@ def _gram_within(texts: DataFrame, vocabulary: Vocabulary, basis: np.ndarray) ->
     def multiply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, directions = shared.value
         weighted, total = known.weights() * directions, np.zeros(shape)
+        room = np.empty((PRODUCTS_PER_STACK * PASSAGES_PER_PRODUCT, shape[1]), np.float32)
         for part in parts:
-            for rows in slices(part["text"]):
+            for rows in slices(part["text"], TERM_SLICE_BYTES):
                 passages = Passages(Terms.of(part["text"][rows]), known)
                 scales = (np.sqrt(part["weight"][rows].to_numpy())[passages.text] / passages.length).astype(np.float32)
                 for stack in batched(range(0, len(passages), PASSAGES_PER_PRODUCT), PRODUCTS_PER_STACK):
-                    spans = (slice(first, first + PASSAGES_PER_PRODUCT) for first in stack)
-                    vectors = np.vstack([passages.times(weighted, span) * scales[span, None] for span in spans])
+                    vectors = room[: len(passages) - stack[0]]
+                    for span in (slice(first, first + PASSAGES_PER_PRODUCT) for first in stack):
+                        own = vectors[span.start - stack[0] : span.stop - stack[0]]
+                        np.multiply(passages.times(weighted, span), scales[span, None], out=own)
                     total += vectors.T @ vectors
         yield pa.record_batch({"dimension": np.arange(len(total)), "row": from_matrix(total)})
 

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from featurekiln.llm.decontamination import _fit_space
-from featurekiln.llm.latent_space import Passages, Terms
+from featurekiln.llm.latent_space import FREQUENCY_BUCKETS, STRIDE, Passages, Terms, Vocabulary
 from tests.llm.samples import documents, made_up_words
 
 
@@ -16,3 +18,30 @@ def test_the_axes_are_those_of_all_items_and_all_documents(spark):
     passages = Passages(Terms.of(pa.array(texts)), vocabulary)
     vectors = passages.times(embedding) / passages.length[:, None]
     assert np.allclose(vectors.T @ vectors, np.eye(8), atol=1e-3)
+
+
+def test_only_words_beyond_ascii_need_the_unicode_pattern(monkeypatch):
+    seen, replace = [], pc.replace_substring_regex
+
+    def watched(words, *arguments):
+        seen.extend(words.to_pylist())
+        return replace(words, *arguments)
+
+    monkeypatch.setattr(pc, "replace_substring_regex", watched)
+    # Made-up texts, with a control character and marks inside words.
+    terms = Terms.of(pa.array(["left out", "The cat's 2nd_LIFE.", "", "— !", "“THE” Été—cat\x00s"])[1:])
+    expected = [["the", "cat", "s", "2nd", "life"], [], [], ["the", "été", "cat", "s"]]
+    assert [own.tolist() for own in terms.per_text()] == [list(map(xxh3_64_intdigest, own)) for own in expected]
+    assert terms.codes[5] == terms.codes[0] and seen == ["—", "“the”", "été—cat"]
+
+
+def test_a_product_counts_each_known_term_once_per_strip():
+    texts = [" ".join(made_up_words(size, size, 30)) for size in (70, 0, 3, 32)]
+    terms = Terms.of(pa.array([*texts, "unknown"]))
+    vocabulary = Vocabulary(terms.hashes[:12], np.ones(FREQUENCY_BUCKETS, np.float32))
+    passages, matrix = Passages(terms, vocabulary), np.eye(vocabulary.size + 1) * vocabulary.weights()
+    for number, (text, offset) in enumerate(zip(passages.text, passages.offset)):
+        strips = [np.unique(terms.per_text()[text][first : first + STRIDE]) for first in (offset, offset + STRIDE)]
+        expected = matrix[vocabulary.dimensions[np.concatenate(strips) % FREQUENCY_BUCKETS]].sum(axis=0)
+        assert (passages.times(matrix)[number] == expected).all()
+        assert (passages.times(matrix, slice(number, number + 1)) == expected).all()
