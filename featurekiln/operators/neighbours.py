@@ -4,6 +4,9 @@ Vectors are compared only within small groups: buckets of vectors that lie neare
 the neighbours found so far of one vector, which are likely to be near each other (Dong, Charikar and Li, 2011). Such
 a circle meets again only once it has gained a member. Each pass gives a vector a bounded number of candidates. Passes
 go on until a few pilot vectors, which are searched exactly, have the wanted share of their true neighbours.
+
+A comparison inside a group costs far less than bringing a vector to one. So a large table gets larger buckets, up to a
+bound, and its circles, of which there is one per vector, meet only once the buckets alone gain little.
 """
 
 from __future__ import annotations
@@ -24,7 +27,12 @@ from featurekiln.operators.ordering import top_per_group
 from featurekiln.operators.sampling import SEED
 from featurekiln.operators.similarity import best_first, best_pairs, exact_neighbours, pair_columns
 
-GROUP_SIZE = 128
+GROUP_SIZE, LARGEST_GROUP_SIZE = 128, 4096
+# With more buckets than this in a table, two near vectors seldom share one, so the buckets grow instead.
+FEW_BUCKETS = 128
+# A pass gains little if it finds less than this share of the pilots' missing neighbours.
+SMALL_GAIN = 0.15
+SCORES_AT_ONCE = 2**21
 MOST_DIRECTIONS = 256
 BUCKETS_PER_PASS = 4
 PILOT_VECTORS = 512
@@ -58,9 +66,9 @@ def _buckets(n_buckets: int, width: int, chance: np.random.Generator) -> Column:
     return F.arrow_udf(assign, "array<bigint>")("vector")
 
 
-def _bounded_groups(memberships: DataFrame, seed: int) -> DataFrame:
+def _bounded_groups(memberships: DataFrame, size: int, seed: int) -> DataFrame:
     """Deal the members of a crowded group out at random to as many parts as it takes."""
-    parts = memberships.groupBy("group").agg(F.ceil(F.count("*") / (2 * GROUP_SIZE)).alias("n_parts"))
+    parts = memberships.groupBy("group").agg(F.ceil(F.count("*") / (2 * size)).alias("n_parts"))
     part = F.pmod(shuffle_key(seed, "id", "group"), F.coalesce("n_parts", F.lit(1)))
     return memberships.join(parts.where("n_parts > 1"), "group", "left").select("id", "group", part.alias("part"))
 
@@ -75,7 +83,9 @@ def _changed_circles(found: DataFrame) -> DataFrame:
 
 def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) -> Search:
     def compare(group: pa.Table) -> pa.Table:
-        return best_pairs(group, group, width, k)
+        step = math.ceil(SCORES_AT_ONCE / len(group))
+        questions = (group.slice(first, step) for first in range(0, len(group), step))
+        return pa.concat_tables([best_pairs(some, group, width, k) for some in questions])
 
     n_members, chance = members.count(), np.random.default_rng(seed)
     pilots = materialize(members.orderBy(shuffle_key(seed, "id")).limit(PILOT_VECTORS))
@@ -83,21 +93,22 @@ def _search(members: DataFrame, width: int, k: int, recall: float, seed: int) ->
     bars = materialize(truths.agg(F.min("cosine").alias("bar"), F.count("*").alias("n_true")))
     n_true = bars.agg(F.sum("n_true")).first()[0]
     found = members.sparkSession.createDataFrame([], f"{pair_columns(members)}, is_new boolean").limit(0)
-    n_right = n_compared = 0
+    size = min(max(GROUP_SIZE, n_members // FEW_BUCKETS), LARGEST_GROUP_SIZE)
+    n_right, n_compared, circles_meet = 0, 0, size == GROUP_SIZE
     for attempt in range(MAX_PASSES):
         if not n_true or n_right >= recall * n_true:
             return Search(found.drop("is_new"), n_right / n_true if n_true else 1.0, n_compared / max(n_members, 1))
-        hashed = members.select("id", _buckets(math.ceil(n_members / GROUP_SIZE), width, chance).alias("groups"))
-        memberships = materialize(
-            hashed.select("id", F.explode("groups").alias("group")).union(_changed_circles(found))
-        )
-        groups = _bounded_groups(memberships, seed + attempt)
+        hashed = members.select("id", _buckets(math.ceil(n_members / size), width, chance).alias("groups"))
+        in_buckets = hashed.select("id", F.explode("groups").alias("group"))
+        memberships = materialize(in_buckets.union(_changed_circles(found)) if circles_meet else in_buckets)
+        groups = _bounded_groups(memberships, size, seed + attempt)
         n_compared += groups.groupBy("group", "part").count().agg(F.expr("sum(count * (count - 1))")).first()[0]
         offers = groups.join(members, "id").groupBy("group", "part").applyInArrow(compare, pair_columns(members))
         pairs = offers.withColumn("is_new", F.lit(True)).union(found).groupBy(*offers.columns)
         merged = pairs.agg(F.bool_and("is_new").alias("is_new"))
         found = materialize(top_per_group(merged, ["id"], best_first(), k).drop("place"))
-        n_right = found.join(F.broadcast(bars), "id").where("cosine >= bar").count()
+        n_before, n_right = n_right, found.join(F.broadcast(bars), "id").where("cosine >= bar").count()
+        circles_meet |= n_right - n_before < SMALL_GAIN * (n_true - n_before)
     raise RuntimeError(f"The search has not reached a recall of {recall} in {MAX_PASSES} passes.")
 
 
