@@ -25,13 +25,14 @@ from featurekiln.functions.hashing import mix
 from featurekiln.functions.jvm import java_function
 from featurekiln.functions.values import finite, is_finite
 from featurekiln.models.bags import bootstrap_draws
+from featurekiln.models.example_blocks import Examples, in_blocks
 from featurekiln.models.grid_walk import Grid
-from featurekiln.models.level_search import CHUNK_BYTES, LevelSearch, example_arrays
-from featurekiln.models.narrow_rows import narrowed, narrowest_types
+from featurekiln.models.level_search import LevelSearch
+from featurekiln.models.narrow_rows import narrowed, narrowest_block_types
 from featurekiln.models.node_table import CROWN, NODE_COLUMNS, NodeTable, node_rows
 from featurekiln.models.tree_growth import LEAF, MAX_TASK_ROWS, NODE, SUMS, SplitRule, Trees, grow
 from featurekiln.operators.frames import cached, materialize
-from featurekiln.operators.parcels import PARCELS, deliver, in_chunks, pack, records
+from featurekiln.operators.parcels import PARCELS, deliver, pack, records
 from featurekiln.operators.sampling import SEED
 from featurekiln.session import max_group_rows
 from featurekiln.sources.runs import Run
@@ -91,10 +92,9 @@ def _values(features: Sequence[Feature], replaced: Mapping[str, Column] | None =
 
 def _roots(examples: DataFrame, settings: ForestSettings) -> np.ndarray:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, targets, draws = example_arrays(batch)
-            sums = dict(zip(SUMS, [(draws > 0).sum(axis=0), draws.sum(axis=0), targets @ draws]))
-            yield pa.record_batch({"tree": np.arange(settings.trees), **sums, "size": np.fabs(targets) @ draws})
+        for targets, bags, *_ in Examples.within(batches):
+            sums = [((bag > 0).sum(), bag.sum(), (targets * bag).sum(), (np.fabs(targets) * bag).sum()) for bag in bags]
+            yield pa.record_batch([np.arange(settings.trees), *map(np.array, zip(*sums))], ["tree", *SUMS, "size"])
 
     parts = examples.mapInArrow(summarize, "tree bigint, n_rows bigint, weight bigint, total bigint, size double")
     found = parts.groupBy("tree").agg(*[F.try_sum(name).alias(name) for name in (*SUMS, "size")]).toArrow()
@@ -120,7 +120,7 @@ def _bagged(
     bags, spare = range(settings.trees), count(settings.trees)
     while True:
         draws = bootstrap_draws(keys, bags, rate, settings.seed) if given is None else given
-        with cached(rows.select(*columns, draws.alias("draws"))) as examples:
+        with cached(in_blocks(rows.select(*columns, draws.alias("draws")))) as examples:
             roots = _roots(examples, settings)
             if roots["n_rows"].all():
                 yield examples, draws, roots
@@ -137,15 +137,14 @@ def _branches(examples: DataFrame, crown: np.ndarray, parts: np.ndarray, rule: S
     spark, addresses = examples.sparkSession, np.full(len(crown), -1)
     addresses[parts] = np.arange(len(parts))
     shared = spark.sparkContext.broadcast((tuple(Trees.of(crown)), addresses, parts, crown[parts]))
-    types = narrowest_types(examples, len(rule.is_category))
+    types = narrowest_block_types(examples, len(rule.is_category))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, address_of = Trees(*shared.value[0]), shared.value[1]
-        for chunk in in_chunks(batches, CHUNK_BYTES):
-            values, targets, draws = example_arrays(chunk)
-            columns = values.T.copy()
-            rows = records(values=narrowed(columns.T, types), target=targets, weight=np.zeros(len(chunk), np.int32))
-            for tree, bag in enumerate(draws.T.copy()):
+        for block in Examples.within(batches):
+            columns, weights = block.columns(), np.zeros(len(block.targets), np.int32)
+            rows = records(values=narrowed(columns.T, types), target=block.targets, weight=weights)
+            for tree, bag in enumerate(block.bags):
                 parcels = []
                 for node, drawn in trees.groups(tree, columns, np.flatnonzero(bag > 0)):
                     if address_of[node] >= 0:

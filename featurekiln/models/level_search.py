@@ -8,29 +8,30 @@ value. So the ranges decide how much is shuffled, but never which split wins.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import cache, cached_property
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurekiln.functions.jvm import java_function
 from featurekiln.functions.values import fill
+from featurekiln.models.example_blocks import Examples, joined
 from featurekiln.models.tree_growth import NODE, SUMS, SplitRule, Trees, no_splits, split_gain
 from featurekiln.operators.frames import append, materialize
-from featurekiln.operators.matrices import to_matrix
+from featurekiln.operators.matrices import from_matrix, to_matrix
 from featurekiln.operators.ordering import running_sums
-from featurekiln.operators.parcels import in_chunks, run_starts
+from featurekiln.operators.parcels import run_starts
 from featurekiln.session import max_group_rows
 
 RANGES = 256
 # A range can be cut into 64 finer ones, and so on three times.
 REFINING_BITS, REFINEMENTS = 6, 3
 ROWS_FOR_RANGES = 20_000
-CHUNK_BYTES = 2**26
 # Every task gets the large nodes, a few bytes for each feature that a node of the pass tries, and the doubtful ranges.
 MAX_CROWN_NODES, MAX_TRIED_PER_PASS, MAX_DOUBTFUL_RANGES = 2**21, 2**19, 2**21
 
@@ -41,6 +42,10 @@ CELLS = (
     "slot bigint, turn bigint, is_category boolean, parent bigint, range bigint, low double, high double, "
     "n_rows bigint, weight bigint, total bigint, squares double"
 )
+CELL = np.dtype(
+    [("slot", "i8"), ("turn", "i8"), ("is_category", "?"), ("parent", "i8"), ("range", "i8")]
+    + [("low", "f8"), ("high", "f8"), *[(name, "i8") for name in SUMS], ("squares", "f8")]
+)
 
 
 class Pass(NamedTuple):
@@ -58,96 +63,22 @@ class Pass(NamedTuple):
     is_category: np.ndarray
     grain: int = 0
     by_value: bool = False
-    mask_keys: np.ndarray | None = None
-    masks: np.ndarray | None = None
-
-    def ranges(self, feature: int, values: np.ndarray) -> np.ndarray:
-        """Each value's range. Those between two ``borders`` are refined into parts of equal width."""
-        borders, n_parts = self.borders[feature], 2 ** (REFINING_BITS * self.grain)
-        coarse, ends = np.searchsorted(borders, values, "right"), np.concatenate([[-np.inf], borders, [np.inf]])
-        with np.errstate(all="ignore"):
-            shares = np.nan_to_num((values - ends[coarse]) / (ends[coarse + 1] - ends[coarse]))
-        return coarse * n_parts + (shares * n_parts).clip(0, n_parts - 1).astype(np.int64)
+    mask_keys: np.ndarray = np.zeros(0, np.int64)
+    masks: np.ndarray = np.zeros(0, np.int64)
 
     def mask_key(self, slots: np.ndarray, turns: np.ndarray, words: np.ndarray) -> np.ndarray:
         return (slots * self.turns.shape[1] + turns) << 32 | words
 
-    def has_doubts(self, slot: int, turn: int) -> bool:
-        first, end = np.searchsorted(self.mask_keys, [self.mask_key(slot, turn, 0), self.mask_key(slot, turn + 1, 0)])
-        return first < end
-
-    def is_doubtful(self, slot: int, turn: int, parents: np.ndarray) -> np.ndarray:
-        keys = self.mask_key(slot, turn, parents // 64)
-        places = np.searchsorted(self.mask_keys, keys).clip(max=len(self.masks) - 1)
-        return (self.mask_keys[places] == keys) & (self.masks[places] >> parents % 64 & 1 == 1)
-
-
-def example_arrays(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The feature ``values``, the whole-number ``target`` and the ``draws`` per tree of some rows."""
-    values, draws = (pc.list_flatten(examples[name]).to_numpy() for name in ("values", "draws"))
-    return values.reshape(len(examples), -1), examples["target"].to_numpy(), draws.reshape(len(examples), -1)
-
-
-class Bins:
-    """The cell of one feature that each row of a chunk falls into, worked out once for all trees."""
-
-    def __init__(self, plan: Pass, feature: int, values: np.ndarray):
-        ranges = plan.ranges(feature, values)
-        distinct, self.codes = np.unique(values if plan.by_value else ranges, return_inverse=True)
-        self.values, self.ranges, self.examples = values, np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
-        self.ranges[self.codes], self.examples[self.codes] = ranges, values
-        self.has_single_values = np.array_equal(self.examples.take(self.codes), values)
-        self.parents, parent_of = np.unique(self.ranges >> REFINING_BITS, return_inverse=True)
-        self.parent_codes = parent_of.take(self.codes) if plan.grain else None
-
-    def cells(self, rows: np.ndarray, amounts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        """The cells that some rows fill, with the sums of their ``amounts``."""
-        codes, size = self.codes.take(rows), len(self.ranges)
-        counts = np.bincount(codes, minlength=size)
-        used = np.flatnonzero(counts)
-
-        def reduced(how: np.ufunc, start: float, entries: np.ndarray) -> np.ndarray:
-            how.at(found := np.full(size, start, entries.dtype), codes, entries)
-            return found[used]
-
-        low = high = self.examples[used]
-        if not self.has_single_values:
-            values = self.values.take(rows)
-            low, high = reduced(np.minimum, np.inf, values), reduced(np.maximum, -np.inf, values)
-        ranges, sums = self.ranges[used], {name: reduced(np.add, 0, entries) for name, entries in amounts.items()}
-        return dict(parent=ranges >> REFINING_BITS, range=ranges, low=low, high=high, n_rows=counts[used], **sums)
-
-
-def _cells(chunk: pa.Table, plan: Pass) -> Iterator[pa.RecordBatch]:
-    """One batch of cells for each tree that has any."""
-    (values, targets, draws), crown = example_arrays(chunk), Trees(*plan.crown)
-    columns, bags = values.T.copy(), draws.T.copy()
-    bins = cache(lambda feature: Bins(plan, feature, columns[feature]))
-
-    def of_node(slot: int, rows: np.ndarray, bag: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-        def amounts(some: np.ndarray) -> dict[str, np.ndarray]:
-            weights, own = bag.take(some).astype(np.int64), targets.take(some)
-            squares = weights * np.square(own - plan.centres[slot], dtype=np.float64)
-            return {"weight": weights, "total": weights * own, "squares": squares}
-
-        of_all = None if plan.grain else amounts(rows)
-        for feature, turn in enumerate(plan.turns[slot].tolist()):
-            if turn < 0 or (plan.grain and not plan.has_doubts(slot, turn)):
-                continue
-            binned, taken = bins(feature), rows
-            if plan.grain:
-                taken = rows.compress(plan.is_doubtful(slot, turn, binned.parents).take(binned.parent_codes.take(rows)))
-            cells = binned.cells(taken, of_all or amounts(taken))
-            key = {"slot": slot, "turn": turn, "is_category": plan.is_category[feature]}
-            yield {name: np.full(len(cells["range"]), value) for name, value in key.items()} | cells
-
-    for tree in plan.trees:
-        found = []
-        for node, rows in crown.groups(tree, columns, np.flatnonzero(bags[tree] > 0)):
-            if plan.slots[node] >= 0:
-                found += of_node(int(plan.slots[node]), rows, bags[tree])
-        if found:
-            yield pa.record_batch({name: np.concatenate([cells[name] for cells in found]) for name in found[0]})
+    def packed(self) -> bytes:
+        """The pass as ``functions/RangeCounter.java`` reads it."""
+        crown, settings = Trees(*self.crown), np.array([self.grain, REFINING_BITS, self.by_value])
+        nodes = [crown.feature, crown.low, crown.high, crown.left, self.trees, self.slots, self.turns, self.centres]
+        return joined([settings, *nodes, self.is_category.astype(np.int8), self.mask_keys, self.masks, *self.borders])
+
+
+def _cell_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cells in (np.frombuffer(piece.as_buffer(), CELL) for batch in batches for piece in batch["piece"]):
+        yield pa.record_batch({name: cells[name].copy() for name in CELL.names})
 
 
 def _gain_bound() -> Column:
@@ -175,7 +106,7 @@ def _gain_bound() -> Column:
 
 
 class LevelSearch:
-    """Splits the nodes of more than ``task_rows`` rows. ``examples`` is a cached table for ``example_arrays``."""
+    """Splits the nodes of more than ``task_rows`` rows. ``examples`` is a cached table made by ``in_blocks``."""
 
     def __init__(self, rule: SplitRule, examples: DataFrame, task_rows: int):
         self.rule, self.examples, self.task_rows = rule, examples, task_rows
@@ -194,25 +125,27 @@ class LevelSearch:
 
     @cached_property
     def _borders(self) -> list[np.ndarray]:
-        share = min(1.0, ROWS_FOR_RANGES / self.examples.count())
-        sample = self.examples.select("values").sample(share, seed=0).limit(2 * ROWS_FOR_RANGES).toArrow()
+        share = min(1.0, ROWS_FOR_RANGES / self.examples.agg(F.sum("n_rows")).first()[0])
+
+        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in Examples.within(batches):
+                size = len(block.targets)
+                rows = np.random.default_rng(size).choice(size, math.ceil(share * size), replace=False)
+                drawn = block._replace(codes=[codes.take(rows) for codes in block.codes])
+                yield pa.record_batch({"values": from_matrix(drawn.columns().T)})
+
+        sample = self.examples.mapInArrow(draw, "values array<double>").limit(2 * ROWS_FOR_RANGES).toArrow()
         values = np.sort(to_matrix(sample["values"], len(self.rule.is_category)), axis=0)
         return [np.unique(column) for column in values[np.arange(1, RANGES) * len(values) // RANGES].T]
 
     def _aggregate(self, plan: Pass) -> DataFrame:
-        shared = self.examples.sparkSession.sparkContext.broadcast(tuple(plan))
-
-        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in in_chunks(batches, CHUNK_BYTES):
-                yield from _cells(rows, Pass(*shared.value))
-
-        single_value = [F.col("low").alias("value")] if plan.by_value else []
+        spark = self.examples.sparkSession
+        shared = F.broadcast(spark.createDataFrame(pa.table({"plan": [plan.packed()]})))
+        pieces = F.explode(java_function(spark, "RangeCounter", "array<binary>")("block", "plan")).alias("piece")
+        found = self.examples.crossJoin(shared).select(pieces).mapInArrow(_cell_rows, CELLS)
+        cells = found.groupBy(*CELL_KEY, *([F.col("low").alias("value")] if plan.by_value else []))
         sums = [F.sum(name).alias(name) for name in (*SUMS, "squares")]
-        cells = self.examples.mapInArrow(summarize, CELLS).groupBy(*CELL_KEY, *single_value)
-        try:
-            return materialize(cells.agg(F.min("low").alias("low"), F.max("high").alias("high"), *sums).drop("value"))
-        finally:
-            shared.destroy()
+        return materialize(cells.agg(F.min("low").alias("low"), F.max("high").alias("high"), *sums).drop("value"))
 
     def _with_gains(self, cells: DataFrame, longest: int | None = None) -> DataFrame:
         """Add the sums on the ``left`` of the split after each cell, and its ``gain`` if the rule allows it."""

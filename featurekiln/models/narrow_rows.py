@@ -5,12 +5,13 @@ The types of a table's features are a string with one NumPy type character for e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from featurekiln.models.example_blocks import Examples
 from featurekiln.operators.matrices import to_matrix
 
 NARROWEST_FIRST = "bhifd"
@@ -18,15 +19,23 @@ NARROWEST_FIRST = "bhifd"
 
 def narrowest_types(rows: DataFrame, n_features: int) -> str:
     """For each place of the array ``values``, the first type that changes it in no row."""
+    return _narrowest(rows.select("values"), n_features, lambda batch: [to_matrix(batch["values"], n_features).T])
 
+
+def narrowest_block_types(blocks: DataFrame, n_features: int) -> str:
+    """The same for packed examples, of which only the distinct values have to be tried."""
+    return _narrowest(blocks, n_features, lambda batch: (block.distinct for block in Examples.within([batch])))
+
+
+def _narrowest(rows: DataFrame, n_features: int, read: Callable[[pa.RecordBatch], Iterable]) -> str:
     def find_misfits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_changed = np.zeros((len(NARROWEST_FIRST) - 1, n_features), bool)
-        for matrix in (to_matrix(batch["values"], n_features) for batch in batches):
+        for columns in (columns for batch in batches for columns in read(batch)):
             with np.errstate(all="ignore"):
-                is_changed |= [(matrix.astype(kind) != matrix).any(axis=0) for kind in NARROWEST_FIRST[:-1]]
+                is_changed |= [[(own.astype(kind) != own).any() for own in columns] for kind in NARROWEST_FIRST[:-1]]
         yield pa.record_batch({"misfit": np.flatnonzero(is_changed)})
 
-    misfits = rows.select("values").mapInArrow(find_misfits, "misfit bigint").distinct().toArrow()
+    misfits = rows.mapInArrow(find_misfits, "misfit bigint").distinct().toArrow()
     fits = np.ones((len(NARROWEST_FIRST), n_features), bool)
     fits.flat[misfits["misfit"].to_numpy()] = False
     return "".join(NARROWEST_FIRST[kind] for kind in fits.argmax(axis=0))
