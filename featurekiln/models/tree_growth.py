@@ -21,6 +21,8 @@ Numbers = TypeVar("Numbers", np.ndarray, Column)
 LEAF = -1
 # The rows of a branch are one array in its task, whatever the session allows for a group.
 MAX_TASK_ROWS = 2**21
+# Setting aside the rows that have reached a leaf costs more than a step, so it is done only after this many.
+STEPS_AT_ONCE = 4
 
 # A node's distinct rows, their draws, and the sum of their targets over all draws.
 SUMS = ("n_rows", "weight", "total")
@@ -152,13 +154,29 @@ class Trees(NamedTuple):
             goes_right = (tested < self.low[node]) | (tested > self.high[node])
             waiting += [(left + 1, rows.compress(goes_right)), (left, rows.compress(~goes_right))]
 
+    def _ends(self, root: int, values: np.ndarray) -> np.ndarray:
+        ends, rows = np.full(len(values), root), np.arange(len(values))
+        nodes, flat = ends.copy(), values.ravel()
+        while len(rows):
+            starts = rows * values.shape[1]
+            for _ in range(STEPS_AT_ONCE):
+                tested = flat.take(starts + self.feature.take(nodes, mode="clip"), mode="clip")
+                goes_right = tested < self.low.take(nodes, mode="clip")
+                goes_right |= tested > self.high.take(nodes, mode="clip")
+                # Children come after their parent, so this leaves a row at its leaf.
+                np.maximum(nodes, self.left.take(nodes, mode="clip") + goes_right, out=nodes)
+            ends[rows], going = nodes, np.flatnonzero(self.left.take(nodes) >= 0)
+            rows, nodes = rows.take(going), nodes.take(going)
+        return ends
+
     def descend(self, root: int, values: np.ndarray, changes: np.ndarray | None = None) -> np.ndarray:
         """The node at which each row ends. ``changes`` gathers, per row and feature, how its splits moved the mean."""
+        if changes is None:
+            return self._ends(root, values)
         ends, rows = np.full(len(values), root), np.arange(len(values))
         nodes = ends
         while (going := self.left[nodes] >= 0).any():
             rows, parents = rows[going], nodes[going]
             ends[rows] = nodes = self.step(parents, rows, values)
-            if changes is not None:
-                changes[rows, self.feature[parents]] += self.value[nodes] - self.value[parents]
+            changes[rows, self.feature[parents]] += self.value[nodes] - self.value[parents]
         return ends
