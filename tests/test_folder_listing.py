@@ -1,6 +1,8 @@
 """Class folders are listed by tasks."""
 
-from featurekiln.sources import folders
+import pytest
+
+from featurekiln.sources import files, folders
 from tests.comparison import assert_same_rows
 
 
@@ -16,3 +18,14 @@ def test_every_file_is_opened_through_the_sessions_file_systems(spark, tmp_path,
     (tmp_path / "pos").mkdir()
     (tmp_path / "pos" / "_1.txt").write_text("good")
     assert_same_rows(folders.read_class_documents(spark, viewfs).select("text"), [("good",)])
+
+
+def test_mounted_files_are_opened_directly_unless_they_have_checksums(spark, tmp_path):
+    files.write_text(spark, str(tmp_path / "pos" / "1.txt"), "checked")
+    # Hadoop cannot form the name of this file's checksums, so it is readable only without them.
+    (tmp_path / "pos" / "12:30.txt").write_text("plain")
+    assert_same_rows(folders.read_class_documents(spark, str(tmp_path)).select("text"), [("checked",), ("plain",)])
+    # Damage that is made up for the test.
+    (tmp_path / "pos" / "1.txt").write_text("damaged")
+    with pytest.raises(Exception, match="Checksum"):
+        folders.read_class_documents(spark, str(tmp_path)).collect()
