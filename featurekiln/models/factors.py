@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import dot
 from featurekiln.functions.values import clip, fill
 from featurekiln.models.least_squares import DotProducts, alternate
+from featurekiln.models.pair_products import with_terms
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import Lookup, join_table
+from featurekiln.operators.joins import Lookup
 from featurekiln.operators.sampling import SEED
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
@@ -96,9 +96,8 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. For an unknown user or item, the terms that are known still count."""
-        known = join_table(join_table(pairs, self.users, "user"), self.items, "item")
-        taste = fill(dot("user_factors", "item_factors"), 0.0)
-        rating = self.mean + fill("user_bias", 0.0) + fill("item_bias", 0.0) + taste
+        known = with_terms(pairs, self.users, self.items)
+        rating = self.mean + fill("user_bias", 0.0) + fill("item_bias", 0.0) + fill("_dot", 0.0)
         return known.select(*pairs.columns, clip(rating, self.lowest, self.highest).alias(name))
 
     def save(self, run: Run, name: str = "factors") -> None:

@@ -16,17 +16,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekiln.functions.arrays import dot, sigmoid_between
+from featurekiln.functions.arrays import sigmoid_between
 from featurekiln.functions.hashing import random_vectors
 from featurekiln.functions.values import fill
 from featurekiln.models.least_squares import DotProducts, alternate
+from featurekiln.models.pair_products import SIDES, with_terms
 from featurekiln.operators.frames import materialize
-from featurekiln.operators.joins import Lookup, join_table
+from featurekiln.operators.joins import Lookup
 from featurekiln.operators.sampling import SEED
 from featurekiln.session import run_together
 from featurekiln.sources.runs import Run
 
-SIDES = ("user", "item")
 START_DEVIATION = 0.05
 
 
@@ -91,8 +91,8 @@ class SquashedFactorModel:
 
     def predict(self, pairs: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted rating. The bias and factors of an unknown user or item count as 0."""
-        known = join_table(join_table(pairs, self.users, "user"), self.items, "item")
-        score = fill(dot("user_factors", "item_factors"), 0.0) + fill("user_bias", 0.0) + fill("item_bias", 0.0)
+        known = with_terms(pairs, self.users, self.items)
+        score = fill("_dot", 0.0) + fill("user_bias", 0.0) + fill("item_bias", 0.0)
         return known.select(*pairs.columns, sigmoid_between(score, self.low, self.high).alias(name))
 
     def save(self, run: Run, name: str = "joint") -> None:
