@@ -18,7 +18,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekiln.functions.hashing import random_vectors
@@ -29,7 +29,8 @@ from featurekiln.operators.ordering import running_sums
 from featurekiln.operators.parcels import PARCELS, deliver, in_chunks, pack, records, run_starts, settle, unpack
 from featurekiln.session import max_group_rows
 
-RATINGS_PER_BLOCK, MOST_RATINGS_PER_BLOCK = 50_000, 500_000
+RATINGS_PER_BLOCK, MOST_RATINGS_PER_BLOCK = 50_000, 4_000_000
+MOST_VECTORS_PER_BLOCK = 500_000
 NUMBERS_AT_ONCE = 2**21
 RATING = np.dtype([("id", "i8"), ("other", "i8"), ("rating", "f8"), ("is_split", "?")])
 # The kinds of parcels that bring a block vectors.
@@ -86,6 +87,23 @@ def normal_equations(ids: np.ndarray, system: np.ndarray) -> Iterator[tuple[np.n
             yield starts[stack], np.column_stack([(rows[..., :-1].mT @ rows).reshape(len(stack), -1), sizes[stack]])
 
 
+def _block_count(ratings: DataFrame, side: str, other: str, n_ratings: int) -> int:
+    """As few blocks as keep all cores busy and the expected number of vectors in each within bounds."""
+    busy = min(math.ceil(n_ratings / RATINGS_PER_BLOCK), ratings.sparkSession.sparkContext.defaultParallelism)
+    limits = MOST_RATINGS_PER_BLOCK, MOST_VECTORS_PER_BLOCK
+    fewest, most = (max(1, busy, math.ceil(n_ratings / limit)) for limit in limits)
+    if fewest >= most:
+        return fewest
+    counts = np.unique(np.geomspace(fewest, most, 16).round().astype(int)).tolist()
+
+    def expected_vectors(n_blocks: int) -> Column:
+        n_own, n_other = F.col(f"{side}_ratings"), F.col(f"{other}_ratings")
+        return F.sum((1 - F.pow(1 - 1 / n_blocks, n_other)) / n_other + 1 / (n_blocks * n_own))
+
+    expected = ratings.agg(*map(expected_vectors, counts)).first()
+    return next((count for count, n_vectors in zip(counts, expected) if n_vectors <= MOST_VECTORS_PER_BLOCK), most)
+
+
 def _with_blocks(ratings: DataFrame, side: str, other: str, n_blocks: int) -> DataFrame:
     """Add the ``block`` of each rating, and whether its id ``is_split`` over several."""
     n_parts = F.ceil(F.col(f"{side}_ratings") / max_group_rows(ratings.sparkSession))
@@ -112,8 +130,7 @@ class HalfSweep:
         def needs(block: pa.Table) -> list[np.ndarray]:
             return [unpack(block, RATING)[name] for name in ("other", "id")[: 1 + loss.needs_own_vectors]]
 
-        busy = min(math.ceil(n_ratings / RATINGS_PER_BLOCK), ratings.sparkSession.sparkContext.defaultParallelism)
-        n_blocks = max(1, busy, math.ceil(n_ratings / MOST_RATINGS_PER_BLOCK))
+        n_blocks = _block_count(ratings, side, other, n_ratings)
         placed = _with_blocks(ratings, side, other, n_blocks)
         parcels = placed.select("block", side, other, "rating", "is_split").mapInArrow(to_parcels, PARCELS)
         is_hot = F.col(f"{side}_ratings") > max_group_rows(ratings.sparkSession)

@@ -16,3 +16,13 @@ def test_the_items_of_a_community_go_to_one_block(spark, monkeypatch):
         half_sweep = HalfSweep(ratings, "user", "item", 1200, DotProducts(3, 0.1), kept)
         routes = unpack(half_sweep.routes.rows.toArrow(), shards.ROUTE)
     assert sorted(routes["block"].tolist()) == [0] * 40 + [1] * 40 + [2] * 40
+
+
+def test_blocks_are_as_large_as_their_vectors_allow(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "MOST_VECTORS_PER_BLOCK", 100)
+    for per_id, n_blocks in [(40, 1), (1, 16)]:
+        ids = [f"id DIV {per_id} AS user", f"id % {1600 // per_id} AS item"]
+        counts = [f"{per_id}L AS {side}_ratings" for side in ("user", "item")]
+        ratings = spark.range(1600).selectExpr(*ids, "1D AS rating", *counts)
+        with ExitStack() as kept:
+            assert HalfSweep(ratings, "user", "item", 1600, DotProducts(3, 0.1), kept).blocks.n_addresses == n_blocks
