@@ -7,6 +7,7 @@ import pytest
 
 from featurekiln.models import interpretation, node_table
 from featurekiln.models.forest import Feature, Forest, ForestSettings
+from featurekiln.models.grid_walk import point_sums
 from featurekiln.models.node_table import NodeTable
 from featurekiln.operators.frames import small_frame
 from featurekiln.session import MAX_GROUP_ROWS
@@ -45,3 +46,9 @@ def test_own_curves_take_one_visit_to_the_branches(spark, monkeypatch):
     there_and_back = delivered_bytes(monkeypatch, node_table)
     curves = interpretation.with_own_curves(tree, rows, "x", [1.0, 3.0, 0.0], "curve").collect()
     assert [row.curve for row in curves] == [[0, 4, -2]] * 4 and len(there_and_back) == 2
+
+
+def test_an_output_is_added_only_at_the_points_that_its_mask_holds():
+    masks = np.packbits([np.arange(11) < 9, np.arange(11) >= 9, np.arange(11) % 2 == 0], axis=1)
+    sums = point_sums(np.array([1, 1, 1]), masks, np.array([1.0, np.inf, 2.0]), 3, 11)
+    assert sums.tolist() == [[0] * 11, [3, 1] * 4 + [3, np.inf, np.inf], [0] * 11]
