@@ -2,8 +2,8 @@
 
 A level takes one weighted aggregation over (node, feature, range of values). That gives the gain at every border
 between ranges, and a bound on the gain anywhere inside one. Only the ranges whose bound reaches the node's best gain
-are looked at again (after Alsabti, Ranka and Singh, 1998): in finer ranges while they hold many rows, and then value by
-value. So the ranges decide how much is shuffled, but never which split wins. A doubtful range takes along the sums of
+are looked at again (after Alsabti, Ranka and Singh, 1998): in finer ranges while they hold many values, and then one by
+one. So the ranges decide how much is shuffled, but never which split wins. A doubtful range takes along the sums of
 all that lies before it, so a pass needs no cell of an earlier one.
 """
 
@@ -37,15 +37,15 @@ ROWS_FOR_RANGES = 20_000
 MAX_CROWN_NODES, MAX_TRIED_PER_PASS, MAX_DOUBTFUL_RANGES = 2**21, 2**19, 2**21
 
 # ``slot`` numbers the nodes of a pass and ``turn`` the features in a node's own order. ``parent`` is the doubtful range
-# of the pass before that a cell lies in.
+# of the pass before that a cell lies in. ``n_values`` bounds the cells that its blocks would make of it by value.
 CELL_KEY = ["slot", "turn", "is_category", "parent", "range"]
 CELLS = (
     "slot bigint, turn bigint, is_category boolean, parent bigint, range bigint, low double, high double, "
-    "n_rows bigint, weight bigint, total bigint, squares double"
+    "n_rows bigint, weight bigint, total bigint, squares double, n_values bigint"
 )
 CELL = np.dtype(
     [("slot", "i8"), ("turn", "i8"), ("is_category", "?"), ("parent", "i8"), ("range", "i8")]
-    + [("low", "f8"), ("high", "f8"), *[(name, "i8") for name in SUMS], ("squares", "f8")]
+    + [("low", "f8"), ("high", "f8"), *[(name, "i8") for name in SUMS], ("squares", "f8"), ("n_values", "i8")]
 )
 RUNNING = (*SUMS, "squares")
 PARENT_KEY = ["slot", "turn", "parent"]
@@ -157,7 +157,7 @@ class LevelSearch:
         if not plan.grain:
             found = found.withColumn("parent", F.lit(0).cast("bigint"))
         cells = found.groupBy(*CELL_KEY, *([F.col("low").alias("value")] if plan.by_value else []))
-        sums = [F.sum(name).alias(name) for name in RUNNING]
+        sums = [F.sum(name).alias(name) for name in (*RUNNING, "n_values")]
         return cells.agg(F.min("low").alias("low"), F.max("high").alias("high"), *sums).drop("value")
 
     @cached_property
@@ -212,7 +212,7 @@ class LevelSearch:
         words = ranges.groupBy("slot", "turn", F.expr("range DIV 64 AS word")).agg(
             *[F.min(name).alias(name) for name in ("best", "after", "before")],
             F.expr("bit_or(IF(is_doubtful, shiftleft(1L, int(range % 64)), 0)) AS mask"),
-            F.expr("sum(IF(is_doubtful, n_rows, 0)) AS n_values"),
+            F.expr("sum(IF(is_doubtful, n_values, 0)) AS n_values"),
             F.expr(f"collect_list(IF(is_doubtful, struct(range AS parent, {', '.join(sums)}), NULL)) AS parents"),
         )
         return materialize(words)

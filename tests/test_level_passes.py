@@ -29,3 +29,10 @@ def test_only_doubtful_ranges_and_best_splits_are_stored(spark, stored):
     rows = spark.range(20_000).selectExpr("id", "hash(id) / 2e9 AS a", "hash(-id) AS b", "a + xxhash64(id) / 9e19 AS y")
     fit_both_ways(rows, ForestSettings(trees=2, max_depth=1))
     assert stored and max(table.count() for table in stored) <= 16
+
+
+def test_a_range_of_many_rows_but_few_values_is_settled_at_once(spark, stored, monkeypatch):
+    monkeypatch.setattr(level_search, "RANGES", 2)
+    rows = spark.range(20_000).selectExpr("id", "id % 40 AS a", "id % 7 AS b", "int(a > 33) AS y")
+    fit_both_ways(rows, ForestSettings(trees=1, max_depth=1))
+    assert len(stored) == 2
