@@ -16,16 +16,32 @@ from featurekiln.operators.matrices import from_matrix
 from featurekiln.operators.sampling import SEED
 
 POSITIONS_PER_BLOCK = 1024
+SLICES, HASHES_AT_ONCE = 2**12, 512
 
 
-def bootstrap_draws(keys: Sequence[str], bags: Sequence[int], rate: float = 1.0, seed: int = SEED) -> Column:
-    """A Poisson count with mean ``rate`` for each of the numbered ``bags``, fixed by the row's keys."""
+def poisson_counts(hashes: np.ndarray, bags: Sequence[int], rate: float) -> np.ndarray:
+    """For each of the numbered ``bags``, a row of counts with mean ``rate``, which the hashes fix."""
     counts = np.arange(math.ceil(rate + 10 * math.sqrt(rate) + 10))
     log_factorials = np.cumsum(np.log(counts.clip(1)))
     chances = np.cumsum(np.exp(counts * math.log(rate) - rate - log_factorials))
+    # All lots of a slice have the same count, except in the few slices that are marked by -1.
+    at_borders = np.searchsorted(chances, np.arange(SLICES + 1) / SLICES, "right")
+    by_slice = np.where(np.diff(at_borders) == 0, at_borders[:-1], -1).astype(np.int32)
+    draws, numbers = np.empty((len(bags), len(hashes)), np.int32), np.array(bags)[:, None]
+    for first in range(0, len(hashes), HASHES_AT_ONCE):
+        drawn = lots(hashes[first : first + HASHES_AT_ONCE], numbers)
+        found = by_slice.take((drawn * SLICES).astype(np.int64))
+        unsure = np.flatnonzero(found < 0)
+        found.flat[unsure] = np.searchsorted(chances, drawn.take(unsure), "right")
+        draws[:, first : first + HASHES_AT_ONCE] = found
+    return draws
+
+
+def bootstrap_draws(keys: Sequence[str], bags: Sequence[int], rate: float = 1.0, seed: int = SEED) -> Column:
+    """A Poisson count with mean ``rate`` for each of the numbered ``bags``, fixed by the row's keys."""
 
     def draw(hashes: pa.Array) -> pa.Array:
-        return from_matrix(np.searchsorted(chances, lots(hashes.to_numpy()[:, None], bags), "right").astype(np.int32))
+        return from_matrix(poisson_counts(hashes.to_numpy(), bags, rate).T)
 
     return F.arrow_udf(draw, "array<int>")(shuffle_key(seed, *keys))
 

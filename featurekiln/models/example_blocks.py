@@ -6,7 +6,7 @@ on a value alone is worked out once per block. ``functions/RangeCounter.java`` r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,12 +56,18 @@ class Examples(NamedTuple):
         return np.stack([values.take(codes) for values, codes in zip(self.distinct, self.codes)])
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Rows of feature ``values``, a ``target`` and the ``draws`` per tree, as a table of one binary ``block`` each."""
+def in_blocks(rows: DataFrame, draw: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Rows of feature ``values``, a ``target`` and the ``draws`` per tree, as a table of one binary ``block`` each.
+
+    With ``draw``, that column holds just one number per row, from which the function makes a row of draws per tree.
+    """
 
     def arrays(chunk: pa.Table) -> Iterator[np.ndarray]:
-        values, draws = (pc.list_flatten(chunk[key]).to_numpy().reshape(len(chunk), -1) for key in ("values", "draws"))
-        yield from (chunk["target"].to_numpy(), _narrow(draws).T)
+        def matrix(name: str) -> np.ndarray:
+            return pc.list_flatten(chunk[name]).to_numpy().reshape(len(chunk), -1)
+
+        values, draws = matrix("values"), draw(chunk["draws"].to_numpy()) if draw else matrix("draws").T
+        yield from (chunk["target"].to_numpy(), _narrow(draws))
         for column in values.T:
             # Adding zero makes -0.0 the same value as 0.0.
             found = pa.array(column + 0.0).dictionary_encode()
@@ -69,7 +75,7 @@ def in_blocks(rows: DataFrame) -> DataFrame:
             yield from (distinct, _narrow(ranks).take(found.indices.to_numpy()))
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, BLOCK_BYTES):
+        for chunk in in_chunks(batches, BLOCK_BYTES, draw(np.zeros(1, np.int64)).nbytes if draw else 0):
             yield pa.record_batch({"block": [joined(arrays(chunk))], "n_rows": [len(chunk)]})
 
     return rows.mapInArrow(pack_blocks, "block binary, n_rows bigint")

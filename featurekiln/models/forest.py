@@ -13,6 +13,7 @@ import sys
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from featurekiln.functions.arrays import total
 from featurekiln.functions.hashing import mix
 from featurekiln.functions.jvm import java_function
-from featurekiln.functions.values import finite, is_finite
-from featurekiln.models.bags import bootstrap_draws
+from featurekiln.functions.values import finite, is_finite, shuffle_key
+from featurekiln.models.bags import bootstrap_draws, poisson_counts
 from featurekiln.models.example_blocks import Examples, in_blocks
 from featurekiln.models.grid_walk import Grid
 from featurekiln.models.level_search import LevelSearch
@@ -121,7 +122,9 @@ def _bagged(
     bags, spare = range(settings.trees), count(settings.trees)
     while True:
         draws = bootstrap_draws(keys, bags, rate, settings.seed) if given is None else given
-        with cached(in_blocks(rows.select(*columns, draws.alias("draws")))) as examples:
+        source = shuffle_key(settings.seed, *keys) if given is None else given
+        draw = partial(poisson_counts, bags=bags, rate=rate) if given is None else None
+        with cached(in_blocks(rows.select(*columns, source.alias("draws")), draw)) as examples:
             roots = _roots(examples, settings)
             if roots["n_rows"].all():
                 yield examples, draws, roots
