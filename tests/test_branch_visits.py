@@ -1,9 +1,14 @@
 """Rows that travel to the branches of a large forest get the outputs of a broadcast one."""
 
+from dataclasses import replace
+
 import pytest
 
+from featurekiln.models import node_table
 from featurekiln.models.forest import Feature, Forest, ForestSettings, plain_features
 from featurekiln.models.packed_nodes import fields_of, node_runs
+from featurekiln.session import MAX_GROUP_ROWS
+from tests.conftest import settings
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +32,15 @@ def test_runs_of_nodes_leave_the_store_without_python(forest):
         runs = node_runs(stored, names).where("part = 1").orderBy("first_node").collect()
         fields = fields_of([run.content for run in runs], names)
         assert [field.tolist() for field in fields] == [expected[name].tolist() for name in names]
+
+
+@pytest.mark.parametrize("group_rows", ["150", "100000"], ids=["several_copies", "several_parcels"])
+def test_rows_descend_in_the_jvm_to_the_same_leaves(spark, rows, forest, monkeypatch, group_rows):
+    expected = forest.predict_each(rows).orderBy("id").collect()
+    monkeypatch.setattr(node_table, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(node_table.NodeTable, "_n_returns", lambda *_: 1)
+    large = replace(forest, nodes=replace(forest.nodes))
+    with settings(spark, {MAX_GROUP_ROWS: group_rows}):
+        scored = large.predict_each(rows)
+        assert "branchwalker" in scored._jdf.queryExecution().toString().lower()
+        assert scored.orderBy("id").collect() == expected and large.predict(rows.where("id < 0")).isEmpty()
