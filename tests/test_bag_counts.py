@@ -8,7 +8,7 @@ import pytest
 
 from featurekiln.functions.hashing import lots
 from featurekiln.functions.values import shuffle_key
-from featurekiln.models.bags import bootstrap_draws, poisson_counts
+from featurekiln.models.bags import POSITIONS_PER_BLOCK, bootstrap_draws, in_draw_order, poisson_counts
 from featurekiln.models.example_blocks import in_blocks
 
 
@@ -25,3 +25,9 @@ def test_a_block_draws_its_own_bags(spark):
     given = in_blocks(rows.withColumn("draws", bootstrap_draws(["id"], range(4), seed=3)))
     drawn = in_blocks(rows.withColumn("draws", shuffle_key(3, "id")), partial(poisson_counts, bags=range(4), rate=1.0))
     assert drawn.collect() == given.collect()
+
+
+def test_a_block_of_positions_stays_in_one_run(spark):
+    rows = in_draw_order(spark.range(20 * POSITIONS_PER_BLOCK).repartition(5), "id")
+    found = rows.selectExpr("id", "spark_partition_id() AS task").toPandas()
+    assert np.count_nonzero(np.diff(found.id // POSITIONS_PER_BLOCK)) == 19 and found.task.nunique() > 1
