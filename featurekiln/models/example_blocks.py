@@ -38,6 +38,16 @@ def _narrow(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.min_scalar_type(min(int(counts.min()), -1 - int(counts.max()))))
 
 
+def _coded(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A column's distinct values and codes. An indicator is its own code."""
+    is_set = column == 1
+    if 0 < np.count_nonzero(is_set) < len(column) and (is_set | (column == 0)).all():
+        return np.array([0.0, 1.0]), is_set.view(np.int8)
+    found = pa.array(column).dictionary_encode()
+    distinct, ranks = np.unique(found.dictionary.to_numpy(), return_inverse=True)
+    return distinct, _narrow(ranks).take(found.indices.to_numpy())
+
+
 class Examples(NamedTuple):
     """Whole-number ``targets``, a row of ``bags`` per tree with its draws, and an array per feature in the others."""
 
@@ -70,9 +80,7 @@ def in_blocks(rows: DataFrame, draw: Callable[[np.ndarray], np.ndarray] | None =
         yield from (chunk["target"].to_numpy(), _narrow(draws))
         for column in values.T:
             # Adding zero makes -0.0 the same value as 0.0.
-            found = pa.array(column + 0.0).dictionary_encode()
-            distinct, ranks = np.unique(found.dictionary.to_numpy(), return_inverse=True)
-            yield from (distinct, _narrow(ranks).take(found.indices.to_numpy()))
+            yield from _coded(column + 0.0)
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, BLOCK_BYTES, draw(np.zeros(1, np.int64)).nbytes if draw else 0):

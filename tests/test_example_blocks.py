@@ -18,6 +18,15 @@ def test_blocks_are_narrow_and_give_their_rows_back(spark):
     assert (block.columns() == [ids % 3 / 7, -ids]).all() and (block.bags == [np.ones(1000), ids % 129]).all()
 
 
+def test_indicators_are_coded_without_hashing(monkeypatch):
+    def coded(*values: float) -> list[list]:
+        return [part.tolist() for part in example_blocks._coded(np.array(values, float))]
+
+    assert coded(1, 1) == [[1], [0, 0]] and coded(1, np.inf, 0) == [[0, 1, np.inf], [1, 2, 0]]
+    monkeypatch.setattr(example_blocks, "pa", None)
+    assert coded(1, 0, 1) == [[0, 1], [1, 0, 1]]
+
+
 def test_blocks_with_different_values_give_the_same_forest(spark, monkeypatch):
     odd = "CASE id % 11 WHEN 0 THEN double('-inf') WHEN 1 THEN NULL WHEN 2 THEN -0D ELSE (id - 900) / 7 END AS x"
     rows = spark.range(2000).selectExpr("id", odd, "id % 400 AS kind", "id / 99 + 500 * int(kind = 301) AS y")
