@@ -27,13 +27,16 @@ from featurekiln.models.word_contexts import PLACES_PER_GROUP, RIVALS_PER_GROUP,
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.matrices import from_matrix, times_rows, to_matrix
 from featurekiln.operators.ordering import top_rows
-from featurekiln.operators.parcels import PARCELS, pack, records, run_starts, settle, unpack
+from featurekiln.operators.parcels import PARCELS, in_chunks, pack, records, run_starts, settle, unpack
 from featurekiln.operators.sampling import SEED
 from featurekiln.sources.runs import Run
 
 PLACES_PER_BLOCK = WORDS_PER_SHARD = 2**15
 RIVALS_PER_BLOCK = 1024
-BUNDLE_SIZES, WORDS_PER_BUNDLE = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128), 40_000
+# The text of the largest bundle takes 335 MB.
+BUNDLE_SIZES = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
+WORDS_PER_BUNDLE = 40_000
+PLACE_BYTES_AT_ONCE = 2**24
 PLACE = np.dtype([("sentence", "i8"), ("place", "i4"), ("id", "i8")])
 OWN_WORDS, RIVALS = 0, 1
 
@@ -118,26 +121,35 @@ def _bundle_count(vocabulary: DataFrame, n_known: int | None, n_blocks: int) ->
 
 
 def _bundles(places: DataFrame, n_blocks: int, n_bundles: int) -> DataFrame:
-    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            content = records(**{name: batch[name].to_numpy() for name in PLACE.names})
-            yield pack(mix(content["sentence"]) % n_blocks % n_bundles, content)
+    """Parcels of places for each bundle. Their kind is the number of their block."""
 
-    return places.select("sentence", "place", F.xxhash64("word").alias("id")).mapInArrow(to_parcels, PARCELS)
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, PLACE_BYTES_AT_ONCE):
+            content = records(**{name: chunk[name].to_numpy() for name in PLACE.names})
+            yield pack(mix(content["sentence"]) % n_blocks, content)
 
+    blocks = places.select("sentence", "place", F.xxhash64("word").alias("id")).mapInArrow(to_blocks, PARCELS)
+    return blocks.select((F.col("address") % n_bundles).alias("address"), F.col("address").alias("kind"), "content")
 
-def _blocks_in(bundle: pa.Table, n_blocks: int, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each block's number, its places, and where its own words stand among those of the bundle."""
-    places = unpack(bundle, PLACE)
-    blocks = (mix(places["sentence"]) % n_blocks).astype(np.int32)
+
+def _blocks_of(bundle: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block's number and its places. Only one block is unpacked at a time."""
+    blocks, contents = bundle["kind"].to_numpy(), bundle["content"]
     order = np.argsort(blocks, kind="stable")
     for own in np.split(order, run_starts(blocks[order]))[1:]:
-        numbers = shards.places_of(np.unique(places["id"][own]), words)
-        yield int(blocks[own[0]]), places.take(own), numbers[numbers >= 0]
+        yield int(blocks[own[0]]), np.frombuffer(b"".join(contents[row].as_buffer() for row in own.tolist()), PLACE)
+
+
+def _blocks_in(bundle: pa.Table, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block's number, its places, and where its own words stand among those of the bundle."""
+    ids = records(id=words["id"])
+    for number, places in _blocks_of(bundle):
+        own = shards.places_of(np.unique(places["id"]), ids)
+        yield number, places, own[own >= 0]
 
 
-def _words_in(block: pa.Table) -> list[np.ndarray]:
-    return [unpack(block, PLACE)["id"]]
+def _words_in(bundle: pa.Table) -> list[np.ndarray]:
+    return [np.concatenate([np.unique(places["id"]) for _, places in _blocks_of(bundle)])]
 
 
 def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) -> DataFrame:
@@ -158,7 +170,7 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
     def differentiate(step: int, bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
         words = shards.by_id(unpack(sent, settings.sent))
         sums = np.zeros((len(words), 2 * settings.size), np.float32)
-        for _, block, own in _blocks_in(bundle, n_blocks, words):
+        for _, block, own in _blocks_in(bundle, words):
             sums[own] += settings.gradient(step, block, words.take(own))
         yield shards.answer(words["id"], sums, n_shards)
 
@@ -247,7 +259,7 @@ class WordModel:
         def compete(bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
             offered, present = (shards.by_id(unpack(sent, settings.sent, kind)) for kind in (RIVALS, OWN_WORDS))
             (firsts, copies), sums = rival_runs(offered["id"], offered["share"]), np.zeros(3)
-            for number, block, own in _blocks_in(bundle, n_blocks, present):
+            for number, block, own in _blocks_in(bundle, present):
                 rivals = offered[(number - firsts) % n_blocks < copies]
                 known = shards.by_id(np.concatenate([present.take(own), rivals]))
                 found, numbers = _known_places(block, known)

@@ -20,3 +20,13 @@ def test_bundles_send_fewer_vectors_for_the_same_model(spark, monkeypatch):
         vectors = np.stack(model.words.toPandas().sort_values("word").input_vector)
         results.append(np.append(vectors, model.contest(corpus, ["id"], "words").first()))
     assert results[1] == pytest.approx(results[0], abs=1e-4) and sizes[-1] < sizes[0] / 4
+
+
+def bundles_per_core(spark, n_words: int, blocks_per_core: int) -> float:
+    cores = spark.sparkContext.defaultParallelism
+    vocabulary = spark.range(n_words).selectExpr("1000 AS occurrences")
+    return word_vectors._bundle_count(vocabulary, 1000 * n_words, blocks_per_core * cores) / cores
+
+
+def test_ten_times_the_text_sends_no_more_vectors(spark):
+    assert [bundles_per_core(spark, 30_000, n_blocks) for n_blocks in (50, 500, 5000)] == [1, 1, 10]
