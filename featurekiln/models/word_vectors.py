@@ -172,7 +172,7 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
         sums = np.zeros((len(words), 2 * settings.size), np.float32)
         for _, block, own in _blocks_in(bundle, words):
             sums[own] += settings.gradient(step, block, words.take(own))
-        yield shards.answer(words["id"], sums, n_shards)
+        return shards.answer_in_lots(words["id"].copy(), sums, n_shards)
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in (unpack(batch, settings.held) for batch in batches):

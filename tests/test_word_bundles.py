@@ -1,10 +1,12 @@
 """Bundling blocks of text saves traffic and leaves the word model as it is."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurekiln.models import shards, word_vectors
 from featurekiln.models.word_vectors import WordModel, WordSettings
+from featurekiln.operators.parcels import unpack
 from tests.traffic import delivered_bytes
 
 
@@ -30,3 +32,12 @@ def bundles_per_core(spark, n_words: int, blocks_per_core: int) -> float:
 
 def test_ten_times_the_text_sends_no_more_vectors(spark):
     assert [bundles_per_core(spark, 30_000, n_blocks) for n_blocks in (50, 500, 5000)] == [1, 1, 10]
+
+
+def test_answers_are_packed_in_bounded_lots(monkeypatch):
+    monkeypatch.setattr(shards, "PACKED_BYTES_AT_ONCE", 480)
+    ids, sums = np.arange(100), np.arange(400, dtype=np.float32).reshape(100, 4)
+    lots = list(shards.answer_in_lots(ids, sums, 3))
+    found = shards.by_id(unpack(pa.Table.from_batches(lots), [("id", "i8"), ("sums", "f4", (4,))], shards.ANSWER))
+    assert len(lots) == 4 and (found["sums"] == sums).all()
+    assert [len(lot) for lot in shards.answer_in_lots(ids[:0], sums[:0], 3)] == [0]
