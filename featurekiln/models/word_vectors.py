@@ -35,7 +35,8 @@ PLACES_PER_BLOCK = WORDS_PER_SHARD = 2**15
 RIVALS_PER_BLOCK = 1024
 # The text of the largest bundle takes 335 MB.
 BUNDLE_SIZES = (2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
-WORDS_PER_BUNDLE = 40_000
+# A task holds its words three times: as sent, in order, and as sums. At 300 values a vector, that is 580 MB.
+WORDS_PER_BUNDLE = 80_000
 PLACE_BYTES_AT_ONCE = 2**24
 PLACE = np.dtype([("sentence", "i8"), ("place", "i4"), ("id", "i8")])
 OWN_WORDS, RIVALS = 0, 1
@@ -168,7 +169,7 @@ def _train(places: DataFrame, vocabulary: DataFrame, settings: WordSettings) ->
         return unpack(shard, settings.held)[list(settings.sent.names)].astype(settings.sent)
 
     def differentiate(step: int, bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
-        words = shards.by_id(unpack(sent, settings.sent))
+        words = shards.unpack_by_id(sent, settings.sent)
         sums = np.zeros((len(words), 2 * settings.size), np.float32)
         for _, block, own in _blocks_in(bundle, words):
             sums[own] += settings.gradient(step, block, words.take(own))
@@ -257,7 +258,7 @@ class WordModel:
                 yield shards.ask_for(ids[pairs // n_bundles], pairs % n_bundles, n_shards, RIVALS)
 
         def compete(bundle: pa.Table, sent: pa.Table) -> Iterator[pa.RecordBatch]:
-            offered, present = (shards.by_id(unpack(sent, settings.sent, kind)) for kind in (RIVALS, OWN_WORDS))
+            offered, present = (shards.unpack_by_id(sent, settings.sent, kind) for kind in (RIVALS, OWN_WORDS))
             (firsts, copies), sums = rival_runs(offered["id"], offered["share"]), np.zeros(3)
             for number, block, own in _blocks_in(bundle, present):
                 rivals = offered[(number - firsts) % n_blocks < copies]

@@ -6,7 +6,7 @@ import pytest
 
 from featurekiln.models import shards, word_vectors
 from featurekiln.models.word_vectors import WordModel, WordSettings
-from featurekiln.operators.parcels import unpack
+from featurekiln.operators.parcels import pack, records, unpack
 from tests.traffic import delivered_bytes
 
 
@@ -41,3 +41,14 @@ def test_answers_are_packed_in_bounded_lots(monkeypatch):
     found = shards.by_id(unpack(pa.Table.from_batches(lots), [("id", "i8"), ("sums", "f4", (4,))], shards.ANSWER))
     assert len(lots) == 4 and (found["sums"] == sums).all()
     assert [len(lot) for lot in shards.answer_in_lots(ids[:0], sums[:0], 3)] == [0]
+
+
+def test_a_large_vocabulary_travels_once_per_core(spark):
+    assert bundles_per_core(spark, 75_000, 250) == 1 < bundles_per_core(spark, 200_000, 250)
+
+
+def test_sent_records_are_unpacked_in_the_order_of_their_ids():
+    sent = records(id=np.array([5, -3, 9, 0]), vector=np.arange(8.0).reshape(4, 2))
+    parcels = pa.Table.from_batches([pack(0, sent[:3]), pack(0, sent, 1), pack(0, sent[3:])])
+    assert (shards.unpack_by_id(parcels, sent.dtype) == sent[[1, 3, 0, 2]]).all()
+    assert not len(shards.unpack_by_id(parcels, sent.dtype, 2))
