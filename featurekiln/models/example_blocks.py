@@ -69,7 +69,8 @@ class Examples(NamedTuple):
 def in_blocks(rows: DataFrame, draw: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Rows of feature ``values``, a ``target`` and the ``draws`` per tree, as a table of one binary ``block`` each.
 
-    With ``draw``, that column holds just one number per row, from which the function makes a row of draws per tree.
+    A block has its ``n_rows`` and its ``lowest`` and ``highest`` target beside it. With ``draw``, the column ``draws``
+    holds just one number per row, from which the function makes a row of draws per tree.
     """
 
     def arrays(chunk: pa.Table) -> Iterator[np.ndarray]:
@@ -84,6 +85,8 @@ def in_blocks(rows: DataFrame, draw: Callable[[np.ndarray], np.ndarray] | None =
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, BLOCK_BYTES, draw(np.zeros(1, np.int64)).nbytes if draw else 0):
-            yield pa.record_batch({"block": [joined(arrays(chunk))], "n_rows": [len(chunk)]})
+            targets = chunk["target"].to_numpy()
+            summary = {"n_rows": [len(chunk)], "lowest": [targets.min()], "highest": [targets.max()]}
+            yield pa.record_batch({"block": [joined(arrays(chunk))], **summary})
 
-    return rows.mapInArrow(pack_blocks, "block binary, n_rows bigint")
+    return rows.mapInArrow(pack_blocks, "block binary, n_rows bigint, lowest bigint, highest bigint")

@@ -12,7 +12,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import count
 
@@ -111,6 +111,10 @@ def _roots(examples: DataFrame, settings: ForestSettings) -> np.ndarray:
     return roots
 
 
+def _extremes(examples: DataFrame) -> tuple[int, int]:
+    return tuple(examples.agg(F.min("lowest"), F.max("highest")).first())
+
+
 @contextmanager
 def _bagged(
     rows: DataFrame, columns: Sequence[Column], keys: Sequence[str], settings: ForestSettings, given: Column | None
@@ -201,9 +205,12 @@ class Forest:
         units = F.rint(finite(number) / settings.target_unit).cast("bigint")
         columns = [_values(features).alias("values"), units.alias("target")]
         with _bagged(rows.where(is_finite(number)), columns, keys, settings, draws) as (examples, drawn, roots):
-            crown = grow(roots, rule, LevelSearch(rule, examples, task_rows))
+            if (roots["n_rows"] > task_rows).any():
+                rule = replace(rule, extremes=_extremes(examples))
+            search = LevelSearch(rule, examples, task_rows)
+            crown = grow(roots, rule, search)
             nodes = spark.createDataFrame(pa.table(packed_rows(CROWN, crown, settings.target_unit))).coalesce(1)
-            if len(parts := np.flatnonzero(rule.may_split(crown) & (crown["n_rows"] <= task_rows))):
+            if len(parts := np.flatnonzero(rule.may_split(crown) & search.fits_task(crown))):
                 nodes = nodes.union(_branches(examples, crown, parts, rule, settings.target_unit))
             return cls(NodeTable(materialize(nodes), settings.trees, len(features)), features, settings, drawn)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from featurekiln.functions.jvm import java_function
 from featurekiln.models.example_blocks import Examples, joined
-from featurekiln.models.tree_growth import NODE, SUMS, SplitRule, Trees, no_splits, split_gain
+from featurekiln.models.tree_growth import MAX_TASK_ROWS, NODE, SUMS, SplitRule, Trees, no_splits, split_gain
 from featurekiln.operators.frames import materialize
 from featurekiln.operators.matrices import from_matrix, to_matrix
 from featurekiln.operators.ordering import running_sums
@@ -35,6 +35,8 @@ REFINING_BITS, REFINEMENTS = 6, 3
 ROWS_FOR_RANGES = 20_000
 # Every task gets the large nodes, a few bytes for each feature that a node of the pass tries, and the doubtful ranges.
 MAX_CROWN_NODES, MAX_TRIED_PER_PASS, MAX_DOUBTFUL_RANGES = 2**21, 2**19, 2**21
+# A node that lags so many levels behind may have this many times a task's rows. Each of its values takes 8 bytes there.
+LATE_LEVELS, LATE_FACTOR, MAX_LATE_VALUES = 2, 4, 2**25
 
 # ``slot`` numbers the nodes of a pass and ``turn`` the features in a node's own order. ``parent`` is the doubtful range
 # of the pass before that a cell lies in. ``n_values`` bounds the cells that its blocks would make of it by value.
@@ -117,7 +119,7 @@ def _best_per_slot(found: list[pa.Table], name: str) -> pa.Table:
 
 
 class LevelSearch:
-    """Splits the nodes of more than ``task_rows`` rows. ``examples`` is a cached table made by ``in_blocks``."""
+    """Splits the nodes that do not fit a task. ``examples`` is a cached table made by ``in_blocks``."""
 
     def __init__(self, rule: SplitRule, examples: DataFrame, task_rows: int):
         self.rule, self.examples, self.task_rows = rule, examples, task_rows
@@ -128,7 +130,17 @@ class LevelSearch:
         self.level_start = len(self.nodes) - len(levels[-1])
         if len(self.nodes) > MAX_CROWN_NODES:
             raise ValueError(f"Over {MAX_CROWN_NODES} nodes are too large for a task; set a sample size or a depth.")
-        return np.flatnonzero(self.rule.may_split(levels[-1]) & (levels[-1]["n_rows"] > self.task_rows))
+        return np.flatnonzero(self.rule.may_split(levels[-1]) & ~self.fits_task(levels[-1]))
+
+    def fits_task(self, nodes: np.ndarray) -> np.ndarray:
+        """A task takes ``task_rows`` rows, and more of a node that even splits would long have made that small.
+
+        Where the features say little, splits peel off a few rows each, and a level costs passes over the whole table.
+        """
+        even_depth, width = math.log2(self.nodes["n_rows"].max() / self.task_rows), len(self.rule.is_category)
+        most_rows = min(LATE_FACTOR * self.task_rows, MAX_LATE_VALUES // max(width, 1), MAX_TASK_ROWS)
+        is_late = nodes["depth"] >= even_depth + LATE_LEVELS
+        return (nodes["n_rows"] <= self.task_rows) | is_late & (nodes["n_rows"] <= most_rows)
 
     def best_splits(self, places: np.ndarray, features: np.ndarray) -> np.ndarray:
         passes = np.array_split(np.arange(len(places)), -(-features.size // MAX_TRIED_PER_PASS))

@@ -53,16 +53,21 @@ class SplitRule:
     A number is cut between any two of its values, and a category is set against all others. Each node has its own
     random order of the features. It tries the first ``n_tried``, and the rest only if none of those can split it. Ties
     go to the earlier feature and then to the smaller value.
+
+    ``extremes`` are the lowest and the highest target. A node with such a mean has no other target, so its rows need
+    not be looked at. When the targets are two classes, that finds every node of one class.
     """
 
     is_category: np.ndarray
     n_tried: int
     min_leaf: int
     max_depth: int | None
+    extremes: tuple[int, ...] = ()
 
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         is_shallow = True if self.max_depth is None else nodes["depth"] < self.max_depth
-        return is_shallow & (nodes["n_rows"] >= 2 * self.min_leaf)
+        means, rests = np.divmod(nodes["total"], nodes["weight"])
+        return is_shallow & ((rests != 0) | ~np.isin(means, self.extremes)) & (nodes["n_rows"] >= 2 * self.min_leaf)
 
     def feature_orders(self, nodes: np.ndarray) -> np.ndarray:
         return np.argsort(mix(nodes["key"][:, None], np.arange(len(self.is_category))), axis=1)

@@ -36,3 +36,19 @@ def test_a_range_of_many_rows_but_few_values_is_settled_at_once(spark, stored, m
     rows = spark.range(20_000).selectExpr("id", "id % 40 AS a", "id % 7 AS b", "int(a > 33) AS y")
     fit_both_ways(rows, ForestSettings(trees=1, max_depth=1))
     assert len(stored) == 2
+
+
+@pytest.mark.parametrize("n_marked", [300, 19_700])
+def test_nodes_of_one_class_are_neither_searched_nor_dealt_out(spark, monkeypatch, n_marked):
+    searched, search = [], level_search.LevelSearch._search
+    monkeypatch.setattr(level_search.LevelSearch, "_search", lambda *given: searched.append(1) or search(*given))
+    rows = spark.range(20_000).selectExpr("id", "id DIV 100 AS a", "id % 7 AS b", f"id < {n_marked} AS y")
+    forest = fit_both_ways(rows, ForestSettings(trees=2))
+    assert len(searched) == 1 and forest.nodes.stored.where("part >= 0").isEmpty()
+
+
+def test_a_node_that_sheds_few_rows_a_split_is_finished_in_a_task(spark):
+    # Each split sets the largest target that is left against all others.
+    rows = spark.range(8000).selectExpr("id", "id AS a", "0 AS b", "IF(id < 12, pow(4, 12 - id), 0) AS y")
+    nodes = fit_both_ways(rows, ForestSettings(trees=1, bootstrap=False)).nodes.rows.toPandas()
+    assert nodes.depth.max() == 12 and nodes.depth[nodes.part < 0].max() == 3
